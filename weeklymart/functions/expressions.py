@@ -1,0 +1,30 @@
+"""Glue between SQL text and the DataFrame API."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for `select` or `agg`, each named by its keyword."""
+    return [F.expr(f"{text} AS {name}") for name, text in expressions.items()]
+
+
+def listed(expressions: Iterable[str]) -> str:
+    """A comma-separated argument list."""
+    return ", ".join(expressions)
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """True if one of the conditions is; false without any."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def first_label(rules: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The label of the first rule whose condition holds, else `otherwise`."""
+    branches = " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in rules.items())
+    fallback = "NULL" if otherwise is None else f"'{otherwise}'"
+    return f"CASE {branches} ELSE {fallback} END"
