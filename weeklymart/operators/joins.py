@@ -42,12 +42,12 @@ def join_lookup(
 
 def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, each as often as before. A null key matches nothing."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, "semi")
+    return _filter_by_keys(rows, others, keys, "semi")
 
 
 def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `others` lacks: what an insert-only merge inserts. Repeats and null keys all stay."""
-    return join_lookup(rows, others.select(*keys).distinct(), keys, "anti")
+    return _filter_by_keys(rows, others, keys, "anti")
 
 
 def flag_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -56,6 +56,11 @@ def flag_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return join_lookup(rows, present, keys, "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
 
 
+def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    present = others.select(*keys)
+    return join_lookup(rows, present if fits_broadcast(present) else present.distinct(), keys, how)
+
+
 def _frequent_values(rows: DataFrame, value: str, at_least: int) -> list[int]:
     # The sample only decides how the join is spread; a key that it misses is still joined in full.
     sightings = min(_SIGHTINGS_OF_A_HOT_KEY, at_least)

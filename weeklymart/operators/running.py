@@ -1,7 +1,8 @@
 """Running sums and maxima over orders that are too long for one task.
 
 The order is cut into buckets. Each bucket is scanned by a window of its own and then combined with the total of the
-buckets before it, so that no task sees a whole table or a whole group.
+buckets before it, so that no task sees a whole table or a whole group. Only input that is within the broadcast limit,
+which every executor could hold whole, is scanned in one go, with the same result.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.expressions import listed, named
+from weeklymart.operators.frames import fits_broadcast
 from weeklymart.sources.scratch import materialize
 
 HASH_BUCKETS = 16_384
@@ -24,6 +26,8 @@ def range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Spark samples new range bounds in every job, so the buckets are written down once for all later readers.
     """
+    if fits_broadcast(rows):
+        return rows.withColumn("bucket", F.lit(0))
     return materialize(rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id()), "buckets")
 
 
@@ -39,10 +43,14 @@ def running(
 
     Rows that tie in `order` all count. With a `group`, the buckets must be range buckets over group and order.
     """
+    if fits_broadcast(bucketed):
+        whole = f"{_partition_by(group)} ORDER BY bucket, {listed(order)}"
+        totals = {name: f"{function}({value}) OVER ({whole})" for name, value in values.items()}
+        return bucketed.coalesce(1).select("*", *named(**totals)).drop("bucket")
+
     cell = [*group, "bucket"]
-    per_group = f"PARTITION BY {listed(group)}" if group else ""
-    earlier_cells = f"{per_group} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    within_cell = f"PARTITION BY {listed(cell)} ORDER BY {listed(order)}"
+    earlier_cells = f"{_partition_by(group)} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    within_cell = f"{_partition_by(cell)} ORDER BY {listed(order)}"
 
     totals = bucketed.groupBy(*cell).agg(*named(**{name: f"{function}({value})" for name, value in values.items()}))
     carried = totals.selectExpr(
@@ -59,3 +67,7 @@ def running(
     combined = {name: _COMBINE[function].format(own=f"own_{name}", earlier=f"earlier_{name}") for name in values}
     kept = [column for column in bucketed.columns if column != "bucket"]
     return scanned.join(F.broadcast(carried), same_cell, "left").select(*kept, *named(**combined))
+
+
+def _partition_by(columns: Sequence[str]) -> str:
+    return f"PARTITION BY {listed(columns)}" if columns else ""
