@@ -12,7 +12,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
 from weeklymart.operators.series import as_arrays
 from weeklymart.sources.scratch import materialize
 
@@ -27,10 +26,10 @@ def leading_factor(returns: DataFrame, clip: float = 0.5) -> DataFrame:
     It is the leading eigenvector of the weeks-by-weeks Gram matrix. Tasks add up their companies' share of that matrix
     and Spark adds up the tasks', so only the sum is collected, and its size follows the calendar and not the companies.
     """
-    clipped = returns.withColumn("weekly_return", F.expr(f"greatest(-{clip}D, least({clip}D, weekly_return))"))
+    clipped = returns.withColumn("weekly_return", F.greatest(F.lit(-clip), F.least(F.lit(clip), "weekly_return")))
     series = materialize(as_arrays(clipped, "weekly_return"), "return-series")
-    series = series.select("values", *named(days="transform(weeks, week -> unix_date(week))"))
-    weeks = sorted(series.selectExpr("explode(days) AS day").groupBy("day").count().collect())
+    series = series.select("values", F.transform("weeks", F.unix_date).alias("days"))
+    weeks = sorted(series.select(F.explode("days").alias("day")).groupBy("day").count().collect())
 
     days = np.array([week["day"] for week in weeks])
     vector, share = _leading_eigenvector(_gram_matrix(series, days)) if weeks else ([], None)
@@ -45,7 +44,7 @@ def leading_factor(returns: DataFrame, clip: float = 0.5) -> DataFrame:
 
 def _gram_matrix(series: DataFrame, days: np.ndarray) -> np.ndarray:
     shares = series.mapInArrow(partial(_partial_gram, days), "cell bigint, product double")
-    cells = shares.groupBy("cell").agg(*named(product="sum(product)")).toArrow()
+    cells = shares.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     gram = np.zeros((len(days), len(days)))
     gram.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
     return gram

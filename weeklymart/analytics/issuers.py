@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
 from weeklymart.operators.components import component_roots
 from weeklymart.operators.joins import join_lookup
 
@@ -13,19 +13,20 @@ PLACEHOLDER_NAMES = ("", "none", "null")
 
 
 def link_listings(listings: DataFrame) -> DataFrame:
-    """Group each `symbol` with all that a chain of shared `company_name` values reaches, ignoring case and outer spaces.
+    """Group each `symbol` with all that a chain of shared `company_name` values reaches, but for case and outer spaces.
 
     A group is named by its least symbol. Each symbol is linked only to the least holder of each of its names, which
     connects the same groups as all pairs of holders would.
     """
-    listings = listings.where("symbol IS NOT NULL")
-    names = listings.select("symbol", *named(name="lower(trim(company_name))"))
-    names = names.where(f"name NOT IN ({listed(map(repr, PLACEHOLDER_NAMES))})")
-    first_holders = names.groupBy("name").agg(*named(first_holder="min(symbol)"))
-    roots = component_roots(join_lookup(names, first_holders, ["name"]).select("symbol", "first_holder"))
-
-    sizes = roots.groupBy(*named(issuer_symbol="root")).agg(*named(others="count(*)"))
-    symbols = listings.select("symbol").distinct().join(roots.withColumnRenamed("node", "symbol"), "symbol", "left")
-    grouped = symbols.select("symbol", *named(issuer_symbol="coalesce(root, symbol)"))
-    sized = join_lookup(grouped, sizes, ["issuer_symbol"], "left")
-    return sized.select("symbol", "issuer_symbol", *named(group_size="coalesce(others, 0) + 1"))
+    listings = listings.where(F.isnotnull("symbol"))
+    names = listings.select("symbol", F.lower(F.trim("company_name")).alias("name"))
+    names = names.where(~F.col("name").isin(*PLACEHOLDER_NAMES))
+    first_holders = names.groupBy("name").agg(F.min("symbol").alias("first_holder"))
+    edges = join_lookup(names, first_holders, ["name"]).select("symbol", "first_holder")
+    linked = component_roots(edges).toDF("symbol", "issuer_symbol")
+
+    sizes = linked.groupBy("issuer_symbol").agg((F.count("*") + 1).alias("group_size"))
+    least_symbols = listings.select("symbol").distinct().join(linked, "symbol", "anti")
+    issuers = least_symbols.withColumn("issuer_symbol", F.col("symbol")).join(sizes, "issuer_symbol", "left")
+    groups = issuers.fillna({"group_size": 1}).unionByName(join_lookup(linked, sizes, ["issuer_symbol"]))
+    return groups.select("symbol", "issuer_symbol", "group_size")

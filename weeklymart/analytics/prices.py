@@ -2,54 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
-from weeklymart.operators.series import COMPANY_WEEK, calendar_weeks, return_on_last_week
-from weeklymart.operators.star import with_company
+from weeklymart.functions.dates import month_start
+from weeklymart.operators.series import COMPANY_WEEK, calendar_weeks
 
 
 def roll_up_months(weekly_bars: DataFrame) -> DataFrame:
     """One bar per company and month. A week belongs wholly to the month of its date; null measures are skipped."""
-    months = weekly_bars.groupBy("company_id", *named(month_start="trunc(CAST(week_date AS date), 'month')"))
-    return months.agg(
-        *named(
-            open_price="min_by(open_price, week_date) FILTER (WHERE open_price IS NOT NULL)",
-            high_price="max(high_price)",
-            low_price="min(low_price)",
-            close_price="max_by(close_price, week_date) FILTER (WHERE close_price IS NOT NULL)",
-            stock_volume="try_sum(stock_volume)",
-            week_count="count(*)",
-        )
+    return weekly_bars.groupBy("company_id", month_start("week_date").alias("month_start")).agg(
+        F.min_by("open_price", _date_having("open_price")).alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", _date_having("close_price")).alias("close_price"),
+        F.try_sum("stock_volume").alias("stock_volume"),
+        F.count("*").alias("week_count"),
     )
 
 
 def period_returns(closes: DataFrame) -> DataFrame:
     """Each close with its return on the week before and on the week 52 weeks before; null where that has no close."""
-    year_ago = f"max(close_price) OVER {calendar_weeks(52, 52)}"
-    return closes.select("*", *named(weekly_return=return_on_last_week(), yearly_return=f"close_price / {year_ago} - 1"))
+    return closes.withColumns({"weekly_return": _return_over(weeks=1), "yearly_return": _return_over(weeks=52)})
 
 
 def trailing_extremes(closes: DataFrame, weeks: int = 52) -> DataFrame:
     """Each close with the high and low of the calendar weeks ending with it, and whether it sets a new one."""
-    before = calendar_weeks(weeks - 1, 1)
-    earlier = closes.select("*", *named(high=f"max(close_price) OVER {before}", low=f"min(close_price) OVER {before}"))
-    return earlier.select(
+    close, before = F.col("close_price"), calendar_weeks(weeks - 1, 1)
+    return closes.withColumns({"high": F.max(close).over(before), "low": F.min(close).over(before)}).select(
         *COMPANY_WEEK,
-        "close_price",
-        *named(**{f"high_{weeks}": "greatest(close_price, high)", f"low_{weeks}": "least(close_price, low)"}),
-        *named(new_high="(close_price > high) IS TRUE", new_low="(close_price < low) IS TRUE"),
+        close,
+        F.greatest(close, "high").alias(f"high_{weeks}"),
+        F.least(close, "low").alias(f"low_{weeks}"),
+        (close > F.coalesce("high", close)).alias("new_high"),
+        (close < F.coalesce("low", close)).alias("new_low"),
     )
 
 
 def biggest_moves(returns: DataFrame, companies: DataFrame, places: int = 10) -> DataFrame:
     """Each week's biggest gains and losses. Spark keeps only the leading rows of each task before it shuffles them."""
-    place = "row_number() OVER (PARTITION BY week_start, direction ORDER BY move DESC, company_id)"
-    ranked = (
-        returns.where("weekly_return <> 0")
-        .select("*", *named(direction="IF(weekly_return > 0, 'gain', 'loss')", move="abs(weekly_return)"))
-        .select("*", *named(place=place))
-        .where(f"place <= {places:d}")
+    move = F.col("weekly_return")
+    biggest_first = Window.partitionBy("week_start", "direction").orderBy(F.abs(move).desc(), "company_id")
+    return (
+        returns.where(move != 0)
+        .withColumn("direction", F.when(move > 0, "gain").otherwise("loss"))
+        .withColumn("place", F.row_number().over(biggest_first))
+        .where(F.col("place") <= places)
+        .join(companies, "company_id", "left")
+        .select("week_start", "direction", "place", "company_id", "symbol", "weekly_return")
     )
-    named_moves = with_company(ranked, companies, ["symbol"], "left")
-    return named_moves.select("week_start", "direction", "place", "company_id", "symbol", "weekly_return")
+
+
+def _date_having(measure: str) -> Column:
+    return F.when(F.isnotnull(measure), F.col("week_date"))
+
+
+def _return_over(weeks: int) -> Column:
+    return F.col("close_price") / F.max("close_price").over(calendar_weeks(weeks, weeks)) - 1

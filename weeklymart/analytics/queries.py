@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weeklymart.analytics import factor, issuers, prices, risk, sectors, trend, volume
 from weeklymart.operators import series
 from weeklymart.operators.frames import union_all
-from weeklymart.schemas import COMPANY_INFO, DIM_COMPANY, DIM_DATE, FACT
+from weeklymart.schemas import COMPANY_INFO, DIM_COMPANY, DIM_DATE, FACT, MART_TABLES
 from weeklymart.sources.tables import read_table, read_tables
 
 
@@ -58,7 +58,7 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_leader_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's correlation with the five largest companies of its industry."""
-    return risk.leader_correlations(*read_tables(spark, data_dir, FACT, DIM_COMPANY, DIM_DATE))
+    return risk.leader_correlations(*read_tables(spark, data_dir, *MART_TABLES))
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traded value by year, sector and industry, with subtotals."""
-    return volume.turnover_rollup(*read_tables(spark, data_dir, FACT, DIM_COMPANY, DIM_DATE))
+    return volume.turnover_rollup(*read_tables(spark, data_dir, *MART_TABLES))
 
 
 def market_cap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,5 +111,5 @@ def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _returns_and_companies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    facts, companies, dates = read_tables(spark, data_dir, FACT, DIM_COMPANY, DIM_DATE)
+    facts, companies, dates = read_tables(spark, data_dir, *MART_TABLES)
     return series.weekly_returns(facts, dates), companies

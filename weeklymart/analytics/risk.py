@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import sqrt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
 from weeklymart.functions.numbers import correlation, varies
-from weeklymart.operators.joins import join_lookup, matched
-from weeklymart.operators.series import COMPANY_WEEK, IN_WEEK_ORDER, calendar_weeks, weekly_returns
-from weeklymart.operators.star import with_company
+from weeklymart.operators.joins import join_lookup, matched, skew_sample
+from weeklymart.operators.series import COMPANY_WEEK, calendar_weeks, dated_facts, in_week_order, weekly_returns
 from weeklymart.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 52
@@ -21,36 +21,47 @@ QUANTILE_ACCURACY = 2_000
 def trailing_volatility(returns: DataFrame, weeks: int = 26, min_returns: int = 13) -> DataFrame:
     """The annualised standard deviation of each company's returns in the calendar weeks ending with each return."""
     period = calendar_weeks(weeks - 1)
-    count, deviation = f"count(*) OVER {period}", f"stddev_samp(weekly_return) OVER {period}"
-    volatility = f"IF({count} >= {min_returns:d}, {deviation} * sqrt({WEEKS_PER_YEAR}), NULL)"
-    return returns.select(*COMPANY_WEEK, *named(observations=count, volatility=volatility))
+    observations = F.count("*").over(period)
+    volatility = F.when(observations >= min_returns, F.stddev_samp("weekly_return").over(period) * sqrt(WEEKS_PER_YEAR))
+    return returns.select(*COMPANY_WEEK, observations.alias("observations"), volatility.alias("volatility"))
 
 
 def worst_drawdowns(closes: DataFrame) -> DataFrame:
     """Each company's deepest fall from a running peak, with the weeks of peak, trough and recovery."""
-    falls = closes.select("*", *named(peak=f"max(close_price) OVER ({IN_WEEK_ORDER})"))
-    worst = "min(struct(close_price / peak - 1 AS change, week_start, peak)) OVER (PARTITION BY company_id)"
-    summary = named(
-        max_drawdown="abs(min(worst.change))",
-        peak_week="min(week_start) FILTER (WHERE worst.change < 0 AND close_price = worst.peak)",
-        trough_week="min(worst.week_start) FILTER (WHERE worst.change < 0)",
-        recovery_week="""min(week_start)
-            FILTER (WHERE worst.change < 0 AND week_start > worst.week_start AND close_price >= worst.peak)""",
+    close, week, worst = F.col("close_price"), F.col("week_start"), F.col("worst")
+    fall = F.struct((close / F.col("peak") - 1).alias("change"), week, "peak")
+    events = {
+        "peak_week": close == worst.peak,
+        "trough_week": week == worst.week_start,
+        "recovery_week": (week > worst.week_start) & (close >= worst.peak),
+    }
+    return (
+        closes.withColumn("peak", F.max(close).over(in_week_order()))
+        .withColumn("worst", F.min(fall).over(Window.partitionBy("company_id")))
+        .groupBy("company_id")
+        .agg(
+            F.abs(F.min(worst.change)).alias("max_drawdown"),
+            *(F.min(F.when((worst.change < 0) & happens, week)).alias(name) for name, happens in events.items()),
+        )
     )
-    return falls.select("*", *named(worst=worst)).groupBy("company_id").agg(*summary)
 
 
 def betas(returns: DataFrame, min_returns: int = 26) -> DataFrame:
     """Each company's least-squares line and correlation against the market, the plain mean of all weekly returns."""
     # The market has one row per calendar week, however many companies there are.
-    market = F.broadcast(returns.groupBy("week_start").agg(*named(market_return="avg(weekly_return)")))
-    fit = named(
-        observations="count(*)",
-        beta=f"IF({varies('market_return')}, regr_slope(weekly_return, market_return), NULL)",
-        alpha=f"IF({varies('market_return')}, regr_intercept(weekly_return, market_return), NULL)",
-        correlation=correlation("weekly_return", "market_return"),
+    market = F.broadcast(returns.groupBy("week_start").agg(F.avg("weekly_return").alias("market_return")))
+    pair, market_varies = ("weekly_return", "market_return"), varies("market_return")
+    return (
+        returns.join(market, "week_start")
+        .groupBy("company_id")
+        .agg(
+            F.count("*").alias("observations"),
+            F.when(market_varies, F.regr_slope(*pair)).alias("beta"),
+            F.when(market_varies, F.regr_intercept(*pair)).alias("alpha"),
+            correlation(*pair).alias("correlation"),
+        )
+        .where(F.col("observations") >= min_returns)
     )
-    return returns.join(market, "week_start").groupBy("company_id").agg(*fit).where(f"observations >= {min_returns:d}")
 
 
 def leader_correlations(
@@ -60,30 +71,33 @@ def leader_correlations(
 
     The leaders' returns are worked out first, from their facts alone, so each other return meets only that few.
     """
-    place = "row_number() OVER (PARTITION BY industry ORDER BY market_cap DESC, company_id)"
-    members = companies.where("industry IS NOT NULL")
-    ranked = members.where("market_cap > 0").select("company_id", "industry", *named(place=place))
-    largest = materialize(ranked.where(f"place <= {leaders:d}"), "leaders")
-    leader_returns = with_company(weekly_returns(matched(facts, largest, ["company_id"]), dates), largest, ["industry"])
-    leader_returns = leader_returns.withColumnsRenamed({"company_id": "leader_id", "weekly_return": "leader_return"})
-
-    member_returns = weekly_returns(facts, dates).join(members.select("company_id", "industry"), "company_id")
+    largest_first = Window.partitionBy("industry").orderBy(F.desc("market_cap"), "company_id")
+    members = companies.where(F.isnotnull("industry")).select("company_id", "industry", "market_cap")
+    ranked = members.where(F.col("market_cap") > 0).withColumn("place", F.row_number().over(largest_first))
+    largest = materialize(ranked.where(F.col("place") <= leaders).select("company_id", "industry"), "leaders")
+    leader_returns = materialize(
+        weekly_returns(matched(facts, largest, ["company_id"]), dates)
+        .join(largest, "company_id")
+        .withColumnsRenamed({"company_id": "leader_id", "weekly_return": "leader_return"}),
+        "leader-returns",
+    )
+
+    member_returns = weekly_returns(facts, dates).join(members, "company_id")
+    sample = dated_facts(skew_sample(facts), dates).join(members, "company_id")
     return (
-        join_lookup(member_returns, materialize(leader_returns, "leader-returns"), ["industry", "week_start"])
-        .where("company_id <> leader_id")
+        join_lookup(member_returns, leader_returns, ["industry", "week_start"], sample=sample)
+        .where(F.col("company_id") != F.col("leader_id"))
         .groupBy("company_id", "leader_id", "industry")
-        .agg(*named(observations="count(*)", correlation=correlation("weekly_return", "leader_return")))
-        .where(f"observations >= {min_returns:d}")
+        .agg(F.count("*").alias("observations"), correlation("weekly_return", "leader_return").alias("correlation"))
+        .where(F.col("observations") >= min_returns)
     )
 
 
 def return_quantiles(returns: DataFrame, companies: DataFrame) -> DataFrame:
     """Tails and median of the weekly returns per sector and year, from a mergeable sketch of bounded size."""
-    sketch = f"percentile_approx(weekly_return, array({listed(map(str, QUANTILES.values()))}), {QUANTILE_ACCURACY})"
+    quantiles = F.percentile_approx("weekly_return", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         returns.join(companies.select("company_id", "sector"), "company_id", "left")
-        .groupBy("sector", *named(cal_year="bigint(year(week_start))"))
-        .agg(*named(observations="count(*)", quantiles=sketch))
-        .select("*", *named(**{name: f"quantiles[{index}]" for index, name in enumerate(QUANTILES)}))
-        .drop("quantiles")
+        .groupBy("sector", F.year("week_start").cast("bigint").alias("cal_year"))
+        .agg(F.count("*").alias("observations"), *(quantiles[at].alias(name) for at, name in enumerate(QUANTILES)))
     )

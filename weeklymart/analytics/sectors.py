@@ -5,16 +5,14 @@ One sector may hold a third of all companies, so none of these puts a sector's m
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
 from weeklymart.operators.joins import join_lookup
-from weeklymart.operators.running import range_buckets, running
+from weeklymart.operators.running import running_sums
+from weeklymart.sources.scratch import materialize
 
 BASE_LEVEL = 100
-_IS_INDEX_MEMBER = "sector IS NOT NULL AND market_cap > 0"
-_EXACT_TOTAL = "sum(CAST(market_cap AS decimal(28)))"
 
 
 def rank_by_market_cap(companies: DataFrame) -> DataFrame:
@@ -22,20 +20,23 @@ def rank_by_market_cap(companies: DataFrame) -> DataFrame:
 
     A symbol counts once, by its first company row with a positive market cap. A missing sector is a group of its own.
     """
-    sector = ["has_sector", "sector_name"]
-    symbols = (
-        companies.where("symbol IS NOT NULL AND market_cap > 0")
+    first_rows = (
+        companies.where(F.isnotnull("symbol") & (F.col("market_cap") > 0))
         .groupBy("symbol")
-        .agg(*named(sector="min_by(sector, company_id)", market_cap="min_by(market_cap, company_id)"))
-        .select("*", *named(has_sector="sector IS NOT NULL", sector_name="coalesce(sector, '')"))
+        .agg(F.min_by(F.struct("sector", "market_cap"), "company_id").alias("first"))
     )
-    levels = _levels_from_the_top(symbols, sector)
-    shares = named(
-        cap_rank="members_above + 1",
-        cap_share="market_cap / double(sector_cap)",
-        cumulative_share="double(cap_above + level_cap) / double(sector_cap)",
+    # Inside a struct, a null sector matches itself in the joins.
+    symbols = materialize(first_rows.select("symbol", "first.*", F.struct("first.sector").alias("group")), "symbols")
+    totals = _sector_totals(symbols, "group")
+    levels = materialize(_levels_from_the_top(join_lookup(symbols, totals, ["group"]), "group"), "cap-levels")
+    return join_lookup(symbols, levels, ["group", "market_cap"]).select(
+        "symbol",
+        "sector",
+        "market_cap",
+        (F.col("members_above") + 1).alias("cap_rank"),
+        _share_of_sector(F.col("market_cap")).alias("cap_share"),
+        _share_of_sector(F.col("cap_so_far")).alias("cumulative_share"),
     )
-    return join_lookup(symbols, levels, [*sector, "market_cap"]).select("symbol", "sector", "market_cap", *shares)
 
 
 def capped_weights(companies: DataFrame, equal_shares: int = 5) -> DataFrame:
@@ -44,37 +45,65 @@ def capped_weights(companies: DataFrame, equal_shares: int = 5) -> DataFrame:
     Passing the excess on until nobody is above the limit has a closed form. Holding the k largest members at the limit
     and scaling the others to fill up the rest takes a certain factor, and the true factor is the greatest over all k.
     """
-    members = companies.where(_IS_INDEX_MEMBER).select("company_id", "sector", "market_cap")
-    rest = f"(sector_members - {equal_shares} * members_above) / sector_members"
+    members = _index_members(companies)
+    limit, raw = equal_shares / F.col("sector_members"), _share_of_sector(F.col("market_cap"))
+    rest = (F.col("sector_members") - equal_shares * F.col("members_above")) / F.col("sector_members")
     sectors = (
-        _levels_from_the_top(members, ["sector"])
+        _levels_from_the_top(join_lookup(members, _sector_totals(members, "sector"), ["sector"]), "sector")
         .groupBy("sector", "sector_members", "sector_cap")
-        .agg(*named(factor=f"max({rest} * double(sector_cap) / double(sector_cap - cap_above))"))
+        .agg(F.max(rest / _share_of_sector(F.col("sector_cap") - F.col("cap_above"))).alias("factor"))
+    )
+    return join_lookup(members, materialize(sectors, "sector-factors"), ["sector"]).select(
+        "company_id",
+        "sector",
+        limit.alias("weight_limit"),
+        raw.alias("raw_weight"),
+        F.least(limit, raw * F.col("factor")).alias("capped_weight"),
     )
-    limit, raw = f"double({equal_shares}) / sector_members", "market_cap / double(sector_cap)"
-    weights = named(weight_limit=limit, raw_weight=raw, capped_weight=f"least({limit}, {raw} * factor)")
-    return join_lookup(members, sectors, ["sector"]).select("company_id", "sector", *weights)
 
 
 def index_levels(returns: DataFrame, companies: DataFrame) -> DataFrame:
     """Per sector and week, the members' return weighted by market cap, compounded from a level of 100."""
-    weighted = "sum(weekly_return * market_cap) / sum(double(market_cap))"
-    weeks = (
-        returns.join(companies.where(_IS_INDEX_MEMBER).select("company_id", "sector", "market_cap"), "company_id")
+    cap = F.col("market_cap").cast("double")
+    growth = F.product(1 + F.col("sector_return")).over(Window.partitionBy("sector").orderBy("week_start"))
+    return (
+        returns.join(_index_members(companies), "company_id")
         .groupBy("sector", "week_start")
-        .agg(*named(members="count(*)", sector_return=weighted))
+        .agg(F.count("*").alias("members"), (F.sum(F.col("weekly_return") * cap) / F.sum(cap)).alias("sector_return"))
+        .withColumn("index_level", BASE_LEVEL * growth)
     )
-    growth = F.product(F.expr("1 + sector_return")).over(Window.partitionBy("sector").orderBy("week_start"))
-    return weeks.withColumn("index_level", BASE_LEVEL * growth)
 
 
-def _levels_from_the_top(members: DataFrame, sector: list[str]) -> DataFrame:
-    """One row per sector and distinct market cap: its members and cap, those above it, and those of the whole sector."""
-    levels = members.groupBy(*sector, "market_cap").agg(
-        *named(level_members="count(*)", level_cap=_EXACT_TOTAL, descending_cap="-market_cap")
+def _index_members(companies: DataFrame) -> DataFrame:
+    members = companies.where(F.isnotnull("sector") & (F.col("market_cap") > 0))
+    return members.select("company_id", "sector", "market_cap")
+
+
+def _exact_cap() -> Column:
+    return F.sum(F.col("market_cap").cast("decimal(28)"))
+
+
+def _share_of_sector(cap: Column) -> Column:
+    return cap.cast("double") / F.col("sector_cap").cast("double")
+
+
+def _sector_totals(members: DataFrame, sector: str) -> DataFrame:
+    """Written down, the totals show how small they are, so that the members are not shuffled to meet them."""
+    totals = members.groupBy(sector).agg(F.count("*").alias("sector_members"), _exact_cap().alias("sector_cap"))
+    return materialize(totals, "sector-totals")
+
+
+def _levels_from_the_top(members: DataFrame, sector: str) -> DataFrame:
+    """One row per sector and distinct market cap, with the members and cap above it and the cap down to it."""
+    levels = (
+        members.groupBy(sector, "sector_members", "sector_cap", "market_cap")
+        .agg(F.count("*").alias("level_members"), _exact_cap().alias("level_cap"))
+        .withColumn("descending_cap", -F.col("market_cap"))
+    )
+    sums = {"members_so_far": F.col("level_members"), "cap_so_far": F.col("level_cap")}
+    return running_sums(levels, sums, ["descending_cap"], [sector]).withColumns(
+        {
+            "members_above": F.col("members_so_far") - F.col("level_members"),
+            "cap_above": F.col("cap_so_far") - F.col("level_cap"),
+        }
     )
-    levels = range_buckets(levels, [*sector, "descending_cap"])
-    so_far = running(levels, "sum", {"members_so_far": "level_members", "cap_so_far": "level_cap"}, ["descending_cap"], sector)
-    above = so_far.select("*", *named(members_above="members_so_far - level_members", cap_above="cap_so_far - level_cap"))
-    totals = levels.groupBy(*sector).agg(*named(sector_members="sum(level_members)", sector_cap="sum(level_cap)"))
-    return join_lookup(above, totals, sector)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import first_label, named
-from weeklymart.operators.series import COMPANY_WEEK, IN_WEEK_ORDER, as_arrays, previous
+from weeklymart.functions.conditions import first_label
+from weeklymart.operators.series import COMPANY_WEEK, as_arrays, in_week_order, previous
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -20,20 +21,14 @@ CROSSING_MARGIN = 1.000000001
 
 def crossovers(closes: DataFrame, short: int = 10, long: int = 40) -> DataFrame:
     """The means of each company's last `short` and `long` closes, and the weeks in which the short one crosses."""
-    averages = {
-        f"average_{length}": f"""IF(
-            row_number() OVER ({IN_WEEK_ORDER}) >= {length},
-            avg(close_price) OVER ({IN_WEEK_ORDER} ROWS {length - 1} PRECEDING),
-            NULL
-        )"""
-        for length in (short, long)
-    }
-    was_above = previous("is_above")
-    crossing = first_label({"up": f"is_above AND NOT {was_above}", "down": f"{was_above} AND NOT is_above"})
+    averages = [_mean_of_last(length).alias(f"average_{length}") for length in (short, long)]
+    is_above, was_above = F.col("is_above"), F.col("was_above")
     return (
-        closes.select(*COMPANY_WEEK, *named(**averages))
-        .select("*", *named(is_above=f"average_{short} > average_{long} * {CROSSING_MARGIN}D"))
-        .select(*COMPANY_WEEK, *averages, *named(crossing=crossing))
+        closes.select(*COMPANY_WEEK, *averages)
+        .withColumn("is_above", F.col(f"average_{short}") > F.col(f"average_{long}") * CROSSING_MARGIN)
+        .withColumn("was_above", previous(is_above))
+        .withColumn("crossing", first_label({"up": is_above & ~was_above, "down": was_above & ~is_above}))
+        .drop("is_above", "was_above")
     )
 
 
@@ -48,22 +43,26 @@ def convergence_divergence(closes: DataFrame, fast: int = 12, slow: int = 26, si
         return _smooth(series, fast, slow, signal)
 
     smoothed = as_arrays(closes, "close_price").select("company_id", "weeks", smooth("values").alias("ema"))
-    return smoothed.selectExpr("company_id", "inline(arrays_zip(weeks, ema))").selectExpr(
-        "company_id",
-        "weeks AS week_start",
-        f"ema.fast AS ema_{fast}",
-        f"ema.slow AS ema_{slow}",
-        "ema.fast - ema.slow AS macd",
-        "ema.signal AS signal_line",
+    return smoothed.select("company_id", F.inline(F.arrays_zip("weeks", "ema")).alias("week_start", "ema")).select(
+        *COMPANY_WEEK,
+        F.col("ema.fast").alias(f"ema_{fast}"),
+        F.col("ema.slow").alias(f"ema_{slow}"),
+        (F.col("ema.fast") - F.col("ema.slow")).alias("macd"),
+        F.col("ema.signal").alias("signal_line"),
     )
 
 
+def _mean_of_last(closes: int) -> Column:
+    weeks = in_week_order()
+    return F.when(F.row_number().over(weeks) >= closes, F.avg("close_price").over(weeks.rowsBetween(1 - closes, 0)))
+
+
 def _smooth(series: pa.ListArray, fast_span: int, slow_span: int, signal_span: int) -> pa.ListArray:
     lengths = series.value_lengths().to_numpy()
     ends = lengths.cumsum()
     starts = ends - lengths
 
-    def average(values, span):
+    def average(values: np.ndarray, span: int) -> np.ndarray:
         averaged = values.copy()
         for step in range(1, lengths.max(initial=0)):
             at = starts[lengths > step] + step

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
 from weeklymart.functions.numbers import is_usable_price, middle_pair
+from weeklymart.operators.frames import evaluate_once
 from weeklymart.operators.series import COMPANY_WEEK, calendar_weeks
 from weeklymart.operators.star import with_date
 from weeklymart.schemas import FACT_KEY
@@ -13,40 +14,38 @@ from weeklymart.schemas import FACT_KEY
 
 def spikes(volumes: DataFrame, factor: int = 3, weeks: int = 26, min_weeks: int = 13) -> DataFrame:
     """The weeks whose volume is more than `factor` times the company's exact median in the calendar weeks before."""
-    lower, upper = middle_pair("earlier")
+    volume = F.col("stock_volume")
+    trailing = volumes.withColumn("earlier", F.collect_list(volume).over(calendar_weeks(weeks, 1)))
+    # Decimals keep the comparison exact for volumes that a double cannot hold.
+    lower, upper = middle_pair("ordered")
+    twice_median = lower.cast("decimal(20)") + upper
+    median = twice_median.cast("double") / 2
     return (
-        volumes.select("*", *named(earlier=f"collect_list(stock_volume) OVER {calendar_weeks(weeks, 1)}"))
-        .where(f"size(earlier) >= {min_weeks:d}")
-        .select(*COMPANY_WEEK, "stock_volume", *named(earlier="explode(array(sort_array(earlier)))"))
-        .select("*", *named(twice_median=f"CAST({lower} AS decimal(20)) + {upper}"))
-        .where(f"CAST(stock_volume AS decimal(20)) * 2 > twice_median * {factor}")
-        .select(
-            *COMPANY_WEEK,
-            "stock_volume",
-            *named(median_volume="double(twice_median) / 2", volume_ratio="stock_volume / (double(twice_median) / 2)"),
-        )
+        evaluate_once(trailing.where(F.size("earlier") >= min_weeks), "ordered", F.sort_array("earlier"))
+        .where(volume.cast("decimal(20)") * 2 > twice_median * factor)
+        .select(*COMPANY_WEEK, volume, median.alias("median_volume"), (volume / median).alias("volume_ratio"))
     )
 
 
 def turnover_rollup(facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """Bars, companies and traded value by year, sector and industry (`rollup_level` 0), with subtotals up to level 3."""
-    bars = (
-        facts.where(f"{is_usable_price('close_price')} AND stock_volume >= 0")
-        .groupBy(*FACT_KEY)
-        .agg(*named(turnover="max(close_price * stock_volume)"))
-    )
+    traded = facts.where(is_usable_price("close_price") & (F.col("stock_volume") >= 0))
     # Summing per company and year first means that the four levels multiply years, not bars.
-    years = with_date(bars, dates, ["cal_year"]).groupBy("company_id", "cal_year")
-    totals = named(
-        rollup_level="bit_count(grouping_id())",
-        bars="sum(bars)",
-        companies="count(DISTINCT company_id)",
-        turnover="sum(turnover)",
+    years = (
+        with_date(traded, dates, ["cal_year"])
+        .groupBy(*FACT_KEY, "cal_year")
+        .agg(F.max(F.col("close_price") * F.col("stock_volume")).alias("turnover"))
+        .groupBy("company_id", "cal_year")
+        .agg(F.count("*").alias("bars"), F.sum("turnover").alias("turnover"))
     )
     return (
-        years.agg(*named(bars="count(*)", turnover="sum(turnover)"))
-        .join(companies.select("company_id", "sector", "industry"), "company_id")
+        years.join(companies.select("company_id", "sector", "industry"), "company_id")
         .rollup("cal_year", "sector", "industry")
-        .agg(*totals)
+        .agg(
+            F.bit_count(F.grouping_id()).alias("rollup_level"),
+            F.sum("bars").alias("bars"),
+            F.count_distinct("company_id").alias("companies"),
+            F.sum("turnover").alias("turnover"),
+        )
         .select("rollup_level", "cal_year", "sector", "industry", "bars", "companies", "turnover")
     )

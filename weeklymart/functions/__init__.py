@@ -1 +1 @@
-"""Row-level expressions. Helpers take and return Spark SQL text, so they nest and stay inside the JVM."""
+"""Column expressions for text, dates and prices. All are built from Spark's own functions and stay inside the JVM."""

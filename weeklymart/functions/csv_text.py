@@ -8,28 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from weeklymart.functions.expressions import listed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Field texts that load as null, quoted or not.
 NULL_MARKERS = ("", "NULL", "null")
 
 _LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_OPTIONS = """map('escape', '"', 'charToEscapeQuoteEscaping', '"', 'columnNameOfCorruptRecord', 'misshapen')"""
+_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "misshapen"}
 
 
-def records(body: str, multi_line: bool) -> str:
+def records(body: str, multi_line: bool) -> Column:
     """A file's non-empty records after its first line. With `multi_line`, quotes may enclose line breaks."""
     record = f"{_FIELD}(?:,{_FIELD})*+" if multi_line else _LINE
-    return rf"array_remove(regexp_extract_all({body}, r'\n({record})', 1), '')"
+    return F.array_remove(F.regexp_extract_all(body, F.lit(rf"\n({record})"), 1), "")
 
 
-def fields(record: str, columns: Iterable[str]) -> str:
+def fields(record: str, columns: Iterable[str]) -> Column:
     """A record's fields by position, as a struct of text. Its `misshapen` is set if there are too few or too many."""
-    schema = listed(f"{column} string" for column in [*columns, "misshapen"])
-    return f"from_csv({record}, '{schema}', {_OPTIONS})"
+    return F.from_csv(record, ", ".join(f"{column} string" for column in [*columns, "misshapen"]), _OPTIONS)
 
 
-def null_if_marker(text: str) -> str:
+def null_if_marker(text: Column) -> Column:
     """The field's text, or null if it is one of the null markers."""
-    return f"IF({text} IN ({listed(map(repr, NULL_MARKERS))}), NULL, {text})"
+    return F.when(~text.isin(*NULL_MARKERS), text)

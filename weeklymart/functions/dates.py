@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def week_start(moment: str) -> str:
+
+def week_start(moment: str) -> Column:
     """The Monday of the week, as a date."""
-    return f"trunc(CAST({moment} AS date), 'week')"
+    return F.trunc(F.to_date(moment), "week")
+
+
+def month_start(moment: str) -> Column:
+    """The first day of the month, as a date."""
+    return F.trunc(F.to_date(moment), "month")
 
 
-def calendar_fields(moment: str) -> dict[str, str]:
+def calendar_fields(moment: str) -> dict[str, Column]:
     """The date dimension's attributes; the week runs from Sunday 0 to Saturday 6."""
-    return {
-        "cal_year": f"bigint(year({moment}))",
-        "cal_month": f"bigint(month({moment}))",
-        "cal_day": f"bigint(dayofmonth({moment}))",
-        "day_of_week": f"bigint(dayofweek({moment}) - 1)",
+    fields = {
+        "cal_year": F.year(moment),
+        "cal_month": F.month(moment),
+        "cal_day": F.dayofmonth(moment),
+        "day_of_week": F.dayofweek(moment) - 1,
     }
+    return {name: field.cast("bigint") for name, field in fields.items()}

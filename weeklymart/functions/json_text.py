@@ -2,33 +2,38 @@
 
 from __future__ import annotations
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damaged')"
+from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def json_object(text: str, sql_type: str = "map<string, string>") -> str:
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+
+
+def json_object(text: str, sql_type: str = "map<string, string>") -> Column:
     """The text as a value of `sql_type` if it is exactly one JSON object of that shape, else null.
 
     `from_json` stops after the first value and keeps partial results. Inside an envelope, trailing text, a second
     document and damage anywhere all show.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    parsed = f"from_json({envelope}, 'items array<{sql_type}>, closed boolean, damaged string', {_STRICT})"
-    intact = f"filter(array({parsed}), it -> it.closed AND it.damaged IS NULL AND size(it.items) = 1)"
-    return f"get({intact}, 0).items[0]"
+    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    parsed = F.from_json(envelope, f"items array<{sql_type}>, closed boolean, damaged string", _STRICT)
+    intact = F.filter(F.array(parsed), lambda it: it["closed"] & it["damaged"].isNull() & (F.size(it["items"]) == 1))
+    return F.get(intact, 0)["items"][0]
 
 
-def member(members: str, key: str) -> str:
-    """The value of a key in a parsed object; the last one if the key is repeated."""
-    return f"get(reverse(map_values({members})), int(array_position(reverse(map_keys({members})), '{key}')) - 1)"
+def last_values(members: str, keys: Iterable[str]) -> list[Column]:
+    """The values of some keys in a parsed object; the last one where a key is repeated."""
+    names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    return [F.get(values, F.array_position(names, key).cast("int") - 1) for key in keys]
 
 
-def distinct_members(members: str) -> str:
+def distinct_members(members: Column) -> Column:
     """A parsed object as an array of (key, value) in which a repeated key keeps only its last value."""
-    places = f"sort_array(transform(map_keys({members}), (key, place) -> named_struct('key', key, 'place', place)))"
-    last_of_each_key = "filter(sorted, (it, i) -> it.key IS DISTINCT FROM get(sorted, i + 1).key)"
-    last_places = f"transform(array({places}), sorted -> {last_of_each_key})[0]"
-    return f"""IF(
-        size(array_distinct(map_keys({members}))) = size({members}),
-        map_entries({members}),
-        transform({last_places}, it -> named_struct('key', it.key, 'value', map_values({members})[it.place]))
-    )"""
+    keys, entries = F.map_keys(members), F.map_entries(members)
+    places = F.sort_array(F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place"))))
+    following = F.slice(places, 2, F.size(keys))
+    last_places = F.zip_with(places, following, lambda it, after: F.when(~it.key.eqNullSafe(after.key), it.place))
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    last_entries = F.transform(F.array_compact(last_places), lambda place: F.get(entries, place))
+    return F.when(has_repeats, last_entries).otherwise(entries)

@@ -2,47 +2,53 @@
 
 from __future__ import annotations
 
-from weeklymart.functions.expressions import any_of, first_label
+from math import inf
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from weeklymart.functions.conditions import any_null, any_of, first_label
 from weeklymart.schemas import MEASURES, PRICE_MEASURES
 
 
-def is_usable_price(price: str) -> str:
+def is_usable_price(column: str) -> Column:
     """Positive and finite. Spark orders NaN above infinity, so the upper bound excludes it too."""
-    return f"({price} > 0 AND {price} < double('Infinity'))"
+    price = F.col(column)
+    return (price > 0) & (price < inf)
 
 
-def broken_bar_rule() -> str:
+def broken_bar_rule() -> Column:
     """The first rule that the row's five measures break, or null for a possible bar."""
+    low, high = F.col("low_price"), F.col("high_price")
     return first_label(
         {
-            "missing_measure": any_of(f"{measure} IS NULL" for measure in MEASURES),
-            "bad_price": any_of(f"NOT {is_usable_price(price)}" for price in PRICE_MEASURES),
-            "negative_volume": "stock_volume < 0",
-            "high_below_low": "high_price < low_price",
-            "outside_range": any_of(
-                f"{price} NOT BETWEEN low_price AND high_price" for price in ("open_price", "close_price")
-            ),
+            "missing_measure": any_null(*MEASURES),
+            "bad_price": any_of(~is_usable_price(price) for price in PRICE_MEASURES),
+            "negative_volume": F.col("stock_volume") < 0,
+            "high_below_low": high < low,
+            "outside_range": any_of(~F.col(price).between(low, high) for price in ("open_price", "close_price")),
         }
     )
 
 
-def middle_pair(ordered: str) -> tuple[str, str]:
+def middle_pair(ordered: Column | str) -> tuple[Column, Column]:
     """The two middle elements of a sorted array: the same one twice for an odd size, null for none."""
-    return f"get({ordered}, int((size({ordered}) - 1) DIV 2))", f"get({ordered}, int(size({ordered}) DIV 2))"
+    size = F.size(ordered)
+    return F.get(ordered, F.shiftright(size - 1, 1)), F.get(ordered, F.shiftright(size, 1))
 
 
-def array_median(values: str) -> str:
+def array_median(values: Column | str) -> Column:
     """The exact median of an array of doubles without nulls, or null if it is empty."""
-    lower, upper = middle_pair(f"sort_array({values})")
-    return f"({lower} / 2 + {upper} / 2)"
+    lower, upper = middle_pair(F.sort_array(values))
+    return lower / 2 + upper / 2
 
 
-def correlation(left: str, right: str) -> str:
+def correlation(left: str, right: str) -> Column:
     """Aggregate: Pearson's correlation, null where either side is constant."""
-    spread = f"stddev_pop({left}) * stddev_pop({right})"
-    return f"IF({varies(left)} AND {varies(right)}, try_divide(covar_pop({left}, {right}), {spread}), NULL)"
+    spread = F.stddev_pop(left) * F.stddev_pop(right)
+    return F.when(varies(left) & varies(right), F.try_divide(F.covar_pop(left, right), spread))
 
 
-def varies(value: str) -> str:
+def varies(column: str) -> Column:
     """Aggregate: whether the group holds different values. Unlike a variance, this is free of rounding noise."""
-    return f"min({value}) < max({value})"
+    return F.min(column) < F.max(column)

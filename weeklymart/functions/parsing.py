@@ -5,48 +5,51 @@ Each cast is guarded by a pattern, because Spark alone also reads `NaN`, `1d`, `
 
 from __future__ import annotations
 
+from math import inf
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _DECIMAL = r"^([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\z"
 _WHOLE = r"^[+-]?\d++\z"
 _DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _BIGINT_DIGITS = 19
 
 
-def without_blanks(text: str) -> str:
+def without_blanks(text: Column) -> Column:
     """The text without surrounding spaces, tabs and line ends."""
-    return rf"btrim({text}, ' \t\r\n')"
+    return F.btrim(text, F.lit(" \t\r\n"))
 
 
-def iso_date(text: str) -> str:
+def iso_date(text: Column) -> Column:
     """A real calendar date written as yyyy-MM-dd."""
-    return f"IF({text} RLIKE r'{_DATE}', try_cast({text} AS date), NULL)"
+    return F.when(text.rlike(_DATE), text.try_cast("date"))
 
 
-def midnight(text: str) -> str:
+def midnight(text: Column) -> Column:
     """A yyyy-MM-dd date as the zoneless timestamp at its start."""
-    return f"CAST({iso_date(text)} AS timestamp_ntz)"
+    return iso_date(text).cast("timestamp_ntz")
 
 
-def decimal_number(text: str) -> str:
+def decimal_number(text: Column) -> Column:
     """A decimal number, exponent allowed, that fits a double."""
-    value = f"try_cast({text} AS double)"
-    return f"IF({text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('Infinity'), {value}, NULL)"
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < inf), value)
 
 
-def whole_number(text: str) -> str:
+def whole_number(text: Column) -> Column:
     """Plain digits, optionally signed, that fit 64 bits."""
-    return f"IF({text} RLIKE r'{_WHOLE}', try_cast({text} AS bigint), NULL)"
+    return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
 
 
-def truncated_number(text: str) -> str:
+def truncated_number(text: Column) -> Column:
     """Any decimal number, cut toward zero to 64 bits: `123.7` is 123 and `1.2E11` is 120000000000.
 
     The point is moved in the text, since a detour through double or decimal would lose or carry digits.
     """
-    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_DECIMAL}', {group})" for group in (1, 2, 3, 4))
-    digits = f"trim(LEADING '0' FROM concat({whole}, {fraction}))"
-    width = f"length({digits}) - length({fraction}) + IF({exponent} = '', 0D, try_cast({exponent} AS double))"
-    kept = f"rpad({digits}, int(greatest(0, least({width}, {_BIGINT_DIGITS + 1}))), '0')"
-    return f"""CASE
-        WHEN {text} RLIKE r'{_WHOLE}' THEN try_cast({text} AS bigint)
-        WHEN {text} RLIKE r'{_DECIMAL}' THEN try_cast(concat({sign}, '0', {kept}) AS bigint)
-    END"""
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    width = F.length(digits) - F.length(fraction) + F.when(exponent != "", exponent.try_cast("double")).otherwise(0)
+    kept = F.rpad(digits, F.greatest(F.lit(0), F.least(width, F.lit(_BIGINT_DIGITS + 1))).cast("int"), "0")
+    shifted = F.concat(sign, F.lit("0"), kept)
+    return F.when(text.rlike(_WHOLE), text).when(text.rlike(_DECIMAL), shifted).try_cast("bigint")

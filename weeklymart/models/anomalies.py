@@ -7,12 +7,13 @@ A bar's score is its most extreme signal, in robust standard deviations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from weeklymart.functions.conditions import any_null
 from weeklymart.functions.dates import week_start
-from weeklymart.functions.expressions import listed, named
 from weeklymart.functions.numbers import broken_bar_rule
-from weeklymart.operators.joins import join_lookup
+from weeklymart.operators.joins import join_lookup, skew_sample
 from weeklymart.operators.latest import greatest_row
 from weeklymart.operators.series import dated_facts
 from weeklymart.operators.star import with_company
@@ -24,22 +25,11 @@ REVIEW_SCORE = 8.0
 # The market's norm weighs as much as this many of a symbol's own weeks.
 MARKET_WEEKS = 8
 MIN_SPREAD = 0.005
+
 _IQR_OF_A_NORMAL = 1.349
 _SYMBOL_WEEK = ["symbol", "week_start"]
-_BY_SYMBOL = "PARTITION BY symbol ORDER BY week_start"
 _LEARNED = ("move", "range", "body", "volume")
-
-
-def _log(value: str) -> str:
-    """Zero, negative and infinite values land far from any real one instead of dropping out."""
-    return f"IF({value} IS NULL, NULL, ln(least(greatest({value}, 1E-9), 1E18)))"
-
-
-_OWN_SIGNALS = {
-    "range": f"{_log('high_price')} - {_log('low_price')}",
-    "body": f"{_log('close_price')} - {_log('open_price')}",
-    "volume": _log("stock_volume"),
-}
+_NORMS = [f"{signal}_{statistic}" for signal in _LEARNED for statistic in ("median", "spread")]
 
 
 def score_bars(
@@ -50,96 +40,123 @@ def score_bars(
     The signals are `level` (close against the last stored closes), `jump` (close against the neighbouring weeks),
     `range` (high against low), `body` (close against open) and `volume`. A bar with nothing to compare scores 0.
     """
-    valid = with_company(dated_facts(facts.where(f"{broken_bar_rule()} IS NULL"), dates), companies, ["symbol"])
-    history = materialize(greatest_row(valid.where("symbol IS NOT NULL"), _SYMBOL_WEEK, ["week_date", *MEASURES]), "history")
-    staged = prices.select(*BAR_COLUMNS, "run_no", *named(week_start=week_start("week_date"), broken_rule=broken_bar_rule()))
+    broken_rule = broken_bar_rule()
+    valid = dated_facts(facts.where(broken_rule.isNull()), dates)
+    stored = with_company(valid, companies.where(F.isnotnull("symbol")), ["symbol"])
+    history = materialize(greatest_row(stored, _SYMBOL_WEEK, ["week_date", *MEASURES]), "history")
+    staged = prices.withColumns({"week_start": week_start("week_date"), "broken_rule": broken_rule})
     norms, anchors = concurrently(
         prices.sparkSession,
         lambda: materialize(_learn_norms(history), "bar-norms"),
         lambda: materialize(_anchor_closes(history, staged), "anchor-closes"),
     )
-    market = listed(
-        f"percentile_approx({signal}_{part}, 0.5) AS {signal}_{part}" for signal in _LEARNED for part in ("median", "spread")
-    )
-    compared = join_lookup(join_lookup(staged, anchors, _SYMBOL_WEEK, "left"), norms, ["symbol"], "left")
-    compared = compared.withColumn("market", norms.selectExpr(f"struct({market})").scalar())
 
-    def blended(statistic: str) -> str:
-        own = f"coalesce(weeks * ({statistic} - market.{statistic}) / (weeks + {MARKET_WEEKS}), 0)"
-        return f"(market.{statistic} + {own})"
-
-    def distance(*anchor_names: str) -> str:
-        moves = (
-            f"abs(log_close - {anchor}.log_close) / sqrt(greatest(abs(datediff(week_start, {anchor}.week_start)) / 7, 1))"
-            for anchor in anchor_names
-        )
-        return f"least({listed(moves)}) / {blended('move_spread')}"
-
-    scores = {
-        "level": distance("stored", "stored_earlier"),
-        "jump": distance("before", "second_before", "after"),
-        "range": f"abs(range - {blended('range_median')}) / {blended('range_spread')}",
-        "body": f"abs(body - {blended('body_median')}) / {blended('body_spread')}",
-        "volume": f"abs(volume - volume_median) / {blended('volume_spread')}",
-    }
-    worst = listed(f"struct({score} AS score, '{signal}' AS signal)" for signal, score in scores.items())
-    verdict = named(
-        anomaly_score="coalesce(worst.score, 0)",
-        main_signal="IF(worst.score IS NULL, NULL, worst.signal)",
-        broken_rule="broken_rule",
-        needs_review=f"broken_rule IS NOT NULL OR coalesce(worst.score, 0) >= {review_score}",
-    )
+    anchored = join_lookup(staged, anchors, _SYMBOL_WEEK, "left")
+    market = norms.select(F.struct(*(F.percentile_approx(norm, 0.5).alias(norm) for norm in _NORMS))).scalar()
+    scored = (F.struct(score.alias("score"), F.lit(signal).alias("signal")) for signal, score in _scores().items())
+    score = F.coalesce("worst.score", F.lit(0.0))
     return (
-        compared.select("*", *named(log_close=_log("close_price"), **_OWN_SIGNALS))
-        .select("*", *named(worst=f"greatest({worst})"))
-        .select(*BAR_COLUMNS, "run_no", *verdict)
+        join_lookup(anchored, norms, ["symbol"], "left", skew_sample(staged))
+        .withColumn("market", market)
+        .withColumns({"log_close": _log("close_price"), **_own_signals(), **_blended_norms()})
+        .withColumn("worst", F.greatest(*scored))
+        .select(
+            *BAR_COLUMNS,
+            "run_no",
+            score.alias("anomaly_score"),
+            F.when(F.isnotnull("worst.score"), F.col("worst.signal")).alias("main_signal"),
+            "broken_rule",
+            (F.isnotnull("broken_rule") | (score >= review_score)).alias("needs_review"),
+        )
     )
 
 
 def _learn_norms(history: DataFrame) -> DataFrame:
     """Per symbol, the number of stored `weeks` and the median and spread of each learned signal."""
-    weeks_apart = f"datediff(week_start, lag(week_start) OVER ({_BY_SYMBOL})) / 7"
-    move = f"ln(close_price / lag(close_price) OVER ({_BY_SYMBOL})) / sqrt({weeks_apart})"
-    quartiles = {signal: f"percentile({signal}, array(0.25, 0.5, 0.75))" for signal in _LEARNED}
-    medians = {f"{signal}_median": f"{signal}[1]" for signal in _LEARNED}
-    spreads = {
-        f"{signal}_spread": f"hypot(({signal}[2] - {signal}[0]) / {_IQR_OF_A_NORMAL}, {MIN_SPREAD})" for signal in _LEARNED
-    }
-    return (
-        history.select("symbol", *named(move=move, **_OWN_SIGNALS))
-        .groupBy("symbol")
-        .agg(*named(weeks="count(*)", **quartiles))
-        .select("symbol", "weeks", *named(**medians, **spreads))
-    )
+    weeks_apart = F.datediff("week_start", F.lag("week_start").over(_by_symbol())) / 7
+    move = F.ln(F.col("close_price") / F.lag("close_price").over(_by_symbol())) / F.sqrt(weeks_apart)
+    statistics = []
+    for signal in _LEARNED:
+        quartiles = F.percentile(signal, [0.25, 0.5, 0.75])
+        spread = F.hypot((quartiles[2] - quartiles[0]) / _IQR_OF_A_NORMAL, MIN_SPREAD)
+        statistics += [quartiles[1].alias(f"{signal}_median"), spread.alias(f"{signal}_spread")]
+    signals = history.withColumns({"move": move, **_own_signals()})
+    return signals.groupBy("symbol").agg(F.count("*").alias("weeks"), *statistics)
 
 
 def _anchor_closes(history: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per staged symbol and week, the closes to compare with. Of several, the nearest counts, so one bad one is harmless."""
-    stored_closes = history.select(*_SYMBOL_WEEK, "close_price", *named(is_stored="true"))
-    staged_closes = staged.where("symbol IS NOT NULL AND week_start IS NOT NULL").select(
-        *_SYMBOL_WEEK, *named(close_price="IF(broken_rule IS NULL, close_price, NULL)", is_stored="false")
+    """Per staged symbol and week, the closes to compare with: the last stored ones, and those of neighbouring weeks."""
+    stored_closes = history.select(*_SYMBOL_WEEK, F.col("close_price").alias("stored_close"))
+    staged_closes = staged.where(~any_null(*_SYMBOL_WEEK)).select(
+        *_SYMBOL_WEEK,
+        F.when(F.isnull("broken_rule"), F.col("close_price")).alias("staged_close"),
+        F.lit(True).alias("is_staged"),
     )
-    weeks = stored_closes.union(staged_closes).groupBy(*_SYMBOL_WEEK).agg(
-        *named(
-            stored_close="max(close_price) FILTER (WHERE is_stored)",
-            any_close="min(close_price)",
-            is_staged="bool_or(NOT is_stored)",
+    stored, known = _anchor(F.col("stored_close")), _anchor(F.coalesce("stored_close", "staged_close"))
+    so_far = _by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = _by_symbol().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        stored_closes.unionByName(staged_closes, allowMissingColumns=True)
+        .groupBy(*_SYMBOL_WEEK)
+        .agg(*(F.min(column).alias(column) for column in ("stored_close", "staged_close", "is_staged")))
+        .select(
+            *_SYMBOL_WEEK,
+            "is_staged",
+            F.last(stored, ignorenulls=True).over(so_far).alias("stored"),
+            F.last(known, ignorenulls=True).over(earlier).alias("before"),
+            F.lead(known).over(_by_symbol()).alias("after"),
         )
-    )
-    stored, known = (
-        f"IF({close} IS NULL, NULL, struct(week_start, ln({close}) AS log_close))"
-        for close in ("stored_close", "coalesce(stored_close, any_close)")
+        .select(
+            "*",
+            F.lag("stored", 2).over(_by_symbol()).alias("stored_earlier"),
+            F.lag("before").over(_by_symbol()).alias("second_before"),
+        )
+        .where(F.col("is_staged"))
+        .drop("is_staged")
     )
 
-    def nearest(direction: str, anchor: str, rows: int) -> str:
-        return f"{direction}({anchor}, {rows}) IGNORE NULLS OVER ({_BY_SYMBOL})"
 
-    anchors = named(
-        stored=f"coalesce(own_stored, {nearest('lag', 'own_stored', 1)})",
-        stored_earlier=nearest("lag", "own_stored", 2),
-        before=nearest("lag", "own_known", 1),
-        second_before=nearest("lag", "own_known", 2),
-        after=nearest("lead", "own_known", 1),
-    )
-    points = weeks.select("*", *named(own_stored=stored, own_known=known))
-    return points.select(*_SYMBOL_WEEK, "is_staged", *anchors).where("is_staged").drop("is_staged")
+def _own_signals() -> dict[str, Column]:
+    return {
+        "range": _log("high_price") - _log("low_price"),
+        "body": _log("close_price") - _log("open_price"),
+        "volume": _log("stock_volume"),
+    }
+
+
+def _blended_norms() -> dict[str, Column]:
+    """The symbol's norms drawn toward the market's. Its usual volume is not: the market's says nothing about it."""
+    own_weight = F.col("weeks") / (F.col("weeks") + MARKET_WEEKS)
+    markets = {norm: F.col(f"market.{norm}") for norm in _NORMS if norm != "volume_median"}
+    return {norm: F.coalesce(market + own_weight * (F.col(norm) - market), market) for norm, market in markets.items()}
+
+
+def _scores() -> dict[str, Column]:
+    deviations = {
+        signal: F.abs(F.col(signal) - F.col(f"{signal}_median")) / F.col(f"{signal}_spread")
+        for signal in ("range", "body", "volume")
+    }
+    moves = {"level": _least_move("stored", "stored_earlier"), "jump": _least_move("before", "second_before", "after")}
+    return deviations | {signal: move / F.col("move_spread") for signal, move in moves.items()}
+
+
+def _least_move(*anchors: str) -> Column:
+    """The move, scaled to one week, from the anchor that agrees best; so one bad anchor is harmless."""
+    moves = []
+    for anchor in anchors:
+        weeks_apart = F.greatest(F.abs(F.datediff("week_start", f"{anchor}.week_start")) / 7, F.lit(1))
+        moves.append(F.abs(F.col("log_close") - F.col(f"{anchor}.log_close")) / F.sqrt(weeks_apart))
+    return F.least(*moves)
+
+
+def _anchor(close: Column) -> Column:
+    return F.when(close.isNotNull(), F.struct("week_start", F.ln(close).alias("log_close")))
+
+
+def _log(measure: str) -> Column:
+    """Zero, negative and infinite values land far from any real one instead of dropping out."""
+    return F.when(F.isnotnull(measure), F.ln(F.least(F.greatest(measure, F.lit(1e-9)), F.lit(1e18))))
+
+
+def _by_symbol() -> WindowSpec:
+    return Window.partitionBy("symbol").orderBy("week_start")

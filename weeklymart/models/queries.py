@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from weeklymart.models import anomalies, sectors, splits, styles, volatility, volume
 from weeklymart.models.evaluation import store_with_report
 from weeklymart.operators import series
-from weeklymart.schemas import DIM_COMPANY, DIM_DATE, FACT, STOCK_INFO, Table
+from weeklymart.schemas import DIM_COMPANY, DIM_DATE, FACT, MART_TABLES, STOCK_INFO, Table
 from weeklymart.sources.tables import read_table, read_tables, scratch_store
 
 
@@ -35,7 +35,7 @@ def cluster_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged bar scored against its symbol's stored history, with those marked that someone should look at."""
-    return anomalies.score_bars(*read_tables(spark, data_dir, STOCK_INFO, FACT, DIM_COMPANY, DIM_DATE))
+    return anomalies.score_bars(*read_tables(spark, data_dir, STOCK_INFO, *MART_TABLES))
 
 
 def infer_share_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,51 +2,66 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import first_label
 
+# Sector texts that stand for no sector.
+PLACEHOLDER_SECTORS = ("", "None")
 # The model holds one weight per sector and hashed word, however many companies and words there are.
 HASHED_WORDS = 1 << 15
 SMOOTHING = 0.1
 HOLD_OUT_EVERY = 5
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def predict_sectors(companies: DataFrame) -> DataFrame:
     """A `predicted_sector` for every company with a description, by multinomial naive Bayes on all its words.
 
     Labelled companies whose id is a multiple of five are held out as `test` rows; only `train` rows shape the model.
     """
-    known_sector = "IF(sector IN ('', 'None'), NULL, sector)"
-    role = first_label({"unlabelled": f"{known_sector} IS NULL", "test": f"company_id % {HOLD_OUT_EVERY} = 0"}, "train")
-    words = r"regexp_extract_all(lower(upper(description)), r'[\p{L}\p{M}\p{N}]+', 0)"
-    described = companies.where("description IS NOT NULL").select(
-        "company_id", *named(row_role=role, known_sector=known_sector, words=words)
+    sector = F.col("sector")
+    known_sector = F.when(~sector.isin(*PLACEHOLDER_SECTORS), sector)
+    roles = {"unlabelled": known_sector.isNull(), "test": F.col("company_id") % HOLD_OUT_EVERY == 0}
+    examples = companies.where(F.isnotnull("description")).select(
+        "company_id",
+        first_label(roles, otherwise="train").alias("row_role"),
+        known_sector.alias("known_sector"),
+        # The detour through upper case makes spellings such as "Straße" and "STRASSE" one word.
+        F.regexp_extract_all(F.lower(F.upper("description")), F.lit(_WORD), 0).alias("words"),
     )
-    examples = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS).transform(described)
-    train = examples.where("row_role = 'train'")
-
-    indexer = StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    if not indexer.labels:
-        return described.drop("words").select("*", *named(predicted_sector="string(NULL)"))
-    model = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="").fit(indexer.transform(train))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=indexer.labels)
-    return naming.transform(model.transform(examples)).select("company_id", "row_role", "known_sector", "predicted_sector")
+    model = _fit(examples.where(F.col("row_role") == "train"))
+    if model is None:
+        return examples.drop("words").withColumn("predicted_sector", F.lit(None).cast("string"))
+    return model.transform(examples).select("company_id", "row_role", "known_sector", "predicted_sector")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     """The accuracy on the test rows, beside that of always guessing the commonest training sector."""
-    commonest = predictions.where("row_role = 'train'").selectExpr("mode(known_sector, true)").scalar()
+    role, known = F.col("row_role"), F.col("known_sector")
+    commonest = predictions.where(role == "train").select(F.mode(known, deterministic=True)).scalar()
     return (
-        predictions.where("row_role = 'test'")
+        predictions.where(role == "test")
         .withColumn("commonest", commonest)
         .agg(
-            *named(
-                test_rows="count(*)",
-                accuracy="avg(int(predicted_sector = known_sector))",
-                baseline_accuracy="avg(int(commonest = known_sector))",
-            )
+            F.count("*").alias("test_rows"),
+            F.avg((F.col("predicted_sector") == known).cast("int")).alias("accuracy"),
+            F.avg((F.col("commonest") == known).cast("int")).alias("baseline_accuracy"),
         )
     )
+
+
+def _fit(train: DataFrame) -> PipelineModel | None:
+    """A model from `words` to `predicted_sector`, or None without training rows."""
+    indexer = StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc").fit(train)
+    if not indexer.labels:
+        return None
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=indexer.labels)
+    return PipelineModel([hashing, bayes.fit(hashing.transform(indexer.transform(train))), naming])

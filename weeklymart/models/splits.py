@@ -6,12 +6,13 @@ lasts. That tells it from a keying error, which is gone a week later, and from a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
 from weeklymart.functions.numbers import array_median, is_usable_price
-from weeklymart.operators.series import COMPANY_WEEK, IN_WEEK_ORDER, previous
+from weeklymart.operators.series import COMPANY_WEEK, follows_unbroken, in_week_order
 from weeklymart.schemas import MEASURES, PRICE_MEASURES
 
 # New shares per old share in customary splits; their reciprocals are the reverse splits.
@@ -28,49 +29,61 @@ LEVEL_WEEKS, VOLUME_WEEKS = 3, 8
 
 def find_splits(bars: DataFrame) -> DataFrame:
     """Add `split_ratio`, the new shares per old share, to the first weekly bar after each split; else it is null."""
-    usable = listed(f"IF({is_usable_price(price)}, ln({price}), NULL)" for price in PRICE_MEASURES)
-    levelled = bars.select("*", *named(prices=f"array_compact(array({usable}))")).select(
-        *bars.columns, *named(level=array_median("prices"), log_volume="ln(stock_volume)")
-    )
-    opening, closing = (
-        f"IF(abs(ln({price}) - level) < {OFF_ITS_BAR}, ln({price}), level)" for price in ("open_price", "close_price")
-    )
-    surroundings = named(
-        jump=f"lag({closing}) IGNORE NULLS OVER ({IN_WEEK_ORDER}) - {opening}",
-        follows_directly=f"datediff(week_start, {previous('week_start')}) = 7",
-        levels_before=_collect("level", -LEVEL_WEEKS, -1),
-        levels_after=_collect("level", 0, LEVEL_WEEKS - 1),
-        volumes_before=_collect("log_volume", -VOLUME_WEEKS, -1),
-        volumes_after=_collect("log_volume", 0, VOLUME_WEEKS - 1),
-    )
-    candidates = listed(f"struct(abs(abs(jump) - ln({ratio})) AS miss, {ratio}D AS ratio)" for ratio in SPLIT_RATIOS)
-    nearest = f"IF(abs(jump) > ln({SPLIT_RATIOS[0]}) - {NEAR_JUMP}, least({candidates}), NULL)"
-
-    level_shift = f"{array_median('levels_before')} - {array_median('levels_after')}"
-    volume_shift = f"({array_median('volumes_after')} - {array_median('volumes_before')})"
-    volume_agrees = f"try_divide({volume_shift}, jump) > 0.5"
-    price_suffices = f"""nearest.miss < {EXACT_JUMP} AND nearest.ratio >= 2 AND follows_directly
-        AND least(size(levels_before), size(levels_after)) > 1"""
-    is_split = f"""nearest.miss < {NEAR_JUMP} AND abs({level_shift} - jump) < {LEVEL_TOLERANCE}
-        AND ({price_suffices} OR {volume_agrees})"""
+    jump, miss, ratio = F.col("jump"), F.col("nearest.miss"), F.col("nearest.ratio")
+    lasts = F.abs(array_median("levels_before") - array_median("levels_after") - jump) < LEVEL_TOLERANCE
+    volume_agrees = F.try_divide(array_median("volumes_after") - array_median("volumes_before"), jump) > 0.5
+    is_witnessed = F.col("follows_directly") & (F.least(F.size("levels_before"), F.size("levels_after")) > 1)
+    price_suffices = (miss < EXACT_JUMP) & (ratio >= 2) & is_witnessed
+    is_split = (miss < NEAR_JUMP) & lasts & (price_suffices | volume_agrees)
     return (
-        levelled.select("*", *surroundings)
-        .select("*", *named(nearest=nearest))
-        .select(*bars.columns, *named(split_ratio=f"IF({is_split}, pow(nearest.ratio, sign(jump)), NULL)"))
+        _with_surroundings(bars)
+        .withColumn("nearest", _nearest_ratio(F.abs(jump)))
+        .select(*bars.columns, F.when(is_split, F.pow(ratio, F.signum(jump))).alias("split_ratio"))
     )
 
 
 def back_adjust(bars_with_splits: DataFrame) -> DataFrame:
     """Each bar as stored and in today's shares. Its `adjustment_factor` is the product of all later split ratios."""
     later = Window.partitionBy("company_id").orderBy(F.desc("week_start")).rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.coalesce(F.product("split_ratio").over(later), F.lit(1.0))
-    adjusted = {f"adjusted_{price.removesuffix('_price')}": f"{price} / adjustment_factor" for price in PRICE_MEASURES}
-    adjusted["adjusted_volume"] = "try_cast(rint(stock_volume * adjustment_factor) AS bigint)"
-    return bars_with_splits.withColumn("adjustment_factor", factor).select(
-        *COMPANY_WEEK, "week_date", *MEASURES, "split_ratio", "adjustment_factor", *named(**adjusted)
+    factor = F.col("adjustment_factor")
+    prices = ((F.col(price) / factor).alias(f"adjusted_{price.removesuffix('_price')}") for price in PRICE_MEASURES)
+    volume = F.rint(F.col("stock_volume") * factor).try_cast("bigint").alias("adjusted_volume")
+    return (
+        bars_with_splits.select(*COMPANY_WEEK, "week_date", *MEASURES, "split_ratio")
+        .withColumn("adjustment_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
+        .select("*", *prices, volume)
     )
 
 
-def _collect(value: str, first: int, last: int) -> str:
-    bounds = (f"{abs(offset)} {'PRECEDING' if offset < 0 else 'FOLLOWING'}" for offset in (first, last))
-    return f"collect_list({value}) OVER ({IN_WEEK_ORDER} ROWS BETWEEN {' AND '.join(bounds)})"
+def _with_surroundings(bars: DataFrame) -> DataFrame:
+    """Add the `jump` down from the last close to this open, and the levels and volumes on both sides, as logarithms."""
+    log_prices = F.array_compact(F.array(*(F.when(is_usable_price(price), F.ln(price)) for price in PRICE_MEASURES)))
+    weeks = in_week_order()
+    last_close = F.last(_trusted("close_price"), ignorenulls=True).over(weeks.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        bars.withColumns({"log_prices": log_prices, "log_volume": F.ln("stock_volume")})
+        .withColumn("level", array_median("log_prices"))
+        .withColumns(
+            {
+                "jump": last_close - _trusted("open_price"),
+                "follows_directly": follows_unbroken(),
+                "levels_before": F.collect_list("level").over(weeks.rowsBetween(-LEVEL_WEEKS, -1)),
+                "levels_after": F.collect_list("level").over(weeks.rowsBetween(0, LEVEL_WEEKS - 1)),
+                "volumes_before": F.collect_list("log_volume").over(weeks.rowsBetween(-VOLUME_WEEKS, -1)),
+                "volumes_after": F.collect_list("log_volume").over(weeks.rowsBetween(0, VOLUME_WEEKS - 1)),
+            }
+        )
+    )
+
+
+def _trusted(price: str) -> Column:
+    """The logarithm of the price, or the bar's `level` where the price is missing or a keying error."""
+    value, level = F.ln(price), F.col("level")
+    return F.when(F.abs(value - level) < OFF_ITS_BAR, value).otherwise(level)
+
+
+def _nearest_ratio(distance: Column) -> Column:
+    """The customary `ratio` nearest to a distance between logarithms, and its `miss`; null for an ordinary move."""
+    ratios = F.lit([float(ratio) for ratio in SPLIT_RATIOS])
+    misses = F.transform(ratios, lambda it: F.struct(F.abs(distance - F.ln(it)).alias("miss"), it.alias("ratio")))
+    return F.when(distance > log(SPLIT_RATIOS[0]) - NEAR_JUMP, F.array_min(misses))

@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
 from weeklymart.functions.numbers import varies
 from weeklymart.operators.series import COMPANY_WEEK, priced_facts, return_on_last_week
 from weeklymart.sources.scratch import materialize
 
 FEATURES = ("typical_move", "log_volume")
+# K-means can spend its centres on a few outliers. It is started afresh until the styles explain this much variance.
+EXPLAINED_SHARE = 0.5
+MAX_STARTS = 5
 
 
 def trading_features(facts: DataFrame, dates: DataFrame, min_returns: int = 26) -> DataFrame:
     """Per company with enough returns and any volume: its median absolute return and its mean log volume."""
-    log_volume = "IF(stock_volume > 0, ln(stock_volume), NULL)"
-    weeks = priced_facts(facts, dates).groupBy(*COMPANY_WEEK).agg(
-        *named(
-            close_price="max(struct(week_date, close_price)).close_price",
-            log_volume_sum=f"sum({log_volume})",
-            volumes=f"count({log_volume})",
-        )
-    )
-    features = named(
-        returns="count(move)", typical_move="median(move)", log_volume="try_divide(sum(log_volume_sum), sum(volumes))"
-    )
+    log_volume = F.ln("stock_volume")
     return (
-        weeks.select("*", *named(move=f"abs({return_on_last_week()})"))
+        priced_facts(facts, dates)
+        .groupBy(*COMPANY_WEEK)
+        .agg(
+            F.max(F.struct("week_date", "close_price"))["close_price"].alias("close_price"),
+            F.sum(log_volume).alias("log_volume_sum"),
+            F.count(log_volume).alias("volumes"),
+        )
+        .withColumn("move", F.abs(return_on_last_week()))
         .groupBy("company_id")
-        .agg(*features)
-        .where(f"returns >= {min_returns:d} AND log_volume IS NOT NULL")
+        .agg(
+            F.count("move").alias("returns"),
+            F.median("move").alias("typical_move"),
+            F.try_divide(F.sum("log_volume_sum"), F.sum("volumes")).alias("log_volume"),
+        )
+        .where((F.col("returns") >= min_returns) & F.isnotnull("log_volume"))
         .drop("returns")
     )
 
@@ -40,11 +43,21 @@ def trading_features(facts: DataFrame, dates: DataFrame, min_returns: int = 26)
 def assign_styles(features: DataFrame, styles: int = 4, seed: int = 7) -> DataFrame:
     """Add a `cluster_id` by k-means on the standardised features. A feature that all companies share counts as 0."""
     features = materialize(features, "trading-features")
-    moments = {name: f"struct(avg({name}), IF({varies(name)}, 1 / stddev_pop({name}), 0))" for name in FEATURES}
-    summary = features.agg(*named(companies="count(*)", **moments)).first()
-    if summary.companies == 0:
-        return features.select("*", *named(cluster_id="0"))
-    standardised = (f"({name} - {summary[name][0]!r}D) * {summary[name][1]!r}D" for name in FEATURES)
-    points = features.withColumn("features", array_to_vector(F.expr(f"array({listed(standardised)})")))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    summaries = (F.struct(F.avg(name), F.when(varies(name), 1 / F.stddev_pop(name)).otherwise(0)) for name in FEATURES)
+    companies, *moments = features.agg(F.count("*"), *summaries).first()
+    if companies == 0:
+        return features.withColumn("cluster_id", F.lit(0))
+
+    standardised = ((F.col(name) - mean) * scale for name, (mean, scale) in zip(FEATURES, moments, strict=True))
+    points = features.withColumn("features", array_to_vector(F.array(*standardised)))
+    total_squares = companies * sum(scale > 0 for _, scale in moments)
+    return _fit(points, styles, seed, (1 - EXPLAINED_SHARE) * total_squares).transform(points).drop("features")
+
+
+def _fit(points: DataFrame, styles: int, seed: int, good_cost: float) -> KMeansModel:
+    models = []
+    for start in range(MAX_STARTS):
+        models.append(KMeans(k=styles, seed=seed + start, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(points))
+        if models[-1].summary.trainingCost <= good_cost:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -10,8 +10,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
 from weeklymart.operators.series import as_arrays
+from weeklymart.session import task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,16 +30,14 @@ def fit_garch(returns: DataFrame, min_returns: int = 52) -> DataFrame:
 
     @F.arrow_udf(f"struct<{', '.join(f'{field}: double' for field in _FIT_FIELDS)}>")
     def fit(series: pa.Array) -> pa.Array:
-        blocks = [_fit_block(series[start : start + COMPANIES_PER_BLOCK]) for start in range(0, len(series), COMPANIES_PER_BLOCK)]
-        return pa.StructArray.from_arrays(list(np.hstack(blocks)), _FIT_FIELDS)
+        blocks = (series.slice(start, COMPANIES_PER_BLOCK) for start in range(0, len(series), COMPANIES_PER_BLOCK))
+        return pa.StructArray.from_arrays(list(np.hstack([_fit_block(block) for block in blocks])), _FIT_FIELDS)
 
-    # The fit costs far more than its input's size suggests, so the number of tasks is not left to follow that size.
-    spark = returns.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, 1)
     series = as_arrays(returns, "weekly_return").drop("weeks")
-    usable = series.where(f"size(values) >= {min_returns:d} AND exists(values, value -> value <> 0)")
-    fitted = usable.repartition(tasks, "company_id").select("*", fit("values").alias("fit"))
-    return fitted.select("company_id", *named(observations="bigint(size(values))"), "fit.*")
+    usable = series.where((F.size("values") >= min_returns) & F.exists("values", lambda value: value != 0))
+    # The fit costs far more than its input's size suggests, so the number of tasks is not left to follow that size.
+    fitted = usable.repartition(task_count(returns.sparkSession), "company_id").withColumn("fit", fit("values"))
+    return fitted.select("company_id", F.size("values").cast("bigint").alias("observations"), "fit.*")
 
 
 def _fit_block(series: pa.ListArray) -> np.ndarray:
@@ -53,7 +51,8 @@ def _fit_block(series: pa.ListArray) -> np.ndarray:
     def best_of(alpha: np.ndarray, beta: np.ndarray) -> list[np.ndarray]:
         loss, variance = _evaluate(squares, present, base, alpha, beta)
         winner = np.argmin(np.where(np.isnan(loss), np.inf, loss), axis=1)[:, None]
-        return [np.take_along_axis(values, winner, axis=1) for values in np.broadcast_arrays(alpha, beta, loss, variance)]
+        candidates = np.broadcast_arrays(alpha, beta, loss, variance)
+        return [np.take_along_axis(values, winner, axis=1) for values in candidates]
 
     steps = round(1 / GRID_STEP)
     grid = np.array([(a, b) for a in range(steps) for b in range(steps - a)]) * GRID_STEP

@@ -5,20 +5,15 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
-from weeklymart.operators.series import COMPANY_WEEK, IN_WEEK_ORDER, previous
+from weeklymart.operators.series import COMPANY_WEEK, follows_unbroken, in_week_order, previous
 from weeklymart.sources.scratch import materialize
 
 LAGS = 4
 TRAIN_BEFORE = date(2024, 1, 1)
 
-_LAGGED = [f"lag_{weeks}" for weeks in range(1, LAGS + 1)]
-# Everything is taken relative to last week, so that one model fits companies of every size.
-_FEATURES = ["1D", *(f"({value} - lag_1)" for value in [*_LAGGED[1:], "mean_so_far"])]
-_TARGET = "(log_volume - lag_1)"
-
 
 def forecast_log_volumes(volumes: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Forecasts for the weeks from `train_before` on that directly follow four weeks with volumes.
@@ -26,34 +21,39 @@ def forecast_log_volumes(volumes: DataFrame, train_before: date = TRAIN_BEFORE)
     One linear model, fitted to all earlier such weeks, predicts the change in log volume from the last four weeks and
     the company's mean so far. Without training weeks it predicts no change.
     """
-    history = {name: previous("log_volume", weeks) for weeks, name in enumerate(_LAGGED, start=1)}
-    history["mean_so_far"] = f"avg(log_volume) OVER ({IN_WEEK_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    examples = (
-        volumes.select(*COMPANY_WEEK, *named(log_volume="ln(stock_volume)"))
-        .select("*", *named(**history, days_back=f"datediff(week_start, {previous('week_start', LAGS)})"))
-        .where(f"days_back = {7 * LAGS}")
+    history = {f"lag_{weeks}": previous("log_volume", weeks) for weeks in range(2, LAGS + 1)}
+    history["mean_so_far"] = F.avg("log_volume").over(in_week_order().rowsBetween(Window.unboundedPreceding, -1))
+    examples = materialize(
+        volumes.select(*COMPANY_WEEK, F.ln("stock_volume").alias("log_volume"))
+        .withColumns({"previous_log_volume": previous("log_volume"), **history, "is_example": follows_unbroken(LAGS)})
+        .where(F.col("is_example")),
+        "volume-examples",
     )
-    examples = materialize(examples, "volume-examples")
-    is_training = f"week_start < DATE'{train_before.isoformat()}'"
-    weights = _least_squares(examples.where(is_training))
-    change = " + ".join(f"{weight!r}D * {feature}" for weight, feature in zip(weights, _FEATURES, strict=True))
-    forecast = named(previous_log_volume="lag_1", predicted_log_volume=f"lag_1 + ({change})")
-    return examples.where(f"NOT {is_training}").select(*COMPANY_WEEK, "log_volume", *forecast)
+
+    # Everything is taken relative to last week, so that one model fits companies of every size.
+    last_week, is_training = F.col("previous_log_volume"), F.col("week_start") < train_before
+    features = [F.lit(1.0), *(F.col(name) - last_week for name in history)]
+    weights = _least_squares(examples.where(is_training), features, F.col("log_volume") - last_week)
+    forecast = last_week + sum(weight * feature for weight, feature in zip(weights, features, strict=True))
+    later = examples.where(~is_training)
+    return later.select(*COMPANY_WEEK, "log_volume", last_week, forecast.alias("predicted_log_volume"))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The root mean squared error of the forecast, beside that of repeating last week."""
     return forecasts.agg(
-        *named(
-            forecasts="count(*)",
-            forecast_error="sqrt(avg(pow(predicted_log_volume - log_volume, 2)))",
-            last_week_error="sqrt(avg(pow(previous_log_volume - log_volume, 2)))",
-        )
+        F.count("*").alias("forecasts"),
+        _error_of("predicted_log_volume").alias("forecast_error"),
+        _error_of("previous_log_volume").alias("last_week_error"),
     )
 
 
-def _least_squares(examples: DataFrame) -> list[float]:
+def _error_of(forecast: str) -> Column:
+    return F.sqrt(F.avg((F.col(forecast) - F.col("log_volume")) ** 2))
+
+
+def _least_squares(examples: DataFrame, features: list[Column], target: Column) -> list[float]:
     """Solve the normal equations, summed in one aggregation. Features that say nothing get a weight of zero."""
-    products = (f"coalesce(sum({left} * {right}), 0)" for left in _FEATURES for right in [*_FEATURES, _TARGET])
-    sums = np.array(examples.selectExpr(f"array({listed(products)})").first()[0]).reshape(len(_FEATURES), -1)
+    products = examples.select(*(F.sum(left * right) for left in features for right in [*features, target])).first()
+    sums = np.array([total or 0.0 for total in products]).reshape(len(features), -1)
     return np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=1e-10)[0].tolist()

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
+from weeklymart.functions.conditions import any_null
 from weeklymart.operators.joins import join_lookup
-from weeklymart.operators.running import range_buckets, running
+from weeklymart.operators.running import running_maxima
+from weeklymart.sources.scratch import materialize
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, values: Sequence[str]) -> DataFrame:
@@ -17,13 +19,14 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, values
     Versions of the same time are ranked by `values`; without any, the struct is null. Rows are never paired with all
     versions of their key: both sides are reduced to distinct moments, and the latest version is carried along those.
     """
-    offered = versions.select(key, time, *named(offered=f"struct({listed([time, *values])})"))
+    offered = versions.select(key, time, F.struct(time, *values).alias("offered"))
     moments = (
         rows.select(key, time)
+        .distinct()
         .unionByName(offered, allowMissingColumns=True)
-        .where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
+        .where(~any_null(key, time))
         .groupBy(key, time)
-        .agg(*named(offered="max(offered)"))
+        .agg(F.max("offered").alias("offered"))
     )
-    current = running(range_buckets(moments, [key, time]), "max", {"version": "offered"}, [time], [key])
-    return join_lookup(rows, current.drop("offered"), [key, time], "left")
+    current = running_maxima(moments, {"version": F.col("offered")}, [time], [key]).drop("offered")
+    return join_lookup(rows, materialize(current, "versions"), [key, time], "left")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from weeklymart.functions.conditions import any_null
 from weeklymart.functions.dates import week_start
-from weeklymart.functions.expressions import listed, named
 from weeklymart.schemas import MEASURES
 
 
@@ -15,30 +16,29 @@ def quoted_weeks(quotes: DataFrame) -> DataFrame:
     A day's quote is the last received, then the one with the greatest id. With one slot per weekday, corrections and
     repeats are settled by a single partial aggregation whose state has a fixed size, however many messages there are.
     """
-    quote = f"struct(received_at, quote_id, trade_date, {listed(MEASURES)})"
-    slots = listed(f"max(quote) FILTER (WHERE weekday = {weekday})" for weekday in range(7))
+    quote, weekday = F.struct("received_at", "quote_id", "trade_date", *MEASURES), F.weekday("trade_date")
+    slots = F.array(*(F.max(F.when(weekday == day, quote)) for day in range(7)))
     return (
-        quotes.where("symbol IS NOT NULL AND trade_date IS NOT NULL")
-        .select("symbol", *named(week_start=week_start("trade_date"), weekday="weekday(trade_date)", quote=quote))
-        .groupBy("symbol", "week_start")
-        .agg(*named(days=f"array_compact(array({slots}))"))
+        quotes.where(~any_null("symbol", "trade_date"))
+        .groupBy("symbol", week_start("trade_date").alias("week_start"))
+        .agg(F.array_compact(slots).alias("days"))
     )
 
 
-def bar_of(days: str) -> dict[str, str]:
-    """SQL text for the bar of an array of quotes in date order. Nulls are skipped; a volume beyond 64 bits is null."""
-    volumes = f"array_compact({days}.stock_volume)"
+def bar_of(days: Column) -> dict[str, Column]:
+    """The bar of an array of quotes in date order. Nulls are skipped; a volume beyond 64 bits is null."""
+    volumes = F.array_compact(days["stock_volume"])
     return {
-        "week_date": f"array_max({days}.trade_date)",
-        "open_price": f"try_element_at(array_compact({days}.open_price), 1)",
-        "high_price": f"array_max({days}.high_price)",
-        "low_price": f"array_min({days}.low_price)",
-        "close_price": f"try_element_at(array_compact({days}.close_price), -1)",
-        "stock_volume": f"aggregate({volumes}, IF(size({volumes}) > 0, 0L, NULL), (sum, it) -> try_add(sum, it))",
-        "quote_days": f"bigint(size({days}))",
+        "week_date": F.array_max(days["trade_date"]),
+        "open_price": F.try_element_at(F.array_compact(days["open_price"]), F.lit(1)),
+        "high_price": F.array_max(days["high_price"]),
+        "low_price": F.array_min(days["low_price"]),
+        "close_price": F.try_element_at(F.array_compact(days["close_price"]), F.lit(-1)),
+        "stock_volume": F.aggregate(F.slice(volumes, 2, 6), F.get(volumes, 0), F.try_add),
+        "quote_days": F.size(days).cast("bigint"),
     }
 
 
 def roll_up_weeks(quotes: DataFrame) -> DataFrame:
     """One bar per symbol and week starting Monday, dated by its last quoted day."""
-    return quoted_weeks(quotes).select("symbol", "week_start", *named(**bar_of("days")))
+    return quoted_weeks(quotes).withColumns(bar_of(F.col("days"))).drop("days")

@@ -6,40 +6,70 @@ neighbours are only ever aggregated or joined, never gathered in one task.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
 from weeklymart.operators.joins import join_lookup
 from weeklymart.sources.scratch import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For a two-column table of undirected edges: each `node` that is not its component's least, with that `root`."""
-    links = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links = materialize(links.distinct(), "links")
+    ends = edges.columns
+    links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    links = _shortened(links.where(F.col("high") != F.col("low")))
     while not _forms_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
-    return links.selectExpr("high AS node", "low AS root")
+        links = _shortened(_small_star(materialize(_large_star(links), "links")))
+    return links.toDF("node", "root")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(*named(least="min(low)"))
+    return links.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to the least of itself and its neighbours."""
     least = _least_neighbours(links).withColumnRenamed("high", "low")
-    return join_lookup(links, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low")
+    return join_lookup(links, least, ["low"], "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand every node and its lesser neighbours to the least of them."""
-    joined = join_lookup(links, _least_neighbours(links), ["high"])
-    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
+    handed = F.coalesce(F.nullif("low", "least"), "high")
+    return join_lookup(links, _least_neighbours(links), ["high"]).select(handed, "least").toDF("high", "low")
 
 
 def _forms_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    nodes = ends.groupBy("node").agg(*named(links="count(*)", has_lesser="bool_or(is_high)"))
-    return nodes.where("has_lesser AND links > 1").isEmpty()
+    ends = links.unpivot([], ["high", "low"], "end", "node")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("links"), F.bool_or(F.col("end") == "high").alias("has_lesser"))
+    return nodes.where(F.col("has_lesser") & (F.col("links") > 1)).isEmpty()
+
+
+def _shortened(links: DataFrame) -> DataFrame:
+    """The same components, written down with the chains inside each Arrow batch collapsed, which saves passes."""
+    return materialize(links.mapInArrow(_collapse_chains, links.schema).distinct(), "links")
+
+
+def _collapse_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parents: dict = {}
+        for link in zip(batch["high"].to_pylist(), batch["low"].to_pylist(), strict=True):
+            low, high = sorted(_root(parents, node) for node in link)
+            if low != high:
+                parents[high] = low
+        yield pa.record_batch([list(parents), [_root(parents, node) for node in parents]], batch.schema)
+
+
+def _root(parents: dict, node: object) -> object:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node

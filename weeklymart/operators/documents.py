@@ -2,90 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import (
+    COMPANIES,
     DOCUMENT_SUFFIX,
     META_KEY,
     METRIC_KEYS,
     PRICES,
     PROFILE_KEYS,
-    PROFILE_LENGTHS,
     SERIES_KEY,
     SYMBOL_KEY,
     Feed,
 )
-from weeklymart.functions.expressions import any_of, first_label, listed, named
-from weeklymart.functions.json_text import distinct_members, json_object, member
+from weeklymart.functions.conditions import first_label
+from weeklymart.functions.json_text import distinct_members, json_object, last_values
 from weeklymart.functions.parsing import decimal_number, iso_date, truncated_number, without_blanks
 from weeklymart.operators.frames import evaluate_once
+from weeklymart.operators.records import is_too_long
 from weeklymart.schemas import PRICE_MEASURES, PROFILE_COLUMNS
 
-_METRICS = f"struct<{listed(f'`{key}`: string' for key in METRIC_KEYS.values())}>"
-_IS_BLANK = r"NOT body RLIKE r'\S'"
+_METRICS = f"struct<{', '.join(f'`{key}`: string' for key in METRIC_KEYS.values())}>"
 
-# For an `entry` of a weekly series: each column's text, and its typed value.
-ENTRY_TEXTS = {"week_date": "entry.key"} | {column: f"entry.value.`{key}`" for column, key in METRIC_KEYS.items()}
-ENTRY_VALUES = {
-    "week_date": iso_date(ENTRY_TEXTS["week_date"]),
-    **{price: decimal_number(without_blanks(ENTRY_TEXTS[price])) for price in PRICE_MEASURES},
-    "stock_volume": truncated_number(without_blanks(ENTRY_TEXTS["stock_volume"])),
-}
 
-
-def is_document(feed: Feed) -> str:
-    """SQL text: whether `object_key` has the feed's prefix and the document suffix, case-sensitively."""
-    return f"startswith(object_key, '{feed.raw_prefix}') AND endswith(object_key, '{DOCUMENT_SUFFIX}')"
+def is_document(feed: Feed) -> Column:
+    """Whether `object_key` has the feed's prefix and the document suffix, case-sensitively."""
+    key = F.col("object_key")
+    return key.startswith(feed.raw_prefix) & key.endswith(DOCUMENT_SUFFIX)
 
 
 def assemble_price_documents(bars: DataFrame) -> DataFrame:
     """`symbol` and `body` of one weekly-series document per symbol. It holds one entry per calendar week at most."""
-    metrics = listed(f"'{key}', string({column})" for column, key in METRIC_KEYS.items())
-    series = f"map_from_entries(sort_array(collect_list(struct(string(week_date), named_struct({metrics}))), false))"
-    document = f"named_struct('{META_KEY}', named_struct('{SYMBOL_KEY}', symbol), '{SERIES_KEY}', {series})"
-    return bars.groupBy("symbol").agg(*named(body=f"to_json({document}, map('ignoreNullFields', 'true'))"))
+    entry = F.struct(F.col("week_date").cast("string"), _as_members(METRIC_KEYS))
+    series = F.map_from_entries(F.sort_array(F.collect_list(entry), asc=False))
+    document = F.struct(F.struct(F.col("symbol").alias(SYMBOL_KEY)).alias(META_KEY), series.alias(SERIES_KEY))
+    return bars.groupBy("symbol").agg(F.to_json(document, {"ignoreNullFields": "true"}).alias("body"))
 
 
 def assemble_company_documents(profiles: DataFrame) -> DataFrame:
     """`symbol` and `body` of one overview document per profile, with all ten keys as strings or JSON null."""
-    members = listed(f"'{key}', string({column})" for column, key in PROFILE_KEYS.items())
-    return profiles.select("symbol", *named(body=f"to_json(named_struct({members}), map('ignoreNullFields', 'false'))"))
+    return profiles.select("symbol", F.to_json(_as_members(PROFILE_KEYS), {"ignoreNullFields": "false"}).alias("body"))
 
 
 def parse_price_documents(objects: DataFrame) -> DataFrame:
     """Add to each object its `symbol`, its distinct series `entries` and, if it is unusable, the `reason`."""
-    symbol, series = f"document.`{META_KEY}`.`{SYMBOL_KEY}`", f"document.`{SERIES_KEY}`"
-    reason = first_label(
-        {
-            "empty_file": _IS_BLANK,
-            "malformed": "document IS NULL",
-            "missing_keys": f"{symbol} IS NULL OR {series} IS NULL",
-            "empty_series": f"size({series}) = 0",
-        }
-    )
-    document = f"coalesce({json_object('body', _series_document(_METRICS))}, {_misshapen_series_document('body')})"
-    parsed = evaluate_once(objects, "document", document)
-    return parsed.select(*objects.columns, *named(reason=reason, symbol=symbol, entries=distinct_members(series)))
+    document = F.coalesce(json_object("body", _series_document(_METRICS)), _misshapen_series_document("body"))
+    symbol, series = F.col("document")[META_KEY][SYMBOL_KEY], F.col("document")[SERIES_KEY]
+    reason = _unusable_because(missing_keys=symbol.isNull() | series.isNull(), empty_series=F.size(series) == 0)
+    found = {"reason": reason, "symbol": symbol, "entries": distinct_members(series)}
+    return evaluate_once(objects, "document", document).withColumns(found).drop("document")
 
 
 def parse_company_documents(objects: DataFrame) -> DataFrame:
     """Add to each object its ten typed profile columns and, if it is unusable, the `reason`."""
-    absent = (f"NOT map_contains_key(members, '{key}')" for key in PROFILE_KEYS.values())
-    reason = first_label(
-        {
-            "empty_file": _IS_BLANK,
-            "malformed": "members IS NULL",
-            "missing_keys": any_of(["symbol IS NULL", *absent]),
-            "too_long": any_of(f"length({column}) > {limit}" for column, limit in PROFILE_LENGTHS.items()),
-        }
-    )
-    texts = {column: member("members", key) for column, key in PROFILE_KEYS.items()}
+    keys = list(PROFILE_KEYS.values())
+    absent = F.array_except(F.lit(keys), F.map_keys("document"))
+    reason = _unusable_because(missing_keys=F.isnull("symbol") | (F.size(absent) > 0), too_long=is_too_long(COMPANIES))
     return (
-        evaluate_once(objects, "members", json_object("body"))
-        .select("*", *named(**texts))
-        .withColumns({"reason": F.expr(reason), "market_cap": F.expr(truncated_number(without_blanks("market_cap")))})
-        .drop("members")
+        evaluate_once(objects, "document", json_object("body"))
+        .withColumns(dict(zip(PROFILE_KEYS, last_values("document", keys), strict=True)))
+        .withColumns({"reason": reason, "market_cap": truncated_number(without_blanks(F.col("market_cap")))})
+        .drop("document")
     )
 
 
@@ -95,27 +73,53 @@ def parse_documents(objects: DataFrame, feed: Feed) -> DataFrame:
     return parse(objects.where(is_document(feed)))
 
 
+def entry_texts(entry: Column) -> dict[str, Column]:
+    """The text that an entry of a weekly series holds for the date and for each measure."""
+    metrics = entry["value"]
+    return {"week_date": entry["key"]} | {column: metrics[key] for column, key in METRIC_KEYS.items()}
+
+
+def entry_values(texts: dict[str, Column]) -> dict[str, Column]:
+    """The typed values of an entry's texts, null where one is missing, unreadable or too large."""
+    return {
+        "week_date": iso_date(texts["week_date"]),
+        **{price: decimal_number(without_blanks(texts[price])) for price in PRICE_MEASURES},
+        "stock_volume": truncated_number(without_blanks(texts["stock_volume"])),
+    }
+
+
 def flatten_documents(objects: DataFrame, feed: Feed) -> DataFrame:
     """The typed records of the feed's documents, with `kind`, `object_key` and `run_no`.
 
     An unusable document gives one row instead, which alone has a `reason` and keeps its `body`.
     """
-    parsed = parse_documents(objects, feed)
-    origin = named(kind=f"'{feed.kind}'", body="IF(reason IS NULL, NULL, body)")
-    if feed is not PRICES:
-        return parsed.select("object_key", "run_no", "reason", *origin, *PROFILE_COLUMNS)
-    entry = named(entry="explode_outer(IF(reason IS NULL, entries, NULL))")
-    documents = parsed.select("object_key", "run_no", "reason", *origin, "symbol", "entries")
-    return documents.select("*", *entry).select("*", *named(**ENTRY_VALUES)).drop("entries", "entry")
+    parsed, is_usable = parse_documents(objects, feed), F.isnull("reason")
+    kept_body = F.when(~is_usable, F.col("body")).alias("body")
+    origin = [F.lit(feed.kind).alias("kind"), "object_key", "run_no", "reason", kept_body]
+    if feed is COMPANIES:
+        return parsed.select(*origin, *PROFILE_COLUMNS)
+    return (
+        parsed.select(*origin, "symbol", "entries")
+        .withColumn("entry", F.explode_outer(F.when(is_usable, F.col("entries"))))
+        .withColumns(entry_values(entry_texts(F.col("entry"))))
+        .drop("entries", "entry")
+    )
+
+
+def _as_members(keys: dict[str, str]) -> Column:
+    return F.struct(*(F.col(column).cast("string").alias(key) for column, key in keys.items()))
+
+
+def _unusable_because(**own_rules: Column) -> Column:
+    return first_label({"empty_file": ~F.col("body").rlike(r"\S"), "malformed": F.isnull("document"), **own_rules})
 
 
 def _series_document(entry_type: str) -> str:
     return f"struct<`{META_KEY}`: struct<`{SYMBOL_KEY}`: string>, `{SERIES_KEY}`: map<string, {entry_type}>>"
 
 
-def _misshapen_series_document(body: str) -> str:
+def _misshapen_series_document(body: str) -> Column:
     """The slower reading of a sound JSON object in which some value, such as one week's, is not the object expected."""
-    loose = f"from_json({body}, '{_series_document('string')}')"
-    series = f"transform_values({loose}.`{SERIES_KEY}`, (key, text) -> from_json(text, '{_METRICS}'))"
-    document = f"named_struct('{META_KEY}', {loose}.`{META_KEY}`, '{SERIES_KEY}', {series})"
-    return f"IF({json_object(body)} IS NULL, NULL, {document})"
+    loose = F.from_json(body, _series_document("string"))
+    series = F.transform_values(loose[SERIES_KEY], lambda _, text: F.from_json(text, _METRICS))
+    return F.when(json_object(body).isNotNull(), F.struct(loose[META_KEY].alias(META_KEY), series.alias(SERIES_KEY)))

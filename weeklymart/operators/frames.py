@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -13,9 +14,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def evaluate_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column. Behind a one-element generator, it is not copied into each filter that uses it."""
-    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -4,66 +4,75 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
 from weeklymart.operators.frames import fits_broadcast
 
+# A key is hot from about this many rows, which show as this many in the sample that looks for it.
 HOT_KEY_ROWS = 500_000
+HOT_KEY_SIGHTINGS = 100
+# Any further key holds less than a thousandth of the rows, and is joined unsalted.
 MAX_SALTED_KEYS = 1_000
-_SIGHTINGS_OF_A_HOT_KEY = 100
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key: `inner`, `left`, `semi` or `anti`.
 
     The result is that of the plain join. A lookup within the session's broadcast limit is broadcast. Beyond that the
-    join is shuffled, and each key with more than about `hot_key_rows` rows is spread over all tasks, which each get a
-    copy of its lookup rows. The keys must have the same types on both sides.
+    join is shuffled, and each hot key is spread over all tasks, which each get a copy of its lookup rows. The keys must
+    have the same types on both sides.
+
+    Finding the hot keys takes a pass over the rows' key columns. If those come out of a shuffle, give the same plan
+    over a `skew_sample` of its input as `sample`, so that the shuffle does not run twice.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    key_hash = f"xxhash64({listed(keys)})"
-    hot = [] if fits_broadcast(rows) else _frequent_values(rows, key_hash, hot_key_rows)
+    key_hash = F.xxhash64(*keys)
+    hot = [] if fits_broadcast(rows) else _frequent_values(skew_sample(rows) if sample is None else sample, key_hash)
     if not hot:
         return rows.join(lookup, keys, how)
 
-    is_hot = f"{key_hash} IN ({listed(f'{value}L' for value in hot)})"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(key_hash.isin(hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
     # The input partition also tells identical rows apart, and unlike a random number it is the same in a retried task.
-    salted = rows.selectExpr("*", f"IF({is_hot}, pmod(spark_partition_id(), {salts}), 0) AS salt")
-    copies = lookup.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS salt")
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """A sample in which hot keys stand out. It only decides how a join is spread, never what the join returns."""
+    return rows.sample(min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS), seed=0)
+
+
 def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, each as often as before. A null key matches nothing."""
-    return _filter_by_keys(rows, others, keys, "semi")
+    return join_lookup(rows, _keys_of(others, keys), keys, "semi")
 
 
-def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
     """The rows whose key `others` lacks: what an insert-only merge inserts. Repeats and null keys all stay."""
-    return _filter_by_keys(rows, others, keys, "anti")
+    return join_lookup(rows, _keys_of(others, keys), keys, "anti", sample)
 
 
 def flag_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """All rows, with the boolean column `flag` telling whether their key occurs in `others`."""
-    present = others.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return join_lookup(rows, present, keys, "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+    return join_lookup(rows, flagged_keys(others, keys, flag), keys, "left").fillna({flag: False})
+
+
+def flagged_keys(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """The distinct keys with a true `flag`, which an outer join to them leaves null where it finds no match."""
+    return rows.select(*keys).distinct().withColumn(flag, F.lit(True))
 
 
-def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    present = others.select(*keys)
-    return join_lookup(rows, present if fits_broadcast(present) else present.distinct(), keys, how)
+def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    present = rows.select(*keys)
+    return present if fits_broadcast(present) else present.distinct()
 
 
-def _frequent_values(rows: DataFrame, value: str, at_least: int) -> list[int]:
-    # The sample only decides how the join is spread; a key that it misses is still joined in full.
-    sightings = min(_SIGHTINGS_OF_A_HOT_KEY, at_least)
-    counts = rows.select(*named(value=value)).sample(sightings / at_least, seed=0).groupBy("value").count()
-    hottest = counts.where(f"count >= {sightings}").orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    return [row.value for row in hottest]
+def _frequent_values(sample: DataFrame, value: Column) -> list[int]:
+    counts = sample.groupBy(value.alias("value")).count().where(F.col("count") >= HOT_KEY_SIGHTINGS)
+    return [row.value for row in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]

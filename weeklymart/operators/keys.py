@@ -1,27 +1,40 @@
-"""Surrogate keys: dense, repeatable and assigned in parallel."""
+"""Surrogate keys that continue after the stored ones, are assigned in parallel, and come out the same on a rerun."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weeklymart.operators.joins import unmatched
-from weeklymart.operators.running import range_buckets, running
+from weeklymart.operators.running import running_sums
 
+KEY_BUCKETS = 4_096
 
-def assign_keys(bucketed: DataFrame, key: str, order: Sequence[str], stored: DataFrame) -> DataFrame:
-    """Add the column `key`, counting up by bucket and `order` from one above the greatest stored key, or from 1.
 
-    The rows must be distinct in `order`. The same rows then get the same keys however the work is split or retried.
+def assign_keys(rows: DataFrame, key: str, identity: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Add a unique `key` above all stored ones to rows that are distinct in `identity`. Keys have gaps and no order.
+
+    Each hash bucket counts in steps of the number of buckets, so none has to know how many rows the others hold.
     """
-    greatest_stored = stored.selectExpr(f"coalesce(max({key}), 0)").scalar()
-    return running(bucketed, "sum", {key: "1L"}, order).withColumn(key, F.col(key) + greatest_stored)
+    bucket = F.pmod(F.xxhash64(*identity), F.lit(KEY_BUCKETS))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy(*identity)).cast("bigint")
+    numbered = rows.withColumn(key, (place - 1) * KEY_BUCKETS + bucket + 1)
+    return numbered.withColumn(key, _after_stored(key, stored))
+
+
+def assign_dense_keys(rows: DataFrame, key: str, order: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Add a `key` that counts up by 1 in `order`, in which the rows are distinct, from above the greatest stored."""
+    return running_sums(rows, {key: F.lit(1)}, order).withColumn(key, _after_stored(key, stored))
 
 
 def new_symbol_keys(prices: DataFrame, profiles: DataFrame, companies: DataFrame) -> DataFrame:
-    """A `company_id` for every staged symbol that the company dimension lacks, in code-point order."""
-    staged = prices.select("symbol").union(profiles.select("symbol")).where("symbol IS NOT NULL").distinct()
-    new = unmatched(staged, companies, ["symbol"])
-    return assign_keys(range_buckets(new, ["symbol"]), "company_id", ["symbol"], companies)
+    """A dense `company_id` for every staged symbol that the company dimension lacks, in code-point order."""
+    staged = prices.select("symbol").union(profiles.select("symbol")).withColumn("is_stored", F.lit(False))
+    sightings = staged.union(companies.select("symbol", F.lit(True))).where(F.isnotnull("symbol"))
+    symbols = sightings.groupBy("symbol").agg(F.bool_or("is_stored").alias("is_stored"))
+    return assign_dense_keys(symbols.where(~F.col("is_stored")).select("symbol"), "company_id", ["symbol"], companies)
+
+
+def _after_stored(key: str, stored: DataFrame) -> Column:
+    return F.col(key) + stored.select(F.coalesce(F.max(key), F.lit(0))).scalar()

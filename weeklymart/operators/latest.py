@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
+from weeklymart.functions.conditions import any_null
 from weeklymart.schemas import BAR_KEY, MEASURES, PROFILE_ATTRIBUTES
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the `order` columns of its greatest row: nulls lowest, NaN highest, text by code point."""
-    return rows.groupBy(*keys).agg(*named(winner=f"max(struct({listed(order)}))")).selectExpr(*keys, "winner.*")
+    return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("winner")).select(*keys, "winner.*")
 
 
 def newest_prices(prices: DataFrame) -> DataFrame:
     """The newest staged bar of each non-null symbol and date: latest run, latest load, then greatest measures."""
-    keyed = prices.where("symbol IS NOT NULL AND week_date IS NOT NULL")
-    return greatest_row(keyed, BAR_KEY, ["run_no", "loaded_at", *MEASURES])
+    return greatest_row(prices.where(~any_null(*BAR_KEY)), BAR_KEY, ["run_no", "loaded_at", *MEASURES])
 
 
 def newest_profiles(profiles: DataFrame) -> DataFrame:
     """The newest staged profile of each non-null symbol: latest run, latest load, then greatest values."""
-    return greatest_row(profiles.where("symbol IS NOT NULL"), ["symbol"], ["run_no", "loaded_at", *PROFILE_ATTRIBUTES])
+    return greatest_row(profiles.where(F.isnotnull("symbol")), ["symbol"], ["run_no", "loaded_at", *PROFILE_ATTRIBUTES])

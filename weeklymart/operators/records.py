@@ -1,44 +1,46 @@
-"""From whole CSV files to typed records, each accepted or rejected on its own."""
+"""From the text of CSV files to typed records, each accepted or rejected on its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
 from weeklymart.functions import csv_text
-from weeklymart.functions.expressions import any_of, first_label, named
+from weeklymart.functions.conditions import any_null, any_of, first_label
 from weeklymart.functions.parsing import decimal_number, midnight, whole_number
 from weeklymart.operators.frames import evaluate_once
 
 _READERS = {"timestamp_ntz": midnight, "double": decimal_number, "bigint": whole_number}
 
 
+def is_too_long(feed: Feed) -> Column:
+    """Whether one of the feed's bounded columns exceeds its length in characters."""
+    return any_of(F.length(column) > limit for column, limit in feed.max_lengths.items())
+
+
 def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False) -> DataFrame:
     """One row per `record` of each file's `body`: the file's other columns, the typed fields and a `reason`.
 
     Fields map by position. The reason is null for an accepted record, else `field_count`, `unreadable_value`,
-    `too_long` or, with `require_keys`, `null_key`. Every file also gives one row with a null record, so that one pass
+    `too_long` or, with `require_keys`, `null_key`. Every body also gives one row with a null record, so that one pass
     accounts for the files themselves, even empty ones.
     """
-    file_columns = [column for column in files.columns if column != "body"]
-    texts = {f"{column}_text": csv_text.null_if_marker(f"fields.{column}") for column in feed.record_types}
-    typed = {column: sql_type for column, sql_type in feed.record_types.items() if sql_type in _READERS}
-    values = {column: f"{column}_text" for column in feed.record_types}
-    values |= {column: _READERS[sql_type](f"{column}_text") for column, sql_type in typed.items()}
-    reason = first_label(
-        {
-            "field_count": "misshapen",
-            "unreadable_value": any_of(f"{column} IS NULL AND {column}_text IS NOT NULL" for column in typed),
-            "too_long": any_of(f"length({column}) > {limit}" for column, limit in feed.max_lengths.items()),
-            "null_key": any_of(f"{column} IS NULL" for column in feed.natural_key if require_keys),
-        }
-    )
-
-    all_records = f"array_prepend({csv_text.records('body', feed.multi_line_records)}, string(NULL))"
-    records = files.select(*file_columns, *named(record=f"explode({all_records})"))
+    texts = {column: csv_text.null_if_marker(F.col(f"fields.{column}")) for column in feed.record_types}
+    typed = {column: _READERS[kind](texts[column]) for column, kind in feed.record_types.items() if kind in _READERS}
+    rules = {
+        "field_count": F.isnotnull("fields.misshapen"),
+        "unreadable_value": any_of(F.isnull(column) & F.isnotnull(texts[column]) for column in typed),
+        "too_long": is_too_long(feed),
+    }
+    if require_keys:
+        rules["null_key"] = any_null(*feed.natural_key)
+
+    all_records = F.array_prepend(csv_text.records("body", feed.multi_line_records), F.lit(None).cast("string"))
+    records = files.withColumn("record", F.explode(all_records)).drop("body")
     return (
         evaluate_once(records, "fields", csv_text.fields("record", feed.record_types))
-        .select(*file_columns, "record", *named(misshapen="fields.misshapen IS NOT NULL", **texts))
-        .select("*", *named(**values))
-        .select(*file_columns, "record", *feed.record_types, *named(reason=reason))
+        .withColumns(texts | typed)
+        .withColumn("reason", first_label(rules))
+        .drop("fields")
     )

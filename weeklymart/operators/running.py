@@ -1,73 +1,57 @@
 """Running sums and maxima over orders that are too long for one task.
 
-The order is cut into buckets. Each bucket is scanned by a window of its own and then combined with the total of the
-buckets before it, so that no task sees a whole table or a whole group. Only input that is within the broadcast limit,
-which every executor could hold whole, is scanned in one go, with the same result.
+The order is cut into buckets of similar size. Each bucket is scanned by a window of its own and then combined with the
+total of the buckets before it, so that no task sees a whole table or a whole group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
-from weeklymart.operators.frames import fits_broadcast
 from weeklymart.sources.scratch import materialize
 
-HASH_BUCKETS = 16_384
 
-_COMBINE = {"sum": "{own} + coalesce({earlier}, 0)", "max": "greatest({own}, {earlier})"}
-
-
-def range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add a `bucket` that ascends with `order`, in buckets of similar size.
-
-    Spark samples new range bounds in every job, so the buckets are written down once for all later readers.
-    """
-    if fits_broadcast(rows):
-        return rows.withColumn("bucket", F.lit(0))
-    return materialize(rows.repartitionByRange(*order).withColumn("bucket", F.spark_partition_id()), "buckets")
-
-
-def hash_buckets(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add a `bucket` that depends on the columns' values alone: an arbitrary but repeatable order, at no extra pass."""
-    return rows.selectExpr("*", f"pmod(xxhash64({listed(columns)}), {HASH_BUCKETS}) AS bucket")
+def running_sums(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], group: Sequence[str] = ()
+) -> DataFrame:
+    """Add each of `values`, summed over the group's rows up to this one. Rows must be distinct in group and order."""
+    return _running(rows, values, order, group, F.sum, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
 
-def running(
-    bucketed: DataFrame, function: str, values: Mapping[str, str], order: Sequence[str], group: Sequence[str] = ()
+def running_maxima(
+    rows: DataFrame, values: Mapping[str, Column], order: Sequence[str], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, for each name in `values`, the `sum` or `max` of its expression over the group's rows up to this one.
+    """As `running_sums`, with the greatest non-null value so far."""
+    return _running(rows, values, order, group, F.max, F.greatest)
 
-    Rows that tie in `order` all count. With a `group`, the buckets must be range buckets over group and order.
-    """
-    if fits_broadcast(bucketed):
-        whole = f"{_partition_by(group)} ORDER BY bucket, {listed(order)}"
-        totals = {name: f"{function}({value}) OVER ({whole})" for name, value in values.items()}
-        return bucketed.coalesce(1).select("*", *named(**totals)).drop("bucket")
 
+def _running(
+    rows: DataFrame,
+    values: Mapping[str, Column],
+    order: Sequence[str],
+    group: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    # Spark samples new range bounds in every job, so the buckets are written down once for both readers.
+    ranged = rows.repartitionByRange(*group, *order).withColumn("bucket", F.spark_partition_id())
+    bucketed = materialize(ranged, "buckets")
     cell = [*group, "bucket"]
-    earlier_cells = f"{_partition_by(group)} ORDER BY bucket ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    within_cell = f"{_partition_by(cell)} ORDER BY {listed(order)}"
-
-    totals = bucketed.groupBy(*cell).agg(*named(**{name: f"{function}({value})" for name, value in values.items()}))
-    carried = totals.selectExpr(
-        *(f"{column} AS earlier_{column}" for column in cell),
-        *(f"{function}({name}) OVER ({earlier_cells}) AS earlier_{name}" for name in values),
-        f"count(*) OVER ({earlier_cells}) AS earlier_cells",
-    ).where("earlier_cells > 0")
 
-    scanned = bucketed.selectExpr(
-        "*", *(f"{function}({value}) OVER ({within_cell}) AS own_{name}" for name, value in values.items())
+    before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.struct(*(aggregate(F.col(name)).over(before).alias(name) for name in values))
+    carried = (
+        bucketed.groupBy(*cell)
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .select(F.struct(*cell).alias("cell"), earlier.alias("earlier"), F.count("*").over(before).alias("cells"))
+        .where(F.col("cells") > 0)
     )
-    # Only one group can reach into a bucket from earlier ones, so at most one row per bucket is broadcast.
-    same_cell = F.expr(" AND ".join(f"{column} <=> earlier_{column}" for column in cell))
-    combined = {name: _COMBINE[function].format(own=f"own_{name}", earlier=f"earlier_{name}") for name in values}
-    kept = [column for column in bucketed.columns if column != "bucket"]
-    return scanned.join(F.broadcast(carried), same_cell, "left").select(*kept, *named(**combined))
 
-
-def _partition_by(columns: Sequence[str]) -> str:
-    return f"PARTITION BY {listed(columns)}" if columns else ""
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = bucketed.withColumns({name: aggregate(value).over(so_far) for name, value in values.items()})
+    combined = (combine(F.col(name), F.col(f"earlier.{name}")).alias(name) for name in values)
+    # Only one group can reach into a bucket from earlier ones, so at most one row per bucket is broadcast.
+    return scanned.join(F.broadcast(carried), F.struct(*cell) == F.col("cell"), "left").select(*rows.columns, *combined)

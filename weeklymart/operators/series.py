@@ -6,37 +6,46 @@ most 53 rows a year, however many facts it had, so windows and arrays per compan
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 from weeklymart.functions.dates import week_start
-from weeklymart.functions.expressions import named
 from weeklymart.functions.numbers import is_usable_price
 from weeklymart.operators.latest import greatest_row
 from weeklymart.operators.star import with_date
 from weeklymart.schemas import MEASURES
 
 COMPANY_WEEK = ["company_id", "week_start"]
-IN_WEEK_ORDER = "PARTITION BY company_id ORDER BY week_start"
 
 
-def calendar_weeks(first: int, last: int = 0) -> str:
-    """SQL text: the window of a company's calendar weeks from `first` to `last` weeks ago, present or not."""
-    return f"({IN_WEEK_ORDER} RANGE BETWEEN {7 * first} PRECEDING AND {7 * last} PRECEDING)"
+def in_week_order() -> WindowSpec:
+    """A company's rows from its first week to its last."""
+    return Window.partitionBy("company_id").orderBy("week_start")
 
 
-def previous(value: str, rows: int = 1) -> str:
-    """SQL text: the value in an earlier row of the company's series, however long ago."""
-    return f"lag({value}, {rows}) OVER ({IN_WEEK_ORDER})"
+def calendar_weeks(first: int, last: int = 0) -> WindowSpec:
+    """A company's calendar weeks from `first` to `last` weeks ago, present or not."""
+    return Window.partitionBy("company_id").orderBy(F.unix_date("week_start")).rangeBetween(-7 * first, -7 * last)
 
 
-def return_on_last_week() -> str:
-    """SQL text: the close over that of the previous calendar week, minus 1. A gap gives null."""
-    return f"IF(datediff(week_start, {previous('week_start')}) = 7, close_price / {previous('close_price')} - 1, NULL)"
+def previous(value: Column | str, rows: int = 1) -> Column:
+    """The value in an earlier row of the company's series, however long ago."""
+    return F.lag(value, rows).over(in_week_order())
+
+
+def follows_unbroken(weeks: int = 1) -> Column:
+    """Whether the company's series has all of so many calendar weeks before this one."""
+    return F.datediff("week_start", previous("week_start", weeks)) == 7 * weeks
+
+
+def return_on_last_week() -> Column:
+    """The close over that of the previous calendar week, minus 1. A gap gives null."""
+    return F.when(follows_unbroken(), F.col("close_price") / previous("close_price") - 1)
 
 
 def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The facts that have a date, with their `week_date` and its Monday, `week_start`."""
-    weeks = dates.where("week_date IS NOT NULL").select("*", *named(week_start=week_start("week_date")))
+    weeks = dates.where(F.isnotnull("week_date")).withColumn("week_start", week_start("week_date"))
     return with_date(facts, weeks, ["week_date", "week_start"])
 
 
@@ -57,17 +66,18 @@ def weekly_closes(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 def weekly_volumes(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Per company and week, `stock_volume`: the greatest positive volume."""
-    traded = dated_facts(facts.where("stock_volume > 0"), dates)
-    return traded.groupBy(*COMPANY_WEEK).agg(*named(stock_volume="max(stock_volume)"))
+    traded = dated_facts(facts.where(F.col("stock_volume") > 0), dates)
+    return traded.groupBy(*COMPANY_WEEK).agg(F.max("stock_volume").alias("stock_volume"))
 
 
 def weekly_returns(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Per company and week, `weekly_return`, for the weeks that directly follow another week with a close."""
-    returns = weekly_closes(facts, dates).select(*COMPANY_WEEK, *named(weekly_return=return_on_last_week()))
-    return returns.where("weekly_return IS NOT NULL")
+    returns = weekly_closes(facts, dates).select(*COMPANY_WEEK, return_on_last_week().alias("weekly_return"))
+    return returns.where(F.isnotnull("weekly_return"))
 
 
 def as_arrays(series: DataFrame, value: str) -> DataFrame:
     """One row per company, with its `weeks` and their `values` as two arrays in week order."""
-    packed = series.groupBy("company_id").agg(*named(points=f"sort_array(collect_list(struct(week_start, {value})))"))
-    return packed.select("company_id", *named(weeks="points.week_start", values=f"points.{value}"))
+    points = F.sort_array(F.collect_list(F.struct("week_start", value)))
+    packed = series.groupBy("company_id").agg(points.alias("points"))
+    return packed.select("company_id", "points.week_start", f"points.{value}").toDF("company_id", "weeks", "values")

@@ -9,28 +9,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weeklymart.functions.dates import calendar_fields
-from weeklymart.functions.expressions import named
-from weeklymart.operators.frames import fits_broadcast
-from weeklymart.operators.joins import join_lookup, unmatched
+from weeklymart.operators.joins import join_lookup, skew_sample, unmatched
 from weeklymart.operators.keys import assign_keys
-from weeklymart.operators.running import hash_buckets
 from weeklymart.schemas import FACT_KEY, PROFILE_COLUMNS
 
 
 def new_date_rows(prices: DataFrame, stored: DataFrame) -> DataFrame:
-    """A keyed date row for each distinct staged `week_date` that is not stored. Ids ascend with the date."""
-    dates = unmatched(prices.select("week_date").distinct(), stored, ["week_date"])
-    month = "trunc(CAST(week_date AS date), 'month')"
-    rows = dates.select("week_date", *named(**calendar_fields("week_date"), bucket=month))
-    return assign_keys(rows, "date_id", ["week_date"], stored)
+    """A keyed date row for each distinct staged `week_date` that is not stored."""
+    dates = prices.select("week_date").distinct().join(stored, "week_date", "anti")
+    return assign_keys(dates, "date_id", ["week_date"], stored).withColumns(calendar_fields("week_date"))
 
 
 def new_company_rows(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     """A keyed company row, with its first run, for each distinct staged profile whose symbol is not stored."""
-    rows = unmatched(profiles, stored, ["symbol"]).groupBy(*PROFILE_COLUMNS).agg(*named(run_no="min(run_no)"))
-    return assign_keys(hash_buckets(rows, PROFILE_COLUMNS), "company_id", PROFILE_COLUMNS, stored)
+    rows = unmatched(profiles, stored, ["symbol"]).groupBy(*PROFILE_COLUMNS).agg(F.min("run_no").alias("run_no"))
+    return assign_keys(rows, "company_id", PROFILE_COLUMNS, stored)
 
 
 def keyed_prices(prices: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
@@ -39,12 +35,16 @@ def keyed_prices(prices: DataFrame, companies: DataFrame, dates: DataFrame) -> D
     return join_lookup(dated, companies.select("symbol", "company_id"), ["symbol"])
 
 
+def keyed_weeks(weeks: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
+    """As `keyed_prices`, for few rows per symbol and date. If a symbol is hot here, it is among the company rows."""
+    dated = join_lookup(weeks, dates.select("week_date", "date_id"), ["week_date"])
+    return join_lookup(companies.select("symbol", "company_id"), dated, ["symbol"])
+
+
 def new_fact_rows(prices: DataFrame, companies: DataFrame, dates: DataFrame, stored: DataFrame) -> DataFrame:
     """The keyed prices whose id pair the stored fact lacks."""
-    stored_keys = stored.select(*FACT_KEY)
-    if not fits_broadcast(stored_keys):
-        stored_keys = stored_keys.where(_within_date_ids_of(prices, dates))
-    return unmatched(keyed_prices(prices, companies, dates), stored_keys, FACT_KEY)
+    sample = skew_sample(prices).join(dates, "week_date").join(companies, "symbol")
+    return unmatched(keyed_prices(prices, companies, dates), stored, FACT_KEY, sample)
 
 
 def with_company(facts: DataFrame, companies: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,10 +55,3 @@ def with_company(facts: DataFrame, companies: DataFrame, columns: Sequence[str],
 def with_date(facts: DataFrame, dates: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Facts with the given columns of their date row."""
     return join_lookup(facts, dates.select("date_id", *columns), ["date_id"], how)
-
-
-def _within_date_ids_of(prices: DataFrame, dates: DataFrame) -> str:
-    """A literal range reaches the Parquet scan, so that a load of recent weeks skips the files of older loads."""
-    staged = dates.join(prices.select("week_date").distinct(), "week_date", "semi")
-    least, greatest = staged.selectExpr("min(date_id)", "max(date_id)").first()
-    return "false" if least is None else f"date_id >= {least}L AND date_id <= {greatest}L"

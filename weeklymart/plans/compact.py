@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from weeklymart.functions.conditions import first_label
 from weeklymart.functions.dates import week_start
-from weeklymart.functions.expressions import first_label, listed, named
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.star import with_company, with_date
+from weeklymart.plans.years import write_facts
 from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, FACT, MEASURES
 from weeklymart.session import concurrently
 from weeklymart.sources.store import TableStore
@@ -25,28 +27,30 @@ def compact(mart: TableStore) -> None:
     """
     old = mart.parts(DIM_COMPANY, FACT)
     companies = mart.read(AUDITED_DIM_COMPANY, old)
-    keepers = companies.groupBy("symbol").agg(*named(kept_id="min(company_id)"))
+    keepers = companies.groupBy("symbol").agg(F.min("company_id").alias("kept_id"))
     company_parts = mart.write_split(
         join_lookup(companies, keepers, ["symbol"], "left"),
-        f"IF(company_id = kept_id, '{DIM_COMPANY.name}', '{SET_ASIDE_COMPANIES.name}')",
+        F.when(F.col("company_id") == F.col("kept_id"), DIM_COMPANY.name).otherwise(SET_ASIDE_COMPANIES.name),
     )
 
     kept_companies = mart.read(SET_ASIDE_COMPANIES.named(DIM_COMPANY.name), company_parts)
     moves = kept_companies.union(mart.read(SET_ASIDE_COMPANIES, company_parts))
     dated = with_date(mart.read(COMPACTED_FACT, old), mart.read(DIM_DATE), ["week_date"], "left")
-    reason = first_label({"no_symbol": "kept_id IS NULL", "no_date": "week_date IS NULL"})
-    facts = with_company(dated, moves, ["kept_id"], "left").select("*", *named(reason=reason))
-    fact_parts = concurrently(
+    reason = first_label({"no_symbol": F.isnull("kept_id"), "no_date": F.isnull("week_date")})
+    facts = with_company(dated, moves, ["kept_id"], "left").withColumn("reason", reason)
+    fact_parts, set_aside = concurrently(
         mart.spark,
-        lambda: mart.write(COMPACTED_FACT, _one_fact_per_week(facts.where("reason IS NULL"))),
-        lambda: mart.write(SET_ASIDE_FACTS, facts.where("reason IS NOT NULL")),
+        lambda: write_facts(mart, _one_fact_per_week(facts.dropna(subset=["kept_id", "week_date"])), COMPACTED_FACT),
+        lambda: mart.write(SET_ASIDE_FACTS, facts.where(F.isnotnull("reason"))),
     )
-    mart.publish([*company_parts, *fact_parts], old)
+    mart.publish([*company_parts, *fact_parts, set_aside], old)
 
 
 def _one_fact_per_week(facts: DataFrame) -> DataFrame:
     # The complement of the date id turns "least id last" into one more ascending field.
-    winner = f"max(struct(week_date, {listed(MEASURES)}, ~date_id AS descending_id, date_id, run_no))"
-    weeks = facts.groupBy("kept_id", *named(week_start=week_start("week_date")))
-    merged = weeks.agg(*named(winner=winner, rows_merged="sum(coalesce(rows_merged, 1))"))
-    return merged.selectExpr("kept_id AS company_id", "winner.*", "rows_merged")
+    ranked = F.struct("week_date", *MEASURES, F.bitwise_not("date_id").alias("descending_id"), "date_id", "run_no")
+    return (
+        facts.groupBy("kept_id", week_start("week_date"))
+        .agg(F.max(ranked).alias("winner"), F.sum(F.coalesce("rows_merged", F.lit(1))).alias("rows_merged"))
+        .select(F.col("kept_id").alias("company_id"), "winner.*", "rows_merged")
+    )

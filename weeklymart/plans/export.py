@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
-from weeklymart.functions.expressions import any_of, named
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.operators.star import with_company, with_date
+from weeklymart.plans.years import NO_YEAR, year_label
 from weeklymart.schemas import DIM_DATE, MEASURE_TYPES, Table
 from weeklymart.sources.stage import read_stage_folders, run_of_path, write_stage_files
 from weeklymart.sources.store import Part, TableStore
 
 _COMPANY_COLUMNS = ["symbol", "company_name", "exchange_code", "currency", "country", "sector", "industry"]
 _DATE_COLUMNS = ["week_date", "cal_year", "cal_month"]
-_NO_YEAR = "unknown"
 
 FLAT_PRICES = Table(
     "weekly_prices",
@@ -29,16 +29,18 @@ FLAT_PRICES = Table(
 Years = Collection[int | None] | None
 
 
-def export_years(target: TableStore, facts: DataFrame, companies: DataFrame, dates: DataFrame, years: Years = None) -> None:
+def export_years(
+    target: TableStore, facts: DataFrame, companies: DataFrame, dates: DataFrame, years: Years = None
+) -> None:
     """Write the joined star schema to one folder per `cal_year`, replacing all years or only the given ones.
 
     None among the years stands for the rows without a year. Rows are not shuffled by year, so every task writes.
     """
+    year = year_label(F.col("cal_year"))
     if years is not None:
-        dates = dates.where(any_of("cal_year IS NULL" if year is None else f"cal_year = {year:d}" for year in years))
+        dates = dates.where(year.isin(_labels(years)))
     flat = with_company(with_date(facts, dates, _DATE_COLUMNS), companies, _COMPANY_COLUMNS)
-    written = target.write_partitions(FLAT_PRICES, flat, year=f"coalesce(string(cal_year), '{_NO_YEAR}')")
-    target.publish(written, _year_parts(target, years))
+    target.publish(target.write_partitions(FLAT_PRICES, flat, year=year), _year_parts(target, years))
 
 
 def read_years(target: TableStore, years: Years = None) -> DataFrame:
@@ -60,13 +62,16 @@ def read_runs(target: TableStore, feed: Feed) -> DataFrame:
     folders = [part.folder for part in target.parts(table)]
     if not folders:
         return target.read(table, parts=[])
-    files = read_stage_folders(target.spark, folders).select("body", *named(run_no=run_of_path("file_path")))
-    return parse_stage_files(files, feed).where("record IS NOT NULL").select(*table.columns)
+    files = read_stage_folders(target.spark, folders).select("body", run_of_path("file_path").alias("run_no"))
+    return parse_stage_files(files, feed).where(F.isnotnull("record")).select(*table.columns)
+
+
+def _labels(years: Collection[int | None]) -> list[str]:
+    return [NO_YEAR if year is None else str(year) for year in years]
 
 
 def _year_parts(target: TableStore, years: Years) -> list[Part]:
-    wanted = {_NO_YEAR if year is None else str(year) for year in years or ()}
-    return [part for part in target.parts(FLAT_PRICES) if years is None or part.partition in wanted]
+    return [part for part in target.parts(FLAT_PRICES) if years is None or part.partition in _labels(years)]
 
 
 def _run_files(feed: Feed) -> Table:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, DOCUMENT_SUFFIX, PRICES, Feed
-from weeklymart.functions.expressions import named
 from weeklymart.operators.bars import roll_up_weeks
 from weeklymart.operators.documents import assemble_company_documents, assemble_price_documents
 from weeklymart.operators.joins import matched
@@ -34,7 +34,7 @@ def new_delivery() -> str:
 
 def _land(documents: DataFrame, feed: Feed, raw: str, delivery: str) -> str:
     # A digest is a safe file name for any symbol, and its first digits spread the files over folders.
-    prefix, digest = f"{feed.raw_prefix}{delivery}/", "sha2(symbol, 256)"
-    key = f"concat('{prefix}', left({digest}, 2), '/', {digest}, '{DOCUMENT_SUFFIX}')"
-    land_objects(documents.select("body", *named(object_key=key)), raw)
+    prefix, digest = f"{feed.raw_prefix}{delivery}/", F.sha2("symbol", 256)
+    key = F.concat(F.lit(prefix), digest.substr(1, 2), F.lit("/"), digest, F.lit(DOCUMENT_SUFFIX))
+    land_objects(documents.withColumn("object_key", key), raw)
     return prefix

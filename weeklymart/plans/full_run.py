@@ -29,7 +29,9 @@ def load_documents(spark: SparkSession, raw: str, stage: str, mart: str) -> str:
     return with_one_retry("merge", lambda: load_staged(spark, staging=mart, mart=mart))
 
 
-def extract_and_load(quotes: DataFrame, profiles: DataFrame, universe: DataFrame, raw: str, stage: str, mart: str) -> str:
+def extract_and_load(
+    quotes: DataFrame, profiles: DataFrame, universe: DataFrame, raw: str, stage: str, mart: str
+) -> str:
     """Extract the watched symbols' documents and load them. Returns the name of the batch that was merged."""
     spark, delivery = quotes.sparkSession, new_delivery()
     concurrently(

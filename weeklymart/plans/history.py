@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
 from weeklymart.operators.asof import join_as_of
 from weeklymart.operators.latest import greatest_row
 from weeklymart.schemas import PROFILE_ATTRIBUTES, PROFILE_TYPES, Table
@@ -23,19 +23,26 @@ def write_company_history(target: TableStore, profiles: DataFrame) -> DataFrame:
 
     A symbol is first reduced to its last row of each run, so its window is no longer than the number of runs.
     """
-    per_run = greatest_row(profiles.where("symbol IS NOT NULL"), ["symbol", "run_no"], ["loaded_at", *PROFILE_ATTRIBUTES])
-    profile, by_run = f"struct({listed(PROFILE_ATTRIBUTES)})", "(PARTITION BY symbol ORDER BY run_no)"
-    starts = per_run.select("*", *named(is_repeat=f"{profile} <=> lag({profile}) OVER {by_run}")).where("NOT is_repeat")
-    validity = named(
-        version_no=f"bigint(row_number() OVER {by_run})",
-        from_run="run_no",
-        until_run=f"lead(run_no) OVER {by_run}",
-        is_current=f"lead(run_no) OVER {by_run} IS NULL",
+    keyed = profiles.where(F.isnotnull("symbol"))
+    per_run = greatest_row(keyed, ["symbol", "run_no"], ["loaded_at", *PROFILE_ATTRIBUTES])
+    profile, by_run = F.struct(*PROFILE_ATTRIBUTES), Window.partitionBy("symbol").orderBy("run_no")
+    versions = (
+        per_run.withColumn("is_repeat", profile.eqNullSafe(F.lag(profile).over(by_run)))
+        .where(~F.col("is_repeat"))
+        .withColumns(
+            {
+                "version_no": F.row_number().over(by_run).cast("bigint"),
+                "from_run": F.col("run_no"),
+                "until_run": F.lead("run_no").over(by_run),
+            }
+        )
+        .withColumn("is_current", F.isnull("until_run"))
     )
-    return target.replace(COMPANY_HISTORY, starts.select("*", *validity))
+    return target.replace(COMPANY_HISTORY, versions)
 
 
 def with_profile_as_of(prices: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each staged price with `profile_loaded_at`, `sector` and `market_cap` of the profile known when it was loaded."""
     joined = join_as_of(prices, profiles, "symbol", "loaded_at", ["run_no", "market_cap", "sector"])
-    return joined.selectExpr(*prices.columns, "version.loaded_at AS profile_loaded_at", "version.sector", "version.market_cap")
+    profile_loaded_at = F.col("version.loaded_at").alias("profile_loaded_at")
+    return joined.select(*prices.columns, profile_loaded_at, "version.sector", "version.market_cap")

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weeklymart.operators.frames import fits_broadcast
+from weeklymart.operators.joins import matched
 from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows
 from weeklymart.plans.staging import StagedBatch, staged_batch, staged_runs
-from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, FACT
+from weeklymart.plans.years import fact_parts_of, write_facts
+from weeklymart.schemas import AUDITED_DIM_COMPANY, DIM_COMPANY, DIM_DATE, FACT, FACT_KEY, MART_TABLES
 from weeklymart.session import concurrently
+from weeklymart.sources.scratch import materialize
 from weeklymart.sources.store import Part, TableStore
 
 
@@ -59,14 +63,20 @@ def merge_companies(mart: TableStore, profiles: DataFrame, batch: str) -> None:
 def merge_facts(mart: TableStore, prices: DataFrame, batch: str) -> None:
     """Add the prices whose company and date are stored and whose id pair is not."""
     if not mart.is_published(step := f"{batch}.facts"):
-        mart.publish([write_new_facts(mart, prices)], batch=step)
+        mart.publish(write_new_facts(mart, prices), batch=step)
 
 
-def write_new_facts(mart: TableStore, prices: DataFrame) -> Part:
-    """Write what `merge_facts` adds, for a caller that publishes it together with other changes."""
-    parts = mart.parts(DIM_COMPANY, DIM_DATE, FACT)
-    companies, dates, facts = (mart.read(table, parts) for table in (DIM_COMPANY, DIM_DATE, FACT))
-    return mart.write(AUDITED_FACT, new_fact_rows(prices, companies, dates, facts))
+def write_new_facts(mart: TableStore, prices: DataFrame) -> list[Part]:
+    """Write what `merge_facts` adds, for a caller that publishes it together with other changes.
+
+    Of a large fact, only the staged years are read and only the keys of the staged dates are shuffled.
+    """
+    parts = mart.parts(*MART_TABLES)
+    facts, companies, dates = (mart.read(table, parts) for table in MART_TABLES)
+    if not fits_broadcast(facts.select(*FACT_KEY)):
+        dates = materialize(dates.join(prices.select("week_date").distinct(), "week_date", "semi"), "staged-dates")
+        facts = matched(mart.read(FACT, fact_parts_of(mart, dates)), dates, ["date_id"])
+    return write_facts(mart, new_fact_rows(prices, companies, dates, facts))
 
 
 def _load(mart: TableStore, batch: StagedBatch) -> None:

@@ -7,18 +7,28 @@ returns what the job stored. The data folder is never changed, so these serve as
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, PRICES, Feed
-from weeklymart.functions.expressions import named
 from weeklymart.operators.bars import roll_up_weeks
-from weeklymart.operators.documents import ENTRY_TEXTS, parse_documents
+from weeklymart.operators.documents import entry_texts, parse_documents
 from weeklymart.operators.joins import matched
 from weeklymart.operators.keys import new_symbol_keys
-from weeklymart.operators.star import with_company, with_date
-from weeklymart.plans import build, compact, export, extract, full_run, history, increment, redrive, staging, transform, upsert
-from weeklymart.plans.build import MART_TABLES
-from weeklymart.plans.staging import STAGING_TABLES
-from weeklymart.plans.views import describe_facts, rows_added, rows_with_is_new
+from weeklymart.operators.star import with_date
+from weeklymart.plans import (
+    build,
+    compact,
+    export,
+    extract,
+    full_run,
+    history,
+    increment,
+    redrive,
+    staging,
+    transform,
+    upsert,
+)
+from weeklymart.plans.views import describe_facts, rows_added, rows_with_is_new, totals_by_symbol
 from weeklymart.schemas import (
     AUDITED_FACT,
     COMPANY_INFO,
@@ -27,15 +37,16 @@ from weeklymart.schemas import (
     DIM_DATE,
     FACT,
     FACT_KEY,
+    MART_TABLES,
     MEASURE_TYPES,
     PROFILE_COLUMNS,
+    STAGING_TABLES,
     STOCK_INFO,
     SYMBOL_UNIVERSE,
 )
 from weeklymart.sources.archive import all_archived_documents, archived_documents, archived_stage, restore_stage_files
 from weeklymart.sources.objects import fetch_objects, land_objects, list_objects
 from weeklymart.sources.scratch import scratch_folder
-from weeklymart.sources.store import TableStore
 from weeklymart.sources.tables import attach_tables, read_table, read_tables, scratch_store, working_copy
 
 
@@ -53,10 +64,10 @@ def extract_price_documents(spark: SparkSession, data_dir: str, raw: str | None
     """Land a weekly-series document per watched symbol, and read the landed bars back."""
     raw = raw or scratch_folder(spark, "raw")
     prefix = extract.extract_prices(*read_tables(spark, data_dir, DAILY_QUOTES, SYMBOL_UNIVERSE), raw)
-    entries = _landed_documents(spark, raw, prefix, PRICES).selectExpr("object_key", "symbol", "explode(entries) AS entry")
+    entries = _landed_documents(spark, raw, prefix, PRICES).withColumn("entry", F.explode("entries"))
     types = {"week_date": "date", **MEASURE_TYPES}
-    values = {column: f"try_cast({text} AS {types[column]})" for column, text in ENTRY_TEXTS.items()}
-    return entries.select("object_key", "symbol", *named(**values))
+    values = (text.try_cast(types[column]).alias(column) for column, text in entry_texts(F.col("entry")).items())
+    return entries.select("object_key", "symbol", *values)
 
 
 def extract_company_documents(spark: SparkSession, data_dir: str, raw: str | None = None) -> DataFrame:
@@ -180,12 +191,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     increment.load_staged(spark, staged.location, mart.location)
     attach_tables(staged, data_dir, *STAGING_TABLES)
     increment.load_staged(spark, staged.location, mart.location)
-
-    companies = mart.read(DIM_COMPANY).where("symbol IS NOT NULL")
-    totals = named(fact_rows="count(*)", date_ids="count(DISTINCT date_id)", last_week="max(week_date)")
-    facts = describe_facts(mart, mart.read(FACT), ["symbol"]).groupBy("symbol").agg(*totals)
-    symbols = companies.groupBy("symbol").agg(*named(company_rows="count(*)"))
-    return symbols.join(facts, "symbol", "left").fillna(0, ["fact_rows", "date_ids"])
+    return totals_by_symbol(mart)
 
 
 def documents_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +204,10 @@ def documents_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watch_list_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts inserted by one run from end to end: extract of the watched symbols, transform, stage and merges."""
+    raw, stage = scratch_folder(spark, "raw"), scratch_folder(spark, "stage")
     mart = working_copy(spark, data_dir, *MART_TABLES)
     feeds = read_tables(spark, data_dir, DAILY_QUOTES, COMPANY_INFO, SYMBOL_UNIVERSE)
-    batch = full_run.extract_and_load(*feeds, scratch_folder(spark, "raw"), scratch_folder(spark, "stage"), mart.location)
+    batch = full_run.extract_and_load(*feeds, raw, stage, mart.location)
     inserted = describe_facts(mart, rows_added(mart, FACT, batch), ["symbol", "company_name", "market_cap"])
     return inserted.drop(*FACT_KEY)
 
@@ -227,7 +234,8 @@ def company_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def prices_with_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged close with the sector and market cap known at its load time, never a later one."""
     prices, profiles = read_tables(spark, data_dir, *STAGING_TABLES)
-    return history.with_profile_as_of(prices.select("symbol", "week_date", "close_price", "run_no", "loaded_at"), profiles)
+    closes = prices.select("symbol", "week_date", "close_price", "run_no", "loaded_at")
+    return history.with_profile_as_of(closes, profiles)
 
 
 def redrive_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +255,7 @@ def compact_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_mart_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema as one flat table, written to a folder per year and read back."""
     target = scratch_store(spark, "export")
-    export.export_years(target, *read_tables(spark, data_dir, FACT, DIM_COMPANY, DIM_DATE))
+    export.export_years(target, *read_tables(spark, data_dir, *MART_TABLES))
     return export.read_years(target)
 
 

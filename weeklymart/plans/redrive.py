@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import any_null, first_label
 from weeklymart.operators.joins import flag_matched, join_lookup
 from weeklymart.schemas import BAR_COLUMNS, BAR_KEY, COMPANY_INFO, STOCK_INFO, WAITING_PRICES
 from weeklymart.sources.store import Part, TableStore
@@ -24,36 +25,34 @@ def redrive(staging: TableStore, companies: DataFrame) -> None:
     waits for a later call. Otherwise it is released in the run of the first profile: it returns to staging under that
     run, unless that run sends the same symbol and date again. All of this is one change, so no row is handed on twice.
     """
+    run_no, profile_run = F.col("run_no"), F.col("profile_run")
     before = staging.parts(STOCK_INFO, WAITING_PRICES)
     prices = staging.read(STOCK_INFO, before).union(staging.read(WAITING_PRICES, before))
     placed = join_lookup(prices, _known_symbols(companies, staging.read(COMPANY_INFO)), ["symbol"], "left")
-    is_ready = "symbol IS NULL OR week_date IS NULL OR is_stored OR profile_run <= run_no"
-    sides = first_label({STOCK_INFO.name: is_ready, WAITING_PRICES.name: "profile_run IS NULL"}, _DUE_PRICES.name)
-    parts = staging.write_split(placed, sides, run="run_no")
+    is_ready = any_null(*BAR_KEY) | F.col("is_stored") | (profile_run <= run_no)
+    sides = first_label({STOCK_INFO.name: is_ready, WAITING_PRICES.name: profile_run.isNull()}, _DUE_PRICES.name)
+    parts = staging.write_split(placed, sides, run=run_no)
 
-    sent_with_profile = staging.read(_READY_PRICES, parts).where("run_no = profile_run")
-    released = flag_matched(staging.read(_DUE_PRICES, parts), sent_with_profile, BAR_KEY, "is_resent").select(
-        *BAR_COLUMNS, "loaded_at", "is_resent", *named(run_no="profile_run", fetched_run="run_no")
-    )
-    log = staging.write_split(released, f"IF(is_resent, '{RESENT_PRICES.name}', '{RECOVERED_PRICES.name}')", run="run_no")
-    handed = [Part.of(STOCK_INFO.name, part.folder, part.partition) for part in log if part.table == RECOVERED_PRICES.name]
-    staging.publish([*(part for part in parts if part.table != _DUE_PRICES.name), *log, *handed], before)
+    due = staging.read(_DUE_PRICES, parts).withColumns({"run_no": profile_run, "fetched_run": run_no})
+    released = flag_matched(due, staging.read(_READY_PRICES, parts).where(run_no == profile_run), BAR_KEY, "is_resent")
+    fates = F.when(F.col("is_resent"), RESENT_PRICES.name).otherwise(RECOVERED_PRICES.name)
+    log = staging.write_split(released, fates, run=run_no)
+    recovered = (part for part in log if part.table == RECOVERED_PRICES.name)
+    restaged = [Part.of(STOCK_INFO.name, part.folder, part.partition) for part in recovered]
+    staging.publish([*(part for part in parts if part.table != _DUE_PRICES.name), *log, *restaged], before)
 
 
 def held_prices(staging: TableStore) -> DataFrame:
     """Every price that was held, under the run that fetched it, with its `released_run` and `status`."""
-    waiting = staging.read(WAITING_PRICES).select(
-        *BAR_COLUMNS, *named(run_no="run_no", released_run="int(NULL)", status="'waiting'")
-    )
-    recovered, resent = (
-        staging.read(table).select(*BAR_COLUMNS, *named(run_no="fetched_run", released_run="run_no", status=status))
-        for table, status in ((RECOVERED_PRICES, "'recovered'"), (RESENT_PRICES, "'resent'"))
-    )
-    return waiting.union(recovered).union(resent)
+    waiting = staging.read(WAITING_PRICES).select(*BAR_COLUMNS, "run_no", F.lit(None).cast("int"), F.lit("waiting"))
+    recovered = staging.read(RECOVERED_PRICES).select(*BAR_COLUMNS, "fetched_run", "run_no", F.lit("recovered"))
+    resent = staging.read(RESENT_PRICES).select(*BAR_COLUMNS, "fetched_run", "run_no", F.lit("resent"))
+    return waiting.union(recovered).union(resent).toDF(*BAR_COLUMNS, "run_no", "released_run", "status")
 
 
 def _known_symbols(companies: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per symbol, whether it `is_stored` and, if not, the `profile_run` that first stages it."""
-    sightings = companies.selectExpr("symbol", "int(NULL) AS run_no").union(profiles.select("symbol", "run_no"))
-    is_stored = "bool_or(run_no IS NULL)"
-    return sightings.groupBy("symbol").agg(*named(is_stored=is_stored, profile_run=f"IF({is_stored}, NULL, min(run_no))"))
+    sightings = profiles.select("symbol", "run_no").unionByName(companies.select("symbol"), allowMissingColumns=True)
+    is_stored = F.bool_or(F.isnull("run_no"))
+    profile_run = F.when(~is_stored, F.min("run_no"))
+    return sightings.groupBy("symbol").agg(is_stored.alias("is_stored"), profile_run.alias("profile_run"))

@@ -7,18 +7,16 @@ from functools import cached_property, partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import first_label
 from weeklymart.operators.records import parse_stage_files
-from weeklymart.schemas import COMPANY_INFO, STOCK_INFO, Table
+from weeklymart.schemas import COMPANY_INFO, STAGING_TABLES, STOCK_INFO, Table
 from weeklymart.session import concurrently
-from weeklymart.sources.objects import fetch_objects
-from weeklymart.sources.stage import list_stage_files, run_of_path
+from weeklymart.sources.stage import fetch_stage_files, list_stage_files, run_of_path
 from weeklymart.sources.store import Part, TableStore
 
-STAGING_TABLES = (STOCK_INFO, COMPANY_INFO)
-
 
 def loaded_records(feed: Feed) -> Table:
     """A feed's staging table, seen as the records that were loaded and the files that they came from."""
@@ -44,30 +42,31 @@ def copy_stage(spark: SparkSession, stage: str, staging: str, default_run: int =
 def copy_folder(spark: SparkSession, feed: Feed, folder: str, staging: str, default_run: int = 1) -> None:
     """Append the records of all files below a folder that were not loaded before. Known files are not opened."""
     store = TableStore(spark, staging)
-    known = store.read(loaded_files(feed)).selectExpr("file_path AS object_key")
-    files = fetch_objects(list_stage_files(spark, folder).join(known, "object_key", "anti"), folder)
-    records = parse_stage_files(files.withColumnRenamed("object_key", "file_path"), feed)
-    store.publish(write_records(store, records, feed, default_run))
+    known = store.read(loaded_files(feed)).select(F.col("file_path").alias("object_key"))
+    new = list_stage_files(spark, folder).join(known, "object_key", "anti")
+    store.publish(write_records(store, new, feed, folder, default_run))
 
 
-def write_records(store: TableStore, records: DataFrame, feed: Feed, default_run: int = 1) -> list[Part]:
-    """Write parsed stage files apart in one pass: staged rows, rejected records and the files' own entries.
+def write_records(
+    store: TableStore, listing: DataFrame, feed: Feed, folder: str, default_run: int = 1, require_keys: bool = False
+) -> list[Part]:
+    """Read the listed files of a stage folder once, and write apart: staged rows, rejected records and the files' names.
 
     A file belongs to the run whose `run_no=N` folder it lies in, else to `default_run`. Nothing is published.
     """
-    stamped = records.select(
-        "file_path",
-        "reason",
-        *feed.record_types,
-        *named(
-            run_no=f"coalesce({run_of_path('file_path')}, {default_run})",
-            loaded_at="convert_timezone('UTC', localtimestamp())",
-            is_file="record IS NULL",
-            record="IF(reason IS NULL, NULL, record)",
-        ),
+    stamps = {
+        "run_no": F.coalesce(run_of_path("file_path"), F.lit(default_run)),
+        "loaded_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
+    }
+    records = parse_stage_files(fetch_stage_files(listing, feed, folder).withColumns(stamps), feed, require_keys)
+    is_file, is_rejected = F.isnull("record"), F.isnotnull("reason")
+    side = first_label({loaded_files(feed).name: is_file, rejected_records(feed).name: is_rejected}, feed.staging.name)
+    sorted_out = (
+        records.where(~is_file | (F.col("offset") == 0))
+        .withColumns({"side": side, "record": F.when(is_rejected, F.col("record"))})
+        .drop("offset")
     )
-    sides = {loaded_files(feed).name: "is_file", rejected_records(feed).name: "reason IS NOT NULL"}
-    return store.write_split(stamped, first_label(sides, otherwise=feed.staging.name), run="run_no")
+    return store.write_split(sorted_out, F.col("side"), run=F.col("run_no"))
 
 
 @dataclass(frozen=True)
@@ -107,7 +106,8 @@ def staged_runs(store: TableStore, batch: str | None = None) -> list[StagedBatch
     """
     mixed = [part for part in store.parts(*STAGING_TABLES, batch=batch) if part.partition is None]
     if mixed:
-        writes = (partial(store.write_partitions, table, store.read(table, mixed), run="run_no") for table in STAGING_TABLES)
+        by_run = partial(store.write_partitions, run=F.col("run_no"))
+        writes = (partial(by_run, table, store.read(table, mixed)) for table in STAGING_TABLES)
         filed = [part for parts in concurrently(store.spark, *writes) for part in parts]
         store.publish(filed, mixed, batch and f"{batch}.filed")
     parts = store.parts(*STAGING_TABLES, batch=batch)

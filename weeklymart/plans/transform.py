@@ -10,9 +10,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import first_label
 from weeklymart.operators.documents import flatten_documents, is_document
 from weeklymart.operators.frames import union_all
 from weeklymart.schemas import Table
@@ -57,7 +58,7 @@ def transform(spark: SparkSession, raw: str, stage: str, require_both_kinds: boo
 
     def convert(feed: Feed, listing: Part) -> None:
         objects = fetch_objects(log.read(CLAIMED_OBJECTS, [listing]), raw)
-        convert_documents(objects.select("*", *named(run_no=str(run_no))), feed, stage, run_no)
+        convert_documents(objects.withColumn("run_no", F.lit(run_no)), feed, stage, run_no)
 
     feeds = {feed.kind: feed for feed in FEEDS}
     concurrently(spark, *(partial(convert, feeds[part.partition], part) for part in claim))
@@ -85,23 +86,20 @@ def convert_documents(objects: DataFrame, feed: Feed, stage: str, run_no: int =
 
 def write_converted(store: TableStore, flattened: DataFrame, feed: Feed) -> list[Part]:
     """Write flattened documents apart, as converted records and quarantined documents, without publishing them."""
-    table_name = f"IF(reason IS NULL, '{converted_records(feed).name}', '{QUARANTINED_DOCUMENTS.name}')"
+    table_name = F.when(F.isnull("reason"), converted_records(feed).name).otherwise(QUARANTINED_DOCUMENTS.name)
     return store.write_split(flattened, table_name)
 
 
 def account_for(objects: DataFrame, stage: str) -> DataFrame:
     """For each `kind` and `object_key`: its `outcome` so far (converted, quarantined or skipped) and `rows_written`."""
     log = transform_log(objects.sparkSession, stage)
-    converted = [
-        log.read(converted_records(feed))
-        .groupBy("object_key")
-        .agg(*named(kind=f"'{feed.kind}'", outcome="'converted'", rows_written="count(*)"))
-        for feed in FEEDS
-    ]
-    quarantined = log.read(QUARANTINED_DOCUMENTS).select(
-        "kind", "object_key", *named(outcome="'quarantined'", rows_written="0L")
+    key = ["kind", "object_key"]
+    records = union_all(
+        log.read(converted_records(feed)).select(F.lit(feed.kind).alias("kind"), "object_key") for feed in FEEDS
     )
-    outcomes = objects.select("kind", "object_key").join(union_all([*converted, quarantined]), ["kind", "object_key"], "left")
+    converted = records.groupBy(*key).agg(F.lit("converted").alias("outcome"), F.count("*").alias("rows_written"))
+    quarantined = log.read(QUARANTINED_DOCUMENTS).select(*key, F.lit("quarantined"), F.lit(0))
+    outcomes = objects.select(*key).join(converted.union(quarantined), key, "left")
     return outcomes.fillna({"outcome": "skipped", "rows_written": 0})
 
 
@@ -109,5 +107,5 @@ def _list_new_documents(log: TableStore, raw: str) -> list[Part]:
     """Write down the documents that no run has consumed, as one part per kind that has any."""
     listing = list_objects(log.spark, raw, [feed.raw_prefix for feed in FEEDS])
     kind = first_label({feed.kind: is_document(feed) for feed in FEEDS})
-    new = listing.where(f"{kind} IS NOT NULL").join(log.read(CONSUMED_OBJECTS), "object_key", "anti")
+    new = listing.where(kind.isNotNull()).join(log.read(CONSUMED_OBJECTS), "object_key", "anti")
     return log.write_partitions(CLAIMED_OBJECTS, new, kind=kind)

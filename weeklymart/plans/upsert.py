@@ -7,15 +7,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import listed, named
-from weeklymart.operators.frames import union_all
-from weeklymart.operators.joins import flag_matched, join_lookup, matched, unmatched
+from weeklymart.functions.conditions import any_null
+from weeklymart.operators.joins import flagged_keys, join_lookup, unmatched
 from weeklymart.operators.latest import newest_prices, newest_profiles
-from weeklymart.operators.star import keyed_prices, new_company_rows
+from weeklymart.operators.star import keyed_weeks, new_company_rows, with_date
 from weeklymart.plans.increment import merge_dates
+from weeklymart.plans.years import fact_parts_of, write_facts
 from weeklymart.schemas import (
     AUDITED_DIM_COMPANY,
     AUDITED_FACT,
+    BAR_KEY,
     DIM_COMPANY,
     DIM_DATE,
     FACT,
@@ -23,7 +24,7 @@ from weeklymart.schemas import (
     PROFILE_ATTRIBUTES,
 )
 from weeklymart.sources.scratch import materialize
-from weeklymart.sources.store import Part, TableStore
+from weeklymart.sources.store import TableStore
 
 UPSERTED_FACT = AUDITED_FACT.extended(outcome="string")
 UPSERTED_DIM_COMPANY = AUDITED_DIM_COMPANY.extended(outcome="string")
@@ -32,26 +33,27 @@ UPSERTED_DIM_COMPANY = AUDITED_DIM_COMPANY.extended(outcome="string")
 def upsert_prices(mart: TableStore, prices: DataFrame) -> DataFrame:
     """Make the newest staged bar of each known symbol and date the only fact of its id pairs.
 
-    Only the fact's folders that hold such a pair are rewritten, and they are swapped in one step. Returns the resulting
-    fact with each row's `outcome`: inserted, replaced or kept.
+    Only the years that such a bar falls in are rewritten, and they are swapped in one step. Returns the resulting fact
+    with each row's `outcome`: inserted, replaced or kept.
     """
     batch = f"upsert-{uuid4().hex}"
-    merge_dates(mart, prices.where("symbol IS NOT NULL AND week_date IS NOT NULL"), batch)
-    keyed = keyed_prices(newest_prices(prices), mart.read(DIM_COMPANY), mart.read(DIM_DATE))
-    changes = materialize(keyed.select(*AUDITED_FACT.columns), "price-changes")
+    merge_dates(mart, prices.where(~any_null(*BAR_KEY)), batch)
+    dates = mart.read(DIM_DATE)
+    keyed = keyed_weeks(newest_prices(prices), mart.read(DIM_COMPANY), dates)
+    changes = materialize(keyed.select(*AUDITED_FACT.columns, "week_date"), "price-changes")
 
-    stored = mart.parts(FACT)
-    touched = _parts_holding(mart, stored, changes)
+    touched = fact_parts_of(mart, changes)
+    untouched = mart.read(AUDITED_FACT, [part for part in mart.parts(FACT) if part not in touched])
     old = mart.read(AUDITED_FACT, touched)
-    kept = unmatched(old, changes, FACT_KEY).withColumn("outcome", F.lit("kept"))
-    changed = flag_matched(changes, old, FACT_KEY, "was_stored").select(
-        *AUDITED_FACT.columns, *named(outcome="IF(was_stored, 'replaced', 'inserted')")
+    kept = unmatched(with_date(old, dates, ["week_date"], "left"), changes, FACT_KEY)
+    changed = (
+        changes.join(flagged_keys(old, FACT_KEY, "was_stored"), FACT_KEY, "left")
+        .withColumn("outcome", F.when(F.col("was_stored"), "replaced").otherwise("inserted"))
+        .drop("was_stored")
     )
-    rewritten = mart.write(UPSERTED_FACT, kept.unionByName(changed))
-    mart.publish([rewritten], touched, f"{batch}.facts")
-
-    untouched = mart.read(AUDITED_FACT, [part for part in stored if part not in touched])
-    return mart.read(UPSERTED_FACT, [rewritten]).unionByName(untouched.withColumn("outcome", F.lit("kept")))
+    rewritten = write_facts(mart, changed.unionByName(kept.withColumn("outcome", F.lit("kept"))), UPSERTED_FACT)
+    mart.publish(rewritten, touched, f"{batch}.facts")
+    return mart.read(UPSERTED_FACT, rewritten).unionByName(untouched.withColumn("outcome", F.lit("kept")))
 
 
 def upsert_profiles(mart: TableStore, profiles: DataFrame) -> DataFrame:
@@ -60,24 +62,17 @@ def upsert_profiles(mart: TableStore, profiles: DataFrame) -> DataFrame:
     Returns the resulting dimension with each row's `outcome`: inserted, updated or kept.
     """
     stored = mart.read(AUDITED_DIM_COMPANY)
-    newest = newest_profiles(profiles)
-    attributes = f"struct({listed(PROFILE_ATTRIBUTES)})"
-    offers = newest.select("symbol", *named(offered=attributes, offered_run="run_no"))
-    differs = f"offered IS NOT NULL AND NOT (offered <=> {attributes})"
-    refreshed = join_lookup(stored, offers, ["symbol"], "left").select(
-        "company_id",
-        "symbol",
-        *named(**{column: f"IF(offered IS NULL, {column}, offered.{column})" for column in PROFILE_ATTRIBUTES}),
-        *named(run_no=f"IF({differs}, offered_run, run_no)", outcome=f"IF({differs}, 'updated', 'kept')"),
+    newest = materialize(newest_profiles(profiles), "newest-profiles")
+    attributes, offered = F.struct(*PROFILE_ATTRIBUTES), F.col("offered")
+    offers = newest.select("symbol", attributes.alias("offered"), F.col("run_no").alias("offered_run"))
+    differs = offered.isNotNull() & ~offered.eqNullSafe(attributes)
+    refreshed = join_lookup(stored, offers, ["symbol"], "left").withColumns(
+        {
+            "current": F.coalesce(offered, attributes),
+            "run_no": F.when(differs, F.col("offered_run")).otherwise(F.col("run_no")),
+            "outcome": F.when(differs, "updated").otherwise("kept"),
+        }
     )
     inserted = new_company_rows(newest, stored).withColumn("outcome", F.lit("inserted"))
-    return mart.replace(UPSERTED_DIM_COMPANY, refreshed.unionByName(inserted))
-
-
-def _parts_holding(mart: TableStore, parts: list[Part], changes: DataFrame) -> list[Part]:
-    """The fact's parts with one of the changed id pairs. A lone part is taken unseen, which saves a pass."""
-    if len(parts) < 2:
-        return parts
-    keys = union_all(mart.read(FACT, [part]).select(*FACT_KEY, *named(token=f"'{part.token}'")) for part in parts)
-    tokens = {row.token for row in matched(keys, changes, FACT_KEY).select("token").distinct().collect()}
-    return [part for part in parts if part.token in tokens]
+    dimension = refreshed.select("company_id", "symbol", "current.*", "run_no", "outcome").unionByName(inserted)
+    return mart.replace(UPSERTED_DIM_COMPANY, dimension)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.operators.star import with_company, with_date
-from weeklymart.schemas import AUDITED_DIM_COMPANY, DIM_DATE, FACT_KEY, Table
+from weeklymart.schemas import AUDITED_DIM_COMPANY, DIM_COMPANY, DIM_DATE, FACT, FACT_KEY, Table
 from weeklymart.sources.store import TableStore
 
 
@@ -22,7 +22,20 @@ def describe_facts(
     companies = mart.read(AUDITED_DIM_COMPANY).withColumnRenamed("run_no", "company_run")
     dated = with_date(facts, mart.read(DIM_DATE), date_columns, "left")
     own = [column for column in facts.columns if column not in FACT_KEY]
-    return with_company(dated, companies, company_columns, "left").select(*FACT_KEY, *company_columns, *date_columns, *own)
+    described = with_company(dated, companies, company_columns, "left")
+    return described.select(*FACT_KEY, *company_columns, *date_columns, *own)
+
+
+def totals_by_symbol(mart: TableStore) -> DataFrame:
+    """For each symbol of the company dimension: its rows there, its facts, their distinct date ids and last date."""
+    symbols = mart.read(DIM_COMPANY).where(F.isnotnull("symbol")).groupBy("symbol")
+    totals = describe_facts(mart, mart.read(FACT), ["symbol"]).groupBy("symbol").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("date_id").alias("date_ids"),
+        F.max("week_date").alias("last_week"),
+    )
+    counted = symbols.agg(F.count("*").alias("company_rows")).join(totals, "symbol", "left")
+    return counted.fillna(0, ["fact_rows", "date_ids"])
 
 
 def rows_added(mart: TableStore, table: Table, *batches: str) -> DataFrame:

@@ -2,43 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, METRIC_KEYS, PRICES, Feed
-from weeklymart.functions.expressions import first_label, listed, named
+from weeklymart.functions.conditions import first_label
 from weeklymart.functions.json_text import distinct_members, json_object
-from weeklymart.operators.documents import ENTRY_TEXTS, ENTRY_VALUES, is_document, parse_documents
+from weeklymart.operators.documents import entry_texts, entry_values, is_document, parse_documents
 from weeklymart.operators.frames import evaluate_once
 from weeklymart.sources.scratch import materialize
 
+_FIELD_NAMES = {"week_date": "date", **METRIC_KEYS}
+
 
 def unusable_documents(objects: DataFrame, feed: Feed) -> DataFrame:
     """The feed's documents that cannot be converted, each with the first reason and its whole text."""
-    unusable = parse_documents(objects, feed).where("reason IS NOT NULL")
-    return unusable.select(*named(kind=f"'{feed.kind}'"), "object_key", "run_no", "reason", "body")
+    unusable = parse_documents(objects, feed).where(F.isnotnull("reason"))
+    return unusable.select(F.lit(feed.kind).alias("kind"), "object_key", "run_no", "reason", "body")
 
 
 def cast_failures(price_objects: DataFrame) -> DataFrame:
-    """Per run and field of the weekly entries: how many values are missing or unreadable, and the commonest bad text."""
-    field_names = {"week_date": "date", **METRIC_KEYS}
-    readings = listed(
-        f"'{name}', {ENTRY_TEXTS[column]} IS NULL, IF({ENTRY_VALUES[column]} IS NULL, {ENTRY_TEXTS[column]}, NULL)"
-        for column, name in field_names.items()
+    """Per run and field of the weekly entries: the missing and the unreadable values, and the commonest bad text."""
+    texts = entry_texts(F.col("entry"))
+    readings = (
+        F.struct(
+            F.lit(_FIELD_NAMES[column]).alias("field_name"),
+            texts[column].isNull().alias("is_missing"),
+            F.when(value.isNull(), texts[column]).alias("bad_text"),
+        )
+        for column, value in entry_values(texts).items()
     )
     tallies = (
         parse_documents(price_objects, PRICES)
-        .selectExpr("run_no", "explode(IF(reason IS NULL, entries, NULL)) AS entry")
-        .selectExpr("run_no", f"stack({len(field_names)}, {readings}) AS (field_name, is_missing, bad_text)")
+        .select("run_no", F.explode(F.when(F.isnull("reason"), F.col("entries"))).alias("entry"))
+        .select("run_no", F.inline(F.array(*readings)))
         .groupBy("run_no", "field_name", "is_missing", "bad_text")
-        .agg(*named(tally="count(*)"))
+        .count()
     )
+    tally, is_unreadable = F.col("count"), F.isnotnull("bad_text")
     return tallies.groupBy("run_no", "field_name").agg(
-        *named(
-            entries="sum(tally)",
-            missing="sum(IF(is_missing, tally, 0))",
-            unreadable="sum(IF(bad_text IS NULL, 0, tally))",
-            commonest_bad_text="(min(struct(-tally, bad_text)) FILTER (WHERE bad_text IS NOT NULL)).bad_text",
-        )
+        F.sum(tally).alias("entries"),
+        F.sum(F.when(F.col("is_missing"), tally).otherwise(0)).alias("missing"),
+        F.sum(F.when(is_unreadable, tally).otherwise(0)).alias("unreadable"),
+        F.min_by("bad_text", F.when(is_unreadable, F.struct(-tally, "bad_text"))).alias("commonest_bad_text"),
     )
 
 
@@ -46,25 +52,27 @@ def field_drift(company_objects: DataFrame) -> DataFrame:
     """Per run and top-level key of any run: how many documents have it, and whether the run added or dropped it."""
     parsed = evaluate_once(company_objects.where(is_document(COMPANIES)), "members", json_object("body"))
     # The null member put in front of each document makes the same pass count the documents.
-    members = f"explode(array_prepend({distinct_members('members')}, NULL)) AS member"
-    tallies = (
-        parsed.where("members IS NOT NULL")
-        .selectExpr("run_no", members)
-        .groupBy("run_no", *named(field_name="member.key"))
-        .agg(*named(present="count(*)", null_values="count_if(member.value IS NULL)"))
+    members = F.array_prepend(distinct_members(F.col("members")), F.lit(None))
+    tallies = materialize(
+        parsed.where(F.isnotnull("members"))
+        .select("run_no", F.inline(members).alias("field_name", "value"))
+        .groupBy("run_no", "field_name")
+        .agg(F.count("*").alias("present"), F.count_if(F.isnull("value")).alias("null_values")),
+        "field-tallies",
     )
-    tallies = materialize(tallies, "field-tallies")
 
     # Both collections hold one element per run.
-    runs = tallies.where("field_name IS NULL").selectExpr("collect_list(struct(run_no, present AS documents))").scalar()
-    by_run = "map_from_entries(collect_list(struct(run_no, struct(present, null_values))))"
-    fields = tallies.where("field_name IS NOT NULL").groupBy("field_name").agg(*named(by_run=by_run))
-    counts = {name: f"coalesce(by_run[run_no].{name}, 0)" for name in ("present", "null_values")}
-    before = "lag(present) OVER (PARTITION BY field_name ORDER BY run_no)"
-    drift = first_label({"added": f"{before} = 0 AND present > 0", "dropped": f"{before} > 0 AND present = 0"})
+    runs = tallies.where(F.isnull("field_name")).select(F.collect_list(F.struct("run_no", "present"))).scalar()
+    by_run = F.map_from_entries(F.collect_list(F.struct("run_no", F.struct("present", "null_values"))))
+    fields = tallies.where(F.isnotnull("field_name")).groupBy("field_name").agg(by_run.alias("by_run"))
+
+    in_run = F.try_element_at("by_run", "run_no")
+    counts = (F.coalesce(in_run[name], F.lit(0)).alias(name) for name in ("present", "null_values"))
+    is_present = F.col("present") > 0
+    was_present = F.lag(is_present).over(Window.partitionBy("field_name").orderBy("run_no"))
     return (
         fields.withColumn("runs", runs)
-        .selectExpr("field_name", "by_run", "inline(runs)")
-        .select("run_no", "field_name", "documents", *named(**counts))
-        .select("*", *named(drift=drift))
+        .select("field_name", "by_run", F.inline("runs").alias("run_no", "documents"))
+        .select("run_no", "field_name", "documents", *counts)
+        .withColumn("drift", first_label({"added": is_present & ~was_present, "dropped": was_present & ~is_present}))
     )

@@ -2,108 +2,121 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import any_of, first_label, named
+from weeklymart.functions.conditions import any_null, first_label
 from weeklymart.operators.bars import bar_of, quoted_weeks
 from weeklymart.operators.frames import union_all
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.series import COMPANY_WEEK, dated_facts, previous
-from weeklymart.operators.star import with_company, with_date
+from weeklymart.operators.star import with_date
 from weeklymart.schemas import FACT_KEY
 
 
 def integrity_counts(facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """Eleven named counts: rows per table, null and repeated keys, facts without dimension rows, unused companies."""
-    pairs = facts.groupBy(*FACT_KEY).agg(*named(tally="count(*)"))
-    dated = with_date(pairs, dates.select("date_id", *named(has_date="true")), ["has_date"], "left")
-    per_company = dated.groupBy("company_id").agg(
-        *named(tally="sum(tally)", repeated="count_if(tally > 1)", undated="sum(IF(has_date, 0, tally))")
+    dated = with_date(facts, dates.withColumn("has_date", F.lit(True)), ["has_date"], "left")
+    per_company = (
+        dated.groupBy(*FACT_KEY)
+        .agg(F.count("*").alias("facts"), F.count_if(F.isnull("has_date")).alias("undated"))
+        .groupBy("company_id")
+        .agg(
+            F.sum("facts").alias("facts"),
+            F.count_if(F.col("facts") > 1).alias("repeated"),
+            F.sum("undated").alias("undated"),
+        )
     )
-    links = per_company.join(companies.select("company_id", *named(has_company="true")), "company_id", "full")
     link_counts = _as_checks(
-        links,
-        fact_rows="tally",
-        repeated_fact_keys="repeated",
-        facts_without_company="IF(has_company, 0, tally)",
-        facts_without_date="undated",
-        companies_without_facts="IF(tally IS NULL, 1, 0)",
+        per_company.join(companies.select("company_id", F.lit(True).alias("has_company")), "company_id", "full"),
+        fact_rows=F.sum("facts"),
+        repeated_fact_keys=F.sum("repeated"),
+        facts_without_company=F.sum(F.when(F.isnull("has_company"), F.col("facts"))),
+        facts_without_date=F.sum("undated"),
+        companies_without_facts=F.count_if(F.isnull("facts")),
     )
-    date_counts = _key_checks(dates, "week_date", rows="date_rows", nulls="null_dates", repeats="repeated_dates")
-    company_counts = _key_checks(companies, "symbol", rows="company_rows", nulls="null_symbols", repeats="repeated_symbols")
+    date_counts = _key_checks(dates, "week_date", "date_rows", "null_dates", "repeated_dates")
+    company_counts = _key_checks(companies, "symbol", "company_rows", "null_symbols", "repeated_symbols")
     return union_all([date_counts, company_counts, link_counts])
 
 
 def year_coverage(facts: DataFrame, dates: DataFrame, year: int) -> DataFrame:
     """The date rows of one year, each with its number of facts and of companies."""
-    chosen = dates.where(f"cal_year = {year:d}")
-    counts = named(fact_rows="count(*)", companies="count(DISTINCT company_id)")
-    per_date = with_date(facts, chosen, []).groupBy("date_id").agg(*counts)
-    return chosen.join(per_date, "date_id", "left").fillna(0, ["fact_rows", "companies"])
+    chosen = dates.where(F.col("cal_year") == year)
+    counts = (
+        with_date(facts, chosen, [])
+        .groupBy("date_id")
+        .agg(F.count("*").alias("fact_rows"), F.count_distinct("company_id").alias("companies"))
+    )
+    return chosen.join(counts, "date_id", "left").fillna(0, ["fact_rows", "companies"])
 
 
 def freshness(
     universe: DataFrame, facts: DataFrame, companies: DataFrame, dates: DataFrame, stale_days: int = 7
 ) -> DataFrame:
     """For each watched symbol, its last stored week and how far that lies behind the newest week of the mart."""
-    last_weeks = dated_facts(facts, dates).groupBy("company_id").agg(*named(last_week="max(week_date)"))
+    last_weeks = dated_facts(facts, dates).groupBy("company_id").agg(F.max("week_date").alias("last_week"))
     stored = (
         companies.join(last_weeks, "company_id", "left")
         .groupBy("symbol")
-        .agg(*named(last_week="max(last_week)", has_company="true"))
-    )
-    watched = universe.groupBy("symbol").agg(*named(lists="count(DISTINCT list_id)"))
-    behind = "bigint(datediff(CAST(newest_week AS date), CAST(last_week AS date)))"
-    status = first_label(
-        {"no_company": "has_company IS NULL", "no_prices": "last_week IS NULL", "stale": f"{behind} >= {stale_days:d}"},
-        otherwise="current",
+        .agg(F.max("last_week").alias("last_week"), F.lit(True).alias("has_company"))
     )
+    watched = universe.groupBy("symbol").agg(F.count_distinct("list_id").alias("lists"))
+    newest_week = last_weeks.select(F.max("last_week")).scalar()
+    rules = {
+        "no_company": F.isnull("has_company"),
+        "no_prices": F.isnull("last_week"),
+        "stale": F.col("days_behind") >= stale_days,
+    }
     return (
         watched.join(stored, "symbol", "left")
-        .withColumn("newest_week", last_weeks.selectExpr("max(last_week)").scalar())
-        .select("symbol", "lists", "last_week", *named(days_behind=behind, status=status))
+        .withColumn("days_behind", F.datediff(F.to_date(newest_week), F.to_date("last_week")).cast("bigint"))
+        .select("symbol", "lists", "last_week", "days_behind", first_label(rules, "current").alias("status"))
     )
 
 
 def gaps(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """The stretches of weeks without facts between two covered weeks of a company, named by their Mondays."""
     covered = dated_facts(facts, dates).select(*COMPANY_WEEK).distinct()
-    stretch = named(
-        gap_start="date_add(week_before, 7)",
-        gap_end="date_sub(week_start, 7)",
-        weeks_missing="datediff(week_start, week_before) DIV 7 - 1",
+    stretches = covered.withColumn("week_before", previous("week_start")).select(
+        "company_id",
+        F.date_add("week_before", 7).alias("gap_start"),
+        F.date_sub("week_start", 7).alias("gap_end"),
+        (F.datediff("week_start", "week_before") / 7 - 1).cast("bigint").alias("weeks_missing"),
     )
-    steps = covered.select("*", *named(week_before=previous("week_start")))
-    return steps.select("company_id", *stretch).where("weeks_missing > 0")
+    return stretches.where(F.col("weeks_missing") > 0)
 
 
 def reconcile(quotes: DataFrame, facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """Each fact's close and volume beside those of the daily quotes from its week's Monday through its date."""
-    stored = with_company(dated_facts(facts, dates), companies, ["symbol"])
-    paired = join_lookup(stored, quoted_weeks(quotes), ["symbol", "week_start"])
-    bar = bar_of("so_far")
-    daily = named(quote_days=bar["quote_days"], daily_close=bar["close_price"], daily_volume=bar["stock_volume"])
-    compared = ("close_price", "daily_close", "stock_volume", "daily_volume")
-    status = first_label(
-        {
-            "incomplete": any_of(f"{value} IS NULL" for value in compared),
-            "match": "close_price = daily_close AND stock_volume = daily_volume",
-        },
-        otherwise="mismatch",
-    )
+    quoted = join_lookup(companies.select("symbol", "company_id"), quoted_weeks(quotes), ["symbol"])
+    daily = bar_of(F.col("days"))
+    agrees = (F.col("close_price") == F.col("daily_close")) & (F.col("stock_volume") == F.col("daily_volume"))
+    rules = {"incomplete": any_null("close_price", "daily_close", "stock_volume", "daily_volume"), "match": agrees}
     return (
-        paired.select("*", *named(so_far="filter(days, day -> day.trade_date <= CAST(week_date AS date))"))
-        .select("company_id", "symbol", "week_date", "close_price", "stock_volume", *daily)
-        .where("quote_days > 0")
-        .select("*", *named(status=status))
+        join_lookup(dated_facts(facts, dates), quoted, COMPANY_WEEK)
+        .withColumn("days", F.filter("days", lambda day: day.trade_date <= F.to_date("week_date")))
+        .where(F.size("days") > 0)
+        .select(
+            *("company_id", "symbol", "week_date", "close_price", "stock_volume"),
+            daily["quote_days"].alias("quote_days"),
+            daily["close_price"].alias("daily_close"),
+            daily["stock_volume"].alias("daily_volume"),
+        )
+        .withColumn("status", first_label(rules, otherwise="mismatch"))
     )
 
 
 def _key_checks(dimension: DataFrame, key: str, rows: str, nulls: str, repeats: str) -> DataFrame:
-    sums = {rows: "tally", nulls: f"IF({key} IS NULL, tally, 0)", repeats: f"IF({key} IS NOT NULL AND tally > 1, 1, 0)"}
-    return _as_checks(dimension.groupBy(key).agg(*named(tally="count(*)")), **sums)
-
-
-def _as_checks(rows: DataFrame, **sums: str) -> DataFrame:
-    totals = rows.agg(*named(**{name: f"coalesce(sum({value}), 0)" for name, value in sums.items()}))
-    return totals.unpivot([], list(sums), "check_name", "check_count")
+    tally = F.col("count")
+    counts = {
+        rows: F.sum(tally),
+        nulls: F.sum(F.when(F.isnull(key), tally)),
+        repeats: F.count_if(F.isnotnull(key) & (tally > 1)),
+    }
+    return _as_checks(dimension.groupBy(key).count(), **counts)
+
+
+def _as_checks(rows: DataFrame, **counts: Column) -> DataFrame:
+    totals = rows.agg(*(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()))
+    return totals.unpivot([], list(counts), "check_name", "check_count")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, FEEDS, PRICES
 from weeklymart.operators.frames import union_all
@@ -14,6 +15,7 @@ from weeklymart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
     FACT,
+    MART_TABLES,
     QUARANTINED_PRICES,
     QUARANTINED_PROFILES,
     STOCK_INFO,
@@ -54,8 +56,8 @@ def null_key_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split both staging tables into rows fit to merge and rows with a null key; the latter, with the reason."""
     staged = working_copy(spark, data_dir, STOCK_INFO, COMPANY_INFO)
     screening.screen_null_keys(staged)
-    prices = staged.read(QUARANTINED_PRICES).selectExpr("*", f"'{PRICES.kind}' AS kind")
-    profiles = staged.read(QUARANTINED_PROFILES).selectExpr("*", f"'{COMPANIES.kind}' AS kind")
+    prices = staged.read(QUARANTINED_PRICES).withColumn("kind", F.lit(PRICES.kind))
+    profiles = staged.read(QUARANTINED_PROFILES).withColumn("kind", F.lit(COMPANIES.kind))
     return prices.unionByName(profiles, allowMissingColumns=True).select(
         "kind", "reason", "symbol", "week_date", "close_price", "company_name", "run_no", "loaded_at"
     )
@@ -80,12 +82,12 @@ def orphan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the incremental load: per run, the staged prices that would be dropped, ignored or inserted."""
-    return staging.preview_merge(*read_tables(spark, data_dir, STOCK_INFO, COMPANY_INFO, FACT, DIM_COMPANY, DIM_DATE))
+    return staging.preview_merge(*read_tables(spark, data_dir, STOCK_INFO, COMPANY_INFO, *MART_TABLES))
 
 
 def restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars that the provider has restated since, and that an insert-only merge leaves stale."""
-    return staging.restatements(*read_tables(spark, data_dir, STOCK_INFO, FACT, DIM_COMPANY, DIM_DATE))
+    return staging.restatements(*read_tables(spark, data_dir, STOCK_INFO, *MART_TABLES))
 
 
 def ignored_company_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, null and repeated keys, and broken links of the stored mart."""
-    return mart.integrity_counts(*read_tables(spark, data_dir, FACT, DIM_COMPANY, DIM_DATE))
+    return mart.integrity_counts(*read_tables(spark, data_dir, *MART_TABLES))
 
 
 def dates_of_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -115,7 +117,7 @@ def dates_of_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
 
 def universe_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every watched symbol, whether the mart is up to date or what is missing."""
-    return mart.freshness(*read_tables(spark, data_dir, SYMBOL_UNIVERSE, FACT, DIM_COMPANY, DIM_DATE))
+    return mart.freshness(*read_tables(spark, data_dir, SYMBOL_UNIVERSE, *MART_TABLES))
 
 
 def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +127,4 @@ def missing_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_weekly_with_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weekly closes and volumes checked against the daily feed."""
-    return mart.reconcile(*read_tables(spark, data_dir, DAILY_QUOTES, FACT, DIM_COMPANY, DIM_DATE))
+    return mart.reconcile(*read_tables(spark, data_dir, DAILY_QUOTES, *MART_TABLES))

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import first_label
 from weeklymart.functions.numbers import broken_bar_rule
 from weeklymart.schemas import COMPANY_INFO, QUARANTINED_PRICES, QUARANTINED_PROFILES, STOCK_INFO, Table
 from weeklymart.session import concurrently
 from weeklymart.sources.store import Part, TableStore
 
-NULL_PRICE_KEY = first_label(
-    {
-        "null_both": "symbol IS NULL AND week_date IS NULL",
-        "null_symbol": "symbol IS NULL",
-        "null_date": "week_date IS NULL",
-    }
-)
-NULL_PROFILE_KEY = first_label({"null_symbol": "symbol IS NULL"})
+
+def null_price_key() -> Column:
+    """Which part of a price's natural key is null, or null if neither is."""
+    no_symbol, no_date = F.isnull("symbol"), F.isnull("week_date")
+    return first_label({"null_both": no_symbol & no_date, "null_symbol": no_symbol, "null_date": no_date})
+
+
+def null_profile_key() -> Column:
+    """The same for a profile, whose natural key is its symbol."""
+    return F.when(F.isnull("symbol"), "null_symbol")
 
 
 def screen_null_keys(staging: TableStore) -> None:
     """Move rows with a null natural key from both staging tables to quarantine; they would never match in a merge."""
     concurrently(
         staging.spark,
-        lambda: _screen(staging, STOCK_INFO, QUARANTINED_PRICES, NULL_PRICE_KEY),
-        lambda: _screen(staging, COMPANY_INFO, QUARANTINED_PROFILES, NULL_PROFILE_KEY),
+        lambda: _screen(staging, STOCK_INFO, QUARANTINED_PRICES, null_price_key()),
+        lambda: _screen(staging, COMPANY_INFO, QUARANTINED_PROFILES, null_profile_key()),
     )
 
 
@@ -34,12 +37,12 @@ def screen_invalid_bars(staging: TableStore) -> None:
     _screen(staging, STOCK_INFO, QUARANTINED_PRICES, broken_bar_rule())
 
 
-def write_screened(store: TableStore, rows: DataFrame, fit: Table, quarantine: Table, reason: str) -> list[Part]:
+def write_screened(store: TableStore, rows: DataFrame, fit: Table, quarantine: Table, reason: Column) -> list[Part]:
     """In one pass, write the rows that have a `reason` for the quarantine and the others as fit, filed by run."""
-    table_name = f"IF(reason IS NULL, '{fit.name}', '{quarantine.name}')"
-    return store.write_split(rows.select("*", *named(reason=reason)), table_name, run="run_no")
+    table_name = F.when(F.isnull("reason"), fit.name).otherwise(quarantine.name)
+    return store.write_split(rows.withColumn("reason", reason), table_name, run=F.col("run_no"))
 
 
-def _screen(staging: TableStore, table: Table, quarantine: Table, reason: str) -> None:
+def _screen(staging: TableStore, table: Table, quarantine: Table, reason: Column) -> None:
     staged = staging.parts(table)
     staging.publish(write_screened(staging, staging.read(table, staged), table, quarantine, reason), staged)

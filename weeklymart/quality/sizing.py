@@ -3,44 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
+from weeklymart.functions.conditions import any_null
+from weeklymart.schemas import BAR_KEY
 
 # 2^14 registers give a standard error of about 0.8%.
 REGISTER_BITS = 14
 # With this many counters, a frequent-items sketch is off by less than 0.05% of the rows.
 TRACKED_SYMBOLS = 6_000
 
+_COUNTED = {"symbols": ["symbol"], "weekly_keys": BAR_KEY}
+
 
 def staging_cardinality(prices: DataFrame) -> DataFrame:
     """Rows and estimated distinct symbols and weekly keys per run, and for all runs together under a null `run_no`."""
     # Hashing first makes one value of a pair, and lets the empty symbol count, which the sketch would skip.
-    sketches = (
-        prices.where("symbol IS NOT NULL AND week_date IS NOT NULL")
-        .groupBy("run_no")
-        .agg(
-            *named(
-                row_count="count(*)",
-                symbols=f"hll_sketch_agg(xxhash64(symbol), {REGISTER_BITS})",
-                weekly_keys=f"hll_sketch_agg(xxhash64(symbol, week_date), {REGISTER_BITS})",
-            )
-        )
-    )
-    overall = sketches.selectExpr(
-        "int(NULL)", "coalesce(sum(row_count), 0)", "hll_union_agg(symbols)", "hll_union_agg(weekly_keys)"
-    )
-    estimates = {name: f"hll_sketch_estimate({name})" for name in ("symbols", "weekly_keys")}
-    return sketches.union(overall).select("run_no", "row_count", *named(**estimates))
+    sketches = (F.hll_sketch_agg(F.xxhash64(*key), REGISTER_BITS).alias(name) for name, key in _COUNTED.items())
+    per_run = prices.where(~any_null(*BAR_KEY)).groupBy("run_no").agg(F.count("*").alias("row_count"), *sketches)
+    overall = per_run.select(F.lit(None), F.coalesce(F.sum("row_count"), F.lit(0)), *map(F.hll_union_agg, _COUNTED))
+    return per_run.union(overall).withColumns({name: F.hll_sketch_estimate(name) for name in _COUNTED})
 
 
 def heavy_symbols(prices: DataFrame, share: float = 0.01) -> DataFrame:
     """Per run, every symbol that holds `share` of its rows and none that holds less than half of that."""
     cut = 0.75 * share
+    # No more symbols than this can reach the cut.
     candidates = min(int(1 / cut) + 1, TRACKED_SYMBOLS)
+    top = F.call_function("approx_top_k", F.col("symbol"), F.lit(candidates), F.lit(TRACKED_SYMBOLS))
     return (
-        prices.where("symbol IS NOT NULL")
+        prices.where(F.isnotnull("symbol"))
         .groupBy("run_no")
-        .agg(*named(run_rows="count(*)", top=f"approx_top_k(symbol, {candidates}, {TRACKED_SYMBOLS})"))
-        .selectExpr("run_no", "inline(top) AS (symbol, estimated_rows)", "run_rows")
-        .where(f"estimated_rows >= {cut}D * run_rows")
+        .agg(F.count("*").alias("run_rows"), top.alias("top"))
+        .select("run_no", F.inline("top").alias("symbol", "estimated_rows"), "run_rows")
+        .where(F.col("estimated_rows") >= cut * F.col("run_rows"))
     )

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import first_label
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.sources.scratch import materialize
@@ -13,29 +14,29 @@ from weeklymart.sources.scratch import materialize
 
 def count_records(files: DataFrame, feed: Feed) -> DataFrame:
     """Per stage file: the records seen and accepted, and a digest that stands in for its body from here on."""
-    identified = files.select("*", *named(kind=f"'{feed.kind}'", digest="unhex(sha2(body, 256))"))
-    counts = named(records_seen="count(record)", records_loaded="count_if(record IS NOT NULL AND reason IS NULL)")
-    return parse_stage_files(identified, feed).groupBy("kind", "file_path", "run_no", "landed_at", "digest").agg(*counts)
+    identified = files.withColumns({"kind": F.lit(feed.kind), "digest": F.unhex(F.sha2("body", 256))})
+    is_accepted = F.isnotnull("record") & F.isnull("reason")
+    return (
+        parse_stage_files(identified, feed)
+        .groupBy("kind", "file_path", "run_no", "landed_at", "digest")
+        .agg(F.count("record").alias("records_seen"), F.count_if(is_accepted).alias("records_loaded"))
+    )
 
 
 def load_history(counted_files: DataFrame) -> DataFrame:
     """Each counted file with its load `status` and, if an earlier file of its kind has the same body, `replay_of`."""
     files = materialize(counted_files, "stage-files")
-    originals = (
-        files.where("records_seen > 0")
-        .groupBy("kind", "digest")
-        .agg(*named(original="min(struct(landed_at, file_path)).file_path"))
-    )
-    status = first_label(
-        {"empty": "records_seen = 0", "loaded": "records_loaded = records_seen", "failed": "records_loaded = 0"},
-        otherwise="partly_loaded",
+    seen, loaded = F.col("records_seen"), F.col("records_loaded")
+    first_landed = F.min_by("file_path", F.struct("landed_at", "file_path"))
+    originals = files.where(seen > 0).groupBy("kind", "digest").agg(first_landed.alias("original"))
+    status = first_label({"empty": seen == 0, "loaded": loaded == seen, "failed": loaded == 0}, "partly_loaded")
+    replay_of = F.nullif("original", "file_path")
+    return join_lookup(files, originals, ["kind", "digest"], "left").select(
+        "kind", "file_path", "run_no", seen, loaded, status.alias("status"), replay_of.alias("replay_of")
     )
-    verdict = named(status=status, replay_of="nullif(original, file_path)")
-    joined = join_lookup(files, originals, ["kind", "digest"], "left")
-    return joined.select("kind", "file_path", "run_no", "records_seen", "records_loaded", *verdict)
 
 
 def rejections(files: DataFrame, feed: Feed) -> DataFrame:
     """The records that a load would reject, each with its file, the reason and its whole text."""
-    rejected = parse_stage_files(files, feed).where("record IS NOT NULL AND reason IS NOT NULL")
-    return rejected.select(*named(kind=f"'{feed.kind}'"), "file_path", "run_no", "reason", "record")
+    rejected = parse_stage_files(files, feed).where(F.isnotnull("record") & F.isnotnull("reason"))
+    return rejected.select(F.lit(feed.kind).alias("kind"), "file_path", "run_no", "reason", "record")

@@ -5,88 +5,111 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import first_label, listed, named
-from weeklymart.operators.joins import flag_matched, join_lookup, unmatched
+from weeklymart.functions.conditions import any_null, first_label
+from weeklymart.operators.joins import flagged_keys, join_lookup, unmatched
 from weeklymart.operators.latest import newest_prices, newest_profiles
-from weeklymart.operators.star import with_company, with_date
+from weeklymart.operators.star import keyed_weeks, with_company, with_date
 from weeklymart.schemas import BAR_KEY, FACT_KEY, MEASURES, PROFILE_ATTRIBUTES
 
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:
     """The symbol-and-date keys staged more than once; more than one of `versions` means that the rows conflict."""
-    keyed = prices.where("symbol IS NOT NULL AND week_date IS NOT NULL")
     by_run, by_version = [*BAR_KEY, "run_no"], [*BAR_KEY, *MEASURES]
-    tallies = keyed.groupingSets([by_run, by_version], *by_run, *MEASURES).agg(
-        *named(tally="count(*)", is_run="grouping(run_no) = 0")
-    )
-    totals = named(
-        row_count="sum(IF(is_run, tally, 0))",
-        versions="count_if(NOT is_run)",
-        runs="count_if(is_run)",
-        most_in_one_run="max(IF(is_run, tally, 0))",
+    rows_in_run = F.when(F.grouping("run_no") == 0, F.count("*"))
+    return (
+        prices.where(~any_null(*BAR_KEY))
+        .groupingSets([by_run, by_version], *by_run, *MEASURES)
+        .agg(rows_in_run.alias("rows_in_run"))
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.sum("rows_in_run").alias("row_count"),
+            F.count_if(F.isnull("rows_in_run")).alias("versions"),
+            F.count("rows_in_run").alias("runs"),
+            F.max("rows_in_run").alias("most_in_one_run"),
+        )
+        .where(F.col("row_count") > 1)
     )
-    return tallies.groupBy(*BAR_KEY).agg(*totals).where("row_count > 1")
 
 
 def orphans(prices: DataFrame, profiles: DataFrame, companies: DataFrame) -> DataFrame:
     """The staged symbols without any company, and the known symbol that each equals but for case and outer spaces."""
     known = _known_symbols(profiles, companies)
-    extent = named(
-        row_count="count(*)", dates="count(DISTINCT week_date)", first_week="min(week_date)", last_week="max(week_date)"
+    spelling = F.translate(F.trim("symbol"), ascii_lowercase, ascii_uppercase)
+    suggestions = known.groupBy(spelling.alias("spelling")).agg(F.min("symbol").alias("likely_symbol"))
+    return (
+        unmatched(prices.where(F.isnotnull("symbol")), known, ["symbol"])
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("week_date").alias("dates"),
+            F.min("week_date").alias("first_week"),
+            F.max("week_date").alias("last_week"),
+        )
+        .withColumn("spelling", spelling)
+        .join(suggestions, "spelling", "left")
+        .drop("spelling")
     )
-    unknown = unmatched(prices.where("symbol IS NOT NULL"), known, ["symbol"]).groupBy("symbol").agg(*extent)
-    spelling = f"translate(trim(symbol), '{ascii_lowercase}', '{ascii_uppercase}')"
-    suggestions = known.groupBy(*named(spelling=spelling)).agg(*named(likely_symbol="min(symbol)"))
-    return unknown.select("*", *named(spelling=spelling)).join(suggestions, "spelling", "left").drop("spelling")
 
 
 def preview_merge(
     prices: DataFrame, profiles: DataFrame, facts: DataFrame, companies: DataFrame, dates: DataFrame
 ) -> DataFrame:
-    """Per run, how many staged prices a load into the mart as it stands would drop, ignore or insert."""
-    keys = prices.groupBy("run_no", *BAR_KEY).agg(*named(tally="count(*)"))
-    keys = flag_matched(keys, _facts_by_natural_key(facts, companies, dates), BAR_KEY, "is_stored")
-    keys = flag_matched(keys, _known_symbols(profiles, companies), ["symbol"], "is_known")
-    rules = {"null_key": "symbol IS NULL OR week_date IS NULL", "no_company": "NOT is_known", "already_stored": "is_stored"}
-    per_fate = {fate: f"sum(IF(fate = '{fate}', tally, 0))" for fate in [*rules, "to_insert"]}
+    """Per run, how many staged prices a load into the mart as it stands would drop, ignore or insert.
+
+    Prices are counted per run and key before any join, so a symbol that floods staging weighs no more than another.
+    """
+    stored = with_company(with_date(facts, dates, ["week_date"]), companies, ["symbol"])
+    rules = {"null_key": any_null(*BAR_KEY), "no_company": F.isnull("is_known"), "already_stored": F.col("is_stored")}
+    fate = F.col("fate")
+    per_fate = (F.sum(F.when(fate == name, F.col("count")).otherwise(0)).alias(name) for name in [*rules, "to_insert"])
     return (
-        keys.select("run_no", "tally", *named(fate=first_label(rules, otherwise="to_insert")))
+        prices.groupBy("run_no", *BAR_KEY)
+        .count()
+        .join(flagged_keys(stored, BAR_KEY, "is_stored"), BAR_KEY, "left")
+        .join(flagged_keys(_known_symbols(profiles, companies), ["symbol"], "is_known"), "symbol", "left")
+        .withColumn("fate", first_label(rules, otherwise="to_insert"))
         .groupBy("run_no")
-        .agg(*named(staged_rows="sum(tally)", **per_fate, new_keys="count_if(fate = 'to_insert')"))
+        .agg(F.sum("count").alias("staged_rows"), *per_fate, F.count_if(fate == "to_insert").alias("new_keys"))
     )
 
 
 def restatements(prices: DataFrame, facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """The stored facts that differ from the newest staged bar of their symbol and date, and in which measures."""
-    newest = newest_prices(prices).select(*BAR_KEY, "run_no", *named(staged=f"struct({listed(MEASURES)})"))
-    differing = listed(f"IF({measure} <=> staged.{measure}, NULL, '{measure}')" for measure in MEASURES)
-    comparison = named(
-        stored_close="close_price",
-        staged_close="staged.close_price",
-        stored_volume="stock_volume",
-        staged_volume="staged.stock_volume",
-        changed_columns=f"concat_ws(',', {differing})",
+    newest = newest_prices(prices).select(*BAR_KEY, "run_no", F.struct(*MEASURES).alias("staged"))
+    differing = (F.when(~F.equal_null(measure, f"staged.{measure}"), measure) for measure in MEASURES)
+    compared = join_lookup(facts, keyed_weeks(newest, companies, dates), FACT_KEY).select(
+        *FACT_KEY,
+        *BAR_KEY,
+        "run_no",
+        F.col("close_price").alias("stored_close"),
+        F.col("staged.close_price").alias("staged_close"),
+        F.col("stock_volume").alias("stored_volume"),
+        F.col("staged.stock_volume").alias("staged_volume"),
+        F.concat_ws(",", *differing).alias("changed_columns"),
     )
-    paired = join_lookup(_facts_by_natural_key(facts, companies, dates), newest, BAR_KEY)
-    return paired.select(*FACT_KEY, *BAR_KEY, "run_no", *comparison).where("changed_columns <> ''")
+    return compared.where(F.col("changed_columns") != "")
 
 
 def ignored_changes(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per stored company row and attribute that differs from the symbol's newest staged profile."""
-    newest = newest_profiles(profiles).select("symbol", "run_no", *named(staged=f"struct({listed(PROFILE_ATTRIBUTES)})"))
-    pairs = listed(f"'{column}', string({column}), string(staged.{column})" for column in PROFILE_ATTRIBUTES)
+    newest = newest_profiles(profiles).select("symbol", "run_no", F.struct(*PROFILE_ATTRIBUTES).alias("staged"))
+    pairs = (
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("stored_value"),
+            F.col(f"staged.{column}").cast("string").alias("staged_value"),
+        )
+        for column in PROFILE_ATTRIBUTES
+    )
     return (
         join_lookup(companies, newest, ["symbol"])
-        .selectExpr("*", f"stack({len(PROFILE_ATTRIBUTES)}, {pairs}) AS (column_name, stored_value, staged_value)")
-        .where("stored_value IS DISTINCT FROM staged_value")
+        .select("company_id", "symbol", "run_no", F.inline(F.array(*pairs)))
+        .where(~F.equal_null("stored_value", "staged_value"))
         .select("company_id", "column_name", "symbol", "stored_value", "staged_value", "run_no")
     )
 
 
 def _known_symbols(profiles: DataFrame, companies: DataFrame) -> DataFrame:
-    return profiles.select("symbol").union(companies.select("symbol")).distinct()
-
-
-def _facts_by_natural_key(facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
-    return with_company(with_date(facts, dates, ["week_date"]), companies, ["symbol"])
+    return profiles.select("symbol").union(companies.select("symbol"))

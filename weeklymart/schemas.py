@@ -75,6 +75,7 @@ COMPANY_STAGE_FILES = PRICE_STAGE_FILES.named("company_stage_files")
 # Staging: rows that were loaded and that no merge has consumed yet.
 STOCK_INFO = Table("stock_info", {**BAR_TYPES, "run_no": "int", "loaded_at": "timestamp_ntz"})
 COMPANY_INFO = Table("company_info", {**PROFILE_TYPES, "run_no": "int", "loaded_at": "timestamp_ntz"})
+STAGING_TABLES = (STOCK_INFO, COMPANY_INFO)
 
 # Staged rows that are kept out of the mart, for now or for good.
 WAITING_PRICES = STOCK_INFO.named("waiting_prices")
@@ -95,6 +96,7 @@ DIM_DATE = Table(
 )
 DIM_COMPANY = Table("dim_company", {"company_id": "bigint", **PROFILE_TYPES})
 FACT = Table("fact_weekly_price", {"company_id": "bigint", "date_id": "bigint", **MEASURE_TYPES})
+MART_TABLES = (FACT, DIM_COMPANY, DIM_DATE)
 
 # The loads also record the run that supplied each row; it is null for rows that were stored by other means.
 AUDITED_DIM_COMPANY = DIM_COMPANY.extended(run_no="int")

@@ -10,11 +10,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these; they suit the library's joins and its many small input files.
+# Results do not depend on any of these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes to a handful of years or runs, which then needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
@@ -39,6 +40,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks for work that Spark cannot size: one per core, or the shuffle partitions if set higher."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side; return their results, or raise, once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

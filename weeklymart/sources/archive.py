@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
-from weeklymart.functions.expressions import named
 from weeklymart.operators.frames import spread_small_input, union_all
 from weeklymart.sources.objects import land_objects
 from weeklymart.sources.tables import read_table, read_tables
@@ -19,7 +19,7 @@ def archived_documents(spark: SparkSession, data_dir: str, feed: Feed) -> DataFr
 def all_archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived raw objects of both feeds, with the `kind` of the archive that holds them."""
     archives = read_tables(spark, data_dir, *(feed.document_archive for feed in FEEDS))
-    return union_all(rows.select("*", *named(kind=f"'{feed.kind}'")) for feed, rows in zip(FEEDS, archives))
+    return union_all(rows.withColumn("kind", F.lit(feed.kind)) for feed, rows in zip(FEEDS, archives, strict=True))
 
 
 def archived_stage_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -31,7 +31,8 @@ def archived_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """`run_no`, `object_key` and `body` of the archived stage files, each placed in the folder of its feed and run."""
     archives = read_tables(spark, data_dir, *(feed.stage_archive for feed in FEEDS))
     return union_all(
-        rows.select("run_no", "body", *named(object_key=_in_run_folder(feed))) for feed, rows in zip(FEEDS, archives)
+        rows.select("run_no", _in_run_folder(feed).alias("object_key"), "body")
+        for feed, rows in zip(FEEDS, archives, strict=True)
     )
 
 
@@ -41,5 +42,6 @@ def restore_stage_files(spark: SparkSession, data_dir: str, feed: Feed, folder:
     return land_objects(files, folder)
 
 
-def _in_run_folder(feed: Feed) -> str:
-    return f"concat('{feed.stage_prefix}run_no=', run_no, '/', regexp_replace(file_path, '^{feed.stage_prefix}', ''))"
+def _in_run_folder(feed: Feed) -> Column:
+    own_path = F.regexp_replace("file_path", f"^{feed.stage_prefix}", "")
+    return F.format_string(f"{feed.stage_prefix}run_no=%d/%s", "run_no", own_path)

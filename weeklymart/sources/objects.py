@@ -1,4 +1,4 @@
-"""Whole files as rows of (`object_key`, `body`), where the key is the path below a root folder.
+"""Files as rows of (`object_key`, `body`), where the key is the path below a root folder.
 
 Deliveries are very many small files. Spark's file source indexes all of them in one process, leaves out empty ones
 and cannot name the files it writes. Here tasks list, fetch and land them, so the list of files is a DataFrame like any
@@ -11,6 +11,8 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from io import BufferedReader
+from itertools import chain
 from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
@@ -19,45 +21,57 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
+from weeklymart.session import task_count
 from weeklymart.sources.files import Files
 
 # Task code travels with the job, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUESTS_IN_FLIGHT = 16
-BATCH_BYTES = 32 * 1024 * 1024
+BATCH_BYTES = 16 * 1024 * 1024
+FOLDERS_PER_BATCH = 256
 _ENTRIES = "object_key string, size bigint"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def land_objects(objects: DataFrame, root: str) -> int:
     """Write each row's `body` to the file `object_key` below `root`, and return the number of files.
 
     A file appears whole or not at all, and a retried task writes the same files again.
     """
-    spark = objects.sparkSession
-    write = partial(_write_files, Files(spark, root).root)
-    landed = objects.select("object_key", "body").mapInArrow(write, "files bigint")
-    return landed.agg(*named(files="coalesce(sum(files), 0)")).first().files
+    write = partial(_write_files, Files(objects.sparkSession, root).root)
+    per_task = objects.select("object_key", "body").mapInArrow(write, "files bigint")
+    return sum(task.files for task in per_task.collect())
 
 
 def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
     """`object_key` and `size` of every file under the prefixes, at any depth. Subfolders are listed in parallel."""
     root = Files(spark, root).root
-    top = spark.range(0, len(prefixes), 1, len(prefixes)).mapInArrow(partial(_list_prefixes, root, prefixes), _ENTRIES)
-    return _spread_by_key(top).mapInArrow(partial(_list_subfolders, root), _ENTRIES)
-
+    one_task_each = spark.range(len(prefixes), numPartitions=len(prefixes))
+    top = one_task_each.mapInArrow(partial(_list_prefixes, root, prefixes), _ENTRIES)
+    return top.repartition(task_count(spark), "object_key").mapInArrow(partial(_list_subfolders, root), _ENTRIES)
 
-def fetch_objects(listing: DataFrame, root: str) -> DataFrame:
-    """`object_key` and `body` of the listed files. Bytes that are not UTF-8 become replacement characters."""
-    read = partial(_read_files, Files(listing.sparkSession, root).root)
-    return _spread_by_key(listing.select("object_key", "size")).mapInArrow(read, "object_key string, body string")
 
+def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
+    """`object_key`, `offset` and `body` of the listed files. Bytes that are not UTF-8 become replacement characters.
 
-def _spread_by_key(entries: DataFrame) -> DataFrame:
+    With `piece_bytes`, a longer file comes as several rows, read by different tasks. Each piece runs on to the end of a
+    line, so every line but the file's first is whole in exactly one piece without being that piece's first.
+    """
+    spark = listing.sparkSession
+    if piece_bytes:
+        offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
+        size = F.least("size", F.lit(piece_bytes))
+        pieces = listing.select("object_key", F.explode(offsets).alias("offset"), size.alias("size"))
+    else:
+        pieces = listing.select("object_key", F.lit(0).alias("offset"), "size")
     # Names are small and the work behind them is not, so the number of tasks must not follow their size.
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "object_key")
+    spread = pieces.repartition(task_count(spark), "object_key", "offset")
+    read = partial(_read_pieces, Files(spark, root).root)
+    return spread.mapInArrow(read, "object_key string, offset bigint, body string")
 
 
 class _Bucket:
@@ -70,21 +84,21 @@ class _Bucket:
         else:
             self.system, self.base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
 
-    def each(self, request: Callable[..., Any], *arguments: Iterable[Any]) -> Iterator[Any]:
+    def each(self, request: Callable[..., Any], *arguments: Iterable[Any]) -> list[Any]:
         if self.system.type_name == "local":
-            yield from map(request, *arguments)
-        else:
-            with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
-                yield from pool.map(request, *arguments)
+            return list(map(request, *arguments))
+        with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
+            return list(pool.map(request, *arguments))
 
-    def entries(self, folder: str, recursive: bool) -> list[tuple[str, int | None]]:
+    def entries(self, folder: str, recursive: bool = True) -> list[tuple[str, int | None]]:
         selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
         found = (info for info in self.system.get_file_info(selector) if info.is_file or not recursive)
         return [(info.path[len(self.base) + 1 :], info.size if info.is_file else None) for info in found]
 
-    def read(self, key: str) -> str:
-        with self.system.open_input_stream(f"{self.base}/{key}", compression=None) as stream:
-            return stream.read().decode(errors="replace")
+    def read(self, key: str, offset: int, size: int) -> str:
+        with BufferedReader(self.system.open_input_file(f"{self.base}/{key}")) as file:
+            file.seek(offset)
+            return (file.read(size) + file.readline()).decode(errors="replace")
 
     def write(self, key: str, body: str) -> None:
         if {"", ".", ".."} & set(key.split("/")):
@@ -101,33 +115,36 @@ class _Bucket:
             self.system.move(draft, path)
 
 
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bucket = _Bucket(root)
+def _write_files(root: str, batches: Batches) -> Batches:
+    bucket, files = _Bucket(root), 0
     for batch in batches:
-        written = list(bucket.each(bucket.write, batch["object_key"].to_pylist(), batch["body"].to_pylist()))
-        yield pa.record_batch({"files": [len(written)]})
+        files += len(bucket.each(bucket.write, batch["object_key"].to_pylist(), batch["body"].to_pylist()))
+    yield pa.record_batch({"files": [files]})
 
 
-def _list_prefixes(root: str, prefixes: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_prefixes(root: str, prefixes: Sequence[str], batches: Batches) -> Batches:
     bucket = _Bucket(root)
     for batch in batches:
         for index in batch["id"].to_pylist():
             yield _entry_batch(bucket.entries(prefixes[index], recursive=False))
 
 
-def _list_subfolders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_subfolders(root: str, batches: Batches) -> Batches:
     bucket = _Bucket(root)
     for batch in batches:
         yield batch.filter(batch["size"].is_valid())
         folders = batch["object_key"].filter(batch["size"].is_null()).to_pylist()
-        yield from map(_entry_batch, bucket.each(partial(bucket.entries, recursive=True), folders))
+        for start in range(0, len(folders), FOLDERS_PER_BATCH):
+            yield _entry_batch(list(chain(*bucket.each(bucket.entries, folders[start : start + FOLDERS_PER_BATCH]))))
 
 
-def _read_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_pieces(root: str, batches: Batches) -> Batches:
     bucket = _Bucket(root)
     for batch in batches:
-        for keys in _within_batch_bytes(batch["object_key"].to_pylist(), batch["size"].to_pylist()):
-            yield pa.record_batch({"object_key": keys, "body": list(bucket.each(bucket.read, keys))})
+        for pieces in _within_batch_bytes(batch):
+            keys, offsets, sizes = (column.to_pylist() for column in pieces.columns)
+            bodies = bucket.each(bucket.read, keys, offsets, sizes)
+            yield pa.record_batch({"object_key": keys, "offset": offsets, "body": bodies})
 
 
 def _entry_batch(entries: list[tuple[str, int | None]]) -> pa.RecordBatch:
@@ -135,14 +152,10 @@ def _entry_batch(entries: list[tuple[str, int | None]]) -> pa.RecordBatch:
     return pa.record_batch({"object_key": keys, "size": pa.array([size for _, size in entries], pa.int64())})
 
 
-def _within_batch_bytes(keys: list[str], sizes: list[int]) -> Iterator[list[str]]:
-    chunk: list[str] = []
-    held = 0
-    for key, size in zip(keys, sizes, strict=True):
-        if chunk and held + size > BATCH_BYTES:
-            yield chunk
-            chunk, held = [], 0
-        chunk.append(key)
+def _within_batch_bytes(pieces: pa.RecordBatch) -> Batches:
+    start = held = 0
+    for end, size in enumerate(pieces["size"].to_pylist(), start=1):
         held += size
-    if chunk:
-        yield chunk
+        if held >= BATCH_BYTES or end == pieces.num_rows:
+            yield pieces[start:end]
+            start, held = end, 0

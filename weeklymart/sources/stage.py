@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
 from weeklymart.sources.files import Files
-from weeklymart.sources.objects import list_objects
+from weeklymart.sources.objects import fetch_objects, list_objects
+from weeklymart.sources.watch import watch_folder
+
+PIECE_BYTES = 16 * 1024 * 1024
 
 _SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-# The file stream would otherwise ignore a file whose time stamp is a week older than the newest one.
-NO_FILE_IS_TOO_OLD = "36500d"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def run_folder(run_no: int) -> str:
@@ -21,15 +24,15 @@ def run_folder(run_no: int) -> str:
     return f"run_no={run_no}"
 
 
-def run_of_path(path: str) -> str:
-    """SQL text: the run whose folder a file lies in, or null if it lies in none."""
-    return rf"try_cast(nullif(regexp_extract({path}, r'^(?:.*/)?run_no=(-?\d+)/', 1), '') AS int)"
+def run_of_path(path: str) -> Column:
+    """The run whose folder a file lies in, or null if it lies in none."""
+    return F.get(F.regexp_extract_all(path, F.lit(r"^(?:.*/)?run_no=(-?\d+)/"), 1), 0).try_cast("int")
 
 
 def write_stage_files(rows: DataFrame, feed: Feed, folder: str, by_run: bool = False) -> None:
     """Write a feed's records as headed CSV to a new folder, with a subfolder per `run_no` if `by_run`.
 
-    Quotes are doubled and blanks kept, so text survives. Files are kept small because each is loaded whole.
+    Quotes are doubled and blanks kept, so text survives. Files are kept small enough to be loaded whole.
     """
     partition = ["run_no"] if by_run else []
     headed = rows.select(*feed.record_types, *partition).toDF(*feed.header, *partition)
@@ -46,24 +49,26 @@ def write_stage_files(rows: DataFrame, feed: Feed, folder: str, by_run: bool = F
 
 def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a stage folder, without writers' markers, checksums and drafts, which start with `_` or `.`."""
-    return list_objects(spark, folder).where("NOT object_key RLIKE '(^|/)[_.]'")
+    return list_objects(spark, folder).where(~F.col("object_key").rlike("(^|/)[_.]"))
 
 
-def read_stage_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """`file_path` and `body` of every file in a few known folders."""
-    files = spark.read.text(list(folders), wholetext=True)
-    return files.selectExpr("_metadata.file_path AS file_path", "value AS body")
+def watch_stage_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The same listing as a stream of the files that appear. They are not opened, and empty ones are left out."""
+    root = Files(spark, folder).root
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    below_root = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
+    files = watch_folder(spark, root, "binaryFile", _BINARY_FILE, files_per_batch)
+    return files.select(below_root.alias("object_key"), F.col("length").alias("size"))
 
 
-def watch_stage_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of `file_path`, relative to the folder, and `body` of the files that appear at any depth below it."""
-    files = Files(spark, folder)
-    files.make_folder(files.root)
-    reader = spark.readStream.option("maxFileAge", NO_FILE_IS_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    absolute = f"url_decode(replace(regexp_replace(_metadata.file_path, '{_SCHEME_AND_HOST}', ''), '+', '%2B'))"
-    start = len(re.sub(_SCHEME_AND_HOST, "", files.root)) + 2
-    return reader.text(files.root, wholetext=True, recursiveFileLookup=True).selectExpr(
-        f"substr({absolute}, {start}) AS file_path", "value AS body"
-    )
+def fetch_stage_files(listing: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    """`file_path`, `offset` and `body` of the listed files. Where a line is a record, large files come in pieces."""
+    pieces = fetch_objects(listing, folder, None if feed.multi_line_records else PIECE_BYTES)
+    return pieces.withColumnRenamed("object_key", "file_path")
+
+
+def read_stage_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """`file_path` and `body` of every file in a few folders that `write_stage_files` made."""
+    files = spark.read.text(list(folders), wholetext=True)
+    return files.select("_metadata.file_path", F.col("value").alias("body"))

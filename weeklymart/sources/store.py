@@ -14,9 +14,8 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from weeklymart.functions.expressions import named
 from weeklymart.schemas import Table
 from weeklymart.sources.files import Files
 
@@ -89,19 +88,19 @@ class TableStore:
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows for a table without publishing them."""
         folder = self.new_folder(table.name)
-        rows.selectExpr(*table.columns).write.parquet(folder)
+        rows.select(*table.columns).write.parquet(folder)
         return Part.of(table.name, folder)
 
-    def write_partitions(self, table: Table, rows: DataFrame, **partition: str) -> list[Part]:
-        """Write one unpublished part per value of the one named expression, as in `year="cal_year"`."""
+    def write_partitions(self, table: Table, rows: DataFrame, **partition: Column) -> list[Part]:
+        """Write one unpublished part per value of the one named expression, as in `run=F.col("run_no")`."""
         folder = self.new_folder(table.name)
-        rows.select(*table.columns, *named(**partition)).write.partitionBy(*partition).parquet(folder)
+        rows.withColumns(partition).select(*table.columns, *partition).write.partitionBy(*partition).parquet(folder)
         return self.partitions_in(table.name, folder)
 
-    def write_split(self, rows: DataFrame, table_name: str, **partition: str) -> list[Part]:
+    def write_split(self, rows: DataFrame, table_name: Column, **partition: Column) -> list[Part]:
         """In one pass, write each row for the table that the expression `table_name` names. Nothing is published."""
         folder = self.new_folder("split")
-        rows.select("*", *named(to=table_name, **partition)).write.partitionBy("to", *partition).parquet(folder)
+        rows.withColumns({"to": table_name, **partition}).write.partitionBy("to", *partition).parquet(folder)
         sides = self._subfolders(folder).items()
         if partition:
             return [part for name, side in sides for part in self.partitions_in(name, side)]
@@ -155,5 +154,5 @@ def read_folders(spark: SparkSession, table: Table, folders: Sequence[str]) -> D
     """Parquet folders under the table's fixed schema; an empty table without any."""
     if folders:
         return spark.read.schema(table.ddl).parquet(*folders)
-    nulls = {column: f"CAST(NULL AS {sql_type})" for column, sql_type in table.types.items()}
-    return spark.range(1).select(*named(**nulls)).where("false")
+    nulls = (f"CAST(NULL AS {sql_type}) AS {column}" for column, sql_type in table.types.items())
+    return spark.range(1).selectExpr(*nulls).where("false")

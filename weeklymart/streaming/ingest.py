@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weeklymart.feeds import COMPANIES, PRICES, Feed
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.functions.conditions import any_null, first_label
 from weeklymart.operators.documents import flatten_documents, is_document
-from weeklymart.operators.frames import union_all
-from weeklymart.operators.records import parse_stage_files
 from weeklymart.plans.staging import write_records
 from weeklymart.plans.transform import write_converted
 from weeklymart.schemas import BAR_COLUMNS, BAR_TYPES, Table
+from weeklymart.sources.stage import watch_stage_files
 from weeklymart.sources.store import TableStore
-from weeklymart.streaming.runner import start_batches
+from weeklymart.streaming.runner import start_batches, start_updates
 
-# Seconds that the second kind of document may lag behind the first before a run counts as late.
-GATE_TIMEOUT = 360
+# How long the second kind of document may lag behind the first before a run counts as late.
+GATE_TIMEOUT = timedelta(seconds=360)
 
 ARRIVAL_GATES = Table(
     "arrival_gates",
@@ -38,20 +40,21 @@ def start_arrival_gate(
     price_objects: DataFrame, company_objects: DataFrame, store: TableStore, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per run that tells whether documents of both kinds have landed, and whether in time."""
-    sources = ((PRICES, price_objects), (COMPANIES, company_objects))
-    landings = union_all(
-        objects.where(is_document(feed)).select("run_no", "landed_at", *named(kind=f"'{feed.kind}'"))
-        for feed, objects in sources
-    )
-    counts = {f"{feed.kind}_objects": f"count_if(kind = '{feed.kind}')" for feed, _ in sources}
-    firsts = {f"first_{feed.kind}_at": f"min(landed_at) FILTER (WHERE kind = '{feed.kind}')" for feed, _ in sources}
-    is_waiting = "price_objects = 0 OR company_objects = 0"
-    earlier, later = (f"{extreme}(first_price_at, first_company_at)" for extreme in ("least", "greatest"))
-    status = first_label({"waiting": is_waiting, "open": f"{later} <= {earlier} + INTERVAL {GATE_TIMEOUT} SECONDS"}, "late")
+    prices = price_objects.where(is_document(PRICES)).select("run_no", F.col("landed_at").alias("price_at"))
+    companies = company_objects.where(is_document(COMPANIES)).select("run_no", F.col("landed_at").alias("company_at"))
+    firsts = ("first_price_at", "first_company_at")
+    is_waiting, later = any_null(*firsts), F.greatest(*firsts)
+    status = first_label({"waiting": is_waiting, "open": later <= F.least(*firsts) + GATE_TIMEOUT}, otherwise="late")
     gates = (
-        landings.groupBy("run_no")
-        .agg(*named(**counts, **firsts))
-        .select("*", *named(opened_at=f"IF({is_waiting}, NULL, {later})", status=status))
+        prices.unionByName(companies, allowMissingColumns=True)
+        .groupBy("run_no")
+        .agg(
+            F.count("price_at").alias("price_objects"),
+            F.count("company_at").alias("company_objects"),
+            F.min("price_at").alias("first_price_at"),
+            F.min("company_at").alias("first_company_at"),
+        )
+        .withColumns({"opened_at": F.when(~is_waiting, later), "status": status})
     )
 
     def store_batch(rows: DataFrame, batch: str) -> None:
@@ -73,30 +76,37 @@ def start_document_conversion(
 
 
 def start_ingest(
-    files: DataFrame, feed: Feed, staging: TableStore, progress: str, every: str | None = None, require_keys: bool = False
+    feed: Feed,
+    folder: str,
+    staging: TableStore,
+    progress: str,
+    every: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Append the records of arriving stage files to the staging table, and quarantine the rejected ones."""
+    """Append the records of the files that appear below a stage folder to staging, and quarantine the rejected ones."""
 
-    def store_batch(records: DataFrame, batch: str) -> None:
+    def store_batch(listing: DataFrame, batch: str) -> None:
         if not staging.is_published(batch):
-            staging.publish(write_records(staging, records, feed), batch=batch)
+            staging.publish(write_records(staging, listing, feed, folder), batch=batch)
 
-    return start_batches(parse_stage_files(files, feed, require_keys), progress, store_batch, every)
+    return start_batches(watch_stage_files(staging.spark, folder, files_per_batch), progress, store_batch, every)
 
 
-def start_distinct_prices(prices: DataFrame, store: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
+def start_distinct_prices(
+    prices: DataFrame, store: TableStore, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Pass on each distinct bar once, however much later it is sent again; so there is no watermark.
 
     This is an aggregation because `dropDuplicates` would shuffle every copy of a bar to one task. A bar is new if the
     first and the last batch that held it, known by their time stamps, are the same.
     """
     sightings = (
-        prices.select(*BAR_COLUMNS, *named(batch_time="current_timestamp()"))
+        prices.withColumn("batch_time", F.current_timestamp())
         .groupBy(*BAR_COLUMNS)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
 
     def store_batch(rows: DataFrame, batch: str) -> None:
-        store.publish([store.write(DISTINCT_PRICES, rows.where("is_new"))], batch=batch)
+        store.publish([store.write(DISTINCT_PRICES, rows.where(F.col("is_new")))], batch=batch)
 
-    return start_batches(sightings, progress, store_batch, every, "update")
+    return start_updates(sightings, progress, store_batch, every)

@@ -1,19 +1,24 @@
-"""Streams that feed the star schema. The stored tables are their state, so no week is too old and no watermark is needed.
+"""Streams that feed the star schema. The stored tables are their state, so no week is too old and none has a watermark.
 
 A batch holds whole runs, usually one. If several have piled up, they are merged in ascending order.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weeklymart.feeds import FEEDS
-from weeklymart.functions.expressions import first_label, named
+from weeklymart.feeds import FEEDS, Feed
+from weeklymart.functions.conditions import first_label
+from weeklymart.operators.frames import union_all
 from weeklymart.operators.joins import flag_matched, unmatched
 from weeklymart.plans.increment import merge_companies, merge_dates, merge_dimensions, merge_facts, write_new_facts
-from weeklymart.plans.staging import StagedBatch, staged_runs
-from weeklymart.quality.screening import NULL_PRICE_KEY, NULL_PROFILE_KEY, write_screened
+from weeklymart.plans.staging import StagedBatch, staged_runs, write_records
+from weeklymart.quality.screening import null_price_key, null_profile_key, write_screened
 from weeklymart.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -26,17 +31,21 @@ from weeklymart.schemas import (
 )
 from weeklymart.session import concurrently
 from weeklymart.sources.stage import watch_stage_files
-from weeklymart.sources.store import TableStore
-from weeklymart.streaming.ingest import start_ingest
-from weeklymart.streaming.runner import await_all, start_batches
+from weeklymart.sources.store import Part, TableStore
+from weeklymart.streaming.runner import start_batches
+
+_READY_PRICES = STOCK_INFO.named("ready_prices")
 
 
-def start_company_merge(profiles: DataFrame, mart: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
+def start_company_merge(
+    profiles: DataFrame, mart: TableStore, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Add the profiles of new symbols to the company dimension as they arrive; null symbols go to quarantine."""
 
     def store_batch(rows: DataFrame, batch: str) -> None:
         if not mart.is_published(batch):
-            mart.publish(write_screened(mart, rows, COMPANY_INFO, QUARANTINED_PROFILES, NULL_PROFILE_KEY), batch=batch)
+            screened = write_screened(mart, rows, COMPANY_INFO, QUARANTINED_PROFILES, null_profile_key())
+            mart.publish(screened, batch=batch)
         for run in staged_runs(mart, batch):
             merge_companies(mart, run.profiles, run.name)
             run.consume()
@@ -46,49 +55,58 @@ def start_company_merge(profiles: DataFrame, mart: TableStore, progress: str, ev
 
 def start_fact_merge(prices: DataFrame, mart: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
     """Add new dates, then new facts, as prices arrive. Null keys go to quarantine; orphans wait for a re-drive."""
-    sides = {QUARANTINED_PRICES.name: "reason IS NOT NULL", WAITING_PRICES.name: "NOT has_company"}
+    set_aside = {QUARANTINED_PRICES.name: F.isnotnull("reason"), WAITING_PRICES.name: ~F.col("has_company")}
+    side = first_label(set_aside, otherwise=STOCK_INFO.name)
 
     def store_batch(rows: DataFrame, batch: str) -> None:
         if not mart.is_published(batch):
-            checked = rows.select("*", *named(reason=NULL_PRICE_KEY))
-            checked = flag_matched(checked, mart.read(DIM_COMPANY), ["symbol"], "has_company")
-            mart.publish(mart.write_split(checked, first_label(sides, STOCK_INFO.name), run="run_no"), batch=batch)
+            checked = flag_matched(rows, mart.read(DIM_COMPANY), ["symbol"], "has_company")
+            mart.publish(mart.write_split(checked, side, run=F.col("run_no")), batch=batch)
         for run in staged_runs(mart, batch):
             merge_dates(mart, run.prices, run.name)
             merge_facts(mart, run.prices, run.name)
             run.consume()
 
-    return start_batches(prices, progress, store_batch, every)
+    return start_batches(prices.withColumn("reason", null_price_key()), progress, store_batch, every)
 
 
-def run_stage_cycle(spark: SparkSession, stage: str, mart: str, progress: str) -> None:
-    """Stream the files that are new in both CSV stages into the mart. Call it whenever a run has been delivered.
+def start_stage_to_mart(
+    spark: SparkSession, stage: str, mart: str, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """Feed a mart from the files that appear in both CSV stages; one stream reads both, so a cycle is one batch.
 
     Unlike the plain load, it drops replayed records and holds prices, across cycles, until their company arrives.
     """
     store = TableStore(spark, mart)
-    await_all(
-        *(
-            start_ingest(
-                watch_stage_files(spark, feed.stage_folder(stage)), feed, store, f"{progress}/{feed.kind}", require_keys=True
-            )
-            for feed in FEEDS
-        )
+    arrivals = union_all(
+        watch_stage_files(spark, feed.stage_folder(stage)).withColumn("kind", F.lit(feed.kind)) for feed in FEEDS
     )
-    for run in staged_runs(store):
-        _merge_holding_orphans(store, run)
+
+    def load(listing: DataFrame, feed: Feed) -> list[Part]:
+        own = listing.where(F.col("kind") == feed.kind)
+        return write_records(store, own, feed, feed.stage_folder(stage), require_keys=True)
+
+    def store_batch(listing: DataFrame, batch: str) -> None:
+        if not store.is_published(batch):
+            store.publish(chain(*concurrently(spark, *(partial(load, listing, feed) for feed in FEEDS))), batch=batch)
+        for run in staged_runs(store, batch):
+            _merge_holding_orphans(store, run)
+
+    return start_batches(arrivals, progress, store_batch, every)
 
 
 def _merge_holding_orphans(mart: TableStore, run: StagedBatch) -> None:
     merge_dimensions(mart, run)
     held = mart.parts(WAITING_PRICES)
     waiting = mart.read(WAITING_PRICES, held)
-    arrived = run.prices.groupBy(*BAR_COLUMNS, "run_no").agg(*named(loaded_at="min(loaded_at)"))
     # A waiting bar came in an earlier run, so it wins over this run's just as a stored one does.
-    offered = waiting.unionByName(unmatched(arrived, waiting, BAR_KEY))
-    written = concurrently(
-        mart.spark,
-        lambda: write_new_facts(mart, offered),
-        lambda: mart.write(WAITING_PRICES, unmatched(offered, mart.read(DIM_COMPANY), ["symbol"])),
+    offered = waiting.unionByName(unmatched(run.prices, waiting, BAR_KEY))
+    distinct = (
+        flag_matched(offered, mart.read(DIM_COMPANY), ["symbol"], "has_company")
+        .groupBy(*BAR_COLUMNS, "run_no", "has_company")
+        .agg(F.min("loaded_at").alias("loaded_at"))
     )
-    mart.publish(written, [*held, *run.parts], f"{run.name}.facts")
+    parts = mart.write_split(distinct, F.when(F.col("has_company"), _READY_PRICES.name).otherwise(WAITING_PRICES.name))
+    facts = write_new_facts(mart, mart.read(_READY_PRICES, parts))
+    still_waiting = [part for part in parts if part.table == WAITING_PRICES.name]
+    mart.publish([*facts, *still_waiting], [*held, *run.parts], f"{run.name}.facts")

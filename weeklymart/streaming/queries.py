@@ -7,9 +7,10 @@ returns what the job has stored at the end. The data folder is never changed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, PRICES, Feed
-from weeklymart.functions.expressions import named
+from weeklymart.functions.dates import month_start
 from weeklymart.plans.build import MART_TABLES
 from weeklymart.plans.staging import loaded_records
 from weeklymart.plans.transform import converted_records
@@ -29,12 +30,9 @@ from weeklymart.schemas import (
 from weeklymart.sources.archive import archived_stage, restore_stage_files
 from weeklymart.sources.objects import land_objects
 from weeklymart.sources.scratch import scratch_folder
-from weeklymart.sources.stage import watch_stage_files
 from weeklymart.sources.tables import scratch_store, working_copy
 from weeklymart.streaming import ingest, mart, quotes
-from weeklymart.streaming.replay import files_per_batch, replay_runs, replay_table
-
-_MONTH_RECEIVED = "trunc(CAST(received_at AS date), 'month')"
+from weeklymart.streaming.replay import files_per_batch, listing_in_few_tasks, replay_runs, replay_table
 
 
 def stream_arrival_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,18 +90,19 @@ def stream_stage_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of a mart fed from both CSV stages in one cycle per run, with the runs that sent and loaded each bar."""
     stage, store, progress = scratch_folder(spark, "stage"), scratch_store(spark, "mart"), _progress(spark)
     files = archived_stage(spark, data_dir)
-    for run_no in files.selectExpr("sort_array(collect_set(run_no))").first()[0]:
-        land_objects(files.where(f"run_no = {run_no}"), stage)
-        mart.run_stage_cycle(spark, stage, store.location, progress)
+    with listing_in_few_tasks(spark):
+        for (run_no,) in sorted(files.select("run_no").distinct().collect()):
+            land_objects(files.where(F.col("run_no") == run_no), stage)
+            mart.start_stage_to_mart(spark, stage, store.location, progress).awaitTermination()
     facts = describe_facts(store, store.read(AUDITED_FACT), ["symbol", "market_cap", "company_run"])
-    loaded_run = named(loaded_run="greatest(run_no, company_run)")
-    return facts.select("symbol", "market_cap", "week_date", *MEASURES, "run_no", *loaded_run)
+    loaded_run = F.greatest("run_no", "company_run").alias("loaded_run")
+    return facts.select("symbol", "market_cap", "week_date", *MEASURES, "run_no", loaded_run)
 
 
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly bars at the end of the daily feed, with all late quotes and corrections worked in."""
     store = scratch_store(spark, "bars")
-    feed = replay_table(spark, data_dir, DAILY_QUOTES, _MONTH_RECEIVED)
+    feed = replay_table(spark, data_dir, DAILY_QUOTES, month_start("received_at"))
     quotes.start_weekly_bars(feed, store, _progress(spark)).awaitTermination()
     return store.read(quotes.LIVE_BARS)
 
@@ -111,15 +110,16 @@ def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest close, and its change from the quoted day before, at the end of the daily feed."""
     store = scratch_store(spark, "quotes")
-    feed = replay_table(spark, data_dir, DAILY_QUOTES, _MONTH_RECEIVED)
+    feed = replay_table(spark, data_dir, DAILY_QUOTES, month_start("received_at"))
     quotes.start_latest_quotes(feed, store, _progress(spark)).awaitTermination()
     return store.read(quotes.LATEST_QUOTES)
 
 
 def _ingest_archived_stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder, staging = scratch_folder(spark, "stage"), scratch_store(spark, "staging")
-    files = watch_stage_files(spark, folder, files_per_batch(restore_stage_files(spark, data_dir, feed, folder)))
-    ingest.start_ingest(files, feed, staging, _progress(spark)).awaitTermination()
+    batch_size = files_per_batch(restore_stage_files(spark, data_dir, feed, folder))
+    with listing_in_few_tasks(spark):
+        ingest.start_ingest(feed, folder, staging, _progress(spark), files_per_batch=batch_size).awaitTermination()
     return staging.read(loaded_records(feed))
 
 

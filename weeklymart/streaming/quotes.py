@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weeklymart.functions.expressions import named
+from weeklymart.functions.conditions import any_null
 from weeklymart.functions.numbers import is_usable_price
 from weeklymart.operators.bars import roll_up_weeks
 from weeklymart.operators.latest import greatest_row
 from weeklymart.schemas import MEASURE_TYPES, Table
 from weeklymart.sources.store import TableStore
-from weeklymart.streaming.runner import start_batches
+from weeklymart.streaming.runner import start_batches, start_updates
 
 LIVE_BARS = Table(
     "live_weekly_bars",
@@ -38,18 +39,21 @@ def start_weekly_bars(quotes: DataFrame, store: TableStore, progress: str, every
     """Keep a table of weekly bars, revised as late quotes and corrections arrive. Only revised weeks are rewritten."""
 
     def store_batch(rows: DataFrame, batch: str) -> None:
-        written = store.write_partitions(LIVE_BARS, rows, week="week_start")
+        written = store.write_partitions(LIVE_BARS, rows, week=F.col("week_start"))
         weeks = {part.partition for part in written}
         old = [part for part in store.parts(LIVE_BARS) if part.partition in weeks]
         if old:
-            unchanged = store.read(LIVE_BARS, old).join(store.read(LIVE_BARS, written), ["symbol", "week_start"], "anti")
-            written += store.write_partitions(LIVE_BARS, unchanged, week="week_start")
+            revised = store.read(LIVE_BARS, written)
+            unchanged = store.read(LIVE_BARS, old).join(revised, ["symbol", "week_start"], "anti")
+            written += store.write_partitions(LIVE_BARS, unchanged, week=F.col("week_start"))
         store.publish(written, old, batch)
 
-    return start_batches(roll_up_weeks(quotes), progress, store_batch, every, "update")
+    return start_updates(roll_up_weeks(quotes), progress, store_batch, every)
 
 
-def start_latest_quotes(quotes: DataFrame, store: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
+def start_latest_quotes(
+    quotes: DataFrame, store: TableStore, progress: str, every: str | None = None
+) -> StreamingQuery:
     """Keep a snapshot of each symbol's latest close and its change from the quoted day before.
 
     The snapshot holds those two days' quotes whole and so is its own state: an older day can never come back on top.
@@ -58,30 +62,26 @@ def start_latest_quotes(quotes: DataFrame, store: TableStore, progress: str, eve
     def store_batch(rows: DataFrame, batch: str) -> None:
         if not store.is_published(batch):
             old = store.parts(LATEST_QUOTES)
-            known = store.read(_LATEST_QUOTES_WITH_STATE, old).selectExpr("symbol", "inline(days)")
+            known = store.read(_LATEST_QUOTES_WITH_STATE, old).select("symbol", F.inline("days"))
             store.publish([store.write(_LATEST_QUOTES_WITH_STATE, _last_two_days(known.unionByName(rows)))], old, batch)
 
-    usable = quotes.where(f"symbol IS NOT NULL AND trade_date IS NOT NULL AND {is_usable_price('close_price')}")
+    usable = quotes.where(~any_null("symbol", "trade_date") & is_usable_price("close_price"))
     closes = usable.select("symbol", "trade_date", "received_at", "quote_id", "close_price")
     return start_batches(closes, progress, store_batch, every)
 
 
 def _last_two_days(quotes: DataFrame) -> DataFrame:
-    days = greatest_row(quotes, ["symbol", "trade_date"], ["received_at", "quote_id", "close_price"])
+    """Quotes are first reduced to one per symbol and day, and Spark then shuffles only each task's two latest days."""
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+    days = F.sort_array(F.collect_list(F.struct("trade_date", "received_at", "quote_id", "close_price")), asc=False)
+    previous = F.get("days", 1)
     return (
-        days.select("*", *named(age="row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC)"))
-        .where("age <= 2")
+        greatest_row(quotes, ["symbol", "trade_date"], ["received_at", "quote_id", "close_price"])
+        .withColumn("age", age)
+        .where(F.col("age") <= 2)
         .groupBy("symbol")
-        .agg(*named(days="sort_array(collect_list(struct(trade_date, received_at, quote_id, close_price)), false)"))
-        .select(
-            "*",
-            *named(
-                trade_date="days[0].trade_date",
-                close_price="days[0].close_price",
-                quote_id="days[0].quote_id",
-                previous_date="get(days, 1).trade_date",
-                previous_close="get(days, 1).close_price",
-                price_change="days[0].close_price / get(days, 1).close_price - 1",
-            ),
-        )
+        .agg(days.alias("days"), days[0].alias("latest"))
+        .select("symbol", "days", "latest.*")
+        .withColumns({"previous_date": previous.trade_date, "previous_close": previous.close_price})
+        .withColumn("price_change", F.col("close_price") / F.col("previous_close") - 1)
     )

@@ -3,39 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from weeklymart.functions.expressions import named
 from weeklymart.schemas import Table
-from weeklymart.sources.files import Files
+from weeklymart.session import default_settings, task_count
 from weeklymart.sources.scratch import scratch_folder
-from weeklymart.sources.stage import NO_FILE_IS_TOO_OLD
 from weeklymart.sources.tables import read_table, scratch_store
+from weeklymart.sources.watch import watch_table
 
 REPLAY_BATCHES = 3
 
 
-def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the rows in the Parquet files that appear at any depth below a folder."""
-    files = Files(spark, folder)
-    files.make_folder(files.root)
-    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge=NO_FILE_IS_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(files.root)
-
-
 def files_per_batch(files: int) -> int:
     """How many of so many files a replay takes at a time."""
     return max(1, ceil(files / REPLAY_BATCHES))
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: Table, delivery: str = "run_no") -> DataFrame:
-    """The whole table as a stream of several batches, in files cut by the expression `delivery`, in no set order."""
+def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a file stream over thousands of folders lists them with a task per core, not per folder."""
+    tasks = str(task_count(spark))
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def replay_table(spark: SparkSession, data_dir: str, table: Table, delivery: Column | str = "run_no") -> DataFrame:
+    """The whole table as a stream of several batches, in files cut by `delivery`, in no set order."""
     folder = scratch_folder(spark, "feed")
-    read_table(spark, data_dir, table).select("*", *named(delivery=delivery)).write.partitionBy("delivery").parquet(folder)
+    rows = read_table(spark, data_dir, table).select("*", delivery).toDF(*table.columns, "delivery")
+    rows.write.partitionBy("delivery").parquet(folder)
     files = spark.read.schema(table.ddl).parquet(folder).inputFiles()
     return watch_table(spark, folder, table, files_per_batch(len(files)))
 
@@ -45,7 +43,7 @@ def replay_runs(spark: SparkSession, data_dir: str, table: Table) -> Iterator[Da
     held = scratch_store(spark, "feed")
     arrived = f"{held.location}/arrived"
     stream = watch_table(spark, arrived, table)
-    runs = held.write_partitions(table, read_table(spark, data_dir, table), run="run_no")
+    runs = held.write_partitions(table, read_table(spark, data_dir, table), run=F.col("run_no"))
     for run in sorted(runs, key=lambda part: int(part.partition)):
         held.files.move_folder(run.folder, f"{arrived}/run-{run.partition}")
         yield stream

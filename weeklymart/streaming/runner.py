@@ -8,15 +8,21 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from weeklymart.session import default_settings
 from weeklymart.sources.files import Files
 
+StoreBatch = Callable[[DataFrame, str], None]
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_batches(
-    stream: DataFrame,
-    progress: str,
-    store_batch: Callable[[DataFrame, str], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, progress: str, store_batch: StoreBatch, every: str | None = None, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start calling `store_batch(rows, name)` for each micro-batch, keeping offsets and state in `progress`.
 
@@ -35,11 +41,12 @@ def start_batches(
     return writer.trigger(**trigger).foreachBatch(name_and_store).start()
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait for all streams to end. If one fails, the others are stopped before its error is raised."""
-    try:
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+def start_updates(
+    aggregation: DataFrame, progress: str, store_batch: StoreBatch, every: str | None = None
+) -> StreamingQuery:
+    """As `start_batches`, for the groups that each batch changes in an aggregation that never forgets one.
+
+    Such state outgrows the heap, so it is kept in RocksDB unless the session chooses a state store itself.
+    """
+    with default_settings(aggregation.sparkSession, _STATE_ON_DISK):
+        return start_batches(aggregation, progress, store_batch, every, "update")
