@@ -7,7 +7,8 @@ WITH {WEEKLY_SERIES},
 bars AS (
     FROM dated_facts
     QUALIFY row_number() OVER (PARTITION BY company_id, week_start ORDER BY week_date DESC, {GREATEST_MEASURES}) = 1)
-SELECT company_id, CAST(date_trunc('month', week_date) AS DATE) AS month_start, arg_min(open_price, week_date) AS open_price,
+SELECT company_id, CAST(date_trunc('month', week_date) AS DATE) AS month_start,
+    arg_min(open_price, week_date) AS open_price,
     max(high_price) AS high_price, min(low_price) AS low_price, arg_max(close_price, week_date) AS close_price,
     try_cast(sum(stock_volume) AS BIGINT) AS stock_volume, count(*) AS week_count
 FROM bars GROUP BY company_id, month_start"""
@@ -30,8 +31,9 @@ GROUP BY now.company_id, now.week_start, now.close_price"""
 TOP_MOVERS = f"""
 WITH {WEEKLY_SERIES}
 SELECT week_start, CASE WHEN weekly_return > 0 THEN 'gain' ELSE 'loss' END AS direction,
-    CAST(row_number() OVER (PARTITION BY week_start, weekly_return > 0 ORDER BY abs(weekly_return) DESC, company_id) AS INT)
-    AS place, company_id, symbol, weekly_return
+    CAST(row_number() OVER (PARTITION BY week_start, weekly_return > 0
+        ORDER BY abs(weekly_return) DESC, company_id) AS INT) AS place,
+    company_id, symbol, weekly_return
 FROM returns LEFT JOIN dim_company USING (company_id) WHERE weekly_return <> 0 QUALIFY place <= 10"""
 
 MOVING_AVERAGE_CROSSOVERS = f"""
@@ -102,14 +104,16 @@ WHERE own.company_id <> leader_id GROUP BY own.company_id, leader_id, industry H
 
 VOLUME_SPIKES = f"""
 WITH {WEEKLY_SERIES}
-SELECT now.*, median(CAST(other.stock_volume AS DOUBLE)) AS median_volume, now.stock_volume / median_volume AS volume_ratio
+SELECT now.*, median(CAST(other.stock_volume AS DOUBLE)) AS median_volume,
+    now.stock_volume / median_volume AS volume_ratio
 FROM volumes now JOIN volumes other USING (company_id)
 WHERE other.week_start BETWEEN now.week_start - 7 * 26 AND now.week_start - 7
-GROUP BY now.company_id, now.week_start, now.stock_volume HAVING count(*) >= 13 AND now.stock_volume > 3 * median_volume"""
+GROUP BY now.company_id, now.week_start, now.stock_volume
+HAVING count(*) >= 13 AND now.stock_volume > 3 * median_volume"""
 
 SECTOR_TURNOVER_ROLLUP = """
-SELECT CAST(grouping(cal_year) + grouping(sector) + grouping(industry) AS INT) AS rollup_level, cal_year, sector, industry,
-    count(*) AS bars, count(DISTINCT company_id) AS companies, sum(turnover) AS turnover
+SELECT CAST(grouping(cal_year) + grouping(sector) + grouping(industry) AS INT) AS rollup_level,
+    cal_year, sector, industry, count(*) AS bars, count(DISTINCT company_id) AS companies, sum(turnover) AS turnover
 FROM (
     SELECT company_id, date_id, max(close_price * stock_volume) AS turnover FROM fact_weekly_price
     WHERE close_price > 0 AND isfinite(close_price) AND stock_volume >= 0 GROUP BY company_id, date_id)
@@ -133,7 +137,8 @@ WITH RECURSIVE members AS (
 passes (sector, capped, factor) AS (
     SELECT DISTINCT sector, CAST(0 AS BIGINT), CAST(1 AS DOUBLE) FROM members
     UNION ALL
-    SELECT sector, count(*) FILTER (is_over), (1 - sum(weight_limit) FILTER (is_over)) / sum(raw_weight) FILTER (NOT is_over)
+    SELECT sector, count(*) FILTER (is_over),
+        (1 - sum(weight_limit) FILTER (is_over)) / sum(raw_weight) FILTER (NOT is_over)
     FROM (SELECT *, raw_weight * factor > weight_limit AS is_over FROM members JOIN passes USING (sector))
     GROUP BY sector, capped HAVING count(*) FILTER (is_over) > capped)
 SELECT members.*, least(weight_limit, raw_weight * factor) AS capped_weight
@@ -155,7 +160,8 @@ reached (symbol, other) AS (
     SELECT symbol, symbol FROM names
     UNION
     SELECT reached.symbol, sharer.symbol
-    FROM reached JOIN names held ON held.symbol = other JOIN names sharer USING (name) WHERE name NOT IN ('', 'none', 'null'))
+    FROM reached JOIN names held ON held.symbol = other JOIN names sharer USING (name)
+    WHERE name NOT IN ('', 'none', 'null'))
 SELECT symbol, min(other) AS issuer_symbol, count(*) AS group_size FROM reached GROUP BY symbol"""
 
 RETURNS_WITH_SECTOR = f"""

@@ -28,7 +28,7 @@ def spikes(volumes: DataFrame, factor: int = 3, weeks: int = 26, min_weeks: int
 
 
 def turnover_rollup(facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
-    """Bars, companies and traded value by year, sector and industry (`rollup_level` 0), with subtotals up to level 3."""
+    """Bars, companies and traded value by year, sector and industry (`rollup_level` 0), with subtotals to level 3."""
     traded = facts.where(is_usable_price("close_price") & (F.col("stock_volume") >= 0))
     # Summing per company and year first means that the four levels multiply years, not bars.
     years = (

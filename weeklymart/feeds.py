@@ -46,7 +46,7 @@ PROFILE_LENGTHS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """Everything that differs between the way of prices and the way of profiles from raw folder to staging."""
 

@@ -16,6 +16,11 @@ def month_start(moment: str) -> Column:
     return F.trunc(F.to_date(moment), "month")
 
 
+def in_utc(instant: Column | str) -> Column:
+    """An instant as the zoneless timestamp that a clock in UTC shows."""
+    return F.timestamp_add("microsecond", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def calendar_fields(moment: str) -> dict[str, Column]:
     """The date dimension's attributes; the week runs from Sunday 0 to Saturday 6."""
     fields = {

@@ -10,20 +10,17 @@ from math import inf
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"^([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?\z"
-_WHOLE = r"^[+-]?\d++\z"
-_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_WHOLE = r"[+-]?\d++"
+_DECIMAL = r"[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DECIMAL_PARTS = r"([+-]?)(?=\.?\d)(\d*+)\.?+(\d*+)(?:[eE]([+-]?\d++))?"
+_BLANKS = r"[ \t\r\n]*+"
 _BIGINT_DIGITS = 19
 
 
-def without_blanks(text: Column) -> Column:
-    """The text without surrounding spaces, tabs and line ends."""
-    return F.btrim(text, F.lit(" \t\r\n"))
-
-
 def iso_date(text: Column) -> Column:
     """A real calendar date written as yyyy-MM-dd."""
-    return F.when(text.rlike(_DATE), text.try_cast("date"))
+    return F.when(_is(text, _DATE), text).try_cast("date")
 
 
 def midnight(text: Column) -> Column:
@@ -31,25 +28,31 @@ def midnight(text: Column) -> Column:
     return iso_date(text).cast("timestamp_ntz")
 
 
-def decimal_number(text: Column) -> Column:
-    """A decimal number, exponent allowed, that fits a double."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < inf), value)
+def decimal_number(text: Column, padded: bool = False) -> Column:
+    """A decimal number, exponent allowed, that fits a double. If `padded`, blanks may surround it."""
+    value = F.when(_is(text, _DECIMAL, padded), text).try_cast("double")
+    # The remainder keeps a finite value and turns an overflow into NaN, so the text is parsed only once.
+    return F.nanvl(value % inf, F.lit(None))
 
 
 def whole_number(text: Column) -> Column:
     """Plain digits, optionally signed, that fit 64 bits."""
-    return F.when(text.rlike(_WHOLE), text.try_cast("bigint"))
+    return F.when(_is(text, _WHOLE), text).try_cast("bigint")
 
 
 def truncated_number(text: Column) -> Column:
-    """Any decimal number, cut toward zero to 64 bits: `123.7` is 123 and `1.2E11` is 120000000000.
+    """Any decimal number, padded or not, cut toward zero to 64 bits: `123.7` is 123 and `1.2E11` is 120000000000.
 
     The point is moved in the text, since a detour through double or decimal would lose or carry digits.
     """
-    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3, 4))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, group) for group in (1, 2, 3, 4))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     width = F.length(digits) - F.length(fraction) + F.when(exponent != "", exponent.try_cast("double")).otherwise(0)
     kept = F.rpad(digits, F.greatest(F.lit(0), F.least(width, F.lit(_BIGINT_DIGITS + 1))).cast("int"), "0")
-    shifted = F.concat(sign, F.lit("0"), kept)
-    return F.when(text.rlike(_WHOLE), text).when(text.rlike(_DECIMAL), shifted).try_cast("bigint")
+    is_whole, is_decimal = _is(text, _WHOLE, padded=True), _is(text, _DECIMAL, padded=True)
+    return F.when(is_whole, text).when(is_decimal, F.concat(sign, F.lit("0"), kept)).try_cast("bigint")
+
+
+def _is(text: Column, pattern: str, padded: bool = False) -> Column:
+    blanks = _BLANKS if padded else ""
+    return text.rlike(rf"^{blanks}{pattern}{blanks}\z")

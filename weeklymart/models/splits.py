@@ -59,7 +59,8 @@ def _with_surroundings(bars: DataFrame) -> DataFrame:
     """Add the `jump` down from the last close to this open, and the levels and volumes on both sides, as logarithms."""
     log_prices = F.array_compact(F.array(*(F.when(is_usable_price(price), F.ln(price)) for price in PRICE_MEASURES)))
     weeks = in_week_order()
-    last_close = F.last(_trusted("close_price"), ignorenulls=True).over(weeks.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_weeks = weeks.rowsBetween(Window.unboundedPreceding, -1)
+    last_close = F.last(_trusted("close_price"), ignorenulls=True).over(earlier_weeks)
     return (
         bars.withColumns({"log_prices": log_prices, "log_volume": F.ln("stock_volume")})
         .withColumn("level", array_median("log_prices"))

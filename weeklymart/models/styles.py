@@ -57,7 +57,8 @@ def assign_styles(features: DataFrame, styles: int = 4, seed: int = 7) -> DataFr
 def _fit(points: DataFrame, styles: int, seed: int, good_cost: float) -> KMeansModel:
     models = []
     for start in range(MAX_STARTS):
-        models.append(KMeans(k=styles, seed=seed + start, maxIter=100, tol=0.01, predictionCol="cluster_id").fit(points))
+        k_means = KMeans(k=styles, seed=seed + start, maxIter=100, tol=0.01, predictionCol="cluster_id")
+        models.append(k_means.fit(points))
         if models[-1].summary.trainingCost <= good_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -18,7 +18,7 @@ from weeklymart.feeds import (
 )
 from weeklymart.functions.conditions import first_label
 from weeklymart.functions.json_text import distinct_members, json_object, last_values
-from weeklymart.functions.parsing import decimal_number, iso_date, truncated_number, without_blanks
+from weeklymart.functions.parsing import decimal_number, iso_date, truncated_number
 from weeklymart.operators.frames import evaluate_once
 from weeklymart.operators.records import is_too_long
 from weeklymart.schemas import PRICE_MEASURES, PROFILE_COLUMNS
@@ -62,7 +62,7 @@ def parse_company_documents(objects: DataFrame) -> DataFrame:
     return (
         evaluate_once(objects, "document", json_object("body"))
         .withColumns(dict(zip(PROFILE_KEYS, last_values("document", keys), strict=True)))
-        .withColumns({"reason": reason, "market_cap": truncated_number(without_blanks(F.col("market_cap")))})
+        .withColumns({"reason": reason, "market_cap": truncated_number(F.col("market_cap"))})
         .drop("document")
     )
 
@@ -83,8 +83,8 @@ def entry_values(texts: dict[str, Column]) -> dict[str, Column]:
     """The typed values of an entry's texts, null where one is missing, unreadable or too large."""
     return {
         "week_date": iso_date(texts["week_date"]),
-        **{price: decimal_number(without_blanks(texts[price])) for price in PRICE_MEASURES},
-        "stock_volume": truncated_number(without_blanks(texts["stock_volume"])),
+        **{price: decimal_number(texts[price], padded=True) for price in PRICE_MEASURES},
+        "stock_volume": truncated_number(texts["stock_volume"]),
     }
 
 

@@ -26,7 +26,7 @@ def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False)
     `too_long` or, with `require_keys`, `null_key`. Every body also gives one row with a null record, so that one pass
     accounts for the files themselves, even empty ones.
     """
-    texts = {column: csv_text.null_if_marker(F.col(f"fields.{column}")) for column in feed.record_types}
+    texts = {column: F.col(f"{column}_text") for column in feed.record_types}
     typed = {column: _READERS[kind](texts[column]) for column, kind in feed.record_types.items() if kind in _READERS}
     rules = {
         "field_count": F.isnotnull("fields.misshapen"),
@@ -40,7 +40,7 @@ def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False)
     records = files.withColumn("record", F.explode(all_records)).drop("body")
     return (
         evaluate_once(records, "fields", csv_text.fields("record", feed.record_types))
+        .withColumns({f"{column}_text": csv_text.null_if_marker(F.col(f"fields.{column}")) for column in texts})
         .withColumns(texts | typed)
-        .withColumn("reason", first_label(rules))
-        .drop("fields")
+        .select(*records.columns, *texts, first_label(rules).alias("reason"))
     )

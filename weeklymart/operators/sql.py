@@ -17,7 +17,8 @@ _TOO_LONG = """(greatest(length(symbol), length(asset_type), length(exchange_cod
 
 
 def _date(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN try_cast({text} AS DATE) END"
+    is_date = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'"
+    return f"CASE WHEN {is_date} THEN try_cast({text} AS DATE) END"
 
 
 def _double(text: str, blanks: str = "") -> str:

@@ -24,6 +24,7 @@ from weeklymart.plans import (
     history,
     increment,
     redrive,
+    screened,
     staging,
     transform,
     upsert,
@@ -176,6 +177,13 @@ def load_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_facts(mart, rows_with_is_new(mart, FACT, batch), ["symbol", "market_cap"])
 
 
+def load_screened_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts inserted by a load that sets unfit rows aside and takes only the newest delivery of each key."""
+    staged, mart = working_copy(spark, data_dir, *STAGING_TABLES), working_copy(spark, data_dir, *MART_TABLES)
+    batch = screened.load_screened(spark, staged.location, mart.location)
+    return describe_facts(mart, rows_added(mart, AUDITED_FACT, batch), ["symbol", "market_cap"]).drop(*FACT_KEY)
+
+
 def load_runs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts inserted by merging the staged runs one after another, each with the run that inserted it."""
     staged, mart = working_copy(spark, data_dir, *STAGING_TABLES), working_copy(spark, data_dir, *MART_TABLES)

@@ -19,7 +19,7 @@ _IS_WATCHED = "symbol IN (SELECT symbol FROM symbol_universe)"
 
 
 def _through_stage(*columns: str) -> str:
-    return ", ".join(f"CASE WHEN {column} NOT IN ('', 'NULL', 'null') THEN {column} END AS {column}" for column in columns)
+    return ", ".join(f"CASE WHEN {name} NOT IN ('', 'NULL', 'null') THEN {name} END AS {name}" for name in columns)
 
 
 _STAGED_PROFILE = f"{_through_stage(*PROFILE.split(', ')[:-1])}, market_cap"
@@ -102,7 +102,8 @@ SELECT symbol, company_name, market_cap, week_date, year(week_date) AS cal_year,
 FROM price_records JOIN (SELECT DISTINCT {PROFILE} FROM company_records) USING (symbol) WHERE week_date IS NOT NULL"""
 
 ASSIGN_SURROGATE_KEYS = """
-SELECT symbol, (SELECT coalesce(max(company_id), 0) FROM dim_company) + row_number() OVER (ORDER BY symbol) AS company_id
+SELECT symbol,
+    (SELECT coalesce(max(company_id), 0) FROM dim_company) + row_number() OVER (ORDER BY symbol) AS company_id
 FROM (SELECT symbol FROM stock_info UNION SELECT symbol FROM company_info EXCEPT SELECT symbol FROM dim_company)
 WHERE symbol IS NOT NULL"""
 
@@ -116,6 +117,21 @@ UNION ALL SELECT *, true FROM ({DIM_COMPANY_INITIAL}) ANTI JOIN dim_company USIN
 
 LOAD_INCREMENT = f"WITH {_MERGED_FACT} SELECT * FROM merged_fact"
 
+LOAD_SCREENED_INCREMENT = f"""
+WITH {NEWEST_PROFILES},
+companies AS (
+    SELECT company_id, symbol, market_cap FROM dim_company
+    UNION ALL SELECT NULL, symbol, market_cap FROM newest_profiles ANTI JOIN dim_company USING (symbol)),
+prices AS (
+    FROM stock_info
+    WHERE week_date IS NOT NULL AND stock_volume >= 0 AND low_price > 0 AND isfinite(high_price)
+        AND open_price BETWEEN low_price AND high_price AND close_price BETWEEN low_price AND high_price
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, week_date ORDER BY run_no DESC, loaded_at DESC, {GREATEST_MEASURES}) = 1)
+SELECT symbol, market_cap, week_date, {MEASURES}, run_no
+FROM prices JOIN companies USING (symbol) LEFT JOIN dim_date USING (week_date)
+ANTI JOIN fact_weekly_price USING (company_id, date_id)"""
+
 LOAD_RUNS_IN_ORDER = f"""
 WITH new_companies AS (
     SELECT DISTINCT {PROFILE}, run_no FROM company_info ANTI JOIN dim_company USING (symbol)
@@ -165,7 +181,8 @@ UPSERT_RESTATED_PRICES = f"""
 WITH {NEWEST_PRICES},
 changes AS (FROM newest_prices JOIN dim_company USING (symbol) LEFT JOIN dim_date USING (week_date))
 SELECT company_id, week_date, {MEASURES}, CASE
-    WHEN EXISTS (FROM fact_weekly_price fact WHERE fact.company_id = changes.company_id AND fact.date_id = changes.date_id)
+    WHEN EXISTS (
+        FROM fact_weekly_price fact WHERE fact.company_id = changes.company_id AND fact.date_id = changes.date_id)
     THEN 'replaced' ELSE 'inserted' END AS outcome
 FROM changes
 UNION ALL

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from hashlib import sha256
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
 from weeklymart.functions.conditions import first_label
+from weeklymart.functions.dates import in_utc
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.schemas import COMPANY_INFO, STAGING_TABLES, STOCK_INFO, Table
 from weeklymart.session import concurrently
@@ -40,25 +42,25 @@ def copy_stage(spark: SparkSession, stage: str, staging: str, default_run: int =
 
 
 def copy_folder(spark: SparkSession, feed: Feed, folder: str, staging: str, default_run: int = 1) -> None:
-    """Append the records of all files below a folder that were not loaded before. Known files are not opened."""
+    """Append the records of all files below a folder that were not loaded before."""
     store = TableStore(spark, staging)
-    known = store.read(loaded_files(feed)).select(F.col("file_path").alias("object_key"))
-    new = list_stage_files(spark, folder).join(known, "object_key", "anti")
-    store.publish(write_records(store, new, feed, folder, default_run))
+    if parts := write_new_records(store, list_stage_files(spark, folder), feed, folder, default_run):
+        store.publish(parts)
 
 
-def write_records(
+def write_new_records(
     store: TableStore, listing: DataFrame, feed: Feed, folder: str, default_run: int = 1, require_keys: bool = False
 ) -> list[Part]:
-    """Read the listed files of a stage folder once, and write apart: staged rows, rejected records and the files' names.
+    """In one pass over listed stage files, write apart their accepted records, their rejected ones and their names.
 
-    A file belongs to the run whose `run_no=N` folder it lies in, else to `default_run`. Nothing is published.
+    Files that any load has taken before are not opened, so a stream can follow a bulk load of the same folder. A file
+    belongs to the run whose `run_no=N` folder it lies in, else to `default_run`. Nothing is published.
     """
-    stamps = {
-        "run_no": F.coalesce(run_of_path("file_path"), F.lit(default_run)),
-        "loaded_at": F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()),
-    }
-    records = parse_stage_files(fetch_stage_files(listing, feed, folder).withColumns(stamps), feed, require_keys)
+    known = store.read(loaded_files(feed)).select(F.col("file_path").alias("object_key"))
+    files = fetch_stage_files(listing.join(known, "object_key", "anti"), feed, folder)
+    run_no = F.coalesce(run_of_path("file_path"), F.lit(default_run))
+    stamped = files.withColumns({"run_no": run_no, "loaded_at": in_utc(F.current_timestamp())})
+    records = parse_stage_files(stamped, feed, require_keys)
     is_file, is_rejected = F.isnull("record"), F.isnotnull("reason")
     side = first_label({loaded_files(feed).name: is_file, rejected_records(feed).name: is_rejected}, feed.staging.name)
     sorted_out = (
@@ -89,9 +91,9 @@ class StagedBatch:
     def profiles(self) -> DataFrame:
         return self.store.read(COMPANY_INFO, self.parts)
 
-    def consume(self) -> None:
-        """Take exactly these rows out of both staging tables, in one step."""
-        self.store.publish(retired=self.parts, batch=f"{self.name}.consumed")
+    def consume(self, set_aside: Iterable[Part] = ()) -> None:
+        """In one step, take exactly these rows out of staging and publish those of them that were set aside."""
+        self.store.publish(set_aside, self.parts, f"{self.name}.consumed")
 
 
 def staged_batch(store: TableStore) -> StagedBatch:

@@ -31,6 +31,10 @@ QUARANTINED_DOCUMENTS = Table(
 OUTGOING_FILES = Table("outgoing_files", {})
 
 
+class UnusableDocuments(ValueError):
+    """A strict run met documents that it would otherwise have quarantined."""
+
+
 def transform_log(spark: SparkSession, stage: str) -> TableStore:
     """The transform's own tables: claimed and consumed objects, converted records and the quarantine."""
     return TableStore(spark, f"{stage}/transform_log")
@@ -42,10 +46,13 @@ def converted_records(feed: Feed) -> Table:
     return Table(f"converted_{feed.kind}_records", {"object_key": "string", "run_no": "int", **types})
 
 
-def transform(spark: SparkSession, raw: str, stage: str, require_both_kinds: bool = False) -> int | None:
+def transform(
+    spark: SparkSession, raw: str, stage: str, require_both_kinds: bool = False, strict: bool = False
+) -> int | None:
     """Finish a stopped run, or else convert all new documents. Returns the run's number, or None if none started.
 
-    With `require_both_kinds`, a run starts only once both prefixes hold a new document.
+    With `require_both_kinds`, a run starts only once both prefixes hold a new document. With `strict`, an unusable
+    document stops the run, which can be finished once the document is repaired, or without `strict`.
     """
     log = transform_log(spark, stage)
     run_no = 1 + sum(batch.endswith(".consumed") for batch in log.batches())
@@ -58,7 +65,7 @@ def transform(spark: SparkSession, raw: str, stage: str, require_both_kinds: boo
 
     def convert(feed: Feed, listing: Part) -> None:
         objects = fetch_objects(log.read(CLAIMED_OBJECTS, [listing]), raw)
-        convert_documents(objects.withColumn("run_no", F.lit(run_no)), feed, stage, run_no)
+        convert_documents(objects.withColumn("run_no", F.lit(run_no)), feed, stage, run_no, strict)
 
     feeds = {feed.kind: feed for feed in FEEDS}
     concurrently(spark, *(partial(convert, feeds[part.partition], part) for part in claim))
@@ -67,7 +74,7 @@ def transform(spark: SparkSession, raw: str, stage: str, require_both_kinds: boo
     return run_no
 
 
-def convert_documents(objects: DataFrame, feed: Feed, stage: str, run_no: int = 1) -> DataFrame:
+def convert_documents(objects: DataFrame, feed: Feed, stage: str, run_no: int = 1, strict: bool = False) -> DataFrame:
     """Write the feed's documents among `objects` to the run's stage folder, and return the records written.
 
     The documents are parsed once. Unusable ones go to the quarantine, and the CSV folder appears only when complete.
@@ -76,6 +83,9 @@ def convert_documents(objects: DataFrame, feed: Feed, stage: str, run_no: int =
     table, step = converted_records(feed), f"run-{run_no}.{feed.kind}"
     if not log.is_published(step):
         parts = write_converted(log, flatten_documents(objects, feed), feed)
+        unusable = [part.folder for part in parts if part.table == QUARANTINED_DOCUMENTS.name]
+        if strict and unusable:
+            raise UnusableDocuments(f"run {run_no} holds unusable {feed.kind} documents; see {unusable[0]}")
         outgoing = Part.of(OUTGOING_FILES.name, log.new_folder(OUTGOING_FILES.name))
         write_stage_files(log.read(table, parts), feed, outgoing.folder)
         log.publish([*parts, outgoing], batch=step)

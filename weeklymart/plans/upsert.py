@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import any_null
@@ -12,6 +12,7 @@ from weeklymart.operators.joins import flagged_keys, join_lookup, unmatched
 from weeklymart.operators.latest import newest_prices, newest_profiles
 from weeklymart.operators.star import keyed_weeks, new_company_rows, with_date
 from weeklymart.plans.increment import merge_dates
+from weeklymart.plans.staging import staged_batch
 from weeklymart.plans.years import fact_parts_of, write_facts
 from weeklymart.schemas import (
     AUDITED_DIM_COMPANY,
@@ -30,6 +31,16 @@ UPSERTED_FACT = AUDITED_FACT.extended(outcome="string")
 UPSERTED_DIM_COMPANY = AUDITED_DIM_COMPANY.extended(outcome="string")
 
 
+def upsert_staged(spark: SparkSession, staging: str, mart: str) -> str:
+    """Upsert everything staged, profiles first, then take it out of staging. Returns the batch's name."""
+    batch, store = staged_batch(TableStore(spark, staging)), TableStore(spark, mart)
+    if batch.parts:
+        upsert_profiles(store, batch.profiles)
+        upsert_prices(store, batch.prices)
+        batch.consume()
+    return batch.name
+
+
 def upsert_prices(mart: TableStore, prices: DataFrame) -> DataFrame:
     """Make the newest staged bar of each known symbol and date the only fact of its id pairs.
 

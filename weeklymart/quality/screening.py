@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import first_label
 from weeklymart.functions.numbers import broken_bar_rule
-from weeklymart.schemas import COMPANY_INFO, QUARANTINED_PRICES, QUARANTINED_PROFILES, STOCK_INFO, Table
+from weeklymart.operators.joins import flag_matched
+from weeklymart.schemas import COMPANY_INFO, QUARANTINED_PRICES, QUARANTINED_PROFILES, STOCK_INFO, WAITING_PRICES, Table
 from weeklymart.session import concurrently
 from weeklymart.sources.store import Part, TableStore
 
@@ -43,6 +44,13 @@ def write_screened(store: TableStore, rows: DataFrame, fit: Table, quarantine: T
     return store.write_split(rows.withColumn("reason", reason), table_name, run=F.col("run_no"))
 
 
+def write_sorted_prices(store: TableStore, prices: DataFrame, companies: DataFrame, reason: Column) -> list[Part]:
+    """As `write_screened`, with a third side: fit prices whose symbol `companies` lacks are written as waiting."""
+    checked = flag_matched(prices, companies, ["symbol"], "has_company").withColumn("reason", reason)
+    set_aside = {QUARANTINED_PRICES.name: F.isnotnull("reason"), WAITING_PRICES.name: ~F.col("has_company")}
+    return store.write_split(checked, first_label(set_aside, otherwise=STOCK_INFO.name), run=F.col("run_no"))
+
+
 def _screen(staging: TableStore, table: Table, quarantine: Table, reason: Column) -> None:
     staged = staging.parts(table)
     staging.publish(write_screened(staging, staging.read(table, staged), table, quarantine, reason), staged)

@@ -59,8 +59,8 @@ WITH {_STAGE_RECORDS},
 files AS (
     SELECT *, first_value(file_path) OVER (PARTITION BY kind, body ORDER BY landed_at, file_path) AS original
     FROM (SELECT 'price' AS kind, * FROM price_stage_files UNION ALL SELECT 'company', * FROM company_stage_files))
-SELECT kind, file_path, files.run_no, count(record) AS records_seen, count(record) - count(reason) AS records_loaded, CASE
-    WHEN records_seen = 0 THEN 'empty' WHEN records_loaded = records_seen THEN 'loaded'
+SELECT kind, file_path, files.run_no, count(record) AS records_seen, count(record) - count(reason) AS records_loaded,
+    CASE WHEN records_seen = 0 THEN 'empty' WHEN records_loaded = records_seen THEN 'loaded'
     WHEN records_loaded = 0 THEN 'failed' ELSE 'partly_loaded' END AS status,
     CASE WHEN records_seen > 0 AND original <> file_path THEN original END AS replay_of
 FROM files LEFT JOIN records USING (kind, file_path) GROUP BY kind, file_path, files.run_no, original"""
@@ -69,11 +69,13 @@ REJECTED_STAGE_RECORDS = f"WITH {_STAGE_RECORDS} SELECT * FROM records WHERE rea
 
 NULL_KEY_SPLIT = """
 SELECT 'price' AS kind,
-    CASE WHEN symbol IS NOT NULL THEN 'null_date' WHEN week_date IS NULL THEN 'null_both' ELSE 'null_symbol' END AS reason,
+    CASE WHEN symbol IS NOT NULL THEN 'null_date' WHEN week_date IS NULL THEN 'null_both'
+        ELSE 'null_symbol' END AS reason,
     symbol, week_date, close_price, NULL AS company_name, run_no, loaded_at
 FROM stock_info WHERE symbol IS NULL OR week_date IS NULL
 UNION ALL
-SELECT 'company', 'null_symbol', symbol, NULL, NULL, company_name, run_no, loaded_at FROM company_info WHERE symbol IS NULL"""
+SELECT 'company', 'null_symbol', symbol, NULL, NULL, company_name, run_no, loaded_at
+FROM company_info WHERE symbol IS NULL"""
 
 INVALID_BARS = f"""
 SELECT symbol, week_date, {MEASURES}, run_no, CASE
@@ -82,7 +84,8 @@ SELECT symbol, week_date, {MEASURES}, run_no, CASE
         OR NOT isfinite(greatest(open_price, high_price, low_price, close_price)) THEN 'bad_price'
     WHEN stock_volume < 0 THEN 'negative_volume'
     WHEN high_price < low_price THEN 'high_below_low'
-    WHEN greatest(open_price, close_price) > high_price OR least(open_price, close_price) < low_price THEN 'outside_range'
+    WHEN greatest(open_price, close_price) > high_price OR least(open_price, close_price) < low_price
+        THEN 'outside_range'
     END AS reason
 FROM stock_info WHERE reason IS NOT NULL"""
 
@@ -99,7 +102,8 @@ spellings AS (
     FROM (FROM known UNION SELECT symbol FROM stock_info))
 SELECT symbol, count(*) AS row_count, count(DISTINCT week_date) AS dates, min(week_date) AS first_week,
     max(week_date) AS last_week,
-    (SELECT min(symbol) FROM known JOIN spellings other USING (symbol) WHERE other.spelling = own.spelling) AS likely_symbol
+    (SELECT min(symbol) FROM known JOIN spellings other USING (symbol)
+        WHERE other.spelling = own.spelling) AS likely_symbol
 FROM stock_info ANTI JOIN known USING (symbol) JOIN spellings own USING (symbol) GROUP BY symbol, own.spelling"""
 
 MERGE_PREVIEW = f"""
@@ -133,7 +137,8 @@ IGNORED_COMPANY_CHANGES = f"WITH {NEWEST_PROFILES}" + " UNION ALL ".join(
     f"""
     SELECT company_id, '{column}' AS column_name, symbol, CAST(kept.{column} AS VARCHAR) AS stored_value,
         CAST(staged.{column} AS VARCHAR) AS staged_value, run_no
-    FROM dim_company kept JOIN newest_profiles staged USING (symbol) WHERE kept.{column} IS DISTINCT FROM staged.{column}"""
+    FROM dim_company kept JOIN newest_profiles staged USING (symbol)
+    WHERE kept.{column} IS DISTINCT FROM staged.{column}"""
     for column in ATTRIBUTES.split(", ")
 )
 
@@ -160,7 +165,8 @@ WITH {WEEKLY_SERIES}
 SELECT symbol, count(DISTINCT list_id) AS lists, max(week_date) AS last_week,
     CAST((SELECT max(week_date) FROM dated_facts) AS DATE) - CAST(last_week AS DATE) AS days_behind, CASE
     WHEN count(company_id) = 0 THEN 'no_company' WHEN last_week IS NULL THEN 'no_prices'
-    WHEN CAST(last_week AS DATE) + 7 <= (SELECT max(week_date) FROM dated_facts) THEN 'stale' ELSE 'current' END AS status
+    WHEN CAST(last_week AS DATE) + 7 <= (SELECT max(week_date) FROM dated_facts) THEN 'stale'
+        ELSE 'current' END AS status
 FROM symbol_universe LEFT JOIN dim_company USING (symbol) LEFT JOIN dated_facts USING (company_id) GROUP BY symbol"""
 
 MISSING_WEEKS = f"""
@@ -183,7 +189,8 @@ SELECT company_id, symbol, week_date, close_price, stock_volume, quote_days, dai
 FROM facts JOIN daily USING (fact_no)"""
 
 EXACT_STAGING_CARDINALITY = """
-SELECT run_no, count(*) AS row_count, count(DISTINCT symbol) AS symbols, count(DISTINCT (symbol, week_date)) AS weekly_keys
+SELECT run_no, count(*) AS row_count, count(DISTINCT symbol) AS symbols,
+    count(DISTINCT (symbol, week_date)) AS weekly_keys
 FROM stock_info WHERE symbol IS NOT NULL AND week_date IS NOT NULL GROUP BY ROLLUP (run_no)"""
 
 EXACT_ROWS_PER_SYMBOL = """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
 from weeklymart.functions.conditions import first_label
+from weeklymart.operators.frames import evaluate_once
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.sources.scratch import materialize
@@ -38,5 +39,6 @@ def load_history(counted_files: DataFrame) -> DataFrame:
 
 def rejections(files: DataFrame, feed: Feed) -> DataFrame:
     """The records that a load would reject, each with its file, the reason and its whole text."""
-    rejected = parse_stage_files(files, feed).where(F.isnotnull("record") & F.isnotnull("reason"))
+    records = parse_stage_files(files, feed).where(F.isnotnull("record"))
+    rejected = evaluate_once(records, "reason", F.col("reason")).where(F.isnotnull("reason"))
     return rejected.select(F.lit(feed.kind).alias("kind"), "file_path", "run_no", "reason", "record")

@@ -70,7 +70,7 @@ def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None)
         pieces = listing.select("object_key", F.lit(0).alias("offset"), "size")
     # Names are small and the work behind them is not, so the number of tasks must not follow their size.
     spread = pieces.repartition(task_count(spark), "object_key", "offset")
-    read = partial(_read_pieces, Files(spark, root).root)
+    read = partial(_read_pieces, Files(spark, root).root, piece_bytes)
     return spread.mapInArrow(read, "object_key string, offset bigint, body string")
 
 
@@ -95,10 +95,10 @@ class _Bucket:
         found = (info for info in self.system.get_file_info(selector) if info.is_file or not recursive)
         return [(info.path[len(self.base) + 1 :], info.size if info.is_file else None) for info in found]
 
-    def read(self, key: str, offset: int, size: int) -> str:
+    def read(self, key: str, offset: int, piece_bytes: int | None) -> str:
         with BufferedReader(self.system.open_input_file(f"{self.base}/{key}")) as file:
             file.seek(offset)
-            return (file.read(size) + file.readline()).decode(errors="replace")
+            return (file.read(piece_bytes) + file.readline()).decode(errors="replace")
 
     def write(self, key: str, body: str) -> None:
         if {"", ".", ".."} & set(key.split("/")):
@@ -138,12 +138,12 @@ def _list_subfolders(root: str, batches: Batches) -> Batches:
             yield _entry_batch(list(chain(*bucket.each(bucket.entries, folders[start : start + FOLDERS_PER_BATCH]))))
 
 
-def _read_pieces(root: str, batches: Batches) -> Batches:
+def _read_pieces(root: str, piece_bytes: int | None, batches: Batches) -> Batches:
     bucket = _Bucket(root)
     for batch in batches:
         for pieces in _within_batch_bytes(batch):
-            keys, offsets, sizes = (column.to_pylist() for column in pieces.columns)
-            bodies = bucket.each(bucket.read, keys, offsets, sizes)
+            keys, offsets = pieces["object_key"].to_pylist(), pieces["offset"].to_pylist()
+            bodies = bucket.each(partial(bucket.read, piece_bytes=piece_bytes), keys, offsets)
             yield pa.record_batch({"object_key": keys, "offset": offsets, "body": bodies})
 
 

@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
-from weeklymart.sources.files import Files
 from weeklymart.sources.objects import fetch_objects, list_objects
-from weeklymart.sources.watch import watch_folder
+from weeklymart.sources.watch import watch_objects
 
 PIECE_BYTES = 16 * 1024 * 1024
 
-_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def run_folder(run_no: int) -> str:
     """The name of the folder that holds one run's files."""
@@ -54,12 +49,7 @@ def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_stage_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same listing as a stream of the files that appear. They are not opened, and empty ones are left out."""
-    root = Files(spark, folder).root
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    below_root = F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root)) + 2))
-    files = watch_folder(spark, root, "binaryFile", _BINARY_FILE, files_per_batch)
-    return files.select(below_root.alias("object_key"), F.col("length").alias("size"))
+    return watch_objects(spark, folder, files_per_batch=files_per_batch).select("object_key", "size")
 
 
 def fetch_stage_files(listing: DataFrame, feed: Feed, folder: str) -> DataFrame:

@@ -2,27 +2,47 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from weeklymart.functions.dates import in_utc
 from weeklymart.schemas import Table
 from weeklymart.sources.files import Files
 
 # The file stream would otherwise ignore a file whose time stamp is a week older than the newest one.
 NO_FILE_IS_TOO_OLD = "36500d"
 
+_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of a table's rows, from the Parquet files that appear at any depth below a folder."""
+    return _watch(spark, folder, "parquet", table.ddl, files_per_batch)
+
+
+def watch_objects(spark: SparkSession, root: str, prefix: str = "", files_per_batch: int | None = None) -> DataFrame:
+    """A stream of `object_key`, `size`, `landed_at` (in UTC) and `body` of the files that appear under a prefix.
 
-def watch_folder(
-    spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of what the files at any depth below a folder hold. The folder need not exist yet."""
+    Files are opened only if `body` is used. Spark's file stream never shows an empty file.
+    """
+    root = Files(spark, root).root
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return _watch(spark, f"{root}/{prefix}", "binaryFile", _BINARY_FILE, files_per_batch).select(
+        F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2)).alias("object_key"),
+        F.col("length").alias("size"),
+        in_utc("modificationTime").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
+def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int | None) -> DataFrame:
     files = Files(spark, folder)
     files.make_folder(files.root)
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(files.root, file_format, schema)
-
-
-def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of a table's rows, from the Parquet files that appear below a folder."""
-    return watch_folder(spark, folder, "parquet", table.ddl, files_per_batch)

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weeklymart.feeds import COMPANIES, PRICES, Feed
 from weeklymart.functions.conditions import any_null, first_label
 from weeklymart.operators.documents import flatten_documents, is_document
-from weeklymart.plans.staging import write_records
+from weeklymart.plans.staging import write_new_records
 from weeklymart.plans.transform import write_converted
 from weeklymart.schemas import BAR_COLUMNS, BAR_TYPES, Table
-from weeklymart.sources.stage import watch_stage_files
+from weeklymart.sources.stage import run_of_path, watch_stage_files
 from weeklymart.sources.store import TableStore
+from weeklymart.sources.watch import watch_objects
 from weeklymart.streaming.runner import start_batches, start_updates
 
 # How long the second kind of document may lag behind the first before a run counts as late.
@@ -36,6 +37,15 @@ ARRIVAL_GATES = Table(
 DISTINCT_PRICES = Table("distinct_prices", BAR_TYPES)
 
 
+def watch_documents(spark: SparkSession, raw: str, feed: Feed, default_run: int = 1) -> DataFrame:
+    """The objects that land under a feed's raw prefix, as a stream for the arrival gate or the conversion.
+
+    An object belongs to the run whose `run_no=N` folder it lies in, else to `default_run`.
+    """
+    run_no = F.coalesce(run_of_path("object_key"), F.lit(default_run))
+    return watch_objects(spark, raw, feed.raw_prefix).withColumn("run_no", run_no)
+
+
 def start_arrival_gate(
     price_objects: DataFrame, company_objects: DataFrame, store: TableStore, progress: str, every: str | None = None
 ) -> StreamingQuery:
@@ -87,7 +97,7 @@ def start_ingest(
 
     def store_batch(listing: DataFrame, batch: str) -> None:
         if not staging.is_published(batch):
-            staging.publish(write_records(staging, listing, feed, folder), batch=batch)
+            staging.publish(write_new_records(staging, listing, feed, folder), batch=batch)
 
     return start_batches(watch_stage_files(staging.spark, folder, files_per_batch), progress, store_batch, every)
 

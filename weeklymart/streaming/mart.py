@@ -13,18 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weeklymart.feeds import FEEDS, Feed
-from weeklymart.functions.conditions import first_label
 from weeklymart.operators.frames import union_all
 from weeklymart.operators.joins import flag_matched, unmatched
 from weeklymart.plans.increment import merge_companies, merge_dates, merge_dimensions, merge_facts, write_new_facts
-from weeklymart.plans.staging import StagedBatch, staged_runs, write_records
-from weeklymart.quality.screening import null_price_key, null_profile_key, write_screened
+from weeklymart.plans.staging import StagedBatch, staged_runs, write_new_records
+from weeklymart.quality.screening import null_price_key, null_profile_key, write_screened, write_sorted_prices
 from weeklymart.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
     COMPANY_INFO,
     DIM_COMPANY,
-    QUARANTINED_PRICES,
     QUARANTINED_PROFILES,
     STOCK_INFO,
     WAITING_PRICES,
@@ -55,19 +53,16 @@ def start_company_merge(
 
 def start_fact_merge(prices: DataFrame, mart: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
     """Add new dates, then new facts, as prices arrive. Null keys go to quarantine; orphans wait for a re-drive."""
-    set_aside = {QUARANTINED_PRICES.name: F.isnotnull("reason"), WAITING_PRICES.name: ~F.col("has_company")}
-    side = first_label(set_aside, otherwise=STOCK_INFO.name)
 
     def store_batch(rows: DataFrame, batch: str) -> None:
         if not mart.is_published(batch):
-            checked = flag_matched(rows, mart.read(DIM_COMPANY), ["symbol"], "has_company")
-            mart.publish(mart.write_split(checked, side, run=F.col("run_no")), batch=batch)
+            mart.publish(write_sorted_prices(mart, rows, mart.read(DIM_COMPANY), null_price_key()), batch=batch)
         for run in staged_runs(mart, batch):
             merge_dates(mart, run.prices, run.name)
             merge_facts(mart, run.prices, run.name)
             run.consume()
 
-    return start_batches(prices.withColumn("reason", null_price_key()), progress, store_batch, every)
+    return start_batches(prices, progress, store_batch, every)
 
 
 def start_stage_to_mart(
@@ -84,7 +79,7 @@ def start_stage_to_mart(
 
     def load(listing: DataFrame, feed: Feed) -> list[Part]:
         own = listing.where(F.col("kind") == feed.kind)
-        return write_records(store, own, feed, feed.stage_folder(stage), require_keys=True)
+        return write_new_records(store, own, feed, feed.stage_folder(stage), require_keys=True)
 
     def store_batch(listing: DataFrame, batch: str) -> None:
         if not store.is_published(batch):

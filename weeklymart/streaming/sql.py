@@ -12,9 +12,11 @@ companies AS (
     WHERE starts_with(object_key, 'raw_data/company_info/') AND ends_with(object_key, '.json') GROUP BY run_no)
 SELECT run_no, coalesce(prices.objects, 0) AS price_objects, coalesce(companies.objects, 0) AS company_objects,
     first_price_at, first_company_at,
-    CASE first_price_at < first_company_at WHEN true THEN first_company_at WHEN false THEN first_price_at END AS opened_at,
+    CASE first_price_at < first_company_at
+        WHEN true THEN first_company_at WHEN false THEN first_price_at END AS opened_at,
     CASE WHEN opened_at IS NULL THEN 'waiting'
-        WHEN abs(epoch_us(first_price_at) - epoch_us(first_company_at)) <= 360000000 THEN 'open' ELSE 'late' END AS status
+        WHEN abs(epoch_us(first_price_at) - epoch_us(first_company_at)) <= 360000000 THEN 'open'
+        ELSE 'late' END AS status
 FROM prices FULL JOIN companies USING (run_no)"""
 
 STREAM_TRANSFORM_DOCUMENTS = f"""
