@@ -17,9 +17,11 @@ from weeklymart.schemas import PRICE_MEASURES, PROFILE_COLUMNS
 STORED_SYMBOLS = ["HOT", "AAA", "AAA", "BBB", "CCC", "DDD", "EEE", "FLAT", "", "ＡＢ", None, None, "IDLE"]
 PROFILED_SYMBOLS = ["HOT", "AAA", "BBB", "NEW", "LATE", "𝔸B", "N/A, \"x\"", "NULL", None]
 PRICED_SYMBOLS = [*PROFILED_SYMBOLS, "HOT", "HOT", "HOT", "CCC", "", " aaa ", "new", "ZZZ", "ＡＣ", "é"]
-TEXTS = [None, "", "None", "NULL", "null", "Null", " padded ", 'say "hi", ok', "a\\", "a\r\nb\nc", "Ünï", "ünï ", "#x", "y" * 101]
+PLACEHOLDERS = [None, "", "None", "NULL", "null", "Null"]
+TEXTS = [*PLACEHOLDERS, " padded ", 'say "hi", ok', "a\\", "a\r\nb\nc", "Ünï", "ünï ", "#x", "y" * 101]
 ODD_PRICES = [None, 0.0, -1.5, nan, inf, 1e-7, 123456789.125]
-NUMBER_TEXTS = ["None", "-", "", "123.7", "-0.9", "1.2E11", " 12 ", "+5", ".5", "5.", "1e999", "NaN", "1d", "0x10", "9" * 20, "1,5"]
+NUMBER_TEXTS = ["None", "-", "", "123.7", "-0.9", "1.2E11", " 12 ", "+5", ".5", "5."]
+NUMBER_TEXTS += ["1e999", "NaN", "1d", "0x10", "9" * 20, "1,5"]
 DATE_TEXTS = ["2024-13-01", "2023-02-29", "2024-02-29", "2024-1-5", " 2024-01-05", "2024-01-05T00:00", "", "2024-09-08"]
 BROKEN_BODIES = ["", " \n\t", "{}", "[]", "null", "12", "<html>", '{"Note": "slow down"}', "{'Symbol': 'A'}", '{"a": 1']
 RUNS = [1, 2, 10]
@@ -41,7 +43,9 @@ def write_awkward_tables(folder, seed=0):
         price_documents=_archive(rng, "object_key", _raw_keys(PRICES), _price_bodies(rng)),
         company_documents=_archive(rng, "object_key", _raw_keys(COMPANIES), _company_bodies(rng)),
         price_stage_files=_archive(rng, "file_path", _stage_paths(PRICES), _stage_bodies(rng, PRICES, _price_record)),
-        company_stage_files=_archive(rng, "file_path", _stage_paths(COMPANIES), _stage_bodies(rng, COMPANIES, _company_record)),
+        company_stage_files=_archive(
+            rng, "file_path", _stage_paths(COMPANIES), _stage_bodies(rng, COMPANIES, _company_record)
+        ),
         stock_info=_with_repeats(rng, [_staged_price(rng, dates) for _ in range(600)]),
         company_info=_with_repeats(rng, [_staged_profile(rng, rng.choice(PROFILED_SYMBOLS)) for _ in range(30)]),
         dim_date=dates,
@@ -66,7 +70,8 @@ def _measures(rng, close, odd_share=0.05):
 def _dates():
     wednesdays = [friday(week) - timedelta(days=2) for week in range(0, WEEKS, 9)]
     others = [None, None, friday(WEEKS - 1), friday(WEEKS - 2) + timedelta(hours=16), datetime(2024, 9, 8)]
-    rows = [date_row(1000 - 2 * index, moment) for index, moment in enumerate([*wednesdays, *map(friday, range(WEEKS)), *others])]
+    moments = [*wednesdays, *map(friday, range(WEEKS)), *others]
+    rows = [date_row(1000 - 2 * index, moment) for index, moment in enumerate(moments)]
     rows[20]["cal_year"] = None
     return rows
 
@@ -89,7 +94,8 @@ def _facts(rng, companies, dates):
         for row in [*dates, dict(date_id=1)]:
             close = 0.1 if is_flat else max(1.0, close + rng.choice([-2, -1, 0, 1, 2]))
             if rng.random() < 0.95:
-                rows.append(dict(company_id=company["company_id"], date_id=row["date_id"], **_measures(rng, close, 0 if is_flat else 0.02)))
+                measures = _measures(rng, close, 0 if is_flat else 0.02)
+                rows.append(dict(company_id=company["company_id"], date_id=row["date_id"], **measures))
     return rows
 
 
@@ -104,24 +110,32 @@ def _staged_price(rng, dates):
 
 
 def _staged_profile(rng, symbol):
-    return _profile(random.Random(f"{symbol}{rng.randrange(2)}"), symbol) | _load(rng, RUNS[1:] if symbol == "LATE" else RUNS)
+    one_of_two = _profile(random.Random(f"{symbol}{rng.randrange(2)}"), symbol)
+    return one_of_two | _load(rng, RUNS[1:] if symbol == "LATE" else RUNS)
 
 
 def _quote(rng, quote_id):
     day = None if rng.random() < 0.03 else date(2024, 12, 22) + timedelta(days=rng.randrange(17))
     keys = dict(quote_id=quote_id, symbol=rng.choice(PRICED_SYMBOLS), trade_date=day)
-    return keys | _measures(rng, rng.choice([49.0, 50.0]), 0.2) | dict(received_at=LOAD_TIME + timedelta(days=31 * rng.randrange(3)))
+    measures = _measures(rng, rng.choice([49.0, 50.0]), 0.2)
+    return keys | measures | dict(received_at=LOAD_TIME + timedelta(days=31 * rng.randrange(3)))
 
 
 def _archive(rng, key_column, key_of, bodies):
     return [
-        {key_column: key_of(index), "run_no": rng.choice(RUNS), "landed_at": LOAD_TIME + timedelta(minutes=3 * rng.randrange(40)), "body": body}
+        {
+            key_column: key_of(index),
+            "run_no": rng.choice(RUNS),
+            "landed_at": LOAD_TIME + timedelta(minutes=3 * rng.randrange(40)),
+            "body": body,
+        }
         for index, body in enumerate(bodies)
     ]
 
 
 def _raw_keys(feed):
-    unusual = {0: f"{feed.raw_prefix}0.JSON", 1: f"{feed.raw_prefix}1.json.tmp", 2: f"{feed.raw_prefix[:-1]}_old/2.json"}
+    folder = feed.raw_prefix.rstrip("/")
+    unusual = {0: f"{folder}/0.JSON", 1: f"{folder}/1.json.tmp", 2: f"{folder}_old/2.json"}
     return lambda index: unusual.get(index, f"{feed.raw_prefix}{['', 'a b/', 'a/_b/c%20+/'][index % 3]}{index}.json")
 
 
@@ -142,18 +156,21 @@ def _price_bodies(rng):
         return f'{{"Weekly Time Series": {{{entries}}}, "Meta Data": {json.dumps({"2. Symbol": symbol})}}}\n'
 
     sound = price_document("AAA", WEEKS)
-    misshapen = [json.dumps({"Meta Data": {"2. Symbol": "A"}, "Weekly Time Series": series}) for series in ([1], "x", None)]
-    return [sound] * 4 + [document(symbol) for symbol in PRICED_SYMBOLS * 2] + [*BROKEN_BODIES, *misshapen, sound * 2, sound + " x", f"[{sound}]", sound[:-1]]
+    misshapen = [json.dumps({"Meta Data": {"2. Symbol": "A"}, "Weekly Time Series": it}) for it in ([1], "x", None)]
+    damaged = [sound * 2, sound + " x", f"[{sound}]", sound[:-1]]
+    return [*[sound] * 4, *map(document, PRICED_SYMBOLS * 2), *BROKEN_BODIES, *misshapen, *damaged]
 
 
 def _company_bodies(rng):
     def document(symbol):
-        return company_document(symbol, Name=rng.choice(TEXTS), Description=rng.choice(TEXTS), MarketCapitalization=rng.choice([*NUMBER_TEXTS, None, 12]))
+        texts = dict(Name=rng.choice(TEXTS), Description=rng.choice(TEXTS))
+        return company_document(symbol, **texts, MarketCapitalization=rng.choice([*NUMBER_TEXTS, None, 12]))
 
     sound = company_document("NEW")
     repeated_keys = [sound[:-1] + ', "Name": "last", "Extra": 1, "Extra": null}', sound[:-1] + ', "Symbol": null}']
     lengths = [company_document("𝔸" * 50), company_document("A" * 51), company_document("A", Country="c" * 71)]
-    return [sound] * 4 + [document(symbol) for symbol in PROFILED_SYMBOLS * 2] + [*BROKEN_BODIES, *repeated_keys, *lengths, sound.replace("Sector", "sector"), sound * 2]
+    damaged = [sound.replace("Sector", "sector"), sound * 2]
+    return [*[sound] * 4, *map(document, PROFILED_SYMBOLS * 2), *BROKEN_BODIES, *repeated_keys, *lengths, *damaged]
 
 
 def _price_record(rng):
@@ -166,7 +183,8 @@ def _price_record(rng):
 
 def _company_record(rng):
     row = _staged_profile(rng, rng.choice(PROFILED_SYMBOLS))
-    return [row[column] for column in PROFILE_COLUMNS[:-1]] + [rng.choice(NUMBER_TEXTS) if rng.random() < 0.2 else row["market_cap"]]
+    market_cap = rng.choice(NUMBER_TEXTS) if rng.random() < 0.2 else row["market_cap"]
+    return [*(row[column] for column in PROFILE_COLUMNS[:-1]), market_cap]
 
 
 def _stage_bodies(rng, feed, make_record):

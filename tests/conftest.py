@@ -1,13 +1,18 @@
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from tests.awkward import write_awkward_tables
 from tests.support import write_tables
+from weeklymart.operators import joins
 from weeklymart.session import build_session
 from weeklymart.sources.store import TableStore
 
+# The tests run thousands of tiny jobs, for which quick compilation matters more than fast code.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,6 +20,9 @@ def spark(tmp_path_factory):
         "weeklymart-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
@@ -30,6 +38,16 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_as_if_large(spark):
+    """A session in which tiny tables take the paths of large ones: nothing is broadcast, and three rows are hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    with patch.multiple(joins, HOT_KEY_ROWS=3, HOT_KEY_SIGHTINGS=3):
+        yield session
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -1,17 +1,22 @@
-"""Building small tables and comparing results."""
+"""Building small tables, stopping jobs and comparing results."""
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import StreamingQueryException
 
 from weeklymart import schemas
 from weeklymart.feeds import METRIC_KEYS, PROFILE_KEYS
+from weeklymart.plans.views import describe_facts
+from weeklymart.sources.files import Files
+from weeklymart.sources.store import Part
 
 SOURCE_TABLES = (
     schemas.SYMBOL_UNIVERSE,
@@ -73,7 +78,8 @@ def price_document(symbol, *weeks, close="10.5"):
 
 
 def company_document(symbol, **others):
-    return json.dumps(dict.fromkeys(PROFILE_KEYS.values(), "x") | {"Symbol": symbol, "MarketCapitalization": "7"} | others)
+    members = dict.fromkeys(PROFILE_KEYS.values(), "x") | {"Symbol": symbol, "MarketCapitalization": "7"}
+    return json.dumps(members | others)
 
 
 def arrow_table(types, rows):
@@ -85,16 +91,22 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(getattr(table, "types", table), rows))
 
 
+def write_rows(folder, table, rows, name="rows"):
+    """Put a Parquet file with the rows into a folder, without a Spark job."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table.types, rows), f"{folder}/{name}.parquet", write_statistics=False)
+
+
 def append(store, table, rows):
-    store.publish([store.write(table, frame(store.spark, table, rows))])
+    folder = store.new_folder(table.name)
+    write_rows(folder.removeprefix("file:"), table, rows)
+    store.publish([Part.of(table.name, folder)])
 
 
 def write_tables(folder, **rows):
     """A data folder with all source tables; those not named are empty."""
-    Path(folder).mkdir(exist_ok=True)
     for table in SOURCE_TABLES:
-        content = arrow_table(table.types, rows.get(table.name, []))
-        pq.write_table(content, f"{folder}/{table.name}.parquet", write_statistics=False)
+        write_rows(folder, table, rows.get(table.name, []), table.name)
     return str(folder)
 
 
@@ -130,24 +142,36 @@ def assert_same_rows(actual, expected):
     assert len(got) == len(wanted)
 
 
-@contextmanager
-def settings(spark, values):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def as_if_large(spark):
-    """Settings under which tiny tables take the paths of large ones: no broadcasts and no merging of partitions."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
+def closes_in(mart):
+    """The mart's facts as sorted tuples of symbol, week number and close."""
+    facts = describe_facts(mart, mart.read(schemas.FACT), ["symbol"])
+    rows = rows_of(facts, "symbol", "week_date", "close_price")
+    return [(symbol, (moment - friday(0)).days // 7, close) for symbol, moment, close in rows]
+
+
+def run_with_stops(job, after_each_stop=lambda: None):
+    """Stop a job just before and just after every change that it publishes, restarting it until it ends.
+
+    Returns the number of stops.
+    """
+    write_text = Files.write_text
+    for stops in count():
+        allowed = [True] * (stops % 2)
+
+        def write_and_stop(files, path, text, allowed=allowed):
+            if allowed:
+                allowed.clear()
+                write_text(files, path, text)
+            raise Stop
+
+        try:
+            with patch.object(Files, "write_text", write_and_stop):
+                job()
+            return stops
+        except (Stop, StreamingQueryException) as error:
+            assert isinstance(error, Stop) or "support.Stop" in str(error), error
+            assert stops < 100, "the job does not get anywhere"
+        after_each_stop()
 
 
 def _rank(value):

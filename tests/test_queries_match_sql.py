@@ -1,34 +1,39 @@
-"""Every query against its plain SQL statement in DuckDB."""
+"""Every query against its plain SQL statement in DuckDB: on sample tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import as_if_large, assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 from weeklymart.catalog import all_queries
 
 QUERIES = all_queries()
 ESTIMATES = {"approx_staging_cardinality", "approx_heavy_symbols", "approx_return_quantiles", "market_factor"}
 EXACT = [name for name in QUERIES if name not in ESTIMATES]
+SESSION_FOR = {"sample_tables": "spark", "awkward_tables": "spark_as_if_large", "empty_tables": "spark"}
+QUERIES_AT_A_TIME = 6
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    statements = import_module(query.__module__.replace(".queries", ".sql"))
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, getattr(statements, name.upper())))
+@pytest.fixture(scope="module")
+def results(request):
+    """One small query leaves most cores idle, so the selected cases run side by side, ahead of their tests."""
 
+    def compute(name, spark, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_sample_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_tables, name):
-    with as_if_large(spark):
-        check(spark, name, awkward_tables)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, futures = ThreadPoolExecutor(QUERIES_AT_A_TIME), {}
+    for name, tables in ((case["name"], case["tables"]) for case in cases):
+        spark, data_dir = request.getfixturevalue(SESSION_FOR[tables]), request.getfixturevalue(tables)
+        futures[name, tables] = pool.submit(compute, name, spark, data_dir)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@pytest.mark.parametrize("tables", SESSION_FOR)
+def test_query_returns_the_rows_of_its_sql(request, results, tables, name):
+    statements = import_module(QUERIES[name].__module__.replace(".queries", ".sql"))
+    expected = run_sql(request.getfixturevalue(tables), getattr(statements, name.upper()))
+    assert_same_rows(results[name, tables].result(), expected)
