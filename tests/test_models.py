@@ -53,7 +53,7 @@ def test_sectors_are_learned_far_better_than_guessed(spark, large_tables):
     accuracy = np.mean([known == predicted for known, predicted in held_out])
     baseline = np.mean([known == labels.most_common(1)[0][0] for known, _ in held_out])
     assert accuracy >= baseline + 0.25
-    assert {predicted for _, _, predicted in rows} <= set(labels)
+    assert {predicted for _, _, predicted in rows} == set(labels)
     assert rows_of(sectors.held_out_accuracy(predictions)) == [pytest.approx((len(held_out), accuracy, baseline))]
 
 
@@ -71,6 +71,11 @@ def test_sectors_come_from_whole_descriptions_of_training_rows_only(spark):
     assert predicted == [(1, "ENERGY"), (2, "BANKS"), (5, "ENERGY"), (6, "ENERGY"), (7, "BANKS")]
 
 
+def test_without_any_words_the_commonest_sector_is_predicted(spark):
+    rows = [dict(company_id=n, description=" - ", sector=sector) for n, sector in enumerate("XABB")]
+    assert rows_of(sectors.predict_sectors(frame(spark, DIM_COMPANY, rows)), "predicted_sector") == [("B",)] * 4
+
+
 def test_the_volume_forecast_beats_repeating_last_week(spark, large_tables):
     forecasts = models.forecast_volume(spark, large_tables)
     actual, *guesses = np.array(rows_of(forecasts, "log_volume", "predicted_log_volume", "previous_log_volume")).T
@@ -150,6 +155,29 @@ def test_splits_are_found_and_undone_but_errors_and_crashes_are_not(spark, tmp_p
     assert [close for *_, close in adjusted] == pytest.approx([bar["close_price"] for bar in true[0] + true[1]])
 
 
+@pytest.mark.parametrize("ratio", [2, 3, 0.2])
+def test_a_split_in_the_middle_of_a_week_is_undone_inside_its_bar(spark, tmp_path, ratio):
+    true = random_bars(7)
+    old = [scaled(bar, ratio, 1 / ratio) for bar in true]
+    still_old = ["open_price", "high_price" if ratio > 1 else "low_price"]
+    stored = [*old[:30], true[30] | {name: old[30][name] for name in still_old}, *true[31:]]
+    history = models.infer_share_splits(spark, write_mart(tmp_path, [stored]))
+
+    splits = rows_of(history.dropna(subset="split_ratio"), "week_date", "split_ratio", "split_in_week")
+    assert splits == [(friday(30), ratio, True)]
+    adjusted = rows_of(history, "week_date", "adjusted_open", "adjusted_high", "adjusted_low", "adjusted_close")
+    assert np.allclose([row[1:] for row in adjusted], [[bar[name] for name in PRICE_MEASURES] for bar in true])
+
+
+def test_a_jump_across_a_long_halt_is_no_evidence_of_a_split(spark, tmp_path):
+    bars = random_bars(0)
+    facts = [dict(scaled(bar, 2, 0.5), company_id=1, date_id=week) for week, bar in enumerate(bars[:30])]
+    facts += [dict(bar, company_id=1, date_id=week) for week, bar in enumerate(bars[30:], start=50)]
+    dates = [date_row(week, friday(week)) for week in range(80)]
+    history = models.infer_share_splits(spark, write_tables(tmp_path, fact_weekly_price=facts, dim_date=dates))
+    assert set(rows_of(history, "split_ratio", "adjustment_factor")) == {(None, 1.0)}
+
+
 def test_plausible_looking_errors_are_marked_and_sound_bars_are_not(spark, tmp_path):
     series = [random_bars(seed) for seed in range(8)]
     staged = {(str(n), week): bars[week] for n, bars in enumerate(series) for week in range(48, WEEKS)}

@@ -1,6 +1,6 @@
 """Scoring staged bars against what the mart shows to be normal for their symbol.
 
-A bar is described by a few signals, all differences of logarithms. The median and spread of each are learned per symbol
+A bar is described by a few signals, all built from logarithms. The median and spread of each are learned per symbol
 from its valid stored bars and blended with the market's, so that a symbol with little or no history can be judged too.
 A bar's score is its most extreme signal, in robust standard deviations.
 """
@@ -118,7 +118,8 @@ def _anchor_closes(history: DataFrame, staged: DataFrame) -> DataFrame:
 
 def _own_signals() -> dict[str, Column]:
     return {
-        "range": _log("high_price") - _log("low_price"),
+        # Ranges are skewed to the right; without the root, every lively week would stand out.
+        "range": F.sqrt(F.abs(_log("high_price") - _log("low_price"))),
         "body": _log("close_price") - _log("open_price"),
         "volume": _log("stock_volume"),
     }

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import first_label
 
 # Sector texts that stand for no sector.
 PLACEHOLDER_SECTORS = ("", "None")
-# The model holds one weight per sector and hashed word, however many companies and words there are.
-HASHED_WORDS = 1 << 15
+# The model holds one weight per sector for each of the commonest words, however many companies there are.
+VOCABULARY_SIZE = 1 << 16
 SMOOTHING = 0.1
 HOLD_OUT_EVERY = 5
 
@@ -32,8 +32,7 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
         "company_id",
         first_label(roles, otherwise="train").alias("row_role"),
         known_sector.alias("known_sector"),
-        # The detour through upper case makes spellings such as "Straße" and "STRASSE" one word.
-        F.regexp_extract_all(F.lower(F.upper("description")), F.lit(_WORD), 0).alias("words"),
+        _words("description").alias("words"),
     )
     model = _fit(examples.where(F.col("row_role") == "train"))
     if model is None:
@@ -56,12 +55,18 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _words(text: str) -> Column:
+    """All words of a text, and one empty word so that no vocabulary is ever without any."""
+    # The detour through upper case makes spellings such as "Straße" and "STRASSE" one word.
+    return F.array_append(F.regexp_extract_all(F.lower(F.upper(text)), F.lit(_WORD), 0), "")
+
+
 def _fit(train: DataFrame) -> PipelineModel | None:
     """A model from `words` to `predicted_sector`, or None without training rows."""
     indexer = StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     if not indexer.labels:
         return None
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(train)
     bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
     naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=indexer.labels)
-    return PipelineModel([hashing, bayes.fit(hashing.transform(indexer.transform(train))), naming])
+    return PipelineModel([counter, bayes.fit(counter.transform(indexer.transform(train))), naming])

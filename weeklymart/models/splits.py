@@ -1,75 +1,101 @@
 """Inferring share splits from unadjusted bars, and restating the history in today's shares.
 
-A split shows as a jump between one week's close and the next week's open that is close to a customary ratio and that
-lasts. That tells it from a keying error, which is gone a week later, and from a crash, which hits no ratio exactly.
+A split shows as a jump that dwarfs the company's ordinary moves, is close to a customary ratio and lasts. That tells it
+from a keying error, which is gone a week later, and from a crash, which hits no ratio. A split on a week's first day
+lies between the last close and the open. One on any other day lies inside the bar, which opens in old shares and closes
+in new ones, and is blurred by that week's own move.
 """
 
 from __future__ import annotations
 
-from math import log
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weeklymart.functions.numbers import array_median, is_usable_price
-from weeklymart.operators.series import COMPANY_WEEK, follows_unbroken, in_week_order
-from weeklymart.schemas import MEASURES, PRICE_MEASURES
+from weeklymart.operators.series import COMPANY_WEEK, in_week_order, previous
+from weeklymart.schemas import MEASURES
 
 # New shares per old share in customary splits; their reciprocals are the reverse splits.
-SPLIT_RATIOS = (1.5, 2, 2.5, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
-# Distances between logarithms. A jump this exact needs no other witness, unless its ratio is below 2 ...
-EXACT_JUMP = 0.03
-# ... while one this near needs volume to have moved the other way.
-NEAR_JUMP = 0.10
-# The weeks around the jump must agree with it this well, and a price this far from its own bar is a keying error.
+WHOLE_RATIOS = (2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 25, 30, 40, 50, 100)
+# These are too near a bad week to be told from one, unless the jump lies between two bars.
+FRACTIONAL_RATIOS = (1.5, 2.5)
+
+# In multiples of the company's median weekly move: the least jump, and by how much it may miss its ratio.
+LEAST_JUMP, GREATEST_MISS = 7, 4
+# Distances between logarithms: a miss that is always allowed, and one so small that volume need not confirm it.
+NEAR_MISS, EXACT_MISS = 0.10, 0.03
+# How well the levels of the weeks around the jump must agree with it.
 LEVEL_TOLERANCE = 0.25
-OFF_ITS_BAR = 0.4
 LEVEL_WEEKS, VOLUME_WEEKS = 3, 8
+# Across a longer gap in the series, a price may have gone anywhere.
+LONGEST_STEP_DAYS = 28
 
 
 def find_splits(bars: DataFrame) -> DataFrame:
-    """Add `split_ratio`, the new shares per old share, to the first weekly bar after each split; else it is null."""
-    jump, miss, ratio = F.col("jump"), F.col("nearest.miss"), F.col("nearest.ratio")
+    """Add `split_ratio`, the new shares per old share, to the first bar that closes after each split; else it is null.
+
+    Its `split_in_week` tells whether that bar still opened in old shares.
+    """
+    jump, miss, typical_move = F.col("jump"), F.col("nearest.miss"), F.col("typical_move")
     lasts = F.abs(array_median("levels_before") - array_median("levels_after") - jump) < LEVEL_TOLERANCE
     volume_agrees = F.try_divide(array_median("volumes_after") - array_median("volumes_before"), jump) > 0.5
-    is_witnessed = F.col("follows_directly") & (F.least(F.size("levels_before"), F.size("levels_after")) > 1)
-    price_suffices = (miss < EXACT_JUMP) & (ratio >= 2) & is_witnessed
-    is_split = (miss < NEAR_JUMP) & lasts & (price_suffices | volume_agrees)
+    is_witnessed = F.least(F.size("levels_before"), F.size("levels_after")) > 1
+    price_suffices = (miss < EXACT_MISS) & (F.col("nearest.ratio") >= 2) & is_witnessed
+    is_near = miss < F.greatest(GREATEST_MISS * typical_move, F.lit(NEAR_MISS))
+    ratio = F.when(is_near & lasts & (price_suffices | volume_agrees), F.pow("nearest.ratio", F.signum(jump)))
+
+    stands_out = (F.abs(jump) > LEAST_JUMP * typical_move) & (F.col("step_days") <= LONGEST_STEP_DAYS)
     return (
         _with_surroundings(bars)
-        .withColumn("nearest", _nearest_ratio(F.abs(jump)))
-        .select(*bars.columns, F.when(is_split, F.pow(ratio, F.signum(jump))).alias("split_ratio"))
+        .withColumn("nearest", F.when(stands_out, _nearest_ratio(F.abs(jump), F.col("in_week"))))
+        .withColumn("split_ratio", ratio)
+        .withColumn("split_in_week", F.when(F.isnotnull("split_ratio"), F.col("in_week")))
+        .select(*bars.columns, "split_ratio", "split_in_week")
     )
 
 
 def back_adjust(bars_with_splits: DataFrame) -> DataFrame:
-    """Each bar as stored and in today's shares. Its `adjustment_factor` is the product of all later split ratios."""
+    """Each bar as stored and in today's shares. Its `adjustment_factor` is the product of all later split ratios.
+
+    In a bar that holds a split, the open and one extreme are in old shares, and so is about half of the trading.
+    """
     later = Window.partitionBy("company_id").orderBy(F.desc("week_start")).rowsBetween(Window.unboundedPreceding, -1)
-    factor = F.col("adjustment_factor")
-    prices = ((F.col(price) / factor).alias(f"adjusted_{price.removesuffix('_price')}") for price in PRICE_MEASURES)
-    volume = F.rint(F.col("stock_volume") * factor).try_cast("bigint").alias("adjusted_volume")
+    own_ratio, factor = F.when(F.col("split_in_week"), F.col("split_ratio")).otherwise(1), F.col("adjustment_factor")
+    opening, close = F.col("open_price") / own_ratio, F.col("close_price")
+    high, low = F.col("high_price") / F.greatest(own_ratio, F.lit(1)), F.col("low_price") / F.least(own_ratio, F.lit(1))
+    prices = {
+        "adjusted_open": opening,
+        "adjusted_high": F.when(own_ratio == 1, high).otherwise(F.greatest(opening, high, low, close)),
+        "adjusted_low": F.when(own_ratio == 1, low).otherwise(F.least(opening, high, low, close)),
+        "adjusted_close": close,
+    }
+    volume = F.col("stock_volume") * (2 * own_ratio / (1 + own_ratio))
     return (
-        bars_with_splits.select(*COMPANY_WEEK, "week_date", *MEASURES, "split_ratio")
+        bars_with_splits.select(*COMPANY_WEEK, "week_date", *MEASURES, "split_ratio", "split_in_week")
         .withColumn("adjustment_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-        .select("*", *prices, volume)
+        .withColumns({name: price / factor for name, price in prices.items()})
+        .withColumn("adjusted_volume", F.rint(volume * factor).try_cast("bigint"))
     )
 
 
 def _with_surroundings(bars: DataFrame) -> DataFrame:
-    """Add the `jump` down from the last close to this open, and the levels and volumes on both sides, as logarithms."""
-    log_prices = F.array_compact(F.array(*(F.when(is_usable_price(price), F.ln(price)) for price in PRICE_MEASURES)))
-    weeks = in_week_order()
-    earlier_weeks = weeks.rowsBetween(Window.unboundedPreceding, -1)
-    last_close = F.last(_trusted("close_price"), ignorenulls=True).over(earlier_weeks)
+    """Add each bar's greater `jump` down, into it or `in_week`, and the levels and volumes around it, as logarithms."""
+    weeks, level, last_level = in_week_order(), F.col("level"), F.col("last_level")
+    opening = F.coalesce(_trusted_log("open_price"), last_level)
+    in_week = F.abs(opening - level) > F.abs(last_level - opening)
+    whole_series = weeks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        bars.withColumns({"log_prices": log_prices, "log_volume": F.ln("stock_volume")})
-        .withColumn("level", array_median("log_prices"))
+        bars.withColumn("level", F.coalesce(_trusted_log("close_price"), _trusted_log("open_price")))
+        .withColumn("log_volume", F.ln("stock_volume"))
+        .withColumn("last_level", F.last(level, True).over(weeks.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumns(
             {
-                "jump": last_close - _trusted("open_price"),
-                "follows_directly": follows_unbroken(),
-                "levels_before": F.collect_list("level").over(weeks.rowsBetween(-LEVEL_WEEKS, -1)),
-                "levels_after": F.collect_list("level").over(weeks.rowsBetween(0, LEVEL_WEEKS - 1)),
+                "in_week": in_week,
+                "jump": F.when(in_week, opening - level).otherwise(last_level - opening),
+                "typical_move": F.percentile_approx(F.abs(level - last_level), 0.5).over(whole_series),
+                "step_days": F.datediff("week_start", previous("week_start")),
+                "levels_before": F.collect_list(level).over(weeks.rowsBetween(-LEVEL_WEEKS, -1)),
+                "levels_after": F.collect_list(level).over(weeks.rowsBetween(0, LEVEL_WEEKS - 1)),
                 "volumes_before": F.collect_list("log_volume").over(weeks.rowsBetween(-VOLUME_WEEKS, -1)),
                 "volumes_after": F.collect_list("log_volume").over(weeks.rowsBetween(0, VOLUME_WEEKS - 1)),
             }
@@ -77,14 +103,16 @@ def _with_surroundings(bars: DataFrame) -> DataFrame:
     )
 
 
-def _trusted(price: str) -> Column:
-    """The logarithm of the price, or the bar's `level` where the price is missing or a keying error."""
-    value, level = F.ln(price), F.col("level")
-    return F.when(F.abs(value - level) < OFF_ITS_BAR, value).otherwise(level)
+def _trusted_log(price: str) -> Column:
+    """The logarithm of a price, or null if it is unusable or lies so far outside its bar that it is a keying error."""
+    value, high, low = F.col(price), F.col("high_price"), F.col("low_price")
+    is_outside = ((value > 1.5 * high) & (value > 1.5 * low)) | ((1.5 * value < high) & (1.5 * value < low))
+    return F.when(is_outside, None).when(is_usable_price(price), F.ln(value))
 
 
-def _nearest_ratio(distance: Column) -> Column:
-    """The customary `ratio` nearest to a distance between logarithms, and its `miss`; null for an ordinary move."""
-    ratios = F.lit([float(ratio) for ratio in SPLIT_RATIOS])
+def _nearest_ratio(distance: Column, whole_only: Column) -> Column:
+    """The customary `ratio` nearest to a distance between logarithms, and its `miss`."""
+    whole = [float(ratio) for ratio in WHOLE_RATIOS]
+    ratios = F.when(whole_only, F.lit(whole)).otherwise(F.lit([*whole, *FRACTIONAL_RATIOS]))
     misses = F.transform(ratios, lambda it: F.struct(F.abs(distance - F.ln(it)).alias("miss"), it.alias("ratio")))
-    return F.when(distance > log(SPLIT_RATIOS[0]) - NEAR_JUMP, F.array_min(misses))
+    return F.array_min(misses)
