@@ -1,6 +1,6 @@
 """From the CSV stage to staging and on into the mart: what a second run, a stop and a late arrival do."""
 
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -117,12 +117,14 @@ def test_a_stopped_backlog_goes_on_with_the_first_unfinished_run(spark, mart):
     assert mart.parts(*STAGING_TABLES) == []
 
 
-def test_a_load_into_a_large_fact_reads_only_the_staged_years(spark, spark_as_if_large, store):
+@pytest.mark.parametrize("few_dates, method", [(2, "new_fact_rows_of_few_dates"), (1, "new_fact_rows")])
+def test_a_load_into_a_large_fact_reads_only_the_staged_years(spark, spark_as_if_large, store, few_dates, method):
     append(store, STOCK_INFO, [price("A", 0, 1.0), price("A", 60, 1.0)])
     append(store, COMPANY_INFO, [profile("A")])
     load_staged(spark, store.location, store.location)
     append(store, STOCK_INFO, [price("A", 60), price("A", 61)])
-    with patch.object(increment, "new_fact_rows", wraps=increment.new_fact_rows) as merge:
+    merge = Mock(wraps=getattr(increment, method))
+    with patch.multiple(increment, FEW_DATES=few_dates, **{method: merge}):
         load_staged(spark_as_if_large, store.location, store.location)
 
     probed = merge.call_args.args[-1]

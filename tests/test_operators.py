@@ -7,12 +7,15 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from weeklymart.operators.asof import join_as_of
 from weeklymart.operators.components import component_roots
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.keys import assign_dense_keys, assign_keys
 from weeklymart.operators.running import running_sums
+from weeklymart.operators.star import new_fact_rows, new_fact_rows_of_few_dates
+from weeklymart.schemas import FACT, MART_TABLES, STOCK_INFO
+from weeklymart.sources.tables import read_tables
 
 
 def skewed_rows(spark):
@@ -39,6 +42,16 @@ def test_a_salted_join_shares_hot_and_null_keys_among_tasks(spark_as_if_large):
         assert max(per_task.values()) <= per_task.total() / 2
 
 
+def test_both_ways_of_finding_new_facts_agree(spark_as_if_large, awkward_tables):
+    prices, facts, companies, dates = read_tables(spark_as_if_large, awkward_tables, STOCK_INFO, *MART_TABLES)
+    by_anti_join, by_sets = (
+        merge(prices, companies, dates, facts).select(*FACT.columns).toArrow()
+        for merge in (new_fact_rows, new_fact_rows_of_few_dates)
+    )
+    assert by_anti_join.num_rows > 0
+    assert_same_rows(by_sets, by_anti_join)
+
+
 def test_running_sums_carry_across_buckets_but_not_across_groups(spark_as_if_large):
     groups = [None] * 150 + ["few"] * 3 + ["many"] * 300 + ["one"]
     rows = [dict(group=group, place=place, value=place % 7) for place, group in enumerate(groups)]

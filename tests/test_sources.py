@@ -11,7 +11,7 @@ from weeklymart.feeds import PRICES
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.schemas import Table
 from weeklymart.sources.objects import fetch_objects, land_objects, list_objects
-from weeklymart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from weeklymart.sources.scratch import CHECKPOINT_SETTING, interim_table, materialize, scratch_folder
 from weeklymart.sources.store import TableStore
 from weeklymart.sources.tables import read_table, working_copy
 
@@ -87,6 +87,14 @@ def test_interim_tables_go_to_the_shared_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in written.inputFiles())
 
 
+def test_an_interim_table_is_dropped_after_its_block_and_nothing_else_is(spark, tmp_path):
+    write_files(tmp_path, {"weeklymart/other-job/state": ""})
+    rows = spark.range(3)
+    with patch.object(spark.conf, "get", {CHECKPOINT_SETTING: str(tmp_path)}.get), interim_table(rows, "n") as written:
+        assert written.count() == 3
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["state"]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark):
     without_folder = patch.multiple(spark.sparkContext, master="yarn", getCheckpointDir=lambda: None)
     with without_folder, patch.object(spark.conf, "get", {}.get), pytest.raises(ValueError, match=CHECKPOINT_SETTING):

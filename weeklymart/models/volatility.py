@@ -18,7 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_PERSISTENCE = 0.999
 GRID_STEP = 0.05
 REFINEMENTS = 8
-COMPANIES_PER_BLOCK = 128
+COMPANIES_PER_BLOCK = 256
 _FIT_FIELDS = ("base_variance", "alpha", "beta", "loss", "next_volatility")
 
 
@@ -43,16 +43,17 @@ def fit_garch(returns: DataFrame, min_returns: int = 52) -> DataFrame:
 def _fit_block(series: pa.ListArray) -> np.ndarray:
     """Fit some companies at once. Arrays run over companies first, and over weeks or candidate parameters second."""
     lengths = series.value_lengths().to_numpy()
-    present = np.arange(lengths.max()) < lengths[:, None]
-    squares = np.zeros(present.shape)
-    squares[present] = series.flatten().to_numpy() ** 2
+    squares = np.zeros((len(lengths), lengths.max()))
+    squares[np.arange(lengths.max()) < lengths[:, None]] = series.flatten().to_numpy() ** 2
+    longest_first = np.argsort(-lengths)
+    squares, lengths = squares[longest_first], lengths[longest_first]
     base = squares.sum(axis=1, keepdims=True) / lengths[:, None]
 
     def best_of(alpha: np.ndarray, beta: np.ndarray) -> list[np.ndarray]:
-        loss, variance = _evaluate(squares, present, base, alpha, beta)
+        alpha, beta, _ = np.broadcast_arrays(alpha, beta, base)
+        loss, variance = _evaluate(squares, lengths, base, alpha, beta)
         winner = np.argmin(np.where(np.isnan(loss), np.inf, loss), axis=1)[:, None]
-        candidates = np.broadcast_arrays(alpha, beta, loss, variance)
-        return [np.take_along_axis(values, winner, axis=1) for values in candidates]
+        return [np.take_along_axis(values, winner, axis=1) for values in (alpha, beta, loss, variance)]
 
     steps = round(1 / GRID_STEP)
     grid = np.array([(a, b) for a in range(steps) for b in range(steps - a)]) * GRID_STEP
@@ -63,16 +64,21 @@ def _fit_block(series: pa.ListArray) -> np.ndarray:
         near_alpha, near_beta = np.maximum(alpha + step * moves[0], 0), np.maximum(beta + step * moves[1], 0)
         allowed = near_alpha + near_beta <= MAX_PERSISTENCE
         alpha, beta, loss, variance = best_of(np.where(allowed, near_alpha, alpha), np.where(allowed, near_beta, beta))
-    return np.hstack([base, alpha, beta, loss, np.sqrt(variance)]).T
+    return np.hstack([base, alpha, beta, loss, np.sqrt(variance)])[np.argsort(longest_first)].T
 
 
 def _evaluate(
-    squares: np.ndarray, present: np.ndarray, base: np.ndarray, alpha: np.ndarray, beta: np.ndarray
+    squares: np.ndarray, lengths: np.ndarray, base: np.ndarray, alpha: np.ndarray, beta: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The Gaussian loss of each company and candidate, and the variance that follows the last return."""
+    """The Gaussian loss of each company and candidate, and the variance that follows the last return.
+
+    Longer series come first, so those that still run in a week are always the leading rows.
+    """
     floor = base * (1 - alpha - beta)
-    variance, loss = np.broadcast_to(base, floor.shape), np.zeros(floor.shape)
-    for square, counts in zip(squares.T[:, :, None], present.T[:, :, None], strict=True):
-        loss += counts * (np.log(variance) + square / variance)
-        variance = np.where(counts, floor + alpha * square + beta * variance, variance)
+    variance, loss = np.broadcast_to(base, floor.shape).copy(), np.zeros(floor.shape)
+    for week in range(lengths[0]):
+        running = slice(np.count_nonzero(lengths > week))
+        square, current = squares[running, week, None], variance[running]
+        loss[running] += np.log(current) + square / current
+        variance[running] = floor[running] + alpha[running] * square + beta[running] * current
     return loss, variance

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.dates import calendar_fields
-from weeklymart.operators.joins import join_lookup, skew_sample, unmatched
+from weeklymart.operators.joins import join_lookup, matched, skew_sample, unmatched
 from weeklymart.operators.keys import assign_keys
 from weeklymart.schemas import FACT_KEY, PROFILE_COLUMNS
 
@@ -31,14 +31,12 @@ def new_company_rows(profiles: DataFrame, stored: DataFrame) -> DataFrame:
 
 def keyed_prices(prices: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """Each price with the ids of every company row of its symbol and every date row of its date."""
-    dated = join_lookup(prices, dates.select("week_date", "date_id"), ["week_date"])
-    return join_lookup(dated, companies.select("symbol", "company_id"), ["symbol"])
+    return join_lookup(_with_date_ids(prices, dates), companies.select("symbol", "company_id"), ["symbol"])
 
 
 def keyed_weeks(weeks: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """As `keyed_prices`, for few rows per symbol and date. If a symbol is hot here, it is among the company rows."""
-    dated = join_lookup(weeks, dates.select("week_date", "date_id"), ["week_date"])
-    return join_lookup(companies.select("symbol", "company_id"), dated, ["symbol"])
+    return join_lookup(companies.select("symbol", "company_id"), _with_date_ids(weeks, dates), ["symbol"])
 
 
 def new_fact_rows(prices: DataFrame, companies: DataFrame, dates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -47,6 +45,20 @@ def new_fact_rows(prices: DataFrame, companies: DataFrame, dates: DataFrame, sto
     return unmatched(keyed_prices(prices, companies, dates), stored, FACT_KEY, sample)
 
 
+def new_fact_rows_of_few_dates(
+    prices: DataFrame, companies: DataFrame, dates: DataFrame, stored: DataFrame
+) -> DataFrame:
+    """The same rows, with the prices shuffled once instead of twice. The caller checks that `dates` is short.
+
+    Each company row carries the set of those dates that it has facts for, so the join by symbol also does the probe.
+    """
+    stored_dates = F.collect_set("date_id").alias("stored_dates")
+    covered = matched(stored, dates, ["date_id"]).groupBy("company_id").agg(stored_dates)
+    lookup = companies.select("symbol", "company_id").join(covered, "company_id", "left")
+    is_new = F.isnull("stored_dates") | ~F.array_contains("stored_dates", F.col("date_id"))
+    return join_lookup(_with_date_ids(prices, dates), lookup, ["symbol"]).where(is_new).drop("stored_dates")
+
+
 def with_company(facts: DataFrame, companies: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Facts with the given columns of their company row."""
     return join_lookup(facts, companies.select("company_id", *columns), ["company_id"], how)
@@ -55,3 +67,7 @@ def with_company(facts: DataFrame, companies: DataFrame, columns: Sequence[str],
 def with_date(facts: DataFrame, dates: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Facts with the given columns of their date row."""
     return join_lookup(facts, dates.select("date_id", *columns), ["date_id"], how)
+
+
+def _with_date_ids(prices: DataFrame, dates: DataFrame) -> DataFrame:
+    return join_lookup(prices, dates.select("week_date", "date_id"), ["week_date"])

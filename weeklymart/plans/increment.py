@@ -1,7 +1,7 @@
 """The incremental load: insert-only merges of staged rows into the stored mart, dimensions first.
 
 Each merge is a step of a named batch and is skipped once its receipt exists. Ids therefore stay as first given, and a
-restart continues where the stop happened. The rows to insert are lazy DataFrames, so no interim table is left behind.
+restart continues where the stop happened. No interim table outlives its step.
 """
 
 from __future__ import annotations
@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weeklymart.operators.frames import fits_broadcast
 from weeklymart.operators.joins import matched
-from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows
+from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows, new_fact_rows_of_few_dates
 from weeklymart.plans.staging import StagedBatch, staged_batch, staged_runs
 from weeklymart.plans.years import fact_parts_of, write_facts
 from weeklymart.schemas import AUDITED_DIM_COMPANY, DIM_COMPANY, DIM_DATE, FACT, FACT_KEY, MART_TABLES
 from weeklymart.session import concurrently
-from weeklymart.sources.scratch import materialize
+from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import Part, TableStore
 
+# Some 75 years of weeks, and 32 kB of ids per company.
+FEW_DATES = 4_000
+
 
 def load_staged(spark: SparkSession, staging: str, mart: str) -> str:
     """Merge everything staged as one batch, then take it out of staging. Returns the batch's name."""
@@ -69,14 +72,16 @@ def merge_facts(mart: TableStore, prices: DataFrame, batch: str) -> None:
 def write_new_facts(mart: TableStore, prices: DataFrame) -> list[Part]:
     """Write what `merge_facts` adds, for a caller that publishes it together with other changes.
 
-    Of a large fact, only the staged years are read and only the keys of the staged dates are shuffled.
+    Of a fact that is too large to broadcast, only the keys of the staged years are read.
     """
     parts = mart.parts(*MART_TABLES)
     facts, companies, dates = (mart.read(table, parts) for table in MART_TABLES)
-    if not fits_broadcast(facts.select(*FACT_KEY)):
-        dates = materialize(dates.join(prices.select("week_date").distinct(), "week_date", "semi"), "staged-dates")
-        facts = matched(mart.read(FACT, fact_parts_of(mart, dates)), dates, ["date_id"])
-    return write_facts(mart, new_fact_rows(prices, companies, dates, facts))
+    if fits_broadcast(facts.select(*FACT_KEY)):
+        return write_facts(mart, new_fact_rows(prices, companies, dates, facts))
+    with interim_table(matched(dates, prices.select("week_date").distinct(), ["week_date"]), "dates") as staged_dates:
+        merge = new_fact_rows_of_few_dates if staged_dates.count() <= FEW_DATES else new_fact_rows
+        staged_years = mart.read(FACT, fact_parts_of(mart, staged_dates))
+        return write_facts(mart, merge(prices, companies, staged_dates, staged_years))
 
 
 def _load(mart: TableStore, batch: StagedBatch) -> None:

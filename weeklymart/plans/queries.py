@@ -45,8 +45,14 @@ from weeklymart.schemas import (
     STOCK_INFO,
     SYMBOL_UNIVERSE,
 )
-from weeklymart.sources.archive import all_archived_documents, archived_documents, archived_stage, restore_stage_files
-from weeklymart.sources.objects import fetch_objects, land_objects, list_objects
+from weeklymart.sources.archive import (
+    all_archived_documents,
+    archived_documents,
+    archived_stage,
+    restore_files,
+    restore_stage_files,
+)
+from weeklymart.sources.objects import fetch_objects, list_objects
 from weeklymart.sources.scratch import scratch_folder
 from weeklymart.sources.tables import attach_tables, read_table, read_tables, scratch_store, working_copy
 
@@ -94,7 +100,7 @@ def transform_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all raw objects and run the whole transform; what became of each object."""
     raw, stage = scratch_folder(spark, "raw"), scratch_folder(spark, "stage")
     objects = all_archived_documents(spark, data_dir)
-    land_objects(objects, raw)
+    restore_files(objects, raw)
     transform.transform(spark, raw, stage)
     return transform.account_for(objects, stage)
 
@@ -143,7 +149,7 @@ def build_initial_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def create_mart_from_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both CSV stages and build the star schema from nothing; its fact with company and calendar columns."""
     stage, mart = scratch_folder(spark, "stage"), scratch_store(spark, "mart")
-    land_objects(archived_stage(spark, data_dir), stage)
+    restore_files(archived_stage(spark, data_dir), stage)
     build.create_mart(spark, stage, mart.location)
     company_columns, date_columns = ["symbol", "company_name", "market_cap"], ["week_date", "cal_year", "day_of_week"]
     return describe_facts(mart, mart.read(FACT), company_columns, date_columns)
@@ -205,7 +211,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts inserted by one full run from the landed documents, through the CSV stage, into the mart."""
     raw, mart = scratch_folder(spark, "raw"), working_copy(spark, data_dir, *MART_TABLES)
-    land_objects(all_archived_documents(spark, data_dir), raw)
+    restore_files(all_archived_documents(spark, data_dir), raw)
     batch = full_run.load_documents(spark, raw, scratch_folder(spark, "stage"), mart.location)
     return describe_facts(mart, rows_added(mart, FACT, batch), ["symbol", "company_name", "market_cap"])
 

@@ -39,7 +39,8 @@ def redrive(staging: TableStore, companies: DataFrame) -> None:
     log = staging.write_split(released, fates, run=run_no)
     recovered = (part for part in log if part.table == RECOVERED_PRICES.name)
     restaged = [Part.of(STOCK_INFO.name, part.folder, part.partition) for part in recovered]
-    staging.publish([*(part for part in parts if part.table != _DUE_PRICES.name), *log, *restaged], before)
+    handled = [part for part in parts if part.table == _DUE_PRICES.name]
+    staging.publish([*parts, *log, *restaged], [*before, *handled])
 
 
 def held_prices(staging: TableStore) -> DataFrame:

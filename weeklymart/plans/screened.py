@@ -11,7 +11,7 @@ from weeklymart.plans.increment import merge_companies, merge_dates, merge_facts
 from weeklymart.plans.staging import StagedBatch
 from weeklymart.quality.screening import null_price_key, null_profile_key, write_sorted_prices
 from weeklymart.schemas import DIM_COMPANY, QUARANTINED_PROFILES, STAGING_TABLES, STOCK_INFO, WAITING_PRICES
-from weeklymart.sources.scratch import materialize
+from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import TableStore
 
 
@@ -27,11 +27,11 @@ def load_screened(spark: SparkSession, staging: str, mart: str) -> str:
 
     prices = batch.prices.union(inbox.read(WAITING_PRICES, batch.parts))
     parts = write_sorted_prices(inbox, prices, store.read(DIM_COMPANY), F.coalesce(null_price_key(), broken_bar_rule()))
-    newest = materialize(newest_prices(inbox.read(STOCK_INFO, parts)), "newest-prices")
-    merge_dates(store, newest, batch.name)
-    merge_facts(store, newest, batch.name)
+    with interim_table(newest_prices(inbox.read(STOCK_INFO, parts)), "newest-prices") as newest:
+        merge_dates(store, newest, batch.name)
+        merge_facts(store, newest, batch.name)
 
     unkeyed = batch.profiles.withColumn("reason", null_profile_key()).where(F.isnotnull("reason"))
-    set_aside = [part for part in parts if part.table != STOCK_INFO.name]
-    batch.consume([*set_aside, inbox.write(QUARANTINED_PROFILES, unkeyed)])
+    merged = [part for part in parts if part.table == STOCK_INFO.name]
+    inbox.publish([*parts, inbox.write(QUARANTINED_PROFILES, unkeyed)], [*batch.parts, *merged])
     return batch.name

@@ -24,7 +24,7 @@ from weeklymart.schemas import (
     FACT_KEY,
     PROFILE_ATTRIBUTES,
 )
-from weeklymart.sources.scratch import materialize
+from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import TableStore
 
 UPSERTED_FACT = AUDITED_FACT.extended(outcome="string")
@@ -51,18 +51,12 @@ def upsert_prices(mart: TableStore, prices: DataFrame) -> DataFrame:
     merge_dates(mart, prices.where(~any_null(*BAR_KEY)), batch)
     dates = mart.read(DIM_DATE)
     keyed = keyed_weeks(newest_prices(prices), mart.read(DIM_COMPANY), dates)
-    changes = materialize(keyed.select(*AUDITED_FACT.columns, "week_date"), "price-changes")
+    with interim_table(keyed.select(*AUDITED_FACT.columns, "week_date"), "price-changes") as changes:
+        touched = fact_parts_of(mart, changes)
+        old = with_date(mart.read(AUDITED_FACT, touched), dates, ["week_date"], "left")
+        rewritten = write_facts(mart, _with_changes(old, changes), UPSERTED_FACT)
 
-    touched = fact_parts_of(mart, changes)
     untouched = mart.read(AUDITED_FACT, [part for part in mart.parts(FACT) if part not in touched])
-    old = mart.read(AUDITED_FACT, touched)
-    kept = unmatched(with_date(old, dates, ["week_date"], "left"), changes, FACT_KEY)
-    changed = (
-        changes.join(flagged_keys(old, FACT_KEY, "was_stored"), FACT_KEY, "left")
-        .withColumn("outcome", F.when(F.col("was_stored"), "replaced").otherwise("inserted"))
-        .drop("was_stored")
-    )
-    rewritten = write_facts(mart, changed.unionByName(kept.withColumn("outcome", F.lit("kept"))), UPSERTED_FACT)
     mart.publish(rewritten, touched, f"{batch}.facts")
     return mart.read(UPSERTED_FACT, rewritten).unionByName(untouched.withColumn("outcome", F.lit("kept")))
 
@@ -73,17 +67,30 @@ def upsert_profiles(mart: TableStore, profiles: DataFrame) -> DataFrame:
     Returns the resulting dimension with each row's `outcome`: inserted, updated or kept.
     """
     stored = mart.read(AUDITED_DIM_COMPANY)
-    newest = materialize(newest_profiles(profiles), "newest-profiles")
+    with interim_table(newest_profiles(profiles), "newest-profiles") as newest:
+        inserted = new_company_rows(newest, stored).withColumn("outcome", F.lit("inserted"))
+        return mart.replace(UPSERTED_DIM_COMPANY, _refreshed(stored, newest).unionByName(inserted))
+
+
+def _with_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
+    kept = unmatched(facts, changes, FACT_KEY).withColumn("outcome", F.lit("kept"))
+    return (
+        changes.join(flagged_keys(facts, FACT_KEY, "was_stored"), FACT_KEY, "left")
+        .withColumn("outcome", F.when(F.col("was_stored"), "replaced").otherwise("inserted"))
+        .drop("was_stored")
+        .unionByName(kept)
+    )
+
+
+def _refreshed(companies: DataFrame, newest: DataFrame) -> DataFrame:
     attributes, offered = F.struct(*PROFILE_ATTRIBUTES), F.col("offered")
     offers = newest.select("symbol", attributes.alias("offered"), F.col("run_no").alias("offered_run"))
     differs = offered.isNotNull() & ~offered.eqNullSafe(attributes)
-    refreshed = join_lookup(stored, offers, ["symbol"], "left").withColumns(
+    refreshed = join_lookup(companies, offers, ["symbol"], "left").withColumns(
         {
             "current": F.coalesce(offered, attributes),
             "run_no": F.when(differs, F.col("offered_run")).otherwise(F.col("run_no")),
             "outcome": F.when(differs, "updated").otherwise("kept"),
         }
     )
-    inserted = new_company_rows(newest, stored).withColumn("outcome", F.lit("inserted"))
-    dimension = refreshed.select("company_id", "symbol", "current.*", "run_no", "outcome").unionByName(inserted)
-    return mart.replace(UPSERTED_DIM_COMPANY, dimension)
+    return refreshed.select("company_id", "symbol", "current.*", "run_no", "outcome")

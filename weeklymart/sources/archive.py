@@ -36,10 +36,15 @@ def archived_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restore_files(archived: DataFrame, folder: str) -> int:
+    """Write archived files below a folder, under their `object_key`, on all cores. Returns their number."""
+    return land_objects(spread_small_input(archived, "object_key"), folder)
+
+
 def restore_stage_files(spark: SparkSession, data_dir: str, feed: Feed, folder: str) -> int:
     """Write one feed's archived stage files below a folder, under their own paths. Returns their number."""
-    files = read_table(spark, data_dir, feed.stage_archive).withColumnRenamed("file_path", "object_key")
-    return land_objects(files, folder)
+    files = read_table(spark, data_dir, feed.stage_archive)
+    return restore_files(files.withColumnRenamed("file_path", "object_key"), folder)
 
 
 def _in_run_folder(feed: Feed) -> Column:

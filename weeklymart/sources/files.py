@@ -55,6 +55,10 @@ class Files:
         for name in set(self.names(source)) - set(self.names(target)):
             self._rename(f"{source}/{name}", f"{target}/{name}")
 
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that the caller has just made under a new name. Never pass a location that was given."""
+        self._system.delete(self._path(folder), True)
+
     def _rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

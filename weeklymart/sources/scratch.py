@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weeklymart.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +28,20 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows once and read them back. This cuts their lineage, fixes their values and reveals their size."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def interim_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As `materialize`, for rows that only the block needs. The folder made for them is dropped at its end."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    written = _written(rows, folder)
+    try:
+        yield written
+    finally:
+        Files(rows.sparkSession, folder).remove_own_folder(folder)
+
+
+def _written(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.mode("errorifexists").parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

@@ -111,7 +111,10 @@ class TableStore:
         return [Part.of(table_name, subfolder, value) for value, subfolder in self._subfolders(folder).items()]
 
     def publish(self, added: Iterable[Part] = (), retired: Iterable[Part] = (), batch: str | None = None) -> str:
-        """Make one change to any number of tables visible, unless its batch already is. Returns the batch's name."""
+        """Make one change to any number of tables visible, unless its batch already is. Returns the batch's name.
+
+        A part that is both added and retired is never seen, and is only put on record for `retired_folders`.
+        """
         batch = batch or uuid4().hex
         if not self.is_published(batch):
             # Own folders are recorded relative to the location, so that the whole store can be copied or moved.

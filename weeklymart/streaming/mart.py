@@ -102,6 +102,6 @@ def _merge_holding_orphans(mart: TableStore, run: StagedBatch) -> None:
         .agg(F.min("loaded_at").alias("loaded_at"))
     )
     parts = mart.write_split(distinct, F.when(F.col("has_company"), _READY_PRICES.name).otherwise(WAITING_PRICES.name))
-    facts = write_new_facts(mart, mart.read(_READY_PRICES, parts))
-    still_waiting = [part for part in parts if part.table == WAITING_PRICES.name]
-    mart.publish([*facts, *still_waiting], [*held, *run.parts], f"{run.name}.facts")
+    ready = [part for part in parts if part.table == _READY_PRICES.name]
+    facts = write_new_facts(mart, mart.read(_READY_PRICES, ready))
+    mart.publish([*facts, *parts], [*held, *run.parts, *ready], f"{run.name}.facts")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, PRICES, Feed
 from weeklymart.functions.dates import month_start
-from weeklymart.plans.build import MART_TABLES
 from weeklymart.plans.staging import loaded_records
 from weeklymart.plans.transform import converted_records
 from weeklymart.plans.views import describe_facts
@@ -23,23 +22,24 @@ from weeklymart.schemas import (
     DAILY_QUOTES,
     DIM_COMPANY,
     FACT,
+    MART_TABLES,
     MEASURES,
     PRICE_DOCUMENTS,
     STOCK_INFO,
 )
-from weeklymart.sources.archive import archived_stage, restore_stage_files
-from weeklymart.sources.objects import land_objects
+from weeklymart.sources.archive import archived_stage, restore_files, restore_stage_files
 from weeklymart.sources.scratch import scratch_folder
 from weeklymart.sources.tables import scratch_store, working_copy
 from weeklymart.streaming import ingest, mart, quotes
-from weeklymart.streaming.replay import files_per_batch, listing_in_few_tasks, replay_runs, replay_table
+from weeklymart.streaming.replay import files_per_batch, replay_runs, replay_table, sized_to_the_cluster
 
 
 def stream_arrival_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's gate once all raw objects have landed: open, late, or still waiting for one kind of document."""
     store = scratch_store(spark, "gate")
     objects = (replay_table(spark, data_dir, table) for table in (PRICE_DOCUMENTS, COMPANY_DOCUMENTS))
-    ingest.start_arrival_gate(*objects, store, _progress(spark)).awaitTermination()
+    with sized_to_the_cluster(spark):
+        ingest.start_arrival_gate(*objects, store, _progress(spark)).awaitTermination()
     return store.read(ingest.ARRIVAL_GATES)
 
 
@@ -64,7 +64,9 @@ def stream_company_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct bar of the price stream, once, without re-sent history and replayed files."""
     store = scratch_store(spark, "distinct")
-    ingest.start_distinct_prices(replay_table(spark, data_dir, STOCK_INFO), store, _progress(spark)).awaitTermination()
+    prices = replay_table(spark, data_dir, STOCK_INFO)
+    with sized_to_the_cluster(spark):
+        ingest.start_distinct_prices(prices, store, _progress(spark)).awaitTermination()
     return store.read(ingest.DISTINCT_PRICES)
 
 
@@ -90,9 +92,9 @@ def stream_stage_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of a mart fed from both CSV stages in one cycle per run, with the runs that sent and loaded each bar."""
     stage, store, progress = scratch_folder(spark, "stage"), scratch_store(spark, "mart"), _progress(spark)
     files = archived_stage(spark, data_dir)
-    with listing_in_few_tasks(spark):
+    with sized_to_the_cluster(spark):
         for (run_no,) in sorted(files.select("run_no").distinct().collect()):
-            land_objects(files.where(F.col("run_no") == run_no), stage)
+            restore_files(files.where(F.col("run_no") == run_no), stage)
             mart.start_stage_to_mart(spark, stage, store.location, progress).awaitTermination()
     facts = describe_facts(store, store.read(AUDITED_FACT), ["symbol", "market_cap", "company_run"])
     loaded_run = F.greatest("run_no", "company_run").alias("loaded_run")
@@ -103,7 +105,8 @@ def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly bars at the end of the daily feed, with all late quotes and corrections worked in."""
     store = scratch_store(spark, "bars")
     feed = replay_table(spark, data_dir, DAILY_QUOTES, month_start("received_at"))
-    quotes.start_weekly_bars(feed, store, _progress(spark)).awaitTermination()
+    with sized_to_the_cluster(spark):
+        quotes.start_weekly_bars(feed, store, _progress(spark)).awaitTermination()
     return store.read(quotes.LIVE_BARS)
 
 
@@ -118,7 +121,7 @@ def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_archived_stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     folder, staging = scratch_folder(spark, "stage"), scratch_store(spark, "staging")
     batch_size = files_per_batch(restore_stage_files(spark, data_dir, feed, folder))
-    with listing_in_few_tasks(spark):
+    with sized_to_the_cluster(spark):
         ingest.start_ingest(feed, folder, staging, _progress(spark), files_per_batch=batch_size).awaitTermination()
     return staging.read(loaded_records(feed))
 

@@ -23,10 +23,13 @@ def files_per_batch(files: int) -> int:
     return max(1, ceil(files / REPLAY_BATCHES))
 
 
-def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within this block, a file stream over thousands of folders lists them with a task per core, not per folder."""
-    tasks = str(task_count(spark))
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+def sized_to_the_cluster(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, streams list folders and keep state in a task per core, unless the session says otherwise.
+
+    That suits a replay, whose state never has to outlast the cluster that it runs on.
+    """
+    settings = ("spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.shuffle.partitions")
+    return default_settings(spark, dict.fromkeys(settings, str(task_count(spark))))
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: Table, delivery: Column | str = "run_no") -> DataFrame:
