@@ -62,7 +62,7 @@ def test_truncation_agrees_with_exact_arithmetic(spark):
 def test_only_the_very_first_line_is_skipped(spark):
     record = "A,2023-01-06,1,2,3,4,5"
     files = bodies(spark, [f"{record}\n{record}", f"\n{record}\n", f"header\r\n\r\n{record}\r\n\n", record, ""])
-    parsed = parse_stage_files(files, PRICES).where("record IS NOT NULL")
+    parsed = parse_stage_files(files, PRICES)
     assert rows_of(parsed, "symbol", "week_date", "stock_volume", "reason") == [("A", friday(0), 5, None)] * 3
 
 
@@ -77,7 +77,7 @@ def test_each_record_is_rejected_on_its_own(spark):
         "A,2023-01-06,1,2,3,4,5.0": "unreadable_value",
     }
     parsed = parse_stage_files(bodies(spark, ["\n".join(["header", *expected])]), PRICES, require_keys=True)
-    assert dict(rows_of(parsed.where("record IS NOT NULL"), "record", "reason")) == expected
+    assert dict(rows_of(parsed, "record", "reason")) == expected
 
 
 def test_free_text_is_read_as_the_csv_module_wrote_it(spark):
@@ -85,7 +85,7 @@ def test_free_text_is_read_as_the_csv_module_wrote_it(spark):
     records = [["".join(rng.choices('a ,"\\\n\r#é𝔸', k=rng.randrange(6))) for _ in range(9)] + [n] for n in range(300)]
     text = io.StringIO()
     csv.writer(text).writerows([COMPANIES.header, *records])
-    parsed = parse_stage_files(bodies(spark, [text.getvalue()]), COMPANIES).where("record IS NOT NULL")
+    parsed = parse_stage_files(bodies(spark, [text.getvalue()]), COMPANIES)
     expected = [(record[-1], None, *(field or None for field in record[:-1])) for record in records]
     assert rows_of(parsed, "market_cap", "reason", *PROFILE_COLUMNS[:-1]) == expected
 

@@ -1,6 +1,7 @@
 """Landed files, stored tables and the scratch folder."""
 
 import shutil
+from math import ceil
 from unittest.mock import patch
 
 import pytest
@@ -43,9 +44,8 @@ def test_pieces_of_a_file_hold_each_line_once(spark, tmp_path, piece_bytes):
     body = "header\r\n" + "".join(line + ["\n", "\r\n", "\n\n"][n % 3] for n, line in enumerate(lines)).rstrip()
     root = write_files(tmp_path, {"large.csv": body})
     pieces = fetch_objects(list_objects(spark, root), root, piece_bytes)
-    records = parse_stage_files(pieces, PRICES).where("record IS NOT NULL").toArrow()
-    assert sorted(records["record"].to_pylist()) == sorted(lines)
-    assert len(records["offset"].unique()) > 8
+    assert rows_of(parse_stage_files(pieces, PRICES), "record") == [(line,) for line in sorted(lines)]
+    assert pieces.count() == ceil(len(body.encode()) / piece_bytes)
 
 
 def test_written_rows_stay_invisible_until_published_and_a_batch_counts_once(spark, store):

@@ -19,12 +19,11 @@ def is_too_long(feed: Feed) -> Column:
     return any_of(F.length(column) > limit for column, limit in feed.max_lengths.items())
 
 
-def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False) -> DataFrame:
+def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False, keep_empty: bool = False) -> DataFrame:
     """One row per `record` of each file's `body`: the file's other columns, the typed fields and a `reason`.
 
     Fields map by position. The reason is null for an accepted record, else `field_count`, `unreadable_value`,
-    `too_long` or, with `require_keys`, `null_key`. Every body also gives one row with a null record, so that one pass
-    accounts for the files themselves, even empty ones.
+    `too_long` or, with `require_keys`, `null_key`. With `keep_empty`, a file without records gives one null record.
     """
     texts = {column: F.col(f"{column}_text") for column in feed.record_types}
     typed = {column: _READERS[kind](texts[column]) for column, kind in feed.record_types.items() if kind in _READERS}
@@ -36,8 +35,8 @@ def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False)
     if require_keys:
         rules["null_key"] = any_null(*feed.natural_key)
 
-    all_records = F.array_prepend(csv_text.records("body", feed.multi_line_records), F.lit(None).cast("string"))
-    records = files.withColumn("record", F.explode(all_records)).drop("body")
+    explode = F.explode_outer if keep_empty else F.explode
+    records = files.withColumn("record", explode(csv_text.records("body", feed.multi_line_records))).drop("body")
     return (
         evaluate_once(records, "fields", csv_text.fields("record", feed.record_types))
         .withColumns({f"{column}_text": csv_text.null_if_marker(F.col(f"fields.{column}")) for column in texts})

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from weeklymart.feeds import FEEDS
 from weeklymart.operators.star import keyed_prices, new_company_rows, new_date_rows
 from weeklymart.plans.staging import copy_stage, loaded_files, rejected_records, staged_batch
-from weeklymart.plans.years import write_facts
-from weeklymart.schemas import AUDITED_DIM_COMPANY, DIM_COMPANY, DIM_DATE, MART_TABLES
+from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, MART_TABLES
 from weeklymart.session import concurrently
 from weeklymart.sources.store import Part, TableStore
+from weeklymart.sources.years import write_by_year
 
 
 def create_mart(spark: SparkSession, stage: str, mart: str) -> None:
@@ -28,7 +28,7 @@ def build_mart(mart: TableStore, prices: DataFrame, profiles: DataFrame) -> None
     old = mart.parts(*MART_TABLES)
     dimensions = concurrently(mart.spark, lambda: _write_dates(mart, prices), lambda: _write_companies(mart, profiles))
     facts = keyed_prices(prices, mart.read(DIM_COMPANY, dimensions), mart.read(DIM_DATE, dimensions))
-    mart.publish([*dimensions, *write_facts(mart, facts)], old)
+    mart.publish([*dimensions, *write_by_year(mart, AUDITED_FACT, facts)], old)
 
 
 def build_date_dimension(mart: TableStore, prices: DataFrame) -> None:

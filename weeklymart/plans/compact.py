@@ -9,10 +9,10 @@ from weeklymart.functions.conditions import first_label
 from weeklymart.functions.dates import week_start
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.star import with_company, with_date
-from weeklymart.plans.years import write_facts
 from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, FACT, MEASURES
 from weeklymart.session import concurrently
 from weeklymart.sources.store import TableStore
+from weeklymart.sources.years import write_by_year
 
 COMPACTED_FACT = AUDITED_FACT.extended(rows_merged="bigint")
 SET_ASIDE_FACTS = AUDITED_FACT.named("set_aside_facts").extended(reason="string")
@@ -38,9 +38,10 @@ def compact(mart: TableStore) -> None:
     dated = with_date(mart.read(COMPACTED_FACT, old), mart.read(DIM_DATE), ["week_date"], "left")
     reason = first_label({"no_symbol": F.isnull("kept_id"), "no_date": F.isnull("week_date")})
     facts = with_company(dated, moves, ["kept_id"], "left").withColumn("reason", reason)
+    compacted = _one_fact_per_week(facts.dropna(subset=["kept_id", "week_date"]))
     fact_parts, set_aside = concurrently(
         mart.spark,
-        lambda: write_facts(mart, _one_fact_per_week(facts.dropna(subset=["kept_id", "week_date"])), COMPACTED_FACT),
+        lambda: write_by_year(mart, COMPACTED_FACT, compacted),
         lambda: mart.write(SET_ASIDE_FACTS, facts.where(F.isnotnull("reason"))),
     )
     mart.publish([*company_parts, *fact_parts, set_aside], old)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from weeklymart.feeds import Feed
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.operators.star import with_company, with_date
-from weeklymart.plans.years import NO_YEAR, year_label
 from weeklymart.schemas import DIM_DATE, MEASURE_TYPES, Table
 from weeklymart.sources.stage import read_stage_folders, run_of_path, write_stage_files
 from weeklymart.sources.store import Part, TableStore
+from weeklymart.sources.years import NO_YEAR, year_label
 
 _COMPANY_COLUMNS = ["symbol", "company_name", "exchange_code", "currency", "country", "sector", "industry"]
 _DATE_COLUMNS = ["week_date", "cal_year", "cal_month"]
@@ -63,7 +63,7 @@ def read_runs(target: TableStore, feed: Feed) -> DataFrame:
     if not folders:
         return target.read(table, parts=[])
     files = read_stage_folders(target.spark, folders).select("body", run_of_path("file_path").alias("run_no"))
-    return parse_stage_files(files, feed).where(F.isnotnull("record")).select(*table.columns)
+    return parse_stage_files(files, feed).select(*table.columns)
 
 
 def _labels(years: Collection[int | None]) -> list[str]:

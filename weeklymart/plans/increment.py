@@ -12,11 +12,11 @@ from weeklymart.operators.frames import fits_broadcast
 from weeklymart.operators.joins import matched
 from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows, new_fact_rows_of_few_dates
 from weeklymart.plans.staging import StagedBatch, staged_batch, staged_runs
-from weeklymart.plans.years import fact_parts_of, write_facts
-from weeklymart.schemas import AUDITED_DIM_COMPANY, DIM_COMPANY, DIM_DATE, FACT, FACT_KEY, MART_TABLES
+from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, FACT, FACT_KEY, MART_TABLES
 from weeklymart.session import concurrently
 from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import Part, TableStore
+from weeklymart.sources.years import parts_of_years, write_by_year
 
 # Some 75 years of weeks, and 32 kB of ids per company.
 FEW_DATES = 4_000
@@ -77,11 +77,11 @@ def write_new_facts(mart: TableStore, prices: DataFrame) -> list[Part]:
     parts = mart.parts(*MART_TABLES)
     facts, companies, dates = (mart.read(table, parts) for table in MART_TABLES)
     if fits_broadcast(facts.select(*FACT_KEY)):
-        return write_facts(mart, new_fact_rows(prices, companies, dates, facts))
+        return write_by_year(mart, AUDITED_FACT, new_fact_rows(prices, companies, dates, facts))
     with interim_table(matched(dates, prices.select("week_date").distinct(), ["week_date"]), "dates") as staged_dates:
         merge = new_fact_rows_of_few_dates if staged_dates.count() <= FEW_DATES else new_fact_rows
-        staged_years = mart.read(FACT, fact_parts_of(mart, staged_dates))
-        return write_facts(mart, merge(prices, companies, staged_dates, staged_years))
+        staged_years = mart.read(FACT, parts_of_years(mart, FACT, staged_dates))
+        return write_by_year(mart, AUDITED_FACT, merge(prices, companies, staged_dates, staged_years))
 
 
 def _load(mart: TableStore, batch: StagedBatch) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
-from weeklymart.functions.conditions import first_label
 from weeklymart.functions.dates import in_utc
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.schemas import COMPANY_INFO, STAGING_TABLES, STOCK_INFO, Table
@@ -18,6 +17,8 @@ from weeklymart.session import concurrently
 from weeklymart.sources.stage import fetch_stage_files, list_stage_files, run_of_path
 from weeklymart.sources.store import Part, TableStore
 
+_STAMP_TYPES = {"run_no": "int", "loaded_at": "timestamp_ntz"}
+
 
 def loaded_records(feed: Feed) -> Table:
     """A feed's staging table, seen as the records that were loaded and the files that they came from."""
@@ -26,12 +27,13 @@ def loaded_records(feed: Feed) -> Table:
 
 def loaded_files(feed: Feed) -> Table:
     """The stage files that were loaded. This outlives the staged rows, so that no file is ever loaded again."""
-    return Table(f"loaded_{feed.kind}_files", {"file_path": "string", "run_no": "int", "loaded_at": "timestamp_ntz"})
+    return Table(f"loaded_{feed.kind}_files", {"file_path": "string", "size": "bigint", **_STAMP_TYPES})
 
 
 def rejected_records(feed: Feed) -> Table:
     """The quarantine of a feed's records, each with its file, its text and the reason."""
-    return loaded_files(feed).named(f"rejected_{feed.kind}_records").extended(record="string", reason="string")
+    types = {"file_path": "string", **_STAMP_TYPES, "record": "string", "reason": "string"}
+    return Table(f"rejected_{feed.kind}_records", types)
 
 
 def copy_stage(spark: SparkSession, stage: str, staging: str, default_run: int = 1) -> None:
@@ -50,24 +52,25 @@ def copy_folder(spark: SparkSession, feed: Feed, folder: str, staging: str, defa
 def write_new_records(
     store: TableStore, listing: DataFrame, feed: Feed, folder: str, default_run: int = 1, require_keys: bool = False
 ) -> list[Part]:
-    """In one pass over listed stage files, write apart their accepted records, their rejected ones and their names.
+    """Write the names of the listed stage files that are new, and in one pass their accepted and rejected records.
 
     Files that any load has taken before are not opened, so a stream can follow a bulk load of the same folder. A file
     belongs to the run whose `run_no=N` folder it lies in, else to `default_run`. Nothing is published.
     """
-    known = store.read(loaded_files(feed)).select(F.col("file_path").alias("object_key"))
-    files = fetch_stage_files(listing.join(known, "object_key", "anti"), feed, folder)
     run_no = F.coalesce(run_of_path("file_path"), F.lit(default_run))
-    stamped = files.withColumns({"run_no": run_no, "loaded_at": in_utc(F.current_timestamp())})
-    records = parse_stage_files(stamped, feed, require_keys)
-    is_file, is_rejected = F.isnull("record"), F.isnotnull("reason")
-    side = first_label({loaded_files(feed).name: is_file, rejected_records(feed).name: is_rejected}, feed.staging.name)
-    sorted_out = (
-        records.where(~is_file | (F.col("offset") == 0))
-        .withColumns({"side": side, "record": F.when(is_rejected, F.col("record"))})
-        .drop("offset")
-    )
-    return store.write_split(sorted_out, F.col("side"), run=F.col("run_no"))
+    stamps = {"run_no": run_no, "loaded_at": in_utc(F.current_timestamp())}
+    ledger = loaded_files(feed)
+    # The names are written down first, so that a retried task cannot meet files that have arrived since.
+    new = listing.join(store.read(ledger), "file_path", "anti").withColumns(stamps)
+    entries = store.write_partitions(ledger, new, run=F.col("run_no"))
+    if not entries:
+        return []
+
+    files = fetch_stage_files(store.read(ledger, entries), feed, folder).withColumns(stamps)
+    is_rejected = F.isnotnull("reason")
+    records = parse_stage_files(files, feed, require_keys).withColumn("record", F.when(is_rejected, F.col("record")))
+    side = F.when(is_rejected, rejected_records(feed).name).otherwise(feed.staging.name)
+    return [*entries, *store.write_split(records, side, run=F.col("run_no"))]
 
 
 @dataclass(frozen=True)

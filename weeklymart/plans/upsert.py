@@ -13,7 +13,6 @@ from weeklymart.operators.latest import newest_prices, newest_profiles
 from weeklymart.operators.star import keyed_weeks, new_company_rows, with_date
 from weeklymart.plans.increment import merge_dates
 from weeklymart.plans.staging import staged_batch
-from weeklymart.plans.years import fact_parts_of, write_facts
 from weeklymart.schemas import (
     AUDITED_DIM_COMPANY,
     AUDITED_FACT,
@@ -26,6 +25,7 @@ from weeklymart.schemas import (
 )
 from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import TableStore
+from weeklymart.sources.years import parts_of_years, write_by_year
 
 UPSERTED_FACT = AUDITED_FACT.extended(outcome="string")
 UPSERTED_DIM_COMPANY = AUDITED_DIM_COMPANY.extended(outcome="string")
@@ -52,9 +52,9 @@ def upsert_prices(mart: TableStore, prices: DataFrame) -> DataFrame:
     dates = mart.read(DIM_DATE)
     keyed = keyed_weeks(newest_prices(prices), mart.read(DIM_COMPANY), dates)
     with interim_table(keyed.select(*AUDITED_FACT.columns, "week_date"), "price-changes") as changes:
-        touched = fact_parts_of(mart, changes)
+        touched = parts_of_years(mart, FACT, changes)
         old = with_date(mart.read(AUDITED_FACT, touched), dates, ["week_date"], "left")
-        rewritten = write_facts(mart, _with_changes(old, changes), UPSERTED_FACT)
+        rewritten = write_by_year(mart, UPSERTED_FACT, _with_changes(old, changes))
 
     untouched = mart.read(AUDITED_FACT, [part for part in mart.parts(FACT) if part not in touched])
     mart.publish(rewritten, touched, f"{batch}.facts")

@@ -18,7 +18,7 @@ def count_records(files: DataFrame, feed: Feed) -> DataFrame:
     identified = files.withColumns({"kind": F.lit(feed.kind), "digest": F.unhex(F.sha2("body", 256))})
     is_accepted = F.isnotnull("record") & F.isnull("reason")
     return (
-        parse_stage_files(identified, feed)
+        parse_stage_files(identified, feed, keep_empty=True)
         .groupBy("kind", "file_path", "run_no", "landed_at", "digest")
         .agg(F.count("record").alias("records_seen"), F.count_if(is_accepted).alias("records_loaded"))
     )
@@ -39,6 +39,5 @@ def load_history(counted_files: DataFrame) -> DataFrame:
 
 def rejections(files: DataFrame, feed: Feed) -> DataFrame:
     """The records that a load would reject, each with its file, the reason and its whole text."""
-    records = parse_stage_files(files, feed).where(F.isnotnull("record"))
-    rejected = evaluate_once(records, "reason", F.col("reason")).where(F.isnotnull("reason"))
+    rejected = evaluate_once(parse_stage_files(files, feed), "reason", F.col("reason")).where(F.isnotnull("reason"))
     return rejected.select(F.lit(feed.kind).alias("kind"), "file_path", "run_no", "reason", "record")

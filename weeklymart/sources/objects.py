@@ -56,10 +56,12 @@ def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)
 
 
 def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
-    """`object_key`, `offset` and `body` of the listed files. Bytes that are not UTF-8 become replacement characters.
+    """`object_key` and `body` of the listed files. Bytes that are not UTF-8 become replacement characters.
 
     With `piece_bytes`, a longer file comes as several rows, read by different tasks. Each piece runs on to the end of a
     line, so every line but the file's first is whole in exactly one piece without being that piece's first.
+
+    The listing must not change when a task is retried: write it down first if files may still be arriving.
     """
     spark = listing.sparkSession
     if piece_bytes:
@@ -69,9 +71,9 @@ def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None)
     else:
         pieces = listing.select("object_key", F.lit(0).alias("offset"), "size")
     # Names are small and the work behind them is not, so the number of tasks must not follow their size.
-    spread = pieces.repartition(task_count(spark), "object_key", "offset")
+    spread = pieces.repartition(task_count(spark))
     read = partial(_read_pieces, Files(spark, root).root, piece_bytes)
-    return spread.mapInArrow(read, "object_key string, offset bigint, body string")
+    return spread.mapInArrow(read, "object_key string, body string")
 
 
 class _Bucket:
@@ -144,7 +146,7 @@ def _read_pieces(root: str, piece_bytes: int | None, batches: Batches) -> Batche
         for pieces in _within_batch_bytes(batch):
             keys, offsets = pieces["object_key"].to_pylist(), pieces["offset"].to_pylist()
             bodies = bucket.each(partial(bucket.read, piece_bytes=piece_bytes), keys, offsets)
-            yield pa.record_batch({"object_key": keys, "offset": offsets, "body": bodies})
+            yield pa.record_batch({"object_key": keys, "body": bodies})
 
 
 def _entry_batch(entries: list[tuple[str, int | None]]) -> pa.RecordBatch:

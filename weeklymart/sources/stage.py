@@ -43,19 +43,20 @@ def write_stage_files(rows: DataFrame, feed: Feed, folder: str, by_run: bool = F
 
 
 def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a stage folder, without writers' markers, checksums and drafts, which start with `_` or `.`."""
-    return list_objects(spark, folder).where(~F.col("object_key").rlike("(^|/)[_.]"))
+    """`file_path` and `size` of the files below a stage folder, but for writers' own, which start with `_` or `.`."""
+    return list_objects(spark, folder).toDF("file_path", "size").where(~F.col("file_path").rlike("(^|/)[_.]"))
 
 
 def watch_stage_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same listing as a stream of the files that appear. They are not opened, and empty ones are left out."""
-    return watch_objects(spark, folder, files_per_batch=files_per_batch).select("object_key", "size")
+    arrivals = watch_objects(spark, folder, files_per_batch=files_per_batch)
+    return arrivals.select(F.col("object_key").alias("file_path"), "size")
 
 
 def fetch_stage_files(listing: DataFrame, feed: Feed, folder: str) -> DataFrame:
-    """`file_path`, `offset` and `body` of the listed files. Where a line is a record, large files come in pieces."""
-    pieces = fetch_objects(listing, folder, None if feed.multi_line_records else PIECE_BYTES)
-    return pieces.withColumnRenamed("object_key", "file_path")
+    """`file_path` and `body` of the listed files. Where a line is a record, large files come in pieces."""
+    objects = listing.withColumnRenamed("file_path", "object_key")
+    return fetch_objects(objects, folder, None if feed.multi_line_records else PIECE_BYTES).toDF("file_path", "body")
 
 
 def read_stage_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:

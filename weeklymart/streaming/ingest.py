@@ -17,7 +17,8 @@ from weeklymart.schemas import BAR_COLUMNS, BAR_TYPES, Table
 from weeklymart.sources.stage import run_of_path, watch_stage_files
 from weeklymart.sources.store import TableStore
 from weeklymart.sources.watch import watch_objects
-from weeklymart.streaming.runner import start_batches, start_updates
+from weeklymart.sources.years import parts_of_years, write_by_year
+from weeklymart.streaming.runner import start_batches
 
 # How long the second kind of document may lag behind the first before a run counts as late.
 GATE_TIMEOUT = timedelta(seconds=360)
@@ -105,18 +106,23 @@ def start_ingest(
 def start_distinct_prices(
     prices: DataFrame, store: TableStore, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Pass on each distinct bar once, however much later it is sent again; so there is no watermark.
+    """Pass on each distinct bar once, however much later it is sent again.
 
-    This is an aggregation because `dropDuplicates` would shuffle every copy of a bar to one task. A bar is new if the
-    first and the last batch that held it, known by their time stamps, are the same.
+    The stored table is the memory, since stream state without a watermark would be a second copy of it. A batch meets
+    the stored bars of its years in one aggregation, which folds the copies of a bar together before the shuffle.
     """
-    sightings = (
-        prices.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*BAR_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
 
-    def store_batch(rows: DataFrame, batch: str) -> None:
-        store.publish([store.write(DISTINCT_PRICES, rows.where(F.col("is_new")))], batch=batch)
+    def store_batch(bars: DataFrame, batch: str) -> None:
+        if store.is_published(batch):
+            return
+        stored = store.read(DISTINCT_PRICES, parts_of_years(store, DISTINCT_PRICES, bars))
+        first_seen = (
+            bars.withColumn("is_new", F.lit(True))
+            .union(stored.withColumn("is_new", F.lit(False)))
+            .groupBy(*BAR_COLUMNS)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where(F.col("is_new"))
+        )
+        store.publish(write_by_year(store, DISTINCT_PRICES, first_seen), batch=batch)
 
-    return start_updates(sightings, progress, store_batch, every)
+    return start_batches(prices.select(*BAR_COLUMNS), progress, store_batch, every)
