@@ -18,19 +18,7 @@ from weeklymart.plans.views import describe_facts
 from weeklymart.sources.files import Files
 from weeklymart.sources.store import Part
 
-SOURCE_TABLES = (
-    schemas.SYMBOL_UNIVERSE,
-    schemas.DAILY_QUOTES,
-    schemas.PRICE_DOCUMENTS,
-    schemas.COMPANY_DOCUMENTS,
-    schemas.PRICE_STAGE_FILES,
-    schemas.COMPANY_STAGE_FILES,
-    schemas.STOCK_INFO,
-    schemas.COMPANY_INFO,
-    schemas.DIM_DATE,
-    schemas.DIM_COMPANY,
-    schemas.FACT,
-)
+SOURCE_TABLES = (*schemas.INPUT_TABLES, *schemas.STAGING_TABLES, *schemas.MART_TABLES)
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -1,4 +1,7 @@
-"""From the CSV stage to staging and on into the mart: what a second run, a stop and a late arrival do."""
+"""From the CSV stage to staging and on into the mart: what a second run, a stop and a late arrival do.
+
+The broken records are made up for the tests.
+"""
 
 from unittest.mock import Mock, patch
 

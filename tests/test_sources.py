@@ -5,12 +5,13 @@ from math import ceil
 from unittest.mock import patch
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
-from tests.support import append, frame, rows_of, write_files
+from tests.support import append, frame, rows_of, write_files, write_rows
 from weeklymart.feeds import PRICES
 from weeklymart.operators.records import parse_stage_files
-from weeklymart.schemas import Table
+from weeklymart.schemas import STOCK_INFO, SYMBOL_UNIVERSE, Table
 from weeklymart.sources.objects import fetch_objects, land_objects, list_objects
 from weeklymart.sources.scratch import CHECKPOINT_SETTING, interim_table, materialize, scratch_folder
 from weeklymart.sources.store import TableStore
@@ -32,6 +33,13 @@ def test_landed_objects_come_back_whole(spark, tmp_path):
     assert rows_of(list_objects(spark, root, ["deep/", "absent/"])) == [("deep/er/empty.json", 0)]
 
 
+def test_one_large_delivery_among_others_is_listed_by_several_tasks(spark, tmp_path):
+    keys = ["only/child/small/a.json", *(f"only/child/large/{shard}/deeper/still/a.json" for shard in range(40))]
+    listing = list_objects(spark, write_files(tmp_path, dict.fromkeys(keys, "")))
+    tasks = dict(rows_of(listing.select("object_key", F.spark_partition_id())))
+    assert sorted(tasks) == sorted(keys) and len(set(tasks.values())) > 4
+
+
 def test_a_key_cannot_leave_the_root(spark, tmp_path):
     with pytest.raises(PythonException, match="not a plain path"):
         land_objects(objects(spark, {"../outside.json": "x"}), str(tmp_path / "raw"))
@@ -72,6 +80,15 @@ def test_a_store_can_be_copied_elsewhere(spark, store, tmp_path):
     assert all("/copy/" in path for path in copied.inputFiles())
 
 
+def test_an_input_table_beside_a_mart_is_read_and_a_missing_one_is_an_error(spark, store, tmp_path):
+    append(store, NUMBERS, [{"n": 1}])
+    assert read_table(spark, store.location, STOCK_INFO).isEmpty()
+    with pytest.raises(AnalysisException, match=SYMBOL_UNIVERSE.name):
+        read_table(spark, store.location, SYMBOL_UNIVERSE)
+    write_rows(tmp_path / "store", SYMBOL_UNIVERSE, [dict(list_id=1, symbol="A")], SYMBOL_UNIVERSE.name)
+    assert rows_of(read_table(spark, store.location, SYMBOL_UNIVERSE)) == [(1, "A")]
+
+
 def test_a_working_copy_leaves_its_source_alone(spark, store):
     append(store, NUMBERS, [{"n": 1}])
     copy = working_copy(spark, store.location, NUMBERS)

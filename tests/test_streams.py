@@ -1,4 +1,7 @@
-"""The streams, restarted between deliveries and stopped just before and after each change that they publish."""
+"""The streams, restarted between deliveries and stopped just before and after each change that they publish.
+
+The broken documents and records are made up for the tests.
+"""
 
 import os
 from datetime import date, datetime, timedelta
@@ -75,7 +78,6 @@ def test_the_gate_remembers_earlier_arrivals(spark, store, tmp_path, progress):
 
 
 def test_each_landed_document_is_converted_once(spark, store, tmp_path, progress):
-    # The cut-off document is made up for the test.
     bodies = {"a b/+.json": price_document("A", 0).replace(", ", ",\n"), "cut.json": "{", "note.txt": "{"}
     raw = write_files(tmp_path / "raw", {PRICES.raw_prefix + name: body for name, body in bodies.items()})
     objects = ingest.watch_documents(spark, raw, PRICES)

@@ -41,6 +41,7 @@ def _running(
     bucketed = materialize(ranged, "buckets")
     cell = [*group, "bucket"]
 
+    # This window runs over totals, of which a group has at most one per bucket.
     before = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     earlier = F.struct(*(aggregate(F.col(name)).over(before).alias(name) for name in values))
     carried = (

@@ -35,6 +35,6 @@ def new_delivery() -> str:
 def _land(documents: DataFrame, feed: Feed, raw: str, delivery: str) -> str:
     # A digest is a safe file name for any symbol, and its first digits spread the files over folders.
     prefix, digest = f"{feed.raw_prefix}{delivery}/", F.sha2("symbol", 256)
-    key = F.concat(F.lit(prefix), digest.substr(1, 2), F.lit("/"), digest, F.lit(DOCUMENT_SUFFIX))
+    key = F.concat(F.lit(prefix), digest.substr(1, 3), F.lit("/"), digest, F.lit(DOCUMENT_SUFFIX))
     land_objects(documents.withColumn("object_key", key), raw)
     return prefix

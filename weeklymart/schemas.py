@@ -71,6 +71,10 @@ PRICE_DOCUMENTS = Table("price_documents", {"object_key": "string", **_ARCHIVED_
 COMPANY_DOCUMENTS = PRICE_DOCUMENTS.named("company_documents")
 PRICE_STAGE_FILES = Table("price_stage_files", {"file_path": "string", **_ARCHIVED_FILE})
 COMPANY_STAGE_FILES = PRICE_STAGE_FILES.named("company_stage_files")
+ARCHIVES = (PRICE_DOCUMENTS, COMPANY_DOCUMENTS, PRICE_STAGE_FILES, COMPANY_STAGE_FILES)
+
+# What others supply, and no job here writes.
+INPUT_TABLES = (SYMBOL_UNIVERSE, DAILY_QUOTES, *ARCHIVES)
 
 # Staging: rows that were loaded and that no merge has consumed yet.
 STOCK_INFO = Table("stock_info", {**BAR_TYPES, "run_no": "int", "loaded_at": "timestamp_ntz"})

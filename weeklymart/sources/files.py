@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,9 +57,15 @@ class Files:
         for name in set(self.names(source)) - set(self.names(target)):
             self._rename(f"{source}/{name}", f"{target}/{name}")
 
-    def remove_own_folder(self, folder: str) -> None:
-        """Remove a folder that the caller has just made under a new name. Never pass a location that was given."""
-        self._system.delete(self._path(folder), True)
+    @contextmanager
+    def temporary_folder(self, purpose: str) -> Iterator[str]:
+        """Make a folder with a new name below the root, and remove it at the end of the block."""
+        folder = f"{self.root}/{purpose}-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
 
     def _rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

@@ -31,9 +31,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUESTS_IN_FLIGHT = 16
 BATCH_BYTES = 16 * 1024 * 1024
-FOLDERS_PER_BATCH = 256
+FOLDERS_PER_BATCH = 64
 _ENTRIES = "object_key string, size bigint"
+# The size under which a folder is listed.
+_FOLDER = -1
 
+Entries = list[tuple[str, int]]
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -48,11 +51,17 @@ def land_objects(objects: DataFrame, root: str) -> int:
 
 
 def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """`object_key` and `size` of every file under the prefixes, at any depth. Subfolders are listed in parallel."""
-    root = Files(spark, root).root
-    one_task_each = spark.range(len(prefixes), numPartitions=len(prefixes))
-    top = one_task_each.mapInArrow(partial(_list_prefixes, root, prefixes), _ENTRIES)
-    return top.repartition(task_count(spark), "object_key").mapInArrow(partial(_list_subfolders, root), _ENTRIES)
+    """`object_key` and `size` of every file under the prefixes, at any depth.
+
+    The folders are shared out among tasks twice, where the tree first branches and where those branches do, so that
+    even one large delivery among several is listed in parallel.
+    """
+    open_folders, tasks = partial(_open_folders, Files(spark, root).root), task_count(spark)
+    prefix = F.lit(list(prefixes))[F.col("id")].alias("object_key")
+    entries = spark.range(len(prefixes), numPartitions=len(prefixes)).select(prefix, F.lit(_FOLDER).alias("size"))
+    for _ in range(2):
+        entries = entries.mapInArrow(partial(open_folders, _Bucket.branches), _ENTRIES).repartition(tasks, "object_key")
+    return entries.mapInArrow(partial(open_folders, _Bucket.files), _ENTRIES)
 
 
 def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
@@ -77,7 +86,7 @@ def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None)
 
 
 class _Bucket:
-    """A root folder as seen from a task. Folders are listed with a null size."""
+    """A root folder as seen from a task."""
 
     def __init__(self, root: str) -> None:
         scheme, _, rest = root.partition(":")
@@ -92,10 +101,16 @@ class _Bucket:
         with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
             return list(pool.map(request, *arguments))
 
-    def entries(self, folder: str, recursive: bool = True) -> list[tuple[str, int | None]]:
-        selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        found = (info for info in self.system.get_file_info(selector) if info.is_file or not recursive)
-        return [(info.path[len(self.base) + 1 :], info.size if info.is_file else None) for info in found]
+    def files(self, folder: str) -> Entries:
+        """All files below a folder."""
+        return [(key, size) for key, size in self._entries(folder, recursive=True) if size != _FOLDER]
+
+    def branches(self, folder: str) -> Entries:
+        """What a folder holds, or, while that is nothing but one subfolder, what that holds."""
+        entries = self._entries(folder)
+        while len(entries) == 1 and entries[0][1] == _FOLDER:
+            entries = self._entries(entries[0][0])
+        return entries
 
     def read(self, key: str, offset: int, piece_bytes: int | None) -> str:
         with BufferedReader(self.system.open_input_file(f"{self.base}/{key}")) as file:
@@ -116,6 +131,11 @@ class _Bucket:
         if not uploads_whole:
             self.system.move(draft, path)
 
+    def _entries(self, folder: str, recursive: bool = False) -> Entries:
+        selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+        found = self.system.get_file_info(selector)
+        return [(info.path[len(self.base) + 1 :], info.size if info.is_file else _FOLDER) for info in found]
+
 
 def _write_files(root: str, batches: Batches) -> Batches:
     bucket, files = _Bucket(root), 0
@@ -124,20 +144,16 @@ def _write_files(root: str, batches: Batches) -> Batches:
     yield pa.record_batch({"files": [files]})
 
 
-def _list_prefixes(root: str, prefixes: Sequence[str], batches: Batches) -> Batches:
-    bucket = _Bucket(root)
+def _open_folders(root: str, contents: Callable[[_Bucket, str], Entries], batches: Batches) -> Batches:
+    """Pass files on, and replace each folder by its `contents`."""
+    bucket, schema = _Bucket(root), pa.schema({"object_key": pa.string(), "size": pa.int64()})
     for batch in batches:
-        for index in batch["id"].to_pylist():
-            yield _entry_batch(bucket.entries(prefixes[index], recursive=False))
-
-
-def _list_subfolders(root: str, batches: Batches) -> Batches:
-    bucket = _Bucket(root)
-    for batch in batches:
-        yield batch.filter(batch["size"].is_valid())
-        folders = batch["object_key"].filter(batch["size"].is_null()).to_pylist()
+        is_folder = batch["size"].to_numpy() == _FOLDER
+        yield batch.filter(~is_folder).cast(schema)
+        folders = batch["object_key"].filter(is_folder).to_pylist()
         for start in range(0, len(folders), FOLDERS_PER_BATCH):
-            yield _entry_batch(list(chain(*bucket.each(bucket.entries, folders[start : start + FOLDERS_PER_BATCH]))))
+            entries = list(chain(*bucket.each(partial(contents, bucket), folders[start : start + FOLDERS_PER_BATCH])))
+            yield pa.record_batch([[key for key, _ in entries], [size for _, size in entries]], schema)
 
 
 def _read_pieces(root: str, piece_bytes: int | None, batches: Batches) -> Batches:
@@ -149,11 +165,6 @@ def _read_pieces(root: str, piece_bytes: int | None, batches: Batches) -> Batche
             yield pa.record_batch({"object_key": keys, "body": bodies})
 
 
-def _entry_batch(entries: list[tuple[str, int | None]]) -> pa.RecordBatch:
-    keys = pa.array([key for key, _ in entries], pa.string())
-    return pa.record_batch({"object_key": keys, "size": pa.array([size for _, size in entries], pa.int64())})
-
-
 def _within_batch_bytes(pieces: pa.RecordBatch) -> Batches:
     start = held = 0
     for end, size in enumerate(pieces["size"].to_pylist(), start=1):

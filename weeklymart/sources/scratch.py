@@ -16,14 +16,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="weeklymart-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/weeklymart/{purpose}-{uuid4().hex}"
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,15 +26,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def interim_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """As `materialize`, for rows that only the block needs. The folder made for them is dropped at its end."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    written = _written(rows, folder)
-    try:
-        yield written
-    finally:
-        Files(rows.sparkSession, folder).remove_own_folder(folder)
+    """As `materialize`, for rows that only the block needs. They are dropped at its end."""
+    spark = rows.sparkSession
+    with Files(spark, _scratch_root(spark)).temporary_folder(purpose) as folder:
+        yield _written(rows, f"{folder}/rows")
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="weeklymart-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/weeklymart"
 
 
 def _written(rows: DataFrame, new_folder: str) -> DataFrame:
-    rows.write.mode("errorifexists").parquet(new_folder)
+    rows.write.parquet(new_folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

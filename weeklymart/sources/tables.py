@@ -1,10 +1,10 @@
-"""Finding tables in a data folder: either plain `<name>.parquet` datasets or a location kept by the jobs."""
+"""Finding tables in a data folder: plain `<name>.parquet` datasets, or tables that the jobs keep there."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weeklymart.schemas import Table
+from weeklymart.schemas import INPUT_TABLES, Table
 from weeklymart.sources.scratch import scratch_folder
 from weeklymart.sources.store import Part, TableStore
 
@@ -40,6 +40,7 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TableSto
 
 
 def _find_parts(source: TableStore, tables: tuple[Table, ...]) -> list[Part]:
-    if source.batches():
-        return source.parts(*tables)
-    return [Part.of(table.name, f"{source.location}/{table.name}.parquet") for table in tables]
+    # A table that the jobs have not filled yet is empty, but a missing input must fail rather than look empty.
+    stored = [table for table in tables if table not in INPUT_TABLES] if source.batches() else []
+    plain = [Part.of(table.name, f"{source.location}/{table.name}.parquet") for table in tables if table not in stored]
+    return plain + source.parts(*stored) if stored else plain
