@@ -151,6 +151,16 @@ def test_a_screened_load_sets_rows_aside_and_releases_waiting_ones(spark, mart,
     assert staging.parts(*STAGING_TABLES, WAITING_PRICES) == []
 
 
+def test_a_restarted_screened_load_takes_prices_whose_company_came_during_the_stop(spark, mart):
+    def add_company_once_facts_are_merged():
+        if len(mart.parts(FACT)) > 1 and mart.read(DIM_COMPANY).count() == 1:
+            append(mart, DIM_COMPANY, [profile("B", company_id=71)])
+
+    append(mart, STOCK_INFO, [price("A", 1), price("B", 2)])
+    run_with_stops(lambda: load_screened(spark, mart.location, mart.location), add_company_once_facts_are_merged)
+    assert closes_in(mart) == [("A", 0, 1.0), ("A", 1, 10.0), ("B", 2, 10.0)]
+
+
 def test_a_full_run_waits_for_both_kinds_retries_each_step_and_loads_once(spark, mart, tmp_path):
     raw = write_files(tmp_path / "raw", {f"{PRICES.raw_prefix}b.json": price_document("B", 1)})
     locations = (raw, str(tmp_path / "stage"), mart.location)

@@ -4,6 +4,7 @@ The broken documents and records are made up for the tests.
 """
 
 import os
+import time
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -102,6 +103,19 @@ def test_ingest_follows_a_bulk_load_and_takes_files_of_any_age(spark, store, tmp
     assert store.read(rejected_records(PRICES)).count() == 3
 
 
+def test_a_stream_with_an_interval_keeps_running(store, tmp_path, progress):
+    query = ingest.start_ingest(PRICES, str(tmp_path / "stage"), store, progress, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        os.rename(write_files(tmp_path / "upload", {"x.csv": "header\nA,,,,,,"}), tmp_path / "stage" / "later")
+        deadline = time.monotonic() + 120
+        while not store.parts(STOCK_INFO) and time.monotonic() < deadline:
+            assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+    assert rows_of(store.read(STOCK_INFO), "symbol") == [("A",)]
+
+
 def test_a_bar_is_passed_on_once_however_late_it_is_repeated(store, deliver):
     bars = [price("A", 0), price("A", 0), price(None, None, float("nan")), price("Z", 0, 0.0)]
     deliver(ingest.start_distinct_prices, STOCK_INFO, bars, [*bars, price("A", 0, 2.0), price("Z", 0, -0.0)])

@@ -27,8 +27,7 @@ def rank_by_market_cap(companies: DataFrame) -> DataFrame:
     )
     # Inside a struct, a null sector matches itself in the joins.
     symbols = materialize(first_rows.select("symbol", "first.*", F.struct("first.sector").alias("group")), "symbols")
-    totals = _sector_totals(symbols, "group")
-    levels = materialize(_levels_from_the_top(join_lookup(symbols, totals, ["group"]), "group"), "cap-levels")
+    levels = _levels_from_the_top(symbols, "group")
     return join_lookup(symbols, levels, ["group", "market_cap"]).select(
         "symbol",
         "sector",
@@ -49,7 +48,7 @@ def capped_weights(companies: DataFrame, equal_shares: int = 5) -> DataFrame:
     limit, raw = equal_shares / F.col("sector_members"), _share_of_sector(F.col("market_cap"))
     rest = (F.col("sector_members") - equal_shares * F.col("members_above")) / F.col("sector_members")
     sectors = (
-        _levels_from_the_top(join_lookup(members, _sector_totals(members, "sector"), ["sector"]), "sector")
+        _levels_from_the_top(members, "sector")
         .groupBy("sector", "sector_members", "sector_cap")
         .agg(F.max(rest / _share_of_sector(F.col("sector_cap") - F.col("cap_above"))).alias("factor"))
     )
@@ -87,16 +86,13 @@ def _share_of_sector(cap: Column) -> Column:
     return cap.cast("double") / F.col("sector_cap").cast("double")
 
 
-def _sector_totals(members: DataFrame, sector: str) -> DataFrame:
-    """Written down, the totals show how small they are, so that the members are not shuffled to meet them."""
-    totals = members.groupBy(sector).agg(F.count("*").alias("sector_members"), _exact_cap().alias("sector_cap"))
-    return materialize(totals, "sector-totals")
-
-
 def _levels_from_the_top(members: DataFrame, sector: str) -> DataFrame:
-    """One row per sector and distinct market cap, with the members and cap above it and the cap down to it."""
+    """One row per sector and distinct market cap, with the members and cap above it, down to it and in the sector."""
+    totals = members.groupBy(sector).agg(F.count("*").alias("sector_members"), _exact_cap().alias("sector_cap"))
+    # Written down, the totals show how small they are, so that the members are not shuffled to meet them.
     levels = (
-        members.groupBy(sector, "sector_members", "sector_cap", "market_cap")
+        join_lookup(members, materialize(totals, "sector-totals"), [sector])
+        .groupBy(sector, "sector_members", "sector_cap", "market_cap")
         .agg(F.count("*").alias("level_members"), _exact_cap().alias("level_cap"))
         .withColumn("descending_cap", -F.col("market_cap"))
     )

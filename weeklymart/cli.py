@@ -28,6 +28,12 @@ _LOCATIONS = {
     "data": "a mart, or a folder of <table>.parquet datasets",
     "target": "folder of the export",
 }
+_LOADS = {
+    "batch": increment.load_staged,
+    "by-run": increment.load_staged_runs,
+    "screened": screened.load_screened,
+    "upsert": upsert.upsert_staged,
+}
 _FEED_TABLES = (DAILY_QUOTES, COMPANY_INFO, SYMBOL_UNIVERSE)
 
 
@@ -61,7 +67,7 @@ def _parser() -> ArgumentParser:
     command("copy", _copy, "stage", "mart")
     command("load", _load, "mart").add_argument(
         "--mode",
-        choices=["batch", "by-run", "screened", "upsert"],
+        choices=list(_LOADS),
         default="batch",
         help="insert as one batch, run by run, or only what passes all checks; or also update stored rows",
     )
@@ -96,8 +102,7 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
     """Convert the new raw documents into CSV stage files."""
-    run_no = transform(spark, options.raw, options.stage, strict=options.strict)
-    logger.info("no new documents" if run_no is None else f"staged run {run_no}")
+    transform(spark, options.raw, options.stage, strict=options.strict)
 
 
 def _copy(spark: SparkSession, options: Namespace) -> None:
@@ -107,23 +112,16 @@ def _copy(spark: SparkSession, options: Namespace) -> None:
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Merge the staging tables into the mart, and empty them."""
-    loads = {
-        "batch": increment.load_staged,
-        "by-run": increment.load_staged_runs,
-        "screened": screened.load_screened,
-        "upsert": upsert.upsert_staged,
-    }
-    logger.info("merged %s", loads[options.mode](spark, options.mart, options.mart))
+    _LOADS[options.mode](spark, options.mart, options.mart)
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Transform, copy and load in one go, once documents of both kinds have landed."""
     locations = (options.raw, options.stage, options.mart)
     if options.feeds:
-        batch = full_run.extract_and_load(*read_tables(spark, options.feeds, *_FEED_TABLES), *locations)
+        full_run.extract_and_load(*read_tables(spark, options.feeds, *_FEED_TABLES), *locations)
     else:
-        batch = full_run.load_documents(spark, *locations)
-    logger.info("merged %s", batch)
+        full_run.load_documents(spark, *locations)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:

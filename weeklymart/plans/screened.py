@@ -1,16 +1,19 @@
-"""A careful incremental load, which lets into the mart nothing that would have to be repaired later."""
+"""The incremental load that keeps null keys, impossible bars and repeats out of the mart and loses no orphan."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.functions.numbers import broken_bar_rule
 from weeklymart.operators.latest import newest_prices, newest_profiles
-from weeklymart.plans.increment import merge_companies, merge_dates, merge_facts
+from weeklymart.plans.increment import merge_companies, merge_dates, write_new_facts
 from weeklymart.plans.staging import StagedBatch
 from weeklymart.quality.screening import null_price_key, null_profile_key, write_sorted_prices
 from weeklymart.schemas import DIM_COMPANY, QUARANTINED_PROFILES, STAGING_TABLES, STOCK_INFO, WAITING_PRICES
+from weeklymart.session import concurrently
 from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import TableStore
 
@@ -23,13 +26,21 @@ def load_screened(spark: SparkSession, staging: str, mart: str) -> str:
     """
     inbox, store = TableStore(spark, staging), TableStore(spark, mart)
     batch = StagedBatch(inbox, tuple(inbox.parts(*STAGING_TABLES, WAITING_PRICES)))
-    merge_companies(store, newest_profiles(batch.profiles), batch.name)
-
+    if not batch.parts:
+        return batch.name
     prices = batch.prices.union(inbox.read(WAITING_PRICES, batch.parts))
-    parts = write_sorted_prices(inbox, prices, store.read(DIM_COMPANY), F.coalesce(null_price_key(), broken_bar_rule()))
+    reason = F.coalesce(null_price_key(), broken_bar_rule())
+    concurrently(
+        spark,
+        lambda: merge_dates(store, prices.where(reason.isNull()), batch.name),
+        lambda: merge_companies(store, newest_profiles(batch.profiles), batch.name),
+    )
+
+    # This step is never skipped on a restart: companies may have come since, and fewer prices have to wait.
+    parts = write_sorted_prices(inbox, prices, store.read(DIM_COMPANY), reason)
     with interim_table(newest_prices(inbox.read(STOCK_INFO, parts)), "newest-prices") as newest:
-        merge_dates(store, newest, batch.name)
-        merge_facts(store, newest, batch.name)
+        if facts := write_new_facts(store, newest):
+            store.publish(facts, batch=f"{batch.name}.facts-{uuid4().hex}")
 
     unkeyed = batch.profiles.withColumn("reason", null_profile_key()).where(F.isnotnull("reason"))
     merged = [part for part in parts if part.table == STOCK_INFO.name]

@@ -7,6 +7,7 @@ are never changed or deleted.
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from weeklymart.sources.objects import fetch_objects, list_objects
 from weeklymart.sources.stage import run_folder, write_stage_files
 from weeklymart.sources.store import Part, TableStore
 
+logger = logging.getLogger(__name__)
+
 CLAIMED_OBJECTS = Table("claimed_objects", {"object_key": "string", "size": "bigint"})
 CONSUMED_OBJECTS = CLAIMED_OBJECTS.named("consumed_objects")
 QUARANTINED_DOCUMENTS = Table(
@@ -52,7 +55,7 @@ def transform(
     """Finish a stopped run, or else convert all new documents. Returns the run's number, or None if none started.
 
     With `require_both_kinds`, a run starts only once both prefixes hold a new document. With `strict`, an unusable
-    document stops the run, which can be finished once the document is repaired, or without `strict`.
+    document stops the run, which can be finished once the document is repaired in place, or without `strict`.
     """
     log = transform_log(spark, stage)
     run_no = 1 + sum(batch.endswith(".consumed") for batch in log.batches())
@@ -60,6 +63,7 @@ def transform(
     if not claim:
         claim = _list_new_documents(log, raw)
         if len(claim) < (len(FEEDS) if require_both_kinds else 1):
+            logger.info("run %d not started; kinds with new documents: %s", run_no, [part.partition for part in claim])
             return None
         log.publish(claim, batch=f"run-{run_no}.claimed")
 

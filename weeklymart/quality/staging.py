@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import any_null, first_label
-from weeklymart.operators.joins import flagged_keys, join_lookup, unmatched
+from weeklymart.operators.joins import flagged_keys, join_lookup, skew_sample, unmatched
 from weeklymart.operators.latest import newest_prices, newest_profiles
 from weeklymart.operators.star import keyed_weeks, with_company, with_date
 from weeklymart.schemas import BAR_KEY, FACT_KEY, MEASURES, PROFILE_ATTRIBUTES
@@ -64,11 +64,10 @@ def preview_merge(
     rules = {"null_key": any_null(*BAR_KEY), "no_company": F.isnull("is_known"), "already_stored": F.col("is_stored")}
     fate = F.col("fate")
     per_fate = (F.sum(F.when(fate == name, F.col("count")).otherwise(0)).alias(name) for name in [*rules, "to_insert"])
+    keys = prices.groupBy("run_no", *BAR_KEY).count().join(flagged_keys(stored, BAR_KEY, "is_stored"), BAR_KEY, "left")
+    known = flagged_keys(_known_symbols(profiles, companies), ["symbol"], "is_known")
     return (
-        prices.groupBy("run_no", *BAR_KEY)
-        .count()
-        .join(flagged_keys(stored, BAR_KEY, "is_stored"), BAR_KEY, "left")
-        .join(flagged_keys(_known_symbols(profiles, companies), ["symbol"], "is_known"), "symbol", "left")
+        join_lookup(keys, known, ["symbol"], "left", skew_sample(prices))
         .withColumn("fate", first_label(rules, otherwise="to_insert"))
         .groupBy("run_no")
         .agg(F.sum("count").alias("staged_rows"), *per_fate, F.count_if(fate == "to_insert").alias("new_keys"))

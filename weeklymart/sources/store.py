@@ -10,6 +10,7 @@ Any number of jobs may append to a table, but only one at a time may merge into
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from weeklymart.schemas import Table
 from weeklymart.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 RECEIPTS = "_receipts"
 
 
@@ -121,6 +124,7 @@ class TableStore:
             relative = [part._replace(folder=part.folder.removeprefix(f"{self.location}/")) for part in added]
             receipt = {"added": [part._asdict() for part in relative], "retired": [part.token for part in retired]}
             self.files.write_text(self._receipt_path(batch), json.dumps(receipt, indent=1))
+            logger.info("published %s in %s: %s", batch, self.location, sorted({part.table for part in relative}))
         return batch
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:

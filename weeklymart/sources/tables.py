@@ -40,7 +40,11 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TableSto
 
 
 def _find_parts(source: TableStore, tables: tuple[Table, ...]) -> list[Part]:
+    def plain(table: Table) -> Part:
+        return Part.of(table.name, f"{source.location}/{table.name}.parquet")
+
+    if not source.batches():
+        return [plain(table) for table in tables]
     # A table that the jobs have not filled yet is empty, but a missing input must fail rather than look empty.
-    stored = [table for table in tables if table not in INPUT_TABLES] if source.batches() else []
-    plain = [Part.of(table.name, f"{source.location}/{table.name}.parquet") for table in tables if table not in stored]
-    return plain + source.parts(*stored) if stored else plain
+    inputs = [plain(table) for table in tables if table in INPUT_TABLES]
+    return inputs + source.parts(*(table for table in tables if table not in INPUT_TABLES))
