@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +27,32 @@ def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False,
     Fields map by position. The reason is null for an accepted record, else `field_count`, `unreadable_value`,
     `too_long` or, with `require_keys`, `null_key`. With `keep_empty`, a file without records gives one null record.
     """
-    texts = {column: F.col(f"{column}_text") for column in feed.record_types}
-    typed = {column: _READERS[kind](texts[column]) for column, kind in feed.record_types.items() if kind in _READERS}
+    texts, values, reason = _record_columns(feed, require_keys)
+    explode = F.explode_outer if keep_empty else F.explode
+    records = files.withColumn("record", explode(csv_text.records("body", feed.multi_line_records))).drop("body")
+    return (
+        evaluate_once(records, "fields", csv_text.fields("record", feed.record_types))
+        .withColumns(texts)
+        .withColumns(values)
+        .select(*records.columns, *values, reason.alias("reason"))
+    )
+
+
+@cache
+def _record_columns(feed: Feed, require_keys: bool) -> tuple[dict[str, Column], dict[str, Column], Column]:
+    """The fields' texts, their values and the reason to reject them. They are built once, not in every micro-batch."""
+    texts, values, unreadable = {}, {}, []
+    for column, sql_type in feed.record_types.items():
+        texts[f"{column}_text"] = csv_text.null_if_marker(F.col(f"fields.{column}"))
+        values[column] = text = F.col(f"{column}_text")
+        if sql_type in _READERS:
+            values[column] = _READERS[sql_type](text)
+            unreadable.append(F.isnull(column) & text.isNotNull())
     rules = {
         "field_count": F.isnotnull("fields.misshapen"),
-        "unreadable_value": any_of(F.isnull(column) & F.isnotnull(texts[column]) for column in typed),
+        "unreadable_value": any_of(unreadable),
         "too_long": is_too_long(feed),
     }
     if require_keys:
         rules["null_key"] = any_null(*feed.natural_key)
-
-    explode = F.explode_outer if keep_empty else F.explode
-    records = files.withColumn("record", explode(csv_text.records("body", feed.multi_line_records))).drop("body")
-    return (
-        evaluate_once(records, "fields", csv_text.fields("record", feed.record_types))
-        .withColumns({f"{column}_text": csv_text.null_if_marker(F.col(f"fields.{column}")) for column in texts})
-        .withColumns(texts | typed)
-        .select(*records.columns, *texts, first_label(rules).alias("reason"))
-    )
+    return texts, values, first_label(rules)
