@@ -52,12 +52,30 @@ class FoldedTexts:
         return within
 
     def within_words(self, length: int) -> np.ndarray:
-        """Whether the n-gram at each position lies in one word, with the spaces around it."""
-        within, letter = self.within_texts(length), self.codes > SPACE
+        """Whether the n-gram at each position lies in one word and the space after it."""
+        letter = self.codes > SPACE
+        within = letter.copy()
         for offset in range(1, length - 1):
             within[:-offset] &= letter[offset:]
         return within
 
+    def word_starts(self) -> np.ndarray:
+        """The position of each word's first character."""
+        return np.flatnonzero((self.codes[:-1] == SPACE) & (self.codes[1:] > SPACE)) + 1
+
+    def stems(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The position and hash of each word's beginnings of these lengths. A whole word ends with its space."""
+        positions, found = self.word_starts(), []
+        hashes = np.full(len(positions), SPACE, np.uint64) * _MULTIPLIER
+        for length in range(1, longest + 1):
+            codes = self.codes[positions + (length - 1)]
+            hashes = (hashes + codes) * _MULTIPLIER
+            if length >= shortest:
+                found.append((positions, hashes))
+            goes_on = np.flatnonzero(codes != SPACE)
+            positions, hashes = positions[goes_on], hashes[goes_on]
+        return tuple(np.concatenate(column) for column in zip(*found))
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The number of the text that holds each position."""
         return np.searchsorted(self.starts, positions, side="right") - 1

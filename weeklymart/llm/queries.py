@@ -64,7 +64,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, sf_dir, "documents")
     scores = score_toxicity(documents, toxicity_model(documents, sf_dir))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted, F.to_json("evidence").alias("evidence"))
+    nearest = F.col("evidence.doc_id").alias("nearest_examples")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted, nearest)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

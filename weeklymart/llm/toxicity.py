@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are the character 5-grams of words, so that inflections and compounds of a word share them. Abuse is a few words
-in a text about anything, and over all terms the nearest example would be the nearest in topic. So the vocabulary is
-every term that is significantly tied to the label (Yang and Pedersen, ICML 1997). Over it the search is exact.
+Abuse is a few words in a text about anything, and over all words the nearest example would be the nearest in topic. So
+the vocabulary is learned (Yang and Pedersen, ICML 1997): its terms are all words, stems and pieces of words that are
+significantly tied to the label. Each word of a text counts once, under its most telling term, and all other words count
+under one term of their own, so a vector tells which such words a text has and how densely. The search is exact.
 
 The neighbours vote, the nearer the more. A logistic curve, fitted to the votes that the examples get from each other,
 turns the vote into a probability (Platt, 1999). Scoring is one pass over the documents without a shuffle.
@@ -28,12 +29,13 @@ from weeklymart.operators.frames import spread_small_input
 from weeklymart.session import task_count
 from weeklymart.sources.scratch import interim_table
 
-TERM_CHARS = 5
+STEM_CHARS, GRAM_CHARS = (3, 20), 5
 MAX_EXAMPLES = 30_000
-# A term needs this log-likelihood ratio against being independent of the label, and this share of toxic examples.
-MIN_TERM_EVIDENCE, MIN_TERM_PRECISION = 8.0, 0.5
+# A term needs this log-likelihood ratio against being independent of the label, and must be so many times as frequent
+# among toxic examples as among the others.
+MIN_TERM_EVIDENCE, MIN_TERM_LIFT = 10.0, 3.0
 # A neighbour weighs its cosine over its cosine distance plus this. Having no neighbour is a harmless vote of weight 1.
-DISTANCE_OFFSET = 0.1
+DISTANCE_OFFSET = 0.01
 # Examples count as copies if they share one of the least few hashes of their passages of this length.
 COPY_HASHES, COPY_CHARS = 3, 32
 
@@ -43,23 +45,27 @@ _VECTOR = pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float
 
 
 class Vocabulary:
-    """The terms and their inverse document frequencies."""
+    """The terms, numbered from the most telling, and their inverse document frequencies. `other` is the last term."""
 
     def __init__(self, hashes: np.ndarray) -> None:
-        self.terms = GramSet(hashes)
-        self.idf = np.ones(len(self.terms))
+        self.hashes, self.numbers, self.other = GramSet(hashes), np.argsort(hashes), len(hashes)
+        self.idf = np.ones(len(hashes) + 1)
 
     def counts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, term number and count of each term in each text, in that order."""
-        folded, size = FoldedTexts(texts), max(len(self.terms), 1)
-        positions, terms = self.terms.find(folded.hashes(TERM_CHARS))
-        pairs, counts = np.unique(folded.text_at(positions) * size + terms, return_counts=True)
-        return pairs // size, pairs % size, counts
+        folded = FoldedTexts(texts)
+        words, (positions, hashes) = folded.word_starts(), _candidate_terms(folded)
+        found, places = self.hashes.find(hashes)
+        terms = np.full(len(words), self.other)
+        np.minimum.at(terms, np.searchsorted(words, positions[found], side="right") - 1, self.numbers[places])
+        pairs, counts = np.unique(folded.text_at(words) * len(self.idf) + terms, return_counts=True)
+        return *np.divmod(pairs, len(self.idf)), counts
 
     def vectors(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The terms of each text, and their weights: logarithmic TF times IDF, scaled to length 1."""
+        """Each text's terms and their logarithmic TF times IDF, scaled to length 1. Other words alone give none."""
         owners, terms, counts = self.counts(texts)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        has_more = np.bincount(owners[terms != self.other], minlength=len(texts))[owners] > 0
+        owners, terms, weights = (column[has_more] for column in (owners, terms, (1 + np.log(counts)) * self.idf[terms]))
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         return [(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
@@ -73,7 +79,7 @@ class ToxicityModel:
         self.doc_ids, self.toxic = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
         terms, weights = (examples[name].combine_chunks() for name in ("terms", "weights"))
         postings = (column.to_numpy() for column in (terms.value_parent_indices(), terms.flatten(), weights.flatten()))
-        self.index = BlockMaxIndex(*postings, len(vocabulary.terms))
+        self.index = BlockMaxIndex(*postings, len(vocabulary.idf))
         self.intercept = self.slope = 0.0
 
     def verdict(self, spark: SparkSession, text: Column | str) -> Column:
@@ -129,8 +135,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id`, `score` (the probability of being toxic) and `evidence` for every row of `documents`.
 
-    The score depends on the whole text and on nothing else. A null or empty text, like any that shares no term with an
-    example, has no evidence and the least score. Of equally near examples the same ones vote every time. Null ids pass
+    The score depends on the whole text and on nothing else. A null or empty text, like any without a telling
+    word, has no evidence and the least score. Of equally near examples the same ones vote every time. Null ids pass
     through, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
     texts = spread_small_input(documents.select("doc_id", "text"), "doc_id")
@@ -143,6 +149,13 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
     return spread_small_input(documents, "doc_id").where(score < threshold)
 
 
+def _candidate_terms(folded: FoldedTexts) -> tuple[np.ndarray, np.ndarray]:
+    """The position and hash of every word, of each of its beginnings, and of the n-grams in it."""
+    positions, hashes = folded.stems(*STEM_CHARS)
+    inner = np.flatnonzero(folded.within_words(GRAM_CHARS))
+    return np.append(positions, inner), np.append(hashes, folded.hashes(GRAM_CHARS)[inner])
+
+
 def _sample_examples(texts: DataFrame, labels: DataFrame, size: int, seed: int) -> DataFrame:
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     known = known.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -173,7 +186,7 @@ def _sketches(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The hashes of the terms that go with the toxic label, by the likelihood ratio test (Dunning, 1993)."""
+    """The hashes of the terms that go with the toxic label, by falling log-likelihood ratio (Dunning, 1993)."""
     total, all_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term long, texts long, toxic long")
     terms = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -183,9 +196,10 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
 
     toxic, texts = F.col("toxic"), F.col("texts")
     apart = likelihood(toxic, texts) + likelihood(all_toxic - toxic, total - texts)
-    significant = apart - likelihood(F.lit(all_toxic), F.lit(total)) >= MIN_TERM_EVIDENCE
-    telling = (toxic >= MIN_TERM_PRECISION * texts) & (toxic * total > all_toxic * texts) & significant
-    return terms.where(telling).select("term").toArrow()["term"].to_numpy().view(np.uint64)
+    evidence = apart - likelihood(F.lit(all_toxic), F.lit(total))
+    lifted = toxic * (total - all_toxic) >= MIN_TERM_LIFT * (texts - toxic) * all_toxic
+    telling = terms.where(lifted & (evidence >= MIN_TERM_EVIDENCE)).select("term", evidence.alias("evidence")).toArrow()
+    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy().view(np.uint64)
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -198,15 +212,17 @@ def _count_terms(batches: Batches) -> Batches:
 
 def _term_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
     folded = FoldedTexts(examples["text"].to_pylist())
-    hashes, within = folded.hashes(TERM_CHARS).view(np.int64), folded.within_words(TERM_CHARS)
-    each = [np.unique_counts(hashes[start:end][within[start:end]]).values for start, end in pairwise(folded.starts)]
+    positions, hashes = _candidate_terms(folded)
+    order = np.argsort(positions, kind="stable")
+    by_text = np.split(hashes[order].view(np.int64), np.searchsorted(positions[order], folded.starts[1:-1]))
+    each = [np.unique_counts(own).values for own in by_text]
     terms, numbers, texts = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
     is_toxic = np.repeat(examples["toxic"].to_pylist(), [len(own) for own in each])
     return pa.record_batch({"term": terms, "texts": texts, "toxic": np.bincount(numbers[is_toxic], None, len(terms))})
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    shared, size = share(texts.sparkSession, vocabulary), len(vocabulary.terms)
+    shared, size = share(texts.sparkSession, vocabulary), len(vocabulary.idf)
 
     def count(batches: Batches) -> Batches:
         # The place after the last term counts all texts.
