@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from weeklymart.llm.tasks import Batches
 from weeklymart.llm.warc_format import Record, gzip_member, read_records, record_bytes
-from weeklymart.sources.bucket import Bucket, Entries
+from weeklymart.sources.bucket import Bucket
 from weeklymart.sources.files import Files
 
 PARTITION_BYTES = 128 * 1024 * 1024
@@ -134,7 +134,7 @@ class WarcReader(ds.DataSourceReader):
 
     def partitions(self) -> list[ds.InputPartition]:
         groups, held = [[]], 0
-        for key, size in sorted(Bucket(self.root).files("")):
+        for key, size, *_ in sorted(Bucket(self.root).files("")):
             if key.endswith((".warc", ".warc.gz")) and _meets({"file": key}, self.on_file):
                 if held and held + size > self.partition_bytes:
                     groups.append([])
@@ -154,7 +154,7 @@ class WarcReader(ds.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _rows(self, files: Entries) -> Iterator[dict[str, Any]]:
+    def _rows(self, files: list[tuple[str, int]]) -> Iterator[dict[str, Any]]:
         bucket = Bucket(self.root)
         for key, size in files:
             with bucket.open(key) as file:
