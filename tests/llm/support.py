@@ -36,7 +36,8 @@ def arrow_rows(name, rows):
 
 def table(spark, name, rows):
     """Tuples as a DataFrame, with extra columns whose names clash with those of the operators."""
-    return spark.createDataFrame(arrow_rows(name, rows)).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("extra")))
+    extras = {column: F.lit("extra") for column in CLASHING_NAMES if column not in SCHEMAS[name]}
+    return spark.createDataFrame(arrow_rows(name, rows)).withColumns(extras)
 
 
 def write_corpus(folder, **tables):

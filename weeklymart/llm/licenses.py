@@ -86,9 +86,10 @@ def _has_cue(text: Column) -> Column:
 def _notices(files: DataFrame) -> DataFrame:
     """Each `file` with each of its passages that holds a cue. A licence file is also one passage as a whole."""
     lowered = evaluate_once(files.select("file", "is_license_file", "text"), "text", F.lower("text"))
-    whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
-    passages = F.array_distinct(F.filter(F.concat(whole, *(F.split("text", cut) for cut in _CUTS)), _has_cue))
-    notices = lowered.where(_has_cue(F.col("text"))).select("file", F.explode(passages).alias("passage"))
+    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
+    passages = F.array_union(whole, F.filter(F.concat(*(F.split("text", cut) for cut in _CUTS)), _has_cue))
+    candidates = lowered.where(F.col("is_license_file") | _has_cue(F.col("text")))
+    notices = candidates.select("file", F.explode(passages).alias("passage"))
     return notices.withColumn("passage_id", F.unhex(F.sha1("passage")))
 
 
