@@ -73,6 +73,11 @@ def test_each_record_is_rejected_on_its_own(spark):
         "A,2023-01-06,1,2,3,4": "field_count",
         "A,2023-01-06,1,2,3,4,5,": "field_count",
         " ": "field_count",
+        "," * 21_000: "field_count",
+        '"x",' * 21_000: "field_count",
+        "\r".join(["A,2023-01-06,1,2,3,4,5"] * 4_000): "field_count",
+        '"A,2023-01-06,1,2,3,4,5': "field_count",
+        "A\uffff,2023-01-06,1,2,3,4,5": None,
         "A,2023-01-06,None,2,3,4,5": "unreadable_value",
         "A,2023-01-06,1,2,3,4,5.0": "unreadable_value",
     }
@@ -82,7 +87,8 @@ def test_each_record_is_rejected_on_its_own(spark):
 
 def test_free_text_is_read_as_the_csv_module_wrote_it(spark):
     rng = random.Random(2)
-    records = [["".join(rng.choices('a ,"\\\n\r#é𝔸', k=rng.randrange(6))) for _ in range(9)] + [n] for n in range(300)]
+    letters = 'a ,"\\\n\r#é𝔸\uffff\0'
+    records = [["".join(rng.choices(letters, k=rng.randrange(6))) for _ in range(9)] + [n] for n in range(300)]
     text = io.StringIO()
     csv.writer(text).writerows([COMPANIES.header, *records])
     parsed = parse_stage_files(bodies(spark, [text.getvalue()]), COMPANIES)
@@ -96,6 +102,8 @@ def test_reasons_why_a_price_document_is_unusable(spark):
         f"\n{sound}\n": None,
         " \n": "empty_file",
         **dict.fromkeys([sound[:-1], sound * 2, f"{sound},{sound}", f"[{sound}]", "<html>", "null"], "malformed"),
+        **dict.fromkeys([sound + end for end in ('],"x":[1', "]}", ',{}],"x":[1', ',{"seal":""}]}')], "malformed"),
+        **dict.fromkeys([start + sound for start in ('{}],"items":[', '{}],"items":[{},')], "malformed"),
         **dict.fromkeys(['{"Note": "slow down"}', price_document(None, 0)], "missing_keys"),
         price_document("A"): "empty_series",
     }

@@ -1,13 +1,12 @@
 """The stage's CSV dialect: commas, optional double quotes doubled inside, LF or CRLF, and a first line to skip.
 
-Records are cut here and only their fields are left to Spark's CSV parser. Its file reader would skip the first
-line that is not blank instead of the first line, drop lines of spaces unseen and rewrite line breaks inside quotes.
+Records and fields are cut by patterns. Spark's CSV reader would skip the first line that is not blank instead of the
+first line, drop lines of spaces unseen and rewrite line breaks inside quotes, and its parser fails the whole job on a
+very wide record and ends one at U+FFFF.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ NULL_MARKERS = ("", "NULL", "null")
 
 _LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "misshapen"}
+_AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
 
 
 def records(body: str, multi_line: bool) -> Column:
@@ -25,9 +24,15 @@ def records(body: str, multi_line: bool) -> Column:
     return F.array_remove(F.regexp_extract_all(body, F.lit(rf"\n({record})"), 1), "")
 
 
-def fields(record: str, columns: Iterable[str]) -> Column:
-    """A record's fields by position, as a struct of text. Its `misshapen` is set if there are too few or too many."""
-    return F.from_csv(record, ", ".join(f"{column} string" for column in [*columns, "misshapen"]), _OPTIONS)
+def fields(record: str) -> Column:
+    """A record's fields as an array of text. A quote that is never closed runs to the record's end."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_AFTER_COMMA), 1), unquoted)
+    return F.when(F.col(record).contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
 def null_if_marker(text: Column) -> Column:

@@ -10,16 +10,27 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
-def json_object(text: str, sql_type: str = "map<string, string>") -> Column:
-    """The text as a value of `sql_type` if it is exactly one JSON object of that shape, else null.
+def json_object(text: str, fields: str | None = None) -> Column:
+    """The text as a struct of `fields`, or as a map of texts, if it is exactly one JSON object of that shape.
 
-    `from_json` stops after the first value and keeps partial results. Inside an envelope, trailing text, a second
-    document and damage anywhere all show.
+    `from_json` stops after the first value and keeps partial results. So the text is parsed in an array, between two
+    seals made of its own digest, which it cannot contain: anything before or after the one object displaces a seal.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{sql_type}>, closed boolean, damaged string", _STRICT)
-    intact = F.filter(F.array(parsed), lambda it: it["closed"] & it["damaged"].isNull() & (F.size(it["items"]) == 1))
-    return F.get(intact, 0)["items"][0]
+    sql_type = f"struct<{fields}, seal: string>" if fields else "map<string, string>"
+
+    def unseal(digest: Column) -> Column:
+        seal = F.concat(F.lit('{"seal":"'), digest, F.lit('"}'))
+        envelope = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+        parsed = F.from_json(envelope, f"items array<{sql_type}>, damaged string", _STRICT)
+
+        def is_intact(it: Column) -> Column:
+            first, last = (F.get(it["items"], place)["seal"] for place in (0, 2))
+            return it["damaged"].isNull() & (F.size(it["items"]) == 3) & (first == digest) & (last == digest)
+
+        return F.get(F.filter(F.array(parsed), is_intact), 0)["items"][1]
+
+    found = F.transform(F.array(F.md5(text)), unseal)
+    return (F.transform(found, lambda it: it.dropFields("seal")) if fields else found)[0]
 
 
 def last_values(members: str, keys: Iterable[str]) -> list[Column]:

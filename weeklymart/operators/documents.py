@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from weeklymart.feeds import (
     COMPANIES,
     DOCUMENT_SUFFIX,
+    FEEDS,
     META_KEY,
     METRIC_KEYS,
     PRICES,
@@ -32,6 +33,11 @@ def is_document(feed: Feed) -> Column:
     return key.startswith(feed.raw_prefix) & key.endswith(DOCUMENT_SUFFIX)
 
 
+def kind_of_document() -> Column:
+    """The kind of the feed whose document `object_key` names, or null."""
+    return first_label({feed.kind: is_document(feed) for feed in FEEDS})
+
+
 def assemble_price_documents(bars: DataFrame) -> DataFrame:
     """`symbol` and `body` of one weekly-series document per symbol. It holds one entry per calendar week at most."""
     entry = F.struct(F.col("week_date").cast("string"), _as_members(METRIC_KEYS))
@@ -47,7 +53,7 @@ def assemble_company_documents(profiles: DataFrame) -> DataFrame:
 
 def parse_price_documents(objects: DataFrame) -> DataFrame:
     """Add to each object its `symbol`, its distinct series `entries` and, if it is unusable, the `reason`."""
-    document = F.coalesce(json_object("body", _series_document(_METRICS)), _misshapen_series_document("body"))
+    document = F.coalesce(json_object("body", _series_fields(_METRICS)), _misshapen_series_document("body"))
     symbol, series = F.col("document")[META_KEY][SYMBOL_KEY], F.col("document")[SERIES_KEY]
     reason = _unusable_because(missing_keys=symbol.isNull() | series.isNull(), empty_series=F.size(series) == 0)
     found = {"reason": reason, "symbol": symbol, "entries": distinct_members(series)}
@@ -114,12 +120,12 @@ def _unusable_because(**own_rules: Column) -> Column:
     return first_label({"empty_file": ~F.col("body").rlike(r"\S"), "malformed": F.isnull("document"), **own_rules})
 
 
-def _series_document(entry_type: str) -> str:
-    return f"struct<`{META_KEY}`: struct<`{SYMBOL_KEY}`: string>, `{SERIES_KEY}`: map<string, {entry_type}>>"
+def _series_fields(entry_type: str) -> str:
+    return f"`{META_KEY}`: struct<`{SYMBOL_KEY}`: string>, `{SERIES_KEY}`: map<string, {entry_type}>"
 
 
 def _misshapen_series_document(body: str) -> Column:
     """The slower reading of a sound JSON object in which some value, such as one week's, is not the object expected."""
-    loose = F.from_json(body, _series_document("string"))
+    loose = F.from_json(body, f"struct<{_series_fields('string')}>")
     series = F.transform_values(loose[SERIES_KEY], lambda _, text: F.from_json(text, _METRICS))
     return F.when(json_object(body).isNotNull(), F.struct(loose[META_KEY].alias(META_KEY), series.alias(SERIES_KEY)))

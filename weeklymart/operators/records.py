@@ -28,28 +28,37 @@ def parse_stage_files(files: DataFrame, feed: Feed, require_keys: bool = False,
     `too_long` or, with `require_keys`, `null_key`. With `keep_empty`, a file without records gives one null record.
     """
     texts, values, reason = _record_columns(feed, require_keys)
+    records = _split(files, feed, keep_empty)
+    typed = records.withColumns(texts).withColumns(values)
+    return typed.select(*records.drop("fields").columns, *values, reason.alias("reason"))
+
+
+def parse_own_files(files: DataFrame, feed: Feed) -> DataFrame:
+    """The records of files that the library wrote. None is rejected: times of day, NaN and infinities are read too."""
+    texts, _, _ = _record_columns(feed, False)
+    typed = zip(feed.record_types.items(), texts.values(), strict=True)
+    values = {column: text.cast(sql_type) for (column, sql_type), text in typed}
+    return _split(files, feed).withColumns(values).drop("record", "fields")
+
+
+def _split(files: DataFrame, feed: Feed, keep_empty: bool = False) -> DataFrame:
     explode = F.explode_outer if keep_empty else F.explode
     records = files.withColumn("record", explode(csv_text.records("body", feed.multi_line_records))).drop("body")
-    return (
-        evaluate_once(records, "fields", csv_text.fields("record", feed.record_types))
-        .withColumns(texts)
-        .withColumns(values)
-        .select(*records.columns, *values, reason.alias("reason"))
-    )
+    return evaluate_once(records, "fields", csv_text.fields("record"))
 
 
 @cache
 def _record_columns(feed: Feed, require_keys: bool) -> tuple[dict[str, Column], dict[str, Column], Column]:
     """The fields' texts, their values and the reason to reject them. They are built once, not in every micro-batch."""
     texts, values, unreadable = {}, {}, []
-    for column, sql_type in feed.record_types.items():
-        texts[f"{column}_text"] = csv_text.null_if_marker(F.col(f"fields.{column}"))
+    for place, (column, sql_type) in enumerate(feed.record_types.items()):
+        texts[f"{column}_text"] = csv_text.null_if_marker(F.get("fields", place))
         values[column] = text = F.col(f"{column}_text")
         if sql_type in _READERS:
             values[column] = _READERS[sql_type](text)
             unreadable.append(F.isnull(column) & text.isNotNull())
     rules = {
-        "field_count": F.isnotnull("fields.misshapen"),
+        "field_count": F.array_size("fields") != len(feed.record_types),
         "unreadable_value": any_of(unreadable),
         "too_long": is_too_long(feed),
     }

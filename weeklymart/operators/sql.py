@@ -43,7 +43,7 @@ def _json_objects(table: str, prefix: str) -> str:
 
 _FIELDS = """list_transform(
     list_transform(
-        regexp_extract_all(',' || record, ',((?:"(?:[^"]|"")*")?[^,]*)', 1),
+        regexp_extract_all(',' || record, ',((?:"(?:[^"]|"")*"?)?[^,]*)', 1),
         lambda field: CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END),
     lambda text: CASE WHEN text NOT IN ('', 'NULL', 'null') THEN text END)"""
 
