@@ -10,7 +10,7 @@ from tests.support import date_row, frame, friday, price, profile, rows_of, run_
 from weeklymart.analytics.sql import RETURNS_WITH_SECTOR
 from weeklymart.models import queries as models
 from weeklymart.models import sectors, styles, volume
-from weeklymart.schemas import DIM_COMPANY, PRICE_MEASURES
+from weeklymart.schemas import DIM_COMPANY, PRICE_MEASURES, Table
 
 WEEKS = 60
 VOLUMES = {"company_id": "bigint", "week_start": "date", "stock_volume": "bigint"}
@@ -71,6 +71,15 @@ def test_sectors_come_from_whole_descriptions_of_training_rows_only(spark):
     assert predicted == [(1, "ENERGY"), (2, "BANKS"), (5, "ENERGY"), (6, "ENERGY"), (7, "BANKS")]
 
 
+def test_a_rare_word_decides_among_seventy_thousand_others(spark, store, tmp_path):
+    shared = " ".join(f"w{n}" for n in range(70_000))
+    described = {1: (f"{shared} oil", "ENERGY"), 2: (f"{shared} loans", "BANKS"), 5: ("oil", "ENERGY")}
+    rows = [dict(company_id=n, description=text, sector=sector) for n, (text, sector) in described.items()]
+    predicted = models.classify_sector(spark, write_tables(tmp_path / "data", dim_company=rows), store.location)
+    assert rows_of(predicted, "company_id", "predicted_sector")[-1] == (5, "ENERGY")
+    assert rows_of(store.read(Table("predicted_sectors_report", {"accuracy": "double"}))) == [(1.0,)]
+
+
 def test_without_any_words_the_commonest_sector_is_predicted(spark):
     rows = [dict(company_id=n, description=" - ", sector=sector) for n, sector in enumerate("XABB")]
     assert rows_of(sectors.predict_sectors(frame(spark, DIM_COMPANY, rows)), "predicted_sector") == [("B",)] * 4

@@ -8,19 +8,26 @@ from weeklymart.models import anomalies, sectors, splits, styles, volatility, vo
 from weeklymart.models.evaluation import store_with_report
 from weeklymart.operators import series
 from weeklymart.schemas import DIM_COMPANY, DIM_DATE, FACT, MART_TABLES, STOCK_INFO, Table
+from weeklymart.sources.store import TableStore
 from weeklymart.sources.tables import read_table, read_tables, scratch_store
 
 
-def classify_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's sector as learned from descriptions. The held-out accuracy is stored beside it and logged."""
+def classify_sector(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """Each company's sector as learned from descriptions.
+
+    The predictions and their held-out accuracy are stored at `reports`, or else in the scratch folder.
+    """
     predictions = sectors.predict_sectors(read_table(spark, data_dir, DIM_COMPANY))
-    return store_with_report(scratch_store(spark, "model"), "predicted_sectors", predictions, sectors.held_out_accuracy)
+    return store_with_report(_store(spark, reports), "predicted_sectors", predictions, sectors.held_out_accuracy)
+
 
+def forecast_volume(spark: SparkSession, data_dir: str, reports: str | None = None) -> DataFrame:
+    """One-week-ahead volume forecasts from 2024 on.
 
-def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-week-ahead volume forecasts from 2024 on. Their error and last week's are stored beside them and logged."""
+    They, their error and that of repeating last week are stored at `reports`, or else in the scratch folder.
+    """
     forecasts = volume.forecast_log_volumes(series.weekly_volumes(*read_tables(spark, data_dir, FACT, DIM_DATE)))
-    return store_with_report(scratch_store(spark, "model"), "volume_forecasts", forecasts, volume.forecast_errors)
+    return store_with_report(_store(spark, reports), "volume_forecasts", forecasts, volume.forecast_errors)
 
 
 def fit_volatility_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +50,7 @@ def infer_share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = series.final_bars(*read_tables(spark, data_dir, FACT, DIM_DATE))
     adjusted = splits.back_adjust(splits.find_splits(bars))
     return scratch_store(spark, "history").replace(Table("adjusted_weekly_prices", dict(adjusted.dtypes)), adjusted)
+
+
+def _store(spark: SparkSession, location: str | None) -> TableStore:
+    return TableStore(spark, location) if location else scratch_store(spark, "model")

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import first_label
+from weeklymart.operators.joins import join_lookup
+from weeklymart.sources.scratch import materialize
 
 # Sector texts that stand for no sector.
 PLACEHOLDER_SECTORS = ("", "None")
-# The model holds one weight per sector for each of the commonest words, however many companies there are.
-VOCABULARY_SIZE = 1 << 16
 SMOOTHING = 0.1
 HOLD_OUT_EVERY = 5
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+# No sector has this name, so it can stand for the number of a description's words that training has seen.
+_KNOWN_WORDS = ""
 
 
 def predict_sectors(companies: DataFrame) -> DataFrame:
@@ -34,10 +33,10 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
         known_sector.alias("known_sector"),
         _words("description").alias("words"),
     )
-    model = _fit(examples.where(F.col("row_role") == "train"))
-    if model is None:
-        return examples.drop("words").withColumn("predicted_sector", F.lit(None).cast("string"))
-    return model.transform(examples).select("company_id", "row_role", "known_sector", "predicted_sector")
+    train = examples.where(F.col("row_role") == "train").withColumnRenamed("known_sector", "sector")
+    counts = materialize(train.select("sector", F.explode("words").alias("word")).groupBy("sector", "word").count(), "words")
+    scored = examples.drop("words").join(_gains(examples, counts), "company_id", "left")
+    return scored.withColumn("predicted_sector", _best_sector(counts)).drop("gains")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -56,17 +55,42 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def _words(text: str) -> Column:
-    """All words of a text, and one empty word so that no vocabulary is ever without any."""
+    """All words of a text, and one empty word, whose count is thus the number of texts."""
     # The detour through upper case makes spellings such as "Straße" and "STRASSE" one word.
     return F.array_append(F.regexp_extract_all(F.lower(F.upper(text)), F.lit(_WORD), 0), "")
 
 
-def _fit(train: DataFrame) -> PipelineModel | None:
-    """A model from `words` to `predicted_sector`, or None without training rows."""
-    indexer = StringIndexer(inputCol="known_sector", outputCol="label", stringOrderType="alphabetAsc").fit(train)
-    if not indexer.labels:
-        return None
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(train)
-    bayes = NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol="")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted_sector", labels=indexer.labels)
-    return PipelineModel([counter, bayes.fit(counter.transform(indexer.transform(train))), naming])
+def _gains(examples: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per company, by sector: how much likelier its words are there than words that the sector has never used."""
+    gain = F.struct("sector", F.log1p(F.col("count") / SMOOTHING).alias("gain"))
+    is_known = F.struct(F.lit(_KNOWN_WORDS).alias("sector"), F.lit(1.0).alias("gain"))
+    by_word = counts.where(F.col("word") != "").groupBy("word").agg(F.collect_list(gain).alias("gains"))
+    words = join_lookup(examples.select("company_id", F.explode("words").alias("word")), by_word, ["word"])
+    # Decimals add up the same in any order, so equal descriptions always get equal scores.
+    return (
+        words.select("company_id", F.inline(F.array_append("gains", is_known)))
+        .groupBy("company_id", "sector")
+        .agg(F.sum(F.col("gain").cast("decimal(8, 6)")).cast("double").alias("gain"))
+        .groupBy("company_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("sector", "gain"))).alias("gains"))
+    )
+
+
+def _best_sector(counts: DataFrame) -> Column:
+    """The most probable sector for a row's `gains`, the least by name on ties; null without training rows."""
+    is_text = F.col("word") == ""
+    vocabulary = max(counts.where(~is_text).select("word").distinct().count(), 1)
+    texts, words = (F.sum(F.when(side, F.col("count")).otherwise(0)) for side in (is_text, ~is_text))
+    unseen = F.log(SMOOTHING / (words + SMOOTHING * vocabulary))
+    if not (sectors := counts.groupBy("sector").agg(F.log(texts), unseen).collect()):
+        return F.lit(None).cast("string")
+    names, priors, unseen_weights = (F.lit(list(column)) for column in zip(*sectors, strict=True))
+
+    def gain_of(sector: Column) -> Column:
+        return F.coalesce(F.try_element_at("gains", sector), F.lit(0.0))
+
+    def ranked(name: Column, number: Column) -> Column:
+        score = priors[number] + unseen_weights[number] * gain_of(F.lit(_KNOWN_WORDS)) + gain_of(name)
+        return F.struct((-score).alias("cost"), name.alias("sector"))
+
+    return F.array_min(F.transform(names, ranked))["sector"]
