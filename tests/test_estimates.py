@@ -10,6 +10,7 @@ from weeklymart.analytics import queries as analytics
 from weeklymart.analytics.risk import QUANTILES
 from weeklymart.analytics.sql import RETURNS_WITH_SECTOR
 from weeklymart.quality import queries as quality
+from weeklymart.quality.sizing import heavy_symbols
 from weeklymart.quality.sql import EXACT_ROWS_PER_SYMBOL, EXACT_STAGING_CARDINALITY
 
 
@@ -36,6 +37,11 @@ def test_heavy_symbols_are_all_found_and_light_ones_never(spark, tables):
     assert not reported
 
 
+def test_a_share_that_no_sketch_can_vouch_for_is_refused(spark):
+    with pytest.raises(ValueError, match="exactly"):
+        heavy_symbols(spark.range(0), share=1e-6)
+
+
 def test_quantiles_are_returns_near_their_rank(spark, tables):
     groups = defaultdict(list)
     for sector, week, value in rows_of(run_sql(tables, RETURNS_WITH_SECTOR), "sector", "week_start", "weekly_return"):

@@ -10,8 +10,10 @@ from weeklymart.schemas import BAR_KEY
 
 # 2^14 registers give a standard error of about 0.8%.
 REGISTER_BITS = 14
-# With this many counters, a frequent-items sketch is off by less than 0.05% of the rows.
-TRACKED_SYMBOLS = 6_000
+# With this many counters for each symbol that can be heavy, a sketch is off by less than a twentieth of the share.
+COUNTERS_PER_SYMBOL = 60
+# The most counters that Spark allows.
+MAX_COUNTERS = 1_000_000
 
 _COUNTED = {"symbols": ["symbol"], "weekly_keys": BAR_KEY}
 
@@ -27,10 +29,12 @@ def staging_cardinality(prices: DataFrame) -> DataFrame:
 
 def heavy_symbols(prices: DataFrame, share: float = 0.01) -> DataFrame:
     """Per run, every symbol that holds `share` of its rows and none that holds less than half of that."""
-    cut = 0.75 * share
+    if not COUNTERS_PER_SYMBOL / MAX_COUNTERS <= share <= 1:
+        raise ValueError(f"no sketch can vouch for a share of {share}; count the symbols exactly instead")
+    cut, counters = 0.75 * share, round(COUNTERS_PER_SYMBOL / share)
     # No more symbols than this can reach the cut.
-    candidates = min(int(1 / cut) + 1, TRACKED_SYMBOLS)
-    top = F.call_function("approx_top_k", F.col("symbol"), F.lit(candidates), F.lit(TRACKED_SYMBOLS))
+    candidates = int(1 / cut) + 1
+    top = F.call_function("approx_top_k", F.col("symbol"), F.lit(candidates), F.lit(counters))
     return (
         prices.where(F.isnotnull("symbol"))
         .groupBy("run_no")
