@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weeklymart.analytics import factor, issuers, prices, risk, sectors, trend, volume
+from weeklymart.analytics import factor, issuers, portfolios, prices, risk, sectors, trend, volume
 from weeklymart.operators import series
 from weeklymart.operators.frames import union_all
-from weeklymart.schemas import COMPANY_INFO, DIM_COMPANY, DIM_DATE, FACT, MART_TABLES
+from weeklymart.schemas import COMPANY_INFO, DIM_COMPANY, DIM_DATE, FACT, MART_TABLES, SYMBOL_UNIVERSE
 from weeklymart.sources.tables import read_table, read_tables
 
 
@@ -102,6 +102,17 @@ def link_company_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return issuers.link_listings(union_all(table.select("symbol", "company_name") for table in tables))
 
 
+def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five portfolios, sorted anew each week by the past year's performance, would have earned."""
+    return portfolios.momentum_backtest(_closes(spark, data_dir))
+
+
+def minimum_risk_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every watch list, the mix of its symbols with the least volatility, beside that of equal weights."""
+    universe = read_table(spark, data_dir, SYMBOL_UNIVERSE)
+    return portfolios.minimum_risk_mixes(universe, *_returns_and_companies(spark, data_dir))
+
+
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.weekly_closes(*read_tables(spark, data_dir, FACT, DIM_DATE))
 

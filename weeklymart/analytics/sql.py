@@ -166,3 +166,37 @@ SELECT symbol, min(other) AS issuer_symbol, count(*) AS group_size FROM reached
 
 RETURNS_WITH_SECTOR = f"""
 WITH {WEEKLY_SERIES} SELECT returns.*, sector FROM returns LEFT JOIN dim_company USING (company_id)"""
+
+BACKTEST_MOMENTUM = f"""
+WITH {WEEKLY_SERIES},
+members AS (
+    SELECT company_id, last.week_start + 7 AS week_start,
+        1 + 5 * (row_number() OVER (week ORDER BY recent.close_price / old.close_price, company_id) - 1)
+            // count(*) OVER week AS portfolio
+    FROM closes last JOIN closes recent USING (company_id) JOIN closes old USING (company_id)
+    WHERE recent.week_start = last.week_start - 7 * 4 AND old.week_start = last.week_start - 7 * 52
+    WINDOW week AS (PARTITION BY last.week_start)),
+earlier AS (SELECT company_id, week_start + 7 AS week_start, portfolio, true AS stayed FROM members),
+weeks AS (
+    SELECT week_start, CAST(portfolio AS INT) AS portfolio, count(*) AS members, count(*) - count(stayed) AS entrants,
+        avg(coalesce(weekly_return, 0)) AS portfolio_return
+    FROM members LEFT JOIN returns USING (company_id, week_start)
+    LEFT JOIN earlier USING (company_id, week_start, portfolio)
+    GROUP BY ALL HAVING count(weekly_return) > 0)
+SELECT *, product(1 + portfolio_return) OVER (PARTITION BY portfolio ORDER BY week_start) AS growth FROM weeks"""
+
+# The least risk is the solution of a quadratic program, which SQL cannot state.
+MINIMUM_RISK_PORTFOLIOS = f"""
+WITH {WEEKLY_SERIES},
+members AS (
+    SELECT *, count(*) OVER (PARTITION BY list_id) AS list_size
+    FROM (SELECT DISTINCT list_id, symbol FROM symbol_universe)
+    JOIN (SELECT symbol, min(company_id) AS company_id FROM dim_company GROUP BY ALL) USING (symbol)
+    WHERE company_id IN (SELECT company_id FROM returns GROUP BY ALL HAVING count(*) >= 26)),
+full_weeks AS (
+    SELECT list_id, week_start, avg(weekly_return) AS mean_return FROM members JOIN returns USING (company_id)
+    GROUP BY ALL HAVING count(*) = max(list_size)),
+lists AS (
+    SELECT list_id, count(*) AS observations, stddev_samp(mean_return) * sqrt(52) AS equal_weight_risk
+    FROM full_weeks GROUP BY ALL HAVING observations >= 26)
+SELECT list_id, symbol, observations, equal_weight_risk FROM members JOIN lists USING (list_id)"""
