@@ -21,6 +21,7 @@ from weeklymart.sources.store import Part
 SOURCE_TABLES = (*schemas.INPUT_TABLES, *schemas.STAGING_TABLES, *schemas.MART_TABLES)
 ARROW_TYPES = {
     "string": pa.string(),
+    "boolean": pa.bool_(),
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -130,6 +131,13 @@ def assert_same_rows(actual, expected):
     assert len(got) == len(wanted)
 
 
+def assert_shape(table, columns, key):
+    """An Arrow table has exactly these columns and types, as in "a int, b string", and no key value twice."""
+    types = dict(column.split() for column in columns.split(", "))
+    assert {field.name: field.type for field in table.schema} == {name: ARROW_TYPES[kind] for name, kind in types.items()}
+    assert not key or len(set(rows_of(table, *key.split(", ")))) == len(table)
+
+
 def closes_in(mart):
     """The mart's facts as sorted tuples of symbol, week number and close."""
     facts = describe_facts(mart, mart.read(schemas.FACT), ["symbol"])
@@ -137,6 +145,13 @@ def closes_in(mart):
     return [(symbol, (moment - friday(0)).days // 7, close) for symbol, moment, close in rows]
 
 
+def shuffled_bytes(spark):
+    """What all tasks of the application have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def run_with_stops(job, after_each_stop=lambda: None):
     """Stop a job just before and just after every change that it publishes, restarting it until it ends.
 

@@ -11,7 +11,6 @@ from weeklymart.cli import main
 from weeklymart.feeds import COMPANIES, PRICES
 from weeklymart.plans.export import read_years
 from weeklymart.schemas import STOCK_INFO
-from weeklymart.sources.store import TableStore
 
 
 @pytest.fixture
@@ -36,21 +35,25 @@ def test_setting_a_mart_up_step_by_step_and_querying_it(spark, store, tmp_path,
     command("compact --mart {mart}")
     command("export --data {mart} --target {here}/export --years 2023")
     command("query monthly_bars --data {mart} --out {here}/months")
-    assert rows_of(read_years(TableStore(spark, f"{tmp_path}/export")), "symbol", "close_price") == [("A", 10.0)]
+    assert rows_of(read_years(spark, f"{tmp_path}/export"), "symbol", "close_price") == [("A", 10.0)]
     assert rows_of(pq.read_table(tmp_path / "months"), "month_start", "close_price") == [(date(2023, 1, 1), 10.0)]
 
 
-def test_adopting_a_mart_running_the_whole_chain_and_upserting(store, command):
+def test_adopting_a_mart_running_the_whole_chain_and_upserting(store, command, capsys):
     command("adopt --data {here}/feeds --mart {mart}")
     with pytest.raises(SystemExit, match="already holds a mart"):
         command("adopt --data {here}/feeds --mart {mart}")
-    command("run --feeds {here}/feeds --raw {here}/raw --stage {here}/stage --mart {mart}")
-    assert closes_in(store) == [("A", 0, 10.0)]
+    command("run --feeds {here}/feeds --raw {here}/raw --stage {here}/stage --mart {mart} --reclaim")
+    assert closes_in(store) == [("A", 0, 10.0)] and store.retired_folders() == []
+    with pytest.raises(SystemExit, match="missing: both"):
+        command("run --raw {here}/raw --stage {here}/stage --mart {mart} --wait 0")
 
     append(store, STOCK_INFO, [price("A", 0, 11.0), price("Z", 0)])
     command("redrive --mart {mart}")
     command("load --mart {mart} --mode upsert")
     assert closes_in(store) == [("A", 0, 11.0)] and store.parts(STOCK_INFO) == []
+    command("retired --mart {mart}")
+    assert capsys.readouterr().out.split() == store.retired_folders() != []
 
 
 def test_a_bulk_copy_skips_what_the_stream_has_loaded(store, tmp_path, command):

@@ -3,6 +3,7 @@
 The broken records are made up for the tests.
 """
 
+from datetime import timedelta
 from unittest.mock import Mock, patch
 
 import pytest
@@ -20,15 +21,16 @@ from tests.support import (
     profile,
     rows_of,
     run_with_stops,
+    shuffled_bytes,
     write_files,
 )
 from weeklymart.feeds import COMPANIES, PRICES
-from weeklymart.plans import increment
+from weeklymart.plans import gate, increment
 from weeklymart.plans.build import create_mart
 from weeklymart.plans.full_run import load_documents
 from weeklymart.plans.increment import load_staged, load_staged_runs
 from weeklymart.plans.screened import load_screened
-from weeklymart.plans.staging import copy_folder, loaded_files, rejected_records
+from weeklymart.plans.staging import copy_folder, loaded_files, loaded_records, rejected_records
 from weeklymart.schemas import (
     COMPANY_INFO,
     DIM_COMPANY,
@@ -57,7 +59,7 @@ def mart(store):
 def test_a_second_copy_takes_only_new_files(spark, store, tmp_path):
     lines = "header\nA,2023-01-06,1,1,1,1,1\nB,broken\n"
     folder = write_files(tmp_path / "stage", {"run_no=3/x/a.csv": lines, "a.done": "", "_SUCCESS": lines})
-    with patch.object(stage, "PIECE_BYTES", 10):
+    with patch.object(stage, "WHOLE_FILE_BYTES", 10):
         copy_folder(spark, PRICES, folder, store.location)
     write_files(folder, {"replay.csv": lines})
     copy_folder(spark, PRICES, folder, store.location, default_run=9)
@@ -68,6 +70,18 @@ def test_a_second_copy_takes_only_new_files(spark, store, tmp_path):
     assert loaded == [("a.done",), ("replay.csv",), ("run_no=3/x/a.csv",)]
 
 
+@pytest.mark.parametrize("is_mounted", [False, True])
+def test_any_name_but_a_leftover_loads_also_where_only_hadoop_settings_lead(spark, store, tmp_path, is_mounted):
+    names = [".hidden/c.csv", "_retry/a.csv", "w/.d.csv", "w/_b.csv", "w/a.csv"]
+    leftovers = ["w/_SUCCESS", "_temporary/0/a.csv", "w/.x.csv.crc", "w/e.csv._COPYING_", f".{'0' * 32}.draft"]
+    folder = write_files(tmp_path / "stage", {name: f"header\n{name},,,,,," for name in names + leftovers})
+    if is_mounted:
+        spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./in", tmp_path.as_uri())
+        folder = "viewfs://lake/in/stage"
+    copy_folder(spark, PRICES, folder, store.location)
+    assert rows_of(store.read(loaded_records(PRICES)), "file_path", "symbol") == [(name, name) for name in names]
+
+
 def test_creating_the_mart_replaces_it_and_keeps_staging(spark, mart, tmp_path):
     files = {
         f"{PRICES.stage_prefix}a.csv": "header\nB,2023-01-13,2,2,2,2,1\n",
@@ -120,19 +134,35 @@ def test_a_stopped_backlog_goes_on_with_the_first_unfinished_run(spark, mart):
     assert mart.parts(*STAGING_TABLES) == []
 
 
-@pytest.mark.parametrize("few_dates, method", [(2, "new_fact_rows_of_few_dates"), (1, "new_fact_rows")])
-def test_a_load_into_a_large_fact_reads_only_the_staged_years(spark, spark_as_if_large, store, few_dates, method):
+def test_a_load_into_a_large_fact_reads_only_the_staged_years(spark, spark_as_if_large, store):
     append(store, STOCK_INFO, [price("A", 0, 1.0), price("A", 60, 1.0)])
     append(store, COMPANY_INFO, [profile("A")])
     load_staged(spark, store.location, store.location)
     append(store, STOCK_INFO, [price("A", 60), price("A", 61)])
-    merge = Mock(wraps=getattr(increment, method))
-    with patch.multiple(increment, FEW_DATES=few_dates, **{method: merge}):
+    merge = Mock(wraps=increment.new_fact_rows)
+    with patch.object(increment, "new_fact_rows", merge):
         load_staged(spark_as_if_large, store.location, store.location)
 
     probed = merge.call_args.args[-1]
     assert {path.split("/")[-2] for path in probed.inputFiles() if FACT.name in path} == {"year=2024"}
     assert closes_in(store) == [("A", 0, 1.0), ("A", 60, 1.0), ("A", 61, 10.0)]
+    assert len(store.parts(DIM_COMPANY)) == 1
+
+
+def test_a_small_batch_shuffles_the_same_against_a_mart_ten_times_larger(spark_as_if_large, tmp_path):
+    def shuffled_by_load(companies):
+        mart = TableStore(spark_as_if_large, str(tmp_path / str(companies)))
+        append(mart, DIM_DATE, [date_row(week, friday(week)) for week in range(60)])
+        append(mart, DIM_COMPANY, [profile(f"S{n}", company_id=n) for n in range(companies)])
+        append(mart, FACT, [dict(company_id=n, date_id=week) for n in range(companies) for week in range(59)])
+        append(mart, STOCK_INFO, [price(f"S{n}", week) for n in range(10) for week in range(60)])
+        before = shuffled_bytes(mart.spark)
+        load_staged(mart.spark, mart.location, mart.location)
+        shuffled = shuffled_bytes(mart.spark) - before
+        assert mart.read(FACT).count() == 59 * companies + 10
+        return shuffled
+
+    assert shuffled_by_load(1_000) == pytest.approx(shuffled_by_load(100), rel=0.05)
 
 
 def test_a_screened_load_sets_rows_aside_and_releases_waiting_ones(spark, mart, tmp_path):
@@ -165,7 +195,7 @@ def test_a_full_run_waits_for_both_kinds_retries_each_step_and_loads_once(spark,
     raw = write_files(tmp_path / "raw", {f"{PRICES.raw_prefix}b.json": price_document("B", 1)})
     locations = (raw, str(tmp_path / "stage"), mart.location)
     before = mart.batches()
-    load_documents(spark, *locations)
+    assert load_documents(spark, *locations).waits_for == "company"
     assert mart.batches() == before
 
     write_files(raw, {f"{COMPANIES.raw_prefix}b.json": company_document("B")})
@@ -183,5 +213,23 @@ def test_a_full_run_waits_for_both_kinds_retries_each_step_and_loads_once(spark,
     assert closes_in(mart) == [("A", 0, 1.0), ("B", 1, 10.5)]
 
     loaded = mart.batches()
-    load_documents(spark, *locations)
+    assert load_documents(spark, *locations).waits_for == "both"
     assert mart.batches() == loaded
+
+
+def test_a_gated_run_fails_aloud_and_leaves_its_documents_for_one_that_survives_stops(spark, mart, tmp_path):
+    prices = {f"{PRICES.raw_prefix}b.json": price_document("B", 1, 2), f"{PRICES.raw_prefix}cut.json": "{"}
+    locations = (write_files(tmp_path / "raw", prices), str(tmp_path / "stage"), mart.location)
+    with pytest.raises(gate.GateTimeout, match="missing: company") as failure:
+        gate.gated_load(spark, *locations, timedelta(0))
+    assert failure.value.outcome == (1, "failed", "company", 0, 0, 2, 0)
+
+    def land_while_waiting(seconds):
+        write_files(locations[0], {f"{COMPANIES.raw_prefix}b.json": company_document("B")})
+
+    with patch.object(gate, "time", Mock(sleep=land_while_waiting)):
+        run_with_stops(lambda: gate.gated_load(spark, *locations, run_no=2))
+    assert gate.gated_load(spark, *locations, run_no=2) == (2, "loaded", None, 2, 1, 0, 2)
+    assert closes_in(mart) == [("A", 0, 1.0), ("B", 1, 10.5), ("B", 2, 10.5)]
+    with pytest.raises(gate.GateTimeout):
+        gate.gated_load(spark, *locations, run_no=1)

@@ -1,13 +1,19 @@
 """Upserts, compaction, exports, screening and the re-drive: what they leave alone, and that repeats change nothing."""
 
+from pathlib import Path
+from unittest.mock import patch
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import append, closes_in, date_row, frame, friday, measures, price, profile, rows_of
-from weeklymart.feeds import COMPANIES
+from tests.support import append, closes_in, date_row, frame, friday, measures, price, profile, rows_of, write_files
+from weeklymart.feeds import COMPANIES, PRICES
 from weeklymart.plans.compact import COMPACTED_FACT, SET_ASIDE_FACTS, compact
-from weeklymart.plans.export import FLAT_PRICES, export_runs, export_years, read_runs, read_years
+from weeklymart.plans.export import export_runs, export_years, read_runs, read_years
 from weeklymart.plans.increment import load_staged
+from weeklymart.plans.reclaim import reclaim
 from weeklymart.plans.redrive import held_prices, redrive
+from weeklymart.plans.staging import copy_folder
 from weeklymart.plans.upsert import upsert_prices, upsert_profiles
 from weeklymart.quality.screening import screen_invalid_bars, screen_null_keys
 from weeklymart.schemas import COMPANY_INFO, DIM_COMPANY, DIM_DATE, FACT, MART_TABLES, QUARANTINED_PRICES, STOCK_INFO
@@ -50,20 +56,46 @@ def test_compacting_twice_leaves_the_same_tables(mart):
         assert rows_of(mart.read(SET_ASIDE_FACTS), "close_price", "reason") == [(4, "no_date"), (5, "no_symbol")]
 
 
-def test_exporting_one_year_again_leaves_the_others_untouched(mart):
-    facts, companies, dates = (mart.read(table) for table in MART_TABLES)
-    export_years(mart, facts, companies, dates)
-    parts = set(mart.parts(FLAT_PRICES))
-    export_years(mart, facts.withColumn("close_price", -facts.close_price), companies, dates, years=[2024])
-    assert rows_of(read_years(mart), "cal_year", "close_price") == [(None, 4), (2023, 1), (2023, 2), (2024, -3)]
-    assert {part.partition for part in parts - set(mart.parts(FLAT_PRICES))} == {"2024"}
-    assert rows_of(read_years(mart, [None]), "close_price") == [(4,)]
-
-
-def test_writing_a_run_again_replaces_its_csv_folder(spark, store):
-    export_runs(store, frame(spark, COMPANY_INFO, [profile("A"), profile("B", run_no=2)]), COMPANIES)
-    export_runs(store, frame(spark, COMPANY_INFO, [profile("C", run_no=2)]), COMPANIES)
-    assert rows_of(read_runs(store, COMPANIES), "run_no", "symbol") == [(1, "A"), (2, "C")]
+def test_exporting_one_year_again_leaves_the_others_untouched_for_any_reader(spark, mart, tmp_path):
+    folder, (facts, companies, dates) = tmp_path / "export", (mart.read(table) for table in MART_TABLES)
+    export_years(str(folder), facts, companies, dates)
+    files = set(folder.rglob("*.parquet"))
+    export_years(str(folder), facts.withColumn("close_price", -facts.close_price), companies, dates, years=[2024])
+    assert rows_of(pq.read_table(folder), "cal_year", "close_price") == [(None, 4), (2023, 1), (2023, 2), (2024, -3)]
+    assert {file.parent.name for file in files ^ set(folder.rglob("*.parquet"))} == {"year=2024"}
+    assert rows_of(read_years(spark, str(folder), [None]), "close_price") == [(4,)]
+
+    export_years(str(folder), facts.where("date_id = 1"), companies, dates)
+    assert [path.name for path in folder.iterdir()] == ["year=2023"]
+
+
+def test_writing_a_run_again_replaces_its_csv_folder(spark, store, tmp_path):
+    folder = str(tmp_path / "export")
+    export_runs(folder, frame(spark, COMPANY_INFO, [profile("A"), profile("B", run_no=2)]), COMPANIES)
+    export_runs(folder, frame(spark, COMPANY_INFO, [profile("C\uffffD", run_no=2)]), COMPANIES)
+    copy_folder(spark, COMPANIES, folder, store.location)
+    for rows in (read_runs(spark, folder, COMPANIES), store.read(COMPANY_INFO)):
+        assert rows_of(rows, "run_no", "symbol", "market_cap") == [(1, "A", 1000), (2, "C\uffffD", 1000)]
+
+
+def test_reclaiming_removes_what_this_run_retired_and_only_reports_the_rest(spark, mart, tmp_path):
+    def load(name):
+        stage = write_files(tmp_path / "stage", {name: "header\nA,2023-01-13,,,,1,"})
+        copy_folder(spark, PRICES, stage, mart.location)
+        staged = [part.folder for part in mart.parts(STOCK_INFO)]
+        load_staged(spark, mart.location, mart.location)
+        return staged
+
+    with patch("weeklymart.sources.files._OWN_FOLDERS", set()):
+        of_earlier_run = load("a.csv")
+    (own,), facts = load("b.csv"), rows_of(mart.read(FACT))
+    append(mart, STOCK_INFO, [price("UNMERGED", 0)])
+
+    freed, left = reclaim(spark, mart.location)
+    assert list(freed) == [STOCK_INFO.name] and left == of_earlier_run and not Path(own.removeprefix("file:")).exists()
+    assert rows_of(mart.read(FACT)) == facts and reclaim(spark, mart.location) == ({}, of_earlier_run)
+    copy_folder(spark, PRICES, str(tmp_path / "stage"), mart.location)
+    assert rows_of(mart.read(STOCK_INFO), "symbol") == [("UNMERGED",)]
 
 
 def test_screening_puts_every_row_on_exactly_one_side(store):

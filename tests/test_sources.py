@@ -1,7 +1,6 @@
 """Landed files, stored tables and the scratch folder."""
 
 import shutil
-from math import ceil
 from unittest.mock import patch
 
 import pytest
@@ -12,9 +11,10 @@ from tests.support import append, frame, rows_of, write_files, write_rows
 from weeklymart.feeds import PRICES
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.schemas import STOCK_INFO, SYMBOL_UNIVERSE, Table
-from weeklymart.sources.objects import fetch_objects, land_objects, list_objects
+from weeklymart.sources.files import Files
+from weeklymart.sources.objects import land_objects, list_objects, read_objects
 from weeklymart.sources.scratch import CHECKPOINT_SETTING, interim_table, materialize, scratch_folder
-from weeklymart.sources.store import TableStore
+from weeklymart.sources.store import RECEIPTS_PER_SNAPSHOT, Part, TableStore
 from weeklymart.sources.tables import read_table, working_copy
 
 NUMBERS = Table("numbers", {"n": "bigint"})
@@ -27,10 +27,13 @@ def objects(spark, files):
 
 def test_landed_objects_come_back_whole(spark, tmp_path):
     files = {"top.json": "a\r\nb\n", "a b/c%20+/d=1/é.json": "𝔸" * 70_000, "deep/er/empty.json": "", "x/y.json.gz": "z"}
+    files |= dict.fromkeys(["_retry/a.json", "w/_b.json", "w/.c.json", "12:30:00.json", "[a]{b}*.json"], "odd name")
     root = str(tmp_path / "raw folder")
     assert land_objects(objects(spark, files), root) == len(files)
-    assert dict(rows_of(fetch_objects(list_objects(spark, root), root), "object_key", "body")) == files
-    assert rows_of(list_objects(spark, root, ["deep/", "absent/"])) == [("deep/er/empty.json", 0)]
+    with patch("weeklymart.sources.objects.FILES_PER_GROUP", 5):
+        groups = [dict(rows_of(group)) for group in read_objects(list_objects(spark, root), root)]
+    assert [len(group) for group in groups] == [5, 4] and groups[0] | groups[1] == files
+    assert rows_of(list_objects(spark, root, ["deep/", "absent/"]), "object_key", "size") == [("deep/er/empty.json", 0)]
 
 
 def test_one_large_delivery_among_others_is_listed_by_several_tasks(spark, tmp_path):
@@ -46,14 +49,35 @@ def test_a_key_cannot_leave_the_root(spark, tmp_path):
     assert not (tmp_path / "outside.json").exists()
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 64])
-def test_pieces_of_a_file_hold_each_line_once(spark, tmp_path, piece_bytes):
-    lines = [f"é𝔸{'x' * (n % 9)},{n}" for n in range(40)]
-    body = "header\r\n" + "".join(line + ["\n", "\r\n", "\n\n"][n % 3] for n, line in enumerate(lines)).rstrip()
-    root = write_files(tmp_path, {"large.csv": body})
-    pieces = fetch_objects(list_objects(spark, root), root, piece_bytes)
-    assert rows_of(parse_stage_files(pieces, PRICES), "record") == [(line,) for line in sorted(lines)]
-    assert pieces.count() == ceil(len(body.encode()) / piece_bytes)
+@pytest.mark.parametrize("split_bytes", [7, 64, 10_000])
+def test_the_splits_of_a_large_file_hold_each_line_but_the_first_once(spark, tmp_path, split_bytes):
+    lines = ["header", *(f"é𝔸{'x' * (n % 9)},{n}" for n in range(20)), "header", "last"]
+    body = "header\r\n" + "".join(line + ["\r\n", "\n", "\n\n"][n % 3] for n, line in enumerate(lines)).rstrip()
+    root, session = write_files(tmp_path, {"large.csv": body, "blank first.csv": "\nkept"}), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    (pieces,) = read_objects(list_objects(session, root), root, whole_bytes=1)
+    assert rows_of(parse_stage_files(pieces, PRICES), "record") == [(line,) for line in sorted([*lines, "kept"])]
+
+
+def test_a_reader_needs_few_receipts_however_many_were_published(spark, store):
+    parts = [Part.of(NUMBERS.name, f"{store.location}/{n}") for n in range(5 * RECEIPTS_PER_SNAPSHOT)]
+    for n, part in enumerate(parts):
+        store.publish([part], parts[n // 2 : n // 2 + n % 2], f"load-{n:03d}.step")
+
+    reader = TableStore(spark, store.location)
+    with patch.object(reader.files, "read_text", wraps=reader.files.read_text) as read_text:
+        assert reader.parts(NUMBERS) == parts[len(parts) // 2 :]
+    assert read_text.call_count <= RECEIPTS_PER_SNAPSHOT + 1
+    assert len(reader.files.names(f"{store.location}/_receipts")) <= 2 * RECEIPTS_PER_SNAPSHOT + 2
+    assert reader.is_published("load-000.step") and len(reader.batches()) == len(parts)
+    assert reader.parts(NUMBERS, batch="load-130") == [parts[130]]
+
+
+def test_only_folders_of_this_run_can_be_removed(spark, tmp_path):
+    files = Files(spark, write_files(tmp_path, {"given/a": ""}))
+    for folder in (f"{files.root}/given", files.root, f"{files.new_folder('own-')}/../given"):
+        with pytest.raises(PermissionError):
+            files.remove_own(folder)
 
 
 def test_written_rows_stay_invisible_until_published_and_a_batch_counts_once(spark, store):

@@ -22,7 +22,7 @@ from tests.support import (
     write_files,
     write_rows,
 )
-from weeklymart.feeds import COMPANIES, FEEDS, PRICES
+from weeklymart.feeds import COMPANIES, PRICES
 from weeklymart.plans.staging import copy_folder, rejected_records
 from weeklymart.plans.transform import QUARANTINED_DOCUMENTS, converted_records
 from weeklymart.schemas import (
@@ -62,15 +62,14 @@ def quote(quote_id, day, close, hours_late=0):
     return dict(keys, **measures(close), received_at=LOAD_TIME + timedelta(hours=hours_late))
 
 
-def test_the_gate_remembers_earlier_arrivals(spark, store, tmp_path, progress):
+def test_the_gate_remembers_earlier_arrivals_even_of_empty_documents(store, tmp_path, progress):
     raw = tmp_path / "raw"
 
     def land_and_watch(*arrivals):
         for feed, run_no, second in arrivals:
-            write_files(raw, {(key := f"{feed.raw_prefix}run_no={run_no}/a.json"): "{}"})
+            write_files(raw, {(key := f"{feed.raw_prefix}run_no={run_no}/a.json"): ""})
             os.utime(raw / key, (second, second))
-        objects = (ingest.watch_documents(spark, str(raw), feed) for feed in FEEDS)
-        ingest.start_arrival_gate(*objects, store, progress).awaitTermination()
+        ingest.start_folder_gate(str(raw), store, progress).awaitTermination()
         return rows_of(store.read(ingest.ARRIVAL_GATES), "run_no", "opened_at", "status")
 
     assert land_and_watch((PRICES, 1, 60), (PRICES, 2, 60)) == [(1, None, "waiting"), (2, None, "waiting")]
@@ -78,18 +77,18 @@ def test_the_gate_remembers_earlier_arrivals(spark, store, tmp_path, progress):
     assert gates == [(1, datetime(1970, 1, 1, 0, 7), "open"), (2, datetime(1970, 1, 1, 0, 7, 1), "late")]
 
 
-def test_each_landed_document_is_converted_once(spark, store, tmp_path, progress):
+def test_each_landed_document_is_converted_once(store, tmp_path, progress):
     bodies = {"a b/+.json": price_document("A", 0).replace(", ", ",\n"), "cut.json": "{", "note.txt": "{"}
     raw = write_files(tmp_path / "raw", {PRICES.raw_prefix + name: body for name, body in bodies.items()})
-    objects = ingest.watch_documents(spark, raw, PRICES)
-    run_with_stops(lambda: ingest.start_document_conversion(objects, PRICES, store, progress).awaitTermination())
+    write_files(raw, {f"{PRICES.raw_prefix}_empty.json": ""})
+    run_with_stops(lambda: ingest.start_folder_conversion(raw, PRICES, store, progress).awaitTermination())
     assert rows_of(store.read(converted_records(PRICES)), "object_key") == [(f"{PRICES.raw_prefix}a b/+.json",)]
-    assert rows_of(store.read(QUARANTINED_DOCUMENTS), "reason") == [("malformed",)]
+    assert rows_of(store.read(QUARANTINED_DOCUMENTS), "reason") == [("empty_file",), ("malformed",)]
 
 
 def test_ingest_follows_a_bulk_load_and_takes_files_of_any_age(spark, store, tmp_path, progress):
     def land(symbol):
-        return write_files(tmp_path / "stage", {f"{symbol}/x.csv": f"header\n{symbol},,,,,,\nbroken"})
+        return write_files(tmp_path / "stage", {f"_{symbol}/_x.csv": f"header\n{symbol},,,,,,\nbroken"})
 
     def run():
         ingest.start_ingest(PRICES, folder, store, progress).awaitTermination()
@@ -97,7 +96,7 @@ def test_ingest_follows_a_bulk_load_and_takes_files_of_any_age(spark, store, tmp
     copy_folder(spark, PRICES, folder := land("A"), store.location)
     land("B")
     run_with_stops(run)
-    os.utime(f"{land('C')}/C/x.csv", (1, 1))
+    os.utime(f"{land('C')}/_C/_x.csv", (1, 1))
     run()
     assert rows_of(store.read(STOCK_INFO), "symbol") == [("A",), ("B",), ("C",)]
     assert store.read(rejected_records(PRICES)).count() == 3
@@ -107,7 +106,7 @@ def test_a_stream_with_an_interval_keeps_running(store, tmp_path, progress):
     query = ingest.start_ingest(PRICES, str(tmp_path / "stage"), store, progress, every="100 milliseconds")
     try:
         query.processAllAvailable()
-        os.rename(write_files(tmp_path / "upload", {"x.csv": "header\nA,,,,,,"}), tmp_path / "stage" / "later")
+        os.renames(write_files(tmp_path / "upload", {"x.csv": "header\nA,,,,,,"}), tmp_path / "stage" / "later")
         deadline = time.monotonic() + 120
         while not store.parts(STOCK_INFO) and time.monotonic() < deadline:
             assert not query.awaitTermination(1)
@@ -143,10 +142,10 @@ def test_prices_wait_across_cycles_for_their_company(spark, store, tmp_path, pro
         mart.start_stage_to_mart(spark, stage, store.location, progress).awaitTermination()
 
     first = "header\nA,2023-01-06,,,,1,\nA,2023-01-06,,,,1,\nZ,2023-01-06,,,,1,\n,2023-01-06,,,,1,"
-    stage = write_files(tmp_path / "stage", {f"{PRICES.stage_prefix}run_no=1/a.csv": first})
+    stage = write_files(tmp_path / "stage", {f"{PRICES.stage_prefix}run_no=1/_retry/a.csv": first})
     cycle()
     second = {PRICES: "header\nA,2023-01-06,,,,2,\nA,2023-01-13,,,,2,", COMPANIES: "header\nA,,,,,,,,,1"}
-    write_files(stage, {f"{feed.stage_prefix}run_no=2/a.csv": body for feed, body in second.items()})
+    write_files(stage, {f"{feed.stage_prefix}run_no=2/_a.csv": body for feed, body in second.items()})
     run_with_stops(cycle)
     assert closes_in(store) == [("A", 0, 1.0), ("A", 1, 2.0)]
     assert rows_of(store.read(WAITING_PRICES), "symbol") == [("Z",)]
@@ -160,6 +159,18 @@ def test_a_correction_revises_its_bar_and_an_outdated_quote_does_not(store, deli
     assert bars == [("A", 5.0, 200), ("A", 7.0, 100), ("B", 8.0, 100)]
 
 
+def test_a_late_quote_rewrites_one_bucket_of_one_week(spark, store, tmp_path, progress):
+    def run(name, rows):
+        write_rows(tmp_path / "feed", DAILY_QUOTES, rows, name)
+        stream = watch_table(spark, str(tmp_path / "feed"), DAILY_QUOTES)
+        quotes.start_weekly_bars(stream, store, progress, buckets=4).awaitTermination()
+        return set(store.parts(quotes.LIVE_BARS))
+
+    before = run("first", [dict(quote(n, day, 1.0), symbol=f"S{n}") for n in range(40) for day in (1, 8)])
+    after = run("second", [dict(quote(99, 2, 2.0), symbol="S0")])
+    assert len(before) == len(after) == 8 and len(after - before) == 1 and not (tmp_path / "progress/state").exists()
+
+
 def test_a_late_quote_never_displaces_a_newer_day(store, deliver):
     late = [quote(3, 2, 99.0, hours_late=5), quote(4, 8, 4.0, hours_late=5), quote(5, 10, -1.0)]
     deliver(quotes.start_latest_quotes, DAILY_QUOTES, [quote(1, 5, 2.0), quote(2, 9, 5.0)], late)

@@ -23,6 +23,8 @@ from weeklymart.plans.transform import (
     CONSUMED_OBJECTS,
     QUARANTINED_DOCUMENTS,
     UnusableDocuments,
+    claim_documents,
+    recovery_report,
     transform,
     transform_log,
 )
@@ -77,7 +79,7 @@ def test_a_transform_stopped_at_every_step_stages_each_record_once(spark, tmp_pa
 
 def test_a_later_run_takes_only_new_documents(spark, tmp_path):
     raw, stage = write_files(tmp_path / "raw", PRICE_DELIVERY), str(tmp_path / "stage")
-    assert transform(spark, raw, stage, require_both_kinds=True) is None
+    assert claim_documents(spark, raw, stage, require_both_kinds=True) == "company"
     assert transform(spark, raw, stage) == 1
     write_files(raw, COMPANY_DELIVERY)
     assert transform(spark, raw, stage) == 2
@@ -92,3 +94,21 @@ def test_a_strict_run_stages_nothing_until_the_document_is_repaired(spark, tmp_p
     write_files(raw, {key: json.dumps(json.loads(body), indent=1) for key, body in PRICE_DELIVERY.items()})
     assert transform(spark, raw, stage, strict=True) == 1
     assert staged_lines(stage, PRICES) == [PRICE_LINE]
+
+
+def test_a_quarantined_document_that_lands_again_is_staged_exactly_once(spark, tmp_path):
+    def land(**bodies):
+        return write_files(tmp_path / "raw", {f"{PRICES.raw_prefix}{name}.json": body for name, body in bodies.items()})
+
+    raw, stage = land(a="{", b="", c="[]", d=price_document("D", 0)), str(tmp_path / "stage")
+    transform(spark, raw, stage)
+    land(a=price_document("A", 0), b="{}", d=price_document("D", 0, 1))
+    run_with_stops(lambda: transform(spark, raw, stage))
+    assert transform(spark, raw, stage) is None
+    assert staged_lines(stage, PRICES) == [PRICE_LINE, PRICE_LINE.replace("A", "D")]
+    assert [row[2:] for row in rows_of(recovery_report(spark, stage))] == [
+        ("recovered", "malformed", None, 1),
+        ("quarantined", "empty_file", "missing_keys", 0),
+        ("quarantined", "malformed", "malformed", 0),
+        ("converted", None, None, 1),
+    ]

@@ -6,11 +6,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
 from weeklymart.catalog import all_queries
-from weeklymart.plans import build, compact, export, extract, full_run, increment, redrive, screened, staging, upsert
+from weeklymart.feeds import GATE_TIMEOUT
+from weeklymart.plans import build, compact, export, full_run, gate, increment, redrive, screened, staging, upsert
+from weeklymart.plans.reclaim import reclaim
 from weeklymart.plans.transform import transform
 from weeklymart.schemas import COMPANY_INFO, DAILY_QUOTES, DIM_COMPANY, MART_TABLES, SYMBOL_UNIVERSE
 from weeklymart.session import build_session
@@ -71,9 +74,10 @@ def _parser() -> ArgumentParser:
         default="batch",
         help="insert as one batch, run by run, or only what passes all checks; or also update stored rows",
     )
-    command("run", _run, "raw", "stage", "mart").add_argument(
-        "--feeds", help=f"{_LOCATIONS['feeds']}, to extract from first"
-    )
+    run = command("run", _run, "raw", "stage", "mart")
+    run.add_argument("--feeds", help=f"{_LOCATIONS['feeds']}, to extract from first")
+    run.add_argument("--wait", type=float, default=GATE_TIMEOUT.total_seconds(), help="seconds to wait for documents")
+    run.add_argument("--reclaim", action="store_true", help="at the end, remove the staging rows that this run consumed")
     command("stream", _stream, "stage", "mart").add_argument(
         "--every", help='keep running, at an interval such as "5 minutes"'
     )
@@ -81,10 +85,12 @@ def _parser() -> ArgumentParser:
     command("adopt", _adopt, "data", "mart")
     command("redrive", _redrive, "mart")
     command("compact", _compact, "mart")
+    command("retired", _retired, "mart")
     command("export", _export, "data", "target").add_argument("--years", type=int, nargs="+", help="only these years")
     query = command("query", _query, "data")
     query.add_argument("name", choices=list(all_queries()), metavar="name", help="one of the names that `list` shows")
     query.add_argument("--out", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    query.add_argument("--reports", help="where a model keeps its predictions and the report of their quality")
     commands.add_parser("list", help="List the queries.")
     return parser
 
@@ -95,9 +101,7 @@ def _summary(function: Callable[..., object]) -> str:
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Land a price document and a company document for every watched symbol."""
-    quotes, profiles, universe = read_tables(spark, options.feeds, *_FEED_TABLES)
-    logger.info("landed %s", extract.extract_prices(quotes, universe, options.raw))
-    logger.info("landed %s", extract.extract_companies(profiles, universe, options.raw))
+    logger.info("landed %s", full_run.extract_delivery(*read_tables(spark, options.feeds, *_FEED_TABLES), options.raw))
 
 
 def _transform(spark: SparkSession, options: Namespace) -> None:
@@ -116,12 +120,16 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: Namespace) -> None:
-    """Transform, copy and load in one go, once documents of both kinds have landed."""
-    locations = (options.raw, options.stage, options.mart)
+    """Transform, copy and load in one go; fail unless documents of both kinds land in time."""
     if options.feeds:
-        full_run.extract_and_load(*read_tables(spark, options.feeds, *_FEED_TABLES), *locations)
-    else:
-        full_run.load_documents(spark, *locations)
+        _extract(spark, options)
+    try:
+        outcome = gate.gated_load(spark, options.raw, options.stage, options.mart, timedelta(seconds=options.wait))
+    except gate.GateTimeout as failure:
+        raise SystemExit(str(failure)) from failure
+    logger.info("%s", outcome)
+    if options.reclaim:
+        logger.info("freed bytes: %s", dict(reclaim(spark, options.mart).bytes_freed))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -154,15 +162,23 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact.compact(TableStore(spark, options.mart))
 
 
+def _retired(spark: SparkSession, options: Namespace) -> None:
+    """Print the folders that no table uses any more, for a retention job to remove."""
+    for folder in TableStore(spark, options.mart).retired_folders():
+        print(folder)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Publish the mart as one flat table, with a folder per year."""
-    tables = read_tables(spark, options.data, *MART_TABLES)
-    export.export_years(TableStore(spark, options.target), *tables, options.years)
+    export.export_years(options.target, *read_tables(spark, options.data, *MART_TABLES), options.years)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, an analysis, a model or the rehearsal of a job."""
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    if options.reports and "reports" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} writes no report")
+    result = query(spark, options.data, reports=options.reports) if options.reports else query(spark, options.data)
     if options.out:
         result.write.parquet(options.out)
     else:

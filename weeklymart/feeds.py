@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from weeklymart import schemas
 from weeklymart.schemas import Table
 
 DOCUMENT_SUFFIX = ".json"
+# How long a run waits for documents of both kinds.
+GATE_TIMEOUT = timedelta(seconds=360)
 
 # Keys of the provider's weekly-series document.
 META_KEY = "Meta Data"

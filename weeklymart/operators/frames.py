@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that the session gives to one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread_small_input(rows: DataFrame, key: str) -> DataFrame:
     """Share CPU-heavy work among all cores when the input has too few splits for that. Large input is not shuffled."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * split_bytes else rows
+    return rows.repartition(cores, key) if estimated_bytes(rows) < cores * split_bytes(spark) else rows

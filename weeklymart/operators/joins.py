@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.operators.frames import fits_broadcast
+from weeklymart.sources.scratch import materialize
 
 # A key is hot from about this many rows, which show as this many in the sample that looks for it.
 HOT_KEY_ROWS = 500_000
 HOT_KEY_SIGHTINGS = 100
-# Any further key holds less than a thousandth of the rows, and is joined unsalted.
-MAX_SALTED_KEYS = 1_000
+# Up to this many keys of a batch are written into a filter on the stored table.
+LISTED_KEYS = 10_000
 
 
 def join_lookup(
@@ -36,7 +37,7 @@ def join_lookup(
     if not hot:
         return rows.join(lookup, keys, how)
 
-    salts = F.when(key_hash.isin(hot), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    salts = F.when(key_hash.isin(hot), _join_tasks(rows)).otherwise(1)
     # The input partition also tells identical rows apart, and unlike a random number it is the same in a retried task.
     salted = rows.withColumn("salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -48,6 +49,25 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS), seed=0)
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least those stored rows whose `key`, null included, occurs in a batch. The stored table is not shuffled.
+
+    Joining the result instead of the table makes the shuffle follow the batch. A short list of keys goes into the scan,
+    and a longer one is broadcast. A batch with more is large itself, and meets the whole table.
+    """
+    if fits_broadcast(stored):
+        return stored
+    mark = key if dict(stored.dtypes)[key] == "bigint" else f"xxhash64({key})"
+    marks = batch.selectExpr(f"{mark} AS mark").distinct()
+    listed = marks.limit(LISTED_KEYS + 1).toArrow()["mark"].to_pylist()
+    if len(listed) <= LISTED_KEYS:
+        numbers = ", ".join(f"{value}L" for value in listed if value is not None) or "NULL"
+        return stored.where(f"{mark} IN ({numbers})" + f" OR {mark} IS NULL" * (None in listed))
+    if fits_broadcast(marks := materialize(marks, "keys")):
+        return stored.join(F.broadcast(marks), F.expr(mark).eqNullSafe(F.col("mark")), "semi")
+    return stored
+
+
 def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, each as often as before. A null key matches nothing."""
     return join_lookup(rows, _keys_of(others, keys), keys, "semi")
@@ -74,5 +94,10 @@ def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _frequent_values(sample: DataFrame, value: Column) -> list[int]:
+    """The hot values. Only as many as there are tasks can hold more than a task's share of the rows."""
     counts = sample.groupBy(value.alias("value")).count().where(F.col("count") >= HOT_KEY_SIGHTINGS)
-    return [row.value for row in counts.orderBy(F.desc("count")).take(MAX_SALTED_KEYS)]
+    return [row.value for row in counts.orderBy(F.desc("count")).take(_join_tasks(sample))]
+
+
+def _join_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

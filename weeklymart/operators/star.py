@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.dates import calendar_fields
-from weeklymart.operators.joins import join_lookup, matched, skew_sample, unmatched
+from weeklymart.operators.joins import join_lookup, narrowed, skew_sample, unmatched
 from weeklymart.operators.keys import assign_keys
 from weeklymart.schemas import FACT_KEY, PROFILE_COLUMNS
 
@@ -25,7 +25,8 @@ def new_date_rows(prices: DataFrame, stored: DataFrame) -> DataFrame:
 
 def new_company_rows(profiles: DataFrame, stored: DataFrame) -> DataFrame:
     """A keyed company row, with its first run, for each distinct staged profile whose symbol is not stored."""
-    rows = unmatched(profiles, stored, ["symbol"]).groupBy(*PROFILE_COLUMNS).agg(F.min("run_no").alias("run_no"))
+    known = narrowed(stored.select("symbol"), profiles, "symbol")
+    rows = unmatched(profiles, known, ["symbol"]).groupBy(*PROFILE_COLUMNS).agg(F.min("run_no").alias("run_no"))
     return assign_keys(rows, "company_id", PROFILE_COLUMNS, stored)
 
 
@@ -40,25 +41,14 @@ def keyed_weeks(weeks: DataFrame, companies: DataFrame, dates: DataFrame) -> Dat
 
 
 def new_fact_rows(prices: DataFrame, companies: DataFrame, dates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The keyed prices whose id pair the stored fact lacks."""
+    """The keyed prices whose id pair the stored fact lacks. Only the facts of the prices' companies are compared."""
+    companies = narrowed(companies.select("symbol", "company_id"), prices, "symbol")
+    priced = companies.join(prices.select("symbol").distinct(), "symbol", "semi")
+    stored = narrowed(stored.select(*FACT_KEY), priced, "company_id")
     sample = skew_sample(prices).join(dates, "week_date").join(companies, "symbol")
     return unmatched(keyed_prices(prices, companies, dates), stored, FACT_KEY, sample)
 
 
-def new_fact_rows_of_few_dates(
-    prices: DataFrame, companies: DataFrame, dates: DataFrame, stored: DataFrame
-) -> DataFrame:
-    """The same rows, with the prices shuffled once instead of twice. The caller checks that `dates` is short.
-
-    Each company row carries the set of those dates that it has facts for, so the join by symbol also does the probe.
-    """
-    stored_dates = F.collect_set("date_id").alias("stored_dates")
-    covered = matched(stored, dates, ["date_id"]).groupBy("company_id").agg(stored_dates)
-    lookup = companies.select("symbol", "company_id").join(covered, "company_id", "left")
-    is_new = F.isnull("stored_dates") | ~F.array_contains("stored_dates", F.col("date_id"))
-    return join_lookup(_with_date_ids(prices, dates), lookup, ["symbol"]).where(is_new).drop("stored_dates")
-
-
 def with_company(facts: DataFrame, companies: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
     """Facts with the given columns of their company row."""
     return join_lookup(facts, companies.select("company_id", *columns), ["company_id"], how)

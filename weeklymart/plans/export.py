@@ -1,18 +1,25 @@
-"""Publishing data for others: the mart as one flat table by year, and staged rows as CSV by run."""
+"""Publishing data for others: the mart as one flat table by year, and staged rows as CSV by run.
+
+An export is a plain partitioned folder that any reader can use. A partition is written beside it and then swapped in.
+The one that it replaces is moved to `<folder>.replaced` and kept there, since the library deletes no earlier output.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
-from weeklymart.operators.records import parse_stage_files
+from weeklymart.operators.frames import union_all
+from weeklymart.operators.records import parse_own_files
 from weeklymart.operators.star import with_company, with_date
 from weeklymart.schemas import DIM_DATE, MEASURE_TYPES, Table
-from weeklymart.sources.stage import read_stage_folders, run_of_path, write_stage_files
-from weeklymart.sources.store import Part, TableStore
+from weeklymart.sources.files import Files
+from weeklymart.sources.stage import list_stage_files, read_stage_files, run_of_path, write_stage_files
+from weeklymart.sources.store import read_folders
 from weeklymart.sources.years import NO_YEAR, year_label
 
 _COMPANY_COLUMNS = ["symbol", "company_name", "exchange_code", "currency", "country", "sector", "industry"]
@@ -29,10 +36,8 @@ FLAT_PRICES = Table(
 Years = Collection[int | None] | None
 
 
-def export_years(
-    target: TableStore, facts: DataFrame, companies: DataFrame, dates: DataFrame, years: Years = None
-) -> None:
-    """Write the joined star schema to one folder per `cal_year`, replacing all years or only the given ones.
+def export_years(folder: str, facts: DataFrame, companies: DataFrame, dates: DataFrame, years: Years = None) -> None:
+    """Write the joined star schema to a subfolder `year=<cal_year>` each, replacing all years or only the given ones.
 
     None among the years stands for the rows without a year. Rows are not shuffled by year, so every task writes.
     """
@@ -40,39 +45,47 @@ def export_years(
     if years is not None:
         dates = dates.where(year.isin(_labels(years)))
     flat = with_company(with_date(facts, dates, _DATE_COLUMNS), companies, _COMPANY_COLUMNS)
-    target.publish(target.write_partitions(FLAT_PRICES, flat, year=year), _year_parts(target, years))
+    writer = flat.select(*FLAT_PRICES.columns, year.alias("year")).write.partitionBy("year")
+    _swap_in(facts.sparkSession, folder, writer.parquet, _year_folders(Files(facts.sparkSession, folder), years))
 
 
-def read_years(target: TableStore, years: Years = None) -> DataFrame:
+def read_years(spark: SparkSession, folder: str, years: Years = None) -> DataFrame:
     """The exported rows of all years, or of the given ones; other years' folders are not touched."""
-    return target.read(FLAT_PRICES, _year_parts(target, years))
+    files = Files(spark, folder)
+    return read_folders(spark, FLAT_PRICES, [f"{files.root}/{name}" for name in _year_folders(files, years)])
 
 
-def export_runs(target: TableStore, rows: DataFrame, feed: Feed) -> None:
-    """Write staged rows in the stage's CSV format, one folder per `run_no`, replacing the folders of those runs."""
-    table = _run_files(feed)
-    folder = target.new_folder(table.name)
-    write_stage_files(rows, feed, folder, by_run=True)
-    target.replace_partitions(table, target.partitions_in(table.name, folder))
+def export_runs(folder: str, rows: DataFrame, feed: Feed) -> None:
+    """Write staged rows in the stage's CSV format, one subfolder per `run_no`, replacing the folders of those runs."""
+    _swap_in(rows.sparkSession, folder, lambda draft: write_stage_files(rows, feed, draft, by_run=True))
 
 
-def read_runs(target: TableStore, feed: Feed) -> DataFrame:
-    """The exported rows, loaded by position under the stage's null rules, with their folder's run. None is rejected."""
-    table = _run_files(feed)
-    folders = [part.folder for part in target.parts(table)]
-    if not folders:
-        return target.read(table, parts=[])
-    files = read_stage_folders(target.spark, folders).select("body", run_of_path("file_path").alias("run_no"))
-    return parse_stage_files(files, feed).select(*table.columns)
+def read_runs(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The exported rows with their folder's run. Texts that the stage takes for null aside, they are as written."""
+    files = union_all(read_stage_files(list_stage_files(spark, folder), feed, folder))
+    rows = parse_own_files(files.select("body", run_of_path("file_path").alias("run_no")), feed)
+    return rows.select(*feed.record_types, "run_no")
 
 
-def _labels(years: Collection[int | None]) -> list[str]:
-    return [NO_YEAR if year is None else str(year) for year in years]
+def _swap_in(spark: SparkSession, folder: str, write: Callable[[str], None], stale: Collection[str] = ()) -> None:
+    """Put the partitions that `write` makes in place of those with their names and of the `stale` ones."""
+    files = Files(spark, folder)
+    files.make_folder(files.root)
+    with Files(spark, f"{files.root}.replaced").temporary_folder("draft") as draft:
+        write(f"{draft}/rows")
+        written = {name for name in files.names(f"{draft}/rows") if "=" in name}
+        replaced = f"{files.root}.replaced/{uuid4().hex}"
+        for name in sorted({*written, *stale}):
+            if files.exists(f"{files.root}/{name}"):
+                files.move_folder(f"{files.root}/{name}", f"{replaced}/{name}")
+            if name in written:
+                files.move_folder(f"{draft}/rows/{name}", f"{files.root}/{name}")
 
 
-def _year_parts(target: TableStore, years: Years) -> list[Part]:
-    return [part for part in target.parts(FLAT_PRICES) if years is None or part.partition in _labels(years)]
+def _labels(years: Collection[int | None]) -> list[str]:
+    return [NO_YEAR if year is None else str(year) for year in years]
 
 
-def _run_files(feed: Feed) -> Table:
-    return Table(f"{feed.kind}_files", {**feed.record_types, "run_no": "int"})
+def _year_folders(export: Files, years: Years) -> list[str]:
+    names = [name for name in export.names(export.root) if name.startswith("year=")]
+    return [name for name in names if years is None or name.removeprefix("year=") in _labels(years)]

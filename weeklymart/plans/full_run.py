@@ -4,42 +4,56 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from weeklymart.plans.extract import extract_companies, extract_prices, new_delivery
 from weeklymart.plans.increment import load_staged
 from weeklymart.plans.staging import copy_stage
-from weeklymart.plans.transform import transform
+from weeklymart.plans.transform import claim_documents, convert_claim
 from weeklymart.session import concurrently
 
 logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-def load_documents(spark: SparkSession, raw: str, stage: str, mart: str) -> str:
-    """Bring new raw documents into the mart, and return the name of the batch that was merged.
+class Load(NamedTuple):
+    """The name of the `batch` that was merged, and the kind of document, or `both`, that the gate still `waits_for`."""
 
-    New documents are taken only once both prefixes hold one. Whatever a stopped run left in the stage or in staging is
-    finished in any case. Each step is complete when it returns, so the next need not wait, and each is retried once.
+    batch: str
+    waits_for: str | None
+
+
+def load_documents(spark: SparkSession, raw: str, stage: str, mart: str) -> Load:
+    """Bring new raw documents into the mart, if both prefixes hold one now. `gated_load` also waits for them.
+
+    Whatever a stopped run left in the stage or in staging is finished in any case.
+    """
+    waits_for = with_one_retry("gate", lambda: claim_documents(spark, raw, stage, require_both_kinds=True))
+    if waits_for:
+        logger.warning("no new documents were taken; missing: %s", waits_for)
+    return Load(finish_load(spark, raw, stage, mart), waits_for)
+
+
+def finish_load(spark: SparkSession, raw: str, stage: str, mart: str) -> str:
+    """Take the claimed documents through the stage into the mart, and return the name of the batch that was merged.
+
+    Each step is complete when it returns, so the next need not wait, and each is retried once.
     """
-    with_one_retry("transform", lambda: transform(spark, raw, stage, require_both_kinds=True))
+    with_one_retry("transform", lambda: convert_claim(spark, raw, stage))
     with_one_retry("staging load", lambda: copy_stage(spark, stage, staging=mart))
     return with_one_retry("merge", lambda: load_staged(spark, staging=mart, mart=mart))
 
 
-def extract_and_load(
-    quotes: DataFrame, profiles: DataFrame, universe: DataFrame, raw: str, stage: str, mart: str
-) -> str:
-    """Extract the watched symbols' documents and load them. Returns the name of the batch that was merged."""
-    spark, delivery = quotes.sparkSession, new_delivery()
-    concurrently(
-        spark,
+def extract_delivery(quotes: DataFrame, profiles: DataFrame, universe: DataFrame, raw: str) -> list[str]:
+    """Land both kinds of document for the watched symbols, and return their prefixes."""
+    delivery = new_delivery()
+    return concurrently(
+        quotes.sparkSession,
         lambda: with_one_retry("price extract", lambda: extract_prices(quotes, universe, raw, delivery)),
         lambda: with_one_retry("company extract", lambda: extract_companies(profiles, universe, raw, delivery)),
     )
-    return load_documents(spark, raw, stage, mart)
 
 
 def with_one_retry(name: str, step: Callable[[], Result]) -> Result:

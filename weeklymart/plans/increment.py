@@ -8,19 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weeklymart.operators.frames import fits_broadcast
-from weeklymart.operators.joins import matched
-from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows, new_fact_rows_of_few_dates
+from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows
 from weeklymart.plans.staging import StagedBatch, staged_batch, staged_runs
-from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, FACT, FACT_KEY, MART_TABLES
+from weeklymart.schemas import AUDITED_DIM_COMPANY, AUDITED_FACT, DIM_COMPANY, DIM_DATE, FACT
 from weeklymart.session import concurrently
-from weeklymart.sources.scratch import interim_table
 from weeklymart.sources.store import Part, TableStore
 from weeklymart.sources.years import parts_of_years, write_by_year
 
-# Some 75 years of weeks, and 32 kB of ids per company.
-FEW_DATES = 4_000
-
 
 def load_staged(spark: SparkSession, staging: str, mart: str) -> str:
     """Merge everything staged as one batch, then take it out of staging. Returns the batch's name."""
@@ -54,13 +48,14 @@ def merge_dimensions(mart: TableStore, batch: StagedBatch) -> None:
 def merge_dates(mart: TableStore, prices: DataFrame, batch: str) -> None:
     """Add the distinct dates that the date dimension lacks."""
     if not mart.is_published(step := f"{batch}.dates"):
-        mart.publish([mart.write(DIM_DATE, new_date_rows(prices, mart.read(DIM_DATE)))], batch=step)
+        mart.publish(mart.write_if_any(DIM_DATE, new_date_rows(prices, mart.read(DIM_DATE))), batch=step)
 
 
 def merge_companies(mart: TableStore, profiles: DataFrame, batch: str) -> None:
     """Add the distinct profiles of the symbols that the company dimension lacks; known symbols never change."""
     if not mart.is_published(step := f"{batch}.companies"):
-        mart.publish([mart.write(AUDITED_DIM_COMPANY, new_company_rows(profiles, mart.read(DIM_COMPANY)))], batch=step)
+        new = new_company_rows(profiles, mart.read(DIM_COMPANY))
+        mart.publish(mart.write_if_any(AUDITED_DIM_COMPANY, new), batch=step)
 
 
 def merge_facts(mart: TableStore, prices: DataFrame, batch: str) -> None:
@@ -72,16 +67,12 @@ def merge_facts(mart: TableStore, prices: DataFrame, batch: str) -> None:
 def write_new_facts(mart: TableStore, prices: DataFrame) -> list[Part]:
     """Write what `merge_facts` adds, for a caller that publishes it together with other changes.
 
-    Of a fact that is too large to broadcast, only the keys of the staged years are read.
+    Of the stored fact, only the keys of the staged years and companies are read.
     """
-    parts = mart.parts(*MART_TABLES)
-    facts, companies, dates = (mart.read(table, parts) for table in MART_TABLES)
-    if fits_broadcast(facts.select(*FACT_KEY)):
-        return write_by_year(mart, AUDITED_FACT, new_fact_rows(prices, companies, dates, facts))
-    with interim_table(matched(dates, prices.select("week_date").distinct(), ["week_date"]), "dates") as staged_dates:
-        merge = new_fact_rows_of_few_dates if staged_dates.count() <= FEW_DATES else new_fact_rows
-        staged_years = mart.read(FACT, parts_of_years(mart, FACT, staged_dates))
-        return write_by_year(mart, AUDITED_FACT, merge(prices, companies, staged_dates, staged_years))
+    dimensions = mart.parts(DIM_COMPANY, DIM_DATE)
+    companies, dates = mart.read(DIM_COMPANY, dimensions), mart.read(DIM_DATE, dimensions)
+    facts = mart.read(FACT, parts_of_years(mart, FACT, prices))
+    return write_by_year(mart, AUDITED_FACT, new_fact_rows(prices, companies, dates, facts))
 
 
 def _load(mart: TableStore, batch: StagedBatch) -> None:

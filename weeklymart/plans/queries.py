@@ -6,12 +6,16 @@ returns what the job stored. The data folder is never changed, so these serve as
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import UTC
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import COMPANIES, PRICES, Feed
 from weeklymart.operators.bars import roll_up_weeks
-from weeklymart.operators.documents import entry_texts, parse_documents
+from weeklymart.operators.documents import entry_texts, kind_of_document, parse_documents
+from weeklymart.operators.frames import union_all
 from weeklymart.operators.joins import matched
 from weeklymart.operators.keys import new_symbol_keys
 from weeklymart.operators.star import with_date
@@ -21,8 +25,10 @@ from weeklymart.plans import (
     export,
     extract,
     full_run,
+    gate,
     history,
     increment,
+    reclaim,
     redrive,
     screened,
     staging,
@@ -52,9 +58,17 @@ from weeklymart.sources.archive import (
     restore_files,
     restore_stage_files,
 )
-from weeklymart.sources.objects import fetch_objects, list_objects
+from weeklymart.sources.objects import list_objects, read_objects
 from weeklymart.sources.scratch import scratch_folder
-from weeklymart.sources.tables import attach_tables, read_table, read_tables, scratch_store, working_copy
+from weeklymart.sources.tables import (
+    attach_tables,
+    copy_tables,
+    own_copy,
+    read_table,
+    read_tables,
+    scratch_store,
+    working_copy,
+)
 
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +101,13 @@ def extract_company_documents(spark: SparkSession, data_dir: str, raw: str | Non
 def transform_price_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the raw price documents into the CSV stage; the typed bars, each with its document."""
     documents = archived_documents(spark, data_dir, PRICES)
-    return transform.convert_documents(documents, PRICES, scratch_folder(spark, "stage")).drop("run_no")
+    return transform.convert_documents(documents, PRICES, scratch_folder(spark, "stage"), run_no=1).drop("run_no")
 
 
 def transform_company_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ten fields of every raw company document to the CSV stage; the typed profiles, each with its document."""
     documents = archived_documents(spark, data_dir, COMPANIES)
-    return transform.convert_documents(documents, COMPANIES, scratch_folder(spark, "stage")).drop("run_no")
+    return transform.convert_documents(documents, COMPANIES, scratch_folder(spark, "stage"), run_no=1).drop("run_no")
 
 
 def transform_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +226,7 @@ def documents_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts inserted by one full run from the landed documents, through the CSV stage, into the mart."""
     raw, mart = scratch_folder(spark, "raw"), working_copy(spark, data_dir, *MART_TABLES)
     restore_files(all_archived_documents(spark, data_dir), raw)
-    batch = full_run.load_documents(spark, raw, scratch_folder(spark, "stage"), mart.location)
+    batch = full_run.load_documents(spark, raw, scratch_folder(spark, "stage"), mart.location).batch
     return describe_facts(mart, rows_added(mart, FACT, batch), ["symbol", "company_name", "market_cap"])
 
 
@@ -220,12 +234,25 @@ def watch_list_to_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts inserted by one run from end to end: extract of the watched symbols, transform, stage and merges."""
     raw, stage = scratch_folder(spark, "raw"), scratch_folder(spark, "stage")
     mart = working_copy(spark, data_dir, *MART_TABLES)
-    feeds = read_tables(spark, data_dir, DAILY_QUOTES, COMPANY_INFO, SYMBOL_UNIVERSE)
-    batch = full_run.extract_and_load(*feeds, raw, stage, mart.location)
+    full_run.extract_delivery(*read_tables(spark, data_dir, DAILY_QUOTES, COMPANY_INFO, SYMBOL_UNIVERSE), raw)
+    batch = full_run.load_documents(spark, raw, stage, mart.location).batch
     inserted = describe_facts(mart, rows_added(mart, FACT, batch), ["symbol", "company_name", "market_cap"])
     return inserted.drop(*FACT_KEY)
 
 
+def run_gated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operate the archived runs one after another behind the arrival gate; what each loaded, or why it failed."""
+    raw, stage = scratch_folder(spark, "raw"), scratch_folder(spark, "stage")
+    mart, objects = working_copy(spark, data_dir, *MART_TABLES), all_archived_documents(spark, data_dir)
+    documents = objects.where(F.col("kind") == kind_of_document())
+    for run in objects.groupBy("run_no").agg(F.min("landed_at").alias("start")).toArrow().sort_by("run_no").to_pylist():
+        restore_files(documents.where(F.col("run_no") == run["run_no"]), raw)
+        replayed = {"run_no": run["run_no"], "started_at": run["start"].replace(tzinfo=UTC), "landings": documents}
+        with suppress(gate.GateTimeout):
+            gate.gated_load(spark, raw, stage, mart.location, **replayed)
+    return transform.transform_log(spark, stage).read(gate.RUN_OUTCOMES)
+
+
 def upsert_restated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the newest staged bar of each week has replaced what was stored, with each row's outcome."""
     mart = working_copy(spark, data_dir, *MART_TABLES)
@@ -266,15 +293,26 @@ def compact_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_facts(mart, mart.read(compact.COMPACTED_FACT).drop("run_no"), ["symbol"])
 
 
+def reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, upsert, stage the delivery again and give storage back; each table's live and stored rows afterwards."""
+    staged, mart = own_copy(spark, data_dir, *STAGING_TABLES), own_copy(spark, data_dir, *MART_TABLES)
+    prices = staged.read(STOCK_INFO)
+    increment.load_staged(spark, staged.location, mart.location)
+    upsert.upsert_prices(mart, prices)
+    copy_tables(staged, data_dir, *STAGING_TABLES)
+    freed = reclaim.reclaim(spark, staged.location, mart.location).bytes_freed
+    return reclaim.storage_report(staged, STAGING_TABLES, freed).union(reclaim.storage_report(mart, MART_TABLES, freed))
+
+
 def export_mart_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema as one flat table, written to a folder per year and read back."""
-    target = scratch_store(spark, "export")
-    export.export_years(target, *read_tables(spark, data_dir, *MART_TABLES))
-    return export.read_years(target)
+    folder = scratch_folder(spark, "export")
+    export.export_years(folder, *read_tables(spark, data_dir, *MART_TABLES))
+    return export.read_years(spark, folder)
 
 
 def _landed_documents(spark: SparkSession, raw: str, prefix: str, feed: Feed) -> DataFrame:
-    return parse_documents(fetch_objects(list_objects(spark, raw, [prefix]), raw), feed)
+    return parse_documents(union_all(read_objects(list_objects(spark, raw, [prefix]), raw)), feed)
 
 
 def _copy_archived_stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -285,6 +323,6 @@ def _copy_archived_stage(spark: SparkSession, data_dir: str, feed: Feed) -> Data
 
 
 def _export_and_reload(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    target = scratch_store(spark, "export")
-    export.export_runs(target, read_table(spark, data_dir, feed.staging), feed)
-    return export.read_runs(target, feed)
+    folder = scratch_folder(spark, "export")
+    export.export_runs(folder, read_table(spark, data_dir, feed.staging), feed)
+    return export.read_runs(spark, folder, feed)

@@ -79,10 +79,7 @@ COPY_COMPANY_STAGE = f"WITH {COMPANY_RECORDS} SELECT file_path, {PROFILE} FROM c
 
 COMPANY_STAGE_ROUNDTRIP = f"SELECT {_STAGED_PROFILE}, run_no FROM company_info"
 
-PRICE_STAGE_ROUNDTRIP = f"""
-SELECT {_through_stage("symbol")}, date_trunc('day', week_date) AS week_date,
-    CASE WHEN isfinite(COLUMNS('.*_price')) THEN COLUMNS('.*_price') END, stock_volume, run_no
-FROM stock_info"""
+PRICE_STAGE_ROUNDTRIP = f"SELECT {_through_stage('symbol')}, week_date, {MEASURES}, run_no FROM stock_info"
 
 DIM_DATE_INITIAL = """
 SELECT DISTINCT week_date, year(week_date) AS cal_year, month(week_date) AS cal_month, day(week_date) AS cal_day,
@@ -177,6 +174,65 @@ profiles AS (
 {_INSERTED_FACTS}
 SELECT * FROM inserted WHERE EXISTS (FROM newest_profiles WHERE {_IS_WATCHED})"""
 
+RUN_GATED_LOADS = f"""
+WITH RECURSIVE {PRICE_DOCUMENT_ROWS}, {COMPANY_DOCUMENT_ROWS},
+runs AS (
+    SELECT run_no, row_number() OVER (ORDER BY run_no) AS turn, min(landed_at) + INTERVAL 360 SECOND AS deadline
+    FROM (FROM price_documents UNION ALL FROM company_documents) GROUP BY run_no),
+objects AS (
+    SELECT 'price' AS kind, run_no, turn, landed_at, reason FROM judged_price_objects JOIN runs USING (run_no)
+    UNION ALL SELECT 'company', run_no, turn, landed_at, reason
+    FROM company_rows JOIN company_objects USING (object_key, run_no) JOIN runs USING (run_no)),
+gates AS (
+    SELECT 0::BIGINT AS turn, 0::BIGINT AS last_loaded, NULL::VARCHAR AS missing_kind
+    UNION ALL
+    SELECT turn, CASE WHEN has_price AND has_company THEN turn ELSE last_loaded END,
+        CASE WHEN NOT (has_price OR has_company) THEN 'both' WHEN NOT has_price THEN 'price'
+            WHEN NOT has_company THEN 'company' END
+    FROM (
+        SELECT runs.turn, last_loaded, count(*) FILTER (kind = 'price') > 0 AS has_price,
+            count(*) FILTER (kind = 'company') > 0 AS has_company
+        FROM gates JOIN runs ON runs.turn = gates.turn + 1
+        LEFT JOIN objects ON objects.turn > last_loaded AND objects.turn <= runs.turn AND landed_at <= deadline
+        GROUP BY ALL)),
+loads AS (
+    SELECT run_no, missing_kind, min(run_no) FILTER (missing_kind IS NULL) OVER (ORDER BY run_no DESC) AS loaded_in
+    FROM runs JOIN gates USING (turn)),
+prices AS (
+    SELECT {_through_stage("symbol")}, CAST(week_date AS TIMESTAMP) AS week_date, loaded_in
+    FROM price_rows JOIN loads USING (run_no)),
+new_companies AS (
+    FROM (SELECT DISTINCT {_STAGED_PROFILE}, loaded_in FROM company_rows JOIN loads USING (run_no) WHERE reason IS NULL)
+    ANTI JOIN dim_company USING (symbol) QUALIFY loaded_in = min(loaded_in) OVER (PARTITION BY symbol)),
+companies AS (
+    SELECT company_id, symbol, NULL::INT AS from_run FROM dim_company
+    UNION ALL SELECT NULL, symbol, loaded_in FROM new_companies),
+inserted AS (
+    SELECT loaded_in FROM prices JOIN companies USING (symbol) LEFT JOIN dim_date USING (week_date)
+    ANTI JOIN fact_weekly_price USING (company_id, date_id)
+    WHERE week_date IS NOT NULL AND (from_run IS NULL OR from_run <= loaded_in)
+    QUALIFY loaded_in = min(loaded_in) OVER (PARTITION BY symbol, week_date)),
+fates AS (SELECT run_no AS landed_in, loaded_in, reason FROM objects JOIN loads USING (run_no))
+SELECT run_no, CASE WHEN missing_kind IS NULL THEN 'loaded' ELSE 'failed' END AS status, missing_kind,
+    (SELECT count(*) FROM fates WHERE fates.loaded_in = run_no AND reason IS NULL) AS objects_converted,
+    (SELECT count(reason) FROM fates WHERE fates.loaded_in = run_no) AS objects_quarantined,
+    (SELECT count(*) FROM fates WHERE landed_in <= run_no AND (fates.loaded_in <= run_no) IS NOT TRUE)
+        AS objects_waiting,
+    (SELECT count(*) FROM inserted WHERE inserted.loaded_in = run_no) AS facts_inserted
+FROM loads"""
+
+RECLAIM_STORAGE = f"""
+WITH {NEWEST_PRICES}, {_MERGED_FACT},
+changes AS (FROM newest_prices JOIN merged_companies USING (symbol) JOIN merged_dates USING (week_date)),
+facts AS (
+    SELECT 1 FROM changes UNION ALL SELECT 1 FROM fact_weekly_price ANTI JOIN changes USING (company_id, date_id))
+SELECT *, live_rows AS stored_rows FROM (
+    SELECT 'stock_info' AS table_name, count(*) AS live_rows FROM stock_info
+    UNION ALL SELECT 'company_info', count(*) FROM company_info
+    UNION ALL SELECT 'dim_date', count(*) FROM merged_dates
+    UNION ALL SELECT 'dim_company', count(*) FROM merged_companies
+    UNION ALL SELECT 'fact_weekly_price', count(*) FROM facts)"""
+
 UPSERT_RESTATED_PRICES = f"""
 WITH {NEWEST_PRICES},
 changes AS (FROM newest_prices JOIN dim_company USING (symbol) LEFT JOIN dim_date USING (week_date))

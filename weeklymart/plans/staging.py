@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
 from weeklymart.functions.dates import in_utc
+from weeklymart.operators.joins import narrowed
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.schemas import COMPANY_INFO, STAGING_TABLES, STOCK_INFO, Table
 from weeklymart.session import concurrently
-from weeklymart.sources.stage import fetch_stage_files, list_stage_files, run_of_path
+from weeklymart.sources.stage import list_stage_files, read_stage_files, run_of_path
 from weeklymart.sources.store import Part, TableStore
 
 _STAMP_TYPES = {"run_no": "int", "loaded_at": "timestamp_ntz"}
@@ -45,32 +46,44 @@ def copy_stage(spark: SparkSession, stage: str, staging: str, default_run: int =
 def copy_folder(spark: SparkSession, feed: Feed, folder: str, staging: str, default_run: int = 1) -> None:
     """Append the records of all files below a folder that were not loaded before."""
     store = TableStore(spark, staging)
-    if parts := write_new_records(store, list_stage_files(spark, folder), feed, folder, default_run):
+    new = list_stage_files(spark, folder).join(store.read(loaded_files(feed)), "file_path", "anti")
+    if parts := _write_records(store, new, feed, folder, default_run):
         store.publish(parts)
 
 
 def write_new_records(
+    store: TableStore, arrived: DataFrame, feed: Feed, folder: str, require_keys: bool = False
+) -> list[Part]:
+    """Write, without publishing, what a batch of arrived stage files adds to staging.
+
+    Files that any load has taken before are not opened, so a stream can follow a bulk load of the same folder.
+    """
+    loaded = narrowed(store.read(loaded_files(feed)).select("file_path"), arrived, "file_path")
+    return _write_records(store, arrived.join(loaded, "file_path", "anti"), feed, folder, require_keys=require_keys)
+
+
+def _write_records(
     store: TableStore, listing: DataFrame, feed: Feed, folder: str, default_run: int = 1, require_keys: bool = False
 ) -> list[Part]:
-    """Write the names of the listed stage files that are new, and in one pass their accepted and rejected records.
+    """Write the names of the listed files, and in one pass their accepted and rejected records.
 
-    Files that any load has taken before are not opened, so a stream can follow a bulk load of the same folder. A file
-    belongs to the run whose `run_no=N` folder it lies in, else to `default_run`. Nothing is published.
+    A file belongs to the run whose `run_no=N` folder it lies in, else to `default_run`.
     """
     run_no = F.coalesce(run_of_path("file_path"), F.lit(default_run))
     stamps = {"run_no": run_no, "loaded_at": in_utc(F.current_timestamp())}
     ledger = loaded_files(feed)
     # The names are written down first, so that a retried task cannot meet files that have arrived since.
-    new = listing.join(store.read(ledger), "file_path", "anti").withColumns(stamps)
-    entries = store.write_partitions(ledger, new, run=F.col("run_no"))
-    if not entries:
+    parts = store.write_partitions(ledger, listing.withColumns(stamps).hint("rebalance"), run=F.col("run_no"))
+    if not parts:
         return []
 
-    files = fetch_stage_files(store.read(ledger, entries), feed, folder).withColumns(stamps)
     is_rejected = F.isnotnull("reason")
-    records = parse_stage_files(files, feed, require_keys).withColumn("record", F.when(is_rejected, F.col("record")))
     side = F.when(is_rejected, rejected_records(feed).name).otherwise(feed.staging.name)
-    return [*entries, *store.write_split(records, side, run=F.col("run_no"))]
+    for files in read_stage_files(store.read(ledger, parts), feed, folder):
+        records = parse_stage_files(files.withColumns(stamps), feed, require_keys)
+        records = records.withColumn("record", F.when(is_rejected, F.col("record")))
+        parts += store.write_split(records, side, run=F.col("run_no"))
+    return parts
 
 
 @dataclass(frozen=True)

@@ -2,12 +2,12 @@
 
 A run first claims the objects that are new, then converts each kind, and only then marks the claim as consumed. Every
 step leaves a receipt in the log beside the stage, so a restart works on the same claim and repeats nothing. Raw objects
-are never changed or deleted.
+are never changed or deleted. A quarantined one that lands again under its key is taken again.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
 from weeklymart.functions.conditions import first_label
-from weeklymart.operators.documents import flatten_documents, is_document
+from weeklymart.operators.documents import flatten_documents, kind_of_document
 from weeklymart.operators.frames import union_all
 from weeklymart.schemas import Table
 from weeklymart.session import concurrently
-from weeklymart.sources.objects import fetch_objects, list_objects
+from weeklymart.sources.objects import list_objects, read_objects
 from weeklymart.sources.stage import run_folder, write_stage_files
 from weeklymart.sources.store import Part, TableStore
 
-logger = logging.getLogger(__name__)
-
-CLAIMED_OBJECTS = Table("claimed_objects", {"object_key": "string", "size": "bigint"})
+CLAIMED_OBJECTS = Table("claimed_objects", {"object_key": "string", "size": "bigint", "modified": "bigint"})
 CONSUMED_OBJECTS = CLAIMED_OBJECTS.named("consumed_objects")
 QUARANTINED_DOCUMENTS = Table(
     "quarantined_documents",
     {"kind": "string", "object_key": "string", "run_no": "int", "reason": "string", "body": "string"},
 )
+# What the quarantine held for documents that have since landed again.
+SUPERSEDED_DOCUMENTS = QUARANTINED_DOCUMENTS.named("superseded_documents")
 OUTGOING_FILES = Table("outgoing_files", {})
 
 
@@ -49,53 +49,66 @@ def converted_records(feed: Feed) -> Table:
     return Table(f"converted_{feed.kind}_records", {"object_key": "string", "run_no": "int", **types})
 
 
-def transform(
-    spark: SparkSession, raw: str, stage: str, require_both_kinds: bool = False, strict: bool = False
-) -> int | None:
+def transform(spark: SparkSession, raw: str, stage: str, strict: bool = False) -> int | None:
     """Finish a stopped run, or else convert all new documents. Returns the run's number, or None if none started.
 
-    With `require_both_kinds`, a run starts only once both prefixes hold a new document. With `strict`, an unusable
-    document stops the run, which can be finished once the document is repaired in place, or without `strict`.
+    With `strict`, an unusable document stops the run, which can be finished once the document is repaired in place, or
+    without `strict`.
     """
+    claim_documents(spark, raw, stage)
+    return convert_claim(spark, raw, stage, strict)
+
+
+def claim_documents(spark: SparkSession, raw: str, stage: str, require_both_kinds: bool = False) -> str | None:
+    """Start a run with the new documents, unless one is under way. If none can start, return the `missing_kind`."""
+    log = transform_log(spark, stage)
+    if log.parts(CLAIMED_OBJECTS):
+        return None
+    claim = list_new_documents(log, raw)
+    if len(claim) < (len(FEEDS) if require_both_kinds else 1):
+        return missing_kind([part.partition for part in claim])
+    log.publish(claim, batch=f"run-{next_run(log)}.claimed")
+    return None
+
+
+def convert_claim(spark: SparkSession, raw: str, stage: str, strict: bool = False) -> int | None:
+    """Convert and consume the claimed documents. Returns the run's number, or None if nothing is claimed."""
     log = transform_log(spark, stage)
-    run_no = 1 + sum(batch.endswith(".consumed") for batch in log.batches())
-    claim = log.parts(CLAIMED_OBJECTS)
-    if not claim:
-        claim = _list_new_documents(log, raw)
-        if len(claim) < (len(FEEDS) if require_both_kinds else 1):
-            logger.info("run %d not started; kinds with new documents: %s", run_no, [part.partition for part in claim])
-            return None
-        log.publish(claim, batch=f"run-{run_no}.claimed")
-
-    def convert(feed: Feed, listing: Part) -> None:
-        objects = fetch_objects(log.read(CLAIMED_OBJECTS, [listing]), raw)
-        convert_documents(objects.withColumn("run_no", F.lit(run_no)), feed, stage, run_no, strict)
-
-    feeds = {feed.kind: feed for feed in FEEDS}
-    concurrently(spark, *(partial(convert, feeds[part.partition], part) for part in claim))
+    if not (claim := log.parts(CLAIMED_OBJECTS)):
+        return None
+    run_no, feeds = next_run(log), {feed.kind: feed for feed in FEEDS}
+
+    def convert(listing: Part) -> None:
+        groups = read_objects(log.read(CLAIMED_OBJECTS, [listing]), raw)
+        numbered = (objects.withColumn("run_no", F.lit(run_no)) for objects in groups)
+        _convert(log, numbered, feeds[listing.partition], stage, run_no, strict)
+
+    concurrently(spark, *(partial(convert, part) for part in claim))
     consumed = [Part.of(CONSUMED_OBJECTS.name, part.folder) for part in claim]
-    log.publish(consumed, claim, f"run-{run_no}.consumed")
+    sorted_out, outdated = _clear_quarantine(log, claim, run_no)
+    log.publish([*consumed, *sorted_out], [*claim, *outdated], f"run-{run_no}.consumed")
     return run_no
 
 
-def convert_documents(objects: DataFrame, feed: Feed, stage: str, run_no: int = 1, strict: bool = False) -> DataFrame:
+def next_run(log: TableStore) -> int:
+    """The number of the run that is under way, or else of the next."""
+    return 1 + sum(batch.endswith(".consumed") for batch in log.batches())
+
+
+def missing_kind(kinds: Collection[str]) -> str | None:
+    """The kind of document that is not among `kinds`, or `both`."""
+    missing = [feed.kind for feed in FEEDS if feed.kind not in kinds]
+    return "both" if len(missing) > 1 else next(iter(missing), None)
+
+
+def convert_documents(objects: DataFrame, feed: Feed, stage: str, run_no: int, strict: bool = False) -> DataFrame:
     """Write the feed's documents among `objects` to the run's stage folder, and return the records written.
 
     The documents are parsed once. Unusable ones go to the quarantine, and the CSV folder appears only when complete.
+    A run is converted once: calling again with its number only finishes it.
     """
-    log = transform_log(objects.sparkSession, stage)
-    table, step = converted_records(feed), f"run-{run_no}.{feed.kind}"
-    if not log.is_published(step):
-        parts = write_converted(log, flatten_documents(objects, feed), feed)
-        unusable = [part.folder for part in parts if part.table == QUARANTINED_DOCUMENTS.name]
-        if strict and unusable:
-            raise UnusableDocuments(f"run {run_no} holds unusable {feed.kind} documents; see {unusable[0]}")
-        outgoing = Part.of(OUTGOING_FILES.name, log.new_folder(OUTGOING_FILES.name))
-        write_stage_files(log.read(table, parts), feed, outgoing.folder)
-        log.publish([*parts, outgoing], batch=step)
-    for outgoing in log.parts(OUTGOING_FILES, batch=step):
-        log.files.move_folder(outgoing.folder, f"{feed.stage_folder(stage)}/{run_folder(run_no)}")
-    return log.read(table, log.parts(table, batch=step))
+    log, table = transform_log(objects.sparkSession, stage), converted_records(feed)
+    return log.read(table, log.parts(table, batch=_convert(log, [objects], feed, stage, run_no, strict)))
 
 
 def write_converted(store: TableStore, flattened: DataFrame, feed: Feed) -> list[Part]:
@@ -108,18 +121,73 @@ def account_for(objects: DataFrame, stage: str) -> DataFrame:
     """For each `kind` and `object_key`: its `outcome` so far (converted, quarantined or skipped) and `rows_written`."""
     log = transform_log(objects.sparkSession, stage)
     key = ["kind", "object_key"]
-    records = union_all(
-        log.read(converted_records(feed)).select(F.lit(feed.kind).alias("kind"), "object_key") for feed in FEEDS
-    )
-    converted = records.groupBy(*key).agg(F.lit("converted").alias("outcome"), F.count("*").alias("rows_written"))
+    converted = _converted_objects(log).select(*key, F.lit("converted").alias("outcome"), "rows_written")
     quarantined = log.read(QUARANTINED_DOCUMENTS).select(*key, F.lit("quarantined"), F.lit(0))
     outcomes = objects.select(*key).join(converted.union(quarantined), key, "left")
     return outcomes.fillna({"outcome": "skipped", "rows_written": 0})
 
 
-def _list_new_documents(log: TableStore, raw: str) -> list[Part]:
-    """Write down the documents that no run has consumed, as one part per kind that has any."""
-    listing = list_objects(log.spark, raw, [feed.raw_prefix for feed in FEEDS])
-    kind = first_label({feed.kind: is_document(feed) for feed in FEEDS})
-    new = listing.where(kind.isNotNull()).join(log.read(CONSUMED_OBJECTS), "object_key", "anti")
-    return log.write_partitions(CLAIMED_OBJECTS, new, kind=kind)
+def recovery_report(spark: SparkSession, stage: str) -> DataFrame:
+    """For each consumed `kind` and `object_key`: whether it was converted, recovered later or is still quarantined.
+
+    `first_reason` and `last_reason` tell why its first and its latest body were unusable; `rows_written` counts its
+    records in the stage.
+    """
+    log = transform_log(spark, stage)
+    key = ["kind", "object_key"]
+    earlier = log.read(SUPERSEDED_DOCUMENTS).groupBy(*key).agg(F.min_by("reason", "run_no").alias("earlier_reason"))
+    current = log.read(QUARANTINED_DOCUMENTS).select(*key, F.col("reason").alias("last_reason"))
+    objects = _converted_objects(log).unionByName(current, allowMissingColumns=True).join(earlier, key, "left")
+    outcomes = {"quarantined": F.isnotnull("last_reason"), "recovered": F.isnotnull("earlier_reason")}
+    return objects.fillna({"rows_written": 0}).select(
+        *key,
+        first_label(outcomes, otherwise="converted").alias("outcome"),
+        F.coalesce("earlier_reason", "last_reason").alias("first_reason"),
+        "last_reason",
+        "rows_written",
+    )
+
+
+def list_new_documents(log: TableStore, raw: str) -> list[Part]:
+    """Write down the documents that wait for a run, as one unpublished part per kind that has any.
+
+    Those are the ones that no run has consumed, and the quarantined ones whose size or time has changed since.
+    """
+    listing = list_objects(log.spark, raw, [feed.raw_prefix for feed in FEEDS]).where(kind_of_document().isNotNull())
+    quarantined = log.read(QUARANTINED_DOCUMENTS).select("object_key", "reason")
+    seen = log.read(CONSUMED_OBJECTS).join(quarantined, "object_key", "left")
+    is_unchanged = (listing["size"] == seen["size"]) & (listing.modified == seen.modified)
+    new = listing.join(seen, (listing.object_key == seen.object_key) & (seen.reason.isNull() | is_unchanged), "anti")
+    return log.write_partitions(CLAIMED_OBJECTS, new.hint("rebalance"), kind=kind_of_document())
+
+
+def _convert(log: TableStore, groups: Iterable[DataFrame], feed: Feed, stage: str, run_no: int, strict: bool) -> str:
+    """Convert a run's objects of one kind, and return the name of that step."""
+    step = f"run-{run_no}.{feed.kind}"
+    if not log.is_published(step):
+        parts = [part for objects in groups for part in write_converted(log, flatten_documents(objects, feed), feed)]
+        unusable = [part.folder for part in parts if part.table == QUARANTINED_DOCUMENTS.name]
+        if strict and unusable:
+            raise UnusableDocuments(f"run {run_no} holds unusable {feed.kind} documents; see {unusable[0]}")
+        outgoing = Part.of(OUTGOING_FILES.name, log.new_folder(OUTGOING_FILES.name))
+        write_stage_files(log.read(converted_records(feed), parts), feed, outgoing.folder)
+        log.publish([*parts, outgoing], batch=step)
+    for outgoing in log.parts(OUTGOING_FILES, batch=step):
+        log.files.move_folder(outgoing.folder, f"{feed.stage_folder(stage)}/{run_folder(run_no)}")
+    return step
+
+
+def _clear_quarantine(log: TableStore, claim: list[Part], run_no: int) -> tuple[list[Part], list[Part]]:
+    """The parts to add and to retire, so that what earlier runs quarantined under a claimed key is superseded."""
+    own = log.parts(QUARANTINED_DOCUMENTS, batch=f"run-{run_no}")
+    earlier = [part for part in log.parts(QUARANTINED_DOCUMENTS) if part not in own]
+    claimed = log.read(CLAIMED_OBJECTS, claim).select("object_key", F.lit(SUPERSEDED_DOCUMENTS.name).alias("side"))
+    marked = log.read(QUARANTINED_DOCUMENTS, earlier).join(claimed, "object_key", "left")
+    if not earlier or marked.where(F.isnotnull("side")).isEmpty():
+        return [], []
+    return log.write_split(marked, F.coalesce("side", F.lit(QUARANTINED_DOCUMENTS.name))), earlier
+
+
+def _converted_objects(log: TableStore) -> DataFrame:
+    records = (log.read(converted_records(feed)).select(F.lit(feed.kind).alias("kind"), "object_key") for feed in FEEDS)
+    return union_all(records).groupBy("kind", "object_key").agg(F.count("*").alias("rows_written"))

@@ -15,17 +15,20 @@ from typing import Any
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow import NativeFile, fs
+from pyarrow import ArrowException, NativeFile, fs
 from pyspark import cloudpickle
 
 # Task code travels with the job, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REQUESTS_IN_FLIGHT = 16
+SCHEMES = ("file", "s3", "s3a", "gs", "abfs", "abfss", "hdfs")
 # The size under which a folder is listed.
 FOLDER = -1
 
-Entries = list[tuple[str, int]]
+# A key, a size, and the time of the last change in microseconds since 1970.
+Entry = tuple[str, int, int]
+Entries = list[Entry]
 
 
 class Bucket:
@@ -38,6 +41,18 @@ class Bucket:
         else:
             self.system, self.base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
 
+    @classmethod
+    def reaches(cls, root: str) -> bool:
+        """Whether PyArrow knows the file system and is let in."""
+        if root.partition(":")[0] not in SCHEMES:
+            return False
+        try:
+            bucket = cls(root)
+            bucket.system.get_file_info(bucket.base)
+        except (OSError, ArrowException):
+            return False
+        return True
+
     def each(self, request: Callable[..., Any], *arguments: Iterable[Any]) -> list[Any]:
         """Make many requests, side by side where they cross a network."""
         if self.system.type_name == "local":
@@ -46,14 +61,16 @@ class Bucket:
             return list(pool.map(request, *arguments))
 
     def entries(self, folder: str, recursive: bool = False) -> Entries:
-        """The keys and sizes of what a folder holds; nothing if it does not exist."""
+        """What a folder holds; nothing if it does not exist."""
         selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        found = self.system.get_file_info(selector)
-        return [(info.path[len(self.base) + 1 :], info.size if info.is_file else FOLDER) for info in found]
+        return [
+            (info.path[len(self.base) + 1 :], info.size if info.is_file else FOLDER, (info.mtime_ns or 0) // 1000)
+            for info in self.system.get_file_info(selector)
+        ]
 
     def files(self, folder: str) -> Entries:
         """All files below a folder."""
-        return [(key, size) for key, size in self.entries(folder, recursive=True) if size != FOLDER]
+        return [entry for entry in self.entries(folder, recursive=True) if entry[1] != FOLDER]
 
     def branches(self, folder: str) -> Entries:
         """What a folder holds, or, while that is nothing but one subfolder, what that holds."""

@@ -8,6 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from weeklymart.sources.bucket import Entry
+
+# The folders that this run has named. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class Files:
     """The file system that holds `location`. `root` is that location as a fully qualified URI."""
@@ -31,10 +36,27 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def walk(self, prefix: str = "") -> Iterator[Entry]:
+        """Every file under a prefix of the root, at any depth, a folder at a time."""
+        waiting = [prefix.rstrip("/")] if self.exists(f"{self.root}/{prefix}") else []
+        while waiting:
+            folder = waiting.pop()
+            for status in self._system.listStatus(self._path(f"{self.root}/{folder}")):
+                key = f"{folder}/{status.getPath().getName()}".removeprefix("/")
+                if status.isDirectory():
+                    waiting.append(key)
+                else:
+                    yield key, status.getLen(), 1000 * status.getModificationTime()
+
+    def usage(self, folder: str) -> tuple[int, int]:
+        """The number of files below a folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes()).decode(errors="replace")
         finally:
             stream.close()
 
@@ -46,27 +68,42 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._rename(draft, path)
+        self.rename(draft, path)
 
     def move_folder(self, source: str, target: str) -> None:
         """Move a flat folder. Repeating the call finishes a move that an object store left half done."""
         if not self.exists(target):
             self.make_folder(target.rpartition("/")[0])
-            self._rename(source, target)
+            self.rename(source, target)
             return
         for name in set(self.names(source)) - set(self.names(target)):
-            self._rename(f"{source}/{name}", f"{target}/{name}")
+            self.rename(f"{source}/{name}", f"{target}/{name}")
+
+    def new_folder(self, start: str) -> str:
+        """The path of a folder below the root that does not exist yet. It begins with `start`."""
+        _OWN_FOLDERS.add(folder := f"{self.root}/{start}{uuid4().hex}")
+        return folder
+
+    def is_own(self, folder: str) -> bool:
+        """Whether a folder is, or lies in, one that `new_folder` named in this run."""
+        steps = folder.split("/")
+        return ".." not in steps and any("/".join(steps[:depth]) in _OWN_FOLDERS for depth in range(len(steps) + 1))
+
+    def remove_own(self, folder: str) -> None:
+        if not self.is_own(folder):
+            raise PermissionError(f"{folder} was not made by this run")
+        self._system.delete(self._path(folder), True)
+        _OWN_FOLDERS.discard(folder)
 
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator[str]:
         """Make a folder with a new name below the root, and remove it at the end of the block."""
-        folder = f"{self.root}/{purpose}-{uuid4().hex}"
-        self.make_folder(folder)
+        self.make_folder(folder := self.new_folder(f"{purpose}-"))
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_own(folder)
 
-    def _rename(self, source: str, target: str) -> None:
+    def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -1,42 +1,39 @@
 """Files as rows of (`object_key`, `body`), where the key is the path below a root folder.
 
-Deliveries are very many small files. Spark's file source indexes all of them in one process, leaves out empty ones
-and cannot name the files it writes. Here tasks list, fetch and land them, so the list of files is a DataFrame like any
-other, and a job can subtract the files it has seen before it opens any.
+Deliveries are very many small files. Spark's file source indexes all of them in one process, hides empty ones and those
+whose names start with `_` or `.`, and cannot name the files it writes. So tasks list and land them, which makes the
+list a DataFrame from which a job subtracts what it has seen. The rest is read by Spark, a bounded group at a time.
 """
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from io import BufferedReader
-from itertools import chain
-from typing import Any
-from urllib.parse import quote
-from uuid import uuid4
+from itertools import chain, islice
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from weeklymart.session import task_count
+from weeklymart.operators.frames import split_bytes, union_all
+from weeklymart.session import default_settings, task_count
+from weeklymart.sources.bucket import FOLDER, Bucket, Entries, Entry
 from weeklymart.sources.files import Files
+from weeklymart.sources.scratch import materialize
 
 # Task code travels with the job, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-REQUESTS_IN_FLIGHT = 16
-BATCH_BYTES = 16 * 1024 * 1024
+FILES_PER_GROUP = 100_000
 FOLDERS_PER_BATCH = 64
-_ENTRIES = "object_key string, size bigint"
-# The size under which a folder is listed.
-_FOLDER = -1
+_ENTRIES = "object_key string, size bigint, modified bigint"
+_ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+# Names that Spark hides, and paths that Hadoop takes for patterns or addresses.
+_CLOSED_TO_SPARK = re.compile(r"(?:^|/)[_.][^/]*\Z|\._COPYING_\Z|[:*?\[\]{}\\]")
 
-Entries = list[tuple[str, int]]
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -51,124 +48,119 @@ def land_objects(objects: DataFrame, root: str) -> int:
 
 
 def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)) -> DataFrame:
-    """`object_key` and `size` of every file under the prefixes, at any depth.
+    """`object_key`, `size` and `modified` (microseconds since 1970) of every file under the prefixes, at any depth.
 
     The folders are shared out among tasks twice, where the tree first branches and where those branches do, so that
-    even one large delivery among several is listed in parallel.
+    even one large delivery among several is listed in parallel. A file system that only the session's Hadoop settings
+    reach is walked from this process instead, and written down group by group.
     """
-    open_folders, tasks = partial(_open_folders, Files(spark, root).root), task_count(spark)
-    prefix = F.lit(list(prefixes))[F.col("id")].alias("object_key")
-    entries = spark.range(len(prefixes), numPartitions=len(prefixes)).select(prefix, F.lit(_FOLDER).alias("size"))
+    files = Files(spark, root)
+    if not Bucket.reaches(files.root):
+        groups = _groups(chain.from_iterable(map(files.walk, prefixes)))
+        tables = (spark.createDataFrame(pa.table(_as_batch(group))) for group in chain([next(groups, [])], groups))
+        return union_all(materialize(table, "listing") for table in tables)
+
+    open_folders, tasks = partial(_open_folders, files.root), task_count(spark)
+    tops = spark.range(len(prefixes), numPartitions=len(prefixes))
+    entries = tops.select(F.lit(list(prefixes))[F.col("id")], F.lit(FOLDER), F.lit(0)).toDF(*_ENTRY_SCHEMA.names)
     for _ in range(2):
-        entries = entries.mapInArrow(partial(open_folders, _Bucket.branches), _ENTRIES).repartition(tasks, "object_key")
-    return entries.mapInArrow(partial(open_folders, _Bucket.files), _ENTRIES)
+        entries = entries.mapInArrow(partial(open_folders, Bucket.branches), _ENTRIES).repartition(tasks, "object_key")
+    return entries.mapInArrow(partial(open_folders, Bucket.files), _ENTRIES)
 
 
-def fetch_objects(listing: DataFrame, root: str, piece_bytes: int | None = None) -> DataFrame:
-    """`object_key` and `body` of the listed files. Bytes that are not UTF-8 become replacement characters.
+def read_objects(listing: DataFrame, root: str, whole_bytes: int | None = None) -> Iterator[DataFrame]:
+    """`object_key` and `body` of the listed files, as one DataFrame for each group of files, and at least one.
 
-    With `piece_bytes`, a longer file comes as several rows, read by different tasks. Each piece runs on to the end of a
-    line, so every line but the file's first is whole in exactly one piece without being that piece's first.
+    Finish with a group before taking the next, so that this process holds the names of only one. Bytes that are not
+    UTF-8 become replacement characters.
 
-    The listing must not change when a task is retried: write it down first if files may still be arriving.
+    A file over `whole_bytes` is split among tasks. It comes as one row for each line but its first, with an empty line
+    before it in that one's place.
     """
     spark = listing.sparkSession
-    if piece_bytes:
-        offsets = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes))
-        size = F.least("size", F.lit(piece_bytes))
-        pieces = listing.select("object_key", F.explode(offsets).alias("offset"), size.alias("size"))
-    else:
-        pieces = listing.select("object_key", F.lit(0).alias("offset"), "size")
-    # Names are small and the work behind them is not, so the number of tasks must not follow their size.
-    spread = pieces.repartition(task_count(spark))
-    read = partial(_read_pieces, Files(spark, root).root, piece_bytes)
-    return spread.mapInArrow(read, "object_key string, body string")
-
-
-class _Bucket:
-    """A root folder as seen from a task."""
-
-    def __init__(self, root: str) -> None:
-        scheme, _, rest = root.partition(":")
-        if scheme == "file":
-            self.system, self.base = fs.LocalFileSystem(), rest
-        else:
-            self.system, self.base = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{quote(rest, safe='/:@')}")
-
-    def each(self, request: Callable[..., Any], *arguments: Iterable[Any]) -> list[Any]:
-        if self.system.type_name == "local":
-            return list(map(request, *arguments))
-        with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
-            return list(pool.map(request, *arguments))
-
-    def files(self, folder: str) -> Entries:
-        """All files below a folder."""
-        return [(key, size) for key, size in self._entries(folder, recursive=True) if size != _FOLDER]
-
-    def branches(self, folder: str) -> Entries:
-        """What a folder holds, or, while that is nothing but one subfolder, what that holds."""
-        entries = self._entries(folder)
-        while len(entries) == 1 and entries[0][1] == _FOLDER:
-            entries = self._entries(entries[0][0])
-        return entries
-
-    def read(self, key: str, offset: int, piece_bytes: int | None) -> str:
-        with BufferedReader(self.system.open_input_file(f"{self.base}/{key}")) as file:
-            file.seek(offset)
-            return (file.read(piece_bytes) + file.readline()).decode(errors="replace")
-
-    def write(self, key: str, body: str) -> None:
-        if {"", ".", ".."} & set(key.split("/")):
-            raise ValueError(f"object key {key!r} is not a plain path below the root")
-        path = f"{self.base}/{key}"
-        folder = path.rpartition("/")[0]
-        uploads_whole = self.system.type_name in ("s3", "gcs")
-        draft = path if uploads_whole else f"{folder}/.{uuid4().hex}.draft"
-        if not uploads_whole:
-            self.system.create_dir(folder)
-        with self.system.open_output_stream(draft, compression=None) as stream:
-            stream.write(body.encode())
-        if not uploads_whole:
-            self.system.move(draft, path)
-
-    def _entries(self, folder: str, recursive: bool = False) -> Entries:
-        selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-        found = self.system.get_file_info(selector)
-        return [(info.path[len(self.base) + 1 :], info.size if info.is_file else _FOLDER) for info in found]
+    files, groups = Files(spark, root), _groups(listing.select("object_key", "size").toLocalIterator(True))
+    for group in chain([next(groups, [])], groups):
+        sizes = {_read_whole: {}, _read_lines: {}, _read_without_spark: {}}
+        for key, size in group:
+            is_closed, is_large = not size or _CLOSED_TO_SPARK.search(key), whole_bytes and size > whole_bytes
+            sizes[_read_without_spark if is_closed else _read_lines if is_large else _read_whole][key] = size
+        nothing = spark.range(0).selectExpr("'' AS object_key", "'' AS body")
+        yield union_all([read(spark, files, own) for read, own in sizes.items() if own] or [nothing])
+
+
+def _groups(items: Iterable) -> Iterator[list]:
+    items = iter(items)
+    while group := list(islice(items, FILES_PER_GROUP)):
+        yield group
+
+
+def _scan(spark: SparkSession, reader: DataFrameReader, files: Files, keys: Iterable[str]) -> DataFrame:
+    """What a reader makes of exactly these files, with their `object_key`."""
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}):
+        rows = reader.option("recursiveFileLookup", True).load([f"{files.root}/{key}" for key in keys])
+    scheme_and_host = r"^[^/]*(//[^/]*)?"
+    encoded = F.regexp_replace("_metadata.file_path", scheme_and_host, "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    key = F.substr(path, F.lit(len(re.sub(scheme_and_host, "", files.root).rstrip("/")) + 2))
+    return rows.select("*", key.alias("object_key"), "_metadata.file_block_start")
+
+
+def _read_whole(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
+    contents = _scan(spark, spark.read.format("binaryFile"), files, sizes)
+    # Spark would start a task for every few dozen files, however small they are.
+    tasks = max(task_count(spark), sum(sizes.values()) // split_bytes(spark))
+    body = F.make_valid_utf8(F.col("content").cast("string"))
+    return contents.select("object_key", body.alias("body")).coalesce(tasks)
+
+
+def _read_lines(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
+    lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), files, sizes)
+    # A file's first line is known by its text and its split. Equal lines later in that split are told by their order.
+    in_first_split = F.col("file_block_start") == 0
+    numbered = lines.where(in_first_split).withColumn("place", F.monotonically_increasing_id())
+    firsts = materialize(numbered.groupBy("object_key").agg(F.min_by("value", "place").alias("first")), "first-lines")
+    # There is one row for each file of the group.
+    marked = lines.join(F.broadcast(firsts.select("object_key", F.md5("first").alias("first"))), "object_key")
+    is_like_first = in_first_split & (F.md5("value") == F.col("first"))
+    others, alike = (marked.where(side).select("object_key", "value") for side in (~is_like_first, is_like_first))
+    body = F.concat(F.lit("\n"), F.make_valid_utf8("value"), F.lit("\n"))
+    return others.union(alike.exceptAll(firsts)).select("object_key", body.alias("body"))
+
+
+def _read_without_spark(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
+    """The files that Spark's readers pass over. They are opened by tasks if those can reach them."""
+    keys = pa.table({"object_key": list(sizes)})
+    if not Bucket.reaches(files.root):
+        bodies = [files.read_text(f"{files.root}/{key}") for key in sizes]
+        return spark.createDataFrame(keys.append_column("body", [bodies]))
+    return spark.createDataFrame(keys).mapInArrow(partial(_read_files, files.root), "object_key string, body string")
+
+
+def _read_files(root: str, batches: Batches) -> Batches:
+    bucket = Bucket(root)
+    for key in chain.from_iterable(batch["object_key"].to_pylist() for batch in batches):
+        with bucket.open(key) as file:
+            yield pa.record_batch({"object_key": [key], "body": [file.read().decode(errors="replace")]})
 
 
 def _write_files(root: str, batches: Batches) -> Batches:
-    bucket, files = _Bucket(root), 0
+    bucket, files = Bucket(root), 0
     for batch in batches:
-        files += len(bucket.each(bucket.write, batch["object_key"].to_pylist(), batch["body"].to_pylist()))
+        bodies = batch["body"].cast(pa.binary()).to_pylist()
+        files += len(bucket.each(bucket.write, batch["object_key"].to_pylist(), bodies))
     yield pa.record_batch({"files": [files]})
 
 
-def _open_folders(root: str, contents: Callable[[_Bucket, str], Entries], batches: Batches) -> Batches:
+def _open_folders(root: str, contents: Callable[[Bucket, str], Entries], batches: Batches) -> Batches:
     """Pass files on, and replace each folder by its `contents`."""
-    bucket, schema = _Bucket(root), pa.schema({"object_key": pa.string(), "size": pa.int64()})
+    bucket = Bucket(root)
     for batch in batches:
-        is_folder = batch["size"].to_numpy() == _FOLDER
-        yield batch.filter(~is_folder).cast(schema)
+        is_folder = batch["size"].to_numpy() == FOLDER
+        yield batch.filter(~is_folder).cast(_ENTRY_SCHEMA)
         folders = batch["object_key"].filter(is_folder).to_pylist()
         for start in range(0, len(folders), FOLDERS_PER_BATCH):
-            entries = list(chain(*bucket.each(partial(contents, bucket), folders[start : start + FOLDERS_PER_BATCH])))
-            yield pa.record_batch([[key for key, _ in entries], [size for _, size in entries]], schema)
+            yield _as_batch(chain(*bucket.each(partial(contents, bucket), folders[start : start + FOLDERS_PER_BATCH])))
 
 
-def _read_pieces(root: str, piece_bytes: int | None, batches: Batches) -> Batches:
-    bucket = _Bucket(root)
-    for batch in batches:
-        for pieces in _within_batch_bytes(batch):
-            keys, offsets = pieces["object_key"].to_pylist(), pieces["offset"].to_pylist()
-            bodies = bucket.each(partial(bucket.read, piece_bytes=piece_bytes), keys, offsets)
-            yield pa.record_batch({"object_key": keys, "body": bodies})
-
-
-def _within_batch_bytes(pieces: pa.RecordBatch) -> Batches:
-    start = held = 0
-    for end, size in enumerate(pieces["size"].to_pylist(), start=1):
-        held += size
-        if held >= BATCH_BYTES or end == pieces.num_rows:
-            yield pieces[start:end]
-            start, held = end, 0
+def _as_batch(entries: Iterable[Entry]) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*entries)) or [[], [], []], _ENTRY_SCHEMA)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
-from weeklymart.sources.objects import fetch_objects, list_objects
-from weeklymart.sources.watch import watch_objects
+from weeklymart.sources.objects import list_objects, read_objects
 
-PIECE_BYTES = 16 * 1024 * 1024
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# What writers leave beside their files: success markers, unfinished tasks, checksums, copies under way and drafts.
+_LEFTOVER = r"(^|/)(_SUCCESS$|_temporary/|\.spark-staging-|\.[^/]+\.crc$|[^/]+\._COPYING_$|\.[0-9a-f]{32}\.draft$)"
 
 
 def run_folder(run_no: int) -> str:
@@ -27,12 +28,14 @@ def run_of_path(path: str) -> Column:
 def write_stage_files(rows: DataFrame, feed: Feed, folder: str, by_run: bool = False) -> None:
     """Write a feed's records as headed CSV to a new folder, with a subfolder per `run_no` if `by_run`.
 
-    Quotes are doubled and blanks kept, so text survives. Files are kept small enough to be loaded whole.
+    Quotes are doubled and blanks kept, so text survives. A date keeps any time of day, for which a load rejects it.
+    Files are kept small enough to be loaded whole.
     """
     partition = ["run_no"] if by_run else []
-    headed = rows.select(*feed.record_types, *partition).toDF(*feed.header, *partition)
-    writer = headed.write.options(maxRecordsPerFile=feed.records_per_file, timestampNTZFormat="yyyy-MM-dd")
-    writer.partitionBy(partition).csv(
+    moments = [column for column, sql_type in rows.select(*feed.record_types).dtypes if sql_type == "timestamp_ntz"]
+    texts = rows.withColumns({name: F.regexp_replace(F.col(name).cast("string"), " 00:00:00$", "") for name in moments})
+    headed = texts.select(*feed.record_types, *partition).toDF(*feed.header, *partition)
+    headed.write.option("maxRecordsPerFile", feed.records_per_file).partitionBy(partition).csv(
         folder,
         header=True,
         escape='"',
@@ -42,24 +45,18 @@ def write_stage_files(rows: DataFrame, feed: Feed, folder: str, by_run: bool = F
     )
 
 
-def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_path` and `size` of the files below a stage folder, but for writers' own, which start with `_` or `.`."""
-    return list_objects(spark, folder).toDF("file_path", "size").where(~F.col("file_path").rlike("(^|/)[_.]"))
+def is_stage_file(path: str) -> Column:
+    """Whether a path is anything but a writer's leftover. Its name does not matter otherwise."""
+    return ~F.col(path).rlike(_LEFTOVER)
 
 
-def watch_stage_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same listing as a stream of the files that appear. They are not opened, and empty ones are left out."""
-    arrivals = watch_objects(spark, folder, files_per_batch=files_per_batch)
-    return arrivals.select(F.col("object_key").alias("file_path"), "size")
+def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_path`, `size` and `modified` of the stage files below a folder."""
+    return list_objects(spark, folder).withColumnRenamed("object_key", "file_path").where(is_stage_file("file_path"))
 
 
-def fetch_stage_files(listing: DataFrame, feed: Feed, folder: str) -> DataFrame:
-    """`file_path` and `body` of the listed files. Where a line is a record, large files come in pieces."""
+def read_stage_files(listing: DataFrame, feed: Feed, folder: str) -> Iterator[DataFrame]:
+    """`file_path` and `body` of the listed files, in groups. Where a line is a record, large files come in lines."""
     objects = listing.withColumnRenamed("file_path", "object_key")
-    return fetch_objects(objects, folder, None if feed.multi_line_records else PIECE_BYTES).toDF("file_path", "body")
-
-
-def read_stage_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """`file_path` and `body` of every file in a few folders that `write_stage_files` made."""
-    files = spark.read.text(list(folders), wholetext=True)
-    return files.select("_metadata.file_path", F.col("value").alias("body"))
+    for group in read_objects(objects, folder, None if feed.multi_line_records else WHOLE_FILE_BYTES):
+        yield group.toDF("file_path", "body")

@@ -2,7 +2,9 @@
 
 Spark writes every change to a new folder. The change counts once a small receipt, named after its batch, lists the
 folders that it adds and those that it retires. So a stopped job leaves nothing that a reader can see, and a restarted
-one knows what is done. Nothing is overwritten or deleted; `retired_folders` tells a retention policy what may go.
+one knows what is done. Nothing is overwritten; `retired_folders` tells a retention policy what may go.
+
+Now and then the receipts are summed up in a snapshot and later filed away, so a reader needs only a few of them.
 
 Any number of jobs may append to a table, but only one at a time may merge into it or replace it.
 """
@@ -11,18 +13,22 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weeklymart.schemas import Table
 from weeklymart.sources.files import Files
 
 logger = logging.getLogger(__name__)
 
-RECEIPTS = "_receipts"
+RECEIPTS, FILED_RECEIPTS = "_receipts", "_filed_receipts"
+RECEIPTS_PER_SNAPSHOT = 50
 
 
 class Part(NamedTuple):
@@ -43,6 +49,14 @@ class _Receipt(NamedTuple):
     retired: list[str]
 
 
+class _Snapshot(NamedTuple):
+    """The current parts by the batch that added them, and the files in the receipts folder that this sums up."""
+
+    number: int
+    parts: dict[str, list[Part]]
+    covered: list[str]
+
+
 class TableStore:
     """The tables kept at one location. A batch name may carry steps after a dot, as in `run-3.dates`."""
 
@@ -51,34 +65,50 @@ class TableStore:
         self.files = Files(spark, location)
         self.location = self.files.root
         self._seen: dict[str, _Receipt] = {}
+        self._snapshot = _Snapshot(0, {}, [])
+
+    def exists(self) -> bool:
+        """Whether anything was ever published here."""
+        return self.files.exists(f"{self.location}/{RECEIPTS}")
 
     def batches(self) -> set[str]:
-        """The names of all published batches and steps."""
-        names = self.files.names(f"{self.location}/{RECEIPTS}")
+        """The names of all batches and steps ever published."""
+        names = (name for folder in (RECEIPTS, FILED_RECEIPTS) for name in self.files.names(f"{self.location}/{folder}"))
         return {name.removesuffix(".json") for name in names if name.endswith(".json")}
 
     def is_published(self, batch: str) -> bool:
-        return self.files.exists(self._receipt_path(batch))
+        return any(map(self.files.exists, self._log_paths(f"{batch}.json")))
 
     def parts(self, *tables: Table, batch: str | None = None) -> list[Part]:
         """The tables' current parts, or only those that one batch and its steps added."""
-        receipts = self._receipts()
-        retired = {token for receipt in receipts.values() for token in receipt.retired}
         wanted = {table.name for table in tables}
         return [
             part
-            for name, receipt in receipts.items()
+            for name, parts in sorted(self._current(*self._log()).items())
             if batch is None or f"{name}.".startswith(f"{batch}.")
-            for part in receipt.added
-            if part.table in wanted and part.token not in retired
+            for part in parts
+            if part.table in wanted
         ]
 
+    def retired_parts(self) -> list[Part]:
+        """The parts whose folders lie here, are used by no table and still exist. This reads every receipt."""
+        receipts = [self._read_receipt(f"{batch}.json") for batch in self.batches()]
+        in_use = {part.folder for parts in self._current(*self._log()).values() for part in parts}
+        unused = {part.folder: part for receipt in receipts for part in receipt.added if part.folder not in in_use}
+        own = (part for part in unused.values() if part.folder.startswith(f"{self.location}/"))
+        return sorted(part for part in own if self.files.exists(part.folder))
+
     def retired_folders(self) -> list[str]:
-        """Folders inside this location that were published and that no table uses any more."""
-        receipts = self._receipts().values()
-        retired = {token for receipt in receipts for token in receipt.retired}
-        own = [part for receipt in receipts for part in receipt.added if part.folder.startswith(f"{self.location}/")]
-        return sorted({part.folder for part in own} - {part.folder for part in own if part.token not in retired})
+        return sorted(part.folder for part in self.retired_parts())
+
+    def remove_own_retired(self) -> Counter[str]:
+        """Remove the retired folders that this run wrote, and return their bytes by table."""
+        freed = Counter()
+        for part in self.retired_parts():
+            if self.files.is_own(part.folder):
+                freed[part.table] += self.files.usage(part.folder)[1]
+                self.files.remove_own(part.folder)
+        return freed
 
     def read(self, table: Table, parts: Iterable[Part] | None = None) -> DataFrame:
         """The table as it is now, or its rows among `parts`. Later changes do not affect the DataFrame."""
@@ -86,7 +116,7 @@ class TableStore:
         return read_folders(self.spark, table, [part.folder for part in chosen if part.table == table.name])
 
     def new_folder(self, name: str) -> str:
-        return f"{self.location}/{name}/{uuid4().hex}"
+        return self.files.new_folder(f"{name}/")
 
     def write(self, table: Table, rows: DataFrame) -> Part:
         """Write rows for a table without publishing them."""
@@ -94,10 +124,20 @@ class TableStore:
         rows.select(*table.columns).write.parquet(folder)
         return Part.of(table.name, folder)
 
-    def write_partitions(self, table: Table, rows: DataFrame, **partition: Column) -> list[Part]:
-        """Write one unpublished part per value of the one named expression, as in `run=F.col("run_no")`."""
+    def write_if_any(self, table: Table, rows: DataFrame) -> list[Part]:
+        """As `write`, but no rows give no part."""
+        return self.write_partitions(table, rows, part=F.lit("all"))
+
+    def write_partitions(
+        self, table: Table, rows: DataFrame, order: Sequence[str] = (), **partition: Column
+    ) -> list[Part]:
+        """Write one unpublished part per value of the one named expression, as in `run=F.col("run_no")`.
+
+        With an `order`, each file is sorted, so that a filter on those columns skips most of it.
+        """
         folder = self.new_folder(table.name)
-        rows.withColumns(partition).select(*table.columns, *partition).write.partitionBy(*partition).parquet(folder)
+        rows = rows.withColumns(partition).select(*table.columns, *partition)
+        (rows.sortWithinPartitions(*partition, *order) if order else rows).write.partitionBy(*partition).parquet(folder)
         return self.partitions_in(table.name, folder)
 
     def write_split(self, rows: DataFrame, table_name: Column, **partition: Column) -> list[Part]:
@@ -120,11 +160,11 @@ class TableStore:
         """
         batch = batch or uuid4().hex
         if not self.is_published(batch):
-            # Own folders are recorded relative to the location, so that the whole store can be copied or moved.
-            relative = [part._replace(folder=part.folder.removeprefix(f"{self.location}/")) for part in added]
-            receipt = {"added": [part._asdict() for part in relative], "retired": [part.token for part in retired]}
-            self.files.write_text(self._receipt_path(batch), json.dumps(receipt, indent=1))
-            logger.info("published %s in %s: %s", batch, self.location, sorted({part.table for part in relative}))
+            recorded = self._recorded(added)
+            receipt = {"added": recorded, "retired": [part.token for part in retired]}
+            self.files.write_text(self._log_paths(f"{batch}.json")[0], json.dumps(receipt, indent=1))
+            logger.info("published %s in %s: %s", batch, self.location, sorted({part["table"] for part in recorded}))
+            self._sum_up()
         return batch
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -134,24 +174,61 @@ class TableStore:
         self.publish([new], old)
         return self.read(table, [new])
 
-    def replace_partitions(self, table: Table, parts: Sequence[Part], batch: str | None = None) -> None:
-        """Publish written partitions in place of the stored ones with the same values; the others stay."""
-        values = {part.partition for part in parts}
-        self.publish(parts, [part for part in self.parts(table) if part.partition in values], batch)
-
-    def _receipt_path(self, batch: str) -> str:
-        return f"{self.location}/{RECEIPTS}/{batch}.json"
-
-    def _receipts(self) -> dict[str, _Receipt]:
-        return {batch: self._seen.get(batch) or self._read_receipt(batch) for batch in sorted(self.batches())}
+    def _log(self) -> tuple[_Snapshot, list[str]]:
+        """The latest snapshot, and the names of the receipts and snapshots that are not filed away."""
+        names = [name for name in self.files.names(f"{self.location}/{RECEIPTS}") if not name.endswith(".draft")]
+        snapshot = self._snapshot
+        number = max((int(name.removesuffix(".snapshot")) for name in names if name.endswith(".snapshot")), default=0)
+        if number != snapshot.number:
+            stored = self._read_json(f"{number}.snapshot") if number else {"parts": {}, "covered": []}
+            parts = {batch: self._restored(own) for batch, own in stored["parts"].items()}
+            snapshot = self._snapshot = _Snapshot(number, parts, stored["covered"])
+        return snapshot, names
+
+    def _current(self, snapshot: _Snapshot, names: list[str]) -> dict[str, list[Part]]:
+        recent = (name for name in names if name.endswith(".json") and name not in snapshot.covered)
+        receipts = self._seen = {name: self._seen.get(name) or self._read_receipt(name) for name in recent}
+        retired = {token for receipt in receipts.values() for token in receipt.retired}
+        added = snapshot.parts | {name.removesuffix(".json"): receipt.added for name, receipt in receipts.items()}
+        current = {batch: [part for part in parts if part.token not in retired] for batch, parts in added.items()}
+        return {batch: parts for batch, parts in current.items() if parts}
 
-    def _read_receipt(self, batch: str) -> _Receipt:
-        receipt = json.loads(self.files.read_text(self._receipt_path(batch)))
-        added = [Part(**fields | {"folder": self._qualified(fields["folder"])}) for fields in receipt["added"]]
-        return self._seen.setdefault(batch, _Receipt(added, receipt["retired"]))
+    def _sum_up(self) -> None:
+        """Write a snapshot if one is due, and file away what the snapshot before it covers.
 
-    def _qualified(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self.location}/{folder}"
+        By lagging one behind, it does not matter whose snapshot stays if two jobs write one at once.
+        """
+        snapshot, names = self._log()
+        if len(set(names) - set(snapshot.covered)) <= RECEIPTS_PER_SNAPSHOT:
+            return
+        parts = {batch: self._recorded(own) for batch, own in self._current(snapshot, names).items()}
+        try:
+            path = self._log_paths(f"{snapshot.number + 1}.snapshot")[0]
+            self.files.write_text(path, json.dumps({"parts": parts, "covered": names}))
+            self.files.make_folder(f"{self.location}/{FILED_RECEIPTS}")
+            for name in set(names) & set(snapshot.covered):
+                self.files.rename(*self._log_paths(name))
+        except (OSError, Py4JJavaError):
+            logger.warning("another job may be summing up %s; leaving that to it", self.location, exc_info=True)
+
+    def _log_paths(self, name: str) -> tuple[str, str]:
+        return f"{self.location}/{RECEIPTS}/{name}", f"{self.location}/{FILED_RECEIPTS}/{name}"
+
+    def _read_json(self, name: str) -> dict:
+        recent, filed = self._log_paths(name)
+        return json.loads(self.files.read_text(recent if self.files.exists(recent) else filed))
+
+    def _read_receipt(self, name: str) -> _Receipt:
+        receipt = self._read_json(name)
+        return _Receipt(self._restored(receipt["added"]), receipt["retired"])
+
+    def _recorded(self, parts: Iterable[Part]) -> list[dict]:
+        """Own folders are recorded relative to the location, so that the whole store can be copied or moved."""
+        return [part._replace(folder=part.folder.removeprefix(f"{self.location}/"))._asdict() for part in parts]
+
+    def _restored(self, records: Iterable[dict]) -> list[Part]:
+        parts = (Part(**fields) for fields in records)
+        return [part if ":" in part.folder else part._replace(folder=f"{self.location}/{part.folder}") for part in parts]
 
     def _subfolders(self, folder: str) -> dict[str, str]:
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.files.names(folder) if "=" in name}

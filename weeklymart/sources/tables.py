@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weeklymart.schemas import INPUT_TABLES, Table
+from weeklymart.session import concurrently
 from weeklymart.sources.scratch import scratch_folder
 from weeklymart.sources.store import Part, TableStore
 
@@ -39,11 +42,24 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TableSto
     return store
 
 
+def own_copy(spark: SparkSession, data_dir: str, *tables: Table) -> TableStore:
+    """As `working_copy`, with the rows written anew, so that a job may also remove them."""
+    store = scratch_store(spark, "copy")
+    copy_tables(store, data_dir, *tables)
+    return store
+
+
+def copy_tables(store: TableStore, data_dir: str, *tables: Table) -> None:
+    """Append the rows of a data folder's tables to a store."""
+    pairs = zip(tables, read_tables(store.spark, data_dir, *tables), strict=True)
+    store.publish(concurrently(store.spark, *(partial(store.write, *pair) for pair in pairs)))
+
+
 def _find_parts(source: TableStore, tables: tuple[Table, ...]) -> list[Part]:
     def plain(table: Table) -> Part:
         return Part.of(table.name, f"{source.location}/{table.name}.parquet")
 
-    if not source.batches():
+    if not source.exists():
         return [plain(table) for table in tables]
     # A table that the jobs have not filled yet is empty, but a missing input must fail rather than look empty.
     inputs = [plain(table) for table in tables if table in INPUT_TABLES]

@@ -2,47 +2,57 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from weeklymart.functions.dates import in_utc
 from weeklymart.schemas import Table
 from weeklymart.sources.files import Files
+from weeklymart.sources.objects import FILES_PER_GROUP
 
 # The file stream would otherwise ignore a file whose time stamp is a week older than the newest one.
 NO_FILE_IS_TOO_OLD = "36500d"
 
-_SCHEME_AND_HOST = r"^[^/]*(//[^/]*)?"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_MANIFEST = Table("manifest", {"object_key": "string", "size": "bigint", "modified": "bigint"})
 
 
 def watch_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """A stream of a table's rows, from the Parquet files that appear at any depth below a folder."""
-    return _watch(spark, folder, "parquet", table.ddl, files_per_batch)
-
-
-def watch_objects(spark: SparkSession, root: str, prefix: str = "", files_per_batch: int | None = None) -> DataFrame:
-    """A stream of `object_key`, `size`, `landed_at` (in UTC) and `body` of the files that appear under a prefix.
-
-    Files are opened only if `body` is used. Spark's file stream never shows an empty file.
-    """
-    root = Files(spark, root).root
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return _watch(spark, f"{root}/{prefix}", "binaryFile", _BINARY_FILE, files_per_batch).select(
-        F.substr(path, F.lit(len(re.sub(_SCHEME_AND_HOST, "", root).rstrip("/")) + 2)).alias("object_key"),
-        F.col("length").alias("size"),
-        in_utc("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def _watch(spark: SparkSession, folder: str, file_format: str, schema: str, files_per_batch: int | None) -> DataFrame:
     files = Files(spark, folder)
     files.make_folder(files.root)
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=NO_FILE_IS_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(files.root, file_format, schema)
+    return reader.load(files.root, "parquet", table.ddl)
+
+
+class Arrivals:
+    """The files that `list_files` finds, as a `stream` of `object_key`, `size` and `modified` in which each comes once.
+
+    Spark's file stream keeps every name in one process for ever, and never shows empty or hidden files. Here `announce`
+    writes the new part of a distributed listing as manifests beside the stream's progress, and Spark watches those.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        list_files: Callable[[], DataFrame],
+        progress: str,
+        files_per_batch: int | None = None,
+    ) -> None:
+        self.spark, self._list_files, self._files_per_batch = spark, list_files, files_per_batch
+        self._files = Files(spark, f"{progress}/arrivals")
+        self._announced = f"{self._files.root}/announced"
+        self.stream = watch_table(spark, self._announced, _MANIFEST, files_per_batch and 1)
+
+    def announce(self) -> None:
+        """Add the files that are new to the stream."""
+        known = self.spark.read.schema(_MANIFEST.ddl).parquet(self._announced, recursiveFileLookup=True)
+        new = self._list_files().toDF(*_MANIFEST.columns).join(known, "object_key", "anti").hint("rebalance")
+        # A partitioned write leaves no file where there are no rows.
+        writer = new.selectExpr("*", "true AS new").write.partitionBy("new")
+        with self._files.temporary_folder("draft") as draft:
+            writer.option("maxRecordsPerFile", self._files_per_batch or FILES_PER_GROUP).parquet(f"{draft}/rows")
+            if self._files.exists(manifests := f"{draft}/rows/new=true"):
+                self._files.move_folder(manifests, f"{self._announced}/{uuid4().hex}")

@@ -17,8 +17,11 @@ def year_label(year: Column) -> Column:
 
 
 def write_by_year(store: TableStore, table: Table, rows: DataFrame) -> list[Part]:
-    """Write rows by the year of their `week_date`, without publishing them. They are not shuffled for it."""
-    return store.write_partitions(table, rows, year=year_label(F.year("week_date")))
+    """Write rows by the year of their `week_date`, without publishing them. They are not shuffled for it.
+
+    Each file is sorted by the table's first column, the company or symbol, by which a batch looks stored rows up.
+    """
+    return store.write_partitions(table, rows, table.columns[:1], year=year_label(F.year("week_date")))
 
 
 def parts_of_years(store: TableStore, table: Table, dated: DataFrame) -> list[Part]:

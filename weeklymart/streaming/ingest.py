@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weeklymart.feeds import COMPANIES, PRICES, Feed
+from weeklymart.feeds import COMPANIES, FEEDS, GATE_TIMEOUT, PRICES, Feed
 from weeklymart.functions.conditions import any_null, first_label
-from weeklymart.operators.documents import flatten_documents, is_document
+from weeklymart.functions.dates import in_utc
+from weeklymart.operators.documents import flatten_documents, is_document, kind_of_document
+from weeklymart.operators.joins import narrowed
 from weeklymart.plans.staging import write_new_records
 from weeklymart.plans.transform import write_converted
-from weeklymart.schemas import BAR_COLUMNS, BAR_TYPES, Table
-from weeklymart.sources.stage import run_of_path, watch_stage_files
+from weeklymart.schemas import BAR_COLUMNS, BAR_KEY, BAR_TYPES, Table
+from weeklymart.sources.objects import list_objects, read_objects
+from weeklymart.sources.stage import list_stage_files, run_of_path
 from weeklymart.sources.store import TableStore
-from weeklymart.sources.watch import watch_objects
+from weeklymart.sources.watch import Arrivals
 from weeklymart.sources.years import parts_of_years, write_by_year
-from weeklymart.streaming.runner import start_batches
-
-# How long the second kind of document may lag behind the first before a run counts as late.
-GATE_TIMEOUT = timedelta(seconds=360)
+from weeklymart.streaming.runner import start_batches, start_watching
 
 ARRIVAL_GATES = Table(
     "arrival_gates",
@@ -38,13 +39,11 @@ ARRIVAL_GATES = Table(
 DISTINCT_PRICES = Table("distinct_prices", BAR_TYPES)
 
 
-def watch_documents(spark: SparkSession, raw: str, feed: Feed, default_run: int = 1) -> DataFrame:
-    """The objects that land under a feed's raw prefix, as a stream for the arrival gate or the conversion.
-
-    An object belongs to the run whose `run_no=N` folder it lies in, else to `default_run`.
-    """
-    run_no = F.coalesce(run_of_path("object_key"), F.lit(default_run))
-    return watch_objects(spark, raw, feed.raw_prefix).withColumn("run_no", run_no)
+def start_folder_gate(raw: str, store: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
+    """`start_arrival_gate` for the documents that land in a raw folder, empty ones included."""
+    arrivals = _document_arrivals(store.spark, raw, FEEDS, progress)
+    objects = _with_run(arrivals.stream).withColumn("landed_at", in_utc(F.timestamp_micros("modified")))
+    return start_watching(arrivals, partial(start_arrival_gate, objects, objects, store, progress, every), every)
 
 
 def start_arrival_gate(
@@ -86,6 +85,20 @@ def start_document_conversion(
     return start_batches(flatten_documents(objects, feed), progress, store_batch, every)
 
 
+def start_folder_conversion(
+    raw: str, feed: Feed, store: TableStore, progress: str, every: str | None = None
+) -> StreamingQuery:
+    """`start_document_conversion` for the documents that land in a raw folder. An empty one is quarantined."""
+    arrivals = _document_arrivals(store.spark, raw, [feed], progress)
+
+    def store_batch(listing: DataFrame, batch: str) -> None:
+        if not store.is_published(batch):
+            groups = (flatten_documents(_with_run(objects), feed) for objects in read_objects(listing, raw))
+            store.publish([part for rows in groups for part in write_converted(store, rows, feed)], batch=batch)
+
+    return start_watching(arrivals, partial(start_batches, arrivals.stream, progress, store_batch, every), every)
+
+
 def start_ingest(
     feed: Feed,
     folder: str,
@@ -95,12 +108,14 @@ def start_ingest(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append the records of the files that appear below a stage folder to staging, and quarantine the rejected ones."""
+    arrivals = Arrivals(staging.spark, partial(list_stage_files, staging.spark, folder), progress, files_per_batch)
+    files = arrivals.stream.withColumnRenamed("object_key", "file_path")
 
     def store_batch(listing: DataFrame, batch: str) -> None:
         if not staging.is_published(batch):
             staging.publish(write_new_records(staging, listing, feed, folder), batch=batch)
 
-    return start_batches(watch_stage_files(staging.spark, folder, files_per_batch), progress, store_batch, every)
+    return start_watching(arrivals, partial(start_batches, files, progress, store_batch, every), every)
 
 
 def start_distinct_prices(
@@ -109,20 +124,25 @@ def start_distinct_prices(
     """Pass on each distinct bar once, however much later it is sent again.
 
     The stored table is the memory, since stream state without a watermark would be a second copy of it. A batch meets
-    the stored bars of its years in one aggregation, which folds the copies of a bar together before the shuffle.
+    only the stored bars of its own symbols and dates.
     """
 
     def store_batch(bars: DataFrame, batch: str) -> None:
         if store.is_published(batch):
             return
         stored = store.read(DISTINCT_PRICES, parts_of_years(store, DISTINCT_PRICES, bars))
-        first_seen = (
-            bars.withColumn("is_new", F.lit(True))
-            .union(stored.withColumn("is_new", F.lit(False)))
-            .groupBy(*BAR_COLUMNS)
-            .agg(F.bool_and("is_new").alias("is_new"))
-            .where(F.col("is_new"))
-        )
-        store.publish(write_by_year(store, DISTINCT_PRICES, first_seen), batch=batch)
+        for key in BAR_KEY:
+            stored = narrowed(stored, bars, key)
+        store.publish(write_by_year(store, DISTINCT_PRICES, bars.distinct().subtract(stored)), batch=batch)
 
     return start_batches(prices.select(*BAR_COLUMNS), progress, store_batch, every)
+
+
+def _document_arrivals(spark: SparkSession, raw: str, feeds: Sequence[Feed], progress: str) -> Arrivals:
+    prefixes = [feed.raw_prefix for feed in feeds]
+    return Arrivals(spark, lambda: list_objects(spark, raw, prefixes).where(kind_of_document().isNotNull()), progress)
+
+
+def _with_run(objects: DataFrame) -> DataFrame:
+    """An object belongs to the run whose `run_no=N` folder it lies in, else to run 1."""
+    return objects.withColumn("run_no", F.coalesce(run_of_path("object_key"), F.lit(1)))

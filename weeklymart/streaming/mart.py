@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weeklymart.feeds import FEEDS, Feed
-from weeklymart.operators.frames import union_all
 from weeklymart.operators.joins import flag_matched, unmatched
 from weeklymart.plans.increment import merge_companies, merge_dates, merge_dimensions, merge_facts, write_new_facts
 from weeklymart.plans.staging import StagedBatch, staged_runs, write_new_records
@@ -28,9 +27,11 @@ from weeklymart.schemas import (
     WAITING_PRICES,
 )
 from weeklymart.session import concurrently
-from weeklymart.sources.stage import watch_stage_files
+from weeklymart.sources.objects import list_objects
+from weeklymart.sources.stage import is_stage_file
 from weeklymart.sources.store import Part, TableStore
-from weeklymart.streaming.runner import start_batches
+from weeklymart.sources.watch import Arrivals
+from weeklymart.streaming.runner import start_batches, start_watching
 
 _READY_PRICES = STOCK_INFO.named("ready_prices")
 
@@ -73,12 +74,12 @@ def start_stage_to_mart(
     Unlike the plain load, it drops replayed records and holds prices, across cycles, until their company arrives.
     """
     store = TableStore(spark, mart)
-    arrivals = union_all(
-        watch_stage_files(spark, feed.stage_folder(stage)).withColumn("kind", F.lit(feed.kind)) for feed in FEEDS
-    )
+    prefixes = [feed.stage_prefix for feed in FEEDS]
+    arrivals = Arrivals(spark, lambda: list_objects(spark, stage, prefixes).where(is_stage_file("object_key")), progress)
 
     def load(listing: DataFrame, feed: Feed) -> list[Part]:
-        own = listing.where(F.col("kind") == feed.kind)
+        file_path = F.substr("object_key", F.lit(len(feed.stage_prefix) + 1))
+        own = listing.where(F.col("object_key").startswith(feed.stage_prefix)).withColumn("file_path", file_path)
         return write_new_records(store, own, feed, feed.stage_folder(stage), require_keys=True)
 
     def store_batch(listing: DataFrame, batch: str) -> None:
@@ -87,7 +88,7 @@ def start_stage_to_mart(
         for run in staged_runs(store, batch):
             _merge_holding_orphans(store, run)
 
-    return start_batches(arrivals, progress, store_batch, every)
+    return start_watching(arrivals, partial(start_batches, arrivals.stream, progress, store_batch, every), every)
 
 
 def _merge_holding_orphans(mart: TableStore, run: StagedBatch) -> None:

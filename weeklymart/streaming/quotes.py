@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weeklymart.functions.conditions import any_null
+from weeklymart.functions.dates import week_start
 from weeklymart.functions.numbers import is_usable_price
-from weeklymart.operators.bars import roll_up_weeks
+from weeklymart.operators.bars import bar_of, quoted_weeks
 from weeklymart.operators.latest import greatest_row
 from weeklymart.schemas import MEASURE_TYPES, Table
 from weeklymart.sources.store import TableStore
-from weeklymart.streaming.runner import start_batches, start_updates
+from weeklymart.streaming.runner import start_batches
+
+SYMBOL_BUCKETS = 8
 
 LIVE_BARS = Table(
     "live_weekly_bars",
     {"symbol": "string", "week_start": "date", "week_date": "date", **MEASURE_TYPES, "quote_days": "bigint"},
 )
+_DAY = Table("day", {"received_at": "timestamp_ntz", "quote_id": "bigint", "trade_date": "date", **MEASURE_TYPES})
+_LIVE_BARS_WITH_STATE = LIVE_BARS.extended(days=f"array<struct<{_DAY.ddl}>>")
 LATEST_QUOTES = Table(
     "latest_quotes",
     {
@@ -35,20 +40,32 @@ _LATEST_QUOTES_WITH_STATE = LATEST_QUOTES.extended(
 )
 
 
-def start_weekly_bars(quotes: DataFrame, store: TableStore, progress: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of weekly bars, revised as late quotes and corrections arrive. Only revised weeks are rewritten."""
+def start_weekly_bars(
+    quotes: DataFrame, store: TableStore, progress: str, every: str | None = None, buckets: int = SYMBOL_BUCKETS
+) -> StreamingQuery:
+    """Keep a table of weekly bars, revised as late quotes and corrections arrive.
+
+    Each bar carries the quotes that count for it, so the table is its own state. It is filed by week and by one of
+    `buckets` groups of symbols, and a batch rewrites only the folders that it touches. The number is fixed for a table.
+    """
+    suffix = f"-of-{buckets}"
+    if any(not part.partition.endswith(suffix) for part in store.parts(LIVE_BARS)):
+        raise ValueError(f"the stored bars are not filed in {buckets} buckets")
+
+    def folder_of(week: Column) -> Column:
+        return F.concat(week, F.lit("-"), F.pmod(F.xxhash64("symbol"), F.lit(buckets)), F.lit(suffix))
 
     def store_batch(rows: DataFrame, batch: str) -> None:
-        written = store.write_partitions(LIVE_BARS, rows, week=F.col("week_start"))
-        weeks = {part.partition for part in written}
-        old = [part for part in store.parts(LIVE_BARS) if part.partition in weeks]
-        if old:
-            revised = store.read(LIVE_BARS, written)
-            unchanged = store.read(LIVE_BARS, old).join(revised, ["symbol", "week_start"], "anti")
-            written += store.write_partitions(LIVE_BARS, unchanged, week=F.col("week_start"))
-        store.publish(written, old, batch)
-
-    return start_updates(roll_up_weeks(quotes), progress, store_batch, every)
+        if store.is_published(batch):
+            return
+        touched = {name for (name,) in rows.select(folder_of(week_start("trade_date"))).distinct().collect()}
+        old = [part for part in store.parts(LIVE_BARS) if part.partition in touched]
+        known = store.read(_LIVE_BARS_WITH_STATE, old).select("symbol", F.inline("days"))
+        bars = quoted_weeks(known.unionByName(rows)).withColumns(bar_of(F.col("days")))
+        filed = bars.withColumn("folder", folder_of(F.col("week_start"))).hint("rebalance", "folder")
+        store.publish(store.write_partitions(_LIVE_BARS_WITH_STATE, filed, week=F.col("folder")), old, batch)
+
+    return start_batches(quotes.where(~any_null("symbol", "trade_date")), progress, store_batch, every)
 
 
 def start_latest_quotes(

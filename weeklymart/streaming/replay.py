@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weeklymart.schemas import Table
 from weeklymart.session import default_settings, task_count
+from weeklymart.sources.files import Files
 from weeklymart.sources.scratch import scratch_folder
 from weeklymart.sources.tables import read_table, scratch_store
 from weeklymart.sources.watch import watch_table
@@ -37,8 +38,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: Table, delivery: Col
     folder = scratch_folder(spark, "feed")
     rows = read_table(spark, data_dir, table).select("*", delivery).toDF(*table.columns, "delivery")
     rows.write.partitionBy("delivery").parquet(folder)
-    files = spark.read.schema(table.ddl).parquet(folder).inputFiles()
-    return watch_table(spark, folder, table, files_per_batch(len(files)))
+    files, _ = Files(spark, folder).usage(folder)
+    # One of the files only marks the write as finished.
+    return watch_table(spark, folder, table, files_per_batch(files - 1))
 
 
 def replay_runs(spark: SparkSession, data_dir: str, table: Table) -> Iterator[DataFrame]:

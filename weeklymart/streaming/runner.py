@@ -3,22 +3,21 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
+from contextlib import suppress
+from threading import Thread
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from weeklymart.session import default_settings
 from weeklymart.sources.files import Files
+from weeklymart.sources.watch import Arrivals
 
-StoreBatch = Callable[[DataFrame, str], None]
+logger = logging.getLogger(__name__)
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+StoreBatch = Callable[[DataFrame, str], None]
 
 
 def start_batches(
@@ -41,12 +40,21 @@ def start_batches(
     return writer.trigger(**trigger).foreachBatch(name_and_store).start()
 
 
-def start_updates(
-    aggregation: DataFrame, progress: str, store_batch: StoreBatch, every: str | None = None
-) -> StreamingQuery:
-    """As `start_batches`, for the groups that each batch changes in an aggregation that never forgets one.
-
-    Such state outgrows the heap, so it is kept in RocksDB unless the session chooses a state store itself.
-    """
-    with default_settings(aggregation.sparkSession, _STATE_ON_DISK):
-        return start_batches(aggregation, progress, store_batch, every, "update")
+def start_watching(arrivals: Arrivals, start: Callable[[], StreamingQuery], every: str | None = None) -> StreamingQuery:
+    """Announce the files that are there and start their stream. With `every`, go on announcing while it runs."""
+    arrivals.announce()
+    query = start()
+
+    def keep_announcing(seconds: float) -> None:
+        # A failure of the stream is for its owner to see.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(seconds):
+                try:
+                    arrivals.announce()
+                except Exception:
+                    logger.exception("new files could not be listed; trying again in %s", every)
+
+    if every:
+        (interval,) = arrivals.spark.range(1).selectExpr(f"INTERVAL {every}").first()
+        Thread(target=keep_announcing, args=[max(interval.total_seconds(), 0.1)], daemon=True).start()
+    return query
