@@ -5,7 +5,8 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.shapes import SHAPES
+from tests.support import assert_same_rows, assert_shape, run_sql
 from weeklymart.catalog import all_queries
 
 QUERIES = all_queries()
@@ -24,7 +25,7 @@ def results(request):
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool, futures = ThreadPoolExecutor(QUERIES_AT_A_TIME), {}
-    for name, tables in ((case["name"], case["tables"]) for case in cases):
+    for name, tables in dict.fromkeys((case["name"], case["tables"]) for case in cases):
         spark, data_dir = request.getfixturevalue(SESSION_FOR[tables]), request.getfixturevalue(tables)
         futures[name, tables] = pool.submit(compute, name, spark, data_dir)
     yield futures
@@ -37,3 +38,9 @@ def test_query_returns_the_rows_of_its_sql(request, results, tables, name):
     statements = import_module(QUERIES[name].__module__.replace(".queries", ".sql"))
     expected = run_sql(request.getfixturevalue(tables), getattr(statements, name.upper()))
     assert_same_rows(results[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("name", SHAPES)
+@pytest.mark.parametrize("tables", ["sample_tables"])
+def test_query_keeps_its_columns_and_its_key(results, tables, name):
+    assert_shape(results[name, tables].result(), *SHAPES[name])
