@@ -35,10 +35,10 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Batches:
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
     """The same rows, in batches that are small by their `text` column."""
     for batch in batches:
-        yield from (batch[start:end] for start, end in _slice_bounds(batch["text"]))
+        yield from (batch[start:end] for start, end in _slice_bounds(batch["text"], limit))
 
 
 def map_texts(text: Column | str, work: Callable[[list[bytes]], Iterable[Any]], result: pa.DataType) -> Column:
@@ -51,9 +51,9 @@ def map_texts(text: Column | str, work: Callable[[list[bytes]], Iterable[Any]],
     return F.arrow_udf(each_slice, from_arrow_type(result))(utf8(text))
 
 
-def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    _, firsts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // limit, return_index=True)
     return pairwise([*firsts.tolist(), len(texts)])
 
 

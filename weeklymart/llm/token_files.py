@@ -23,6 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,9 @@ _MAGIC = b"HUF1"
 _HEADER = "<4sqIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
-_IDS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE, _TEXT_BYTES_AT_ONCE = 1 << 20, 1 << 23
 # Ids hardly compress without entropy coding, and rows of them are large.
-_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 def write_token_files(
@@ -141,9 +142,9 @@ def _tokenize(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
 
     def tokenize(batches: Batches) -> Batches:
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches):
-            ids = shared.value.encode(batch["text"].to_pylist())
-            bounds = np.cumsum([before, *(len(own) // id_bytes for own in ids)])
+        for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+            ids = shared.value.encode(batch["text"])
+            bounds = np.cumsum(np.append(before, pc.binary_length(ids).to_numpy() // id_bytes), dtype=np.int64)
             placed = {"shard": np.full(len(ids), shard), "offset": bounds[:-1], "n_tokens": np.diff(bounds)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **placed, "ids": ids})
             before = bounds[-1]

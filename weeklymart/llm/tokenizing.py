@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 600_000
-_SPACING_PROBE = "Two  words,\tit's\n\n12 cafés \r\n"
+# About 150 MB in each worker.
+CACHED_WORDS = 1_000_000
+_PROBE = "Two  WORDS,\tit's\n\n12 Cafés etc. \r\n".encode()
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,8 +30,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """Encodes whole texts without special tokens and appends `end_id`. It carries the file's content to the tasks.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. It is then run once for each
-    distinct word that a worker meets, not for each occurrence, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that ignores case, drops white space and never looks across it or across the end of
+    a word. It then runs once for each distinct word that a worker meets, which gives the same ids much faster.
     """
 
     def __init__(self, path: str, end_id: int, by_word: bool = False) -> None:
@@ -35,18 +42,19 @@ class TextEncoder:
         self.id_type = "H" if self.id_count <= 1 << 16 else "I"
         self._words: _WordIds | None = None
 
-        words, probe = _WordIds(tokenizer, self.id_type), _SPACING_PROBE.encode()
-        if by_word and b"".join(map(words.encode, probe.split())) != words.encode(probe):
-            raise ValueError("this tokenizer encodes white space, so it cannot be run word by word")
+        words = _WordIds(tokenizer, self.id_type)
+        if by_word and words.encode_texts(pa.array([_PROBE])).to_pylist() != [words.encode(_PROBE)]:
+            raise ValueError("case or white space matters to this tokenizer, so it cannot be run word by word")
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
         """For each text in UTF-8, its ids as an array of `id_type`."""
         if self._words is None:
             self._words = _WordIds(_load(self.definition), self.id_type)
-        end = array(self.id_type, [self.end_id]).tobytes()
         if self.by_word:
-            return [b"".join(map(self._words.__getitem__, text.split())) + end for text in texts]
-        return [self._words.encode(text) + end for text in texts]
+            ids = self._words.encode_texts(texts.cast(pa.binary()))
+        else:
+            ids = pa.array(map(self._words.encode, texts.to_pylist()), pa.binary())
+        return pc.binary_join_element_wise(ids, array(self.id_type, [self.end_id]).tobytes(), b"")
 
 
 def _load(definition: str) -> Tokenizer:
@@ -58,10 +66,26 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _piecewise(texts: pa.BinaryArray, encode: Callable[[pa.BinaryArray], pa.BinaryArray]) -> pa.BinaryArray:
+    """Cut the texts at white space, encode each distinct piece once, and join the results again."""
+    split = pc.ascii_split_whitespace(texts.view(pa.string()))
+    pieces = split.values.view(pa.binary()).dictionary_encode()
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, encode(pieces.dictionary).take(pieces.indices)), b"")
+
+
+def _plainest_spellings(words: pa.BinaryArray) -> pa.BinaryArray:
+    """Plain words in lower case and apart from a comma or full stop, so that their spellings share one entry."""
+    words = words.view(pa.string())
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), apart, words).view(pa.binary())
+
+
 class _WordIds(dict):
     """The ids of the words met so far. When it is full the latest go, since frequent words are met early."""
 
     LONGEST_WORD = 64
+    WORDS_AT_ONCE = 200
+    SEPARATOR = b" ~ "
 
     def __init__(self, tokenizer: Tokenizer, id_type: str) -> None:
         self.tokenizer, self.id_type = tokenizer, id_type
@@ -70,11 +94,30 @@ class _WordIds(dict):
         (encoding,) = self.tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return array(self.id_type, encoding.ids).tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 4):
-                self.popitem()
-        ids = self.encode(word)
-        if len(word) <= self.LONGEST_WORD:
-            self[word] = ids
-        return ids
+    def encode_texts(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        return _piecewise(texts, lambda words: _piecewise(_plainest_spellings(words), self._look_up))
+
+    def _look_up(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. New ones are kept, unless they are very long."""
+        while len(self) > CACHED_WORDS:
+            self.popitem()
+        words = distinct.to_numpy(zero_copy_only=False)
+        found = list(map(self.get, words))
+        new = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(new), self.WORDS_AT_ONCE):
+            places = new[start : start + self.WORDS_AT_ONCE]
+            group = words[places].tolist()
+            for place, word, ids in zip(places, group, self._encode_each(group), strict=True):
+                found[place] = ids
+                if len(word) <= self.LONGEST_WORD:
+                    self[word] = ids
+        return pa.array(found, pa.binary())
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word does, so the words go in as one text and their ids are cut at a separator's."""
+        separator = np.frombuffer(self.encode(self.SEPARATOR), self.id_type)
+        data, size = self.encode(self.SEPARATOR.join(words)), separator.itemsize
+        cuts = size * np.flatnonzero(np.isin(np.frombuffer(data, self.id_type), separator, kind="sort"))
+        if len(separator) != 1 or len(cuts) != len(words) - 1:
+            return [self.encode(word) for word in words]
+        return [data[start + size : end] for start, end in pairwise([-size, *cuts.tolist(), len(data)])]
