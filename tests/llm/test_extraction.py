@@ -17,6 +17,8 @@ OTHER = f"{prose(50, 25)}, {prose(51, 25)}."
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n + 60, 4)}</a>' for n in range(6))
 COMMENTS = f'<div class="comment"><p>{OTHER}</p></div>' * 30
+REPLIES = f"<article>{f'<p>{OTHER}</p>' * 5}</article>" * 8
+SOUP = "<p> </p> <div> </div> <li> <td> <article> <nav> <form> <h1> </b> <![ <!-- &# < x".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><p>{OTHER}</p></header><nav><ul>{LINKS}</ul></nav><main><article><h1>Title</h1>"
@@ -37,6 +39,10 @@ LAYOUTS = {
     "title outside the body": f'<div class="post"><h1>Title</h1><div class="entry-content">{BODY}</div></div>',
     "wrapped in a form": f"<form><ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div></form>",
     "wrapper with a suspect name": f'<div class="page sidebar-left"><div><h1>Title</h1>{BODY}</div></div>',
+    "wrapper named after the header": f'<div class="below-header"><article><h1>Title</h1>{BODY}</article></div>',
+    "generated class names": f'<div><h1>Title</h1><p class="x7ad3f">{ONE}<p class="c-4ad">{TWO}<p>{THREE}</div>',
+    "inner articles": f"<article><h1>Title</h1>{BODY}<section><h2>Replies</h2>{REPLIES}</section></article>",
+    "comments as further articles": f"<main><article><h1>Title</h1>{BODY}</article>{REPLIES}</main>",
     "hidden": f'<div><h1>Title</h1>{BODY}<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></div>',
     "no container": f"<title>Tab</title><h1>Title</h1>{BODY}",
     "unclosed": f"<script>a='</p><p>'</script><div><h1><a href=/>Title</a><p><b>{ONE}<p>{TWO}</b></i></span><p>{THREE}",
@@ -56,13 +62,18 @@ def test_everything_that_belongs_to_the_article_stays():
     assert page_text(page.encode()).split("\n") == blocks
 
 
+def test_a_large_table_does_not_displace_the_prose_around_it():
+    page = f"<div><p>{ONE}</p><table><thead><tr><th>h</thead><tbody>{f'<tr><td>{TWO}' * 20}</table><p>{THREE}</div>"
+    assert page_text(page.encode()).split("\n") == [ONE, "h", *[TWO] * 20, THREE]
+
+
 def test_links_discount_a_longer_text():
     teasers = f'<p><a href="/">{OTHER}</a></p>' * 5
     assert page_text(f"<div>{teasers}</div><div><p>{ONE}</p></div>".encode()) == ONE
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <article> <nav> <form> <h1> </b> <![ <!-- &# < x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
     text = page_text("".join(pieces).encode())
     assert text == text.strip() and "\n\n" not in text
@@ -74,7 +85,7 @@ def test_odd_pages(spark):
     found = rows_of(extract_main_text(table(spark, "pages", [*rows, (4, "u", long_page), (5, "u", deep_page)])))
     long_text = f"{ONE}\n" * 5_000 + "end"
     assert found[:5] == [(None, "u", "𝔸", 1), (None, "u", "𝔸", 1), (1, None, "", 0), (2, "u", "", 0), (3, "u", "", 0)]
-    assert found[5:] == [(4, "u", long_text, len(long_text)), (5, "u", "deep �", 6)]
+    assert found[5:] == [(4, "u", long_text, len(long_text)), (5, "u", "deep \ufffd", 6)]
     assert extract_main_text(table(spark, "pages", [])).isEmpty()
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ MAX_LINK_DENSITY = 0.5
 SHORT_BLOCK = 25
 # No character has such a number, and Python refuses to read very long ones.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
+_SCORE = attrgetter("score")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 class _Element:
     """An element, with the counts of the readable text in and below it."""
 
-    chars = link_chars = blocks = 0
+    chars = link_chars = article_chars = blocks = 0
     points = 0.0
     holds_title = holds_main = dropped = False
 
@@ -65,6 +67,10 @@ class _Element:
     def link_density(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
+    @property
+    def is_titled_article(self) -> bool:
+        return self.role == markup.ARTICLE and self.holds_title
+
     @property
     def score(self) -> float:
         return (self.points + MARKED_POINTS * (self.role in markup.CONTENT_ROLES)) * (1 - self.link_density)
@@ -79,7 +85,7 @@ class _Page(HTMLParser):
         self.blocks: list[tuple[str, _Element, int]] = []
         self._open, self._open_tags = self.elements[:], Counter()
         self._pieces, self._link_chars = [], 0
-        self.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self.close()
         self._end_block()
 
@@ -129,17 +135,17 @@ def page_text(html: bytes) -> str:
     scored = [element for element in page.elements if element.points and element.score]
     if not scored:
         return ""
-    kept = _with_siblings(_best_container(scored), page.elements)
+    best = _best_container(scored)
+    kept = _with_siblings(best, page.elements)
     for element in page.elements:
-        is_link_list = element.tag in markup.CONTAINERS and element.link_density > MAX_LINK_DENSITY
-        if element.parent in kept and (element.holds_title or not is_link_list):
+        if element.parent in kept and (element.holds_title or not _is_appendage(element, best)):
             kept.add(element)
     return "\n".join(text for text, owner, _ in page.blocks if owner in kept)
 
 
 def _count_text(page: _Page) -> None:
     for element in page.elements:
-        element.chars = element.link_chars = element.blocks = 0
+        element.chars = element.link_chars = element.article_chars = element.blocks = 0
     for text, owner, link_chars in page.blocks:
         owner.chars += len(text)
         owner.link_chars += link_chars
@@ -148,22 +154,19 @@ def _count_text(page: _Page) -> None:
         parent = element.parent
         parent.chars += element.chars
         parent.link_chars += element.link_chars
+        parent.article_chars += element.chars if element.role == markup.ARTICLE else element.article_chars
         parent.blocks += element.blocks
         parent.holds_title |= element.holds_title or element.tag == "h1"
-        parent.holds_main |= element.holds_main or element.role == markup.MAIN
+        parent.holds_main |= element.holds_main or element.role == markup.MAIN or element.is_titled_article
 
 
 def _drop_clutter(page: _Page) -> None:
     """Drop the blocks of suspect elements, but not of one that wraps the article, and not the article's own title."""
-    total = page.elements[0].chars
     in_title_area = set()
     for element in page.elements[1:]:
-        wraps_page = element.tag == "form" and element.chars == total and element.chars > 10 * SHORT_BLOCK
-        wraps_article = element.holds_main or wraps_page or (element.holds_title and element.chars > total / 2)
-        suspect = element.role == markup.HEADER or (element.role == markup.SUSPECT and not wraps_article)
-        element.dropped = suspect or element.parent.dropped
-        opens_title_area = element.role == markup.HEADER and element.in_content and not element.parent.dropped
-        if opens_title_area or (element.parent in in_title_area and element.role != markup.SUSPECT):
+        element.dropped = element.parent.dropped or _is_clutter(element, page.elements[0].chars)
+        is_own_header = element.role == markup.HEADER and element.in_content and not element.parent.dropped
+        if (is_own_header and element.dropped) or (element.parent in in_title_area and element.role != markup.SUSPECT):
             in_title_area.add(element)
     page.blocks = [
         (text, owner, link_chars)
@@ -172,6 +175,14 @@ def _drop_clutter(page: _Page) -> None:
     ]
 
 
+def _is_clutter(element: _Element, page_chars: int) -> bool:
+    if element.holds_main or element.role not in (markup.HEADER, markup.SUSPECT):
+        return False
+    wraps_page = element.tag == "form" and element.chars == page_chars > 10 * SHORT_BLOCK
+    wraps_article = element.holds_title and element.chars > page_chars / 2
+    return element.role == markup.HEADER or not (wraps_page or wraps_article)
+
+
 def _pass_points(page: _Page) -> None:
     for text, owner, link_chars in page.blocks:
         points = min(len(text) / SHORT_BLOCK, 1) + sum(map(text.count, markup.COMMAS)) + min(len(text) / 100, 3)
@@ -185,12 +196,14 @@ def _pass_points(page: _Page) -> None:
 
 def _best_container(scored: list[_Element]) -> _Element:
     """The element with the best score, or the ancestor of which it is only a section."""
-    # Where a page marks some prose as its content, what lies outside does not compete.
-    marked = [element for element in scored if element.in_content and element.link_density <= MAX_LINK_DENSITY]
-    best = max(scored, key=lambda element: element.score)
-    best_marked = max(marked, key=lambda element: element.score, default=best)
-    if best_marked.holds_title or best_marked.points >= SIBLING_SHARE * best.points:
-        best = best_marked
+    best = max(scored, key=_SCORE)
+    # Where a page marks some prose as its article or its content, what lies outside does not compete.
+    prose = [element for element in scored if element.link_density <= MAX_LINK_DENSITY]
+    if titled := [element for element in prose if element.is_titled_article and element.blocks > 1]:
+        return max(titled, key=_SCORE)
+    marked = max((element for element in prose if element.in_content), key=_SCORE, default=best)
+    if (marked.holds_title and marked.blocks > 1) or marked.points >= SIBLING_SHARE * best.points:
+        best = marked
 
     article = best
     while article and article.role != markup.ARTICLE:
@@ -211,9 +224,9 @@ def _rivals(element: _Element, best: _Element) -> bool:
 
 def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     def continues(sibling: _Element) -> bool:
-        strong = sibling.points * (1 - sibling.link_density) >= SIBLING_SHARE * best.points > 0
         if best.role in (markup.ARTICLE, markup.MAIN):
-            return sibling.tag == "h1" and not best.holds_title or sibling.kind == best.kind and strong
+            return sibling.tag == "h1" and not best.holds_title
+        strong = sibling.points * (1 - sibling.link_density) >= SIBLING_SHARE * best.points > 0
         is_title = sibling.holds_title and sibling.blocks == 1 and not best.holds_title
         alike = sibling.kind == best.kind and best.kind[1] is not None
         return sibling.link_density < MAX_LINK_DENSITY / 2 and (
@@ -221,3 +234,12 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
         )
 
     return {best, *(element for element in elements[1:] if element.parent is best.parent and continues(element))}
+
+
+def _is_appendage(element: _Element, best: _Element) -> bool:
+    """Whether a part of the container is a list of links, or replies, which HTML writes as articles in the article."""
+    if element.tag in markup.CONTAINERS and element.link_density > MAX_LINK_DENSITY:
+        return True
+    has_own_text = best.role == markup.ARTICLE and best.chars - best.article_chars > 4 * SHORT_BLOCK
+    only_frames_articles = element.article_chars > 0 and element.chars - element.article_chars < SHORT_BLOCK
+    return has_own_text and (element.role == markup.ARTICLE or only_frames_articles)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from string import digits
 
 
 def _words(text: str) -> frozenset[str]:
@@ -12,7 +13,7 @@ def _words(text: str) -> frozenset[str]:
 HEADINGS = _words("h1 h2 h3 h4 h5 h6")
 PROSE = HEADINGS | _words("p pre blockquote")
 # Elements that are only ever a part of an article.
-PARTS = _words("blockquote dd dl figure li ol ul")
+PARTS = _words("blockquote dd dl figure li ol tbody ul")
 CONTAINERS = _words("center div dl ol section table ul")
 BLOCKS = PROSE | PARTS | CONTAINERS | _words(
     "address article aside caption details dialog dt fieldset figcaption footer form header hgroup legend main menu "
@@ -54,7 +55,7 @@ _HEADER_NAMES = _words("head header")
 _CONTENT_NAMES = _words("article content entry main post story")
 # A class that starts with one of these describes the layout or the topic, not the element.
 _MODIFIERS = _words("category has layout no tag with without")
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,10 +77,11 @@ def role_of(tag: str, attributes: dict[str, str | None]) -> str | None:
         return HEADER
     if "article" in (tag, attributes.get("role")):
         return ARTICLE
-    return CONTENT if tag not in PROSE and (names & _CONTENT_NAMES or attributes.get("itemprop") == "articleBody") else None
+    is_named = names & _CONTENT_NAMES or attributes.get("itemprop") == "articleBody"
+    return CONTENT if is_named and tag not in PROSE else None
 
 
 def _name_parts(*attributes: str | None) -> set[str]:
     names = (name for attribute in attributes if attribute for name in attribute.split())
-    split = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
+    split = ([part.lower().rstrip(digits) for part in _NAME_PARTS.findall(name)] for name in names)
     return {part for parts in split if parts and parts[0] not in _MODIFIERS for part in parts}
