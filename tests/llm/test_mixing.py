@@ -34,8 +34,8 @@ def test_a_budget_of_a_trillion_words_is_met_exactly_and_every_length_gives_its_
 
 def test_every_source_gets_its_target(spark, sample_tables, tmp_path):
     rows = [tuple(row.values()) for row in stored_rows(sample_tables, "documents")]
-    rows += [(-1, None, None, "src1"), (-2, " \x0b", None, "blank"), (-3, "a b c"), (-4, "w " * 200_000, None, "𝔸")]
-    rows += [(-5, "x y", None, "￿"), (-6, "x y z", None, "")]
+    rows += [(-1, None, None, "src1"), (-2, " \x0b", None, "blank"), (-3, "a\u00a0b c"), (-4, "w " * 200_000, None, "𝔸")]
+    rows += [(-5, "x y", None, "\uffff"), (-6, "x y z", None, "")]
     mix = queries.source_mix(spark, data_dir := write_corpus(tmp_path, documents=rows)).toArrow()
     assert_same_rows(mix, corpus_sql(data_dir, SOURCE_TARGETS))
 

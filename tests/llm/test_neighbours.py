@@ -21,7 +21,8 @@ def clustered(count):
 def brute_force(vectors, query_ids, count=10):
     for query_id in sorted(query_ids):
         others = sorted((math.dist(vectors[query_id], vectors[other]), other) for other in vectors if other != query_id)
-        yield from ((query_id, rank, other, pytest.approx(score)) for rank, (score, other) in enumerate(others[:count], 1))
+        for rank, (score, other) in enumerate(others[:count], 1):
+            yield query_id, rank, other, pytest.approx(score)
 
 
 def recall(found, expected):

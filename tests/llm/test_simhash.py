@@ -32,7 +32,7 @@ def plain_groups(texts):
 
 
 def test_groups_are_those_of_brute_force(spark, sample_tables, tmp_path):
-    odd = [None, "", " \t\x0b", "One", "one  TWO", "É x y\x1cz", "é x y\x1cz", "a b c d", prose(1, 70_000)]
+    odd = [None, "", " \t\x0b", "One", "one  TWO", "É\u00a0x y\x1cz", "é\u00a0x y\x1cz", "a b c d", prose(1, 70_000)]
     texts = [(row["doc_id"], row["text"]) for row in stored_rows(sample_tables, "documents")[:400]]
     texts += [(-1 - number, text) for number, text in enumerate(odd)]
     texts += [(10_000 + number, f"{prose(2, 600)} {prose(number, number % 5)}") for number in range(40)]
@@ -49,7 +49,8 @@ def test_every_close_pair_is_found_once_across_many_shards(spark, distance):
         for _ in range(60):
             points.add(point := point ^ 1 << rng.randrange(64))
     stored = spark.createDataFrame(pa.table({"fingerprint": pa.array(points, pa.uint64()).view(pa.int64())}))
-    found = sorted(tuple(sorted(value % 2**64 for value in pair)) for pair in rows_of(close_pairs(stored, distance, 300)))
+    pairs = rows_of(close_pairs(stored, distance, shard_points=300))
+    found = sorted(tuple(sorted(value % 2**64 for value in pair)) for pair in pairs)
     assert found == [pair for pair in combinations(sorted(points), 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
 
 

@@ -47,7 +47,7 @@ def test_the_evidence_is_the_nearest_examples_by_plain_cosine(spark, model):
     frequencies = Counter(term for _, text in EXAMPLES for term in terms(text))
     idf = {term: 1 + math.log((1 + len(EXAMPLES)) / (1 + count)) for term, count in frequencies.items()}
     query = f"{prose('query')} scoundrel blockhead scoundrel"
-    cosines = {n: sum(weight * vector(text)[term] for term, weight in vector(query).items()) for n, text in EXAMPLES[:30]}
+    cosines = {n: sum(own * vector(text)[term] for term, own in vector(query).items()) for n, text in EXAMPLES[:30]}
     ((evidence,),) = score_toxicity(table(spark, "documents", [(1, query)]), model).select("evidence").collect()
     nearest = sorted(cosines, key=cosines.get, reverse=True)[:10]
     assert [tuple(example) for example in evidence] == [(n, True, pytest.approx(cosines[n])) for n in nearest]
@@ -67,13 +67,13 @@ def test_copies_of_one_example_do_not_make_its_harmless_words_toxic(spark):
     rows = [*EXAMPLES, *((200 + n, f"{prose('copied')} scoundrel {n}") for n in range(60)), (None, None), EXAMPLES[0]]
     labels = [(doc_id, int(not 30 <= doc_id < 200)) for doc_id, _ in rows[:-2]]
     model = fit_toxicity(table(spark, "documents", rows), table(spark, "labels", labels), max_examples=190)
-    ((harmless, _), (abusive, _)) = model.judge([prose("copied").encode(), b"scoundrel"])
+    ((harmless, _), (abusive, _)) = model.assess([prose("copied").encode(), b"scoundrel"])
     assert harmless < 0.1 < 0.7 < abusive and len(model.doc_ids) < 35
 
 
 def test_without_examples_every_text_scores_one_half(spark):
     model = fit_toxicity(table(spark, "documents", []), table(spark, "labels", []))
-    assert list(model.judge([b"", b"scoundrel"])) == [(0.5, [])] * 2
+    assert list(model.assess([b"", b"scoundrel"])) == [(0.5, [])] * 2
     assert score_toxicity(table(spark, "documents", []), model).isEmpty()
 
 
@@ -86,5 +86,6 @@ def test_held_out_labels_are_predicted_and_never_used(spark, large_tables):
 
     tested = [(row, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
     caught = sum(row.predicted * label for row, label in tested)
-    assert caught >= 0.85 * sum(label for _, label in tested) and caught >= 0.95 * sum(row.predicted for row, _ in tested)
+    assert caught >= 0.85 * sum(label for _, label in tested)
+    assert caught >= 0.95 * sum(row.predicted for row, _ in tested)
     assert np.mean([(row.score - label) ** 2 for row, label in tested]) < 0.02

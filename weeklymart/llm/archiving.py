@@ -59,9 +59,9 @@ def read_pages(spark: SparkSession, folder: str, content: Callable[[Column], Col
     made = (content(F.col("payload")) if content else F.col("payload")).alias("content")
     responses = materialize(records("response", True).select(*common, "record_id", made), "responses")
     revisits = materialize(records("revisit", False).select(*common, F.col("refers_to").alias("record_id")), "revisits")
-    referred = responses.join(revisits.select("record_id").distinct(), "record_id", "semi").dropDuplicates(["record_id"])
+    referred = responses.join(revisits.select("record_id").distinct(), "record_id", "semi")
     originals = referred.select("record_id", F.col("page_id").alias("refers_to"), "content")
-    resolved = join_lookup(revisits, originals, ["record_id"], "left")
+    resolved = join_lookup(revisits, originals.dropDuplicates(["record_id"]), ["record_id"], "left")
     both = resolved.unionByName(responses, allowMissingColumns=True)
     return both.select("page_id", "url", "record_type", "refers_to", "content")
 

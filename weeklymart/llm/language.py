@@ -101,8 +101,8 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
-    per_task = named.select(number.alias("number"), utf8("text").alias("text")).mapInArrow(count, "cell long, count long")
-    summed = per_task.groupBy("cell").sum("count").toArrow()
+    texts = named.select(number.alias("number"), utf8("text").alias("text"))
+    summed = texts.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     counts = np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size).reshape(len(languages), -1)
     # The same floor for all languages keeps unseen n-grams from favouring those with little text.
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

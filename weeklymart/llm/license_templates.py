@@ -29,7 +29,13 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
-CITATIONS = ("{}", "Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}")
+CITATIONS = (
+    "{}",
+    "Licensed under {}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under the {}",
+)
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {0} as
 published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.

@@ -125,14 +125,16 @@ def _best_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) ->
     terms = terms.withColumn("idf", F.coalesce("idf", idf(F.lit(1))))
     # The product with itself, under no template's number, is the square of the passage's length.
     itself = F.array(F.struct(F.lit(-1).alias("number"), F.lit("").alias("license"), weight.alias("factor")))
-    factors = terms.select("passage_id", weight.alias("weight"), F.inline(F.coalesce(F.concat("postings", itself), itself)))
+    partners = F.coalesce(F.concat("postings", itself), itself)
+    factors = terms.select("passage_id", weight.alias("weight"), F.inline(partners))
     products = factors.groupBy("passage_id", "number", "license").agg(
         F.round(F.sum(F.col("weight") * F.col("factor")), 9).alias("overlap")
     )
     best = F.min(F.when(F.col("number") >= 0, F.struct(-F.col("overlap"), "license", "overlap"))).alias("best")
     length = F.sqrt(F.max(F.when(F.col("number") < 0, F.col("overlap")))).alias("length")
     similarity = F.round(F.col("best.overlap") / F.col("length"), 6).alias("similarity")
-    return products.groupBy("passage_id").agg(best, length).select("passage_id", "best.license", "best.overlap", similarity)
+    scored = products.groupBy("passage_id").agg(best, length)
+    return scored.select("passage_id", "best.license", "best.overlap", similarity)
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ DISTANCE_OFFSET = 0.01
 COPY_HASHES, COPY_CHARS = 3, 32
 
 EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()})
-VERDICT = pa.struct({"score": pa.float64(), "evidence": pa.list_(EVIDENCE)})
+ASSESSMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(EVIDENCE)})
 _VECTOR = pa.struct({"terms": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())})
 
 
@@ -65,7 +65,8 @@ class Vocabulary:
         """Each text's terms and their logarithmic TF times IDF, scaled to length 1. Other words alone give none."""
         owners, terms, counts = self.counts(texts)
         has_more = np.bincount(owners[terms != self.other], minlength=len(texts))[owners] > 0
-        owners, terms, weights = (column[has_more] for column in (owners, terms, (1 + np.log(counts)) * self.idf[terms]))
+        owners, terms, counts = owners[has_more], terms[has_more], counts[has_more]
+        weights = (1 + np.log(counts)) * self.idf[terms]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         return [(terms[start:end], weights[start:end]) for start, end in pairwise(bounds)]
@@ -82,12 +83,12 @@ class ToxicityModel:
         self.index = BlockMaxIndex(*postings, len(vocabulary.idf))
         self.intercept = self.slope = 0.0
 
-    def verdict(self, spark: SparkSession, text: Column | str) -> Column:
+    def assessment(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the `score` of a text and its `evidence`: the examples that voted, nearest first."""
         model = share(spark, self)
-        return map_texts(text, lambda texts: list(model.value.judge(texts)), VERDICT)
+        return map_texts(text, lambda texts: list(model.value.assess(texts)), ASSESSMENT)
 
-    def judge(self, texts: list[bytes]) -> Iterator[tuple[float, list[tuple]]]:
+    def assess(self, texts: list[bytes]) -> Iterator[tuple[float, list[tuple]]]:
         for terms, weights in self.vocabulary.vectors(texts):
             vote, evidence = self.vote(terms, weights)
             yield float(_logistic(self.intercept + self.slope * vote)), evidence
@@ -140,12 +141,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     through, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
     texts = spread_small_input(documents.select("doc_id", "text"), "doc_id")
-    return texts.select("doc_id", F.inline(F.array(model.verdict(documents.sparkSession, "text"))))
+    return texts.select("doc_id", F.inline(F.array(model.assessment(documents.sparkSession, "text"))))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` scores under the threshold."""
-    score = model.verdict(documents.sparkSession, "text")["score"]
+    score = model.assessment(documents.sparkSession, "text")["score"]
     return spread_small_input(documents, "doc_id").where(score < threshold)
 
 

@@ -39,7 +39,7 @@ from weeklymart.sources.files import Files
 
 PARTITION_BYTES = 128 * 1024 * 1024
 FILE_BYTES = 128 * 1024 * 1024
-BATCH_BYTES, BATCH_ROWS = 4 * 1024 * 1024, 4_096
+BATCH_BYTES, BATCH_ROWS, SLICE_ROWS = 4 * 1024 * 1024, 4_096, 256
 HEADER_COLUMNS = {
     "record_type": "WARC-Type",
     "record_id": "WARC-Record-ID",
@@ -189,8 +189,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
     def write(self, batches: Batches) -> _Drafts:
         bucket, drafts = Bucket(self.root), _Drafts([])
-        rows = (row for batch in batches for start in range(0, len(batch), 256) for row in batch[start:][:256].to_pylist())
-        members = (gzip_member(_record_of(row)) for row in rows)
+        slices = (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS))
+        members = (gzip_member(_record_of(row)) for rows in slices for row in rows.to_pylist())
         for first in members:
             drafts.keys.append(f".{uuid4().hex}.draft")
             with bucket.create(drafts.keys[-1]) as file:
