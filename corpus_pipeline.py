@@ -7,6 +7,8 @@ empty, long texts are read whole, nulls in other columns pass through, and no do
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from weeklymart.llm import queries
@@ -14,6 +16,7 @@ from weeklymart.llm.decontamination import drop_contaminated
 from weeklymart.llm.mixing import cyclic_weights, mixed_documents
 from weeklymart.llm.simhash import drop_near_duplicates
 from weeklymart.llm.toxicity import drop_toxic
+from weeklymart.session import build_session
 from weeklymart.sources.scratch import materialize, scratch_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -64,4 +67,17 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
     *filters, (_, output) = STAGES
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return output(spark, docs, sf_dir, token_folder) if token_folder else output(spark, docs, sf_dir)
+    return output(spark, docs, sf_dir, token_folder)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--tokens", required=True, help="a new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session("corpus pipeline"), options.data, options.tokens)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
