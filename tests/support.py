@@ -133,8 +133,8 @@ def assert_same_rows(actual, expected):
 
 def assert_shape(table, columns, key):
     """An Arrow table has exactly these columns and types, as in "a int, b string", and no key value twice."""
-    types = dict(column.split() for column in columns.split(", "))
-    assert {field.name: field.type for field in table.schema} == {name: ARROW_TYPES[kind] for name, kind in types.items()}
+    types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, columns.split(", "))}
+    assert {field.name: field.type for field in table.schema} == types
     assert not key or len(set(rows_of(table, *key.split(", ")))) == len(table)
 
 

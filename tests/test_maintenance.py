@@ -86,7 +86,7 @@ def test_reclaiming_removes_what_this_run_retired_and_only_reports_the_rest(spar
         load_staged(spark, mart.location, mart.location)
         return staged
 
-    with patch("weeklymart.sources.files._OWN_FOLDERS", set()):
+    with patch("weeklymart.sources.files._OWN_FOLDERS", []):
         of_earlier_run = load("a.csv")
     (own,), facts = load("b.csv"), rows_of(mart.read(FACT))
     append(mart, STOCK_INFO, [price("UNMERGED", 0)])

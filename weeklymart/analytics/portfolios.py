@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_OBSERVATIONS = 26
 # A mix counts as the calmest once no other can have a risk that is lower by this much.
 RISK_TOLERANCE = 1e-10
-_MIXES = "list_id bigint, symbol string, observations bigint, weight double, least_risk double, equal_weight_risk double"
+_MIXES = "list_id long, symbol string, observations long, weight double, least_risk double, equal_weight_risk double"
 
 
 def momentum_backtest(closes: DataFrame, portfolios: int = 5, from_weeks: int = 53, to_weeks: int = 5) -> DataFrame:

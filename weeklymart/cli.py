@@ -77,7 +77,7 @@ def _parser() -> ArgumentParser:
     run = command("run", _run, "raw", "stage", "mart")
     run.add_argument("--feeds", help=f"{_LOCATIONS['feeds']}, to extract from first")
     run.add_argument("--wait", type=float, default=GATE_TIMEOUT.total_seconds(), help="seconds to wait for documents")
-    run.add_argument("--reclaim", action="store_true", help="at the end, remove the staging rows that this run consumed")
+    run.add_argument("--reclaim", action="store_true", help="remove the staging rows that this run wrote and merged")
     command("stream", _stream, "stage", "mart").add_argument(
         "--every", help='keep running, at an interval such as "5 minutes"'
     )

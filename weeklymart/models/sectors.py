@@ -34,7 +34,8 @@ def predict_sectors(companies: DataFrame) -> DataFrame:
         _words("description").alias("words"),
     )
     train = examples.where(F.col("row_role") == "train").withColumnRenamed("known_sector", "sector")
-    counts = materialize(train.select("sector", F.explode("words").alias("word")).groupBy("sector", "word").count(), "words")
+    words = train.select("sector", F.explode("words").alias("word"))
+    counts = materialize(words.groupBy("sector", "word").count(), "word-counts")
     scored = examples.drop("words").join(_gains(examples, counts), "company_id", "left")
     return scored.withColumn("predicted_sector", _best_sector(counts)).drop("gains")
 

@@ -94,7 +94,8 @@ def gated_load(
         transform_run, objects, facts_before = log.read(_OPEN_RUNS, log.parts(_OPEN_RUNS, batch=batch)).first()
         finish_load(spark, raw, stage, mart)
         unusable = log.read(QUARANTINED_DOCUMENTS).where(F.col("run_no") == transform_run).count()
-        end(RunOutcome(run_no, "loaded", None, objects - unusable, unusable, 0, facts.read(FACT).count() - facts_before), [])
+        inserted = facts.read(FACT).count() - facts_before
+        end(RunOutcome(run_no, "loaded", None, objects - unusable, unusable, facts_inserted=inserted), [])
 
     outcome = RunOutcome(*log.read(RUN_OUTCOMES, log.parts(RUN_OUTCOMES, batch=batch)).first())
     if outcome.missing_kind:
@@ -102,7 +103,9 @@ def gated_load(
     return outcome
 
 
-def _wait(log: TableStore, raw: str, deadline: datetime, landings: DataFrame | None) -> tuple[list[Part], int, str | None]:
+def _wait(
+    log: TableStore, raw: str, deadline: datetime, landings: DataFrame | None
+) -> tuple[list[Part], int, str | None]:
     """The waiting documents and their number, once both kinds are there or time is up, and the kind that is missing."""
     while True:
         seconds_left = (deadline - datetime.now(UTC)).total_seconds()

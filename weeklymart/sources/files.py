@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -10,8 +11,8 @@ from pyspark.sql import SparkSession
 
 from weeklymart.sources.bucket import Entry
 
-# The folders that this run has named. Nothing else is ever removed.
-_OWN_FOLDERS: set[str] = set()
+# The latest folders that this run has named. Nothing else is ever removed.
+_OWN_FOLDERS: deque[str] = deque(maxlen=100_000)
 
 
 class Files:
@@ -81,7 +82,7 @@ class Files:
 
     def new_folder(self, start: str) -> str:
         """The path of a folder below the root that does not exist yet. It begins with `start`."""
-        _OWN_FOLDERS.add(folder := f"{self.root}/{start}{uuid4().hex}")
+        _OWN_FOLDERS.append(folder := f"{self.root}/{start}{uuid4().hex}")
         return folder
 
     def is_own(self, folder: str) -> bool:
@@ -93,7 +94,6 @@ class Files:
         if not self.is_own(folder):
             raise PermissionError(f"{folder} was not made by this run")
         self._system.delete(self._path(folder), True)
-        _OWN_FOLDERS.discard(folder)
 
     @contextmanager
     def temporary_folder(self, purpose: str) -> Iterator[str]:

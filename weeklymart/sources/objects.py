@@ -115,7 +115,7 @@ def _read_whole(spark: SparkSession, files: Files, sizes: dict[str, int]) -> Dat
 
 def _read_lines(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
     lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), files, sizes)
-    # A file's first line is known by its text and its split. Equal lines later in that split are told by their order.
+    # Spark does not number lines. So each file's first is looked up, and taken once from the lines that equal it.
     in_first_split = F.col("file_block_start") == 0
     numbered = lines.where(in_first_split).withColumn("place", F.monotonically_increasing_id())
     firsts = materialize(numbered.groupBy("object_key").agg(F.min_by("value", "place").alias("first")), "first-lines")

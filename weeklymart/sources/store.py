@@ -73,7 +73,7 @@ class TableStore:
 
     def batches(self) -> set[str]:
         """The names of all batches and steps ever published."""
-        names = (name for folder in (RECEIPTS, FILED_RECEIPTS) for name in self.files.names(f"{self.location}/{folder}"))
+        names = (name for folder in self._log_paths("") for name in self.files.names(folder))
         return {name.removesuffix(".json") for name in names if name.endswith(".json")}
 
     def is_published(self, batch: str) -> bool:
@@ -227,8 +227,10 @@ class TableStore:
         return [part._replace(folder=part.folder.removeprefix(f"{self.location}/"))._asdict() for part in parts]
 
     def _restored(self, records: Iterable[dict]) -> list[Part]:
-        parts = (Part(**fields) for fields in records)
-        return [part if ":" in part.folder else part._replace(folder=f"{self.location}/{part.folder}") for part in parts]
+        return [Part(**fields | {"folder": self._qualified(fields["folder"])}) for fields in records]
+
+    def _qualified(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self.location}/{folder}"
 
     def _subfolders(self, folder: str) -> dict[str, str]:
         return {name.partition("=")[2]: f"{folder}/{name}" for name in self.files.names(folder) if "=" in name}

@@ -74,8 +74,9 @@ def start_stage_to_mart(
     Unlike the plain load, it drops replayed records and holds prices, across cycles, until their company arrives.
     """
     store = TableStore(spark, mart)
-    prefixes = [feed.stage_prefix for feed in FEEDS]
-    arrivals = Arrivals(spark, lambda: list_objects(spark, stage, prefixes).where(is_stage_file("object_key")), progress)
+
+    def list_files() -> DataFrame:
+        return list_objects(spark, stage, [feed.stage_prefix for feed in FEEDS]).where(is_stage_file("object_key"))
 
     def load(listing: DataFrame, feed: Feed) -> list[Part]:
         file_path = F.substr("object_key", F.lit(len(feed.stage_prefix) + 1))
@@ -88,6 +89,7 @@ def start_stage_to_mart(
         for run in staged_runs(store, batch):
             _merge_holding_orphans(store, run)
 
+    arrivals = Arrivals(spark, list_files, progress)
     return start_watching(arrivals, partial(start_batches, arrivals.stream, progress, store_batch, every), every)
 
 
