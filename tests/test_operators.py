@@ -3,18 +3,20 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
+from weeklymart.operators import joins
 from weeklymart.operators.asof import join_as_of
 from weeklymart.operators.components import component_roots
-from weeklymart.operators.joins import join_lookup
+from weeklymart.operators.joins import join_lookup, narrowed
 from weeklymart.operators.keys import assign_dense_keys, assign_keys
 from weeklymart.operators.running import running_sums
-from weeklymart.operators.star import new_fact_rows, new_fact_rows_of_few_dates
-from weeklymart.schemas import FACT, MART_TABLES, STOCK_INFO
+from weeklymart.operators.star import new_fact_rows
+from weeklymart.schemas import FACT, FACT_KEY, MART_TABLES, STOCK_INFO
 from weeklymart.sources.tables import read_tables
 
 
@@ -42,14 +44,23 @@ def test_a_salted_join_shares_hot_and_null_keys_among_tasks(spark_as_if_large):
         assert max(per_task.values()) <= per_task.total() / 2
 
 
-def test_both_ways_of_finding_new_facts_agree(spark_as_if_large, awkward_tables):
+def test_the_narrowed_fact_merge_inserts_the_rows_of_plain_joins(spark_as_if_large, awkward_tables):
     prices, facts, companies, dates = read_tables(spark_as_if_large, awkward_tables, STOCK_INFO, *MART_TABLES)
-    by_anti_join, by_sets = (
-        merge(prices, companies, dates, facts).select(*FACT.columns).toArrow()
-        for merge in (new_fact_rows, new_fact_rows_of_few_dates)
-    )
-    assert by_anti_join.num_rows > 0
-    assert_same_rows(by_sets, by_anti_join)
+    plain = prices.join(dates, "week_date").join(companies, "symbol").join(facts, FACT_KEY, "anti")
+    expected = plain.select(*FACT.columns).toArrow()
+    assert expected.num_rows > 0
+    assert_same_rows(new_fact_rows(prices, companies, dates, facts), expected)
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+@pytest.mark.parametrize("listed_keys, broadcast_bytes, kept", [(3, -1, 1_201), (2, 10_000, 1_201), (2, -1, 2_400)])
+def test_narrowing_keeps_every_row_of_the_batchs_keys(spark, key_type, listed_keys, broadcast_bytes, kept):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    stored = skewed_rows(session).withColumn("key", F.col("key").cast(key_type))
+    with patch.object(joins, "LISTED_KEYS", listed_keys):
+        assert narrowed(stored, stored.where("id < 3"), "key").count() == kept
+        assert narrowed(stored, stored.where("id < 0"), "key").isEmpty()
 
 
 def test_running_sums_carry_across_buckets_but_not_across_groups(spark_as_if_large):

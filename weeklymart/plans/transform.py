@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def convert_claim(spark: SparkSession, raw: str, stage: str, strict: bool = Fals
         _convert(log, numbered, feeds[listing.partition], stage, run_no, strict)
 
     concurrently(spark, *(partial(convert, part) for part in claim))
-    consumed = [Part.of(CONSUMED_OBJECTS.name, part.folder) for part in claim]
+    consumed = [Part.of(CONSUMED_OBJECTS.name, part.folder, str(run_no)) for part in claim]
     sorted_out, outdated = _clear_quarantine(log, claim, run_no)
     log.publish([*consumed, *sorted_out], [*claim, *outdated], f"run-{run_no}.consumed")
     return run_no
@@ -92,7 +93,8 @@ def convert_claim(spark: SparkSession, raw: str, stage: str, strict: bool = Fals
 
 def next_run(log: TableStore) -> int:
     """The number of the run that is under way, or else of the next."""
-    return 1 + sum(batch.endswith(".consumed") for batch in log.batches())
+    latest = max((int(part.partition or 0) for part in log.parts(CONSUMED_OBJECTS)), default=0)
+    return next(run_no for run_no in count(latest + 1) if not log.is_published(f"run-{run_no}.consumed"))
 
 
 def missing_kind(kinds: Collection[str]) -> str | None:

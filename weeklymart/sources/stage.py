@@ -56,7 +56,7 @@ def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stage_files(listing: DataFrame, feed: Feed, folder: str) -> Iterator[DataFrame]:
-    """`file_path` and `body` of the listed files, in groups. Where a line is a record, large files come in lines."""
-    objects = listing.withColumnRenamed("file_path", "object_key")
+    """`file_path` and `body` of the non-empty files, in groups. Where a line is a record, large ones come in lines."""
+    objects = listing.where(F.col("size") > 0).withColumnRenamed("file_path", "object_key")
     for group in read_objects(objects, folder, None if feed.multi_line_records else WHOLE_FILE_BYTES):
         yield group.toDF("file_path", "body")
