@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.llm.grams import BREAK, FoldedTexts, GramSet, ranges
-from weeklymart.llm.tasks import map_texts, share, utf8
-from weeklymart.operators.frames import spread_small_input, union_all
+from weeklymart.llm.tasks import for_python, map_texts, share, utf8
+from weeklymart.operators.frames import union_all
 from weeklymart.operators.running import running_sums
 from weeklymart.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def find_contamination(
     document is reported each time and a repeated item once. Other columns are ignored, and if either table is empty
     there are no rows. A benchmark over `block_bytes` takes one pass over the documents for each block.
     """
-    texts = spread_small_input(documents.select("doc_id", "text"), "doc_id")
+    texts = for_python(documents.select("doc_id", "text"), "doc_id")
     blocks = _blocks(benchmark, block_bytes)
     found = (texts.select("doc_id", F.inline(_matches(block, tolerance))) for block in blocks)
     return next(found) if len(blocks) == 1 else union_all(materialize(rows, "matches") for rows in found)
@@ -84,7 +84,7 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows, with all their columns, for which `find_contamination` finds nothing."""
-    clean = spread_small_input(documents, "doc_id")
+    clean = for_python(documents, "doc_id")
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         # A pass ends before the next begins, so that a worker holds one index at a time.
         clean = materialize(clean, "clean") if number else clean

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.llm import markup
-from weeklymart.llm.tasks import map_texts
-from weeklymart.operators.frames import spread_small_input
+from weeklymart.llm.tasks import for_python, map_texts
 
 # The share of a paragraph's points that its parent, its grandparent and so on receive.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -41,7 +40,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     any length and depth are read whole, and broken markup is repaired. Of equally good elements the first wins. Null
     ids and addresses pass through, repeated rows stay repeated, other columns are ignored, and no pages give no rows.
     """
-    pages = spread_small_input(pages.select("page_id", "url", "html"), "page_id")
+    pages = for_python(pages.select("page_id", "url", "html"), "page_id")
     text = map_texts("html", lambda htmls: [page_text(html) for html in htmls], pa.string())
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from weeklymart.llm.extraction import page_text
 from weeklymart.llm.grams import SPACE, FoldedTexts
-from weeklymart.llm.tasks import Batches, map_texts, share, text_slices, utf8
-from weeklymart.operators.frames import evaluate_once, spread_small_input
+from weeklymart.llm.tasks import Batches, for_python, limit_batches, map_texts, share, text_slices, utf8
+from weeklymart.operators.frames import evaluate_once
 from weeklymart.operators.joins import join_lookup
 from weeklymart.sources.scratch import materialize
 
@@ -85,6 +85,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
 
     Without any language the model knows only `UNDETERMINED`. More than `MAX_LANGUAGES` are an error.
     """
+    limit_batches(labelled.sparkSession)
     named = labelled.select("lang", "text").where(F.col("lang").isNotNull())
     languages = sorted(row.lang for row in named.select("lang").distinct().take(MAX_LANGUAGES + 1)) or [UNDETERMINED]
     if len(languages) > MAX_LANGUAGES:
@@ -159,7 +160,7 @@ def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
         return shared.value.log_likelihoods([page_text(html).encode() for html in htmls])
 
     declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
-    rows = spread_small_input(pages.select("page_id", "url", "html"), "page_id").select(
+    rows = for_python(pages.select("page_id", "url", "html"), "page_id").select(
         "page_id",
         "url",
         F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),

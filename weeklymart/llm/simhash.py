@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weeklymart.llm.rows import identity, seeded_sample, take_rows
-from weeklymart.llm.tasks import Batches, map_texts
+from weeklymart.llm.tasks import Batches, for_python, map_texts
 from weeklymart.operators.components import component_roots
-from weeklymart.operators.frames import spread_small_input
 from weeklymart.operators.joins import join_lookup
 from weeklymart.session import task_count
-from weeklymart.sources.scratch import materialize
+from weeklymart.sources.scratch import interim_table, materialize
 
 HASH_SEED = 42
 SHARD_POINTS = 250_000
@@ -85,12 +84,14 @@ def close_pairs(points: DataFrame, max_distance: int, shard_points: int = SHARD_
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's `identity` and `fingerprint`, and the identity of the `first` document of its group."""
-    texts = spread_small_input(documents.select("doc_id", "text"), "doc_id")
+    texts = for_python(documents.select("doc_id", "text"), "doc_id")
     prints = materialize(texts.select(identity(), fingerprint("text", shingle_words).alias("fingerprint")), "prints")
     order = F.struct(F.col("identity.doc_id").isNull(), "identity")
     points = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("least")), "points")
 
-    roots = component_roots(close_pairs(points.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
+    # Writing the pairs down keeps the search and the next Python step out of one task, where each would take a worker.
+    with interim_table(close_pairs(points.select("fingerprint"), max_distance), "pairs") as pairs:
+        roots = component_roots(pairs).toDF("fingerprint", "root")
     rooted = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted, "rooted")
     firsts = rooted.groupBy("root").agg(F.min("least")["identity"].alias("first"))

@@ -15,9 +15,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from weeklymart.operators.frames import spread_small_input
+
 # Texts are worked on in slices of this many bytes plus one text, which keeps the arrays made from them in cache.
 SLICE_BYTES = 256 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 MAX_SHARED_BYTES = 512 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,6 +34,22 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_Pickled(data))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python `BATCH_BYTES` at a time, unless the session sets that itself.
+
+    Its own limit lets through ten thousand texts, which both the JVM and the worker then hold several times over. The
+    setting stays, since results are computed only when they are used.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def for_python(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, ready for heavy work on their texts: on all cores, and in small batches."""
+    limit_batches(rows.sparkSession)
+    return spread_small_input(rows, key)
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text. Null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.llm.huffman import Decoder, Encoder, code_lengths
-from weeklymart.llm.tasks import Batches, share, text_slices, utf8
+from weeklymart.llm.tasks import BATCH_BYTES, Batches, limit_batches, share, text_slices, utf8
 from weeklymart.llm.tokenizing import TextEncoder
 from weeklymart.session import default_settings
 from weeklymart.sources.bucket import Bucket
@@ -41,9 +41,9 @@ _MAGIC = b"HUF1"
 _HEADER = "<4sqIII"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<u4")])
-_IDS_AT_ONCE, _TEXT_BYTES_AT_ONCE = 1 << 20, 1 << 23
-# Ids hardly compress without entropy coding, and rows of them are large.
-_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_IDS_AT_ONCE = 1 << 20
+# Ids hardly compress without entropy coding.
+_SETTINGS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def write_token_files(
@@ -62,7 +62,7 @@ def write_token_files(
     A null or empty text is just the end id, and a long one stays whole. Null ids come first. Rows with the same id are
     all written, in an order fixed by their texts. Other columns are ignored, and no rows give an empty stream.
     """
-    spark = documents.sparkSession
+    limit_batches(spark := documents.sparkSession)
     files = Files(spark, folder)
     if files.names(files.root):
         raise FileExistsError(f"{files.root} is not empty")
@@ -142,12 +142,14 @@ def _tokenize(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
 
     def tokenize(batches: Batches) -> Batches:
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in text_slices(batches, _TEXT_BYTES_AT_ONCE):
+        for batch in text_slices(batches, BATCH_BYTES):
             ids = shared.value.encode(batch["text"])
             bounds = np.cumsum(np.append(before, pc.binary_length(ids).to_numpy() // id_bytes), dtype=np.int64)
             placed = {"shard": np.full(len(ids), shard), "offset": bounds[:-1], "n_tokens": np.diff(bounds)}
             yield pa.record_batch({"doc_id": batch["doc_id"], **placed, "ids": ids})
             before = bounds[-1]
+        # The worker lives on, and would keep this memory from the tasks of other jobs.
+        pa.default_memory_pool().release_unused()
 
     # The input partition tells equal rows apart, so that even those can be spread over several ranges.
     ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 150 MB in each worker.
-CACHED_WORDS = 1_000_000
+# About 80 MB in each worker.
+CACHED_WORDS = 500_000
 _PROBE = "Two  WORDS,\tit's\n\n12 Cafés etc. \r\n".encode()
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 

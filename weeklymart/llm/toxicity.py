@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from weeklymart.llm.blockmax import BlockMaxIndex
 from weeklymart.llm.grams import FoldedTexts, GramSet
 from weeklymart.llm.rows import seeded_sample
-from weeklymart.llm.tasks import Batches, map_texts, share, text_slices, utf8
-from weeklymart.operators.frames import spread_small_input
+from weeklymart.llm.tasks import Batches, for_python, limit_batches, map_texts, share, text_slices, utf8
 from weeklymart.session import task_count
 from weeklymart.sources.scratch import interim_table
 
@@ -114,12 +113,12 @@ def fit_toxicity(
     document that is labelled both ways is toxic, and copies of an example count once. Without any example, every text
     scores one half.
     """
-    spark = documents.sparkSession
+    limit_batches(spark := documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     with interim_table(_sample_examples(texts, labels, max_examples, seed), "examples") as sampled:
         examples = _without_copies(sampled)
         vocabulary = Vocabulary(_telling_terms(examples))
-        vocabulary.idf = _inverse_frequencies(spread_small_input(texts, "doc_id"), vocabulary)
+        vocabulary.idf = _inverse_frequencies(for_python(texts, "doc_id"), vocabulary)
 
         shared = share(spark, vocabulary)
         vector = map_texts("text", lambda texts: shared.value.vectors(texts), _VECTOR)
@@ -140,14 +139,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     word, has no evidence and the least score. Of equally near examples the same ones vote every time. Null ids pass
     through, repeated rows stay repeated, other columns are ignored, and no rows give no rows.
     """
-    texts = spread_small_input(documents.select("doc_id", "text"), "doc_id")
+    texts = for_python(documents.select("doc_id", "text"), "doc_id")
     return texts.select("doc_id", F.inline(F.array(model.assessment(documents.sparkSession, "text"))))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
     """The rows, with all their columns, that `score_toxicity` scores under the threshold."""
     score = model.assessment(documents.sparkSession, "text")["score"]
-    return spread_small_input(documents, "doc_id").where(score < threshold)
+    return for_python(documents, "doc_id").where(score < threshold)
 
 
 def _candidate_terms(folded: FoldedTexts) -> tuple[np.ndarray, np.ndarray]:
@@ -205,21 +204,21 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
 
 def _count_terms(batches: Batches) -> Batches:
     for batch in batches:
-        counted = [_term_counts(part) for part in text_slices([batch])]
-        summed = pa.Table.from_batches(counted).group_by("term", use_threads=False)
-        totals = summed.aggregate([("texts", "sum"), ("toxic", "sum")])
-        yield from totals.rename_columns({"texts_sum": "texts", "toxic_sum": "toxic"}).to_batches()
+        in_all, in_toxic = (np.concatenate(parts) for parts in zip(*map(_distinct_terms, text_slices([batch]))))
+        terms, texts = np.unique(in_all, return_counts=True)
+        toxic = np.bincount(np.searchsorted(terms, np.sort(in_toxic)), minlength=len(terms))
+        yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
 
 
-def _term_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
+def _distinct_terms(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Each term once for every example that has it, and once for every toxic one."""
     folded = FoldedTexts(examples["text"].to_pylist())
     positions, hashes = _candidate_terms(folded)
     order = np.argsort(positions, kind="stable")
     by_text = np.split(hashes[order].view(np.int64), np.searchsorted(positions[order], folded.starts[1:-1]))
     each = [np.unique_counts(own).values for own in by_text]
-    terms, numbers, texts = np.unique(np.concatenate(each), return_inverse=True, return_counts=True)
-    is_toxic = np.repeat(examples["toxic"].to_pylist(), [len(own) for own in each])
-    return pa.record_batch({"term": terms, "texts": texts, "toxic": np.bincount(numbers[is_toxic], None, len(terms))})
+    terms = np.concatenate(each)
+    return terms, terms[np.repeat(examples["toxic"].to_pylist(), [len(own) for own in each])]
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
