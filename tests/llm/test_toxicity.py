@@ -71,6 +71,13 @@ def test_copies_of_one_example_do_not_make_its_harmless_words_toxic(spark):
     assert harmless < 0.1 < 0.7 < abusive and len(model.doc_ids) < 35
 
 
+def test_a_word_that_is_harmless_once_is_toxic_when_repeated(spark):
+    rows = [(n, f"{prose(n)} {'swine ' * (4 if n < 15 else n % 2)}") for n in range(150)]
+    model = fit_toxicity(table(spark, "documents", rows), table(spark, "labels", [(n, int(n < 15)) for n, _ in rows]))
+    ((once, _), (often, _)) = model.assess([f"{prose('new')} {'swine ' * count}".encode() for count in (1, 5)])
+    assert once < 0.1 < 0.7 < often
+
+
 def test_without_examples_every_text_scores_one_half(spark):
     model = fit_toxicity(table(spark, "documents", []), table(spark, "labels", []))
     assert list(model.assess([b"", b"scoundrel"])) == [(0.5, [])] * 2

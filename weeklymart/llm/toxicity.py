@@ -186,10 +186,13 @@ def _sketches(texts: list[bytes]) -> list[np.ndarray]:
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
-    """The hashes of the terms that go with the toxic label, by falling log-likelihood ratio (Dunning, 1993)."""
+    """The hashes of the terms that go with the toxic label, by falling log-likelihood ratio (Dunning, 1993).
+
+    A term counts as tied to the label if having it is, or if repeating it is, as with words that are often harmless.
+    """
     total, all_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term long, texts long, toxic long")
-    terms = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = examples.select("text", "toxic").mapInArrow(_count_terms, "term long, least long, texts long, toxic long")
+    terms = counts.groupBy("term", "least").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
 
     def likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / trials)).otherwise(0) for count in (hits, trials - hits))
@@ -198,27 +201,30 @@ def _telling_terms(examples: DataFrame) -> np.ndarray:
     apart = likelihood(toxic, texts) + likelihood(all_toxic - toxic, total - texts)
     evidence = apart - likelihood(F.lit(all_toxic), F.lit(total))
     lifted = toxic * (total - all_toxic) >= MIN_TERM_LIFT * (texts - toxic) * all_toxic
-    telling = terms.where(lifted & (evidence >= MIN_TERM_EVIDENCE)).select("term", evidence.alias("evidence")).toArrow()
-    return telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_numpy().view(np.uint64)
+    telling = terms.where(lifted & (evidence >= MIN_TERM_EVIDENCE)).groupBy("term").agg(F.max(evidence).alias("best"))
+    ranked = telling.toArrow().sort_by([("best", "descending"), ("term", "ascending")])
+    return ranked["term"].to_numpy().view(np.uint64)
 
 
 def _count_terms(batches: Batches) -> Batches:
+    """How many examples, and how many toxic ones, have each term at `least` once and at least twice."""
     for batch in batches:
-        in_all, in_toxic = (np.concatenate(parts) for parts in zip(*map(_distinct_terms, text_slices([batch]))))
-        terms, texts = np.unique(in_all, return_counts=True)
-        toxic = np.bincount(np.searchsorted(terms, np.sort(in_toxic)), minlength=len(terms))
-        yield pa.record_batch({"term": terms, "texts": texts, "toxic": toxic})
+        hashes, repeated, is_toxic = map(np.concatenate, zip(*map(_terms_of_each, text_slices([batch]))))
+        for least, in_all, in_toxic in ((1, hashes, is_toxic), (2, hashes[repeated], is_toxic[repeated])):
+            terms, texts = np.unique(in_all, return_counts=True)
+            toxic = np.bincount(np.searchsorted(terms, np.sort(in_all[in_toxic])), minlength=len(terms))
+            yield pa.record_batch({"term": terms, "least": np.full(len(terms), least), "texts": texts, "toxic": toxic})
 
 
-def _distinct_terms(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Each term once for every example that has it, and once for every toxic one."""
+def _terms_of_each(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each example's distinct terms, whether it repeats them, and whether it is toxic."""
     folded = FoldedTexts(examples["text"].to_pylist())
     positions, hashes = _candidate_terms(folded)
     order = np.argsort(positions, kind="stable")
     by_text = np.split(hashes[order].view(np.int64), np.searchsorted(positions[order], folded.starts[1:-1]))
-    each = [np.unique_counts(own).values for own in by_text]
-    terms = np.concatenate(each)
-    return terms, terms[np.repeat(examples["toxic"].to_pylist(), [len(own) for own in each])]
+    terms, counts = zip(*map(np.unique_counts, by_text))
+    is_toxic = np.repeat(examples["toxic"].to_pylist(), [len(own) for own in terms])
+    return np.concatenate(terms), np.concatenate(counts) > 1, is_toxic
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
