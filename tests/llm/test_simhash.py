@@ -12,6 +12,7 @@ from tests.llm.support import prose, stored_rows, table, write_corpus
 from tests.support import rows_of
 from weeklymart.llm import queries
 from weeklymart.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from weeklymart.operators.components import component_roots
 
 
 def plain_fingerprint(text):
@@ -54,6 +55,14 @@ def test_every_close_pair_is_found_once_across_many_shards(spark, distance):
     assert found == [pair for pair in combinations(sorted(points), 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
 
 
+def test_a_dense_group_is_connected_by_far_fewer_links_than_it_has_pairs(spark):
+    cubes = [(corner << 40) + bits for corner in (0, 255) for bits in range(1_024)]
+    links = close_pairs(spark.createDataFrame(pa.table({"fingerprint": cubes})), 2, links_only=True).toArrow()
+    assert len(links) < len(cubes) * (10 + 45) / 2 / 3
+    roots = rows_of(component_roots(spark.createDataFrame(links)))
+    assert roots == [(point, point >> 40 << 40) for point in cubes if point % 1_024]
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark_as_if_large):
     copies = [(doc_id, prose(1)) for doc_id in (9, 4, 4, None, *range(20, 60))]
     rows = [*copies, (4, prose(2)), (None, prose(3)), (None, prose(3)), (7, None), (6, "")]

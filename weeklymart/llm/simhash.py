@@ -63,10 +63,13 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     return map_texts(text, lambda texts: [_fingerprint(text, shingle_words) for text in texts], pa.int64())
 
 
-def close_pairs(points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS) -> DataFrame:
+def close_pairs(
+    points: DataFrame, max_distance: int, shard_points: int = SHARD_POINTS, links_only: bool = False
+) -> DataFrame:
     """Each pair (`one`, `other`) of the distinct `fingerprint` values that differ in at most `max_distance` bits, once.
 
-    `points` is read three times, so it should be a stored table.
+    With `links_only`, the pairs of each leaf are replaced by as few as connect the same points, so that a dense group
+    of near copies does not give all its pairs. `points` is read three times, so it should be a stored table.
     """
     count = points.count()
     shards = max(count / shard_points, min(task_count(points.sparkSession), count / LEAF_POINTS), 1)
@@ -75,8 +78,9 @@ def close_pairs(points: DataFrame, max_distance: int, shard_points: int = SHARD_
     route = partial(_route, *_top_of_tree(_unsigned(sample["fingerprint"]), depth), max_distance)
     routed = points.select("fingerprint").mapInArrow(route, "shard long, fingerprint long, at_home boolean")
 
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, max_distance)
+    def search(shard: Batches) -> Batches:
+        for pairs in _search_shard(pa.Table.from_batches(shard), max_distance):
+            yield pa.record_batch(list((_stars(pairs) if links_only else pairs).view(np.int64)), ["one", "other"])
 
     # The rows are small and the search is not, so the number of tasks must not follow their size.
     return routed.repartition(1 << depth, "shard").groupBy("shard").applyInArrow(search, "one long, other long")
@@ -89,9 +93,9 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     order = F.struct(F.col("identity.doc_id").isNull(), "identity")
     points = materialize(prints.groupBy("fingerprint").agg(F.min(order).alias("least")), "points")
 
-    # Writing the pairs down keeps the search and the next Python step out of one task, where each would take a worker.
-    with interim_table(close_pairs(points.select("fingerprint"), max_distance), "pairs") as pairs:
-        roots = component_roots(pairs).toDF("fingerprint", "root")
+    # Writing the links down keeps the search and the next Python step out of one task, where each would take a worker.
+    with interim_table(close_pairs(points.select("fingerprint"), max_distance, links_only=True), "links") as links:
+        roots = component_roots(links).toDF("fingerprint", "root")
     rooted = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted, "rooted")
     firsts = rooted.groupBy("root").agg(F.min("least")["identity"].alias("first"))
@@ -152,16 +156,27 @@ def _route(vantages: np.ndarray, radii: np.ndarray, reach: int, batches: Batches
         yield pa.record_batch({"shard": nodes, "fingerprint": points.view(np.int64), "at_home": at_home})
 
 
-def _search_shard(shard: pa.Table, reach: int) -> pa.Table:
+def _search_shard(shard: pa.Table, reach: int) -> Iterator[np.ndarray]:
+    """The close pairs that have a point at home in this shard, a bounded number at a time, as two rows."""
     queries, at_home = _unsigned(shard["fingerprint"]), shard["at_home"].to_numpy()
-    found = [np.zeros((2, 0), np.uint64)]
     for points, asking in _leaves(queries[at_home], queries, reach):
         for chunk in np.split(asking, range(_QUERIES_AT_ONCE, len(asking), _QUERIES_AT_ONCE)):
             rows, columns = np.nonzero(np.bitwise_count(queries[chunk, None] ^ points) <= reach)
-            pairs = np.stack([queries[chunk[rows]], points[columns]])
+            one, other = queries[chunk[rows]], points[columns]
             # Two points of this shard find each other, and each finds itself.
-            found.append(pairs[:, ~at_home[chunk[rows]] | (pairs[0] < pairs[1])])
-    return pa.table(list(np.concatenate(found, axis=1).view(np.int64)), ["one", "other"])
+            if (is_new := ~at_home[chunk[rows]] | (one < other)).any():
+                yield np.stack([one[is_new], other[is_new]])
+
+
+def _stars(pairs: np.ndarray) -> np.ndarray:
+    """Each point paired with the least one that the pairs connect it to."""
+    points, ends = np.unique(pairs.ravel(), return_inverse=True)
+    least, (ones, others) = np.arange(len(points)), ends.reshape(2, -1)
+    while (least[ones] != least[others]).any():
+        np.minimum.at(least, np.maximum(least[ones], least[others]), np.minimum(least[ones], least[others]))
+        least = least[least]
+    is_led = least != np.arange(len(points))
+    return np.stack([points[is_led], points[least[is_led]]])
 
 
 def _leaves(points: np.ndarray, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
