@@ -7,7 +7,7 @@ import pytest
 from tests.llm.support import stored_rows, table, write_corpus
 from tests.support import rows_of
 from weeklymart.llm import queries
-from weeklymart.llm.language import UNDETERMINED, fit_language_model, identify_languages
+from weeklymart.llm.language import UNDETERMINED, fit_language_model, identify_document_languages, identify_languages
 
 TEXTS = {
     "de": "Die Kinder spielen nach der Schule gern im Garten und würden am liebsten nicht nach Hause gehen.",
@@ -68,6 +68,13 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert rows_of(identified, "language", "confidence") == [("a", 0.5)]
 
 
+def test_a_document_without_text_follows_its_source(spark):
+    rows = [(0, TEXTS["de"], "de", "wiki")] * 9 + [(1, TEXTS["en"], "en", None)] * 12
+    documents = table(spark, "documents", [*rows, (2, None, None, "wiki"), (None, "", None, None)])
+    identified = identify_document_languages(documents, fit_language_model(documents))
+    assert set(rows_of(identified, "doc_id", "language")) == {(0, "de"), (1, "en"), (2, "de"), (None, "en")}
+
+
 def test_empty_tables(spark):
     model = fit_language_model(table(spark, "documents", []))
     assert model.languages == [UNDETERMINED] and identify_languages(table(spark, "pages", []), model).isEmpty()
@@ -78,6 +85,6 @@ def test_held_out_texts_are_identified_without_any_markup(spark, sample_tables,
     known = {row[1] for row in rows[::2]}
     held_out = [row for row in rows[1::2] if row[1] not in known]
     pages = [(doc_id, None, re.sub("[<&]", " ", text)) for doc_id, text, *_ in held_out]
-    identified = queries.page_languages(spark, write_corpus(tmp_path, documents=rows[::2], pages=pages))
+    identified = queries.text_languages(spark, write_corpus(tmp_path, documents=rows[::2], pages=pages))
     languages = dict(rows_of(identified, "page_id", "language"))
     assert sum(languages[row[0]] == row[2] for row in held_out) >= 0.95 * len(held_out)

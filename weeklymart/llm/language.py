@@ -52,6 +52,7 @@ COUNTRY_SUFFIXES = {
     "zh": "cn tw",
 }
 
+_LIKELIHOODS = pa.list_(pa.float64())
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
     r"""(?i)<meta\b(?=[^<>]*(?:content-language|og:locale))[^<>]*?\scontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
@@ -121,8 +122,41 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     first language by name. Null ids pass through, repeated rows stay repeated and count each time, other columns are
     ignored, and no pages give no rows. The pages are not shuffled, only a few numbers for each.
     """
-    names = F.lit(model.languages)
-    evidence = materialize(_evidence(pages, model), "evidence")
+    shared = share(pages.sparkSession, model)
+
+    def read(htmls: list[bytes]) -> list[np.ndarray]:
+        return shared.value.log_likelihoods([page_text(html).encode() for html in htmls])
+
+    declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
+    evidence = for_python(pages.select("page_id", "url", "html"), "page_id").select(
+        "page_id",
+        "url",
+        F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
+        F.lower(declared).alias("declared_language"),
+        F.explode(F.array(map_texts("html", read, _LIKELIHOODS))).alias("text"),
+    )
+    return _fuse(evidence, model, "page_id", "url")
+
+
+def identify_document_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """As `identify_languages`, for plain texts (`doc_id`, `text`, `source`). A source stands for their host."""
+    shared = share(documents.sparkSession, model)
+    likelihoods = map_texts("text", lambda texts: shared.value.log_likelihoods(texts), _LIKELIHOODS)
+    evidence = for_python(documents.select("doc_id", "text", "source"), "doc_id").select(
+        "doc_id",
+        F.col("source").alias("host"),
+        F.lit(None).cast("string").alias("declared_language"),
+        F.explode(F.array(likelihoods)).alias("text"),
+    )
+    return _fuse(evidence, model, "doc_id")
+
+
+def _fuse(rows: DataFrame, model: LanguageModel, *kept: str) -> DataFrame:
+    """Weigh each row's `text` log-likelihoods, its `declared_language` and the other rows around its `host`."""
+    names, has_text = F.lit(model.languages), F.exists("text", lambda value: value != 0)
+    # A row's votes are the probabilities by its text alone, and zeros without one.
+    voted = _with_softmax(rows, "votes", F.col("text"))
+    evidence = materialize(voted.withColumn("votes", F.when(has_text, voted.votes).otherwise(voted.text)), "evidence")
     crawl, declarations = _crawl_statistics(evidence, model.languages)
     joined = join_lookup(evidence, _host_priors(evidence, crawl, model.languages), ["host"], "left")
 
@@ -135,8 +169,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
         return F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
 
     return scored.select(
-        "page_id",
-        "url",
+        *kept,
         best("posterior").alias("language"),
         F.array_max("posterior").alias("confidence"),
         F.when(F.array_max("votes") > 0, best("text")).alias("text_language"),
@@ -152,26 +185,6 @@ def _buckets(folded: FoldedTexts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield buckets, folded.within_texts(length) if length > 1 else folded.codes > SPACE
 
 
-def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """Each page's host, declaration, `text` log-likelihoods, and `votes`: the probabilities by its text alone."""
-    shared = share(pages.sparkSession, model)
-
-    def read(htmls: list[bytes]) -> list[np.ndarray]:
-        return shared.value.log_likelihoods([page_text(html).encode() for html in htmls])
-
-    declared = F.coalesce(*(F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
-    rows = for_python(pages.select("page_id", "url", "html"), "page_id").select(
-        "page_id",
-        "url",
-        F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
-        F.lower(declared).alias("declared_language"),
-        F.explode(F.array(map_texts("html", read, pa.list_(pa.float64())))).alias("text"),
-    )
-    has_text = F.exists("text", lambda value: value != 0)
-    voted = _with_softmax(rows, "votes", F.col("text"))
-    return voted.withColumn("votes", F.when(has_text, F.col("votes")).otherwise(F.col("text")))
-
-
 def _declared_number(languages: list[str]) -> Column:
     """The declared language counted from 1, or 0 for none that is known."""
     return F.coalesce(F.array_position(F.lit(languages), F.col("declared_language")), F.lit(0)).cast("int")

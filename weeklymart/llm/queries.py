@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from weeklymart.llm.archiving import archive_pages, base32, read_pages
 from weeklymart.llm.decontamination import find_contamination
 from weeklymart.llm.extraction import extract_main_text
-from weeklymart.llm.language import fit_language_model, identify_languages
+from weeklymart.llm.language import fit_language_model, identify_document_languages, identify_languages
 from weeklymart.llm.mixing import cyclic_weights, mix_sources
 from weeklymart.llm.neighbours import build_index, search
 from weeklymart.llm.simhash import near_duplicate_groups
@@ -36,10 +36,12 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return search(build_index(embeddings, NEIGHBOURS), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
 
 
-def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The language of every page, with a text model learned from all documents."""
-    model = fit_language_model(read_corpus_table(spark, sf_dir, "documents"))
-    return identify_languages(read_corpus_table(spark, sf_dir, "pages"), model)
+def text_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every page and every document, with a text model learned from the documents."""
+    documents, pages = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "pages"))
+    model = fit_language_model(documents)
+    of_pages = identify_languages(pages, model)
+    return identify_document_languages(documents, model).unionByName(of_pages, allowMissingColumns=True)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
