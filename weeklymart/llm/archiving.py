@@ -29,7 +29,8 @@ def archive_pages(
 
     Null html is an empty payload, and a long one stays whole. A null address is written as `NO_ADDRESS`, and line
     breaks in one are percent-encoded. A page without an id is always a response and is never referred to. Repeated rows
-    give repeated records. Other columns are ignored, and no pages give no files.
+    give repeated records, so all that tie for the greatest id are responses. Other columns are ignored, and no pages
+    give no files.
     """
     rows = pages.select("page_id", "url", utf8("html").alias("payload"))
     rows = evaluate_once(rows, "sha1", F.sha1("payload"))

@@ -71,8 +71,9 @@ def find_contamination(
     matching windows), and the `start` and `end` of those windows in the text, in code points and to within their edits.
 
     Null and empty texts, on either side, match nothing; long ones are read whole. Null ids pass through. A repeated
-    document is reported each time and a repeated item once. Other columns are ignored, and if either table is empty
-    there are no rows. A benchmark over `block_bytes` takes one pass over the documents for each block.
+    document is reported each time and a repeated item once. Items that tie are all reported, and the span of an item
+    that occurs twice covers both places. Other columns are ignored, and if either table is empty there are no rows. A
+    benchmark over `block_bytes` takes one pass over the documents for each block.
     """
     texts = for_python(documents.select("doc_id", "text"), "doc_id")
     blocks = _blocks(benchmark, block_bytes)

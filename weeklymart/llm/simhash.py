@@ -57,6 +57,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
     """The bits that are set in more than half of the XXH64 hashes of a text's shingles, repeats included.
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with fewer words is one shingle.
+    A bit on which the hashes tie is 0.
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
