@@ -28,6 +28,8 @@ def take_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame
     one identity are interchangeable and share their copies evenly. The documents are shuffled once.
     """
     totals = wanted.groupBy("identity").agg(F.sum("copies").alias("total"), F.count("*").alias("rows"))
+    # Were the types to differ even in nullability, the join would cast, and the window would need a second shuffle.
+    key = key.cast(totals.schema["identity"].dataType).alias("identity")
     joined = documents.select(key, F.struct("*").alias("row")).join(totals.where(F.col("total") > 0), "identity")
     place = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
     copies = F.floor((F.col("total") + F.col("rows") - place) / F.col("rows")).cast("int")
