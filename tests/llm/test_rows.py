@@ -1,5 +1,7 @@
 """Seeded samples, and applying decisions to documents."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from tests.llm.support import table
@@ -19,3 +21,19 @@ def test_taking_rows_shuffles_each_side_once(spark_as_if_large):
     taken = take_rows(documents, identity(), wanted)
     assert taken._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
     assert rows_of(taken, "doc_id", "text") == [(2, None)] * 2 + [(2, "b")] * 2
+
+
+def test_few_changes_leave_the_texts_unshuffled(spark):
+    documents = table(spark, "documents", [(0, "a"), (1, "b"), (2, None)])
+    taken = take_rows(documents, identity(), documents.select(identity(), F.col("doc_id").alias("copies")))
+    assert "Exchange hashpartitioning" not in taken._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(taken, "doc_id", "text") == [(1, "b"), (2, None), (2, None)]
+
+
+def test_a_large_group_of_equal_rows_shares_its_copies_over_many_tasks(spark_as_if_large):
+    no_id = F.lit(None).cast("long").alias("doc_id")
+    documents = spark_as_if_large.range(4_000, numPartitions=8).select(no_id, F.lit("same").alias("text"), "id")
+    taken = take_rows(documents, identity(), documents.select(identity(), (1 + F.col("id") % 2).alias("copies")))
+    rows = taken.select("id", F.spark_partition_id()).collect()
+    assert Counter(Counter(number for number, _ in rows).values()) == {1: 2_000, 2: 2_000}
+    assert max(Counter(task for _, task in rows).values()) < len(rows) * 0.6

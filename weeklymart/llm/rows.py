@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weeklymart.operators.joins import join_lookup, unmatched
+from weeklymart.operators.running import running_sums
+from weeklymart.sources.scratch import materialize
+
 _DRAWS = 1 << 53
 
 
@@ -21,16 +27,29 @@ def identity(*others: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *others).alias("identity")
 
 
-def take_rows(documents: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+def take_rows(
+    documents: DataFrame, key: Column, wanted: DataFrame, combine: Callable[[str], Column] = F.sum
+) -> DataFrame:
     """Each document, with all its columns, as often as `wanted` says.
 
     `wanted` has one row for each row of `documents`: its `identity`, as `key` computes it, and its `copies`. Rows of
-    one identity are interchangeable and share their copies evenly. The documents are shuffled once.
+    one identity are interchangeable, and share evenly what `combine` makes of their copies. Only identities that do not
+    stay as they are get looked up, so the texts are not shuffled if those fit a broadcast, and otherwise once.
     """
-    totals = wanted.groupBy("identity").agg(F.sum("copies").alias("total"), F.count("*").alias("rows"))
-    # Were the types to differ even in nullability, the join would cast, and the window would need a second shuffle.
-    key = key.cast(totals.schema["identity"].dataType).alias("identity")
-    joined = documents.select(key, F.struct("*").alias("row")).join(totals.where(F.col("total") > 0), "identity")
-    place = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    copies = F.floor((F.col("total") + F.col("rows") - place) / F.col("rows")).cast("int")
-    return joined.select("row", copies.alias("copies")).select(F.inline(F.array_repeat("row", F.col("copies"))))
+    totals = wanted.groupBy("identity").agg(combine("copies").alias("total"), F.count("*").alias("rows"))
+    changed = materialize(totals.where(F.col("total") != F.col("rows")), "changed")
+    joined = join_lookup(documents.select(key, F.struct("*").alias("row")), changed, ["identity"], "left")
+    each, left_over = F.coalesce(F.expr("total div rows"), F.lit(1)), F.coalesce(F.expr("total % rows"), F.lit(0))
+
+    taken = joined.where(left_over == 0).select("row", each.alias("copies"))
+    if not changed.where(left_over > 0).isEmpty():
+        # Numbering the repeats of a row lets a large group of them spread over many tasks.
+        repeats = materialize(joined.where(left_over > 0).withColumn("number", F.monotonically_increasing_id()), "ties")
+        placed = running_sums(repeats, {"place": F.lit(1)}, ["number"], ["identity"])
+        taken = taken.union(placed.select("row", each + (F.col("place") <= left_over).cast("long")))
+    return taken.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+
+
+def drop_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose `identity` is not among the `unwanted`."""
+    return unmatched(documents.select(identity(), F.struct("*").alias("row")), unwanted, ["identity"]).select("row.*")

@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.llm.rows import identity, seeded_sample, take_rows
@@ -48,9 +48,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`, with all its columns: one with the least id."""
     grouped = _grouped(documents, shingle_words, max_distance)
-    firsts = grouped.where(F.col("identity") == F.col("first"))
-    is_first_row = F.row_number().over(Window.partitionBy("identity").orderBy("identity")) == 1
-    return take_rows(documents, identity(), firsts.select("identity", is_first_row.cast("int").alias("copies")))
+    copies = (F.col("identity") == F.col("first")).cast("int").alias("copies")
+    return take_rows(documents, identity(), grouped.select("identity", copies), F.max)
 
 
 def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
