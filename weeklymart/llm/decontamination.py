@@ -4,7 +4,7 @@ If a window of `w` characters occurs in a text with at most `k` edits, the two s
 q-grams, all on `k + 1` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
 only the windows and bands that reach this bound are aligned. The filter loses no match.
 
-The benchmark is indexed and broadcast in blocks of bounded size, and the documents are never shuffled.
+The benchmark is indexed and broadcast in blocks of bounded size, and the search never shuffles the documents.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.llm.grams import BREAK, FoldedTexts, GramSet, ranges
+from weeklymart.llm.rows import drop_rows, identity
 from weeklymart.llm.tasks import for_python, map_texts, share, utf8
 from weeklymart.operators.frames import union_all
 from weeklymart.operators.running import running_sums
@@ -84,13 +85,17 @@ def find_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """The rows, with all their columns, for which `find_contamination` finds nothing."""
-    clean = for_python(documents, "doc_id")
-    for number, block in enumerate(_blocks(benchmark, block_bytes)):
-        # A pass ends before the next begins, so that a worker holds one index at a time.
-        clean = materialize(clean, "clean") if number else clean
-        clean = clean.where(F.size(_matches(block, tolerance)) == 0)
-    return clean
+    """The rows, with all their columns, for which `find_contamination` finds nothing.
+
+    With several blocks, each pass writes down only which documents leak, and one join then drops them all.
+    """
+    texts, blocks = for_python(documents, "doc_id"), _blocks(benchmark, block_bytes)
+    leaks = (F.size(_matches(block, tolerance)) > 0 for block in blocks)
+    if len(blocks) == 1:
+        return texts.where(~next(leaks))
+    # A pass ends before the next begins, so that a worker holds one index at a time.
+    leaked = union_all(materialize(texts.where(leak).select(identity()), "leaked") for leak in leaks)
+    return drop_rows(documents, leaked)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
