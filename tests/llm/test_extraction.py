@@ -18,6 +18,8 @@ BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n + 60, 4)}</a>' for n in range(6))
 COMMENTS = f'<div class="comment"><p>{OTHER}</p></div>' * 30
 REPLIES = f"<article>{f'<p>{OTHER}</p>' * 5}</article>" * 8
+POSTS = "".join(f'<div><div class="k">reader {n} wrote</div><p>{OTHER}</p></div>' for n in range(9))
+TEASERS = "".join(f'<div><h4><a href="/{n}">Story {n}</a></h4><p>{OTHER}</p></div>' for n in range(9))
 SOUP = "<p> </p> <div> </div> <li> <td> <article> <nav> <form> <h1> </b> <![ <!-- &# < x".split()
 
 LAYOUTS = {
@@ -44,6 +46,14 @@ LAYOUTS = {
     "inner articles": f"<article><h1>Title</h1>{BODY}<section><h2>Replies</h2>{REPLIES}</section></article>",
     "comments as further articles": f"<main><article><h1>Title</h1>{BODY}</article>{REPLIES}</main>",
     "hidden": f'<div><h1>Title</h1>{BODY}<p hidden>{OTHER}</p><p style="display: none">{OTHER}</p></div>',
+    "unnamed comments": f"<div><h1>Title</h1>{BODY}</div><div><div>{POSTS}</div></div>",
+    "headed comments": f"<article><h1>Title</h1>{BODY}<section><h2>Comments (9)</h2>{POSTS}</section></article>",
+    "unnamed teasers": f"<div><h1>Title</h1>{BODY}</div><div>{TEASERS}</div>",
+    "unnamed notice": f"<div><p>{OTHER}</p></div><div><h1>Title</h1>{BODY}</div>",
+    "side column": f"<table><tr><td><h1>Title</h1>{BODY}<td><p>{OTHER}</table>",
+    "misnamed wrapper": f'<div class="content-sidebar"><div><h2>Title</h2>{BODY}</div><p class="side">{OTHER}</div>',
+    "misnamed article": f'<article class="post comments-open"><h2>Title</h2>{BODY}</article><div>Imprint</div>',
+    "form beside a footer": f"<form><ul>{LINKS}</ul><div><h2>Title</h2>{BODY}</div></form><div>Imprint</div>",
     "no container": f"<title>Tab</title><h1>Title</h1>{BODY}",
     "unclosed": f"<script>a='</p><p>'</script><div><h1><a href=/>Title</a><p><b>{ONE}<p>{TWO}</b></i></span><p>{THREE}",
 }
@@ -67,6 +77,29 @@ def test_a_large_table_does_not_displace_the_prose_around_it():
     assert page_text(page.encode()).split("\n") == [ONE, "h", *[TWO] * 20, THREE]
 
 
+def test_short_sections_and_lists_beside_the_best_container_stay():
+    page = f"<div><h1>Title</h1><section>{BODY * 3}</section><ul><li>a</ul><section><p>End.</p></section></div>"
+    assert page_text(page.encode()).split("\n") == ["Title", *[ONE, TWO, THREE] * 3, "a", "End."]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{POSTS}</div>",
+        f"<article><h1>Title</h1>{BODY}<div>{TEASERS}</div></article>",
+        f"<div><h1>Title</h1>{BODY}</div><div>{TEASERS}</div>".replace('"/', '"#'),
+    ],
+    ids=["a thread alone", "a list in the article", "sections that link to themselves"],
+)
+def test_entries_stay_where_they_are_the_content(page):
+    assert page_text(page.encode()).count(OTHER) == 9
+
+
+def test_comments_do_not_stand_in_for_a_missing_article():
+    assert page_text(f'<div id="comments"><h2>30 comments</h2>{COMMENTS}</div>'.encode()) == ""
+    assert page_text(f'<article></article><div class="sidebar"><h2>About</h2>{BODY}</div>'.encode()) == ""
+
+
 def test_links_discount_a_longer_text():
     teasers = f'<p><a href="/">{OTHER}</a></p>' * 5
     assert page_text(f"<div>{teasers}</div><div><p>{ONE}</p></div>".encode()) == ONE

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
 from operator import attrgetter
 
@@ -27,6 +28,8 @@ MARKED_POINTS = 25
 SIBLING_SHARE, RIVAL_SHARE = 0.2, 0.75
 MAX_LINK_DENSITY = 0.5
 SHORT_BLOCK = 25
+# An element is a feed, such as comments or teasers, if this share of its text lies in entries that open with a byline.
+FEED_SHARE = 0.8
 # No character has such a number, and Python refuses to read very long ones.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _SCORE = attrgetter("score")
@@ -48,9 +51,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 class _Element:
     """An element, with the counts of the readable text in and below it."""
 
-    chars = link_chars = article_chars = blocks = 0
+    chars = link_chars = article_chars = blocks = first_block = entries = entry_chars = 0
     points = 0.0
-    holds_title = holds_main = dropped = False
+    holds_title = holds_main = links_away = is_feed = dropped = False
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None) -> None:
         self.tag, self.parent = tag, parent
@@ -61,6 +64,7 @@ class _Element:
         self.unread = self.role == markup.FURNITURE or bool(parent and parent.unread)
         # The element that owns the text inside this one.
         self.block = self if parent is None or tag in markup.BLOCKS else parent.block
+        self.block.links_away |= tag == "a" and not (attributes.get("href") or "#").startswith("#")
 
     @property
     def link_density(self) -> float:
@@ -130,6 +134,7 @@ def page_text(html: bytes) -> str:
     _count_text(page)
     _drop_clutter(page)
     _count_text(page)
+    _drop_feeds(page)
     _pass_points(page)
     scored = [element for element in page.elements if element.points and element.score]
     if not scored:
@@ -145,7 +150,9 @@ def page_text(html: bytes) -> str:
 def _count_text(page: _Page) -> None:
     for element in page.elements:
         element.chars = element.link_chars = element.article_chars = element.blocks = 0
-    for text, owner, link_chars in page.blocks:
+        element.first_block = len(page.blocks)
+    for number, (text, owner, link_chars) in enumerate(page.blocks):
+        owner.first_block = min(owner.first_block, number)
         owner.chars += len(text)
         owner.link_chars += link_chars
         owner.blocks += 1
@@ -155,15 +162,18 @@ def _count_text(page: _Page) -> None:
         parent.link_chars += element.link_chars
         parent.article_chars += element.chars if element.role == markup.ARTICLE else element.article_chars
         parent.blocks += element.blocks
+        parent.first_block = min(parent.first_block, element.first_block)
         parent.holds_title |= element.holds_title or element.tag == "h1"
         parent.holds_main |= element.holds_main or element.role == markup.MAIN or element.is_titled_article
 
 
 def _drop_clutter(page: _Page) -> None:
     """Drop the blocks of suspect elements, but not of one that wraps the article, and not the article's own title."""
+    _mark_clutter(page)
+    if wrappers := _misnamed_wrappers(page):
+        _mark_clutter(page, wrappers)
     in_title_area = set()
     for element in page.elements[1:]:
-        element.dropped = element.parent.dropped or _is_clutter(element, page.elements[0].chars)
         is_own_header = element.role == markup.HEADER and element.in_content and not element.parent.dropped
         if (is_own_header and element.dropped) or (element.parent in in_title_area and element.role != markup.SUSPECT):
             in_title_area.add(element)
@@ -174,6 +184,27 @@ def _drop_clutter(page: _Page) -> None:
     ]
 
 
+def _mark_clutter(page: _Page, spared: Collection[_Element] = ()) -> None:
+    for element in page.elements[1:]:
+        is_clutter = element not in spared and _is_clutter(element, page.elements[0].chars)
+        element.dropped = element.parent.dropped or is_clutter
+
+
+def _misnamed_wrappers(page: _Page) -> set[_Element]:
+    """Where no trace of an article is left, the elements around a heading that leads most of the page's prose."""
+    left = sum(len(text) - link_chars for text, owner, link_chars in page.blocks if not owner.dropped)
+    marked = (element for element in page.elements if element.in_content or element.tag == "h1")
+    if left > 4 * SHORT_BLOCK or not all(element.dropped for element in marked):
+        return set()
+    most, wrappers = max(page.elements[0].chars / 2, 10 * SHORT_BLOCK), set()
+    for element in page.elements[:0:-1]:
+        if element.chars - element.link_chars > most:
+            text, owner, _ = page.blocks[element.first_block]
+            if wrappers or (owner.tag == "h2" and not markup.FEED_HEADING.fullmatch(text)):
+                wrappers.add(element)
+    return wrappers
+
+
 def _is_clutter(element: _Element, page_chars: int) -> bool:
     if element.holds_main or element.role not in (markup.HEADER, markup.SUSPECT):
         return False
@@ -182,6 +213,37 @@ def _is_clutter(element: _Element, page_chars: int) -> bool:
     return element.role == markup.HEADER or not (wraps_page or wraps_article)
 
 
+def _drop_feeds(page: _Page) -> None:
+    """Drop the comments and teasers that no name gives away: feeds that are headed as such, or follow the article."""
+    for element in page.elements[:0:-1]:
+        element.is_feed = element.entries > 1 and element.entry_chars >= FEED_SHARE * element.chars
+        if element.is_feed or _opens_with_byline(element, page):
+            element.parent.entries += element.entries if element.is_feed else 1
+            element.parent.entry_chars += element.chars
+    if not any(element.is_feed for element in page.elements):
+        return
+
+    titled = (element for element in page.elements if element.holds_title and element.blocks > 1)
+    articles = (element for element in titled if element.chars - element.link_chars > 4 * SHORT_BLOCK)
+    article = min(articles, key=attrgetter("chars"), default=page.elements[0])
+    for element in page.elements[1:]:
+        element.dropped = element.parent.dropped
+        if element.is_feed and not element.holds_title:
+            follows = element.first_block >= article.first_block + article.blocks and element.role is None
+            element.dropped |= follows or bool(markup.FEED_HEADING.fullmatch(page.blocks[element.first_block][0]))
+    page.blocks = [(text, owner, link_chars) for text, owner, link_chars in page.blocks if not owner.dropped]
+    _count_text(page)
+
+
+def _opens_with_byline(element: _Element, page: _Page) -> bool:
+    """Whether a short line that links elsewhere, or is set unlike the text after it, comes first in an element."""
+    if element.blocks < 2 or element.tag == "tr":
+        return False
+    (text, owner, _), (_, next_owner, _) = page.blocks[element.first_block : element.first_block + 2]
+    is_set_apart = owner.tag not in markup.PROSE and owner.kind != next_owner.kind
+    return len(text) <= 3 * SHORT_BLOCK and (owner.links_away or is_set_apart)
+
+
 def _pass_points(page: _Page) -> None:
     for text, owner, link_chars in page.blocks:
         points = min(len(text) / SHORT_BLOCK, 1) + sum(map(text.count, markup.COMMAS)) + min(len(text) / 100, 3)
@@ -225,12 +287,15 @@ def _with_siblings(best: _Element, elements: list[_Element]) -> set[_Element]:
     def continues(sibling: _Element) -> bool:
         if best.role in (markup.ARTICLE, markup.MAIN):
             return sibling.tag == "h1" and not best.holds_title
+        # An article begins at its title, and does not run on into the next column of a layout.
+        is_outside = sibling.first_block < best.first_block or best.tag == "td"
+        if best.holds_title and is_outside and not sibling.holds_title:
+            return False
         strong = sibling.points * (1 - sibling.link_density) >= SIBLING_SHARE * best.points > 0
         is_title = sibling.holds_title and sibling.blocks == 1 and not best.holds_title
-        alike = sibling.kind == best.kind and best.kind[1] is not None
-        return sibling.link_density < MAX_LINK_DENSITY / 2 and (
-            strong or alike or is_title or sibling.tag in markup.PROSE
-        )
+        alike = sibling.kind == best.kind and (best.kind[1] is not None or best.tag == "section")
+        is_prose = sibling.tag in markup.PROSE or (sibling.tag in markup.INSETS and not best.holds_title)
+        return sibling.link_density < MAX_LINK_DENSITY / 2 and (strong or alike or is_title or is_prose)
 
     return {best, *(element for element in elements[1:] if element.parent is best.parent and continues(element))}
 

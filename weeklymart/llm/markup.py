@@ -15,6 +15,8 @@ PROSE = HEADINGS | _words("p pre blockquote")
 # Elements that are only ever a part of an article.
 PARTS = _words("blockquote dd dl figure li ol tbody ul")
 CONTAINERS = _words("center div dl ol section table ul")
+# What stands between an article's paragraphs.
+INSETS = _words("dl figure ol table ul")
 BLOCKS = PROSE | PARTS | CONTAINERS | _words(
     "address article aside caption details dialog dt fieldset figcaption footer form header hgroup legend main menu "
     "nav summary tbody td tfoot th thead tr"
@@ -34,6 +36,12 @@ ENDED_BY = {
 }
 # Latin, Arabic, ideographic and full-width commas.
 COMMAS = ",،、，"
+# Headings over readers' comments, in English, German, French and Spanish, and over teasers of other pages.
+FEED_HEADING = re.compile(
+    r"(?:\d+ |readers?'?s? )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)\W*\d*\W*"
+    r"|(?:related|more|popular|recent) (?:articles|posts|stories)\W*",
+    re.IGNORECASE,
+)
 
 # Furniture is never read. Suspects are dropped unless they wrap the article. Of a header only a title can stay.
 FURNITURE, SUSPECT, HEADER = "furniture", "suspect", "header"
