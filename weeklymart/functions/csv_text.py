@@ -16,6 +16,7 @@ NULL_MARKERS = ("", "NULL", "null")
 _LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _AFTER_COMMA = r',((?:"[^"]*+(?:""[^"]*+)*+"?)?+[^,]*+)'
+_OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 
 
 def records(body: str, multi_line: bool) -> Column:
@@ -24,6 +25,11 @@ def records(body: str, multi_line: bool) -> Column:
     return F.array_remove(F.regexp_extract_all(body, F.lit(rf"\n({record})"), 1), "")
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that begins with this line goes on in the next."""
+    return line.rlike(rf'\A(?:(?:{_OPEN_QUOTE}"?)?+[^,]*+,)*+{_OPEN_QUOTE}\z')
+
+
 def fields(record: str) -> Column:
     """A record's fields as an array of text. A quote that is never closed runs to the record's end."""
 

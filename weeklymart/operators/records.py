@@ -12,6 +12,7 @@ from weeklymart.functions import csv_text
 from weeklymart.functions.conditions import any_null, any_of, first_label
 from weeklymart.functions.parsing import decimal_number, midnight, whole_number
 from weeklymart.operators.frames import evaluate_once
+from weeklymart.operators.running import running_maxima, running_sums
 
 _READERS = {"timestamp_ntz": midnight, "double": decimal_number, "bigint": whole_number}
 
@@ -41,6 +42,30 @@ def parse_own_files(files: DataFrame, feed: Feed) -> DataFrame:
     return _split(files, feed).withColumns(values).drop("record", "fields")
 
 
+def join_record_lines(lines: DataFrame) -> DataFrame:
+    """Put together the records of files that were read as lines, where quotes may enclose line breaks.
+
+    `lines` has `object_key`, the text as `value`, and a `place` that orders a file's lines. The result has `object_key`
+    and a `value` for each record after a file's first line. No task sees a whole file: a line keeps, flips or settles
+    whether the text after it is in quotes, so running sums tell that for every line.
+    """
+    file, order = ["object_key"], ["place"]
+    opens, stays_open = (csv_text.ends_in_quotes(F.concat(F.lit(start), "value")).cast("int") for start in ("", '"'))
+    effects = lines.select(*file, *order, opens.alias("opens"), stays_open.alias("stays_open"))
+    flips = (F.col("opens") > F.col("stays_open")).cast("int")
+    counted = running_sums(effects, {"number": F.lit(1), "flips": flips}, order, file)
+
+    settled = F.when(F.col("number") == 1, 0).when(F.col("opens") == F.col("stays_open"), F.col("opens"))
+    anchor = F.when(settled.isNotNull(), F.struct("number", (settled + F.col("flips")).alias("parity")))
+    anchored = running_maxima(counted, {"anchor": anchor}, order, file)
+    is_last = 1 - (F.col("anchor.parity") + F.col("flips")) % 2
+    ended = running_sums(anchored, {"ended": is_last}, order, file).where(F.col("number") > 1)
+
+    numbered = ended.select(*file, *order, (F.col("ended") - is_last).alias("record")).join(lines, [*file, *order])
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "value")))["value"], "\n")
+    return numbered.groupBy(*file, "record").agg(text.alias("value")).drop("record")
+
+
 def _split(files: DataFrame, feed: Feed, keep_empty: bool = False) -> DataFrame:
     explode = F.explode_outer if keep_empty else F.explode
     records = files.withColumn("record", explode(csv_text.records("body", feed.multi_line_records))).drop("body")

@@ -35,6 +35,8 @@ _ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size": pa.int64(), "modif
 _CLOSED_TO_SPARK = re.compile(r"(?:^|/)[_.][^/]*\Z|\._COPYING_\Z|[:*?\[\]{}\\]")
 
 Batches = Iterator[pa.RecordBatch]
+# From lines (`object_key`, `place`, `value`) to records (`object_key`, `value`).
+LineJoiner = Callable[[DataFrame], DataFrame]
 
 
 def land_objects(objects: DataFrame, root: str) -> int:
@@ -68,22 +70,24 @@ def list_objects(spark: SparkSession, root: str, prefixes: Sequence[str] = ("",)
     return entries.mapInArrow(partial(open_folders, Bucket.files), _ENTRIES)
 
 
-def read_objects(listing: DataFrame, root: str, whole_bytes: int | None = None) -> Iterator[DataFrame]:
+def read_objects(
+    listing: DataFrame, root: str, whole_bytes: int | None = None, join_lines: LineJoiner | None = None
+) -> Iterator[DataFrame]:
     """`object_key` and `body` of the listed files, as one DataFrame for each group of files, and at least one.
 
     Finish with a group before taking the next, so that this process holds the names of only one. Bytes that are not
     UTF-8 become replacement characters.
 
     A file over `whole_bytes` is split among tasks. It comes as one row for each line but its first, with an empty line
-    before it in that one's place.
+    before it in that one's place. Where records span lines, `join_lines` makes them of the lines, for one row each.
     """
-    spark = listing.sparkSession
+    spark, read_large = listing.sparkSession, partial(_read_records, join_lines) if join_lines else _read_lines
     files, groups = Files(spark, root), _groups(listing.select("object_key", "size").toLocalIterator(True))
     for group in chain([next(groups, [])], groups):
-        sizes = {_read_whole: {}, _read_lines: {}, _read_without_spark: {}}
+        sizes = {_read_whole: {}, read_large: {}, _read_without_spark: {}}
         for key, size in group:
             is_closed, is_large = not size or _CLOSED_TO_SPARK.search(key), whole_bytes and size > whole_bytes
-            sizes[_read_without_spark if is_closed else _read_lines if is_large else _read_whole][key] = size
+            sizes[_read_without_spark if is_closed else read_large if is_large else _read_whole][key] = size
         nothing = spark.range(0).selectExpr("'' AS object_key", "'' AS body")
         yield union_all([read(spark, files, own) for read, own in sizes.items() if own] or [nothing])
 
@@ -123,8 +127,18 @@ def _read_lines(spark: SparkSession, files: Files, sizes: dict[str, int]) -> Dat
     marked = lines.join(F.broadcast(firsts.select("object_key", F.md5("first").alias("first"))), "object_key")
     is_like_first = in_first_split & (F.md5("value") == F.col("first"))
     others, alike = (marked.where(side).select("object_key", "value") for side in (~is_like_first, is_like_first))
-    body = F.concat(F.lit("\n"), F.make_valid_utf8("value"), F.lit("\n"))
-    return others.union(alike.exceptAll(firsts)).select("object_key", body.alias("body"))
+    return _as_bodies(others.union(alike.exceptAll(firsts)))
+
+
+def _read_records(join_lines: LineJoiner, spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
+    lines = _scan(spark, spark.read.format("text").option("lineSep", "\n"), files, sizes)
+    place = F.struct("file_block_start", F.monotonically_increasing_id().alias("line")).alias("place")
+    placed = lines.select("object_key", place, F.make_valid_utf8("value").alias("value"))
+    return _as_bodies(join_lines(materialize(placed, "lines")))
+
+
+def _as_bodies(records: DataFrame) -> DataFrame:
+    return records.select("object_key", F.concat(F.lit("\n"), F.make_valid_utf8("value"), F.lit("\n")).alias("body"))
 
 
 def _read_without_spark(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.feeds import Feed
+from weeklymart.operators.records import join_record_lines
 from weeklymart.sources.objects import list_objects, read_objects
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -56,7 +57,8 @@ def list_stage_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_stage_files(listing: DataFrame, feed: Feed, folder: str) -> Iterator[DataFrame]:
-    """`file_path` and `body` of the non-empty files, in groups. Where a line is a record, large ones come in lines."""
+    """`file_path` and `body` of the non-empty files, in groups. Large ones come a record at a time."""
     objects = listing.where(F.col("size") > 0).withColumnRenamed("file_path", "object_key")
-    for group in read_objects(objects, folder, None if feed.multi_line_records else WHOLE_FILE_BYTES):
+    join_lines = join_record_lines if feed.multi_line_records else None
+    for group in read_objects(objects, folder, WHOLE_FILE_BYTES, join_lines):
         yield group.toDF("file_path", "body")
