@@ -4,13 +4,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
 from tests.llm.support import prose, stored_rows, table, write_corpus
 from tests.support import rows_of
-from weeklymart.llm import queries
+from weeklymart.llm import queries, simhash
 from weeklymart.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
 from weeklymart.operators.components import component_roots
 
@@ -32,6 +33,11 @@ def plain_groups(texts):
     return sorted((doc_id, f"{prints[doc_id]:016x}", min(groups[doc_id])) for doc_id in prints)
 
 
+def use_several_trees(monkeypatch):
+    monkeypatch.setattr(simhash, "SINGLE_TREE_DEPTH", 1)
+    monkeypatch.setattr(simhash, "OVERLAPPING_LEVELS", 1)
+
+
 def test_groups_are_those_of_brute_force(spark, sample_tables, tmp_path):
     odd = [None, "", " \t\x0b", "One", "one  TWO", "É\u00a0x y\x1cz", "é\u00a0x y\x1cz", "a b c d", prose(1, 70_000)]
     texts = [(row["doc_id"], row["text"]) for row in stored_rows(sample_tables, "documents")[:400]]
@@ -42,8 +48,10 @@ def test_groups_are_those_of_brute_force(spark, sample_tables, tmp_path):
     assert len({row[1] for row in expected}) > len({row[2] for row in expected})
 
 
-@pytest.mark.parametrize("distance", [2, 5])
-def test_every_close_pair_is_found_once_across_many_shards(spark, distance):
+@pytest.mark.parametrize("distance, several_trees", [(2, False), (5, False), (2, True)])
+def test_every_close_pair_is_found_once_across_many_shards(spark, monkeypatch, distance, several_trees):
+    if several_trees:
+        use_several_trees(monkeypatch)
     rng, points = random.Random(distance), set()
     for _ in range(30):
         point = rng.getrandbits(64)
@@ -55,7 +63,16 @@ def test_every_close_pair_is_found_once_across_many_shards(spark, distance):
     assert found == [pair for pair in combinations(sorted(points), 2) if (pair[0] ^ pair[1]).bit_count() <= distance]
 
 
-def test_a_dense_group_is_connected_by_far_fewer_links_than_it_has_pairs(spark):
+def test_a_point_visits_no_more_shards_as_they_multiply():
+    points, own_bits = np.random.default_rng(0).integers(2**64, size=100_000, dtype=np.uint64), np.uint64(2**21 - 1)
+    few, many = (len(simhash._top_of_tree(points, depth, own_bits).shards_of(points, 2)[0]) for depth in (7, 11))
+    assert many < 1.2 * few < 6 * len(points)
+
+
+@pytest.mark.parametrize("several_trees", [False, True])
+def test_a_dense_group_is_connected_by_far_fewer_links_than_it_has_pairs(spark, monkeypatch, several_trees):
+    if several_trees:
+        use_several_trees(monkeypatch)
     cubes = [(corner << 40) + bits for corner in (0, 255) for bits in range(1_024)]
     links = close_pairs(spark.createDataFrame(pa.table({"fingerprint": cubes})), 2, links_only=True).toArrow()
     assert len(links) < len(cubes) * (10 + 45) / 2 / 3

@@ -3,6 +3,10 @@
 Equal fingerprints are merged first, so a group of copies of any size is one point. The top of the tree deals the
 points into shards, and each point also queries the shards whose boundary its ball overlaps. Each shard then grows the
 rest of the tree in a task. A branch is left out only where the triangle inequality rules it out, so no pair is lost.
+
+Each level makes a ball overlap about a third more shards. So a very large corpus gets one tree more than bits may
+differ, whose upper levels each measure the distance on their own share of the bits. A close pair is equal in one share,
+and that tree's upper levels cannot part it, so only the lower ones overlap and the shuffle grows linearly.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.llm.rows import identity, seeded_sample, take_rows
-from weeklymart.llm.tasks import Batches, for_python, map_texts
+from weeklymart.llm.tasks import Batches, for_python, map_texts, share
 from weeklymart.operators.components import component_roots
 from weeklymart.operators.joins import join_lookup
 from weeklymart.session import task_count
@@ -30,6 +35,9 @@ LEAF_POINTS = 128
 # The sample only places the boundaries of the shards. It decides their balance, never which pairs are found.
 SAMPLE_PER_SHARD, MAX_SAMPLE = 64, 4_000_000
 VANTAGE_TRIALS = 8
+# Beyond this depth there are several trees, of which only so many lower levels measure all bits.
+SINGLE_TREE_DEPTH, OVERLAPPING_LEVELS = 10, 6
+_ALL_BITS = np.uint64(2**64 - 1)
 _SHINGLES_AT_ONCE = 32_768
 _QUERIES_AT_ONCE = 4_096
 
@@ -75,15 +83,23 @@ def close_pairs(
     shards = max(count / shard_points, min(task_count(points.sparkSession), count / LEAF_POINTS), 1)
     depth = math.ceil(math.log2(shards))
     sample = seeded_sample(points, "fingerprint", min(SAMPLE_PER_SHARD << depth, MAX_SAMPLE), seed=0).toArrow()
-    route = partial(_route, *_top_of_tree(_unsigned(sample["fingerprint"]), depth), max_distance)
-    routed = points.select("fingerprint").mapInArrow(route, "shard long, fingerprint long, at_home boolean")
-
-    def search(shard: Batches) -> Batches:
-        for pairs in _search_shard(pa.Table.from_batches(shard), max_distance):
+    trees = max_distance + 1 if depth > SINGLE_TREE_DEPTH else 0
+    shares = [np.uint64(sum(1 << bit for bit in range(tree, 64, trees))) for tree in range(trees)] or [np.uint64(0)]
+    tops = [_top_of_tree(_unsigned(sample["fingerprint"]), depth, bits) for bits in shares]
+    route = partial(_route, share(points.sparkSession, tops), max_distance)
+    routed = points.select("fingerprint").mapInArrow(route, "tree long, shard long, fingerprint long, at_home boolean")
+
+    def search(batches: Batches) -> Batches:
+        shard = pa.Table.from_batches(batches)
+        for pairs in _search_shard(shard, max_distance):
+            # A pair belongs to the first tree in whose share of the bits it is equal.
+            owners = np.argmax([(pairs[0] ^ pairs[1]) & bits == 0 for bits in shares], axis=0)
+            pairs = np.ascontiguousarray(pairs[:, owners == shard["tree"][0].as_py()])
             yield pa.record_batch(list((_stars(pairs) if links_only else pairs).view(np.int64)), ["one", "other"])
 
     # The rows are small and the search is not, so the number of tasks must not follow their size.
-    return routed.repartition(1 << depth, "shard").groupBy("shard").applyInArrow(search, "one long, other long")
+    sharded = routed.repartition(len(tops) << depth, "tree", "shard").groupBy("tree", "shard")
+    return sharded.applyInArrow(search, "one long, other long")
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -129,31 +145,50 @@ def _best_split(points: np.ndarray) -> tuple[np.uint64, int]:
     return vantages[trial], int(radius)
 
 
-def _top_of_tree(sample: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vantage point and radius of each node. Node 1 is the root; node n has 2n inside its ball, 2n + 1 outside."""
-    vantages, radii = np.zeros(1 << depth, np.uint64), np.full(1 << depth, 32)
-    members = {1: sample}
-    for node in range(1, 1 << depth):
-        points = members.pop(node)
-        if len(points) > 1:
-            vantages[node], radii[node] = _best_split(points)
-        outside = _distances(points, vantages[node]) > radii[node]
-        members[2 * node], members[2 * node + 1] = points[~outside], points[outside]
-    return vantages, radii
+class _Top:
+    """The vantage point, measured bits and radius of each node. Node 1 is the root; 2n is inside node n's ball."""
 
+    def __init__(self, vantages: np.ndarray, bits: np.ndarray, radii: np.ndarray) -> None:
+        self.vantages, self.bits, self.radii = vantages, bits, radii
 
-def _route(vantages: np.ndarray, radii: np.ndarray, reach: int, batches: Batches) -> Batches:
-    """Send each point to its own shard and to the later ones within its reach. Earlier ones send theirs to it."""
-    for batch in batches:
-        points = _unsigned(batch["fingerprint"])
+    def beyond(self, points: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+        """How far each point lies outside its node's ball."""
+        return _distances(points & self.bits[nodes], self.vantages[nodes]) - self.radii[nodes]
+
+    def shards_of(self, points: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each point with its own shard and the later ones within its reach, and whether it is at home there."""
         nodes, at_home = np.ones(len(points), np.int64), np.ones(len(points), bool)
-        for _ in range(len(vantages).bit_length() - 1):
-            beyond = _distances(points, vantages[nodes]) - radii[nodes]
+        for _ in range(len(self.radii).bit_length() - 1):
+            beyond, reach = self.beyond(points, nodes), max_distance * (self.bits[nodes] == _ALL_BITS)
             inner, outer = beyond <= np.where(at_home, 0, reach), beyond > -reach
             points = np.concatenate([points[inner], points[outer]])
             nodes = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
             at_home = np.concatenate([at_home[inner], (at_home & (beyond > 0))[outer]])
-        yield pa.record_batch({"shard": nodes, "fingerprint": points.view(np.int64), "at_home": at_home})
+        return points, nodes, at_home
+
+
+def _top_of_tree(sample: np.ndarray, depth: int, own_bits: np.uint64) -> _Top:
+    """Upper nodes measure `own_bits`, unless those part their points unevenly, as in a large group of near copies."""
+    top = _Top(np.zeros(1 << depth, np.uint64), np.full(1 << depth, _ALL_BITS), np.full(1 << depth, 32))
+    members = {1: sample}
+    for node in range(1, 1 << depth):
+        points = members.pop(node)
+        for bits in (own_bits, _ALL_BITS) if node.bit_length() <= depth - OVERLAPPING_LEVELS else (_ALL_BITS,):
+            if len(points) > 1:
+                top.bits[node], (top.vantages[node], top.radii[node]) = bits, _best_split(points & bits)
+            outside = top.beyond(points, node) > 0
+            if len(points) <= 3 * outside.sum() <= 2 * len(points):
+                break
+        members[2 * node], members[2 * node + 1] = points[~outside], points[outside]
+    return top
+
+
+def _route(tops: Broadcast, max_distance: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for tree, top in enumerate(tops.value):
+            points, nodes, at_home = top.shards_of(_unsigned(batch["fingerprint"]), max_distance)
+            place = {"tree": np.full(len(nodes), tree), "shard": nodes}
+            yield pa.record_batch({**place, "fingerprint": points.view(np.int64), "at_home": at_home})
 
 
 def _search_shard(shard: pa.Table, reach: int) -> Iterator[np.ndarray]:
