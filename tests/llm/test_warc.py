@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from weeklymart.llm.warc_format import gzip_member, read_records
 from weeklymart.llm.warc_source import WarcSource, read_warc, write_warc
 
 NESTED = b"\r\n\r\nWARC/1.0\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+PACKED = gzip.compress(NESTED)
+PACKED_CHUNK = b"%x\r\n%b\r\n" % (len(PACKED), PACKED)
 
 
 def record(kind, block, *lines):
@@ -123,6 +126,29 @@ def test_a_cut_file_is_an_error_unless_damage_is_skipped(tmp_path, packing, payl
     assert len(values(reader_of(tmp_path, skip_damaged="true"), "offset")) == 3
 
 
+@pytest.mark.parametrize(
+    "fields, body, plain, left",
+    [
+        (["Transfer-Encoding: chunked"], b"3;x=y\r\na\r\n\r\n1\r\nb\r\n0\r\n\r\n", b"a\r\nb", []),
+        (["Content-Encoding: GZIP"], PACKED, NESTED, []),
+        (["Content-Encoding: deflate"], zlib.compress(NESTED, wbits=-15), NESTED, []),
+        (["Content-Encoding: gzip", "Transfer-Encoding: chunked"], PACKED_CHUNK + b"0\r\n\r\n", NESTED, []),
+        (["Content-Encoding: gzip", "Transfer-Encoding: chunked"], PACKED, NESTED, ["chunked"]),
+        (["Transfer-Encoding: chunked"], PACKED_CHUNK, PACKED_CHUNK, ["chunked"]),
+        (["Content-Encoding: gzip"], PACKED[:-9], PACKED[:-9], ["gzip"]),
+        (["Content-Encoding: br"], b"other", b"other", ["br"]),
+    ],
+    ids=["chunked", "gzip", "bare deflate", "both", "unchunked before", "cut chunks", "cut gzip", "unknown"],
+)
+def test_http_codings_are_undone_only_on_request(tmp_path, fields, body, plain, left):
+    block = "\r\n".join(["HTTP/1.1 200 OK", *fields, "", ""]).encode() + body
+    (tmp_path / "a.warc").write_bytes(record("response", block, "Content-Type: application/http"))
+    assert values(reader_of(tmp_path), "payload") == [body]
+    decoding = reader_of(tmp_path, decode_bodies="true")
+    assert values(decoding, "payload") == [plain]
+    assert [value for name, value in values(decoding, "http_headers")[0] if name.endswith("-encoding")] == left
+
+
 def test_odd_pages_survive_the_archive(spark_as_if_large, tmp_path):
     long_page, nested = "é𝔸" * 1_000_000, NESTED.decode()
     rows = [(n, f"http://x/{n}", nested) for n in (1, 1, 2, 3, 3, None)]

@@ -48,14 +48,14 @@ def read_pages(spark: SparkSession, folder: str, content: Callable[[Column], Col
     """`page_id`, `url`, `record_type`, `refers_to` (a page id) and `content` of each response and revisit in a folder.
 
     The content is the full payload, or what `content` makes of it before it is handed on to the revisits. It is null
-    for a revisit whose response is not in the folder. The payloads are decoded once.
+    for a revisit whose response is not in the folder. Payloads are read once, without HTTP chunks and compression.
     """
     page_id = F.col("warc_page_id").try_cast("long").alias("page_id")
     common = [page_id, F.nullif("target_uri", F.lit(NO_ADDRESS)).alias("url"), "record_type"]
 
     def records(record_type: str, payloads: bool) -> DataFrame:
         wanted = F.col("record_type") == record_type
-        return read_warc(spark, folder, wanted, payloads=payloads, extra_headers=PAGE_ID_FIELD)
+        return read_warc(spark, folder, wanted, payloads=payloads, decode_bodies=True, extra_headers=PAGE_ID_FIELD)
 
     made = (content(F.col("payload")) if content else F.col("payload")).alias("content")
     responses = materialize(records("response", True).select(*common, "record_id", made), "responses")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 COMPRESSION_LEVEL = 3
+MAX_INFLATED_BYTES = 256 * 1024 * 1024
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _GZIP = b"\x1f\x8b"
 # A gzip header whose extra field "sl" holds the member's length and its inflated length, so readers can skip it.
 _SKIPPABLE = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
@@ -83,6 +87,47 @@ def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
             raise ValueError(f"the record at {offset} is cut off")
 
 
+def decode_body(body: bytes, fields: dict[str, str]) -> tuple[bytes, dict[str, str]]:
+    """An HTTP body without its chunks and its gzip or deflate compression, and the header fields that then describe it.
+
+    A body that is not coded as stated stays as it is, since some crawlers decode it and keep the fields. So does one in
+    another coding, a cut one, and one that would inflate beyond `MAX_INFLATED_BYTES`.
+    """
+    for name in ("transfer-encoding", "content-encoding"):
+        if name in fields:
+            plain = body
+            for coding in reversed(fields[name].lower().replace(",", " ").split()):
+                if coding not in _DECODERS or (plain := _DECODERS[coding](plain)) is None:
+                    break
+            else:
+                others = {field: value for field, value in fields.items() if field != name}
+                body, fields = plain, others | {"content-length": str(len(plain))}
+    return body, fields
+
+
+def _unchunked(body: bytes) -> bytes | None:
+    chunks, position = [], 0
+    while size_line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(size_line[1], 16)):
+            return b"".join(chunks)
+        position = size_line.end() + size
+        chunks.append(body[size_line.end() : position])
+    return None
+
+
+def _inflated(body: bytes) -> bytes | None:
+    """Servers send deflated data with a gzip header, a zlib header or none."""
+    for window in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        with suppress(zlib.error):
+            plain = (inflater := zlib.decompressobj(window)).decompress(body, MAX_INFLATED_BYTES)
+            if inflater.eof and not inflater.unused_data.strip():
+                return plain
+    return None
+
+
+_DECODERS = {"identity": bytes, "chunked": _unchunked, "gzip": _inflated, "x-gzip": _inflated, "deflate": _inflated}
+
+
 def _at_record(stream: BinaryIO, offset: int) -> bool:
     """Read on to the end of the next version line, and tell whether there is one."""
     while (line := stream.readline(_READ_AHEAD)).isspace():

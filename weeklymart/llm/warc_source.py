@@ -5,6 +5,7 @@ conditions on header columns are tested before a record's block is touched, and
 payload is. Options of the reader:
 
     payloads         "false" leaves `payload` null and never decodes one
+    decode_bodies    "true" undoes HTTP chunking and compression; `http_headers` then name only the codings left
     extra_headers    names of further header fields, separated by commas, that become columns: WARC-Page-ID gives
                      `warc_page_id`
     partition_bytes  the size up to which files share a partition; a file is never split
@@ -33,7 +34,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from weeklymart.llm.tasks import Batches
-from weeklymart.llm.warc_format import Record, gzip_member, read_records, record_bytes
+from weeklymart.llm.warc_format import Record, decode_body, gzip_member, read_records, record_bytes
 from weeklymart.sources.bucket import Bucket
 from weeklymart.sources.files import Files
 
@@ -120,6 +121,7 @@ class WarcReader(ds.DataSourceReader):
         self.root, self.schema = _root(options), to_arrow_schema(schema)
         self.headers = {column: name.lower() for column, name in _header_columns(options).items()}
         self.payloads = options.get("payloads", "true").lower() == "true" and "payload" in schema.names
+        self.decode_bodies = options.get("decode_bodies", "false").lower() == "true"
         self.skip_damaged = options.get("skip_damaged", "false").lower() == "true"
         self.partition_bytes = int(options.get("partition_bytes", PARTITION_BYTES))
         self.on_file, self.on_header, self.on_http = [], [], []
@@ -175,7 +177,10 @@ class WarcReader(ds.DataSourceReader):
         row["http_content_type"] = fields.get("content-type")
         if not _meets(row, self.on_http):
             return None
-        return row | {"payload": record.read_rest() if self.payloads else None}
+        row["payload"] = record.read_rest() if self.payloads else None
+        if self.decode_bodies and row["payload"]:
+            row["payload"], row["http_headers"] = decode_body(row["payload"], fields)
+        return row
 
 
 @dataclass
