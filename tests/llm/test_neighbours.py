@@ -46,6 +46,16 @@ def test_clustered_vectors_need_few_probes_even_from_a_small_sample(spark):
     assert recall(found, list(brute_force(vectors, range(0, 3_000, 100)))) >= 0.9
 
 
+def test_parts_are_cut_again_where_one_sample_cannot_teach_enough(spark):
+    vectors = dict(enumerate(clustered(6_000).tolist())) | {6_000 + n: [1.0] * 8 for n in range(3_000)}
+    rows = table(spark, "embeddings", vectors.items())
+    index = build_index(rows, sample_rows=256)
+    assert index.router.top.parts <= 8 < len(index.part_sizes) and sum(index.part_sizes) == 9_000
+    assert index.probes <= len(index.part_sizes) / 3
+    found = rows_of(search(index, rows.where("vec_id % 100 = 0")))
+    assert recall(found, list(brute_force(vectors, range(0, 9_000, 100)))) >= 0.9
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_lesser_id_across_cells_and_blocks(spark):
     usable = {n: [1.0, 1.0] for n in range(30)} | {30 + n: [float(n % 4), float(n // 4 - 9)] for n in range(12)}
     usable[50] = [float(2**100), 1.0]

@@ -7,6 +7,7 @@ the index is built. Large parts are cut into cells and many queries into blocks,
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass, replace
 
@@ -15,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from weeklymart.llm.routing import Router
-from weeklymart.llm.rows import seeded_sample
+from weeklymart.llm.routing import NestedRouter, Router, fit_router
+from weeklymart.llm.rows import seeded_sample, seeded_share
 from weeklymart.llm.tasks import share
 from weeklymart.session import task_count
 from weeklymart.sources.scratch import interim_table, materialize
 
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS, SAMPLE_ROWS_PER_PART = 10_000, 32
+# The weights of all routers together, which are collected and broadcast.
+MAX_ROUTER_NUMBERS = 16_000_000
 TRIAL_QUERIES = 256
 # The numbers in one cell of vectors or one block of queries, and the distances that are computed in one step.
 CELL_NUMBERS, DISTANCES_AT_ONCE = 2_000_000, 1_000_000
@@ -35,7 +38,7 @@ class VectorIndex:
 
     rows: DataFrame
     dimensions: int
-    router: Router | None
+    router: Router | NestedRouter | None
     part_sizes: list[int]
     probes: int = 1
     recall: float = 1.0
@@ -49,7 +52,10 @@ def build_index(
     sample_rows: int = SAMPLE_ROWS,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable row of `vectors` (`vec_id`, `embedding`). The router learns from at most `sample_rows`.
+    """Index every usable row of `vectors` (`vec_id`, `embedding`). A router learns from at most `sample_rows`.
+
+    Unless given, the `parts` grow with the root of the number of rows. Where that is over twice what one sample can
+    teach, each part is cut again by a router of its own, which a task fits on a sample of that part.
 
     `TRIAL_QUERIES` other rows are then searched by brute force, and the index probes as few parts as find
     `target_recall` of their true neighbours.
@@ -65,21 +71,15 @@ def build_index(
 
     with interim_table(_one_per_id(vectors, dimensions), "vectors") as distinct:
         sample = np.unique(_matrix(seeded_sample(distinct, "vec_id", sample_rows, seed).toArrow()["embedding"]), axis=0)
-        parts = max(1, min(parts or min(math.isqrt(count) // 4, len(sample) // 32), len(sample)))
-        router = Router(sample, parts, seed)
-        shared = share(vectors.sparkSession, router)
-
-        @F.arrow_udf("int")
-        def home(embeddings: pa.Array) -> pa.Array:
-            return pa.array(shared.value.home(_matrix(embeddings)), pa.int32())
+        wanted = parts or min(math.isqrt(count) // 4, MAX_ROUTER_NUMBERS // dimensions)
+        router = fit_router(sample, max(1, min(wanted, len(sample) // (1 if parts else SAMPLE_ROWS_PER_PART))), seed)
+        index = _file_under(router, distinct, dimensions)
+    if count > sample_rows and wanted > 2 * router.parts:
+        index = _file_under(_cut_again(index, wanted, sample_rows, seed), index.rows, dimensions)
 
-        rows = materialize(distinct.withColumn("part", home("embedding")), "index")
-    sizes = dict(rows.groupBy("part").count().collect())
-    index = VectorIndex(rows, dimensions, router, [sizes.get(part, 0) for part in range(parts)])
-
-    trials = materialize(seeded_sample(rows, "vec_id", TRIAL_QUERIES, seed + 1), "trials")
+    trials = materialize(seeded_sample(index.rows, "vec_id", TRIAL_QUERIES, seed + 1), "trials")
     curve = recall_by_probes(index, trials, neighbours)
-    probes = min(int(np.searchsorted(curve, target_recall)) + 1, parts)
+    probes = min(int(np.searchsorted(curve, target_recall)) + 1, len(curve))
     return replace(index, probes=probes, recall=float(curve[probes - 1]))
 
 
@@ -105,6 +105,43 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, neighbours: int = 1
     return so_far / so_far[-1] if found else np.ones(parts)
 
 
+def _file_under(router: Router | NestedRouter, vectors: DataFrame, dimensions: int) -> VectorIndex:
+    shared = share(vectors.sparkSession, router)
+
+    @F.arrow_udf("int")
+    def home(embeddings: pa.Array) -> pa.Array:
+        return pa.array(shared.value.home(_matrix(embeddings)), pa.int32())
+
+    rows = materialize(vectors.withColumn("part", home("embedding")), "index")
+    sizes = dict(rows.groupBy("part").count().collect())
+    return VectorIndex(rows, dimensions, router, [sizes.get(part, 0) for part in range(router.parts)])
+
+
+def _cut_again(index: VectorIndex, parts: int, sample_rows: int, seed: int) -> NestedRouter:
+    """A router with about so many `parts`, which the present ones share by their sizes."""
+    sizes, inputs = index.part_sizes, index.dimensions + 1
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        part = drawn["part"][0].as_py()
+        sample = np.unique(_matrix(drawn.sort_by("vec_id")["embedding"][:sample_rows]), axis=0)
+        own_parts = min(round(parts * sizes[part] / sum(sizes)), len(sample) // SAMPLE_ROWS_PER_PART)
+        own = fit_router(sample, max(own_parts, 1), seed)
+        return pa.table({"part": [part], "centre": [own.centre], "scale": [own.scale], "flat": [own.weights.ravel()]})
+
+    drawn = index.rows.where(seeded_share("vec_id", F.try_divide(F.lit(sample_rows), _of_part(sizes)), seed + 2))
+    spread = drawn.repartition(len(sizes), "part").groupBy("part")
+    fitted = spread.applyInArrow(fit, "part long, centre array<double>, scale double, flat array<double>").toArrow()
+    inner = [replace(index.router, weights=np.zeros((inputs, 1)))] * len(sizes)
+    for part, centre, scale, flat in zip(*(column.to_numpy() for column in fitted.columns)):
+        inner[part] = Router(centre, scale, flat.reshape(inputs, -1))
+    return NestedRouter(index.router, inner)
+
+
+def _of_part(values: list[int]) -> Column:
+    """The value for the row's `part`. As one text, even a long list reaches the plan in a single call."""
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")[F.col("part")]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
@@ -125,11 +162,15 @@ def _route(index: VectorIndex, neighbours: int, probes: int) -> Column:
     """The parts that the query in `embedding` visits, the most probable first."""
     router, sizes = share(index.rows.sparkSession, index.router), np.array(index.part_sizes)
 
+    def routes(queries: np.ndarray) -> list[np.ndarray]:
+        rankings = np.argsort(-router.value.log_probabilities(queries), axis=1, kind="stable")
+        needed = np.maximum((sizes[rankings].cumsum(axis=1) <= neighbours).sum(axis=1) + 1, probes)
+        return [ranking[:count].copy() for ranking, count in zip(rankings, needed)]
+
     @F.arrow_udf("array<int>")
     def route(embeddings: pa.Array) -> pa.Array:
-        rankings = router.value.ranking(_matrix(embeddings))
-        needed = np.maximum((sizes[rankings].cumsum(axis=1) <= neighbours).sum(axis=1) + 1, probes)
-        return pa.array([ranking[:count] for ranking, count in zip(rankings, needed)], pa.list_(pa.int32()))
+        blocks = np.array_split(_matrix(embeddings), math.ceil(len(embeddings) * len(sizes) / DISTANCES_AT_ONCE))
+        return pa.array([parts for block in blocks for parts in routes(block)], pa.list_(pa.int32()))
 
     return route("embedding")
 
@@ -146,7 +187,7 @@ def _visit_cells(index: VectorIndex, queries: DataFrame, neighbours: int, probes
     tasks, queries = task_count(index.rows.sparkSession), _one_per_id(queries, index.dimensions)
     most_rows = max(CELL_NUMBERS // index.dimensions, 1)
     cell_rows = min(most_rows, max(sum(index.part_sizes) // tasks, MIN_CELL_ROWS))
-    cells = F.lit([max(math.ceil(size / cell_rows), 1) for size in index.part_sizes])[F.col("part")]
+    cells = _of_part([max(math.ceil(size / cell_rows), 1) for size in index.part_sizes]).cast("int")
     blocks = F.lit(max(math.ceil(queries.count() / most_rows), 1))
 
     def one_of(count: Column) -> Column:

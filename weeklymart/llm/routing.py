@@ -1,12 +1,13 @@
 """Learning a partition of space from a sample of vectors (Dong, Indyk, Razenshteyn and Wagner, ICLR 2020).
 
 The sample's neighbour graph is cut into parts of nearly equal size with few edges between them. A softmax classifier
-then learns, for any vector, in which parts its neighbours lie.
+then learns, for any vector, in which parts its neighbours lie. Parts can be cut again in the same way.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -18,29 +19,60 @@ TRAINING_STEPS, LEARNING_RATE = 100, 0.1
 _ROWS_AT_ONCE = 512
 
 
+@dataclass(frozen=True)
 class Router:
-    """Ranks `parts` parts for any vector. It is fitted on `sample`, whose rows must be distinct."""
-
-    def __init__(self, sample: np.ndarray, parts: int, seed: int = 0) -> None:
-        self.parts, self.centre = parts, np.median(sample, axis=0)
-        self.scale = np.median(np.linalg.norm(sample - self.centre, axis=1)) / math.sqrt(sample.shape[1]) or 1.0
-        inputs = self._inputs(sample).astype(np.float32)
-        graph = neighbour_graph(inputs, GRAPH_DEGREE)
-        labels = balanced_parts(inputs, graph, parts, np.random.default_rng(seed))
-        around = np.column_stack([labels, labels[graph]])
-        shares = _tally(np.arange(len(sample))[:, None], around, len(sample), parts) / around.shape[1]
-        self.weights = _fit_softmax(inputs, shares.astype(np.float32)).astype(np.float64)
+    """A softmax classifier over standardised vectors, with a column of `weights` for each part."""
+
+    centre: np.ndarray
+    scale: float
+    weights: np.ndarray
+
+    @property
+    def parts(self) -> int:
+        return self.weights.shape[1]
 
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The most probable part of each vector."""
-        return (self._inputs(vectors) @ self.weights).argmax(axis=1)
+        return self._logits(vectors).argmax(axis=1)
+
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, how probable each part is to hold its neighbours."""
+        logits = self._logits(vectors)
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+    def _logits(self, vectors: np.ndarray) -> np.ndarray:
+        return _inputs(vectors, self.centre, self.scale) @ self.weights
+
+
+class NestedRouter:
+    """A `top` router with an `inner` one for each of its parts. Its own parts are those of all inner ones, in order."""
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """All parts for each vector, the most probable first."""
-        return np.argsort(-self._inputs(vectors) @ self.weights, axis=1, kind="stable")
+    def __init__(self, top: Router, inner: list[Router]) -> None:
+        self.top, self.inner = top, inner
+        *self.firsts, self.parts = np.cumsum([0, *(router.parts for router in inner)]).tolist()
+
+    def home(self, vectors: np.ndarray) -> np.ndarray:
+        above, homes = self.top.home(vectors), np.zeros(len(vectors), np.int64)
+        for part in np.unique(above):
+            homes[above == part] = self.firsts[part] + self.inner[part].home(vectors[above == part])
+        return homes
+
+    def log_probabilities(self, vectors: np.ndarray) -> np.ndarray:
+        levels = zip(self.top.log_probabilities(vectors).T, self.inner, strict=True)
+        return np.hstack([above[:, None] + router.log_probabilities(vectors) for above, router in levels])
 
-    def _inputs(self, vectors: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.clip((vectors - self.centre) / self.scale, -100, 100), np.ones(len(vectors))])
+
+def fit_router(sample: np.ndarray, parts: int, seed: int = 0) -> Router:
+    """Cut the neighbour graph of `sample`, whose rows must be distinct, and learn where a row's neighbours fell."""
+    centre = np.median(sample, axis=0)
+    scale = np.median(np.linalg.norm(sample - centre, axis=1)) / math.sqrt(sample.shape[1]) or 1.0
+    inputs = _inputs(sample, centre, scale).astype(np.float32)
+    graph = neighbour_graph(inputs, GRAPH_DEGREE)
+    labels = balanced_parts(inputs, graph, parts, np.random.default_rng(seed))
+    around = np.column_stack([labels, labels[graph]])
+    shares = _tally(np.arange(len(sample))[:, None], around, len(sample), parts) / around.shape[1]
+    return Router(centre, float(scale), _fit_softmax(inputs, shares.astype(np.float32)).astype(np.float64))
 
 
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
@@ -73,6 +105,10 @@ def balanced_parts(points: np.ndarray, graph: np.ndarray, parts: int, random: np
     return labels
 
 
+def _inputs(vectors: np.ndarray, centre: np.ndarray, scale: float) -> np.ndarray:
+    return np.column_stack([np.clip((vectors - centre) / scale, -100, 100), np.ones(len(vectors))])
+
+
 def _bisect(points: np.ndarray, parts: int) -> np.ndarray:
     labels = np.zeros(len(points), np.int64)
     if parts > 1 and len(points) > 1:

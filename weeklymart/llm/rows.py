@@ -16,10 +16,14 @@ _DRAWS = 1 << 53
 
 def seeded_sample(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     """At most `size` rows, all if there are no more. The choice depends only on the distinct `key` and the seed."""
-    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_DRAWS))
     # Thinning first keeps the final merge near `size` rows, however many tasks there are.
-    share = min(1.0, (1.2 * size + 100) / max(rows.count(), 1))
-    return rows.where(draw < int(share * _DRAWS)).orderBy(draw, key).limit(size)
+    share = (1.2 * size + 100) / max(rows.count(), 1)
+    return rows.where(seeded_share(key, share, seed)).orderBy(_draw(key, seed), key).limit(size)
+
+
+def seeded_share(key: str, share: Column | float, seed: int) -> Column:
+    """True for about this share of the keys, and for the same ones in every run."""
+    return _draw(key, seed) < share * _DRAWS
 
 
 def identity(*others: str) -> Column:
@@ -53,3 +57,7 @@ def take_rows(
 def drop_rows(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose `identity` is not among the `unwanted`."""
     return unmatched(documents.select(identity(), F.struct("*").alias("row")), unwanted, ["identity"]).select("row.*")
+
+
+def _draw(key: str, seed: int) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(_DRAWS))
