@@ -1,11 +1,14 @@
 """Licence matching against plain cosines, and inheritance. The files and their owners are made up."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import prose, table
 from tests.support import rows_of
@@ -89,5 +92,34 @@ def test_own_templates_and_a_licence_at_the_root(spark):
     assert rows_of(scanned, "doc_id", "license", "similarity") == [(1, "Own", 1.0), (2, "Own", 1.0), (3, None, None)]
 
 
+def test_every_template_is_found_as_a_header(spark):
+    texts = [f"# Copyright 2020 Some Owner\n# {' '.join(text.split())}\nimport things\n" for _, text in TEMPLATES]
+    scanned = scan_licenses(table(spark, "files", [(number, None, text) for number, text in enumerate(texts)]))
+    assert rows_of(scanned, "doc_id", "license") == [(number, name) for number, (name, _) in enumerate(TEMPLATES)]
+
+
+def test_own_templates_are_found_as_notices_in_any_language(spark):
+    files = table(spark, "files", [(1, "a.py", "# Do as you please\ncode"), (2, "b.c", "/* Für alle frei */ code")])
+    scanned = scan_licenses(files, [("Own", "do as you please"), ("Frei", "Für alle frei")])
+    assert rows_of(scanned, "doc_id", "license", "basis") == [(1, "Own", "notice"), (2, "Frei", "notice")]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6])
+def test_the_bounds_lose_no_match(spark, min_similarity):
+    rng, wordings = random.Random(0), [re.findall(r"[^\W_]+(?:\.\d+)?", text.lower()) for _, text in TEMPLATES]
+    texts = [" ".join(word for word in words if len(word) <= rng.randint(2, 12)) for words in wordings * 3]
+    texts += [f"{text} {prose(number, rng.randint(1, 9))}" for number, text in enumerate(texts)]
+    files = table(spark, "files", [(number, None, text) for number, text in enumerate(texts)])
+    unbounded = {"_cues": lambda *_: set().union(*wordings), "_is_familiar": lambda *_: F.lit(True)}
+    with patch.multiple("weeklymart.llm.licenses", **unbounded):
+        unfiltered = rows_of(scan_licenses(files, min_similarity=min_similarity))
+    assert rows_of(scan_licenses(files, min_similarity=min_similarity)) == unfiltered
+
+
+def test_a_bare_version_number_or_a_stray_word_is_no_notice(spark):
+    rows = [(1, "a.py", '__version__ = "2.0"'), (2, "NEWS", "## Version 2.0\n\nFaster."), (3, "b", "Er kommt\nmit.")]
+    assert rows_of(scan_licenses(table(spark, "files", rows)), "basis") == [("none",)] * 3
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(table(spark, "files", [])).isEmpty()

@@ -1,17 +1,18 @@
 """The licence of every file in a tree: its own notice, or else the licence file of the nearest directory above it.
 
-Passages that speak of rights are compared with templates by the cosine of their sparse TF-IDF vectors, as a join on
-terms. Each distinct passage is scored once, however many files repeat it. Inheritance is a join of each distinct
-directory's ancestors with the directories that hold a licence file. No Python runs in the tasks.
+Passages are compared with templates by the cosine of their sparse TF-IDF vectors, as a join on terms. Two upper bounds
+on the cosine spare those that share too little with the templates, and lose no match. Each distinct passage is scored
+once, however many files repeat it. Inheritance is a join of each distinct directory's ancestors with the directories
+that hold a licence file. No Python runs in the tasks.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weeklymart.llm.license_templates import RESERVED, TEMPLATES
@@ -22,11 +23,11 @@ from weeklymart.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
 MAX_TEMPLATE_CHARS = 10_000_000
-# A passage is a notice if it holds one of these.
-CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "cc by", "cc-by")
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 
 _WORD = r"[\p{L}\p{N}]++(?:\.\d++)?"
+# A version number is most of some licences' names, but on its own it is that of the file.
+_BARE_VERSION = r"\A[^\p{L}\p{N}]*+version\P{L}*+\z"
 # A text is cut in each of these ways: at the marks of block comments, at blank lines, at line ends and after sentences.
 _CUTS = (r'/\*|\*/|<!--|-->|"""', r"\n\s*\n", r"[\r\n]", r"[\r\n]|(?<=[.!?])\s")
 
@@ -42,9 +43,9 @@ def scan_licenses(
     `license_path` the file that decided. A licence file that matches nothing is `UNRECOGNISED`, and still hides those
     further up. Of several in one directory, the most similar is inherited.
 
-    A null or empty text has no notice. A file without a path neither inherits nor passes anything on. Null ids pass
-    through, rows with the same id and path all get the same answer, other columns are ignored, and no files give no
-    rows.
+    A null or empty text has no notice. A bare version number is none, nor, outside a licence file, is one word of a
+    longer template. A file without a path neither inherits nor passes anything on. Null ids pass through, rows with the
+    same id and path all get the same answer, other columns are ignored, and no files give no rows.
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"the templates are broadcast, and must not exceed {MAX_TEMPLATE_CHARS} characters")
@@ -55,8 +56,10 @@ def scan_licenses(
         F.coalesce(F.try_element_at("steps", F.lit(-1)).rlike(LICENSE_FILE), F.lit(False)).alias("is_license_file"),
         "text",
     )
-    notices = materialize(_notices(located), "notices")
-    matches = materialize(_best_templates(notices, templates).where(F.col("similarity") >= min_similarity), "matches")
+    known = materialize(_template_vectors(files.sparkSession, templates), "templates")
+    notices = materialize(_notices(located, known, min_similarity), "notices")
+    nearest = _best_templates(notices, known, len(dict(templates)))
+    matches = materialize(nearest.where(F.col("similarity") >= min_similarity), "matches")
 
     order = F.struct(F.col("license") == RESERVED, -F.col("overlap"), "license", "similarity")
     matched = join_lookup(notices.select("file", "passage_id"), matches, ["passage_id"])
@@ -79,50 +82,110 @@ def _finding() -> Column:
     return F.struct("license", "similarity", F.col("file.path").alias("license_path"))
 
 
-def _has_cue(text: Column) -> Column:
-    return reduce(or_, (text.contains(cue) for cue in CUES))
+def _cues(vector: list[Row], least: float) -> set[str]:
+    """Words of a template of which a passage must hold one for a squared cosine of `least` with it.
 
+    A cosine is at most the length of the shared part of the template's unit vector (Bayardo, Ma and Srikant, WWW 2007).
+    So words are spared, the short and widely used first, while the terms made only of spared words stay under that.
+    """
+    terms_with = defaultdict(list)
+    for row in vector:
+        for word in (words := set(row.term.split(" "))):
+            terms_with[word].append((words, row.factor**2))
+    spared, total = set(), 0.0
+    for _, word in sorted((row.idf * len(row.term), row.term) for row in vector if row.term in terms_with):
+        more = sum(square for words, square in terms_with[word] if words - {word} <= spared)
+        if total + more < least:
+            spared.add(word)
+            total += more
+    return terms_with.keys() - spared
+
+
+def _among(column: str, terms: list[str]) -> Column:
+    """The elements of an array that are among the terms. As SQL, the list takes one call to the JVM, not thousands."""
+    listed = "', '".join(terms)
+    return F.expr(f"filter({column}, term -> term IN ('{listed}'))")
+
+
+def _is_familiar(least: float) -> Column:
+    """Whether the `shared` ones of a passage's `terms` can make up the share `least` of the square of its length.
+
+    No term weighs more than an unknown one, and the square of a logarithmic frequency is at most 4 / e of the count.
+    """
+    return 4 / math.e * F.size("shared") * (1 - least) >= least * F.size(F.array_except("terms", "shared"))
+
+
+def _notices(files: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
+    """Each `file` with each passage that might reach `min_similarity`. A licence file is also one as a whole."""
+    vectors = [rows for _, rows in known.groupBy("number").agg(F.collect_list(F.struct(*known.columns))).collect()]
+    # Similarities are rounded to six places.
+    least = max(min_similarity - 1e-6, 0.0) ** 2
+    cues = sorted({cue for vector in vectors for cue in _cues(vector, least)})
+    vocabulary = sorted({row.term for vector in vectors for row in vector})
+    names = [vector[0].term for vector in vectors if len(vector) == 1]
+
+    def has_cue(piece: Column) -> Column:
+        return F.exists("cues", lambda cue: piece.contains(cue))
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Each `file` with each of its passages that holds a cue. A licence file is also one passage as a whole."""
     lowered = evaluate_once(files.select("file", "is_license_file", "text"), "text", F.lower("text"))
+    cued = lowered.withColumn("cues", _words(F.col("text")))
+    cued = evaluate_once(cued, "cues", F.array_distinct(_among("cues", cues))).where(F.size("cues") > 0)
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
-    passages = F.array_union(whole, F.filter(F.concat(*(F.split("text", cut) for cut in _CUTS)), _has_cue))
-    candidates = lowered.where(F.col("is_license_file") | _has_cue(F.col("text")))
-    notices = candidates.select("file", F.explode(passages).alias("passage"))
-    return notices.withColumn("passage_id", F.unhex(F.sha1("passage")))
+    pieces = F.array_union(whole, F.filter(F.concat(*(F.split("text", cut) for cut in _CUTS)), has_cue))
+    passages = cued.select("file", "is_license_file", F.explode(pieces).alias("passage"))
+    passages = evaluate_once(passages, "words", _words(F.col("passage")))
+    passages = evaluate_once(passages, "terms", _terms(F.col("words")))
+    passages = evaluate_once(passages, "shared", _among("terms", vocabulary))
+
+    # One word of a longer name, such as the German "mit" on a line of its own, does not cite the licence.
+    is_stray = (F.size("words") == 1) & ~F.get("words", 0).isin(names) & ~F.col("is_license_file")
+    notices = passages.where(_is_familiar(least) & ~is_stray & ~F.col("passage").rlike(_BARE_VERSION))
+    return notices.select("file", "passage", F.unhex(F.sha1("passage")).alias("passage_id"))
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _terms(words: Column) -> Column:
+    rest = F.slice(words, 2, F.size(words))
+    pairs = F.array_compact(F.zip_with(words, rest, lambda one, other: F.concat(one, F.lit(" "), other)))
+    return F.concat(words, pairs)
 
 
 def _term_frequencies(passages: DataFrame, *keys: str) -> DataFrame:
     """The logarithmic frequency `tf` of each `term`, a word or a pair of words, in each lower-case `passage`."""
-    words = evaluate_once(passages, "words", F.regexp_extract_all("passage", F.lit(_WORD), 0))
-    rest = F.slice("words", 2, F.size("words"))
-    pairs = F.array_compact(F.zip_with("words", rest, lambda one, other: F.concat(one, F.lit(" "), other)))
-    terms = words.select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
+    words = evaluate_once(passages, "words", _words(F.col("passage")))
+    terms = words.select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """For each `passage_id` the `license` of the nearest template, the `similarity`, and the `overlap` in wording."""
-    spark = notices.sparkSession
+def _idf(holders: Column, licenses: int) -> Column:
+    """Terms are weighed by how few licences use them, so a file's result does not depend on other files."""
+    return 1 + F.log((1 + licenses) / (1 + holders))
+
+
+def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each template's `number` and `license` with each `term`, its `idf` and its `factor` in the unit vector."""
     rows = [(number, license_id, text.lower()) for number, (license_id, text) in enumerate(templates)]
     known = spark.createDataFrame(rows, "number int, license string, passage string").coalesce(1)
-    known = _term_frequencies(known, "number", "license")
+    holders = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    known = _term_frequencies(known, "number", "license").withColumn("idf", _idf(holders, len(dict(templates))))
+    weight = F.col("tf") * F.col("idf")
+    unit = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("number")))
+    return known.select("number", "license", "term", "idf", unit.alias("factor"))
 
-    def idf(holders: Column) -> Column:
-        """Terms are weighed by how few licences use them, so a file's result does not depend on other files."""
-        return 1 + F.log((1 + len(dict(templates))) / (1 + holders))
 
-    weight = F.col("tf") * F.col("idf")
-    known = known.withColumn("idf", idf(F.size(F.collect_set("license").over(Window.partitionBy("term")))))
-    unit = (weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("number")))).alias("factor")
-    postings = known.select("term", "idf", F.struct("number", "license", unit).alias("posting"))
+def _best_templates(notices: DataFrame, known: DataFrame, licenses: int) -> DataFrame:
+    """For each `passage_id` the `license` of the nearest template, the `similarity`, and the `overlap` in wording."""
+    spark, weight = notices.sparkSession, F.col("tf") * F.col("idf")
+    postings = known.select("term", "idf", F.struct("number", "license", "factor").alias("posting"))
     postings = postings.groupBy("term", "idf").agg(F.collect_list("posting").alias("postings"))
 
     # Everything below is grouped by passage, so the terms are never shuffled.
     distinct = notices.select("passage_id", "passage").distinct().repartition(task_count(spark), "passage_id")
     terms = _term_frequencies(distinct, "passage_id").join(F.broadcast(postings), "term", "left")
-    terms = terms.withColumn("idf", F.coalesce("idf", idf(F.lit(1))))
+    terms = terms.withColumn("idf", F.coalesce("idf", _idf(F.lit(1), licenses)))
     # The product with itself, under no template's number, is the square of the passage's length.
     itself = F.array(F.struct(F.lit(-1).alias("number"), F.lit("").alias("license"), weight.alias("factor")))
     partners = F.coalesce(F.concat("postings", itself), itself)
