@@ -1,10 +1,11 @@
-"""Licence matching against plain cosines, and inheritance. The files and their owners are made up."""
+"""Licence matching against plain cosines, and inheritance. Files and owners are made up; the wordings are real."""
 
 import math
 import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import prose, table
 from tests.support import rows_of
-from weeklymart.llm.license_templates import RESERVED, TEMPLATES, TEXTS
+from weeklymart.llm.license_templates import CITATIONS, RESERVED, TEMPLATES, TEXTS
 from weeklymart.llm.licenses import UNRECOGNISED, scan_licenses
 
 
@@ -33,6 +34,26 @@ NOTICES = {
     REWORDED: "Apache-2.0",
     "She lost her driving licence, and with it the permission to drive.": None,
 }
+HEADERS = {
+    "/**\n * Copyright (c) Some Owner, Inc. and affiliates.\n *\n"
+    " * This source code is licensed under the MIT license found in the\n"
+    " * LICENSE file in the root directory of this source tree.\n */": "MIT",
+    "# Copyright (C) 2005-2024 Some Owner\n#\n# This module is part of SQLAlchemy and is released under\n"
+    "# the MIT License: https://www.opensource.org/licenses/mit-license.php": "MIT",
+    "// Licensed to the .NET Foundation under one or more agreements.\n"
+    "// The .NET Foundation licenses this file to you under the MIT license.": "MIT",
+    "// The .NET Foundation licenses this file to you under the Apache 2.0 License.": "Apache-2.0",
+    "# Distributed under the terms of the MIT License.": "MIT",
+    '__license__ = "MIT"': "MIT",
+    "# Author: Some Owner\n# License: BSD 3 clause": "BSD-3-Clause",
+    "# This source code is licensed under the license found in the\n# LICENSE file in the root directory.": None,
+    "// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.": None,
+    "# This source code is licensed under the": None,
+    "# Distributed under the terms of the": None,
+    "# licenses this file to you under the": None,
+    **{f"# {form.format('')}": None for form in CITATIONS},
+}
+FULL_TEXTS = {path.stem: path.read_text() for path in (Path(__file__).parent / "license_texts").iterdir()}
 TREE = {
     "a/LICENSE": (TEXTS["MIT"], "MIT", "license_file", "a/LICENSE"),
     "a/x.py": ("", "MIT", "inherited", "a/LICENSE"),
@@ -51,11 +72,11 @@ TREE = {
 }
 
 
-@pytest.fixture(scope="module")
-def found(spark_as_if_large):
+@pytest.fixture(scope="module", params=[{}, {"min_similarity": 0.5}], ids=["default", "lenient"])
+def found(spark_as_if_large, request):
     rows = [(number, f"notices/{number}.txt", text) for number, text in enumerate(NOTICES)]
     rows += [(None, path, text) for path, (text, *_) in TREE.items()] * 2
-    return scan_licenses(table(spark_as_if_large, "files", rows), min_similarity=0.5).collect()
+    return scan_licenses(table(spark_as_if_large, "files", rows), **request.param).collect()
 
 
 def test_notices_are_recognised_anywhere_in_a_file(found):
@@ -98,6 +119,15 @@ def test_every_template_is_found_as_a_header(spark):
     assert rows_of(scanned, "doc_id", "license") == [(number, name) for number, (name, _) in enumerate(TEMPLATES)]
 
 
+def test_widespread_headers_and_full_texts_are_found_by_default(spark):
+    rows = [(number, None, f"{text}\nimport things\n") for number, text in enumerate(HEADERS)]
+    rows += [(None, f"{name}/LICENSE", text) for name, text in FULL_TEXTS.items()]
+    rows += [(None, f"{name}/x.c", "code") for name in FULL_TEXTS]
+    licenses = {row.path or row.doc_id: row.license for row in scan_licenses(table(spark, "files", rows)).collect()}
+    assert {text: licenses[number] for number, text in enumerate(HEADERS)} == HEADERS
+    assert [licenses[f"{name}/x.c"] for name in FULL_TEXTS] == list(FULL_TEXTS)
+
+
 def test_own_templates_are_found_as_notices_in_any_language(spark):
     files = table(spark, "files", [(1, "a.py", "# Do as you please\ncode"), (2, "b.c", "/* Für alle frei */ code")])
     scanned = scan_licenses(files, [("Own", "do as you please"), ("Frei", "Für alle frei")])

@@ -1,6 +1,7 @@
 """The wording of common public licences and of their notices, by SPDX identifier.
 
-Long licences are recognised by their title and by the notice that they ask authors to put into each file.
+Long licences are recognised by their title, by passages of their own, and by the notice that they ask authors to put
+into each file.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ NAMES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication", "CC0 1.0 Universal"],
     "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
     "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
     "ISC": ["ISC License"],
@@ -29,12 +30,18 @@ NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
+# These are short, so that none of them matches without the name in it.
 CITATIONS = (
     "{}",
     "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",
     "This work is licensed under the {}",
+    "source code is licensed under the {}",
+    "under the {} found in the LICENSE file",
+    "and is released under the {}",
+    "this file to you under the {}",
+    "under the terms of the {}",
 )
 
 _GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the {0} as
@@ -94,8 +101,42 @@ TEXTS = {
     RESERVED: "All rights reserved.",
 }
 
+# Widespread headers, and passages of those full texts that need not quote their own notice.
+PASSAGES = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    (
+        "Apache-2.0",
+        """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the
+        NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF
+        licenses this file to You under the Apache License, Version 2.0 (the "License"); you may not use this file
+        except in compliance with the License. You may obtain a copy of the License at""",
+    ),
+    (
+        "CC0-1.0",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring
+        rights to this software to the public domain worldwide. This software is distributed without any warranty.""",
+    ),
+    (
+        "CC0-1.0",
+        """For these and/or other purposes and motivations, and without any expectation of additional consideration or
+        compensation, the person associating CC0 with a Work (the "Affirmer"), to the extent that he or she is an owner
+        of Copyright and Related Rights in the Work, voluntarily elects to apply CC0 to the Work and publicly distribute
+        the Work under its terms, with knowledge of his or her Copyright and Related Rights in the Work and the meaning
+        and intended legal effect of CC0 on those rights.""",
+    ),
+    (
+        "LGPL-3.0",
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of
+        the GNU General Public License, supplemented by the additional permissions listed below.""",
+    ),
+    ("MIT", "the MIT License: https://www.opensource.org/licenses/mit-license.php"),
+    ("MIT", "The .NET Foundation licenses this file to you under the MIT license."),
+    ("MIT", "governed by an MIT-style license"),
+)
+
 TEMPLATES = (
     *TEXTS.items(),
-    *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES),
+    *PASSAGES,
+    *((license_id, f"{tag}: {license_id}") for license_id in NAMES for tag in ("SPDX-License-Identifier", "License")),
     *((license_id, form.format(name)) for license_id in NAMES for name in NAMES[license_id] for form in CITATIONS),
 )
