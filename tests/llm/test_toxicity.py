@@ -3,13 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.support import prose, stored_rows, table
 from tests.support import rows_of
-from weeklymart.llm import queries
+from weeklymart.llm import queries, toxicity
 from weeklymart.llm.blockmax import BlockMaxIndex
 from weeklymart.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -71,6 +72,21 @@ def test_copies_of_one_example_do_not_make_its_harmless_words_toxic(spark):
     assert harmless < 0.1 < 0.7 < abusive and len(model.doc_ids) < 35
 
 
+def test_examples_that_only_share_a_footer_all_count(spark):
+    rows = [(n, f"{text} {prose('footer')}") for n, text in EXAMPLES]
+    model = fit_toxicity(table(spark, "documents", rows), table(spark, "labels", [(n, int(n < 30)) for n, _ in rows]))
+    assert sorted(model.doc_ids[model.toxic]) == list(range(30))
+
+
+def test_a_copy_has_the_same_label_and_four_fifths_of_the_shingles(spark):
+    words, unspaced = prose("original", 104).split(), prose("unspaced").replace(" ", "")
+    texts = [" ".join(words), " ".join(words[:84]), " ".join(words[-83:]), unspaced, unspaced, "", " ".join(words)]
+    rows = [(n, n < 6, text.encode()) for n, text in enumerate(texts)]
+    with patch.object(toxicity, "_COPY_BLOCK_BYTES", 1_000):
+        kept = toxicity._without_copies(spark.createDataFrame(rows, "doc_id long, toxic boolean, text binary"))
+    assert rows_of(kept, "doc_id") == [(0,), (2,), (3,), (5,), (6,)]
+
+
 def test_a_word_that_is_harmless_once_is_toxic_when_repeated(spark):
     rows = [(n, f"{prose(n)} {'swine ' * (4 if n < 15 else n % 2)}") for n in range(150)]
     model = fit_toxicity(table(spark, "documents", rows), table(spark, "labels", [(n, int(n < 15)) for n, _ in rows]))

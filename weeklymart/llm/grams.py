@@ -63,6 +63,24 @@ class FoldedTexts:
         """The position of each word's first character."""
         return np.flatnonzero((self.codes[:-1] == SPACE) & (self.codes[1:] > SPACE)) + 1
 
+    def word_runs(self, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The position, length and 64-bit hash of every run of `count` words within one text."""
+        starts = self.word_starts()
+        ends = np.flatnonzero((self.codes[:-1] > SPACE) & (self.codes[1:] == SPACE)) + 1
+        lengths, runs = ends - starts, max(len(starts) - count + 1, 0)
+        letters, firsts = self.codes[self.codes > SPACE], np.cumsum(lengths) - lengths
+        powers = np.cumprod(np.full(lengths.max(initial=0), _MULTIPLIER))
+        words = np.add.reduceat(letters * powers[np.arange(len(letters)) - np.repeat(firsts, lengths)], firsts)
+        # Without this, letters could move between words and leave the sum as it is.
+        words ^= words >> np.uint64(32)
+        hashes = np.zeros(runs, np.uint64)
+        for offset in range(count):
+            hashes += words[offset : offset + runs]
+            hashes *= _MULTIPLIER
+        texts = self.text_at(starts)
+        within = np.flatnonzero(texts[:runs] == texts[count - 1 :])
+        return starts[within], ends[within + count - 1] - starts[within], hashes[within]
+
     def stems(self, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
         """The position and hash of each word's beginnings of these lengths. A whole word ends with its space."""
         positions, found = self.word_starts(), []

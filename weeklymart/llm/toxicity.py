@@ -11,6 +11,7 @@ turns the vote into a probability (Platt, 1999). Scoring is one pass over the do
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -35,8 +36,11 @@ MAX_EXAMPLES = 30_000
 MIN_TERM_EVIDENCE, MIN_TERM_LIFT = 10.0, 3.0
 # A neighbour weighs its cosine over its cosine distance plus this. Having no neighbour is a harmless vote of weight 1.
 DISTANCE_OFFSET = 0.01
-# Examples count as copies if they share one of the least few hashes of their passages of this length.
+# Examples may be copies if they share one of the least few hashes of their passages of this length.
 COPY_HASHES, COPY_CHARS = 3, 32
+# They are copies if their sets of shingles, of so many words each, also have this Jaccard similarity.
+COPY_WORDS, COPY_SIMILARITY = 5, 0.8
+_COPY_BLOCK_BYTES = 8_000_000
 
 EVIDENCE = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()})
 ASSESSMENT = pa.struct({"score": pa.float64(), "evidence": pa.list_(EVIDENCE)})
@@ -104,6 +108,34 @@ class ToxicityModel:
         return float(say[self.toxic[found]].sum() / (say.sum() + 1)), evidence
 
 
+class ShingleIndex:
+    """The examples that hold each shingle, for finding those that another example copies."""
+
+    def __init__(self, examples: pa.Table) -> None:
+        self.doc_ids = examples["doc_id"].to_numpy()
+        slices = text_slices(examples.to_batches())
+        self.sets = [own for batch in slices for own in _shingles(batch["text"].to_pylist())]
+        hashes = np.concatenate(self.sets)
+        order = np.argsort(hashes, kind="stable")
+        holders = np.repeat(np.arange(len(self.sets), dtype=np.int32), [len(own) for own in self.sets])
+        self.hashes, self.holders = hashes[order], holders[order]
+
+    def has_original(self, doc_id: int, shingles: np.ndarray) -> bool:
+        """Whether an example with a lesser id reaches `COPY_SIMILARITY` with these shingles."""
+        starts, ends = (np.searchsorted(self.hashes, shingles, side) for side in ("left", "right"))
+        # An original lacks fewer shingles than these, so it holds one of them. Taking the rarest avoids boilerplate.
+        rarest = np.argsort(ends - starts)[: len(shingles) - int(COPY_SIMILARITY * len(shingles)) + 1]
+        tried = self.doc_ids >= doc_id
+        for shingle in rarest[ends[rarest] > starts[rarest]]:
+            holders = self.holders[starts[shingle] : ends[shingle]]
+            for holder in holders[~tried[holders]]:
+                shared = len(np.intersect1d(shingles, self.sets[holder], assume_unique=True))
+                if shared / (len(shingles) + len(self.sets[holder]) - shared) >= COPY_SIMILARITY:
+                    return True
+            tried[holders] = True
+        return False
+
+
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = MAX_EXAMPLES, seed: int = 0
 ) -> ToxicityModel:
@@ -168,21 +200,47 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, size: int, seed: int)
 
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One example of each family of near copies, all of whose words would otherwise seem tied to its label."""
-    sketches = examples.select("doc_id", "toxic", map_texts("text", _sketches, pa.list_(pa.int64())))
-    seen, copies = set(), []
-    for doc_id, toxic, sketch in sorted(sketches.collect()):
-        marks = {(toxic, value) for value in sketch}
-        if marks & seen:
-            copies.append(doc_id)
-        seen |= marks
-    dropped = examples.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(copies, pa.int64())}))
-    return examples.join(F.broadcast(dropped), "doc_id", "anti")
-
-
-def _sketches(texts: list[bytes]) -> list[np.ndarray]:
+    sketch = map_texts("text", _sketches, pa.list_(pa.int64()))
+    sketches = sorted(examples.select("doc_id", "toxic", F.length("text"), sketch).collect())
+    holders = Counter((toxic, value) for _, toxic, _, values in sketches for value in set(values))
+    blocks, filled = defaultdict(list), Counter()
+    for doc_id, toxic, size, values in sketches:
+        if any(holders[toxic, value] > 1 for value in values):
+            blocks[toxic, filled[toxic] // _COPY_BLOCK_BYTES].append(doc_id)
+            filled[toxic] += size
+
+    def having(doc_ids: list[int], how: str) -> DataFrame:
+        listed = examples.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(doc_ids, pa.int64())}))
+        return examples.join(F.broadcast(listed), "doc_id", how)
+
+    # The candidates are indexed a block at a time, and tasks compare all those of the same label with each block.
+    copies = []
+    for (toxic, number), doc_ids in blocks.items():
+        index = share(examples.sparkSession, ShingleIndex(having(doc_ids, "semi").toArrow()))
+        later = [doc_id for (label, at), ids in blocks.items() if label == toxic and at >= number for doc_id in ids]
+        found = having(later, "semi").mapInArrow(partial(_copies, index), "doc_id long")
+        copies += found.toArrow()["doc_id"].to_pylist()
+    return having(copies, "anti")
+
+
+def _copies(index: Broadcast, batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        is_copy = map(index.value.has_original, batch["doc_id"].to_pylist(), _shingles(batch["text"].to_pylist()))
+        yield batch.select(["doc_id"]).filter(pa.array(is_copy, pa.bool_()))
+
+
+def _shingles(texts: list[bytes]) -> list[np.ndarray]:
+    """Each text's distinct shingles. One with too few words, as in a script without spaces, gives its passages."""
+    folded = FoldedTexts(texts)
+    positions, _, hashes = folded.word_runs(COPY_WORDS)
+    by_text = np.split(hashes.view(np.int64), np.searchsorted(positions, folded.starts[1:-1]))
+    return [np.unique(own if len(own) else _sketches([text], None)[0]) for own, text in zip(by_text, texts)]
+
+
+def _sketches(texts: list[bytes], size: int | None = COPY_HASHES) -> list[np.ndarray]:
     folded = FoldedTexts(texts)
     hashes, within = folded.hashes(COPY_CHARS).view(np.int64), folded.within_texts(COPY_CHARS)
-    return [np.sort(hashes[start:end][within[start:end]])[:COPY_HASHES] for start, end in pairwise(folded.starts)]
+    return [np.sort(hashes[start:end][within[start:end]])[:size] for start, end in pairwise(folded.starts)]
 
 
 def _telling_terms(examples: DataFrame) -> np.ndarray:
