@@ -57,6 +57,17 @@ def test_the_filter_and_the_band_lose_no_match(tolerance, hits_at_once):
     assert any(found)
 
 
+def test_thirteen_quoted_words_are_a_leak_however_short():
+    words = "if a is to b as c is to d and e is to f then how is g to h or i".split()
+    item = " ".join(words)
+    index = GramIndex([1, 2, 3], [ITEM.encode(), item.encode(), item.upper().encode()], Tolerance())
+    for start in range(len(words) - 12):
+        run = " ".join(words[start : start + 13])
+        twelve, _, last = run.rpartition(" ")
+        found = index.matches([text.encode() for text in (f"Élan: {run}! {prose(1)}", twelve, last, "")])
+        assert found == [[(item_id, 0, len(run) / len(item), 6, 6 + len(run)) for item_id in (2, 3)], [], [], []]
+
+
 def test_a_budget_that_the_filter_cannot_keep_is_refused():
     with pytest.raises(ValueError, match="q-grams"):
         Tolerance(window=50, edits=8, q=8)

@@ -2,7 +2,8 @@
 
 If a window of `w` characters occurs in a text with at most `k` edits, the two share at least `w + 1 - q (k + 1)`
 q-grams, all on `k + 1` neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and
-only the windows and bands that reach this bound are aligned. The filter loses no match.
+only the windows and bands that reach this bound are aligned. The filter loses no match. A quotation of short words
+can be shorter than any window, so verbatim runs of words are also looked up, by their hashes.
 
 The benchmark is indexed and broadcast in blocks of bounded size, and the search never shuffles the documents.
 """
@@ -37,20 +38,25 @@ _WINDOWS_AT_ONCE = 8_192
 class Tolerance:
     """A text holds an item if some `window` characters of the item occur in it with at most `edits` edits.
 
-    Case, punctuation and spacing do not count. A shorter item must occur whole, with one edit less for every `q`
-    characters, or part of them, that it lacks. One under `min_chars` is no evidence and matches nothing.
+    It also does if `words` successive words of the item occur in it without any edit, however short they are.
+
+    Case, punctuation and spacing do not count. An item shorter than the window is one window, with one edit less for
+    every `q` characters, or part of them, that it lacks. One under `min_chars` is no evidence and matches nothing.
     """
 
     window: int = 80
     edits: int = 8
     q: int = 8
     min_chars: int = 24
+    words: int = 13
 
     def __post_init__(self) -> None:
         if self.q < 1 or self.edits < 0 or self.shared_grams < 1:
             raise ValueError("the window must hold at least edits + 1 q-grams side by side")
         if self.min_chars < self.window - self.q * self.edits:
             raise ValueError("min_chars must be at least window - q * edits")
+        if self.words < 1:
+            raise ValueError("a run must hold at least one word")
 
     @property
     def shared_grams(self) -> int:
@@ -133,17 +139,32 @@ class GramIndex:
         self.grams, self.positions = GramSet(hashes), positions[order]
         self.firsts = np.append(np.searchsorted(hashes[order], self.grams.hashes), len(order))
 
+        positions, _, hashes = items.word_runs(tolerance.words)
+        order = np.flatnonzero(usable[items.text_at(positions)])
+        order = order[np.argsort(hashes[order])]
+        self.runs, self.run_positions = GramSet(hashes[order]), positions[order]
+        self.run_firsts = np.append(np.searchsorted(hashes[order], self.runs.hashes), len(order))
+
     def matches(self, texts: list[bytes]) -> list[list[tuple]]:
         """For each text, a `MATCH` for each item that it holds."""
         folded = FoldedTexts(texts)
         places, grams = self.grams.find(folded.hashes(self.tolerance.q))
-        verified = [np.zeros((5, 0), np.int64)]
+        verified = [self._quoted_runs(folded)]
         for part in self._parts(places, grams):
             windows = self._filter(folded, places[part], grams[part])
             for start in range(0, windows.shape[1], _WINDOWS_AT_ONCE):
                 verified.append(self._align(folded, *windows[:, start : start + _WINDOWS_AT_ONCE]))
         return self._summarise(folded, np.concatenate(verified, axis=1))
 
+    def _quoted_runs(self, folded: FoldedTexts) -> np.ndarray:
+        """The runs of words that the texts share with the items, as aligned windows without edits."""
+        places, lengths, hashes = folded.word_runs(self.tolerance.words)
+        found, runs = self.runs.find(hashes)
+        entries, owners = ranges(self.run_firsts[runs], self.run_firsts[runs + 1])
+        start, place, length = self.run_positions[entries], places[found[owners]], lengths[found[owners]]
+        item = np.searchsorted(self.starts, start, side="right") - 1
+        return np.stack([folded.text_at(place), item, start, np.zeros_like(start), place + length, length])
+
     def _parts(self, places: np.ndarray, grams: np.ndarray) -> list[slice]:
         """Runs of the shared q-grams with a bounded number of hits each. They overlap by the length of a match."""
         hits = np.cumsum(self.firsts[grams + 1] - self.firsts[grams])
@@ -184,7 +205,7 @@ class GramIndex:
     def _align(
         self, folded: FoldedTexts, text: np.ndarray, item: np.ndarray, start: np.ndarray, band: np.ndarray
     ) -> np.ndarray:
-        """Text, item, start of window, edits and end in the text, for the windows that align within their band."""
+        """Text, item, start of window, edits, end in the text and length, for the windows that align in their band."""
         width, length = 1 << self.tolerance.band_bits, self.windows[item]
         wanted = self.codes.take(start + np.arange(length.max())[:, None], mode="clip")
         places = start + band + np.arange(length.max() + width)[:, None]
@@ -202,17 +223,19 @@ class GramIndex:
             if row + 1 in lengths:
                 np.copyto(final, cost, where=length == row + 1)
         edits, end = final.min(axis=0), start + band + length + final.argmin(axis=0)
-        return np.stack([text, item, start, edits, end])[:, edits <= self.budgets[item]]
+        return np.stack([text, item, start, edits, end, length])[:, edits <= self.budgets[item]]
 
     def _summarise(self, folded: FoldedTexts, windows: np.ndarray) -> list[list[tuple]]:
         windows = windows[:, np.lexsort(windows[2::-1])]
         firsts = np.flatnonzero(np.diff(windows[:2], prepend=-1).any(axis=0))
         matches = [[] for _ in folded.starts[1:]]
         for first, after in pairwise([*firsts, windows.shape[1]]):
-            (text, item), (starts, edits, ends) = windows[:2, first], windows[2:, first:after]
-            length = self.windows[item]
-            coverage = (length + np.minimum(np.diff(starts), length).sum()) / (self.ends[item] - self.starts[item])
-            span = np.clip([ends.min() - length, ends.max() - 1], folded.starts[text] + 1, folded.starts[text + 1] - 3)
+            (text, item), (starts, edits, ends, lengths) = windows[:2, first], windows[2:, first:after]
+            reach = np.maximum.accumulate(starts + lengths)
+            covered = np.minimum(np.diff(reach, prepend=starts[0]), lengths).sum()
+            coverage = covered / (self.ends[item] - self.starts[item])
+            span = [(ends - lengths).min(), ends.max() - 1]
+            span = np.clip(span, folded.starts[text] + 1, folded.starts[text + 1] - 3)
             start, last = folded.original_offsets(span).tolist()
             matches[text].append((self.item_ids[item], int(edits.min()), float(coverage), start, last + 1))
         return matches
