@@ -1,9 +1,13 @@
 """Least-risk weights, held to the condition that proves a convex optimum."""
 
+from datetime import date, timedelta
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from tests.support import rows_of, run_sql
+from weeklymart.analytics import portfolios
 from weeklymart.analytics.portfolios import nearest_mix
 from weeklymart.analytics.queries import minimum_risk_portfolios
 from weeklymart.operators.sql import WEEKLY_SERIES
@@ -30,6 +34,25 @@ def test_the_nearest_mix_is_found_for_dependent_and_repeated_rows(rows, columns)
         assert_least(points, nearest_mix(points))
 
 
+def test_a_long_list_gets_the_same_mix_without_being_held_whole(spark):
+    rng, weeks = np.random.default_rng(0), [date(2020, 1, 6) + timedelta(weeks=n) for n in range(45)]
+    rows = [(n, week, float(rng.normal(0, 0.01 * (1 + n)))) for n in range(12) for week in weeks if week != weeks[n]]
+    returns = spark.createDataFrame(rows, "company_id long, week_start date, weekly_return double")
+    companies = spark.createDataFrame([(n, f"S{n}") for n in range(12)], "company_id long, symbol string")
+    listed = [(list_id, f"S{n}") for list_id, size in ((None, 12), (1, 3)) for n in range(size)]
+    universe = spark.createDataFrame(listed, "list_id long, symbol string")
+    whole, solve = rows_of(portfolios.minimum_risk_mixes(universe, returns, companies)), portfolios._mix_of_list
+
+    def solve_short(members):
+        if len(members) > 6:
+            raise MemoryError("a long list reached one task")
+        return solve(members)
+
+    with patch.multiple(portfolios, MEMBERS_AT_ONCE=6, _mix_of_list=solve_short):
+        shared_out = rows_of(portfolios.minimum_risk_mixes(universe, returns, companies))
+    assert len(whole) == 15 and shared_out == [pytest.approx(row, abs=1e-8) for row in whole]
+
+
 def test_every_watch_list_of_the_sample_gets_its_least_risk(spark, sample_tables):
     table = run_sql(sample_tables, RETURNS_BY_SYMBOL).to_pandas()
     returns = table.pivot(index="week_start", columns="symbol", values="weekly_return")

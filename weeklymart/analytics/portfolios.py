@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from datetime import date
 from functools import reduce
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weeklymart.analytics.risk import WEEKS_PER_YEAR
+from weeklymart.operators.frames import evaluate_once, union_all
 from weeklymart.operators.joins import join_lookup
 from weeklymart.operators.running import running_sums
 from weeklymart.operators.series import as_arrays, calendar_weeks, follows_unbroken, previous
@@ -22,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_OBSERVATIONS = 26
 # A mix counts as the calmest once no other can have a risk that is lower by this much.
 RISK_TOLERANCE = 1e-10
+# A longer list is not held in one place; so many of its members at a time are offered to the mix.
+MEMBERS_AT_ONCE = 1_000
 _MIXES = "list_id long, symbol string, observations long, weight double, least_risk double, equal_weight_risk double"
 
 
@@ -67,13 +71,24 @@ def minimum_risk_mixes(universe: DataFrame, returns: DataFrame, companies: DataF
     """For each watch list, the weights of least annualised volatility without short selling, beside equal weights.
 
     Members are the list's symbols with `MIN_OBSERVATIONS` returns, each under its least company id, and are compared
-    over the weeks in which all have one. A list with fewer such weeks has no rows. A task holds one list at a time.
+    over the weeks in which all have one. A list with fewer such weeks has no rows. A task holds one list at a time,
+    and a list of more than `MEMBERS_AT_ONCE` is shared out among tasks.
     """
     series = as_arrays(returns, "weekly_return").where(F.size("weeks") >= MIN_OBSERVATIONS)
     first_ids = companies.groupBy("symbol").agg(F.min("company_id").alias("company_id"))
     by_symbol = materialize(series.join(first_ids, "company_id").drop("company_id"), "series")
-    members = join_lookup(universe.select("list_id", "symbol").distinct(), by_symbol, ["symbol"])
-    return members.groupBy("list_id").applyInArrow(_mix_of_list, _MIXES)
+    listed = universe.select("list_id", "symbol").distinct()
+    sizes = join_lookup(listed, by_symbol.select("symbol"), ["symbol"]).groupBy("list_id").count()
+    long_lists = materialize(sizes.where(F.col("count") > MEMBERS_AT_ONCE).toDF("long_id", "size"), "long-lists")
+    short = listed.join(F.broadcast(long_lists), F.col("list_id").eqNullSafe(F.col("long_id")), "anti")
+    mixes = [join_lookup(short, by_symbol, ["symbol"]).groupBy("list_id").applyInArrow(_mix_of_list, _MIXES)]
+    for list_id, size in long_lists.collect():
+        members = join_lookup(listed.where(F.col("list_id").eqNullSafe(list_id)), by_symbol, ["symbol"])
+        weeks = members.select(F.explode(F.array_distinct("weeks")).alias("week")).groupBy("week").count()
+        common = sorted(row.week for row in weeks.where(F.col("count") == size).collect())
+        if len(common) >= MIN_OBSERVATIONS:
+            mixes.append(_mix_of_long_list(members, common))
+    return union_all(mixes)
 
 
 def nearest_mix(points: np.ndarray) -> np.ndarray:
@@ -110,6 +125,45 @@ def _best_among(points: np.ndarray, weights: np.ndarray, chosen: np.ndarray) ->
         chosen = np.delete(chosen, room.argmin())
 
 
+def _mix_of_long_list(members: DataFrame, common: list[date]) -> DataFrame:
+    """Wolfe's steps with the least slopes found by tasks. Only those members and the ones in the mix are held here."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    returns = F.transform(F.lit(common), lambda week: F.get("values", F.array_position("weeks", week).cast("int") - 1))
+    members = evaluate_once(evaluate_once(members, "returns", returns), "mean", total(F.col("returns")) / len(common))
+    point = F.transform("returns", lambda value: (value - F.col("mean")) * (WEEKS_PER_YEAR / (len(common) - 1)) ** 0.5)
+    points = materialize(members.select("list_id", "symbol", point.alias("point")), "points")
+    means = points.select(F.posexplode("point")).groupBy("pos").avg("col").collect()
+    nearest = centre = np.array([mean for _, mean in sorted(means)])
+
+    held, weights, risk = {}, {}, np.inf
+    while True:
+        slope = total(F.zip_with("point", F.lit(nearest), lambda one, other: one * other)).alias("slope")
+        offered = points.select("symbol", "point", slope).orderBy("slope", "symbol").take(MEMBERS_AT_ONCE)
+        if held and not risk**2 - offered[0].slope > RISK_TOLERANCE * risk:
+            break
+        pool = dict(sorted((held | {row.symbol: row.point for row in offered}).items()))
+        rows = np.array(list(pool.values()))
+        shares = nearest_mix(rows)
+        if held and not np.linalg.norm(shares @ rows) < risk:
+            break
+        weights = {symbol: float(share) for symbol, share in zip(pool, shares, strict=True) if share}
+        held, nearest = {symbol: pool[symbol] for symbol in weights}, shares @ rows
+        risk = float(np.linalg.norm(nearest))
+
+    mix = points.sparkSession.createDataFrame(list(weights.items()), "symbol string, weight double")
+    return points.join(F.broadcast(mix), "symbol", "left").select(
+        "list_id",
+        "symbol",
+        F.lit(len(common)).cast("long").alias("observations"),
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        F.lit(risk).alias("least_risk"),
+        F.lit(float(np.linalg.norm(centre))).alias("equal_weight_risk"),
+    )
+
+
 def _mix_of_list(members: pa.Table) -> pa.Table:
     members = members.sort_by("symbol")
     weeks, values = members["weeks"].to_numpy(), members["values"].to_numpy()
