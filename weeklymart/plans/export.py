@@ -18,6 +18,7 @@ from weeklymart.operators.records import parse_own_files
 from weeklymart.operators.star import with_company, with_date
 from weeklymart.schemas import DIM_DATE, MEASURE_TYPES, Table
 from weeklymart.sources.files import Files
+from weeklymart.sources.scratch import materialize
 from weeklymart.sources.stage import list_stage_files, read_stage_files, run_of_path, write_stage_files
 from weeklymart.sources.store import read_folders
 from weeklymart.sources.years import NO_YEAR, year_label
@@ -62,7 +63,7 @@ def export_runs(folder: str, rows: DataFrame, feed: Feed) -> None:
 
 def read_runs(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The exported rows with their folder's run. Texts that the stage takes for null aside, they are as written."""
-    files = union_all(read_stage_files(list_stage_files(spark, folder), feed, folder))
+    files = union_all(read_stage_files(materialize(list_stage_files(spark, folder), "listing"), feed, folder))
     rows = parse_own_files(files.select("body", run_of_path("file_path").alias("run_no")), feed)
     return rows.select(*feed.record_types, "run_no")
 

@@ -59,7 +59,7 @@ from weeklymart.sources.archive import (
     restore_stage_files,
 )
 from weeklymart.sources.objects import list_objects, read_objects
-from weeklymart.sources.scratch import scratch_folder
+from weeklymart.sources.scratch import materialize, scratch_folder
 from weeklymart.sources.tables import (
     attach_tables,
     copy_tables,
@@ -312,7 +312,8 @@ def export_mart_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_documents(spark: SparkSession, raw: str, prefix: str, feed: Feed) -> DataFrame:
-    return parse_documents(union_all(read_objects(list_objects(spark, raw, [prefix]), raw)), feed)
+    listing = materialize(list_objects(spark, raw, [prefix]), "listing")
+    return parse_documents(union_all(read_objects(listing, raw)), feed)
 
 
 def _copy_archived_stage(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -1,7 +1,7 @@
 """A folder as seen from a task, for the file work that Spark's readers and writers cannot do.
 
-That is naming the files that are written, and opening files in formats or under names that Spark does not read. Access
-goes through PyArrow, which takes its credentials from the executors' environment.
+That is naming the files that are written, and opening files that are too many to index in one process, or in formats or
+under names that Spark does not read. Access goes through PyArrow, with credentials from the executors' environment.
 """
 
 from __future__ import annotations
@@ -82,6 +82,10 @@ class Bucket:
     def open(self, key: str) -> BufferedReader:
         return BufferedReader(self.system.open_input_file(self._path(key)))
 
+    def read(self, key: str) -> bytes:
+        with self.system.open_input_file(self._path(key)) as file:
+            return file.read()
+
     @contextmanager
     def create(self, key: str) -> Iterator[NativeFile]:
         """Write a file that appears whole, at the end of the block, or not at all."""

@@ -2,7 +2,8 @@
 
 Deliveries are very many small files. Spark's file source indexes all of them in one process, hides empty ones and those
 whose names start with `_` or `.`, and cannot name the files it writes. So tasks list and land them, which makes the
-list a DataFrame from which a job subtracts what it has seen. The rest is read by Spark, a bounded group at a time.
+list a DataFrame from which a job subtracts what it has seen. Of the rest, tasks open the small files straight from that
+list. Only the larger ones are named to Spark's readers, a bounded group at a time.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from weeklymart.operators.frames import split_bytes, union_all
+from weeklymart.operators.running import running_sums
 from weeklymart.session import default_settings, task_count
 from weeklymart.sources.bucket import FOLDER, Bucket, Entries, Entry
 from weeklymart.sources.files import Files
@@ -29,10 +32,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILES_PER_GROUP = 100_000
 FOLDERS_PER_BATCH = 64
+BYTES_PER_BATCH = 4 * 1024 * 1024
+# Spark's readers send this process about half a kilobyte on each file, which only files above this size are worth.
+SMALL_FILE_BYTES = 1024 * 1024
 _ENTRIES = "object_key string, size bigint, modified bigint"
 _ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size": pa.int64(), "modified": pa.int64()})
 # Names that Spark hides, and paths that Hadoop takes for patterns or addresses.
-_CLOSED_TO_SPARK = re.compile(r"(?:^|/)[_.][^/]*\Z|\._COPYING_\Z|[:*?\[\]{}\\]")
+_CLOSED_TO_SPARK = r"(?:^|/)[_.][^/]*\z|\._COPYING_\z|[:*?\[\]{}\\]"
 
 Batches = Iterator[pa.RecordBatch]
 # From lines (`object_key`, `place`, `value`) to records (`object_key`, `value`).
@@ -75,21 +81,38 @@ def read_objects(
 ) -> Iterator[DataFrame]:
     """`object_key` and `body` of the listed files, as one DataFrame for each group of files, and at least one.
 
-    Finish with a group before taking the next, so that this process holds the names of only one. Bytes that are not
-    UTF-8 become replacement characters.
+    The names of small files stay in the cluster, wherever tasks can reach the root. Finish with a group before taking
+    the next, so that this process holds the other names of only one. The listing is read more than once, so write it
+    down first if the folder may change. Bytes that are not UTF-8 become replacement characters.
 
     A file over `whole_bytes` is split among tasks. It comes as one row for each line but its first, with an empty line
     before it in that one's place. Where records span lines, `join_lines` makes them of the lines, for one row each.
     """
     spark, read_large = listing.sparkSession, partial(_read_records, join_lines) if join_lines else _read_lines
-    files, groups = Files(spark, root), _groups(listing.select("object_key", "size").toLocalIterator(True))
-    for group in chain([next(groups, [])], groups):
-        sizes = {_read_whole: {}, read_large: {}, _read_without_spark: {}}
-        for key, size in group:
-            is_closed, is_large = not size or _CLOSED_TO_SPARK.search(key), whole_bytes and size > whole_bytes
-            sizes[_read_without_spark if is_closed else read_large if is_large else _read_whole][key] = size
-        nothing = spark.range(0).selectExpr("'' AS object_key", "'' AS body")
-        yield union_all([read(spark, files, own) for read, own in sizes.items() if own] or [nothing])
+    files, size = Files(spark, root), F.col("size")
+    is_closed = (size == 0) | F.col("object_key").rlike(_CLOSED_TO_SPARK)
+    is_large = size > whole_bytes if whole_bytes else F.lit(False)
+    is_for_tasks = F.lit(Bucket.reaches(files.root)) & (is_closed | (size <= SMALL_FILE_BYTES) & ~is_large)
+    others = F.collect_list(F.when(~is_for_tasks, F.struct("object_key", size, is_closed, is_large)))
+    for group in _listing_groups(listing.select("object_key", "size")):
+        bytes_for_tasks, named = group.agg(F.sum(F.when(is_for_tasks, size)), others).first()
+        sizes = {_read_whole: {}, read_large: {}, _read_here: {}}
+        for key, length, closed, large in named:
+            sizes[_read_here if closed else read_large if large else _read_whole][key] = length
+        bodies = [read(spark, files, own) for read, own in sizes.items() if own]
+        if bytes_for_tasks is not None:
+            bodies.append(_read_in_tasks(group.where(is_for_tasks), files, bytes_for_tasks))
+        yield union_all(bodies or [spark.range(0).selectExpr("'' AS object_key", "'' AS body")])
+
+
+def _listing_groups(listing: DataFrame) -> Iterator[DataFrame]:
+    """A listing in parts of at most `FILES_PER_GROUP` rows, cut without passing through this process."""
+    if listing.count() <= FILES_PER_GROUP:
+        yield listing
+        return
+    numbered = materialize(running_sums(listing, {"place": F.lit(1)}, ["object_key"]), "listing")
+    for start in range(0, numbered.count(), FILES_PER_GROUP):
+        yield numbered.where(F.col("place").between(start + 1, start + FILES_PER_GROUP)).drop("place")
 
 
 def _groups(items: Iterable) -> Iterator[list]:
@@ -113,8 +136,11 @@ def _read_whole(spark: SparkSession, files: Files, sizes: dict[str, int]) -> Dat
     contents = _scan(spark, spark.read.format("binaryFile"), files, sizes)
     # Spark would start a task for every few dozen files, however small they are.
     tasks = max(task_count(spark), sum(sizes.values()) // split_bytes(spark))
-    body = F.make_valid_utf8(F.col("content").cast("string"))
-    return contents.select("object_key", body.alias("body")).coalesce(tasks)
+    return _decoded(contents).coalesce(tasks)
+
+
+def _decoded(contents: DataFrame) -> DataFrame:
+    return contents.select("object_key", F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
 
 
 def _read_lines(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
@@ -141,20 +167,27 @@ def _as_bodies(records: DataFrame) -> DataFrame:
     return records.select("object_key", F.concat(F.lit("\n"), F.make_valid_utf8("value"), F.lit("\n")).alias("body"))
 
 
-def _read_without_spark(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
-    """The files that Spark's readers pass over. They are opened by tasks if those can reach them."""
-    keys = pa.table({"object_key": list(sizes)})
-    if not Bucket.reaches(files.root):
-        bodies = [files.read_text(f"{files.root}/{key}") for key in sizes]
-        return spark.createDataFrame(keys.append_column("body", [bodies]))
-    return spark.createDataFrame(keys).mapInArrow(partial(_read_files, files.root), "object_key string, body string")
+def _read_here(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
+    """The files that Spark's readers pass over and that tasks cannot reach."""
+    bodies = [files.read_text(f"{files.root}/{key}") for key in sizes]
+    return spark.createDataFrame(pa.table({"object_key": list(sizes), "body": bodies}))
+
+
+def _read_in_tasks(listing: DataFrame, files: Files, total_bytes: int) -> DataFrame:
+    spark = listing.sparkSession
+    tasks = max(task_count(spark), total_bytes // split_bytes(spark) + 1)
+    shares = listing.repartition(tasks, "object_key").dropDuplicates(["object_key"])
+    return _decoded(shares.mapInArrow(partial(_read_files, files.root), "object_key string, content binary"))
 
 
 def _read_files(root: str, batches: Batches) -> Batches:
+    """The listed files' contents, in batches of at most `BYTES_PER_BATCH` plus one file."""
     bucket = Bucket(root)
-    for key in chain.from_iterable(batch["object_key"].to_pylist() for batch in batches):
-        with bucket.open(key) as file:
-            yield pa.record_batch({"object_key": [key], "body": [file.read().decode(errors="replace")]})
+    for batch in batches:
+        _, starts = np.unique(batch["size"].to_numpy().cumsum() // BYTES_PER_BATCH, return_index=True)
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            keys = batch["object_key"][start:end]
+            yield pa.record_batch({"object_key": keys, "content": bucket.each(bucket.read, keys.to_pylist())})
 
 
 def _write_files(root: str, batches: Batches) -> Batches:
