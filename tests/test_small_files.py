@@ -1,5 +1,6 @@
 """Deliveries of many small files. Their contents, the broken bytes included, are made up for the tests."""
 
+import json
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -7,7 +8,9 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.support import rows_of, write_files
+from weeklymart.feeds import COMPANIES, PROFILE_KEYS
 from weeklymart.plans import queries
+from weeklymart.plans.transform import recovery_report, transform
 from weeklymart.sources import objects
 from weeklymart.sources.objects import list_objects, read_objects
 
@@ -57,3 +60,11 @@ def test_a_task_holds_few_files_at_once(tmp_path):
 def test_a_job_names_no_small_file_to_spark(spark, awkward_tables, named_files, query):
     assert getattr(queries, query)(spark, awkward_tables).count() > 0
     assert named_files == []
+
+
+def test_a_repaired_document_is_recovered_without_being_named_to_spark(spark, tmp_path, named_files):
+    key, stage = f"{COMPANIES.raw_prefix}a.json", str(tmp_path / "stage")
+    for body in ("{", json.dumps(dict.fromkeys(PROFILE_KEYS.values(), "1"))):
+        transform(spark, write_files(tmp_path / "raw", {key: body}), stage)
+    assert rows_of(recovery_report(spark, stage), "object_key", "outcome", "rows_written") == [(key, "recovered", 1)]
+    assert named_files == []
