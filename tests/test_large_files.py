@@ -6,8 +6,9 @@ from unittest.mock import patch
 from pyspark.sql import functions as F
 
 from tests.support import rows_of, write_files
-from weeklymart.feeds import COMPANIES
+from weeklymart.feeds import COMPANIES, PRICES
 from weeklymart.operators.records import parse_stage_files
+from weeklymart.session import task_count
 from weeklymart.sources import stage
 
 
@@ -28,3 +29,13 @@ def test_a_company_file_gives_the_same_records_in_splits_as_whole(spark, tmp_pat
     assert [row[:-1] for row in split] == rows_of(read(), *columns)
     assert sum(row[2:4] == (None, 'one\r\n\n"two",\n') for row in split) == 300
     assert max(row[-1] for row in split) < 1_000
+
+
+def test_no_task_reads_more_whole_files_than_fit_a_split(spark, tmp_path):
+    session, split_bytes = spark.newSession(), 2_000_000
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    sizes = [1_200_000] * (task_count(session) + 1) + [10] * 40
+    folder = write_files(tmp_path / "stage", {f"{n}.csv": "x" * size for n, size in enumerate(sizes)})
+    (files,) = stage.read_stage_files(stage.list_stage_files(session, folder), PRICES, folder)
+    held = [size for _, size in files.groupBy(F.spark_partition_id()).agg(F.sum(F.length("body"))).collect()]
+    assert sum(held) == sum(sizes) and max(held) <= split_bytes

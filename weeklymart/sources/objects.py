@@ -96,9 +96,10 @@ def read_objects(
     others = F.collect_list(F.when(~is_for_tasks, F.struct("object_key", size, is_closed, is_large)))
     for group in _listing_groups(listing.select("object_key", "size")):
         bytes_for_tasks, named = group.agg(F.sum(F.when(is_for_tasks, size)), others).first()
-        sizes = {_read_whole: {}, read_large: {}, _read_here: {}}
+        sizes = {_read_small: {}, _read_whole: {}, read_large: {}, _read_here: {}}
         for key, length, closed, large in named:
-            sizes[_read_here if closed else read_large if large else _read_whole][key] = length
+            read_whole = _read_small if length <= SMALL_FILE_BYTES else _read_whole
+            sizes[_read_here if closed else read_large if large else read_whole][key] = length
         bodies = [read(spark, files, own) for read, own in sizes.items() if own]
         if bytes_for_tasks is not None:
             bodies.append(_read_in_tasks(group.where(is_for_tasks), files, bytes_for_tasks))
@@ -133,10 +134,15 @@ def _scan(spark: SparkSession, reader: DataFrameReader, files: Files, keys: Iter
 
 
 def _read_whole(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
-    contents = _scan(spark, spark.read.format("binaryFile"), files, sizes)
-    # Spark would start a task for every few dozen files, however small they are.
-    tasks = max(task_count(spark), sum(sizes.values()) // split_bytes(spark))
-    return _decoded(contents).coalesce(tasks)
+    """Whole files, of which Spark gives no task more than a split's bytes, or one file."""
+    return _decoded(_scan(spark, spark.read.format("binaryFile"), files, sizes))
+
+
+def _read_small(spark: SparkSession, files: Files, sizes: dict[str, int]) -> DataFrame:
+    """As `_read_whole`, in fewer tasks: Spark would start one for every few dozen files, however small they are."""
+    # Tasks are merged by number, not by size, and the largest files lie together. So all count as the largest.
+    tasks = max(task_count(spark), len(sizes) * max(sizes.values()) // split_bytes(spark) + 1)
+    return _read_whole(spark, files, sizes).coalesce(tasks)
 
 
 def _decoded(contents: DataFrame) -> DataFrame:
