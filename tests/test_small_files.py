@@ -56,7 +56,7 @@ def test_a_task_holds_few_files_at_once(tmp_path):
     assert max(map(len, batches)) == 3
 
 
-@pytest.mark.parametrize("query", ["transform_and_consume", "documents_to_mart"])
+@pytest.mark.parametrize("query", ["transform_and_consume", "documents_to_mart", "create_mart_from_stage"])
 def test_a_job_names_no_small_file_to_spark(spark, awkward_tables, named_files, query):
     assert getattr(queries, query)(spark, awkward_tables).count() > 0
     assert named_files == []
