@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import prose, table
 from tests.support import rows_of
 from weeklymart.llm.license_templates import CITATIONS, RESERVED, TEMPLATES, TEXTS
-from weeklymart.llm.licenses import UNRECOGNISED, scan_licenses
+from weeklymart.llm.licenses import UNRECOGNISED, _best_templates, scan_licenses
 
 
 def header(license_id, mark):
@@ -146,6 +146,27 @@ def test_the_bounds_lose_no_match(spark, min_similarity):
     assert rows_of(scan_licenses(files, min_similarity=min_similarity)) == unfiltered
 
 
+def test_prose_that_shares_only_scraps_with_the_templates_is_not_scored(spark):
+    scraps = ["Submit it to the end.", "It was " * 60 + " ".join(f"x{number}" for number in range(100))]
+    files = table(spark, "files", [(1, "a.txt", "\n".join([*scraps, "Released under the MIT License."]))])
+    with patch("weeklymart.llm.licenses._best_templates", wraps=_best_templates) as scoring:
+        assert rows_of(scan_licenses(files), "license", "similarity") == [("MIT", 1.0)]
+    scored = {row.passage for row in scoring.call_args.args[0].collect()}
+    assert not scored & {scrap.lower() for scrap in scraps}
+
+
+@pytest.mark.parametrize("min_similarity", [0.4, 0.6])
+def test_the_bounds_lose_no_match_where_words_repeat(spark, min_similarity):
+    rng, wordings = random.Random(1), [re.findall(r"[^\W_]+(?:\.\d+)?", text.lower()) for _, text in TEMPLATES]
+    noise = [rng.choices(["q", "qq", "qqq", "the"][: rng.randint(1, 4)], k=rng.randint(0, 12)) for _ in wordings]
+    texts = [" ".join(words * rng.randint(1, 4) + more) for words, more in zip(wordings, noise)]
+    files = table(spark, "files", [(number, None, text) for number, text in enumerate(texts)])
+    unbounded = {"_cues": lambda *_: set().union(*wordings), "_is_familiar": lambda *_: F.lit(True)}
+    with patch.multiple("weeklymart.llm.licenses", **unbounded):
+        unfiltered = rows_of(scan_licenses(files, min_similarity=min_similarity))
+    assert rows_of(scan_licenses(files, min_similarity=min_similarity)) == unfiltered
+
+
 def test_a_bare_version_number_or_a_stray_word_is_no_notice(spark):
     rows = [(1, "a.py", '__version__ = "2.0"'), (2, "NEWS", "## Version 2.0\n\nFaster."), (3, "b", "Er kommt\nmit.")]
     assert rows_of(scan_licenses(table(spark, "files", rows)), "basis") == [("none",)] * 3

@@ -8,9 +8,8 @@ that hold a licence file. No Python runs in the tasks.
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -101,18 +100,32 @@ def _cues(vector: list[Row], least: float) -> set[str]:
     return terms_with.keys() - spared
 
 
-def _among(column: str, terms: list[str]) -> Column:
-    """The elements of an array that are among the terms. As SQL, the list takes one call to the JVM, not thousands."""
-    listed = "', '".join(terms)
-    return F.expr(f"filter({column}, term -> term IN ('{listed}'))")
+def _listed(terms: Iterable[str]) -> str:
+    """As SQL, a list takes one call to the JVM, not thousands."""
+    return "('" + "', '".join(terms) + "')"
 
 
-def _is_familiar(least: float) -> Column:
-    """Whether the `shared` ones of a passage's `terms` can make up the share `least` of the square of its length.
+def _among(array: str, terms: list[str]) -> Column:
+    """The elements of an array that are among the terms."""
+    return F.expr(f"filter({array}, term -> term IN {_listed(terms)})")
 
-    No term weighs more than an unknown one, and the square of a logarithmic frequency is at most 4 / e of the count.
+
+def _shared_terms(vocabulary: list[str]) -> Column:
+    """The terms of a passage's `words` that are in the vocabulary, repeats included. Only known words are paired."""
+    known = _listed(term for term in vocabulary if " " not in term)
+    places = f"filter(sequence(0, size(words)), place -> get(words, place) IN {known})"
+    starting = "array(words[place], concat(words[place], ' ', get(words, place + 1)))"
+    return _among(f"flatten(transform({places}, place -> {starting}))", vocabulary)
+
+
+def _is_familiar(least: float, distinct_terms: Column) -> Column:
+    """Whether the `shared` terms of a passage with at least `distinct_terms` can make up `least` of its squared length.
+
+    No term weighs more than an unknown one, and squared logarithmic frequencies sum to most where all are equal.
     """
-    return 4 / math.e * F.size("shared") * (1 - least) >= least * F.size(F.array_except("terms", "shared"))
+    kinds = F.col("distinct_shared")
+    most = kinds * (1 + F.log(F.try_divide(F.size("shared"), kinds))) ** 2
+    return most * (1 - least) >= least * (distinct_terms - kinds)
 
 
 def _notices(files: DataFrame, known: DataFrame, min_similarity: float) -> DataFrame:
@@ -127,19 +140,27 @@ def _notices(files: DataFrame, known: DataFrame, min_similarity: float) -> DataF
     def has_cue(piece: Column) -> Column:
         return F.exists("cues", lambda cue: piece.contains(cue))
 
+    def count_distinct(terms: Column) -> Column:
+        return F.size(F.array_distinct(terms))
+
     lowered = evaluate_once(files.select("file", "is_license_file", "text"), "text", F.lower("text"))
     cued = lowered.withColumn("cues", _words(F.col("text")))
     cued = evaluate_once(cued, "cues", F.array_distinct(_among("cues", cues))).where(F.size("cues") > 0)
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.col("text"))))
     pieces = F.array_union(whole, F.filter(F.concat(*(F.split("text", cut) for cut in _CUTS)), has_cue))
-    passages = cued.select("file", "is_license_file", F.explode(pieces).alias("passage"))
-    passages = evaluate_once(passages, "words", _words(F.col("passage")))
-    passages = evaluate_once(passages, "terms", _terms(F.col("words")))
-    passages = evaluate_once(passages, "shared", _among("terms", vocabulary))
+    passages = cued.select("file", "is_license_file", "cues", F.explode(pieces).alias("passage"))
+    # So far, a cue may have been only a part of another word.
+    passages = evaluate_once(passages, "words", _words(F.col("passage"))).where(F.arrays_overlap("cues", "words"))
+    passages = evaluate_once(passages, "shared", _shared_terms(vocabulary))
+    passages = evaluate_once(passages, "distinct_shared", count_distinct(F.col("shared")))
+    # Every word but the last starts a pair. That rules out most passages before all their pairs are formed.
+    passages = passages.where(_is_familiar(least, 2 * count_distinct(F.col("words")) - 1))
+    passages = evaluate_once(passages, "distinct_terms", count_distinct(_terms(F.col("words"))))
+    passages = passages.where(_is_familiar(least, F.col("distinct_terms")))
 
     # One word of a longer name, such as the German "mit" on a line of its own, does not cite the licence.
     is_stray = (F.size("words") == 1) & ~F.get("words", 0).isin(names) & ~F.col("is_license_file")
-    notices = passages.where(_is_familiar(least) & ~is_stray & ~F.col("passage").rlike(_BARE_VERSION))
+    notices = passages.where(~is_stray & ~F.col("passage").rlike(_BARE_VERSION))
     return notices.select("file", "passage", F.unhex(F.sha1("passage")).alias("passage_id"))
 
 
