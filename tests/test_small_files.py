@@ -5,9 +5,10 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from tests.support import rows_of, write_files
+from tests.support import company_document, rows_of, write_files
+from tests.test_plans import plan_of
 from weeklymart.feeds import COMPANIES, PROFILE_KEYS
 from weeklymart.plans import queries
 from weeklymart.plans.transform import recovery_report, transform
@@ -28,6 +29,19 @@ def named_files():
         yield named
 
 
+@pytest.fixture
+def written_plans():
+    """The plans of the tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, folder):
+        plans.append(plan_of(writer._df))
+        write(writer, folder)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        yield plans
+
+
 @pytest.mark.parametrize("files_per_group", [15, 100])
 def test_only_the_names_of_larger_files_pass_through_this_process(spark, tmp_path, named_files, files_per_group):
     files = {f"{n % 3}/{n}.json": "é" * n for n in range(40)} | {"0/larger.json": "x" * 2_000_000}
@@ -68,3 +82,22 @@ def test_a_repaired_document_is_recovered_without_being_named_to_spark(spark, tm
         transform(spark, write_files(tmp_path / "raw", {key: body}), stage)
     assert rows_of(recovery_report(spark, stage), "object_key", "outcome", "rows_written") == [(key, "recovered", 1)]
     assert named_files == []
+
+
+@pytest.mark.parametrize("sizes", [[15, 15, 10], [1, 1, 1, 1]])
+def test_a_listing_is_cut_into_groups_without_a_sample_of_its_names(spark, tmp_path, written_plans, sizes):
+    files = {f"{n % 3}/{n}.json": str(n) for n in range(sum(sizes))}
+    root = write_files(tmp_path, files)
+    with patch.object(objects, "FILES_PER_GROUP", sizes[0]):
+        groups = [rows_of(group) for group in read_objects(list_objects(spark, root), root)]
+    assert list(map(len, groups)) == sizes and dict(row for group in groups for row in group) == files
+    assert written_plans and not any("rangepartitioning" in plan or "Broadcast" in plan for plan in written_plans)
+
+
+def test_a_second_transform_broadcasts_no_list_of_objects(spark, tmp_path, written_plans):
+    broken, sound, stage = f"{COMPANIES.raw_prefix}a.json", f"{COMPANIES.raw_prefix}b.json", str(tmp_path / "stage")
+    for delivery in ({broken: "{", sound: company_document("B")}, {broken: company_document("A")}):
+        transform(spark, write_files(tmp_path / "raw", delivery), stage)
+    report = recovery_report(spark, stage)
+    assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(report)])
+    assert rows_of(report, "object_key", "outcome") == [(broken, "recovered"), (sound, "converted")]

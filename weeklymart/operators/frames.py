@@ -30,6 +30,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle the rows. Spark judges them by their files, which can be far smaller than they are."""
+    return rows.hint("merge")
+
+
 def split_bytes(spark: SparkSession) -> int:
     """The most bytes of files that the session gives to one task."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

@@ -3,6 +3,8 @@
 A run first claims the objects that are new, then converts each kind, and only then marks the claim as consumed. Every
 step leaves a receipt in the log beside the stage, so a restart works on the same claim and repeats nothing. Raw objects
 are never changed or deleted. A quarantined one that lands again under its key is taken again.
+
+The lists of new, consumed and quarantined objects grow with the deliveries, so they meet in shuffles, not broadcasts.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from weeklymart.feeds import FEEDS, Feed
 from weeklymart.functions.conditions import first_label
 from weeklymart.operators.documents import flatten_documents, kind_of_document
-from weeklymart.operators.frames import union_all
+from weeklymart.operators.frames import never_broadcast, union_all
 from weeklymart.schemas import Table
 from weeklymart.session import concurrently
 from weeklymart.sources.objects import list_objects, read_objects
@@ -139,7 +141,8 @@ def recovery_report(spark: SparkSession, stage: str) -> DataFrame:
     key = ["kind", "object_key"]
     earlier = log.read(SUPERSEDED_DOCUMENTS).groupBy(*key).agg(F.min_by("reason", "run_no").alias("earlier_reason"))
     current = log.read(QUARANTINED_DOCUMENTS).select(*key, F.col("reason").alias("last_reason"))
-    objects = _converted_objects(log).unionByName(current, allowMissingColumns=True).join(earlier, key, "left")
+    latest = _converted_objects(log).unionByName(current, allowMissingColumns=True)
+    objects = latest.join(never_broadcast(earlier), key, "left")
     outcomes = {"quarantined": F.isnotnull("last_reason"), "recovered": F.isnotnull("earlier_reason")}
     return objects.fillna({"rows_written": 0}).select(
         *key,
@@ -157,7 +160,7 @@ def list_new_documents(log: TableStore, raw: str) -> list[Part]:
     """
     listing = list_objects(log.spark, raw, [feed.raw_prefix for feed in FEEDS]).where(kind_of_document().isNotNull())
     quarantined = log.read(QUARANTINED_DOCUMENTS).select("object_key", "reason")
-    seen = log.read(CONSUMED_OBJECTS).join(quarantined, "object_key", "left")
+    seen = never_broadcast(log.read(CONSUMED_OBJECTS).join(never_broadcast(quarantined), "object_key", "left"))
     is_unchanged = (listing["size"] == seen["size"]) & (listing.modified == seen.modified)
     new = listing.join(seen, (listing.object_key == seen.object_key) & (seen.reason.isNull() | is_unchanged), "anti")
     return log.write_partitions(CLAIMED_OBJECTS, new.hint("rebalance"), kind=kind_of_document())
@@ -184,7 +187,7 @@ def _clear_quarantine(log: TableStore, claim: list[Part], run_no: int) -> tuple[
     own = log.parts(QUARANTINED_DOCUMENTS, batch=f"run-{run_no}")
     earlier = [part for part in log.parts(QUARANTINED_DOCUMENTS) if part not in own]
     claimed = log.read(CLAIMED_OBJECTS, claim).select("object_key", F.lit(SUPERSEDED_DOCUMENTS.name).alias("side"))
-    marked = log.read(QUARANTINED_DOCUMENTS, earlier).join(claimed, "object_key", "left")
+    marked = log.read(QUARANTINED_DOCUMENTS, earlier).join(never_broadcast(claimed), "object_key", "left")
     if not earlier or marked.where(F.isnotnull("side")).isEmpty():
         return [], []
     return log.write_split(marked, F.coalesce("side", F.lit(QUARANTINED_DOCUMENTS.name))), earlier

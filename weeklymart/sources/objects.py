@@ -12,20 +12,22 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice, pairwise
+from itertools import accumulate, chain, islice, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weeklymart.operators.frames import split_bytes, union_all
-from weeklymart.operators.running import running_sums
+from weeklymart.schemas import Table
 from weeklymart.session import default_settings, task_count
 from weeklymart.sources.bucket import FOLDER, Bucket, Entries, Entry
 from weeklymart.sources.files import Files
 from weeklymart.sources.scratch import materialize
+from weeklymart.sources.tables import scratch_store
 
 # Task code travels with the job, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +39,7 @@ BYTES_PER_BATCH = 4 * 1024 * 1024
 SMALL_FILE_BYTES = 1024 * 1024
 _ENTRIES = "object_key string, size bigint, modified bigint"
 _ENTRY_SCHEMA = pa.schema({"object_key": pa.string(), "size": pa.int64(), "modified": pa.int64()})
+_LISTING = Table("listing", {"object_key": "string", "size": "bigint"})
 # Names that Spark hides, and paths that Hadoop takes for patterns or addresses.
 _CLOSED_TO_SPARK = r"(?:^|/)[_.][^/]*\z|\._COPYING_\z|[:*?\[\]{}\\]"
 
@@ -94,7 +97,7 @@ def read_objects(
     is_large = size > whole_bytes if whole_bytes else F.lit(False)
     is_for_tasks = F.lit(Bucket.reaches(files.root)) & (is_closed | (size <= SMALL_FILE_BYTES) & ~is_large)
     others = F.collect_list(F.when(~is_for_tasks, F.struct("object_key", size, is_closed, is_large)))
-    for group in _listing_groups(listing.select("object_key", "size")):
+    for group in _listing_groups(listing.select(*_LISTING.columns)):
         bytes_for_tasks, named = group.agg(F.sum(F.when(is_for_tasks, size)), others).first()
         sizes = {_read_small: {}, _read_whole: {}, read_large: {}, _read_here: {}}
         for key, length, closed, large in named:
@@ -106,14 +109,22 @@ def read_objects(
         yield union_all(bodies or [spark.range(0).selectExpr("'' AS object_key", "'' AS body")])
 
 
-def _listing_groups(listing: DataFrame) -> Iterator[DataFrame]:
-    """A listing in parts of at most `FILES_PER_GROUP` rows, cut without passing through this process."""
-    if listing.count() <= FILES_PER_GROUP:
-        yield listing
-        return
-    numbered = materialize(running_sums(listing, {"place": F.lit(1)}, ["object_key"]), "listing")
-    for start in range(0, numbered.count(), FILES_PER_GROUP):
-        yield numbered.where(F.col("place").between(start + 1, start + FILES_PER_GROUP)).drop("place")
+def _listing_groups(listing: DataFrame) -> list[DataFrame]:
+    """A listing in parts of at most `FILES_PER_GROUP` rows, each in a folder of its own.
+
+    Rows are numbered through hash buckets, for which this process needs one count per group. Ranges of names would
+    send it a sample of the names.
+    """
+    buckets = ceil(listing.count() / FILES_PER_GROUP)
+    if buckets <= 1:
+        return [listing]
+    hashed = listing.withColumn("bucket", F.pmod(F.xxhash64("object_key"), F.lit(buckets)))
+    counts = dict(hashed.groupBy("bucket").count().collect())
+    starts = F.lit(list(accumulate((counts.get(bucket, 0) for bucket in range(buckets)), initial=0)))
+    place = starts[F.col("bucket")] + F.row_number().over(Window.partitionBy("bucket").orderBy(*_LISTING.columns)) - 1
+    store = scratch_store(listing.sparkSession, "listing")
+    parts = store.write_partitions(_LISTING, hashed, group=F.floor(place / FILES_PER_GROUP))
+    return [store.read(_LISTING, [part]) for part in sorted(parts, key=lambda part: int(part.partition))]
 
 
 def _groups(items: Iterable) -> Iterator[list]:
