@@ -6,9 +6,12 @@ from io import StringIO
 
 import pytest
 
+from tests.support import date_row, frame, friday, price, rows_of
 from weeklymart.catalog import all_queries
+from weeklymart.operators.frames import estimated_bytes
 from weeklymart.operators.star import new_company_rows, new_date_rows, new_fact_rows
-from weeklymart.schemas import MART_TABLES, STAGING_TABLES
+from weeklymart.schemas import DIM_COMPANY, DIM_DATE, FACT_KEY, MART_TABLES, STAGING_TABLES, STOCK_INFO
+from weeklymart.sources.scratch import materialize
 from weeklymart.sources.tables import read_tables
 
 # The JVM leaves longer methods to its interpreter, which is several times slower.
@@ -37,6 +40,19 @@ def test_merges_beyond_the_broadcast_limit_broadcast_nothing(spark_as_if_large,
     assert not any("Broadcast" in plan for plan in merge_plans(spark_as_if_large, sample_tables))
 
 
+@pytest.mark.parametrize("room, is_broadcast", [(2, False), (20, True)])
+def test_stored_fact_keys_are_broadcast_only_if_they_fit_when_unpacked(spark, room, is_broadcast):
+    session = spark.newSession()
+    facts = materialize(session.range(20_000).selectExpr("id DIV 100 AS company_id", "id % 100 AS date_id"), "facts")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", room * estimated_bytes(facts))
+    prices = frame(session, STOCK_INFO, [price("A", week) for week in (99, 100, 100)])
+    companies = frame(session, DIM_COMPANY, [dict(company_id=7, symbol="A")])
+    dates = frame(session, DIM_DATE, [date_row(week, friday(week)) for week in (99, 100)])
+    new = new_fact_rows(prices, companies, dates, facts)
+    assert ("BroadcastHashJoin LeftAnti" in plan_of(new)) == is_broadcast
+    assert rows_of(new, *FACT_KEY) == [(7, 100)] * 2
+
+
 def test_ids_are_numbered_within_hash_buckets(spark, sample_tables):
     for plan in merge_plans(spark, sample_tables)[:2]:
         assert "row_number() windowspecdefinition(_w0" in plan and "hashpartitioning(_w0" in plan

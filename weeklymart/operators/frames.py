@@ -24,10 +24,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, packing: int = 1) -> bool:
+    """Whether `packing` times the rows' estimate is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) * packing <= limit
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Where a function takes `packing`, that is how many times larger the looked-up table is in memory than in its files.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from weeklymart.operators.frames import fits_broadcast
+from weeklymart.operators.frames import fits_broadcast, never_broadcast
 from weeklymart.sources.scratch import materialize
 
 # A key is hot from about this many rows, which show as this many in the sample that looks for it.
@@ -18,7 +21,12 @@ LISTED_KEYS = 10_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sample: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample: DataFrame | None = None,
+    packing: int = 1,
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key: `inner`, `left`, `semi` or `anti`.
 
@@ -30,8 +38,10 @@ def join_lookup(
     over a `skew_sample` of its input as `sample`, so that the shuffle does not run twice.
     """
     keys = list(keys)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, packing):
         return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(lookup):
+        lookup = never_broadcast(lookup)
     key_hash = F.xxhash64(*keys)
     hot = [] if fits_broadcast(rows) else _frequent_values(skew_sample(rows) if sample is None else sample, key_hash)
     if not hot:
@@ -49,13 +59,13 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS), seed=0)
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def narrowed(stored: DataFrame, batch: DataFrame, key: str, packing: int = 1) -> DataFrame:
     """At least those stored rows whose `key`, null included, occurs in a batch. The stored table is not shuffled.
 
     Joining the result instead of the table makes the shuffle follow the batch. A short list of keys goes into the scan,
     and a longer one is broadcast. A batch with more is large itself, and meets the whole table.
     """
-    if fits_broadcast(stored):
+    if fits_broadcast(stored, packing):
         return stored
     mark = key if dict(stored.dtypes)[key] == "bigint" else f"xxhash64({key})"
     marks = batch.selectExpr(f"{mark} AS mark").distinct()
@@ -73,9 +83,11 @@ def matched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     return join_lookup(rows, _keys_of(others, keys), keys, "semi")
 
 
-def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
+def unmatched(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], sample: DataFrame | None = None, packing: int = 1
+) -> DataFrame:
     """The rows whose key `others` lacks: what an insert-only merge inserts. Repeats and null keys all stay."""
-    return join_lookup(rows, _keys_of(others, keys), keys, "anti", sample)
+    return join_lookup(rows, _keys_of(others, keys, packing), keys, "anti", sample, packing)
 
 
 def flag_matched(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -88,9 +100,9 @@ def flagged_keys(rows: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     return rows.select(*keys).distinct().withColumn(flag, F.lit(True))
 
 
-def _keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _keys_of(rows: DataFrame, keys: Sequence[str], packing: int = 1) -> DataFrame:
     present = rows.select(*keys)
-    return present if fits_broadcast(present) else present.distinct()
+    return present if fits_broadcast(present, packing) else present.distinct()
 
 
 def _frequent_values(sample: DataFrame, value: Column) -> list[int]:

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weeklymart.functions.dates import calendar_fields
+from weeklymart.operators.frames import never_broadcast
 from weeklymart.operators.joins import join_lookup, narrowed, skew_sample, unmatched
 from weeklymart.operators.keys import assign_keys
 from weeklymart.schemas import FACT_KEY, PROFILE_COLUMNS
 
+# An id pair of the fact counts for about five bytes in Spark's estimate, and takes over fifty in a broadcast.
+FACT_KEY_PACKING = 10
+
 
 def new_date_rows(prices: DataFrame, stored: DataFrame) -> DataFrame:
     """A keyed date row for each distinct staged `week_date` that is not stored."""
@@ -43,10 +47,10 @@ def keyed_weeks(weeks: DataFrame, companies: DataFrame, dates: DataFrame) -> Dat
 def new_fact_rows(prices: DataFrame, companies: DataFrame, dates: DataFrame, stored: DataFrame) -> DataFrame:
     """The keyed prices whose id pair the stored fact lacks. Only the facts of the prices' companies are compared."""
     companies = narrowed(companies.select("symbol", "company_id"), prices, "symbol")
-    priced = companies.join(prices.select("symbol").distinct(), "symbol", "semi")
-    stored = narrowed(stored.select(*FACT_KEY), priced, "company_id")
-    sample = skew_sample(prices).join(dates, "week_date").join(companies, "symbol")
-    return unmatched(keyed_prices(prices, companies, dates), stored, FACT_KEY, sample)
+    priced = companies.join(never_broadcast(prices.select("symbol").distinct()), "symbol", "semi")
+    stored = narrowed(stored.select(*FACT_KEY), priced, "company_id", FACT_KEY_PACKING)
+    sample = skew_sample(prices).join(dates, "week_date").join(never_broadcast(companies), "symbol")
+    return unmatched(keyed_prices(prices, companies, dates), stored, FACT_KEY, sample, FACT_KEY_PACKING)
 
 
 def with_company(facts: DataFrame, companies: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
