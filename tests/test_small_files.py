@@ -9,8 +9,9 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.support import company_document, rows_of, write_files
 from tests.test_plans import plan_of
-from weeklymart.feeds import COMPANIES, PROFILE_KEYS
+from weeklymart.feeds import COMPANIES, PRICES, PROFILE_KEYS
 from weeklymart.plans import queries
+from weeklymart.plans.staging import copy_folder, loaded_records
 from weeklymart.plans.transform import recovery_report, transform
 from weeklymart.sources import objects
 from weeklymart.sources.objects import list_objects, read_objects
@@ -101,3 +102,23 @@ def test_a_second_transform_broadcasts_no_list_of_objects(spark, tmp_path, writt
     report = recovery_report(spark, stage)
     assert not any("Broadcast" in plan for plan in [*written_plans, plan_of(report)])
     assert rows_of(report, "object_key", "outcome") == [(broken, "recovered"), (sound, "converted")]
+
+
+@pytest.mark.parametrize("files_per_group", [10, 20, 40])
+def test_more_groups_of_files_start_no_more_tasks(spark, tmp_path, files_per_group):
+    session, tasks = spark.newSession(), 4 * spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    files = {f"{n}.csv": "x" for n in range(40)}
+    listing = session.createDataFrame(pa.table({"object_key": list(files), "size": [1] * len(files)}))
+    with patch.object(objects, "FILES_PER_GROUP", files_per_group):
+        groups = list(read_objects(listing, write_files(tmp_path, files)))
+    assert sum(group.rdd.getNumPartitions() for group in groups) == tasks
+    assert sorted(row for group in groups for row in rows_of(group)) == sorted(files.items())
+
+
+def test_a_second_load_does_not_broadcast_the_list_of_loaded_files(spark, store, tmp_path, written_plans):
+    for symbol in "AB":
+        folder = write_files(tmp_path / "stage", {f"{symbol}.csv": f"header\n{symbol},,,,,,"})
+        copy_folder(spark, PRICES, folder, store.location)
+    assert written_plans and not any("Broadcast" in plan for plan in written_plans)
+    assert rows_of(store.read(loaded_records(PRICES)), "file_path", "symbol") == [("A.csv", "A"), ("B.csv", "B")]

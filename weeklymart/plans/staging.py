@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from weeklymart.feeds import FEEDS, Feed
 from weeklymart.functions.dates import in_utc
+from weeklymart.operators.frames import never_broadcast
 from weeklymart.operators.joins import narrowed
 from weeklymart.operators.records import parse_stage_files
 from weeklymart.schemas import COMPANY_INFO, STAGING_TABLES, STOCK_INFO, Table
@@ -46,7 +47,7 @@ def copy_stage(spark: SparkSession, stage: str, staging: str, default_run: int =
 def copy_folder(spark: SparkSession, feed: Feed, folder: str, staging: str, default_run: int = 1) -> None:
     """Append the records of all files below a folder that were not loaded before."""
     store = TableStore(spark, staging)
-    new = list_stage_files(spark, folder).join(store.read(loaded_files(feed)), "file_path", "anti")
+    new = list_stage_files(spark, folder).join(never_broadcast(store.read(loaded_files(feed))), "file_path", "anti")
     if parts := _write_records(store, new, feed, folder, default_run):
         store.publish(parts)
 

@@ -97,7 +97,10 @@ def read_objects(
     is_large = size > whole_bytes if whole_bytes else F.lit(False)
     is_for_tasks = F.lit(Bucket.reaches(files.root)) & (is_closed | (size <= SMALL_FILE_BYTES) & ~is_large)
     others = F.collect_list(F.when(~is_for_tasks, F.struct("object_key", size, is_closed, is_large)))
-    for group in _listing_groups(listing.select(*_LISTING.columns)):
+    groups = _listing_groups(listing.select(*_LISTING.columns))
+    # Groups and the task count both grow with the data, and every task reports here. So the groups share that count.
+    least_tasks = max(spark.sparkContext.defaultParallelism, task_count(spark) // len(groups))
+    for group in groups:
         bytes_for_tasks, named = group.agg(F.sum(F.when(is_for_tasks, size)), others).first()
         sizes = {_read_small: {}, _read_whole: {}, read_large: {}, _read_here: {}}
         for key, length, closed, large in named:
@@ -105,7 +108,7 @@ def read_objects(
             sizes[_read_here if closed else read_large if large else read_whole][key] = length
         bodies = [read(spark, files, own) for read, own in sizes.items() if own]
         if bytes_for_tasks is not None:
-            bodies.append(_read_in_tasks(group.where(is_for_tasks), files, bytes_for_tasks))
+            bodies.append(_read_in_tasks(group.where(is_for_tasks), files, bytes_for_tasks, least_tasks))
         yield union_all(bodies or [spark.range(0).selectExpr("'' AS object_key", "'' AS body")])
 
 
@@ -190,9 +193,8 @@ def _read_here(spark: SparkSession, files: Files, sizes: dict[str, int]) -> Data
     return spark.createDataFrame(pa.table({"object_key": list(sizes), "body": bodies}))
 
 
-def _read_in_tasks(listing: DataFrame, files: Files, total_bytes: int) -> DataFrame:
-    spark = listing.sparkSession
-    tasks = max(task_count(spark), total_bytes // split_bytes(spark) + 1)
+def _read_in_tasks(listing: DataFrame, files: Files, total_bytes: int, least_tasks: int) -> DataFrame:
+    tasks = max(least_tasks, total_bytes // split_bytes(listing.sparkSession) + 1)
     shares = listing.repartition(tasks, "object_key").dropDuplicates(["object_key"])
     return _decoded(shares.mapInArrow(partial(_read_files, files.root), "object_key string, content binary"))
 
