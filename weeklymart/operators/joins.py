duplicate_key_report: shuffle the staged prices once

Symptom: The report shuffled almost five times the size of the staging table.
Evidence: Grouping sets doubled every row and two aggregations shuffled them, 97 and 54 MB for 32 MB of input; few repeats share a file, so counting early removed little.
Fix: Ordinary symbols are shuffled once and counted by ranking; symbols that flood staging keep the two aggregations, so they never meet in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 345 -> 278 s, shuffle 1.79 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.64 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 1422 -> 731 s, shuffle 10.98 -> 3.96 GB, spill 4.65 -> 0.00 GB, read 1.92 -> 3.88 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 1208 -> 403 MB; with hot keys, at 1 GB of input CPU 300 -> 300 s, shuffle 1.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.67 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 302 MB.

@@ -16,6 +16,8 @@ from weeklymart.sources.scratch import materialize
 # A key is hot from about this many rows, which show as this many in the sample that looks for it.
 HOT_KEY_ROWS = 500_000
 HOT_KEY_SIGHTINGS = 100
+# A key is heavy from about this many rows. No weekly series is that long, so such a symbol is mostly repeats.
+HEAVY_KEY_ROWS = 10_000
 # Up to this many keys of a batch are written into a filter on the stored table.
 LISTED_KEYS = 10_000
 
@@ -59,6 +61,18 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS), seed=0)
 
 
+def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, which can be dealt to tasks by `key`, and those of heavy keys, to be reduced first.
+
+    All rows of a key, null included, are on one side; a sample only decides on which. That takes a pass over the key
+    column, and each side then reads the input. Without heavy keys, the optimizer drops the second side.
+    """
+    key_hash = F.xxhash64(key)
+    sample = rows.sample(min(1.0, HOT_KEY_SIGHTINGS / HEAVY_KEY_ROWS), seed=0)
+    is_heavy = key_hash.isin(_frequent_values(sample, key_hash))
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, key: str, packing: int = 1) -> DataFrame:
     """At least those stored rows whose `key`, null included, occurs in a batch. The stored table is not shuffled.
 

@@ -4,33 +4,24 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import any_null, first_label
-from weeklymart.operators.joins import flagged_keys, join_lookup, skew_sample, unmatched
+from weeklymart.operators.joins import flagged_keys, join_lookup, skew_sample, split_heavy, unmatched
 from weeklymart.operators.latest import newest_prices, newest_profiles
 from weeklymart.operators.star import keyed_weeks, with_company, with_date
 from weeklymart.schemas import BAR_KEY, FACT_KEY, MEASURES, PROFILE_ATTRIBUTES
 
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:
-    """The symbol-and-date keys staged more than once; more than one of `versions` means that the rows conflict."""
-    by_run, by_version = [*BAR_KEY, "run_no"], [*BAR_KEY, *MEASURES]
-    rows_in_run = F.when(F.grouping("run_no") == 0, F.count("*"))
-    return (
-        prices.where(~any_null(*BAR_KEY))
-        .groupingSets([by_run, by_version], *by_run, *MEASURES)
-        .agg(rows_in_run.alias("rows_in_run"))
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.sum("rows_in_run").alias("row_count"),
-            F.count_if(F.isnull("rows_in_run")).alias("versions"),
-            F.count("rows_in_run").alias("runs"),
-            F.max("rows_in_run").alias("most_in_one_run"),
-        )
-        .where(F.col("row_count") > 1)
-    )
+    """The symbol-and-date keys staged more than once; more than one of `versions` means that the rows conflict.
+
+    Most symbols have too few repeats in one file to gain from counting before a shuffle, so their rows are shuffled
+    once, as they are. A symbol that floods staging is counted in steps instead, and never meets in one task.
+    """
+    ordinary, heavy = split_heavy(prices.where(~any_null(*BAR_KEY)), "symbol")
+    return _repeats_in_one_shuffle(ordinary).unionByName(_repeats_in_steps(heavy))
 
 
 def orphans(prices: DataFrame, profiles: DataFrame, companies: DataFrame) -> DataFrame:
@@ -110,5 +101,48 @@ def ignored_changes(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
+def _repeats_in_one_shuffle(prices: DataFrame) -> DataFrame:
+    """Ranks count the versions and runs of a key; its last row in the order of runs has the totals."""
+    # A symbol's bars of one year compress better together than dealt out week by week.
+    dealt = prices.withColumn("year", F.year("week_date")).repartition("symbol", "year")
+    key = Window.partitionBy(*BAR_KEY, "year")
+    by_run, by_version = key.orderBy("run_no"), key.orderBy(*MEASURES)
+    whole_key = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_run = by_run.rangeBetween(Window.currentRow, Window.currentRow)
+    return (
+        dealt.withColumns({"version": F.dense_rank().over(by_version), "row_count": F.count("*").over(whole_key)})
+        .where(F.col("row_count") > 1)
+        .withColumn("rows_in_run", F.count("*").over(same_run))
+        .select(
+            *BAR_KEY,
+            "row_count",
+            F.max("version").over(by_run).cast("bigint").alias("versions"),
+            F.dense_rank().over(by_run).cast("bigint").alias("runs"),
+            F.max("rows_in_run").over(by_run).alias("most_in_one_run"),
+            F.row_number().over(by_run).alias("position"),
+        )
+        .where(F.col("position") == F.col("row_count"))
+        .drop("position")
+    )
+
+
+def _repeats_in_steps(prices: DataFrame) -> DataFrame:
+    """The same counts from two aggregations, which spread the runs and versions of even one key over all tasks."""
+    by_run, by_version = [*BAR_KEY, "run_no"], [*BAR_KEY, *MEASURES]
+    rows_in_run = F.when(F.grouping("run_no") == 0, F.count("*"))
+    return (
+        prices.groupingSets([by_run, by_version], *by_run, *MEASURES)
+        .agg(rows_in_run.alias("rows_in_run"))
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.sum("rows_in_run").alias("row_count"),
+            F.count_if(F.isnull("rows_in_run")).alias("versions"),
+            F.count("rows_in_run").alias("runs"),
+            F.max("rows_in_run").alias("most_in_one_run"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
 def _known_symbols(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     return profiles.select("symbol").union(companies.select("symbol"))
