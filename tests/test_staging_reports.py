@@ -1,23 +1,27 @@
 """The reports on staged prices: what they make of odd rows, and how much they shuffle. All rows are made up."""
 
+from datetime import timedelta
 from math import nan
 
 import pytest
 
-from tests.support import frame, friday, price, rows_of, shuffled_bytes
+from tests.support import LOAD_TIME, date_row, frame, friday, measures, price, rows_of, shuffled_bytes
 from tests.test_plans import plan_of
 from weeklymart.operators import joins
-from weeklymart.quality.staging import duplicate_keys
-from weeklymart.schemas import MEASURES, STOCK_INFO
+from weeklymart.quality.staging import duplicate_keys, restatements
+from weeklymart.schemas import DIM_COMPANY, DIM_DATE, FACT, MEASURES, STOCK_INFO
 
 HEAVY_ROWS = 500
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+# Limits within which the dates of `resent_history` fit, and its companies too.
+FITS_DATES, FITS_COMPANIES = 2_500, 50_000
 
 
 @pytest.fixture
 def session(spark, monkeypatch):
     """Nothing is broadcast, and a symbol is heavy from `HEAVY_ROWS` rows."""
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set(BROADCAST_LIMIT, -1)
     session.conf.set("spark.sql.leafNodeDefaultParallelism", 4)
     session.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
     for limit in ("HOT_KEY_ROWS", "HOT_KEY_SIGHTINGS", "HEAVY_KEY_ROWS"):
@@ -30,6 +34,23 @@ def flood(symbol, rows=HEAVY_ROWS):
     return [price(symbol, 99)] * rows
 
 
+def mart_of(session, facts, companies, dates):
+    """The mart's tables from tuples: ids and close, id and symbol, id and week."""
+    return (
+        frame(session, FACT, [dict(company_id=c, date_id=d, **measures(close)) for c, d, close in facts]),
+        frame(session, DIM_COMPANY, [dict(company_id=company_id, symbol=symbol) for company_id, symbol in companies]),
+        frame(session, DIM_DATE, [date_row(d, None if week is None else friday(week)) for d, week in dates]),
+    )
+
+
+def resent_history(session, broadcast_limit):
+    """Staged prices, and a mart that holds them all."""
+    session.conf.set(BROADCAST_LIMIT, broadcast_limit)
+    companies, dates = [(n, f"S{n}") for n in range(200)], [(week, week) for week in range(100)]
+    prices = [price(symbol, week) for _, symbol in companies for _, week in dates]
+    return prices, mart_of(session, [(c, d, 10.0) for c, _ in companies for d, _ in dates], companies, dates)
+
+
 def shuffles_in(report):
     return plan_of(report, "simple").count(" Exchange ")
 
@@ -69,3 +90,56 @@ def test_duplicates_of_ordinary_symbols_take_one_shuffle(session):
 def test_duplicates_of_a_heavy_symbol_are_counted_before_the_shuffle(session):
     few, many = (shuffled_by(duplicate_keys(frame(session, STOCK_INFO, flood("A", rows)))) for rows in (1_000, 50_000))
     assert many == pytest.approx(few, rel=0.1)
+
+
+@pytest.mark.parametrize("copies", [2, HEAVY_ROWS])
+@pytest.mark.parametrize("limit", [-1, FITS_COMPANIES])
+def test_restatements_take_the_newest_bar_and_pass_over_null_keys(session, limit, copies):
+    session.conf.set(BROADCAST_LIMIT, limit)
+    later = LOAD_TIME + timedelta(hours=1)
+    prices = [
+        *[price("A", 0, 9.0, loaded_at=later), price("A", 0, 8.0, 2), price("A", 0, 2.0, 2, loaded_at=later)],
+        *[price("A", 1, nan), price("A", 1, 5.0), price("A", 1, None), price("B", 0, None), price("B", 1, None)],
+        *[price("a", 0), price("A", None), *flood(None, copies), *flood("A", copies)],
+    ]
+    companies = [(1, "A"), (2, "A"), (3, "B"), (4, None)]
+    dates = [(10, 0), (11, 1), (12, None), (13, 99), (14, 1)]
+    unchanged = [(1, 11, nan), (2, 10, 2.0), (3, 10, None), (1, 12, 1.0), (4, 13, 1.0), (5, 10, 1.0), (None, 10, 1.0)]
+    restated = [(1, 10, 1.0), (1, 10, 1.0), (2, 13, None), (3, 14, 4.0)]
+    report = restatements(frame(session, STOCK_INFO, prices), *mart_of(session, unchanged + restated, companies, dates))
+    changed = "open_price,high_price,low_price,close_price"
+    assert rows_of(report) == [
+        *[(1, 10, "A", friday(0), 2, 1.0, 2.0, 100, 100, changed)] * 2,
+        (2, 13, "A", friday(99), 1, None, 10.0, 100, 100, changed),
+        (3, 14, "B", friday(1), 1, 4.0, None, 100, 100, changed),
+    ]
+
+
+@pytest.mark.parametrize(
+    "companies, dates, expected",
+    [
+        ([(1, "A"), (1, "A"), (1, "B")], [(10, 0)], [2.0, 2.0, 4.0]),
+        ([(1, "A")], [(10, 0), (10, 0), (10, 1)], [2.0, 2.0, 3.0]),
+    ],
+)
+def test_a_fact_is_restated_once_for_each_dimension_row_of_its_ids(session, companies, dates, expected):
+    session.conf.set(BROADCAST_LIMIT, FITS_COMPANIES)
+    prices = frame(session, STOCK_INFO, [price("A", 0, 2.0), price("A", 1, 3.0), price("B", 0, 4.0)] * 3)
+    report = restatements(prices, *mart_of(session, [(1, 10, 1.0)], companies, dates))
+    assert [close for (close,) in rows_of(report, "staged_close")] == expected
+
+
+@pytest.mark.parametrize("limit, shuffled_joins", [(FITS_COMPANIES, 1), (FITS_DATES, 2)])
+def test_picking_the_newest_bars_takes_no_shuffle_of_its_own(session, limit, shuffled_joins):
+    prices, mart = resent_history(session, limit)
+    report = restatements(frame(session, STOCK_INFO, prices), *mart)
+    assert plan_of(report, "simple").count("SortMergeJoin") == shuffled_joins
+    assert shuffles_in(report) == 2 * shuffled_joins
+
+
+@pytest.mark.parametrize("limit", [FITS_COMPANIES, FITS_DATES])
+def test_a_heavy_symbol_is_cut_to_its_newest_bars_before_the_shuffle(session, limit):
+    _, mart = resent_history(session, limit)
+    deliveries = ([price("S0", 0, close / 7) for close in range(rows)] for rows in (1_000, 50_000))
+    few, many = (shuffled_by(restatements(frame(session, STOCK_INFO, rows), *mart)) for rows in deliveries)
+    assert many == pytest.approx(few, rel=0.1)

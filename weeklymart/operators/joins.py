@@ -73,6 +73,11 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
+def shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One shuffle by `keys` for both an aggregation and a join. Its tasks hold both, so there are twice as many."""
+    return rows.repartition(2 * _join_tasks(rows), *keys)
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, key: str, packing: int = 1) -> DataFrame:
     """At least those stored rows whose `key`, null included, occurs in a batch. The stored table is not shuffled.
 

@@ -16,9 +16,12 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("winner")).select(*keys, "winner.*")
 
 
-def newest_prices(prices: DataFrame) -> DataFrame:
-    """The newest staged bar of each non-null symbol and date: latest run, latest load, then greatest measures."""
-    return greatest_row(prices.where(~any_null(*BAR_KEY)), BAR_KEY, ["run_no", "loaded_at", *MEASURES])
+def newest_prices(prices: DataFrame, ids: Sequence[str] = ()) -> DataFrame:
+    """The newest staged bar of each non-null symbol and date: latest run, latest load, then greatest measures.
+
+    Of prices that already carry `ids`, each combination of those keeps its own.
+    """
+    return greatest_row(prices.where(~any_null(*BAR_KEY)), [*ids, *BAR_KEY], ["run_no", "loaded_at", *MEASURES])
 
 
 def newest_profiles(profiles: DataFrame) -> DataFrame:

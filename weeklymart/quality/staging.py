@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import any_null, first_label
-from weeklymart.operators.joins import flagged_keys, join_lookup, skew_sample, split_heavy, unmatched
+from weeklymart.operators.frames import fits_broadcast
+from weeklymart.operators.joins import flagged_keys, join_lookup, shared_shuffle, skew_sample, split_heavy, unmatched
 from weeklymart.operators.latest import newest_prices, newest_profiles
 from weeklymart.operators.star import keyed_weeks, with_company, with_date
-from weeklymart.schemas import BAR_KEY, FACT_KEY, MEASURES, PROFILE_ATTRIBUTES
+from weeklymart.schemas import BAR_KEY, FACT_KEY, MEASURES, PROFILE_ATTRIBUTES, STOCK_INFO
+
+# Columns that change together stand together, so that a shuffle compresses them as one.
+_BAR_LABELS = ["run_no", "symbol", "company_id", "date_id", "week_date"]
 
 
 def duplicate_keys(prices: DataFrame) -> DataFrame:
@@ -67,16 +71,17 @@ def preview_merge(
 
 def restatements(prices: DataFrame, facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
     """The stored facts that differ from the newest staged bar of their symbol and date, and in which measures."""
-    newest = newest_prices(prices).select(*BAR_KEY, "run_no", F.struct(*MEASURES).alias("staged"))
-    differing = (F.when(~F.equal_null(measure, f"staged.{measure}"), measure) for measure in MEASURES)
-    compared = join_lookup(facts, keyed_weeks(newest, companies, dates), FACT_KEY).select(
+    staged_measures = (F.col(measure).alias(f"staged_{measure}") for measure in MEASURES)
+    staged = _newest_keyed_bars(prices, companies, dates).select(*_BAR_LABELS, *staged_measures)
+    differing = (F.when(~F.equal_null(measure, f"staged_{measure}"), measure) for measure in MEASURES)
+    compared = join_lookup(facts, staged, FACT_KEY).select(
         *FACT_KEY,
         *BAR_KEY,
         "run_no",
         F.col("close_price").alias("stored_close"),
-        F.col("staged.close_price").alias("staged_close"),
+        F.col("staged_close_price").alias("staged_close"),
         F.col("stock_volume").alias("stored_volume"),
-        F.col("staged.stock_volume").alias("staged_volume"),
+        F.col("staged_stock_volume").alias("staged_volume"),
         F.concat_ws(",", *differing).alias("changed_columns"),
     )
     return compared.where(F.col("changed_columns") != "")
@@ -144,5 +149,24 @@ def _repeats_in_steps(prices: DataFrame) -> DataFrame:
     )
 
 
+def _newest_keyed_bars(prices: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
+    """The newest staged bars with their ids, picked within the first shuffle that a join needs anyway.
+
+    That is the join to the facts while the companies can be broadcast, unless an id repeats, whose copies would merge
+    there. Else it is the join to the companies. A symbol that floods staging is cut to one bar per date before either.
+    """
+    ordinary, heavy = split_heavy(prices.select(*STOCK_INFO.columns), "symbol")
+    bars = ordinary.unionByName(newest_prices(heavy))
+    companies = companies.select("symbol", "company_id")
+    if fits_broadcast(companies) and _is_unique(companies, "company_id") and _is_unique(dates, "date_id"):
+        keyed = keyed_weeks(bars, companies, dates).select("loaded_at", *_BAR_LABELS, *MEASURES)
+        return newest_prices(shared_shuffle(keyed, FACT_KEY), FACT_KEY)
+    return keyed_weeks(newest_prices(shared_shuffle(bars, ["symbol"])), companies, dates)
+
+
+def _is_unique(rows: DataFrame, column: str) -> bool:
+    return rows.groupBy(column).count().where(F.col("count") > 1).isEmpty()
+
+
 def _known_symbols(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     return profiles.select("symbol").union(companies.select("symbol"))
