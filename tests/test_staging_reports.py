@@ -5,11 +5,11 @@ from math import nan
 
 import pytest
 
-from tests.support import LOAD_TIME, date_row, frame, friday, measures, price, rows_of, shuffled_bytes
+from tests.support import LOAD_TIME, date_row, frame, friday, measures, price, profile, rows_of, shuffled_bytes
 from tests.test_plans import plan_of
 from weeklymart.operators import joins
-from weeklymart.quality.staging import duplicate_keys, restatements
-from weeklymart.schemas import DIM_COMPANY, DIM_DATE, FACT, MEASURES, STOCK_INFO
+from weeklymart.quality.staging import duplicate_keys, preview_merge, restatements
+from weeklymart.schemas import BAR_KEY, COMPANY_INFO, DIM_COMPANY, DIM_DATE, FACT, MEASURES, STOCK_INFO
 
 HEAVY_ROWS = 500
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -43,10 +43,10 @@ def mart_of(session, facts, companies, dates):
     )
 
 
-def resent_history(session, broadcast_limit):
+def resent_history(session, broadcast_limit, symbols=200):
     """Staged prices, and a mart that holds them all."""
     session.conf.set(BROADCAST_LIMIT, broadcast_limit)
-    companies, dates = [(n, f"S{n}") for n in range(200)], [(week, week) for week in range(100)]
+    companies, dates = [(n, f"S{n}") for n in range(symbols)], [(week, week) for week in range(100)]
     prices = [price(symbol, week) for _, symbol in companies for _, week in dates]
     return prices, mart_of(session, [(c, d, 10.0) for c, _ in companies for d, _ in dates], companies, dates)
 
@@ -143,3 +143,35 @@ def test_a_heavy_symbol_is_cut_to_its_newest_bars_before_the_shuffle(session, li
     deliveries = ([price("S0", 0, close / 7) for close in range(rows)] for rows in (1_000, 50_000))
     few, many = (shuffled_by(restatements(frame(session, STOCK_INFO, rows), *mart)) for rows in deliveries)
     assert many == pytest.approx(few, rel=0.1)
+
+
+@pytest.mark.parametrize("copies", [2, HEAVY_ROWS])
+@pytest.mark.parametrize("limit", [-1, FITS_COMPANIES])
+def test_the_preview_counts_each_row_once_whatever_repeats_or_is_null(session, limit, copies):
+    session.conf.set(BROADCAST_LIMIT, limit)
+    prices = [
+        *[price(None, 0), price("A", None), price("a", None), price("a", 0)] * copies,
+        *[price("A", week, run_no=2) for week in (0, 1, 2, 3)] * copies,
+        *[price(symbol, 3, run_no=3) for symbol in ("A", "B", "NEW", "NEW", "")],
+        price("A", 0, run_no=None),
+    ]
+    profiles = frame(session, COMPANY_INFO, map(profile, ["NEW", "NEW", "A", None]))
+    companies = [(1, "A"), (1, "A"), (2, "A"), (3, "B"), (4, None), (5, "")]
+    dates = [(10, 0), (10, 0), (11, 1), (11, 2), (12, None), (13, 3), (14, 3)]
+    pairs = [(1, 10), (1, 10), (2, 10), (2, 11), (1, 12), (3, 15), (4, 13), (5, 14), (6, 13), (None, 13)]
+    mart = mart_of(session, [(*pair, 1.0) for pair in pairs], companies, dates)
+    assert rows_of(preview_merge(frame(session, STOCK_INFO, prices), profiles, *mart)) == [
+        (None, 1, 0, 0, 1, 0, 0),
+        (1, 4 * copies, 3 * copies, copies, 0, 0, 0),
+        (2, 4 * copies, 0, 0, 3 * copies, copies, 1),
+        (3, 5, 0, 0, 1, 4, 3),
+    ]
+
+
+@pytest.mark.parametrize("limit", [FITS_COMPANIES, FITS_DATES])
+def test_the_preview_shuffles_little_more_than_the_staged_keys(session, limit):
+    # Enough symbols to outweigh the fixed size of each shuffle block.
+    rows, mart = resent_history(session, limit, symbols=1_000)
+    prices = frame(session, STOCK_INFO, rows)
+    keys_once = shuffled_by(prices.select(*BAR_KEY, "run_no").repartition(*BAR_KEY))
+    assert shuffled_by(preview_merge(prices, frame(session, COMPANY_INFO, []), *mart)) < 1.5 * keys_once

merge_preview: judge the staged prices in one join by symbol

Symptom: The preview shuffled more than the size of its tables to return one row per run.
Evidence: Staged keys were shuffled three times, to count them, to meet the stored keys and to meet the known symbols; with the stored keys that made 74 MB for 56 MB of input.
Fix: Prices are shuffled once, by symbol, and meet one row per known symbol that holds its stored dates; symbols that flood staging are counted beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 288 -> 352 s, shuffle 0.75 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 407 -> 72 MB; at 6 GB of input CPU 1117 -> 687 s, shuffle 6.62 -> 1.41 GB, spill 0.19 -> 0.00 GB, read 0.25 -> 0.34 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 1109 -> 118 MB; with hot keys, at 1 GB of input CPU 317 -> 271 s, shuffle 0.61 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.09 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 306 -> 72 MB.

@@ -78,6 +78,11 @@ def shared_shuffle(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(2 * _join_tasks(rows), *keys)
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by `keys` to all tasks. Left alone, Spark gives rows that compress very well to too few of them."""
+    return rows.repartition(_join_tasks(rows), *keys)
+
+
 def narrowed(stored: DataFrame, batch: DataFrame, key: str, packing: int = 1) -> DataFrame:
     """At least those stored rows whose `key`, null included, occurs in a batch. The stored table is not shuffled.
 

@@ -8,8 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weeklymart.functions.conditions import any_null, first_label
-from weeklymart.operators.frames import fits_broadcast
-from weeklymart.operators.joins import flagged_keys, join_lookup, shared_shuffle, skew_sample, split_heavy, unmatched
+from weeklymart.operators.frames import fits_broadcast, never_broadcast
+from weeklymart.operators.joins import (
+    flagged_keys,
+    join_lookup,
+    shared_shuffle,
+    skew_sample,
+    split_heavy,
+    spread_by,
+    unmatched,
+)
 from weeklymart.operators.latest import newest_prices, newest_profiles
 from weeklymart.operators.star import keyed_weeks, with_company, with_date
 from weeklymart.schemas import BAR_KEY, FACT_KEY, MEASURES, PROFILE_ATTRIBUTES, STOCK_INFO
@@ -53,19 +61,26 @@ def preview_merge(
 ) -> DataFrame:
     """Per run, how many staged prices a load into the mart as it stands would drop, ignore or insert.
 
-    Prices are counted per run and key before any join, so a symbol that floods staging weighs no more than another.
+    Prices are shuffled once, by symbol, to meet one row that tells all the mart holds of it. A symbol that floods
+    staging is counted per run and key before that, so it weighs no more than another.
     """
-    stored = with_company(with_date(facts, dates, ["week_date"]), companies, ["symbol"])
-    rules = {"null_key": any_null(*BAR_KEY), "no_company": F.isnull("is_known"), "already_stored": F.col("is_stored")}
+    run_key = [*BAR_KEY, "run_no"]
+    ordinary, heavy = split_heavy(prices.select(*run_key), "symbol")
+    counted = ordinary.withColumn("count", F.lit(1)).unionByName(heavy.groupBy(*run_key).count())
+    is_first = F.row_number().over(Window.partitionBy(*run_key).orderBy("count")) == 1
+    staged = spread_by(counted, ["symbol"]).withColumn("is_first", is_first)
+    known = never_broadcast(_known_with_weeks(profiles, facts, companies, dates))
+
+    is_stored = F.array_contains("stored_weeks", F.col("week_date"))
+    rules = {"null_key": any_null(*BAR_KEY), "no_company": F.isnull("is_known"), "already_stored": is_stored}
     fate = F.col("fate")
     per_fate = (F.sum(F.when(fate == name, F.col("count")).otherwise(0)).alias(name) for name in [*rules, "to_insert"])
-    keys = prices.groupBy("run_no", *BAR_KEY).count().join(flagged_keys(stored, BAR_KEY, "is_stored"), BAR_KEY, "left")
-    known = flagged_keys(_known_symbols(profiles, companies), ["symbol"], "is_known")
+    is_new_key = (fate == "to_insert") & F.col("is_first")
     return (
-        join_lookup(keys, known, ["symbol"], "left", skew_sample(prices))
+        join_lookup(staged, known, ["symbol"], "left", skew_sample(ordinary))
         .withColumn("fate", first_label(rules, otherwise="to_insert"))
         .groupBy("run_no")
-        .agg(F.sum("count").alias("staged_rows"), *per_fate, F.count_if(fate == "to_insert").alias("new_keys"))
+        .agg(F.sum("count").alias("staged_rows"), *per_fate, F.count_if(is_new_key).alias("new_keys"))
     )
 
 
@@ -168,5 +183,20 @@ def _is_unique(rows: DataFrame, column: str) -> bool:
     return rows.groupBy(column).count().where(F.col("count") > 1).isEmpty()
 
 
+def _known_with_weeks(profiles: DataFrame, facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
+    """One row per known symbol with the set of dates that its facts have. The date dimension bounds that set."""
+    weeks = F.collect_set("week_date").alias("stored_weeks")
+    per_company = with_date(facts, dates, ["week_date"]).groupBy("company_id").agg(weeks)
+    # A symbol can have any number of company rows, so their sets are merged date by date, in all tasks.
+    named = spread_by(with_company(per_company, companies, ["symbol"]), ["symbol", "company_id"])
+    stored = named.select("symbol", F.explode("stored_weeks").alias("week_date"))
+    return (
+        flagged_keys(_known_symbols(profiles, companies), ["symbol"], "is_known")
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("symbol")
+        .agg(F.bool_or("is_known").alias("is_known"), weeks)
+    )
+
+
 def _known_symbols(profiles: DataFrame, companies: DataFrame) -> DataFrame:
     return profiles.select("symbol").union(companies.select("symbol"))
